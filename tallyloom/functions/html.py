@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import fill
 
 # Report layouts.
-ARCHIVE_REPORT = "<h2>Production Pipeline Report</h2><p>{note}</p><p>Archive: {archive}</p>"
+ARCHIVE_REPORT = "<h2>Production Pipeline Report</h2><p>{note}</p><p>Archive: {path}</p>"
 RESEARCH_REPORT = "<h2>{question}</h2>{sections}<hr><h3>Recommendation</h3><p>{answer}</p>"
 RESEARCH_SECTION = "<h3>{topic}</h3><p>{finding}</p>"
 

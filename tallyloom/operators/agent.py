@@ -113,18 +113,14 @@ def start(agent: Agent, runs: DataFrame) -> DataFrame:
     """Give runs (run_id, prompt, and optionally max_turns) the state before their first turn."""
     own_limit = F.col("max_turns") if "max_turns" in runs.columns else F.lit(None)
     limit = F.coalesce(own_limit, F.lit(agent.max_turns))
-    return runs.withColumns({"max_turns": limit, "turns": F.array(), "results": F.array()})
+    state = {"max_turns": limit, "status": F.lit(OPEN), "turns": F.array(), "results": F.array()}
+    return runs.withColumns(state)
 
 
 def advance(agent: Agent, runs: DataFrame, replies: DataFrame, steps: range) -> DataFrame:
     """Make one pass: return the state of open runs after ``steps``."""
     history = {"turns": "_earlier_turns", "results": "_earlier_results"}
-    replied = take_turns(runs.withColumnsRenamed(history), replies, steps)
-    calls = replied.select("run_id", F.inline("turns")).select("run_id", "step", F.inline("calls"))
-    outcomes = run_tools(calls, agent.tools)
-    outcome = F.struct(*outcomes.drop("run_id").columns)
-    results = outcomes.groupBy("run_id").agg(F.sort_array(F.collect_list(outcome)).alias("results"))
-    state = replied.join(results, "run_id", "left").withColumn("results", or_empty("results"))
+    state = _run_calls(take_turns(runs.withColumnsRenamed(history), replies, steps), agent.tools)
     if agent.stop_on_error:
         state = _cut_at_first_error(state)
     extended = {name: F.concat(earlier, name) for name, earlier in history.items()}
@@ -136,6 +132,25 @@ def replay(agent: Agent, runs: DataFrame, log: DataFrame) -> DataFrame:
     return advance(agent, start(agent, runs), log, range(1, agent.max_turns + 1))
 
 
+def _run_calls(runs: DataFrame, tools: Sequence[Tool]) -> DataFrame:
+    """Add the ``results`` of the calls in each run's ``turns``, running them as one table."""
+
+    def with_step(turn: Column) -> Column:
+        return F.transform(turn["calls"], lambda call: call.withField("step", turn["step"]))
+
+    call = F.posexplode_outer(F.flatten(F.transform("turns", with_step))).alias("call_no", "call")
+    # The rest of a run rides along on its first row, which saves joining it back.
+    run = F.when(F.zeroifnull("call_no") == 0, F.struct(*runs.columns)).alias("run")
+    calls = runs.select("*", call).select("run_id", run, "call_no", "call.*")
+    outcome = F.struct("step", "block_no", "id", "name", "input", "result", "error")
+    return (
+        run_tools(calls, tools)
+        .groupBy("run_id")
+        .agg(F.any_value("run", True).alias("run"), ordered_list("call_no", outcome).alias("results"))
+        .select("run.*", "results")
+    )
+
+
 def _cut_at_first_error(state: DataFrame) -> DataFrame:
     failed_at = F.array_position(F.transform(F.col("results.error"), F.isnotnull), True).cast("int")
     failed_step = F.element_at("results", F.col("_failed_at"))["step"]
@@ -184,8 +199,10 @@ class AgentLoop:
     def _loop(self, runs: DataFrame, step: int | None, max_passes: int | None) -> DataFrame:
         for _ in count() if max_passes is None else range(max_passes):
             steps = range(step, step + self.model.steps_per_pass)
-            shown = runs if self.memory is None else runs.join(self.memory, "run_id", "left")
-            replies = self.model.replies(self.agent, shown, steps)
+            asking = runs.where(F.col("max_turns") >= step)
+            if self.memory is not None:
+                asking = asking.join(self.memory, "run_id", "left")
+            replies = self.model.replies(self.agent, asking, steps)
             self.passes.append(advance(self.agent, runs, replies, steps))
             runs, step = self._open_runs()
             if not step:

@@ -5,7 +5,7 @@ lines (chunk_id, line_no, line). The list is what makes an empty chunk visible.
 of a line count once, and null lines and the lines of unlisted chunks are not part of any text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import length, ordered_list
@@ -23,6 +23,7 @@ from tallyloom.session import materialize
 
 EMPTY_CHUNK = "empty chunk"
 LINE_KEY = ["chunk_id", "line_no"]
+PAGE_KEY = ["chunk_id", "page_no"]
 
 
 def present_lines(lines: DataFrame) -> DataFrame:
@@ -30,11 +31,6 @@ def present_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line").isNotNull()).select(*LINE_KEY, "line")
 
 
-def listed_lines(chunks: DataFrame, lines: DataFrame) -> DataFrame:
-    """Keep the non-null lines of the given chunks, copies included."""
-    return lookup(present_lines(lines), chunks.select("chunk_id"), ["chunk_id"], "left_semi")
-
-
 def line_sizes(lines: DataFrame) -> DataFrame:
     """Measure each line once. Measuring comes first so that numbers are shuffled, not text."""
     return lines.select(
@@ -76,31 +72,55 @@ def tally_batches(counts: DataFrame) -> DataFrame:
     )
 
 
+def chunk_pages(chunks: DataFrame, lines: DataFrame, value: Column | str = "line") -> DataFrame:
+    """Give each of ``chunks`` a row per page: ``page_no``, and as ``lines`` each line's ``value``.
+
+    Joining the text to its chunk by ``chunk_id`` would send a heavy chunk to one task. So only a
+    list of page numbers is joined that way, and the text meets that list page by page, in the one
+    shuffle that also orders the lines and drops their copies.
+    """
+    numbers = lines.select("chunk_id", page_of("line_no").alias("page_no")).distinct()
+    return _pages(lines, value).join(lookup(numbers, chunks, ["chunk_id"], "inner"), PAGE_KEY)
+
+
 def uppercased_pages(chunks: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give each of ``chunks`` a row per page, with ``page_no`` and its uppercased ``lines``."""
-    return (
-        lookup(present_lines(lines), chunks, ["chunk_id"], "inner")
-        .groupBy(*chunks.columns, page_of("line_no").alias("page_no"))
-        .agg(ordered_list("line_no", F.upper("line")).alias("lines"))
-    )
+    """Return ``chunk_pages`` with the lines uppercased."""
+    return chunk_pages(chunks, lines).withColumn("lines", F.transform("lines", F.upper))
 
 
 def merge_segments(chunks: DataFrame, lines: DataFrame, segment_lines: int) -> DataFrame:
-    """Join each chunk's uppercased lines into texts of ``segment_lines`` lines, the last fewer."""
-    blocks = position_blocks(listed_lines(chunks, lines).distinct(), "line_no")
-    segments = (
-        number_rows(blocks, ["chunk_id"], ["line_no"], "rank")
-        .groupBy("chunk_id", F.floor(F.col("rank") / segment_lines).alias("segment_no"))
-        .agg(ordered_list("line_no", "line").alias("texts"))
-    )
-    return segments.select(
-        "chunk_id",
-        "segment_no",
-        length("texts").alias("lines"),
-        F.upper(F.array_join("texts", "\n")).alias("merged_text"),
+    """Join each chunk's uppercased lines into texts of ``segment_lines`` lines, the last fewer.
+
+    Each page learns how many lines precede it, and is cut at the segment borders within it.
+    """
+    # The join below implies this filter. Stating it for every use lets them all share one shuffle.
+    pages = _pages(lines, "line").where("chunk_id is not null and page_no is not null")
+    sizes = position_blocks(pages.select(*PAGE_KEY, length("lines").alias("size")), "page_no")
+    listed = lookup(sizes, chunks.select("chunk_id"), ["chunk_id"], "inner")
+    offsets = sums_before(listed, ["chunk_id"], ["page_no"], {"offset": F.col("size")})
+
+    first, last = F.col("offset"), F.col("offset") + F.col("size") - 1
+    touched = F.sequence(F.floor(first / segment_lines), F.floor(last / segment_lines))
+    end = ((F.col("segment_no") + 1) * segment_lines - first).cast("int")
+    start = F.greatest(end - segment_lines, F.lit(0))
+    return (
+        pages.join(offsets, PAGE_KEY)
+        .withColumn("segment_no", F.explode(touched))
+        .withColumn("piece", F.slice("lines", start + 1, end - start))
+        .groupBy("chunk_id", "segment_no")
+        .agg(
+            F.sum(length("piece")).alias("lines"),
+            ordered_list("page_no", F.array_join("piece", "\n")).alias("merged_text"),
+        )
+        .withColumn("merged_text", F.upper(F.array_join("merged_text", "\n")))
     )
 
 
+def _pages(lines: DataFrame, value: Column | str) -> DataFrame:
+    paged = present_lines(lines).groupBy("chunk_id", page_of("line_no").alias("page_no"))
+    return paged.agg(ordered_list("line_no", value).alias("lines"))
+
+
 def locate_lines(chunks: DataFrame, lines: DataFrame) -> DataFrame:
     """Find each line's ``archive_line``, ``byte_offset`` and ``byte_length`` in its batch's text."""
     sizes = line_sizes(present_lines(lines).withColumn("line", F.upper("line"))).drop("words")

@@ -26,10 +26,11 @@ STORED_REPLIES = f"prompt_sha256 string, prompt string, reply string, usage {USA
 
 
 class PromptModel(Protocol):
-    def replies(self, prompts: DataFrame) -> DataFrame:
+    def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
         """Answer distinct prompts (prompt_sha256, prompt) with rows (prompt_sha256, reply, usage).
 
         A prompt has one row, or none if it gets no reply. Rows for other prompts are ignored.
+        ``kind`` names the template that the prompts share.
         """
 
 
@@ -40,33 +41,34 @@ class RecordedModel:
         logged = calls.select(PROMPT_KEY, "call_id", "reply", F.struct(*USAGE_FIELDS).alias("usage"))
         self._replies = first_replies(logged).drop("call_id")
 
-    def replies(self, prompts: DataFrame) -> DataFrame:
+    def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
         return self._replies
 
 
 class StoredModel:
-    """Keeps every prompt with its reply, and asks ``model`` only for those it has not kept."""
+    """Keeps every prompt with its reply in ``replies/KIND``, and asks ``model`` only for new ones."""
 
     def __init__(self, model: PromptModel, store: Workspace):
         self.model = model
-        self.table = store.table("replies", STORED_REPLIES)
+        self.store = store
 
-    def replies(self, prompts: DataFrame) -> DataFrame:
+    def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
         def complete(missing: DataFrame) -> DataFrame:
-            return missing.join(self.model.replies(missing), PROMPT_KEY)
+            return missing.join(self.model.replies(missing, kind), PROMPT_KEY)
 
-        return reuse(prompts, self.table, complete, PROMPT_KEY).select(PROMPT_KEY, "reply", "usage")
+        table = self.store.table(f"replies/{kind}", STORED_REPLIES)
+        return reuse(prompts, table, complete, PROMPT_KEY).select(PROMPT_KEY, "reply", "usage")
 
 
-def ask(rows: DataFrame, prompt: Column, model: PromptModel, name: str) -> DataFrame:
-    """Add each row's ``prompt``, the reply as ``name``, and its cost as ``name + '_usage'``.
+def ask(rows: DataFrame, prompt: Column, model: PromptModel, kind: str) -> DataFrame:
+    """Add each row's ``prompt``, its reply as the column ``KIND``, and the cost as ``KIND_usage``.
 
     Equal prompts are asked once, and null ones not at all. Without a reply, the row gets nulls.
     """
     prompted = rows.withColumn("prompt", prompt).withColumn(PROMPT_KEY, prompt_hash("prompt"))
     distinct = rows.select(prompt.alias("prompt")).dropna().distinct()
-    replies = model.replies(distinct.select(prompt_hash("prompt").alias(PROMPT_KEY), "prompt"))
-    named = replies.withColumnsRenamed({"reply": name, "usage": f"{name}_usage"})
+    replies = model.replies(distinct.withColumn(PROMPT_KEY, prompt_hash("prompt")), kind)
+    named = replies.withColumnsRenamed({"reply": kind, "usage": f"{kind}_usage"})
     return lookup(prompted, named, [PROMPT_KEY]).drop(PROMPT_KEY)
 
 

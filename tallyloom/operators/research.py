@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import head, length, ordered_list
 from tallyloom.functions.prompts import (
+    BRIEF_PROMPT,
     FINDING_PROMPT,
     PLAN_PROMPT,
     SYNTHESIS_PROMPT,
@@ -26,6 +27,17 @@ DEFAULT_TOPICS = 3
 StepRunner = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
+def brief(requests: DataFrame, model: PromptModel) -> DataFrame:
+    """Answer the requests for a brief, which takes one call, as (run_id, topic, status, answer)."""
+    replied = ask(requests.where(F.col("entry") == "brief"), fill(BRIEF_PROMPT), model, "brief")
+    status = (
+        F.when(F.col("topic").isNull(), "bad_input")
+        .when(F.col("brief").isNull(), "no_reply")
+        .otherwise("ok")
+    )
+    return replied.select("run_id", "topic", status.alias("status"), F.col("brief").alias("answer"))
+
+
 def research_runs(requests: DataFrame) -> DataFrame:
     """Pick the research requests, as (run_id, question, n, submitted_at)."""
     runs = requests.where(F.col("entry") == "research")

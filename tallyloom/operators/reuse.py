@@ -59,16 +59,16 @@ def reuse(
         wanted = materialize(wanted.join(known.select(key).distinct(), key, "left_anti"))
         if wanted.isEmpty():
             return known
-    added = _append_with_retries(table, compute(wanted), retries)
+    added = _with_retries(lambda: table.append(compute(wanted)), retries)
     return known.unionByName(added.withColumn("fresh", F.lit(True)))
 
 
-def _append_with_retries(table: StoredTable, rows: DataFrame, retries: int) -> DataFrame:
+def _with_retries(step: Callable[[], DataFrame], retries: int) -> DataFrame:
     for attempt in range(1, retries + 1):
         try:
-            return table.append(rows)
+            return step()
         except AnalysisException:
             raise
         except (PySparkException, Py4JJavaError) as error:
-            log.warning("attempt %d to write %s failed: %s", attempt, table.path, error)
-    return table.append(rows)
+            log.warning("attempt %d failed and will be repeated: %s", attempt, error)
+    return step()

@@ -54,9 +54,8 @@ class Corpus:
         limit = F.col("max_results")
         answerable = searches.where(F.col("needle").isNotNull() & (limit != 0))
         asks = materialize(answerable.groupBy(*ASK).agg(F.count("*").alias("searches")))
-        depth = F.max(F.when(limit < 0, ALL_MATCHES).otherwise(limit)).alias("depth")
-        found = self.matches(asks.groupBy("needle").agg(depth))
-        found = materialize(found.select("needle", BLOCK, "doc_id"))
+        needles = asks.withColumn("depth", F.when(limit < 0, ALL_MATCHES).otherwise(limit))
+        found = materialize(self.matches(needles).select("needle", BLOCK, "doc_id"))
 
         # An ask meets only the pages of hits that it returns, so one deep ask slows no other.
         ranked = number_rows(found, ["needle"], ["doc_id"], "hit_no", 1)
@@ -91,14 +90,14 @@ def first_places(
     count: int,
     max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS,
 ) -> DataFrame:
-    """Return (needle, hit_no, key) for the first ``count`` rows, by key, that hold each needle.
+    """Return the first ``count`` rows by key that hold each needle, with ``needle`` and ``hit_no``.
 
     Spark applies a fixed limit on a rank in every task before the shuffle, so this needs neither
     blocks nor ordered texts.
     """
     wanted = materialize(needles.withColumn("depth", F.lit(count)))
-    lowered = texts.withColumn(field, F.lower(field))
-    found = find_matches(wanted, lowered, key, [field], max_broadcast_characters)
+    lowered = texts.withColumn("_lowered", F.lower(field))
+    found = find_matches(wanted, lowered, key, ["_lowered"], max_broadcast_characters)
     hit_no = F.row_number().over(Window.partitionBy("needle").orderBy(*key))
     first = found.withColumn("hit_no", hit_no).where(F.col("hit_no") <= count)
-    return first.select("needle", F.col("hit_no").cast("long"), *key)
+    return first.select("needle", F.col("hit_no").cast("long"), *texts.columns)

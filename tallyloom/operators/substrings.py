@@ -5,15 +5,15 @@ automaton and not shuffled at all. Beyond that, needles and texts meet in an equ
 substring that they must share, and only those candidates are compared. Both ways are exact.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from operator import itemgetter
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.operators.joins import lookup
 from tallyloom.session import materialize
@@ -27,6 +27,7 @@ except ImportError:
 MAX_BROADCAST_CHARACTERS = 4_000_000
 
 ALL_MATCHES = 2**62
+SCAN_ROWS = 1000
 
 # Gram shapes as (width, stride). A text is indexed by its substrings of each width that start at a
 # multiple of the stride. Wherever a needle of at least width + stride - 1 characters occurs, it
@@ -41,67 +42,82 @@ def find_matches(
     fields: Sequence[str],
     max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS,
 ) -> DataFrame:
-    """Return (needle, key, field_no) for each row of ``texts`` with a field that holds the needle.
+    """Return each row of ``texts`` once for every ``needle`` that one of its ``fields`` holds.
 
-    ``field_no`` is the position in ``fields`` of the first such field. Matching is literal, and a
-    null field holds nothing. ``key`` must identify a row of ``texts``.
+    The fields give way to ``field_no``, the position of the first that holds the needle. Matching
+    is literal, and a null field holds nothing. ``key`` must identify a row of ``texts``.
 
-    ``needles`` has one row per non-null ``needle``, and is read more than once. Its ``depth`` says
-    how many matches, the first by ``key``, the caller needs; later ones may or may not be returned.
+    ``needles`` has rows (needle, depth) without nulls, and is read more than once. A needle's
+    greatest depth says how many of its matches, the first by ``key``, the caller needs; later ones
+    may or may not be returned.
     """
     characters = needles.agg(F.zeroifnull(F.sum(F.length("needle") + 1))).first()[0]
     if ahocorasick is not None and characters <= max_broadcast_characters:
-        return _scan(needles, texts.select(*key, *fields), key, fields)
-    return _join_on_grams(needles, texts.select(*key, *fields), key, fields)
+        return _scan(needles, characters, texts, key, fields)
+    return _join_on_grams(needles.select("needle").distinct(), texts, key, fields)
 
 
 def _scan(
-    needles: DataFrame, texts: DataFrame, key: Sequence[str], fields: Sequence[str]
+    needles: DataFrame, characters: int, texts: DataFrame, key: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
+    """Scan each task's rows in key order, so that a needle with its fill of matches is done with."""
     table = needles.select("needle", F.col("depth").cast("long")).toArrow()
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    everywhere = []
-    for number, word in enumerate(table["needle"].to_pylist()):
-        if word:
-            automaton.add_word(word, number)
-        else:
-            everywhere.append(number)
-    automaton.make_automaton()
-    shared = needles.sparkSession.sparkContext.broadcast(
-        (automaton or None, table["needle"].combine_chunks(), table["depth"].to_numpy())
-    )
+    table = table.group_by("needle").aggregate([("depth", "max")])
+    shared = needles.sparkSession.sparkContext.broadcast(table)
+    others = texts.drop(*fields).schema
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher, words, depths = shared.value
-        remaining = depths.copy()
-        for batch in batches:
-            found = [_occurrences(matcher, everywhere, batch[field]) for field in fields]
-            pairs = [needle * len(batch) + row for needle, row in found]
-            field_no = np.repeat(np.arange(len(fields), dtype=np.int32), list(map(len, pairs)))
-            pair, first = np.unique(np.concatenate(pairs), return_index=True)
-            needle, row = np.divmod(pair, len(batch))
-            # Rows come in key order, so a needle that has its fill in this task can be left out.
+        words = shared.value["needle"].combine_chunks()
+        remaining = shared.value["depth_max"].to_numpy().copy()
+        find, needless = _matcher(words, remaining), 0
+        slices = (b.slice(i, SCAN_ROWS) for b in batches for i in range(0, len(b), SCAN_ROWS))
+        for rows in slices:
+            # Drop the finished needles once their matches have cost as much as a new automaton.
+            if needless > characters:
+                find, needless = _matcher(words, remaining), 0
+            needle, row, field_no = find([rows[field] for field in fields])
             keep = np.arange(len(needle)) - np.searchsorted(needle, needle) < remaining[needle]
-            remaining -= np.bincount(needle[keep], minlength=len(remaining))
-            matches = batch.select(key).take(row[keep])
-            matches = matches.append_column("needle", words.take(needle[keep]))
-            yield matches.append_column("field_no", pa.array(field_no[first[keep]]))
-
-    schema = texts.select(*key).schema.add("needle", "string").add("field_no", "integer")
+            np.subtract.at(remaining, needle[keep], 1)
+            needless += np.count_nonzero(~keep)
+            yield (
+                rows.drop_columns(fields)
+                .take(row[keep])
+                .append_column("needle", words.take(needle[keep]))
+                .append_column("field_no", pa.array(field_no[keep], pa.int32()))
+            )
+
+    schema = StructType(list(others)).add("needle", "string").add("field_no", "integer")
     return texts.sortWithinPartitions(*key).mapInArrow(scan, schema)
 
 
-def _occurrences(
-    automaton: Any, everywhere: list[int], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the needle number and the row number of every match in ``texts``."""
-    search = automaton.iter if automaton else lambda text: ()
-    found = [
-        () if text is None else {*map(itemgetter(1), search(text)), *everywhere}
-        for text in texts.to_numpy(zero_copy_only=False)
-    ]
-    rows = np.repeat(np.arange(len(found)), np.fromiter(map(len, found), np.int64))
-    return np.fromiter(chain.from_iterable(found), np.int64), rows
+def _matcher(words: pa.Array, remaining: np.ndarray) -> Callable[[list[pa.Array]], tuple]:
+    """Build a search for the words that have matches ``remaining``.
+
+    Given columns of texts, it returns the word, row and column numbers of the matches, sorted, and
+    with only the first column for each word and row.
+    """
+    wanted = np.flatnonzero(remaining)
+    numbers = dict(zip(words.take(wanted).to_numpy(zero_copy_only=False), wanted.tolist()))
+    everywhere = [numbers.pop("")] if "" in numbers else []
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for word, number in numbers.items():
+        automaton.add_word(word, number)
+    automaton.make_automaton()
+    occurrences = automaton.iter if numbers else lambda text: ()
+
+    def find(columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [
+            () if text is None else {*map(itemgetter(1), occurrences(text)), *everywhere}
+            for column in columns
+            for text in column.to_numpy(zero_copy_only=False)
+        ]
+        word = np.fromiter(chain.from_iterable(found), np.int64)
+        cell = np.repeat(np.arange(len(found)), np.fromiter(map(len, found), np.int64))
+        column_no, row = np.divmod(cell, len(columns[0]))
+        _, first = np.unique(word * len(columns[0]) + row, return_index=True)
+        return word[first], row[first], column_no[first]
+
+    return find
 
 
 def _join_on_grams(
@@ -143,8 +159,9 @@ def _join_on_grams(
     holds = (F.when(F.contains(field, "needle"), number) for number, field in enumerate(fields))
     return (
         lookup(candidates, _never_broadcast(texts), key)
-        .select(*key, "needle", F.coalesce(*holds).alias("field_no"))
+        .withColumn("field_no", F.coalesce(*holds))
         .where(F.col("field_no").isNotNull())
+        .drop(*fields)
     )
 
 

@@ -5,18 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import fill, word_count
+from tallyloom.functions.text import word_count
 from tallyloom.operators.chunks import LINE_KEY, present_lines
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import position_blocks, range_blocks
 from tallyloom.operators.reuse import fingerprint, list_fingerprints, reuse
 from tallyloom.operators.summaries import summarize
 from tallyloom.session import materialize
-from tallyloom.sources.archive import archive_pages, describe_texts
+from tallyloom.sources.archive import archive_pages, describe_chunks
 from tallyloom.sources.store import Workspace
 
+DIGEST_BYTES = 16
+
 CHUNK_PAGES = "fingerprint string, page_no bigint, lines array<string>, words bigint"
-ARCHIVES = "archive_id string, chunk_id bigint, page_no bigint, text string"
 SUMMARIES = """archive_id string, computed_by bigint, chunks bigint, lines bigint, words bigint,
     first_line string, archive string"""
 
@@ -30,7 +31,7 @@ def fingerprint_chunks(chunks: DataFrame, lines: DataFrame) -> DataFrame:
     The first stands for the ordered list of raw lines, the second for that and the code version.
     Lines are reduced to digests before any shuffle. The result is checkpointed.
     """
-    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    digest = F.substring(F.unhex(F.sha2("line", 256)), 1, DIGEST_BYTES).alias("digest")
     blocks = position_blocks(present_lines(lines).select(*LINE_KEY, digest).distinct(), "line_no")
     inputs = list_fingerprints(blocks, ["chunk_id"], "line_no", "digest")
     return materialize(
@@ -53,8 +54,8 @@ class TextStore:
     """Processed chunks, archives and summaries that outlive the run which made them."""
 
     def __init__(self, store: Workspace):
+        self.store = store
         self.pages = store.table("chunk_pages", CHUNK_PAGES)
-        self.archives = store.table("archives", ARCHIVES)
         self.summaries = store.table("summaries", SUMMARIES)
 
     def process_chunks(self, wanted: DataFrame, pages_of: PageSource) -> DataFrame:
@@ -70,8 +71,9 @@ class TextStore:
         return reuse(wanted, self.pages, process)
 
     def stored_pages(self, chunks: DataFrame) -> DataFrame:
-        """Serve the pages of processed chunks from the store; a ``PageSource``."""
-        return lookup(chunks, self.pages.read(), ["fingerprint"], "inner")
+        """Serve processed chunks from the store; a ``PageSource``, joined as in ``chunk_pages``."""
+        pages, page_key = self.pages.read(), ["fingerprint", "page_no"]
+        return pages.join(lookup(chunks, pages.select(*page_key), ["fingerprint"], "inner"), page_key)
 
     def summarize_batches(
         self, batches: DataFrame, chunks: DataFrame, pages_of: PageSource
@@ -79,30 +81,23 @@ class TextStore:
         """Add to each batch (batch_id, archive_id) its summary, and whether that was ``reused``.
 
         Of the batches with a new ``archive_id``, the lowest is merged and archived, and its
-        summary is read back from the archive. ``archive`` tells where the text is stored.
+        summary is read back from the archive. A batch's text is in the table at ``archive``, under
+        the batch id ``computed_by``.
         """
 
-        def chunks_of(missing: DataFrame) -> DataFrame:
-            return lookup(chunks, missing, ["batch_id"], "inner")
-
         def merge(missing: DataFrame) -> DataFrame:
-            return archive_pages(pages_of(chunks_of(missing)), "archive_id")
-
-        def merge_and_summarize(missing: DataFrame) -> DataFrame:
-            archives = reuse(missing, self.archives, merge, "archive_id")
-            archives = lookup(archives, missing, ["archive_id"], "left_semi")
-            chunk_key = ["archive_id", "chunk_id"]
-            texts = describe_texts(archives, chunk_key)
-            described = chunks_of(missing).join(texts, chunk_key, "left")
-            location = fill("{folder}#{archive_id}", folder=F.lit(self.archives.path))
+            members = lookup(chunks, missing, ["batch_id"], "inner")
+            # Named after the summaries to come, so a retry replaces an archive left without them.
+            table = self.store.table(f"archives/{len(self.summaries.commits)}")
+            archive = table.replace(archive_pages(pages_of(members)))
             return (
-                summarize(described, ["archive_id", "batch_id"])
+                summarize(describe_chunks(members, archive), ["archive_id", "batch_id"])
                 .withColumnRenamed("batch_id", "computed_by")
-                .withColumn("archive", location)
+                .withColumn("archive", F.lit(table.path))
                 .drop("failed_chunks")
             )
 
         wanted = batches.groupBy("archive_id").agg(F.min("batch_id").alias("batch_id"))
-        summaries = reuse(wanted, self.summaries, merge_and_summarize, "archive_id")
+        summaries = reuse(wanted, self.summaries, merge, "archive_id")
         computed_now = F.col("fresh") & (F.col("computed_by") == F.col("batch_id"))
         return lookup(batches, summaries, ["archive_id"]).withColumn("reused", ~computed_now)

@@ -34,7 +34,7 @@ from tallyloom.operators.text_store import (
     fingerprint_chunks,
 )
 from tallyloom.session import materialize
-from tallyloom.sources.archive import archive_pages, checksum_texts, describe_texts
+from tallyloom.sources.archive import archive_pages, checksum_texts, describe_chunks
 from tallyloom.sources.reports import publish_reports
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
@@ -179,8 +179,7 @@ def _generate_hardened(runs: DataFrame, output: Workspace, store_dir: str | None
 def _archive_and_count(chunks: DataFrame, pages: DataFrame, output: Workspace) -> DataFrame:
     """Write the archive, then describe every chunk by what the archive holds of it."""
     archive = output.publish("archive", archive_pages(pages))
-    counts = chunks.join(describe_texts(archive, CHUNK_KEY), CHUNK_KEY, "left")
-    return output.publish("chunk_words", fail_empty_chunks(counts))
+    return output.publish("chunk_words", fail_empty_chunks(describe_chunks(chunks, archive)))
 
 
 def _process_once(
@@ -216,8 +215,9 @@ def _summarize_and_report(
     batches: DataFrame, chunks: DataFrame, store: TextStore, output: Workspace
 ) -> DataFrame:
     summaries = store.summarize_batches(batches, chunks, store.stored_pages)
-    reports = summaries.withColumn("note", fill(SUMMARY_NOTE)).withColumn("html", fill(ARCHIVE_REPORT))
-    columns = ["batch_id", "chunks", "lines", "words", "note", "first_line", "archive_id", "html"]
+    html = fill(ARCHIVE_REPORT, path=fill("{archive}#{computed_by}"))
+    reports = summaries.withColumn("note", fill(SUMMARY_NOTE)).withColumn("html", html)
+    columns = ["batch_id", "chunks", "lines", "words", "note", "first_line", "html"]
     return publish_reports(reports.select(*columns), "batch_id", output)
 
 

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.chunks import chunk_sizes, listed_lines, uppercased_pages
+from tallyloom.functions.text import word_count
+from tallyloom.operators.chunks import chunk_pages, uppercased_pages
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.reuse import reuse
 from tallyloom.operators.text_store import TextStore, fingerprint_batches, fingerprint_chunks
@@ -28,8 +29,11 @@ def chunk_result_cache(spark: SparkSession, data_dir: str, store_dir: str | None
     chunks = chunks.withColumn("fingerprint", F.when(F.col("size") > 0, F.col("fingerprint")))
 
     def count_words(missing: DataFrame) -> DataFrame:
-        counts = chunk_sizes(missing, listed_lines(missing, lines))
-        return counts.select("fingerprint", F.col("chunk_id").alias("computed_by"), "words")
+        return (
+            chunk_pages(missing, lines)
+            .groupBy("fingerprint", F.col("chunk_id").alias("computed_by"))
+            .agg(F.sum(word_count(F.array_join("lines", "\n"))).alias("words"))
+        )
 
     firsts = chunks.groupBy("fingerprint").agg(F.min("chunk_id").alias("chunk_id")).dropna()
     stored = reuse(firsts, Workspace(spark, store_dir).table("word_counts", WORD_COUNTS), count_words)
@@ -61,7 +65,7 @@ def batch_summary_cache(
     )
     columns = ["batch_id", "computed_by", "reused", "chunks", "lines", "words"]
     pointers = store.table("batch_archives", keys=["batch_id"])
-    return pointers.upsert(summaries.select(*columns, "archive_id", "archive")).select(*columns)
+    return pointers.upsert(summaries.select(*columns, "archive")).select(*columns)
 
 
 def daily_cache_refresh(
@@ -81,7 +85,9 @@ def daily_cache_refresh(
     store = Workspace(spark, store_dir)
     lines = read_table(spark, data_dir, "chunk_lines")
     listed = submitted_between(read_table(spark, data_dir, "chunks"), first_day, last_day)
-    chunks = fingerprint_chunks(listed, listed_lines(listed, lines) if first_day else lines)
+    if first_day or last_day:
+        lines = materialize(lookup(lines, listed, ["chunk_id"], "left_semi"))
+    chunks = fingerprint_chunks(listed, lines)
 
     arrival = F.struct("submitted_at", "chunk_id")
     firsts = materialize(

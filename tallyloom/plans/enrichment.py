@@ -17,10 +17,9 @@ log = logging.getLogger(__name__)
 
 
 def score_values(values: DataFrame) -> DataFrame:
-    """Score each (run_id, pos) once; ``values`` may be a table or a stream."""
+    """Replace each row's ``x`` by its ``domain`` and ``score``."""
     x = F.col("x")
-    distinct = values.dropDuplicates(VALUE_KEY)
-    return distinct.select(*VALUE_KEY, score_domain(x).alias("domain"), log_score(x).alias("score"))
+    return values.withColumns({"domain": score_domain(x), "score": log_score(x)}).drop("x")
 
 
 def enrich_values_job(
@@ -29,12 +28,14 @@ def enrich_values_job(
     """Score every submitted number, keeping its place in its run's list.
 
     No value fails the job: ``domain`` says why a score is null, infinite or NaN.
-    Writes ``scores``, and logs how many there are.
+    Writes ``scores``, and ``report``, whose one row says how many values were enriched.
     """
-    scores = score_values(read_table(spark, data_dir, "value_items"))
-    stored = Workspace(spark, output_dir).publish("scores", scores)
-    log.info("enriched %d values", stored.count())
-    return stored
+    output = Workspace(spark, output_dir)
+    values = read_table(spark, data_dir, "value_items").select(*VALUE_KEY, "x")
+    scores = output.publish("scores", score_values(values.dropDuplicates(VALUE_KEY)))
+    report = output.publish("report", scores.agg(F.count("*").alias("enriched")))
+    log.info("enriched %d values", report.first()["enriched"])
+    return scores
 
 
 def enrich_ordered_gather(spark: SparkSession, data_dir: str) -> DataFrame:

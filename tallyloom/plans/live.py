@@ -6,7 +6,7 @@ Each also writes ``calls``: the outcome and number of attempts of every call it
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.completion import PROMPT_KEY, StoredModel
+from tallyloom.operators.completion import StoredModel, ask
 from tallyloom.operators.live import LiveModel, LiveTurns, Service
 from tallyloom.operators.search import DOCUMENT_FIELDS
 from tallyloom.plans.calculator import calculator_agent_job
@@ -30,11 +30,13 @@ def live_batch_completion(
     output = Workspace(spark, output_dir)
     model = StoredModel(LiveModel(service, output.table("calls")), output.store(store_dir))
     prompts = opening_prompts(read_table(spark, data_dir, "agent_requests"))
-    replies = model.replies(prompts.select(PROMPT_KEY, "prompt"))
-    status = F.when(F.col("reply").isNull(), "failed").otherwise("ok").alias("status")
-    return prompts.join(replies, PROMPT_KEY, "left").select(
-        PROMPT_KEY, "stage", "prompt", "requests", status, "reply"
-    )
+
+    def complete(stage: str) -> DataFrame:
+        replied = ask(prompts.where(F.col("stage") == stage), F.col("prompt"), model, stage)
+        status = F.when(F.col(stage).isNull(), "failed").otherwise("ok").alias("status")
+        return replied.select("stage", "prompt", "requests", status, F.col(stage).alias("reply"))
+
+    return complete("brief").unionByName(complete("plan"))
 
 
 def live_research_job(

@@ -1,7 +1,7 @@
 """Jobs that put briefs and research questions to a model.
 
 The model is replaceable, and defaults to the log in ``model_calls``. Jobs with a ``store_dir`` keep
-every prompt with its reply in ``replies`` there, and never ask for a stored reply again.
+every prompt with its reply under ``replies`` there, and never ask for a stored reply again.
 """
 
 from datetime import date
@@ -24,6 +24,7 @@ from tallyloom.functions.text import fill
 from tallyloom.operators.completion import PROMPT_KEY, PromptModel, RecordedModel, StoredModel, ask
 from tallyloom.operators.durable import DurableSteps
 from tallyloom.operators.research import (
+    brief,
     find_facts,
     investigate,
     plan,
@@ -33,7 +34,7 @@ from tallyloom.operators.research import (
 )
 from tallyloom.session import materialize
 from tallyloom.sources.reports import publish_reports
-from tallyloom.sources.store import Workspace
+from tallyloom.sources.store import Workspace, no_rows
 from tallyloom.sources.tables import read_table, submitted_between
 
 CURRENT_ANSWERS = """question string, submitted_at timestamp_ntz, run_id bigint,
@@ -87,14 +88,7 @@ def topic_brief_job(
 ) -> DataFrame:
     """Answer every brief's topic with one model call; equal topics share the call."""
     stored = StoredModel(model or recorded_model(spark, data_dir), Workspace(spark, store_dir))
-    briefs = read_table(spark, data_dir, "agent_requests").where(F.col("entry") == "brief")
-    status = (
-        F.when(F.col("topic").isNull(), "bad_input")
-        .when(F.col("answer").isNull(), "no_reply")
-        .otherwise("ok")
-    )
-    answers = ask(briefs, fill(BRIEF_PROMPT), stored, "answer")
-    return answers.select("run_id", "topic", status.alias("status"), "answer")
+    return brief(read_table(spark, data_dir, "agent_requests"), stored)
 
 
 def research_job(
@@ -139,7 +133,7 @@ def research_resume(
     find_facts(runs, model, DurableSteps(output).run)
 
     restart = DurableSteps(output, resume=True)
-    research(runs, model, restart.run)
+    research(no_rows(spark, runs.schema), model, restart.run)
     return output.publish("step_log", _step_log(restart))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.chunks import LINE_KEY, listed_lines
+from tallyloom.operators.chunks import LINE_KEY, chunk_pages
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.search import ASK, DOCUMENT_FIELDS, Corpus, first_places, with_ask
 from tallyloom.operators.substrings import ALL_MATCHES
@@ -63,8 +63,9 @@ def stored_line_search(spark: SparkSession, data_dir: str, places: int = 3) -> D
     queries = read_table(spark, data_dir, "search_requests")
     needles = queries.select(F.lower("query_text").alias("needle")).dropna().distinct()
     chunks = read_table(spark, data_dir, "chunks")
-    lines = listed_lines(chunks, read_table(spark, data_dir, "chunk_lines")).distinct()
-    return lookup(first_places(needles, lines, LINE_KEY, "line", places), lines, LINE_KEY)
+    pages = chunk_pages(chunks, read_table(spark, data_dir, "chunk_lines"), F.struct("line_no", "line"))
+    lines = pages.select("chunk_id", F.inline("lines"))
+    return first_places(needles, lines, LINE_KEY, "line", places)
 
 
 def approx_frequent_searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,6 @@ An archive is a Parquet table of pages (batch_id, chunk_id, page_no, text). Join
 by line feeds, in that order, gives its text; a batch without pages has the empty text.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +14,30 @@ from tallyloom.operators.ordering import range_blocks, sums_before
 PAGE_ORDER = ["chunk_id", "page_no"]
 
 
-def archive_pages(pages: DataFrame, key: str = "batch_id") -> DataFrame:
-    """Merge pages of ``lines`` into archive rows, sorted so that one text is found by pruning."""
-    merged = pages.select(key, *PAGE_ORDER, F.array_join("lines", "\n").alias("text"))
-    return merged.orderBy(key, *PAGE_ORDER)
+def archive_pages(pages: DataFrame) -> DataFrame:
+    """Merge pages of ``lines`` into archive rows, in order within each file.
+
+    The pages stay in the tasks that hold them. Partitioning them by range would cost a shuffle and
+    give one task all of a heavy chunk, whose pages are few but full.
+    """
+    merged = pages.select("batch_id", *PAGE_ORDER, F.array_join("lines", "\n").alias("text"))
+    return merged.sortWithinPartitions("batch_id", *PAGE_ORDER)
+
+
+def pages_in_order(archive: DataFrame, batch_id: int) -> DataFrame:
+    """Return the pages of one batch's text in order, for streaming with ``toLocalIterator``."""
+    return archive.where(F.col("batch_id") == batch_id).orderBy(*PAGE_ORDER).select("text")
 
 
-def describe_texts(archive: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Read back the ``text_lines``, ``words``, ``byte_count`` and ``first_line`` of each group."""
-    return archive.groupBy(*group).agg(
+def describe_chunks(chunks: DataFrame, archive: DataFrame) -> DataFrame:
+    """Add each chunk's ``text_lines``, ``words``, ``byte_count`` and ``first_line``, as read back."""
+    texts = archive.groupBy("batch_id", "chunk_id").agg(
         F.sum(line_count("text")).alias("text_lines"),
         F.sum(word_count("text")).alias("words"),
         (F.sum(byte_count("text") + 1) - 1).alias("byte_count"),
-        F.min_by(first_line("text"), F.struct(*PAGE_ORDER)).alias("first_line"),
+        F.min_by(first_line("text"), "page_no").alias("first_line"),
     )
+    return chunks.join(texts, ["batch_id", "chunk_id"], "left")
 
 
 def checksum_texts(archive: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyloom.functions.replies import is_final, reply_calls, reply_text
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import stream_table
-from tallyloom.streaming.batches import BATCH_BYTES, process_available
+from tallyloom.streaming.batches import BATCH_BYTES, append_new, process_available
 
 PROGRESS = """run_id bigint, status string, turns bigint, unused_replies bigint, tool_calls bigint,
     answer string"""
@@ -22,13 +22,16 @@ def stream_agent_progress(
 ) -> DataFrame:
     """Keep every run's ``progress`` current, taking a turn only once all before it are in.
 
-    Turns that came too early wait in ``held_turns``. There is no limit on a run's length.
+    ``turns`` records all turns seen, and those that came too early wait in ``held_turns``. There
+    is no limit on a run's length.
     """
     output = Workspace(spark, output_dir)
     progress = output.table("progress", PROGRESS, keys=["run_id"])
+    seen = output.table("turns", f"{TURNS}, replied_at timestamp_ntz")
     held = output.table("held_turns", TURNS)
 
-    def handle(arrived: DataFrame, number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
+        arrived = append_new(seen, batch, number, ["run_id", "step"], "replied_at").drop("replied_at")
         touched = arrived.select("run_id").distinct()
         known = progress.read(before=number).join(touched, "run_id", "left_semi")
         waiting = held.read(before=number)
@@ -46,8 +49,9 @@ def stream_agent_progress(
         "step",
         F.when(final, 0).otherwise(length(reply_calls("blocks"))).alias("tool_calls"),
         F.when(final, reply_text("blocks")).alias("answer"),
+        "replied_at",
     )
-    process_available(turns.dropDuplicates(["run_id", "step"]), output, handle)
+    process_available(turns, output, handle)
     return progress.read()
 
 

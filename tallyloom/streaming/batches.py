@@ -5,36 +5,40 @@ its own tables as they were ``before`` it. When Spark repeats a micro-batch afte
 handler then skips the writes that had finished and computes the others as it would have.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.session import materialize
-from tallyloom.sources.store import StoredTable, Workspace, no_rows
+from tallyloom.sources.store import StoredTable, Workspace
 
 # A backlog is worked off in micro-batches of about this much input.
 BATCH_BYTES = 256 * 2**30
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 Handler = Callable[[DataFrame, int], None]
 
 
 def process_available(stream: DataFrame, output: Workspace, handle: Handler) -> None:
     """Hand all that has arrived in ``stream`` to ``handle``, recording progress in ``output``."""
-    spark = stream.sparkSession
+    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{output.path}/checkpoint").start().awaitTermination()
+
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        # The checkpoint runs the stream's stateful part exactly once. The union moves the rows out
-        # of the stream's own session, where adaptive execution, and so skew handling, is off.
-        handle(no_rows(spark, batch.schema).union(materialize(batch)), number)
+def append_new(
+    table: StoredTable, rows: DataFrame, number: int, keys: Sequence[str], time: str
+) -> DataFrame:
+    """Append, once each, those of a micro-batch's ``rows`` that no earlier one stored; return them.
 
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
-    with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{output.path}/checkpoint").start()
-    query.awaitTermination()
+    The table is its own record of what has been seen, so there is no state that grows for ever. A
+    copy has the same event ``time`` as its original, however late it comes, so only the stored rows
+    within the micro-batch's span of times are read.
+    """
+    new = rows.distinct()
+    if number > 0:
+        span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+        in_span = F.col(time).between(*(F.lit(bound).cast("timestamp_ntz") for bound in span))
+        new = new.join(table.read(before=number).where(in_span), list(keys), "left_anti")
+    return table.append(new.sortWithinPartitions(*keys), number)
 
 
 def merge_into(
@@ -47,16 +51,3 @@ def merge_into(
     touched = changes.select(*table.keys).distinct()
     stored = table.read(before=number).join(touched, table.keys, "left_semi")
     table.upsert(combine(changes.unionByName(stored)), number)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the keys seen so far in RocksDB, not on the heap, unless the session has its own choice."""
-    if spark.conf.get(STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE)

@@ -1,4 +1,4 @@
-"""Answer and remember chat messages as they arrive."""
+"""Answer and remember chat messages as they arrive. Both jobs record those seen in ``messages``."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.agent import AgentLoop, RecordedTurns, TurnModel
 from tallyloom.plans.chat import chat_outcomes, chat_runs, docs_assistant
 from tallyloom.sources.store import Workspace
-from tallyloom.sources.tables import read_table, stream_table
-from tallyloom.streaming.batches import BATCH_BYTES, merge_into, process_available
+from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
+from tallyloom.streaming.batches import BATCH_BYTES, Handler, append_new, merge_into, process_available
 
 ANSWERS = """run_id bigint, conv_id bigint, summary string, error string, attempts bigint,
     doc_ids array<bigint>"""
@@ -40,8 +40,7 @@ def stream_chat_answers(
         columns = ["run_id", "conv_id", "summary", "error", "attempts", "doc_ids"]
         answers.append(chat_outcomes(state).select(*columns), number)
 
-    messages = stream_table(spark, data_dir, "chat_messages", batch_bytes)
-    process_available(messages.dropDuplicates(["run_id"]), output, handle)
+    _process_new_messages(data_dir, output, batch_bytes, handle)
     return answers.read()
 
 
@@ -74,11 +73,21 @@ def stream_chat_memory(
 
     def handle(messages: DataFrame, number: int) -> None:
         said = F.array(F.struct("sent_at", "run_id", "message")).alias("memory")
-        gains = messages.select("conv_id", F.lit(1).alias("messages"), said)
+        gains = messages.dropna(subset="message").select("conv_id", F.lit(1).alias("messages"), said)
         merge_into(memories, gains, number, combine)
 
-    messages = stream_table(spark, data_dir, "chat_messages", batch_bytes)
-    distinct = messages.where(F.col("message").isNotNull()).dropDuplicates(["run_id"])
-    process_available(distinct, output, handle)
+    _process_new_messages(data_dir, output, batch_bytes, handle)
     without_times = F.transform("memory", lambda said: said.dropFields("sent_at"))
     return memories.read().withColumn("memory", without_times)
+
+
+def _process_new_messages(
+    data_dir: str, output: Workspace, batch_bytes: int, handle: Handler
+) -> None:
+    seen = output.table("messages", SCHEMAS["chat_messages"])
+
+    def handle_new(messages: DataFrame, number: int) -> None:
+        handle(append_new(seen, messages, number, ["run_id"], "sent_at"), number)
+
+    messages = stream_table(output.spark, data_dir, "chat_messages", batch_bytes)
+    process_available(messages, output, handle_new)

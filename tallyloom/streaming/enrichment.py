@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans.enrichment import score_values
+from tallyloom.plans.enrichment import VALUE_KEY, score_values
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import stream_table
-from tallyloom.streaming.batches import BATCH_BYTES, merge_into, process_available
+from tallyloom.streaming.batches import BATCH_BYTES, append_new, merge_into, process_available
 
+SCORES = "run_id bigint, pos bigint, submitted_at timestamp_ntz, domain string, score double"
 PROGRESS = "run_id bigint, enriched bigint, finite_scores bigint, min_score double, max_score double"
 
 
@@ -19,7 +20,7 @@ def stream_enrich_scores(
     Writes ``scores`` and ``progress``, whose range covers the finite scores only.
     """
     output = Workspace(spark, output_dir)
-    scores = output.table("scores")
+    scores = output.table("scores", SCORES)
     progress = output.table("progress", PROGRESS, keys=["run_id"])
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def stream_enrich_scores(
 
     def handle(scored: DataFrame, number: int) -> None:
         finite = F.col("domain") == "finite"
-        gains = scores.append(scored, number).select(
+        gains = append_new(scores, scored, number, VALUE_KEY, "submitted_at").select(
             "run_id",
             F.lit(1).alias("enriched"),
             finite.cast("long").alias("finite_scores"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.search import Corpus, with_ask
 from tallyloom.sources.store import Workspace
-from tallyloom.sources.tables import read_table, stream_table
-from tallyloom.streaming.batches import BATCH_BYTES, process_available
+from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
+from tallyloom.streaming.batches import BATCH_BYTES, append_new, process_available
 
 SEARCH_RESULTS = "search_id bigint, doc_ids array<bigint>, titles array<string>"
 
@@ -14,18 +14,22 @@ SEARCH_RESULTS = "search_id bigint, doc_ids array<bigint>, titles array<string>"
 def stream_doc_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Answer each search once as it arrives, appending its hits to ``search_results``."""
+    """Answer each search once as it arrives, appending its hits to ``search_results``.
+
+    ``searches`` records the requests seen.
+    """
     output = Workspace(spark, output_dir)
+    seen = output.table("searches", SCHEMAS["search_requests"])
     results = output.table("search_results", SEARCH_RESULTS)
     corpus = Corpus(read_table(spark, data_dir, "help_docs"))
 
     def handle(requests: DataFrame, number: int) -> None:
-        searches = with_ask(requests, F.col("query_text"), F.col("max_results"))
+        new = append_new(seen, requests, number, ["search_id"], "asked_at")
+        searches = with_ask(new, F.col("query_text"), F.col("max_results"))
         answers = corpus.with_hit_lists(searches, ["title"], "hits").select(
             "search_id", F.col("hits.doc_id").alias("doc_ids"), F.col("hits.title").alias("titles")
         )
         results.append(answers, number)
 
-    requests = stream_table(spark, data_dir, "search_requests", batch_bytes)
-    process_available(requests.dropDuplicates(["search_id"]), output, handle)
+    process_available(stream_table(spark, data_dir, "search_requests", batch_bytes), output, handle)
     return results.read()

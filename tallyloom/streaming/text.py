@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import line_count, word_count
-from tallyloom.operators.chunks import LINE_KEY, present_lines
+from tallyloom.operators.chunks import LINE_KEY
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.store import Workspace
-from tallyloom.sources.tables import read_table, stream_table
-from tallyloom.streaming.batches import BATCH_BYTES, merge_into, process_available
+from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
+from tallyloom.streaming.batches import BATCH_BYTES, append_new, merge_into, process_available
 
-ARCHIVED_LINES = "batch_id bigint, chunk_id bigint, line_no bigint, line string"
+ARCHIVED_LINES = f"batch_id bigint, {SCHEMAS['chunk_lines']}"
 CHUNK_GAINS = "batch_id bigint, chunk_id bigint, chunks_seen bigint, lines bigint, words bigint"
 SUMMARIES = "batch_id bigint, chunks_seen bigint, lines bigint, words bigint"
 
@@ -34,9 +34,8 @@ def stream_text_archive(
         return rows.groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in measures))
 
     def handle(lines: DataFrame, number: int) -> None:
-        listed = lookup(lines, chunks, ["chunk_id"], "inner")
-        uppercased = listed.select("batch_id", *LINE_KEY, F.upper("line").alias("line"))
-        archived = archive.append(uppercased.sortWithinPartitions("batch_id", *LINE_KEY), number)
+        listed = lookup(lines, chunks, ["chunk_id"], "inner").withColumn("line", F.upper("line"))
+        archived = append_new(archive, listed, number, LINE_KEY, "written_at")
         seen = gains.read(before=number).where(F.col("chunks_seen") == 1)
         gained = (
             archived.groupBy("batch_id", "chunk_id")
@@ -47,6 +46,6 @@ def stream_text_archive(
         )
         merge_into(summaries, gains.append(gained, number).drop("chunk_id"), number, add_up)
 
-    lines = present_lines(stream_table(spark, data_dir, "chunk_lines", batch_bytes))
-    process_available(lines.dropDuplicates(LINE_KEY), output, handle)
+    lines = stream_table(spark, data_dir, "chunk_lines", batch_bytes)
+    process_available(lines.where(F.col("line").isNotNull()), output, handle)
     return summaries.read()

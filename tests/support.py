@@ -5,6 +5,7 @@ import uuid
 from collections import namedtuple
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,8 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.sources.store import StoredTable, Workspace
 from tallyloom.sources.tables import SCHEMAS
 
+# Makes small tables take the plans of large ones: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def write_tables(folder, **tables) -> str:
     """Add one file of rows, given as tuples, to each named input table in ``folder``."""
@@ -52,12 +60,27 @@ def assert_same_rows(result: DataFrame, expected) -> None:
     assert len(found) == len(wanted)
 
 
-def final_plan(result: DataFrame) -> str:
-    """Run a query and return the plan that adaptive execution settled on."""
-    result.collect()
+def planned(result: DataFrame) -> str:
+    """Return a query's physical plan; once it has run, the one that adaptive execution chose."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stored(spark, folder, name: str, **options) -> DataFrame:
+    """Read a table that a job wrote."""
+    return Workspace(spark, folder).table(name, **options).read()
+
+
+def data_files(folder) -> set[Path]:
+    """List the data files anywhere in a folder."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def current_files(spark, folder, name: str) -> list[Path]:
+    """List, in name order, the data files that make up a stored table."""
+    folders = Workspace(spark, folder).table(name).folders()
+    return sorted(file for current in folders for file in data_files(current))
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Change session settings for the length of a block."""
@@ -71,6 +94,24 @@ def settings(spark, values: dict):
             spark.conf.set(key, value)
 
 
+class Crash(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def crash_before(table_name: str):
+    """Crash any job in the block just before it writes the table with this name."""
+    commit = StoredTable._commit
+
+    def commit_or_crash(table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise Crash("the application was lost")
+        commit(table, *arguments)
+
+    with mock.patch.object(StoredTable, "_commit", commit_or_crash):
+        yield
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
