@@ -1,5 +1,7 @@
 """Every job, by name."""
 
+from importlib import resources
+
 from tallyloom.plans import (
     agent_audits,
     archiving,
@@ -84,7 +86,9 @@ JOBS = {
         chat.chat_event_export,
         chat.chat_recent_memory,
         chat.conversation_memory,
+        chat.conversation_sliding_memory,
         agent_audits.agent_step_budgets,
+        agent_audits.tool_usage_report,
         search.doc_search,
         search.doc_hit_counts,
         search.search_query_coverage,
@@ -104,3 +108,15 @@ JOBS = {
         live.live_docs_chat,
     )
 }
+
+
+def equivalent_sql() -> dict[str, str]:
+    """Return DuckDB SQL over the input tables for the jobs whose result it can state exactly.
+
+    It serves as a cross-check, and lies in the ``sql`` folders beside the jobs.
+    """
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for package in ("tallyloom.plans", "tallyloom.streaming")
+        for file in (resources.files(package) / "sql").iterdir()
+    }

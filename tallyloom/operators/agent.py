@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import last, or_empty, ordered_list
 from tallyloom.functions.replies import is_final, reply_calls, reply_text
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.tools import Tool, run_tools
 from tallyloom.sources.store import StoredTable
 
@@ -50,7 +51,10 @@ class Agent:
 
 
 class TurnModel(Protocol):
+    """A source of turns. It says how many steps it can answer at once, and if it reads memory."""
+
     steps_per_pass: int
+    reads_memory: bool
 
     def replies(self, agent: Agent, runs: DataFrame, steps: range) -> DataFrame:
         """Reply to open runs at these steps, with rows (run_id, step, stop_reason, blocks).
@@ -65,13 +69,14 @@ class RecordedTurns:
 
     log: DataFrame
     steps_per_pass: int = 1024
+    reads_memory = False
 
     def replies(self, agent: Agent, runs: DataFrame, steps: range) -> DataFrame:
         return self.log
 
 
 def take_turns(runs: DataFrame, replies: DataFrame, steps: range) -> DataFrame:
-    """Set the ``turns`` that each run (run_id, max_turns) takes at ``steps``, and its ``status``."""
+    """Set the ``turns`` that runs (run_id, max_turns) take at ``steps``, and their ``status``."""
     final = is_final("stop_reason")
     turn = F.struct(
         "step",
@@ -109,6 +114,13 @@ def logged_turns(runs: DataFrame, log: DataFrame, max_turns: int) -> DataFrame:
     return take_turns(runs.withColumn("max_turns", F.lit(max_turns)), log, range(1, max_turns + 1))
 
 
+def logged_calls(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """List every tool call that a log holds for the runs, whether or not a run would reach it."""
+    requests = log.where(~is_final("stop_reason"))
+    calls = requests.select("run_id", "step", F.inline(reply_calls("blocks")))
+    return lookup(calls, runs, ["run_id"], "left_semi").distinct()
+
+
 def start(agent: Agent, runs: DataFrame) -> DataFrame:
     """Give runs (run_id, prompt, and optionally max_turns) the state before their first turn."""
     own_limit = F.col("max_turns") if "max_turns" in runs.columns else F.lit(None)
@@ -143,10 +155,11 @@ def _run_calls(runs: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     run = F.when(F.zeroifnull("call_no") == 0, F.struct(*runs.columns)).alias("run")
     calls = runs.select("*", call).select("run_id", run, "call_no", "call.*")
     outcome = F.struct("step", "block_no", "id", "name", "input", "result", "error")
+    results = ordered_list("call_no", outcome).alias("results")
     return (
         run_tools(calls, tools)
         .groupBy("run_id")
-        .agg(F.any_value("run", True).alias("run"), ordered_list("call_no", outcome).alias("results"))
+        .agg(F.any_value("run", ignoreNulls=True).alias("run"), results)
         .select("run.*", "results")
     )
 
@@ -172,8 +185,8 @@ class AgentLoop:
     """Runs an agent, appending the state of the open runs to ``passes`` after every pass.
 
     Each pass starts from the stored result of the one before. That keeps plans short, and lets a
-    new loop on the same table carry on without repeating a turn or a tool call. ``memory`` (run_id,
-    memory) is shown to the model along with the runs, and is computed only if the model reads it.
+    new loop on the same table carry on without repeating a turn or a tool call. ``memory``, with
+    rows (run_id, memory), is shown to the model along with the runs.
     """
 
     agent: Agent
@@ -189,7 +202,8 @@ class AgentLoop:
         if not self.passes.commits:
             return self._loop(start(self.agent, runs), 1, max_passes)
         unseen = runs.join(self.resume(), "run_id", "left_anti")
-        return self._loop(start(self.agent, unseen), 1, max_passes).join(runs, "run_id", "left_semi")
+        ended = self._loop(start(self.agent, unseen), 1, max_passes)
+        return ended.join(runs, "run_id", "left_semi")
 
     def resume(self) -> DataFrame:
         """Finish the stored open runs; return the state of every stored run."""

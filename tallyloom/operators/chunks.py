@@ -122,7 +122,7 @@ def _pages(lines: DataFrame, value: Column | str) -> DataFrame:
 
 
 def locate_lines(chunks: DataFrame, lines: DataFrame) -> DataFrame:
-    """Find each line's ``archive_line``, ``byte_offset`` and ``byte_length`` in its batch's text."""
+    """Locate each line in its batch's text: ``archive_line``, ``byte_offset``, ``byte_length``."""
     sizes = line_sizes(present_lines(lines).withColumn("line", F.upper("line"))).drop("words")
     listed = lookup(sizes, chunks.select("chunk_id", "batch_id"), ["chunk_id"], "inner")
     amounts = {"lines_before": F.col("text_lines"), "byte_offset": F.col("byte_count") + 1}

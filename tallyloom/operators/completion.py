@@ -26,6 +26,8 @@ STORED_REPLIES = f"prompt_sha256 string, prompt string, reply string, usage {USA
 
 
 class PromptModel(Protocol):
+    """A source of replies to single prompts."""
+
     def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
         """Answer distinct prompts (prompt_sha256, prompt) with rows (prompt_sha256, reply, usage).
 
@@ -38,7 +40,8 @@ class RecordedModel:
     """Answers each prompt with the first reply that a log of model calls holds for it."""
 
     def __init__(self, calls: DataFrame):
-        logged = calls.select(PROMPT_KEY, "call_id", "reply", F.struct(*USAGE_FIELDS).alias("usage"))
+        usage = F.struct(*USAGE_FIELDS).alias("usage")
+        logged = calls.select(PROMPT_KEY, "call_id", "reply", usage)
         self._replies = first_replies(logged).drop("call_id")
 
     def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
@@ -46,7 +49,7 @@ class RecordedModel:
 
 
 class StoredModel:
-    """Keeps every prompt with its reply in ``replies/KIND``, and asks ``model`` only for new ones."""
+    """Keeps each prompt with its reply in ``replies/KIND``; asks ``model`` only for new ones."""
 
     def __init__(self, model: PromptModel, store: Workspace):
         self.model = model
@@ -104,7 +107,7 @@ def replay_attempts(
         F.when(late, TIMEOUT).when(F.col("reply").isNull(), F.col("failure")).alias("error"),
     ).distinct()
     in_order = Window.partitionBy(PROMPT_KEY).orderBy("call_id")
-    attempt = F.struct(F.col("attempts").cast("long").alias("attempts"), "call_id", "reply", "error")
+    attempt = F.struct("attempts", "call_id", "reply", "error")
     first_success = F.min(F.when(F.col("reply").isNotNull(), attempt))
     status = (
         F.when(F.col("last.reply").isNotNull(), "ok")
@@ -117,4 +120,5 @@ def replay_attempts(
         .groupBy(PROMPT_KEY)
         .agg(F.coalesce(first_success, F.max(attempt)).alias("last"))
         .select(PROMPT_KEY, status.alias("status"), "last.*")
+        .withColumn("attempts", F.col("attempts").cast("long"))
     )

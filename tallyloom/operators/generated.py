@@ -22,7 +22,8 @@ CHUNK_KEY = ["batch_id", "chunk_id"]
 def as_batches(runs: DataFrame) -> DataFrame:
     """Turn runs into batches, filling in the sizes that they leave open."""
     defaults = {"num_chunks": DEFAULT_CHUNKS, "heavy_lines": DEFAULT_HEAVY_LINES}
-    return runs.select(F.col("run_id").alias("batch_id"), "code_version", *defaults).fillna(defaults)
+    batches = runs.select(F.col("run_id").alias("batch_id"), "code_version", *defaults)
+    return batches.fillna(defaults)
 
 
 def plan_chunks(batches: DataFrame, last_chunk_lines: Column) -> DataFrame:

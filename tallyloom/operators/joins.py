@@ -18,3 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     table = table.dropna(subset=list(keys)).withColumnsRenamed(aliases)
     equal_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table, equal_keys, how).drop(*aliases.values())
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that may be far larger than Spark's estimate, as after an explode."""
+    return rows.hint("merge")

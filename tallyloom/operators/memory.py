@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.replies import message
-from tallyloom.operators.ordering import preceding_values, range_blocks, sums_before
+from tallyloom.operators.ordering import number_rows, preceding_values, range_blocks, sums_before
 from tallyloom.operators.pages import fan_out
 
 CHAT_ORDER = ["sent_at", "run_id"]
@@ -34,11 +34,24 @@ def recent_memory(counted: DataFrame, exchanges: int) -> DataFrame:
     return recent.select("run_id", "conv_id", F.flatten("memory").alias("memory"))
 
 
+def sliding_memory(conversations: DataFrame, remembered: int) -> DataFrame:
+    """Give each user message of stored conversations the ``memory`` of the last few before it."""
+    order = ["turn", "role", "text"]
+    said = conversations.where(F.col("turn").isNotNull()).select("conv_id", *order).distinct()
+    numbered = number_rows(range_blocks(said, ["conv_id"], order), ["conv_id"], order, "message_no")
+    entry = F.struct("role", F.col("text").alias("content"))
+    return (
+        preceding_values(numbered, ["conv_id"], "message_no", entry, remembered, "memory")
+        .where(F.col("role") == "user")
+        .select("conv_id", "message_no", F.col("text").alias("message"), "memory")
+    )
+
+
 def full_memory(conversations: DataFrame) -> DataFrame:
     """Give each user message of stored conversations the ``memory`` of all before it.
 
     By definition the last memory holds the whole conversation, so a conversation must fit in a
-    row; use ``recent_memory`` for those that may not. The output grows with the square of a
+    row; use ``sliding_memory`` for those that may not. The output grows with the square of a
     conversation's length, and that part of the work is spread over tasks.
     """
     said = F.struct("turn", "role", F.col("text").alias("content"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import head_size, or_empty
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, never_broadcast
 from tallyloom.operators.ordering import BLOCK, gather, number_rows, range_blocks
 from tallyloom.operators.pages import page_numbers, page_of
 from tallyloom.operators.substrings import ALL_MATCHES, MAX_BROADCAST_CHARACTERS, find_matches
@@ -18,6 +18,7 @@ from tallyloom.session import materialize
 
 DEFAULT_MAX_RESULTS = 3
 ASK = ["needle", "max_results"]
+ASK_PAGE = [*ASK, "page_no"]
 DOCUMENT_FIELDS = ["title", "body"]
 
 
@@ -35,8 +36,8 @@ class Corpus:
     ):
         self.documents = documents
         self.max_broadcast_characters = max_broadcast_characters
-        lowered = documents.select("doc_id", *(F.lower(name).alias(name) for name in DOCUMENT_FIELDS))
-        self._blocks = range_blocks(lowered, [], ["doc_id"])
+        lowered = (F.lower(name).alias(name) for name in DOCUMENT_FIELDS)
+        self._blocks = range_blocks(documents.select("doc_id", *lowered), [], ["doc_id"])
 
     def matches(self, needles: DataFrame) -> DataFrame:
         """Return the documents that hold each of ``needles``; see ``find_matches``."""
@@ -51,13 +52,31 @@ class Corpus:
         An ask gets its first ``max_results`` matches; a negative number drops that many from the
         end. ``searches`` counts the rows that share the ask.
         """
+        return self._answer(searches, [])[1].drop("page_no")
+
+    def with_hit_rows(self, searches: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Repeat each search for every hit, adding ``hit_no``, ``doc_id`` and these fields.
+
+        Searches meet their hits page by page, so a popular ask with many hits is no single task's.
+        """
+        pages, hits = self._answer(searches, fields)
+        paged = lookup(searches, pages.select(*ASK_PAGE), ASK, "inner")
+        return lookup(paged, hits.drop("searches"), ASK_PAGE, "inner").drop("page_no")
+
+    def with_hit_lists(self, searches: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+        """Add to each search the column ``name``: its hits in order, as (doc_id, fields)."""
+        _, hits = self._answer(searches, fields)
+        lists = gather(hits, ASK, "hit_no", F.struct("doc_id", *fields), name)
+        return lookup(searches, lists, ASK).withColumn(name, or_empty(name))
+
+    def _answer(self, searches: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Return a row for each ask and page of hits that it returns, and one for each hit."""
         limit = F.col("max_results")
         answerable = searches.where(F.col("needle").isNotNull() & (limit != 0))
         asks = materialize(answerable.groupBy(*ASK).agg(F.count("*").alias("searches")))
         needles = asks.withColumn("depth", F.when(limit < 0, ALL_MATCHES).otherwise(limit))
         found = materialize(self.matches(needles).select("needle", BLOCK, "doc_id"))
 
-        # An ask meets only the pages of hits that it returns, so one deep ask slows no other.
         ranked = number_rows(found, ["needle"], ["doc_id"], "hit_no", 1)
         ranked = ranked.withColumn("page_no", page_of(F.col("hit_no") - 1))
         pages = (
@@ -65,21 +84,14 @@ class Corpus:
             .withColumn("returned", head_size(F.col("count"), limit))
             .withColumn("page_no", F.explode(page_numbers(F.col("returned"))))
         )
-        return (
-            pages.join(ranked.hint("merge"), ["needle", "page_no"])
+        hits = (
+            pages.join(never_broadcast(ranked), ["needle", "page_no"])
             .where(F.col("hit_no") <= F.col("returned"))
-            .select(*ASK, "searches", "hit_no", "doc_id")
+            .select(*ASK_PAGE, "searches", "hit_no", "doc_id")
         )
-
-    def with_fields(self, hits: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Add these fields of each hit's document, as they were given."""
-        return lookup(hits, self.documents.select("doc_id", *fields), ["doc_id"]) if fields else hits
-
-    def with_hit_lists(self, searches: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
-        """Add to each search the column ``name``: its hits in order, as (doc_id, fields)."""
-        hits = self.with_fields(self.hits(searches), fields)
-        lists = gather(hits, ASK, "hit_no", F.struct("doc_id", *fields), name)
-        return lookup(searches, lists, ASK).withColumn(name, or_empty(name))
+        if fields:
+            hits = lookup(hits, self.documents.select("doc_id", *fields), ["doc_id"])
+        return pages, hits
 
 
 def first_places(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, never_broadcast
 from tallyloom.session import materialize
 
 try:
@@ -60,7 +60,7 @@ def find_matches(
 def _scan(
     needles: DataFrame, characters: int, texts: DataFrame, key: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
-    """Scan each task's rows in key order, so that a needle with its fill of matches is done with."""
+    """Scan each task's rows in key order, so that needles with enough matches can be dropped."""
     table = needles.select("needle", F.col("depth").cast("long")).toArrow()
     table = table.group_by("needle").aggregate([("depth", "max")])
     shared = needles.sparkSession.sparkContext.broadcast(table)
@@ -136,7 +136,8 @@ def _join_on_grams(
 
     indexed = (_grams(field, *shape) for field in fields for shape in shapes.values())
     grams = F.array_distinct(F.flatten(F.array_compact(F.array(*indexed))))
-    index = texts.select(*key, F.explode(grams).alias("gram")).withColumn("gram", F.xxhash64("gram"))
+    postings = texts.select(*key, F.explode(grams).alias("gram"))
+    index = postings.withColumn("gram", F.xxhash64("gram"))
 
     own_grams = (
         F.when(F.col("shape_no") == number, _grams("needle", width, 1))
@@ -148,17 +149,17 @@ def _join_on_grams(
     )
     frequency = F.zeroifnull("count")
     anchors = materialize(
-        lookup(probes, _never_broadcast(index.groupBy("gram").count()), ["gram"])
+        lookup(probes, never_broadcast(index.groupBy("gram").count()), ["gram"])
         .groupBy("needle", "phase")
         .agg(F.min_by("gram", frequency).alias("gram"), F.min(frequency).alias("texts"))
         .where(F.col("texts") > 0)
         .select("needle", "gram")
     )
 
-    candidates = lookup(index, _never_broadcast(anchors), ["gram"], "inner").drop("gram").distinct()
+    candidates = lookup(index, never_broadcast(anchors), ["gram"], "inner").drop("gram").distinct()
     holds = (F.when(F.contains(field, "needle"), number) for number, field in enumerate(fields))
     return (
-        lookup(candidates, _never_broadcast(texts), key)
+        lookup(candidates, never_broadcast(texts), key)
         .withColumn("field_no", F.coalesce(*holds))
         .where(F.col("field_no").isNotNull())
         .drop(*fields)
@@ -170,8 +171,3 @@ def _grams(text: str, width: int, stride: int) -> Column:
         return F.when(F.isnotnull(text), F.array(F.lit("")))
     # One pass of a pattern; taking substrings by position would rescan the text for each.
     return F.regexp_extract_all(text, F.lit(rf"(?s)\G(?=(.{{{width}}})).{{{stride}}}"), 1)
-
-
-def _never_broadcast(rows: DataFrame) -> DataFrame:
-    """Spark estimates an exploded table at the size of its input, which is far too small here."""
-    return rows.hint("merge")

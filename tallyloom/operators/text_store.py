@@ -73,7 +73,8 @@ class TextStore:
     def stored_pages(self, chunks: DataFrame) -> DataFrame:
         """Serve processed chunks from the store; a ``PageSource``, joined as in ``chunk_pages``."""
         pages, page_key = self.pages.read(), ["fingerprint", "page_no"]
-        return pages.join(lookup(chunks, pages.select(*page_key), ["fingerprint"], "inner"), page_key)
+        numbers = lookup(chunks, pages.select(*page_key), ["fingerprint"], "inner")
+        return pages.join(numbers, page_key)
 
     def summarize_batches(
         self, batches: DataFrame, chunks: DataFrame, pages_of: PageSource

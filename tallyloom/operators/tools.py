@@ -1,6 +1,6 @@
 """Tools that a model may call. A tool runs on all its calls at once, as a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,12 @@ from tallyloom.session import materialize
 UNKNOWN_TOOL = "unknown tool"
 BAD_ARGUMENTS = "bad arguments"
 
+SEARCH_DOCS = "search_docs"
+SEARCH_SIGNATURE = {
+    "query": Argument(STRING),
+    "max_results": Argument(INTEGER, required=False, nullable=True),
+}
+
 
 @dataclass(frozen=True)
 class Tool:
@@ -68,11 +74,24 @@ def search_tool(corpus: Corpus, fields: Sequence[str] = ()) -> Tool:
         searches = materialize(with_ask(calls, arguments["query"], arguments["max_results"]))
         return corpus.with_hit_lists(searches, fields, output).drop(*ASK)
 
-    signature = {
-        "query": Argument(STRING),
-        "max_results": Argument(INTEGER, required=False, nullable=True),
-    }
-    return Tool("search_docs", "Find the documents that contain a phrase.", signature, run)
+    return Tool(SEARCH_DOCS, "Find the documents that contain a phrase.", SEARCH_SIGNATURE, run)
+
+
+def check_calls(calls: DataFrame, signatures: Mapping[str, Signature]) -> DataFrame:
+    """Check calls (name, input) against the tools' signatures, adding ``arguments`` and ``error``.
+
+    ``arguments`` has a field per tool, which is null unless the row is a well-formed call of it.
+    """
+    name, text = F.col("name"), F.col("input")
+    parsed = (
+        parse_arguments(F.when(name == tool, text), signature)["arguments"].alias(tool)
+        for tool, signature in signatures.items()
+    )
+    error = F.lit(UNKNOWN_TOOL)
+    for tool in signatures:
+        rejected = F.col("arguments")[tool].isNull()
+        error = F.when(name == tool, F.when(rejected, BAD_ARGUMENTS)).otherwise(error)
+    return calls.withColumn("arguments", F.struct(*parsed)).withColumn("error", error)
 
 
 def run_tools(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
@@ -80,19 +99,9 @@ def run_tools(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
 
     The tools must have the same result type.
     """
-    name = F.col("name")
-    slots = {f"_tool_{number}": tool for number, tool in enumerate(tools)}
-    rows = calls.withColumns(
-        {
-            slot: parse_arguments(F.when(name == tool.name, F.col("input")), tool.signature)
-            for slot, tool in slots.items()
-        }
-    )
-    results = []
-    error = F.when(name.isin([tool.name for tool in tools]), BAD_ARGUMENTS).otherwise(UNKNOWN_TOOL)
-    for slot, tool in slots.items():
-        well_formed = F.col(slot)["verdict"] == "ok"
-        rows = tool.run(rows, F.col(slot)["arguments"], f"{slot}_result")
-        results.append(F.when(well_formed, F.col(f"{slot}_result")))
-        error = F.when(~well_formed, error)
-    return rows.select(*calls.columns, F.coalesce(*results).alias("result"), error.alias("error"))
+    rows, results = check_calls(calls, {tool.name: tool.signature for tool in tools}), []
+    for number, tool in enumerate(tools):
+        arguments, output = F.col("arguments")[tool.name], f"_result_{number}"
+        rows = tool.run(rows, arguments, output)
+        results.append(F.when(arguments.isNotNull(), F.col(output)))
+    return rows.select(*calls.columns, F.coalesce(*results).alias("result"), "error")

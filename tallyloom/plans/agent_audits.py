@@ -1,15 +1,21 @@
 """Reports across both agents, from the log of their turns."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import length
-from tallyloom.operators.agent import ANSWERED, logged_turns
-from tallyloom.plans.calculator import calculator_runs
+from tallyloom.operators.agent import ANSWERED, logged_calls, logged_turns
+from tallyloom.operators.tools import SEARCH_DOCS, SEARCH_SIGNATURE, check_calls
+from tallyloom.plans.calculator import TOOLS, calculator_runs
 from tallyloom.plans.chat import said_messages
 from tallyloom.sources.tables import read_table
 
-AGENTS = ("calculator", "chat")
+AGENT_TOOLS = {
+    "calculator": {tool.name: tool.signature for tool in TOOLS},
+    "chat": {SEARCH_DOCS: SEARCH_SIGNATURE},
+}
 
 
 def agent_step_budgets(spark: SparkSession, data_dir: str, max_budget: int = 12) -> DataFrame:
@@ -21,11 +27,12 @@ def agent_step_budgets(spark: SparkSession, data_dir: str, max_budget: int = 12)
     log = read_table(spark, data_dir, "agent_replies")
     lengths = (
         logged_turns(_agent_runs(spark, data_dir), log, max_budget)
-        .groupBy("agent", length("turns").alias("taken"), (F.col("status") == ANSWERED).alias("ends"))
+        .withColumns({"taken": length("turns"), "ends": F.col("status") == ANSWERED})
+        .groupBy("agent", "taken", "ends")
         .count()
     )
     # An agent without runs still gets its rows.
-    agents = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(AGENTS))).alias("agent"))
+    agents = spark.range(1).select(F.explode(F.lit(list(AGENT_TOOLS))).alias("agent"))
     budget, taken, ends = F.col("budget"), F.col("taken"), F.col("ends")
     answered, no_reply = ends & (taken <= budget), ~ends & (taken < budget)
 
@@ -45,10 +52,30 @@ def agent_step_budgets(spark: SparkSession, data_dir: str, max_budget: int = 12)
     )
 
 
-def _agent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    calculator, chat = (F.lit(agent).alias("agent") for agent in AGENTS)
+def tool_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each agent's logged tool calls by tool and outcome, to find tools the model misuses.
+
+    The outcome is 'ok', 'bad arguments', or 'unknown tool' for a name that the agent does not have.
+    """
+    log, runs = read_table(spark, data_dir, "agent_replies"), _agent_runs(spark, data_dir)
+
+    def outcomes(agent: str) -> DataFrame:
+        calls = logged_calls(runs.where(F.col("agent") == agent), log)
+        return check_calls(calls, AGENT_TOOLS[agent]).select(
+            "run_id",
+            F.lit(agent).alias("agent"),
+            F.col("name").alias("tool"),
+            F.coalesce("error", F.lit("ok")).alias("outcome"),
+        )
+
     return (
-        calculator_runs(spark, data_dir)
-        .select("run_id", calculator)
-        .unionByName(said_messages(spark, data_dir).select("run_id", chat))
+        reduce(DataFrame.unionByName, map(outcomes, AGENT_TOOLS))
+        .groupBy("agent", "tool", "outcome")
+        .agg(F.count("*").alias("calls"), F.count_distinct("run_id").alias("runs"))
     )
+
+
+def _agent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    calculator = calculator_runs(spark, data_dir).select("run_id", F.lit("calculator"))
+    chat = said_messages(spark, data_dir).select("run_id", F.lit("chat"))
+    return calculator.union(chat).toDF("run_id", "agent")

@@ -40,7 +40,9 @@ from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
 
 
-def text_archive_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def text_archive_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the core text job on every batch of stored chunks."""
     chunks = read_table(spark, data_dir, "chunks").select(*CHUNK_KEY)
     pages = uppercased_pages(chunks, read_table(spark, data_dir, "chunk_lines"))

@@ -15,10 +15,13 @@ from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table, submitted_between
 
 WORD_COUNTS = "fingerprint string, computed_by bigint, words bigint"
-ORIGINS = "fingerprint string, input_fingerprint string, submitted_at timestamp_ntz, chunk_id bigint"
+ORIGINS = """fingerprint string, input_fingerprint string, submitted_at timestamp_ntz,
+    chunk_id bigint"""
 
 
-def chunk_result_cache(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def chunk_result_cache(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Count each chunk's words only once per distinct list of lines and code version.
 
     A chunk's outcome is 'computed' if this run counted it, 'reused' if the store served it, and
@@ -36,7 +39,8 @@ def chunk_result_cache(spark: SparkSession, data_dir: str, store_dir: str | None
         )
 
     firsts = chunks.groupBy("fingerprint").agg(F.min("chunk_id").alias("chunk_id")).dropna()
-    stored = reuse(firsts, Workspace(spark, store_dir).table("word_counts", WORD_COUNTS), count_words)
+    table = Workspace(spark, store_dir).table("word_counts", WORD_COUNTS)
+    stored = reuse(firsts, table, count_words)
     outcome = (
         F.when(F.col("fingerprint").isNull(), "failed")
         .when(F.col("fresh") & (F.col("computed_by") == F.col("chunk_id")), "computed")

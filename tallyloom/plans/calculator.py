@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import last, length
-from tallyloom.functions.replies import TOOL_USE, reply_calls
 from tallyloom.functions.scores import is_finite
 from tallyloom.operators.agent import (
     ANSWERED,
@@ -23,11 +22,11 @@ from tallyloom.operators.agent import (
     answer,
     failure,
     final_text,
+    logged_calls,
     replay,
     tool_values,
     transcripts,
 )
-from tallyloom.operators.joins import lookup
 from tallyloom.operators.tools import Tool, add, multiply, run_tools
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
@@ -136,9 +135,8 @@ def agent_loop_resume(
 
 def tool_call_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and run every tool call in the log of the calculator runs, with failures as values."""
-    requested = read_table(spark, data_dir, "agent_replies").where(F.col("stop_reason") == TOOL_USE)
-    replies = lookup(requested, calculator_runs(spark, data_dir), ["run_id"], "left_semi")
-    calls = replies.select("run_id", "step", F.inline(reply_calls("blocks"))).distinct()
+    log = read_table(spark, data_dir, "agent_replies")
+    calls = logged_calls(calculator_runs(spark, data_dir), log)
     results = run_tools(calls, TOOLS).drop("input")
     return results.withColumnsRenamed({"id": "tool_use_id", "name": "tool"})
 

@@ -1,6 +1,6 @@
 """Jobs on the log of model calls: retries, health, and figures for sizing timeouts and stores."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.completion import CALL_TIMEOUT_MS, PROMPT_KEY, replay_attempts, timed_out
@@ -46,10 +46,10 @@ def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
         timed_out().alias("slow"),
         (F.zeroifnull("input_tokens").cast("long") + F.zeroifnull("output_tokens")).alias("tokens"),
     ).distinct()
-    first_answers = log.where(~failed).groupBy(PROMPT_KEY).agg(F.min("call_id").alias("answered_by"))
+    firsts = log.where(~failed).groupBy(PROMPT_KEY).agg(F.min("call_id").alias("answered_by"))
     avoidable = F.col("answered_by") < F.col("call_id")
     return (
-        lookup(calls, first_answers, [PROMPT_KEY])
+        lookup(calls, firsts, [PROMPT_KEY])
         .groupBy("call_date", "model_name")
         .agg(
             F.count("*").alias("calls"),
@@ -119,15 +119,16 @@ def fit_latency(calls: DataFrame) -> DataFrame:
     """
     x, z, y = "input_tokens", "output_tokens", "latency_ms"
 
-    def explained_by_x(column: str):
+    def explained_by_x(column: str) -> Column:
         return F.zeroifnull(F.regr_slope(column, x))
 
-    def covariance_given_x(a: str, b: str):
+    def covariance_given_x(a: str, b: str) -> Column:
         return F.covar_pop(a, b) - explained_by_x(a) * F.covar_pop(x, b)
 
     own_variance = covariance_given_x(z, z)
     independent = own_variance > COLLINEARITY * F.var_pop(z)
-    per_output = F.when(independent, F.try_divide(covariance_given_x(z, y), own_variance)).otherwise(0)
+    own_slope = F.try_divide(covariance_given_x(z, y), own_variance)
+    per_output = F.when(independent, own_slope).otherwise(0)
     per_input = explained_by_x(y) - per_output * explained_by_x(z)
     return calls.groupBy("model_name").agg(
         F.count("*").alias("calls"),

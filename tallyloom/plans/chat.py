@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import length
+from tallyloom.functions.arrays import length, or_empty
 from tallyloom.operators.agent import (
     ANSWERED,
     Agent,
@@ -18,13 +18,18 @@ from tallyloom.operators.agent import (
     failure,
     final_text,
     logged_turns,
-    replay,
     tool_values,
 )
-from tallyloom.operators.memory import count_earlier_messages, full_memory, recent_memory
+from tallyloom.operators.memory import (
+    count_earlier_messages,
+    full_memory,
+    recent_memory,
+    sliding_memory,
+)
 from tallyloom.operators.row_step import NULL_INPUT
-from tallyloom.operators.search import Corpus
-from tallyloom.operators.tools import search_tool
+from tallyloom.operators.search import Corpus, with_ask
+from tallyloom.operators.tools import SEARCH_DOCS, SEARCH_SIGNATURE, check_calls, search_tool
+from tallyloom.session import materialize
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
 
@@ -51,6 +56,13 @@ def chat_runs(messages: DataFrame) -> DataFrame:
     return messages.withColumn("max_turns", no_turns).withColumnRenamed("message", "prompt")
 
 
+def chat_memory(counted: DataFrame, results: DataFrame) -> DataFrame:
+    """Build what the model is to remember from counted messages and the results known so far."""
+    answers = results.select("run_id", F.col("summary").alias("answer"))
+    memory = recent_memory(counted.join(answers, "run_id", "left"), REMEMBERED_EXCHANGES)
+    return materialize(memory.select("run_id", "memory"))
+
+
 def chat_outcomes(state: DataFrame) -> DataFrame:
     """Add each ended run's ``summary``, ``error``, ``attempts`` and ``doc_ids``; none is null."""
     error = F.when(F.col("prompt").isNull(), NULL_INPUT).otherwise(failure())
@@ -85,9 +97,8 @@ def docs_chat_job(
     agent = docs_assistant(read_table(spark, data_dir, "help_docs"), hit_fields)
 
     messages = count_earlier_messages(_messages(spark, data_dir))
-    answers = results.read().select("run_id", F.col("summary").alias("answer"))
-    memory = recent_memory(messages.join(answers, "run_id", "left"), REMEMBERED_EXCHANGES)
-    loop = AgentLoop(agent, model, output.table("passes"), memory.drop("conv_id"))
+    memory = chat_memory(messages, results.read()) if model.reads_memory else None
+    loop = AgentLoop(agent, model, output.table("passes"), memory)
     outcomes = chat_outcomes(loop.run(chat_runs(messages))).select(
         "run_id",
         "conv_id",
@@ -104,13 +115,29 @@ def docs_chat_job(
 
 def chat_citation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each answer names the title of a document that the run's searches returned."""
-    agent = docs_assistant(read_table(spark, data_dir, "help_docs"), ["title"])
-    runs = chat_runs(_messages(spark, data_dir))
-    state = replay(agent, runs, read_table(spark, data_dir, "agent_replies"))
-
-    def is_cited(hit: Column) -> Column:
-        return (hit["title"] != "") & F.contains("answer", F.lower(hit["title"]))
-
+    calls = (
+        _logged_runs(spark, data_dir, said_messages(spark, data_dir))
+        .where(F.col("status") == ANSWERED)
+        .withColumn("answer", F.lower(final_text()))
+        .select("run_id", "answer", F.inline_outer(F.flatten("turns.calls")))
+    )
+    given = F.col("arguments")[SEARCH_DOCS]
+    checked = check_calls(calls, {SEARCH_DOCS: SEARCH_SIGNATURE})
+    asked = with_ask(checked, given["query"], given["max_results"])
+    searches = materialize(asked.select("run_id", "answer", "needle", "max_results"))
+
+    cited = (F.col("title") != "") & F.contains("answer", F.lower("title"))
+    retrieved = (
+        Corpus(read_table(spark, data_dir, "help_docs"))
+        .with_hit_rows(searches, ["title"])
+        .select("run_id", "doc_id", F.when(cited, F.col("doc_id")).alias("cited"))
+        .distinct()
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("retrieved_docs"),
+            F.sort_array(F.collect_list("cited")).alias("cited_doc_ids"),
+        )
+    )
     verdict = (
         F.when(F.col("searches") == 0, "no_search")
         .when(F.col("retrieved_docs") == 0, "no_hits")
@@ -118,20 +145,11 @@ def chat_citation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("cited")
     )
     return (
-        state.where(F.col("status") == ANSWERED)
-        .select(
-            "run_id",
-            length(tool_values()).alias("searches"),
-            F.flatten(tool_values()).alias("hits"),
-            F.lower(final_text()).alias("answer"),
-        )
-        .select(
-            "run_id",
-            "searches",
-            length(F.array_distinct("hits.doc_id")).alias("retrieved_docs"),
-            F.sort_array(F.array_distinct(F.filter("hits", is_cited)["doc_id"])).alias("cited_doc_ids"),
-        )
-        .withColumn("verdict", verdict)
+        searches.groupBy("run_id")
+        .agg(F.count("needle").alias("searches"))
+        .join(retrieved, "run_id", "left")
+        .fillna(0, ["retrieved_docs"])
+        .withColumns({"cited_doc_ids": or_empty("cited_doc_ids"), "verdict": verdict})
     )
 
 
@@ -174,6 +192,16 @@ def conversation_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_memory(read_table(spark, data_dir, "conversations"))
 
 
+def conversation_sliding_memory(
+    spark: SparkSession, data_dir: str, remembered: int = 20
+) -> DataFrame:
+    """Give every user message of the finished conversations the last few messages before it.
+
+    Unlike ``conversation_memory``, this copes with conversations of any length.
+    """
+    return sliding_memory(read_table(spark, data_dir, "conversations"), remembered)
+
+
 def said_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each chat message that is not null, once."""
     return _messages(spark, data_dir).where(F.col("message").isNotNull())

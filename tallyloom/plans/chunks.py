@@ -121,7 +121,8 @@ def tolerant_row_step(
     output = Workspace(spark, output_dir)
     lines = read_table(spark, data_dir, "chunk_lines").select(*LINE_KEY, "line").distinct()
     outcomes = apply_step(lines, step, ["line"], result_column)
-    results = output.publish("results", outcomes.select(*LINE_KEY, result_column, "error", "attempts"))
+    columns = [*LINE_KEY, result_column, "error", "attempts"]
+    results = output.publish("results", outcomes.select(*columns))
     output.publish("failures", results.where(F.col("error").isNotNull()))
     return results
 

@@ -11,7 +11,9 @@ FULL_NAME = "{first_name} {last_name}"
 NAME_MESSAGE = "'{full_name}' has {name_length} characters"
 
 
-def name_message_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def name_message_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Join each request's names, count the code points of the full name and phrase the result.
 
     Names are taken exactly as given; a request that lacks one keeps its row, with nulls.

@@ -21,7 +21,7 @@ from tallyloom.functions.prompts import (
 )
 from tallyloom.functions.replies import message
 from tallyloom.functions.text import fill
-from tallyloom.operators.completion import PROMPT_KEY, PromptModel, RecordedModel, StoredModel, ask
+from tallyloom.operators.completion import PROMPT_KEY, PromptModel, RecordedModel, StoredModel
 from tallyloom.operators.durable import DurableSteps
 from tallyloom.operators.research import (
     brief,
@@ -187,7 +187,7 @@ def research_html_reports(
 def research_pending_prompts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List the prompts that unfinished runs wait for, and write them as the next ``prompt_batch``."""
+    """List the prompts that unfinished runs wait for; they become the next ``prompt_batch``."""
     results = research(asked_runs(spark, data_dir), recorded_model(spark, data_dir))
     open_topics = F.filter("findings", lambda pair: pair["finding"].isNull())["topic"]
     open_prompts = F.transform(open_topics, lambda topic: fill(FINDING_PROMPT, topic=topic))

@@ -45,7 +45,8 @@ def plan_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every logged reply to a plan prompt counts, not only the one that a run used.
     """
-    prompts = asked_runs(spark, data_dir).select(prompt_hash(fill(PLAN_PROMPT)).alias(PROMPT_KEY), "n")
+    runs = asked_runs(spark, data_dir)
+    prompts = runs.select(prompt_hash(fill(PLAN_PROMPT)).alias(PROMPT_KEY), "n")
     replied = read_table(spark, data_dir, "model_calls").where(F.col("reply").isNotNull())
     plans = (
         lookup(replied, prompts.distinct(), [PROMPT_KEY], "inner")

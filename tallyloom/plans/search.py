@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.chunks import LINE_KEY, chunk_pages
-from tallyloom.operators.joins import lookup
 from tallyloom.operators.search import ASK, DOCUMENT_FIELDS, Corpus, first_places, with_ask
 from tallyloom.operators.substrings import ALL_MATCHES
 from tallyloom.session import materialize
@@ -20,11 +19,8 @@ MOST_FREQUENT = 250
 
 def doc_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all searches at once, with the first documents whose title or body has the query."""
-    corpus, searches = _corpus(spark, data_dir), _searches(spark, data_dir)
-    hits = corpus.with_fields(corpus.hits(searches), DOCUMENT_FIELDS)
-    return lookup(searches, hits, ASK, "inner").select(
-        "search_id", "hit_no", "doc_id", *DOCUMENT_FIELDS
-    )
+    hits = _corpus(spark, data_dir).with_hit_rows(_searches(spark, data_dir), DOCUMENT_FIELDS)
+    return hits.select("search_id", "hit_no", "doc_id", *DOCUMENT_FIELDS)
 
 
 def doc_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +39,9 @@ def doc_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_query_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each needle's demand against its matches, to expose gaps and queries that are too broad."""
-    demand = materialize(_needles(spark, data_dir).groupBy("needle").agg(F.count("*").alias("searches")))
+    """Set each needle's demand against its matches, to expose gaps and overly broad queries."""
+    needles = _needles(spark, data_dir)
+    demand = materialize(needles.groupBy("needle").agg(F.count("*").alias("searches")))
     supply = (
         _corpus(spark, data_dir)
         .matches(demand.withColumn("depth", F.lit(ALL_MATCHES)))
@@ -63,7 +60,8 @@ def stored_line_search(spark: SparkSession, data_dir: str, places: int = 3) -> D
     queries = read_table(spark, data_dir, "search_requests")
     needles = queries.select(F.lower("query_text").alias("needle")).dropna().distinct()
     chunks = read_table(spark, data_dir, "chunks")
-    pages = chunk_pages(chunks, read_table(spark, data_dir, "chunk_lines"), F.struct("line_no", "line"))
+    delivered = read_table(spark, data_dir, "chunk_lines")
+    pages = chunk_pages(chunks, delivered, F.struct("line_no", "line"))
     lines = pages.select("chunk_id", F.inline("lines"))
     return first_places(needles, lines, LINE_KEY, "line", places)
 

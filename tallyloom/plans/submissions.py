@@ -1,4 +1,4 @@
-"""Jobs that take raw JSON submissions. Those that set bad ones aside write them to ``quarantine``."""
+"""Jobs on raw JSON submissions. Those that set bad ones aside write them to ``quarantine``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,18 +27,21 @@ def run_input_validation(
     return checked.select("submission_id", "entry", "verdict")
 
 
-def entry_point_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def entry_point_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the 'enrich' and 'tally' entry points on submitted lists, keeping each list's order.
 
     A tally skips chunks without lines. Writes ``entry_outputs``.
     """
     filled = F.filter("tally.chunks", lambda lines: F.array_size(lines) > 0)
+    word_counts = F.transform(filled, lambda lines: word_count(F.array_join(lines, "\n")))
     outputs = _checked(spark, data_dir, "enrich", "tally").select(
         "submission_id",
         "entry",
         (F.col("verdict") == "ok").alias("accepted"),
         F.transform("enrich.values", log_score).alias("scores"),
-        F.transform(filled, lambda lines: word_count(F.array_join(lines, "\n"))).alias("word_counts"),
+        word_counts.alias("word_counts"),
     )
     return Workspace(spark, output_dir).publish("entry_outputs", outputs)
 

@@ -30,7 +30,7 @@ def pages_in_order(archive: DataFrame, batch_id: int) -> DataFrame:
 
 
 def describe_chunks(chunks: DataFrame, archive: DataFrame) -> DataFrame:
-    """Add each chunk's ``text_lines``, ``words``, ``byte_count`` and ``first_line``, as read back."""
+    """Read back each chunk's ``text_lines``, ``words``, ``byte_count`` and ``first_line``."""
     texts = archive.groupBy("batch_id", "chunk_id").agg(
         F.sum(line_count("text")).alias("text_lines"),
         F.sum(word_count("text")).alias("words"),

@@ -18,7 +18,10 @@ TURNS = "run_id bigint, step bigint, tool_calls bigint, answer string"
 
 
 def stream_agent_progress(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep every run's ``progress`` current, taking a turn only once all before it are in.
 
@@ -31,7 +34,8 @@ def stream_agent_progress(
     held = output.table("held_turns", TURNS)
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived = append_new(seen, batch, number, ["run_id", "step"], "replied_at").drop("replied_at")
+        new = append_new(seen, batch, number, ["run_id", "step"], "replied_at")
+        arrived = new.drop("replied_at")
         touched = arrived.select("run_id").distinct()
         known = progress.read(before=number).join(touched, "run_id", "left_semi")
         waiting = held.read(before=number)
@@ -41,7 +45,8 @@ def stream_agent_progress(
         reached = updated.select("run_id", "status", "turns")
         too_early = (F.col("status") == "waiting") & (F.col("step") > F.col("turns"))
         pool = lookup(waiting.unionByName(arrived), reached, ["run_id"])
-        held.replace(pool.where(F.col("status").isNull() | too_early).drop("status", "turns"), number)
+        untouched = F.col("status").isNull()
+        held.replace(pool.where(untouched | too_early).drop("status", "turns"), number)
 
     final = is_final("stop_reason")
     turns = stream_table(spark, data_dir, "agent_replies", batch_bytes).select(

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.agent import AgentLoop, RecordedTurns, TurnModel
-from tallyloom.plans.chat import chat_outcomes, chat_runs, docs_assistant
+from tallyloom.operators.joins import lookup
+from tallyloom.operators.memory import count_earlier_messages
+from tallyloom.plans.chat import chat_memory, chat_outcomes, chat_runs, docs_assistant
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
-from tallyloom.streaming.batches import BATCH_BYTES, Handler, append_new, merge_into, process_available
+from tallyloom.streaming.batches import BATCH_BYTES, append_new, merge_into, process_available
 
 ANSWERS = """run_id bigint, conv_id bigint, summary string, error string, attempts bigint,
     doc_ids array<bigint>"""
@@ -27,20 +29,27 @@ def stream_chat_answers(
 ) -> DataFrame:
     """Answer each chat message once as it arrives, appending a JSON line to ``answers``.
 
-    Each micro-batch keeps its turns and search results under ``passes``, so that a repeated one
-    asks the model nothing twice.
+    A model that reads memory is shown the conversation as far as it has arrived. Each micro-batch
+    keeps its turns and search results under ``passes``, so a repeated one asks nothing twice.
     """
     output = Workspace(spark, output_dir)
+    seen = output.table("messages", SCHEMAS["chat_messages"])
     answers = output.table("answers", ANSWERS, file_format="json")
     agent = docs_assistant(read_table(spark, data_dir, "help_docs"), hit_fields)
     model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
 
-    def handle(messages: DataFrame, number: int) -> None:
-        state = AgentLoop(agent, model, output.table(f"passes/{number}")).run(chat_runs(messages))
+    def memory_for(messages: DataFrame) -> DataFrame:
+        history = lookup(seen.read(), messages.select("conv_id").distinct(), ["conv_id"], "inner")
+        return chat_memory(count_earlier_messages(history), answers.read())
+
+    def handle(batch: DataFrame, number: int) -> None:
+        messages = append_new(seen, batch, number, ["run_id"], "sent_at")
+        memory = memory_for(messages) if model.reads_memory else None
+        loop = AgentLoop(agent, model, output.table(f"passes/{number}"), memory)
         columns = ["run_id", "conv_id", "summary", "error", "attempts", "doc_ids"]
-        answers.append(chat_outcomes(state).select(*columns), number)
+        answers.append(chat_outcomes(loop.run(chat_runs(messages))).select(*columns), number)
 
-    _process_new_messages(data_dir, output, batch_bytes, handle)
+    process_available(stream_table(spark, data_dir, "chat_messages", batch_bytes), output, handle)
     return answers.read()
 
 
@@ -56,6 +65,7 @@ def stream_chat_memory(
     A late message takes its place by the time it was sent, not by when it came.
     """
     output = Workspace(spark, output_dir)
+    seen = output.table("messages", SCHEMAS["chat_messages"])
     memories = output.table("memories", MEMORIES, keys=["conv_id"])
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -71,23 +81,12 @@ def stream_chat_memory(
         )
         return counts.join(recent, "conv_id")
 
-    def handle(messages: DataFrame, number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
+        messages = append_new(seen, batch.dropna(subset="message"), number, ["run_id"], "sent_at")
         said = F.array(F.struct("sent_at", "run_id", "message")).alias("memory")
-        gains = messages.dropna(subset="message").select("conv_id", F.lit(1).alias("messages"), said)
+        gains = messages.select("conv_id", F.lit(1).alias("messages"), said)
         merge_into(memories, gains, number, combine)
 
-    _process_new_messages(data_dir, output, batch_bytes, handle)
+    process_available(stream_table(spark, data_dir, "chat_messages", batch_bytes), output, handle)
     without_times = F.transform("memory", lambda said: said.dropFields("sent_at"))
     return memories.read().withColumn("memory", without_times)
-
-
-def _process_new_messages(
-    data_dir: str, output: Workspace, batch_bytes: int, handle: Handler
-) -> None:
-    seen = output.table("messages", SCHEMAS["chat_messages"])
-
-    def handle_new(messages: DataFrame, number: int) -> None:
-        handle(append_new(seen, messages, number, ["run_id"], "sent_at"), number)
-
-    messages = stream_table(output.spark, data_dir, "chat_messages", batch_bytes)
-    process_available(messages, output, handle_new)

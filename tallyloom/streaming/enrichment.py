@@ -9,11 +9,15 @@ from tallyloom.sources.tables import stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, append_new, merge_into, process_available
 
 SCORES = "run_id bigint, pos bigint, submitted_at timestamp_ntz, domain string, score double"
-PROGRESS = "run_id bigint, enriched bigint, finite_scores bigint, min_score double, max_score double"
+PROGRESS = """run_id bigint, enriched bigint, finite_scores bigint, min_score double,
+    max_score double"""
 
 
 def stream_enrich_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Score each number once as it arrives, and keep every run's progress current.
 

@@ -17,7 +17,10 @@ RESEARCH_RESULTS = """run_id bigint, status string,
 
 
 def stream_reply_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Merge the call log, as it arrives, into ``first_replies``: the earliest reply per prompt.
 

@@ -12,7 +12,10 @@ SEARCH_RESULTS = "search_id bigint, doc_ids array<bigint>, titles array<string>"
 
 
 def stream_doc_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Answer each search once as it arrives, appending its hits to ``search_results``.
 

@@ -16,7 +16,10 @@ SUMMARIES = "batch_id bigint, chunks_seen bigint, lines bigint, words bigint"
 
 
 def stream_text_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Uppercase and archive each line once as it arrives, and keep every batch's summary current.
 

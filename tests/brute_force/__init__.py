@@ -1,4 +1,4 @@
-"""What each job returns, worked out row by row in plain Python, sharing no code with the library."""
+"""What each job returns, worked out in plain Python that shares no code with the library."""
 
 from tests.brute_force import agents, calls, research, search, submissions, text, values
 from tests.brute_force.common import EXPECTED

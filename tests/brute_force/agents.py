@@ -53,7 +53,9 @@ class Walk:
 
 def calculate(call):
     given = strict_json(call["input"])
-    if type(given) is not dict or set(given) != {"a", "b"} or not all(map(is_number, given.values())):
+    if type(given) is not dict or set(given) != {"a", "b"}:
+        return None
+    if not all(map(is_number, given.values())):
         return None
     a, b = as_double(given["a"]), as_double(given["b"])
     return {"add": a + b, "multiply": a * b}.get(call["name"])
@@ -76,14 +78,17 @@ def chat_walks(t, limit=8):
     return [(m, Walk(log, m.run_id, limit)) for m in in_order]
 
 
+def search_arguments(call):
+    given = strict_json(call["input"])
+    if call["name"] != "search_docs" or type(given) is not dict:
+        return None
+    query, limit = given.pop("query", None), given.pop("max_results", None)
+    well_formed = not given and is_string(query) and (limit is None or type(limit) is int)
+    return (query, limit) if well_formed else None
+
+
 def search_results(walk, search):
-    for call in walk.calls:
-        given = strict_json(call["input"])
-        if call["name"] != "search_docs" or type(given) is not dict:
-            continue
-        query, limit = given.pop("query", None), given.pop("max_results", None)
-        if not given and is_string(query) and (limit is None or type(limit) is int):
-            yield search(query, limit)
+    return [search(*given) for given in map(search_arguments, walk.calls) if given]
 
 
 @job
@@ -200,7 +205,9 @@ def chat_citation_audit(t):
             continue
         results = list(search_results(walk, search))
         seen = {d for hits in results for d in hits}
-        cited = sorted(d.doc_id for d in seen if d.title and d.title.lower() in walk.summary.lower())
+        cited = sorted(
+            d.doc_id for d in seen if d.title and d.title.lower() in walk.summary.lower()
+        )
         lacks = {"no_search": results, "no_hits": seen, "uncited": cited}
         verdict = next((name for name, found in lacks.items() if not found), "cited")
         yield m.run_id, len(results), len(seen), cited, verdict
@@ -245,3 +252,26 @@ def conversation_memory(t):
         for number, m in enumerate(messages):
             if m.role == "user":
                 yield conv_id, number, m.text, [(e.role, e.text) for e in messages[:number]]
+
+
+@job
+def conversation_sliding_memory(t):
+    return ((*row, memory[-20:]) for *row, memory in conversation_memory(t))
+
+
+@job
+def tool_usage_report(t):
+    agents = {
+        "calculator": ({r.run_id for r, _ in calculator_walks(t)}, ["add", "multiply"], calculate),
+        "chat": ({m.run_id for m, _ in chat_walks(t)}, ["search_docs"], search_arguments),
+    }
+    uses = []
+    for agent, (runs, tools, read) in agents.items():
+        replies = (
+            r for r in log_of(t).values() if r.run_id in runs and r.stop_reason == "tool_use"
+        )
+        for run_id, call in ((reply.run_id, call) for reply in replies for call in calls(reply)):
+            error = "bad arguments" if call["name"] in tools else "unknown tool"
+            uses.append((agent, call["name"], error if read(call) is None else "ok", run_id))
+    for key, rows in grouped(uses, lambda use: use[:3]).items():
+        yield *key, len(rows), len(set(rows))

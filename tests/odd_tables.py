@@ -143,7 +143,7 @@ BAD_SEARCHES = [
     ("search", '{"query": "a"}'),
     (None, None),
 ]
-ANSWERS = ["It is 20.", "60.00001", "1,234.5", "3-7", "1.2.3 or ٣", "9" * 400, "See Plain Words Here"]
+ANSWERS = ["It is 20.", "60.00001", "1,234.5", "3-7", "1.2.3 or ٣", "9" * 400, "Plain Words Here"]
 
 
 def day(number: float) -> datetime:
@@ -180,12 +180,15 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     replies = _turns(rng, range(4990, 5110), GOOD_SUMS * 8 + BAD_SUMS)
     replies += _turns(rng, range(7005, 7125), GOOD_SEARCHES * 2 + BAD_SEARCHES)
     numbers = [None, math.nan, math.inf, -math.inf, -1.0, -2.0, -0.999, 0.0, 1e-18, 1.0, 1.0, 1e200]
-    queries = [*TEXTS, "A", "%", "_", "\\", ".*", "İ", "Σ", "ΣΕΥΣ", "SS", "E\n", "WORDS HE", "hereplain"]
+    queries = [*TEXTS, "A", "%", "_", "\\", ".*", "İ", "Σ", "ΣΕΥΣ", "SS", "E\n"]
+    queries += ["WORDS HE", "hereplain"]
     asks = product(queries, [None, 0, 1, 5, -1, -40, INT_MAX, INT_MIN])
     entries = ["research", "enrich", "tally", "chat", "Tally", " chat", None]
     roles = ["user", "user", "assistant", "User", None]
     return {
-        "name_requests": [(i, *names, "{}", START) for i, names in enumerate(product(TEXTS, TEXTS))],
+        "name_requests": [
+            (i, *names, "{}", START) for i, names in enumerate(product(TEXTS, TEXTS))
+        ],
         "text_runs": [
             (i * 7 % 100, *sizes, START)
             for i, sizes in enumerate(product([None, 4, 0, -2, 1, 12], [None, 10, 0, -5], "aab"))
@@ -208,7 +211,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "documents": [(50 - i, text) for i, text in enumerate(TEXTS * 3 + ["\ufeff"] * 9)],
         "conversations": delivered(
             [
-                (rng.randrange(6), rng.choice([None, -1, 0, 1, 2]), rng.choice(roles), text)
+                (rng.randrange(3), rng.choice([None, -1, 0, 1, 2]), rng.choice(roles), text)
                 for text in TEXTS * 8
             ]
         ),
@@ -220,7 +223,8 @@ def _chunks(rng):
     contents = [[], [None], [""], ["", ""], ["a", "b"], ["b", "a"], ["a\nb"], ["ab"], ["A", "b"]]
     contents += [["a", None, "b"], *([text, "x"] for text in TEXTS)]
     batches = [[content] for content in contents] * 2
-    batches += [[["a"], ["b"]], [["a"], [], ["b"]], [[], ["a"], ["b"]], [[], [""]], [[""], [""]]] * 2
+    batches += [[["a"], ["b"]], [["a"], [], ["b"]], [[], ["a"], ["b"]]] * 2
+    batches += [[[], [""]], [[""], [""]]] * 2
     batches += [rng.choices(contents, k=5) for _ in range(8)]
     batches += [[rng.choices(TEXTS[1:], k=size) for size in (700, 130, 130)]]
     ids = iter(sorted(rng.sample(range(-50, 10**6), 400)))
@@ -228,7 +232,8 @@ def _chunks(rng):
     for position in range(5):
         for batch_id, batch in enumerate(batches):
             if position < len(batch):
-                chunk_id, first, gap = next(ids), rng.choice([0, 0, 3, -2]), rng.choice([1, 1, 5000])
+                chunk_id = next(ids)
+                first, gap = rng.choice([0, 0, 3, -2]), [1, 5000][batch_id % 2]
                 chunks.append((chunk_id, 90 - batch_id, rng.choice("aaaab"), day(rng.randrange(5))))
                 for i, line in enumerate(batch[position]):
                     lines.append((chunk_id, first + i * gap, line, START))
@@ -246,7 +251,9 @@ def _research(rng):
     for number, plan in enumerate([*PLANS, None]):
         question = f"{rng.choice(TEXTS[1:])}{number}"
         for n in (None, 3, 3, 0, 1, 4, -1, INT_MAX, INT_MIN):
-            requests.append((next(run_ids), "research", None, question, n, None, day(rng.randrange(3))))
+            requests.append(
+                (next(run_ids), "research", None, question, n, None, day(rng.randrange(3)))
+            )
             replies[plan_prompt(question, n)] = plan
         for topics in (["a", "b", "c", "d"], ["a", "", "a"], ["b", "<i>&", "c"]):
             for size in rng.sample(range(5), 3):
@@ -264,7 +271,9 @@ def _research(rng):
         usage = [rng.choice([None, *rng.sample(range(1, 900), 6)]) for _ in range(2)]
         latency = rng.choice([None, 300_000, 300_001, *rng.sample(range(50, 5000), 9)])
         failure, started = rng.choice([None, "overloaded"]), day(rng.uniform(0, 3))
-        calls.append((call_id, sha256(prompt), rng.choice("mn"), reply, failure, *usage, latency, started))
+        calls.append(
+            (call_id, sha256(prompt), rng.choice("mn"), reply, failure, *usage, latency, started)
+        )
     degenerate = {
         "single": [(5, 6, 70)],
         "constant": [(5, 6, 70), (5, 6, 90)],
@@ -294,5 +303,7 @@ def _turns(rng, run_ids, tool_calls):
                 stop_reason = rng.choice(["end_turn", "end_turn", "TOOL_USE", None])
                 blocks.append(text_block(rng.choice(ANSWERS + TEXTS[:2])))
             if rng.random() > 0.04:
-                replies.append((run_id, step, stop_reason, rng.choice([blocks] * 12 + [None]), START))
+                replies.append(
+                    (run_id, step, stop_reason, rng.choice([blocks] * 12 + [None]), START)
+                )
     return replies

@@ -1,4 +1,4 @@
-"""The approximate jobs keep their error bounds, also on more data than their sketches hold exactly."""
+"""The approximate jobs keep their error bounds, also where their sketches overflow."""
 
 import random
 from collections import Counter
@@ -21,7 +21,17 @@ def large_dir(spark, tmp_path_factory):
         write_tables(
             folder,
             model_calls=[
-                (i, f"p{rng.randrange(90_000)}", rng.choice("mn"), "", None, 1, 1, i % 9973, day(i % 3))
+                (
+                    i,
+                    f"p{rng.randrange(90_000)}",
+                    rng.choice("mn"),
+                    "",
+                    None,
+                    1,
+                    1,
+                    i % 9973,
+                    day(i % 3),
+                )
                 for i in ids
             ],
             search_requests=[
@@ -58,9 +68,9 @@ def test_latency_percentiles(spark, data_dir):
 
 def test_chunk_size_percentiles(spark, data_dir):
     measures = chunk_measures(Tables(data_dir))
-    sizes = {"lines": [m[2] for m in measures], "bytes": [m[4] for m in measures]} if measures else {}
+    sizes = {"lines": [m[2] for m in measures], "bytes": [m[4] for m in measures]}
     rows = chunks.approx_chunk_size_quantiles(spark, data_dir).collect()
-    assert_percentiles(rows, sizes, "chunk_size")
+    assert_percentiles(rows, sizes if measures else {}, "chunk_size")
     assert all(row.largest == max(sizes[row.measure]) for row in rows)
 
 

@@ -66,7 +66,7 @@ def test_checksum_shares_add_up_to_the_checksum_of_the_whole(spark, pieces):
 
 
 def test_checksum_shares_over_terabytes(spark):
-    """The polynomial is primitive, so a shift by any multiple of 2**32 - 1 bytes changes nothing."""
+    """The polynomial is primitive, so shifts repeat every 2**32 - 1 bytes."""
     rows = spark.createDataFrame([(12345, (2**32 - 1) * 30_000)], "crc long, after long")
     assert rows.select(crc32_share("crc", "after")).first()[0] == 12345
 

@@ -26,7 +26,8 @@ def test_only_failed_rows_are_retried(spark, awaited):
     async def fail_later(x):
         return fail_x_times(x)
 
-    assert run(spark, RowStep(fail_later if awaited else fail_x_times, "long"), [0, 2, 3, None]) == [
+    step = RowStep(fail_later if awaited else fail_x_times, "long")
+    assert run(spark, step, [0, 2, 3, None]) == [
         (0, 1, None, 1),
         (2, 3, None, 3),
         (3, None, "failure 3", 3),

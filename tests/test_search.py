@@ -39,7 +39,10 @@ def pieces_of(rng, texts, count):
 def test_find_matches(spark, limit, alphabet):
     rng = random.Random(1)
     texts = random_texts(rng, 120, alphabet)
-    rows = [(i, rng.choice([None, text[:20]]), rng.choice([*texts, None])) for i, text in enumerate(texts)]
+    rows = [
+        (i, rng.choice([None, text[:20]]), rng.choice([*texts, None]))
+        for i, text in enumerate(texts)
+    ]
     needles = pieces_of(rng, texts, 300)
     found = find_matches(
         spark.createDataFrame([(n, ALL_MATCHES) for n in needles * 2], "needle string, depth long"),
@@ -98,7 +101,9 @@ def test_searches_with_too_many_needles_to_broadcast(spark, request, tables):
 def test_deep_and_shallow_searches_for_a_needle_that_is_everywhere(spark, limit):
     documents = spark.range(1500).selectExpr("id as doc_id", "'Tasks' as title", "'' as body")
     limits = [1, 512, 513, 1499, 2000, -1, -988, -1500]
-    searches = spark.createDataFrame([("task", n) for n in limits], "needle string, max_results long")
+    searches = spark.createDataFrame(
+        [("task", n) for n in limits], "needle string, max_results long"
+    )
     answers = Corpus(documents, limit).with_hit_lists(searches, [], "hits")
     expected = [(n, list(range(1500))[:n]) for n in limits]
     assert_same_rows(answers.select("max_results", "hits.doc_id"), expected)

@@ -24,7 +24,11 @@ def test_failures_are_delivered_separately(spark, odd_dir, tmp_path, name, faile
 
 @pytest.mark.parametrize(
     "name, entry",
-    [("run_input_validation", None), ("nested_chunk_flatten", "tally"), ("chat_request_ingest", "chat")],
+    [
+        ("run_input_validation", None),
+        ("nested_chunk_flatten", "tally"),
+        ("chat_request_ingest", "chat"),
+    ],
 )
 def test_bad_submissions_are_quarantined_with_their_raw_text(spark, odd_dir, tmp_path, name, entry):
     JOBS[name](spark, odd_dir, tmp_path)

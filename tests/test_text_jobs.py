@@ -132,8 +132,12 @@ def test_refreshing_in_instalments_equals_refreshing_at_once(spark, odd_dir, tmp
     results = {}
     for page in stored(spark, tmp_path, "chunk_pages").orderBy("page_no").collect():
         results.setdefault(page.fingerprint, []).extend(page.lines)
-    inputs = {(c.code_version, lines) for c, lines in expected.inputs(Tables(odd_dir)).items() if lines}
-    assert sorted(results.values()) == sorted([line.upper() for line in lines] for _, lines in inputs)
+    inputs = {
+        (c.code_version, lines) for c, lines in expected.inputs(Tables(odd_dir)).items() if lines
+    }
+    assert sorted(results.values()) == sorted(
+        [line.upper() for line in lines] for _, lines in inputs
+    )
 
 
 def test_failed_batches_publish_no_counts(spark, odd_dir, tmp_path):
@@ -142,7 +146,9 @@ def test_failed_batches_publish_no_counts(spark, odd_dir, tmp_path):
     assert rows_of(published) == rows_of(batches.select("batch_id", "words"))
 
 
-def test_the_export_is_the_text_itself_and_a_rerun_replaces_it(spark, odd_dir, sample_dir, tmp_path):
+def test_the_export_is_the_text_itself_and_a_rerun_replaces_it(
+    spark, odd_dir, sample_dir, tmp_path
+):
     documents.corpus_text_export(spark, sample_dir, tmp_path)
     documents.corpus_text_export(spark, odd_dir, tmp_path)
     data = b"".join(map(Path.read_bytes, current_files(spark, tmp_path, "corpus_text")))
@@ -152,7 +158,9 @@ def test_the_export_is_the_text_itself_and_a_rerun_replaces_it(spark, odd_dir, s
 @pytest.mark.parametrize("split_bytes", ["2", "3", "64"])
 def test_the_export_checksum_when_files_are_read_in_splits(spark, tmp_path, split_bytes):
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
-    data_dir = write_tables(tmp_path, documents=list(enumerate([mark, f"{mark}ab\r\n", "", "cd"] * 3)))
+    data_dir = write_tables(
+        tmp_path, documents=list(enumerate([mark, f"{mark}ab\r\n", "", "cd"] * 3))
+    )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         result = documents.corpus_text_export(spark, data_dir)
         assert_same_rows(result, expected.corpus_text_export(Tables(data_dir)))
