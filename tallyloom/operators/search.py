@@ -13,7 +13,7 @@ from tallyloom.functions.arrays import head_size, or_empty
 from tallyloom.operators.joins import lookup, never_broadcast
 from tallyloom.operators.ordering import BLOCK, gather, number_rows, range_blocks
 from tallyloom.operators.pages import page_numbers, page_of
-from tallyloom.operators.substrings import ALL_MATCHES, MAX_BROADCAST_CHARACTERS, find_matches
+from tallyloom.operators.substrings import ALL_MATCHES, MAX_BROADCAST_BYTES, find_matches
 from tallyloom.session import materialize
 
 DEFAULT_MAX_RESULTS = 3
@@ -31,18 +31,16 @@ def with_ask(rows: DataFrame, query: Column, max_results: Column) -> DataFrame:
 class Corpus:
     """Documents (doc_id, title, body), lowercased and ordered once for any number of searches."""
 
-    def __init__(
-        self, documents: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
-    ):
+    def __init__(self, documents: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.documents = documents
-        self.max_broadcast_characters = max_broadcast_characters
+        self.max_broadcast_bytes = max_broadcast_bytes
         lowered = (F.lower(name).alias(name) for name in DOCUMENT_FIELDS)
         self._blocks = range_blocks(documents.select("doc_id", *lowered), [], ["doc_id"])
 
     def matches(self, needles: DataFrame) -> DataFrame:
         """Return the documents that hold each of ``needles``; see ``find_matches``."""
         found = find_matches(
-            needles, self._blocks, [BLOCK, "doc_id"], DOCUMENT_FIELDS, self.max_broadcast_characters
+            needles, self._blocks, [BLOCK, "doc_id"], DOCUMENT_FIELDS, self.max_broadcast_bytes
         )
         return found.withColumn("in_title", F.col("field_no") == DOCUMENT_FIELDS.index("title"))
 
@@ -100,7 +98,7 @@ def first_places(
     key: Sequence[str],
     field: str,
     count: int,
-    max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Return the first ``count`` rows by key that hold each needle, with ``needle`` and ``hit_no``.
 
@@ -109,7 +107,7 @@ def first_places(
     """
     wanted = materialize(needles.withColumn("depth", F.lit(count)))
     lowered = texts.withColumn("_lowered", F.lower(field))
-    found = find_matches(wanted, lowered, key, ["_lowered"], max_broadcast_characters)
+    found = find_matches(wanted, lowered, key, ["_lowered"], max_broadcast_bytes)
     hit_no = F.row_number().over(Window.partitionBy("needle").orderBy(*key))
     first = found.withColumn("hit_no", hit_no).where(F.col("hit_no") <= count)
     return first.select("needle", F.col("hit_no").cast("long"), *texts.columns)

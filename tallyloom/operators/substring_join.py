@@ -1,0 +1,149 @@
+"""Match any number of needles by an equi-join on hashes.
+
+A needle's *anchor* is a hash of its bytes, at most the first ``ANCHOR_BYTES``. Each text offers the
+hashes of its substrings, the two are joined on the hash, and every pair so found is then checked
+against the whole needle and the whole text.
+
+Nearly all substrings are no needle's, and are dropped before the shuffle by a Bloom filter of
+bounded size. Hashes grow eight bytes at a time and the filter also holds every needle's *stems*,
+the hashes on the way to its anchor, so most positions in a text are given up after one step. If the
+needles crowd the filter, more rows are shuffled, but no match is lost.
+"""
+
+from collections.abc import Collection, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.operators.joins import lookup, never_broadcast
+from tallyloom.session import materialize
+
+ANCHOR_BYTES = 64
+STEP = 8
+POSITIONS_AT_ONCE = 1 << 16
+
+# The filter has at most 2**24 words of 64 bits, 128 MiB. A hash chooses a word with its highest
+# bits, and sets three bits there, chosen by its six-bit fields at these offsets.
+MAX_FILTER_BITS = 24
+FIELD_OFFSETS = (0, 6, 12)
+
+# 2**64 divided by the golden ratio, the usual constant for multiplicative hashing.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def anchor_length(needle: Column | str) -> Column:
+    """Return the number of bytes that a needle's anchor covers."""
+    return F.least(F.octet_length(needle), F.lit(ANCHOR_BYTES))
+
+
+def join_with_needles(
+    needles: DataFrame,
+    sizes: Mapping[int, int],
+    texts: DataFrame,
+    key: Sequence[str],
+    fields: Sequence[str],
+) -> DataFrame:
+    """Match distinct needles, given their total bytes by ``anchor_length`` in ``sizes``."""
+    stems = F.arrow_udf(_stems, "array<long>")("needle")
+    hashed = materialize(needles.select("needle", F.array_distinct(stems).alias("stems")))
+    hashed = hashed.withColumn("anchor", F.element_at("stems", 1))
+    bloom = needles.sparkSession.sparkContext.broadcast(_build_filter(hashed, sum(sizes.values())))
+    lengths = set(sizes)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [hit for field in fields for hit in _offers(batch[field], lengths, bloom.value)]
+            if found:
+                row, anchor = map(np.concatenate, zip(*found))
+                pairs = pa.table({"row": row, "anchor": anchor.view(np.int64)})
+                pairs = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+                keys = batch.select(key).take(pairs["row"].combine_chunks())
+                yield keys.append_column("anchor", pairs["anchor"].combine_chunks())
+
+    schema = texts.select(*key).schema.add("anchor", "long")
+    offers = texts.select(*key, *fields).mapInArrow(offer, schema)
+    candidates = lookup(offers, never_broadcast(hashed.drop("stems")), ["anchor"], "inner")
+    holds = (F.when(F.contains(field, "needle"), number) for number, field in enumerate(fields))
+    return (
+        never_broadcast(candidates)
+        .join(texts, list(key))
+        .withColumn("field_no", F.coalesce(*holds))
+        .where(F.col("field_no").isNotNull())
+        .drop("anchor", *fields)
+    )
+
+
+def _stems(needles: pa.Array) -> pa.Array:
+    """List each needle's hashes after every step, the last step, which gives its anchor, first."""
+    words, starts, ends = _lay_out(needles)
+    hashes, steps = np.zeros(len(needles), np.uint64), []
+    for done in range(0, ANCHOR_BYTES, STEP):
+        at = np.minimum(starts + done, ends)
+        size = np.minimum(ends - at, STEP).astype(np.uint64)
+        hashes = np.where(size > 0, _extend(hashes, words[at], size), hashes)
+        steps.insert(0, hashes.view(np.int64))
+    values = np.column_stack(steps).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(steps)), values)
+
+
+def _offers(
+    texts: pa.Array, lengths: Collection[int], bloom: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the row numbers and hashes of the substrings that may be anchors."""
+    words, _, ends = _lay_out(texts)
+    if 0 in lengths:
+        present = np.flatnonzero(texts.is_valid())
+        yield present, np.zeros(len(present), np.uint64)
+    for first in range(0, ends[-1], POSITIONS_AT_ONCE):
+        at = np.arange(first, min(first + POSITIONS_AT_ONCE, ends[-1]))
+        row, hashes = np.searchsorted(ends, at, "right"), np.zeros(len(at), np.uint64)
+        for done in range(0, max(lengths), STEP):
+            word, room = words[at], ends[row] - at
+            for size in (size for size in range(1, STEP + 1) if done + size in lengths):
+                anchors = _extend(hashes, word, np.uint64(size))
+                offered = _may_hold(bloom, ~anchors) & (room >= size)
+                yield row[offered], anchors[offered]
+            hashes = _extend(hashes, word, np.uint64(STEP))
+            goes_on = _may_hold(bloom, hashes) & (room > STEP)
+            at, row, hashes = at[goes_on] + STEP, row[goes_on], hashes[goes_on]
+
+
+def _lay_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """String texts together; return the eight bytes at each position, and each text's span."""
+    values = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    sizes = np.fromiter(map(len, values), np.int64)
+    data = b"".join([*values, bytes(STEP)])
+    words = np.ndarray(len(data) - STEP + 1, "<u8", data, strides=(1,))
+    return words, sizes.cumsum() - sizes, sizes.cumsum()
+
+
+def _extend(hashes: np.ndarray, words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash the first ``size`` bytes of each word into the hash so far."""
+    mixed = (hashes ^ (words << (64 - 8 * size))) + size
+    for _ in range(2):
+        mixed = (mixed ^ (mixed >> 32)) * MULTIPLIER
+    return mixed ^ (mixed >> 32)
+
+
+def _build_filter(hashed: DataFrame, needle_bytes: int) -> np.ndarray:
+    """Enter every stem, and every anchor inverted to tell it from a stem."""
+    bits = min((needle_bytes // STEP + 1).bit_length(), MAX_FILTER_BITS)
+    entry = F.explode(F.array_append("stems", F.bitwise_not("anchor"))).alias("entry")
+    mask = " | ".join(f"(1L << int((entry >> {offset}) & 63))" for offset in FIELD_OFFSETS)
+    used = (
+        hashed.select(entry)
+        .groupBy(F.shiftrightunsigned("entry", 64 - bits).alias("word_no"))
+        .agg(F.bit_or(F.expr(mask)).alias("word"))
+        .toArrow()
+    )
+    bloom = np.zeros(1 << bits, np.int64)
+    bloom[used["word_no"].to_numpy()] = used["word"].to_numpy()
+    return bloom.view(np.uint64)
+
+
+def _may_hold(bloom: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    word = bloom[(entries >> (65 - len(bloom).bit_length())).view(np.int64)]
+    bits = (word >> ((entries >> offset) & 63) for offset in FIELD_OFFSETS)
+    return (np.bitwise_and.reduce(list(bits)) & 1) == 1

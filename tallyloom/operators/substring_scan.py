@@ -1,0 +1,79 @@
+"""Match a bounded set of needles: broadcast it, and scan the texts with Aho-Corasick."""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
+from operator import itemgetter
+
+import ahocorasick
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+SCAN_ROWS = 1000
+
+
+def scan_for_needles(
+    needles: DataFrame, size: int, texts: DataFrame, key: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    """Match distinct needles of ``size`` bytes in all, which the caller has found small enough.
+
+    Each task scans its rows in key order, and stops reporting a needle that has reached its depth.
+    """
+    table = needles.select("needle", F.col("depth").cast("long")).toArrow()
+    shared = needles.sparkSession.sparkContext.broadcast(table)
+    others = texts.drop(*fields).schema
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value["needle"].combine_chunks()
+        remaining = shared.value["depth"].to_numpy().copy()
+        find, needless = _matcher(words, remaining), 0
+        slices = (b.slice(i, SCAN_ROWS) for b in batches for i in range(0, len(b), SCAN_ROWS))
+        for rows in slices:
+            # Drop the finished needles once their matches have cost as much as a new automaton.
+            if needless > size:
+                find, needless = _matcher(words, remaining), 0
+            needle, row, field_no = find([rows[field] for field in fields])
+            keep = np.arange(len(needle)) - np.searchsorted(needle, needle) < remaining[needle]
+            np.subtract.at(remaining, needle[keep], 1)
+            needless += np.count_nonzero(~keep)
+            yield (
+                rows.drop_columns(fields)
+                .take(row[keep])
+                .append_column("needle", words.take(needle[keep]))
+                .append_column("field_no", pa.array(field_no[keep], pa.int32()))
+            )
+
+    schema = StructType(list(others)).add("needle", "string").add("field_no", "integer")
+    return texts.sortWithinPartitions(*key).mapInArrow(scan, schema)
+
+
+def _matcher(words: pa.Array, remaining: np.ndarray) -> Callable[[list[pa.Array]], tuple]:
+    """Build a search for the words that have matches ``remaining``.
+
+    Given columns of texts, it returns the word, row and column numbers of the matches, sorted, and
+    with only the first column for each word and row.
+    """
+    wanted = np.flatnonzero(remaining)
+    numbers = dict(zip(words.take(wanted).to_numpy(zero_copy_only=False), wanted.tolist()))
+    everywhere = [numbers.pop("")] if "" in numbers else []
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for word, number in numbers.items():
+        automaton.add_word(word, number)
+    automaton.make_automaton()
+    occurrences = automaton.iter if numbers else lambda text: ()
+
+    def find(columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [
+            () if text is None else {*map(itemgetter(1), occurrences(text)), *everywhere}
+            for column in columns
+            for text in column.to_numpy(zero_copy_only=False)
+        ]
+        word = np.fromiter(chain.from_iterable(found), np.int64)
+        cell = np.repeat(np.arange(len(found)), np.fromiter(map(len, found), np.int64))
+        column_no, row = np.divmod(cell, len(columns[0]))
+        _, first = np.unique(word * len(columns[0]) + row, return_index=True)
+        return word[first], row[first], column_no[first]
+
+    return find

@@ -1,38 +1,23 @@
 """Find which of many needles occur in which of many texts, without trying every pair.
 
-While the needles are few enough to broadcast, the texts are scanned once by an Aho-Corasick
-automaton and not shuffled at all. Beyond that, needles and texts meet in an equi-join on a
-substring that they must share, and only those candidates are compared. Both ways are exact.
+As many needles as may be broadcast, the shortest first, are matched in one scan that shuffles no
+text. Short needles have by far the most matches, and the scan can leave out those not needed. Any
+others meet the texts in an equi-join. Both ways are exact.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
-from operator import itemgetter
+from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import lookup, never_broadcast
-from tallyloom.session import materialize
+from tallyloom.operators.substring_join import anchor_length, join_with_needles
+from tallyloom.operators.substring_scan import scan_for_needles
 
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
-
-# An automaton takes about 50 bytes per character, in every Python worker.
-MAX_BROADCAST_CHARACTERS = 4_000_000
+# An automaton takes about 50 bytes for each byte of its needles, in every Python worker.
+MAX_BROADCAST_BYTES = 4_000_000
 
 ALL_MATCHES = 2**62
-SCAN_ROWS = 1000
-
-# Gram shapes as (width, stride). A text is indexed by its substrings of each width that start at a
-# multiple of the stride. Wherever a needle of at least width + stride - 1 characters occurs, it
-# covers one of those. A needle uses the widest shape that it is long enough for.
-GRAM_SHAPES = ((0, 1), (1, 1), (2, 1), (3, 1), (4, 1), (6, 3), (11, 6), (20, 13))
 
 
 def find_matches(
@@ -40,7 +25,7 @@ def find_matches(
     texts: DataFrame,
     key: Sequence[str],
     fields: Sequence[str],
-    max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Return each row of ``texts`` once for every ``needle`` that one of its ``fields`` holds.
 
@@ -51,123 +36,18 @@ def find_matches(
     greatest depth says how many of its matches, the first by ``key``, the caller needs; later ones
     may or may not be returned.
     """
-    characters = needles.agg(F.zeroifnull(F.sum(F.length("needle") + 1))).first()[0]
-    if ahocorasick is not None and characters <= max_broadcast_characters:
-        return _scan(needles, characters, texts, key, fields)
-    return _join_on_grams(needles.select("needle").distinct(), texts, key, fields)
-
-
-def _scan(
-    needles: DataFrame, characters: int, texts: DataFrame, key: Sequence[str], fields: Sequence[str]
-) -> DataFrame:
-    """Scan each task's rows in key order, so that needles with enough matches can be dropped."""
-    table = needles.select("needle", F.col("depth").cast("long")).toArrow()
-    table = table.group_by("needle").aggregate([("depth", "max")])
-    shared = needles.sparkSession.sparkContext.broadcast(table)
-    others = texts.drop(*fields).schema
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value["needle"].combine_chunks()
-        remaining = shared.value["depth_max"].to_numpy().copy()
-        find, needless = _matcher(words, remaining), 0
-        slices = (b.slice(i, SCAN_ROWS) for b in batches for i in range(0, len(b), SCAN_ROWS))
-        for rows in slices:
-            # Drop the finished needles once their matches have cost as much as a new automaton.
-            if needless > characters:
-                find, needless = _matcher(words, remaining), 0
-            needle, row, field_no = find([rows[field] for field in fields])
-            keep = np.arange(len(needle)) - np.searchsorted(needle, needle) < remaining[needle]
-            np.subtract.at(remaining, needle[keep], 1)
-            needless += np.count_nonzero(~keep)
-            yield (
-                rows.drop_columns(fields)
-                .take(row[keep])
-                .append_column("needle", words.take(needle[keep]))
-                .append_column("field_no", pa.array(field_no[keep], pa.int32()))
-            )
-
-    schema = StructType(list(others)).add("needle", "string").add("field_no", "integer")
-    return texts.sortWithinPartitions(*key).mapInArrow(scan, schema)
-
-
-def _matcher(words: pa.Array, remaining: np.ndarray) -> Callable[[list[pa.Array]], tuple]:
-    """Build a search for the words that have matches ``remaining``.
-
-    Given columns of texts, it returns the word, row and column numbers of the matches, sorted, and
-    with only the first column for each word and row.
-    """
-    wanted = np.flatnonzero(remaining)
-    numbers = dict(zip(words.take(wanted).to_numpy(zero_copy_only=False), wanted.tolist()))
-    everywhere = [numbers.pop("")] if "" in numbers else []
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for word, number in numbers.items():
-        automaton.add_word(word, number)
-    automaton.make_automaton()
-    occurrences = automaton.iter if numbers else lambda text: ()
-
-    def find(columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = [
-            () if text is None else {*map(itemgetter(1), occurrences(text)), *everywhere}
-            for column in columns
-            for text in column.to_numpy(zero_copy_only=False)
-        ]
-        word = np.fromiter(chain.from_iterable(found), np.int64)
-        cell = np.repeat(np.arange(len(found)), np.fromiter(map(len, found), np.int64))
-        column_no, row = np.divmod(cell, len(columns[0]))
-        _, first = np.unique(word * len(columns[0]) + row, return_index=True)
-        return word[first], row[first], column_no[first]
-
-    return find
-
-
-def _join_on_grams(
-    needles: DataFrame, texts: DataFrame, key: Sequence[str], fields: Sequence[str]
-) -> DataFrame:
-    """Pair each needle with the texts indexed under its rarest grams, then check those pairs.
-
-    Which of a needle's grams a text has indexed depends on where the needle starts, modulo the
-    stride. So a needle has one anchor for each such phase: the gram that the fewest texts have.
-    """
-    shortest = [width + stride - 1 for width, stride in GRAM_SHAPES]
-    shape_no = F.array_size(F.filter(F.lit(shortest), lambda size: size <= F.length("needle"))) - 1
-    shaped = needles.select("needle", shape_no.alias("shape_no"))
-    used = shaped.agg(F.collect_set("shape_no")).first()[0] or [0]
-    shapes = {number: GRAM_SHAPES[number] for number in sorted(used)}
-
-    indexed = (_grams(field, *shape) for field in fields for shape in shapes.values())
-    grams = F.array_distinct(F.flatten(F.array_compact(F.array(*indexed))))
-    postings = texts.select(*key, F.explode(grams).alias("gram"))
-    index = postings.withColumn("gram", F.xxhash64("gram"))
-
-    own_grams = (
-        F.when(F.col("shape_no") == number, _grams("needle", width, 1))
-        for number, (width, _) in shapes.items()
-    )
-    stride = F.lit([stride for _, stride in GRAM_SHAPES])[F.col("shape_no")]
-    probes = shaped.select("*", F.posexplode(F.coalesce(*own_grams)).alias("start", "gram")).select(
-        "needle", (F.col("start") % stride).alias("phase"), F.xxhash64("gram").alias("gram")
-    )
-    frequency = F.zeroifnull("count")
-    anchors = materialize(
-        lookup(probes, never_broadcast(index.groupBy("gram").count()), ["gram"])
-        .groupBy("needle", "phase")
-        .agg(F.min_by("gram", frequency).alias("gram"), F.min(frequency).alias("texts"))
-        .where(F.col("texts") > 0)
-        .select("needle", "gram")
-    )
-
-    candidates = lookup(index, never_broadcast(anchors), ["gram"], "inner").drop("gram").distinct()
-    holds = (F.when(F.contains(field, "needle"), number) for number, field in enumerate(fields))
-    return (
-        lookup(candidates, never_broadcast(texts), key)
-        .withColumn("field_no", F.coalesce(*holds))
-        .where(F.col("field_no").isNotNull())
-        .drop(*fields)
-    )
-
-
-def _grams(text: str, width: int, stride: int) -> Column:
-    if width == 0:
-        return F.when(F.isnotnull(text), F.array(F.lit("")))
-    # One pass of a pattern; taking substrings by position would rescan the text for each.
-    return F.regexp_extract_all(text, F.lit(rf"(?s)\G(?=(.{{{width}}})).{{{stride}}}"), 1)
+    needles = needles.groupBy("needle").agg(F.max("depth").alias("depth"))
+    length = anchor_length("needle")
+    sizes = dict(sorted(needles.groupBy(length).agg(F.sum(F.octet_length("needle") + 1)).collect()))
+    beyond = {
+        needle_length: size
+        for (needle_length, size), so_far in zip(sizes.items(), accumulate(sizes.values()))
+        if so_far > max_broadcast_bytes
+    }
+    scanned_bytes = sum(sizes.values()) - sum(beyond.values())
+    if not beyond:
+        return scan_for_needles(needles, scanned_bytes, texts, key, fields)
+
+    short = length < min(beyond)
+    scanned = scan_for_needles(needles.where(short), scanned_bytes, texts, key, fields)
+    return scanned.unionByName(join_with_needles(needles.where(~short), beyond, texts, key, fields))

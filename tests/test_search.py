@@ -6,18 +6,16 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import substring_join
 from tallyloom.operators.search import Corpus, first_places, with_ask
-from tallyloom.operators.substrings import (
-    ALL_MATCHES,
-    MAX_BROADCAST_CHARACTERS,
-    SCAN_ROWS,
-    find_matches,
-)
+from tallyloom.operators.substring_scan import SCAN_ROWS
+from tallyloom.operators.substrings import ALL_MATCHES, MAX_BROADCAST_BYTES, find_matches
 from tallyloom.sources.tables import read_table
 from tests.brute_force import EXPECTED
 from tests.support import Tables, assert_same_rows, planned
 
-either_way = pytest.mark.parametrize("limit", [MAX_BROADCAST_CHARACTERS, -1], ids=["scan", "join"])
+LIMITS = {"scan": MAX_BROADCAST_BYTES, "both": 300, "join": 0}
+either_way = pytest.mark.parametrize("limit", LIMITS.values(), ids=LIMITS)
 
 
 def random_texts(rng, count, alphabet):
@@ -28,7 +26,7 @@ def pieces_of(rng, texts, count):
     """Substrings of every length at every offset, and near misses of them."""
     needles = {""}
     for text in rng.choices(texts, k=count):
-        start, size = rng.randrange(len(text) + 1), rng.randrange(50)
+        start, size = rng.randrange(len(text) + 1), rng.randrange(90)
         piece = text[start : start + size]
         needles |= {piece, text[:size], text[-size:], piece[:-1] + "b", "a" + piece[1:]}
     return sorted(needles)
@@ -58,10 +56,15 @@ def test_find_matches(spark, limit, alphabet):
             holding = [i for i, text in enumerate(fields) if text is not None and needle in text]
             expected += [(needle, row_id, field_no) for field_no in holding[:1]]
     assert_same_rows(found, expected)
-    assert ("MapInArrow" in planned(found)) == (limit > 0)
+    assert ("Join" in planned(found)) == (limit < MAX_BROADCAST_BYTES)
     assert "Broadcast" not in planned(found) and "Cartesian" not in planned(found)
 
 
+def test_a_full_filter_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(substring_join, "MAX_FILTER_BITS", 1)
+    test_find_matches(spark, LIMITS["join"], "ab")
+
+
 @either_way
 def test_first_places_in_a_long_scan(spark, limit):
     """Enough rows in one task for the scan to drop the needles that have their fill."""
@@ -87,7 +90,7 @@ def test_first_places_in_a_long_scan(spark, limit):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_searches_with_too_many_needles_to_broadcast(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    corpus = Corpus(read_table(spark, data_dir, "help_docs"), max_broadcast_characters=-1)
+    corpus = Corpus(read_table(spark, data_dir, "help_docs"), max_broadcast_bytes=0)
     requests = read_table(spark, data_dir, "search_requests").distinct()
     searches = with_ask(requests, F.col("query_text"), F.col("max_results"))
     answers = corpus.with_hit_lists(searches, ["title"], "hits")
