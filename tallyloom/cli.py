@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 
 from tallyloom.jobs import JOBS
 from tallyloom.operators.live import Service
+from tallyloom.plans.archiving import generate_text, generate_text_hardened
 from tallyloom.session import build_session
 from tallyloom.sources.store import Workspace
 
+COMMANDS = JOBS | {job.__name__: job for job in (generate_text, generate_text_hardened)}
+
 # How a job's parameters are given, by their types. Others, such as models, need Python.
 OPTION_STYLES = {
     int: {"type": int},
     bool: {"action": "store_true"},
+    str: {},
     str | None: {},
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Service: {"type": pkgutil.resolve_name, "required": True, "metavar": "MODULE:NAME"},
@@ -32,8 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyloom").setLevel(logging.INFO)
 
     spark = build_session(f"tallyloom {name}")
-    parameters = inspect.signature(JOBS[name]).parameters
-    rows = JOBS[name](spark, **{key: options[key] for key in options if key in parameters})
+    parameters = inspect.signature(COMMANDS[name]).parameters
+    rows = COMMANDS[name](spark, **{key: options[key] for key in options if key in parameters})
     result = Workspace(spark, options["output_dir"]).table("result")
     result.replace(rows)
     print(*result.folders())
@@ -42,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyloom")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.split("\n")[0], description=description
@@ -52,9 +56,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    command.add_argument("data_dir", help="the folder of the input tables")
     command.add_argument("--output-dir", required=True, help="the folder for what the job writes")
     for name, parameter in inspect.signature(job).parameters.items():
-        if name != "output_dir" and parameter.annotation in OPTION_STYLES:
+        if name == "data_dir":
+            command.add_argument(name, help="the folder of the input tables")
+        elif name != "output_dir" and parameter.annotation in OPTION_STYLES:
             style = OPTION_STYLES[parameter.annotation]
             command.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **style)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import last, or_empty, ordered_list
 from tallyloom.functions.replies import is_final, reply_calls, reply_text
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, never_broadcast
 from tallyloom.operators.tools import Tool, run_tools
 from tallyloom.sources.store import StoredTable
 
@@ -103,7 +103,7 @@ def take_turns(runs: DataFrame, replies: DataFrame, steps: range) -> DataFrame:
     )
     until_final = F.slice("turns", 1, F.when(final_at > 0, final_at).otherwise(taken))
     return (
-        runs.join(offered, "run_id", "left")
+        runs.join(never_broadcast(offered), "run_id", "left")
         .withColumn("turns", F.filter(or_empty("turns"), in_reach))
         .withColumns({"turns": until_final, "status": status})
     )

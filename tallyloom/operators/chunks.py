@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import length, ordered_list
 from tallyloom.functions.text import byte_count, line_count, word_count
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, never_broadcast
 from tallyloom.operators.ordering import (
     gather,
     number_rows,
@@ -80,7 +80,8 @@ def chunk_pages(chunks: DataFrame, lines: DataFrame, value: Column | str = "line
     shuffle that also orders the lines and drops their copies.
     """
     numbers = lines.select("chunk_id", page_of("line_no").alias("page_no")).distinct()
-    return _pages(lines, value).join(lookup(numbers, chunks, ["chunk_id"], "inner"), PAGE_KEY)
+    listed = lookup(numbers, chunks, ["chunk_id"], "inner")
+    return never_broadcast(_pages(lines, value)).join(listed, PAGE_KEY)
 
 
 def uppercased_pages(chunks: DataFrame, lines: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def merge_segments(chunks: DataFrame, lines: DataFrame, segment_lines: int) -> D
     end = ((F.col("segment_no") + 1) * segment_lines - first).cast("int")
     start = F.greatest(end - segment_lines, F.lit(0))
     return (
-        pages.join(offsets, PAGE_KEY)
+        never_broadcast(pages)
+        .join(offsets, PAGE_KEY)
         .withColumn("segment_no", F.explode(touched))
         .withColumn("piece", F.slice("lines", start + 1, end - start))
         .groupBy("chunk_id", "segment_no")
@@ -116,11 +118,6 @@ def merge_segments(chunks: DataFrame, lines: DataFrame, segment_lines: int) -> D
     )
 
 
-def _pages(lines: DataFrame, value: Column | str) -> DataFrame:
-    paged = present_lines(lines).groupBy("chunk_id", page_of("line_no").alias("page_no"))
-    return paged.agg(ordered_list("line_no", value).alias("lines"))
-
-
 def locate_lines(chunks: DataFrame, lines: DataFrame) -> DataFrame:
     """Locate each line in its batch's text: ``archive_line``, ``byte_offset``, ``byte_length``."""
     sizes = line_sizes(present_lines(lines).withColumn("line", F.upper("line"))).drop("words")
@@ -171,3 +168,8 @@ def audit_delivery(chunks: DataFrame, lines: DataFrame) -> DataFrame:
     )
     both = chunks.join(delivered, "chunk_id", "full").fillna(0, counts)
     return both.select("chunk_id", "batch_id", *counts, status.alias("status"))
+
+
+def _pages(lines: DataFrame, value: Column | str) -> DataFrame:
+    paged = present_lines(lines).groupBy("chunk_id", page_of("line_no").alias("page_no"))
+    return paged.agg(ordered_list("line_no", value).alias("lines"))

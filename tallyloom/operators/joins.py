@@ -21,5 +21,5 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a side of a join that may be far larger than Spark's estimate, as after an explode."""
+    """Have a join with ``rows`` shuffle, because Spark underrates exploded rows and long lists."""
     return rows.hint("merge")

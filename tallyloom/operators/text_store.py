@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import word_count
 from tallyloom.operators.chunks import LINE_KEY, present_lines
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, never_broadcast
 from tallyloom.operators.ordering import position_blocks, range_blocks
 from tallyloom.operators.reuse import fingerprint, list_fingerprints, reuse
 from tallyloom.operators.summaries import summarize
@@ -28,7 +28,7 @@ PageSource = Callable[[DataFrame], DataFrame]
 def fingerprint_chunks(chunks: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each chunk's ``size`` in lines, its ``input_fingerprint`` and its ``fingerprint``.
 
-    The first stands for the ordered list of raw lines, the second for that and the code version.
+    The input is the ordered list of raw lines; ``fingerprint`` covers the code version as well.
     Lines are reduced to digests before any shuffle. The result is checkpointed.
     """
     digest = F.substring(F.unhex(F.sha2("line", 256)), 1, DIGEST_BYTES).alias("digest")
@@ -74,7 +74,7 @@ class TextStore:
         """Serve processed chunks from the store; a ``PageSource``, joined as in ``chunk_pages``."""
         pages, page_key = self.pages.read(), ["fingerprint", "page_no"]
         numbers = lookup(chunks, pages.select(*page_key), ["fingerprint"], "inner")
-        return pages.join(numbers, page_key)
+        return never_broadcast(pages).join(numbers, page_key)
 
     def summarize_batches(
         self, batches: DataFrame, chunks: DataFrame, pages_of: PageSource

@@ -4,10 +4,12 @@ import atexit
 import shutil
 import tempfile
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,12 +39,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         own_folder = tempfile.mkdtemp(prefix="tallyloom-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
         folder = f"file://{own_folder}"
-    if not context.getCheckpointDir():
+    if urlparse(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 
@@ -55,5 +57,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Return the number of tasks for a stage whose work is not told by the size of its input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still grow, so its present number of cores is only a lower bound.
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
