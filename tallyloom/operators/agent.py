@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import last, or_empty, ordered_list
 from tallyloom.functions.replies import is_final, reply_calls, reply_text
-from tallyloom.operators.joins import lookup, never_broadcast
+from tallyloom.operators.joins import never_broadcast, salted_lookup
 from tallyloom.operators.tools import Tool, run_tools
 from tallyloom.sources.store import StoredTable
 
@@ -117,8 +117,8 @@ def logged_turns(runs: DataFrame, log: DataFrame, max_turns: int) -> DataFrame:
 def logged_calls(runs: DataFrame, log: DataFrame) -> DataFrame:
     """List every tool call that a log holds for the runs, whether or not a run would reach it."""
     requests = log.where(~is_final("stop_reason"))
-    calls = requests.select("run_id", "step", F.inline(reply_calls("blocks")))
-    return lookup(calls, runs, ["run_id"], "left_semi").distinct()
+    own = salted_lookup(requests, runs.select("run_id"), ["run_id"], "step", "left_semi")
+    return own.select("run_id", "step", F.inline(reply_calls("blocks"))).distinct()
 
 
 def start(agent: Agent, runs: DataFrame) -> DataFrame:

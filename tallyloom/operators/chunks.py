@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import length, ordered_list
 from tallyloom.functions.text import byte_count, line_count, word_count
-from tallyloom.operators.joins import lookup, never_broadcast
+from tallyloom.operators.joins import lookup, never_broadcast, salted_lookup
 from tallyloom.operators.ordering import (
     gather,
     number_rows,
@@ -120,8 +120,9 @@ def merge_segments(chunks: DataFrame, lines: DataFrame, segment_lines: int) -> D
 
 def locate_lines(chunks: DataFrame, lines: DataFrame) -> DataFrame:
     """Locate each line in its batch's text: ``archive_line``, ``byte_offset``, ``byte_length``."""
-    sizes = line_sizes(present_lines(lines).withColumn("line", F.upper("line"))).drop("words")
-    listed = lookup(sizes, chunks.select("chunk_id", "batch_id"), ["chunk_id"], "inner")
+    sizes = line_sizes(lines.withColumn("line", F.upper("line"))).drop("words")
+    batches = chunks.select("chunk_id", "batch_id")
+    listed = salted_lookup(sizes, batches, ["chunk_id"], "line_no", "inner").dropna()
     amounts = {"lines_before": F.col("text_lines"), "byte_offset": F.col("byte_count") + 1}
     blocks = range_blocks(listed, ["batch_id"], LINE_KEY)
     return sums_before(blocks, ["batch_id"], LINE_KEY, amounts).select(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.prompts import prompt_hash
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.reuse import reuse
 from tallyloom.operators.row_step import TIMEOUT
 from tallyloom.sources.store import Workspace
@@ -63,16 +63,23 @@ class StoredModel:
         return reuse(prompts, table, complete, PROMPT_KEY).select(PROMPT_KEY, "reply", "usage")
 
 
-def ask(rows: DataFrame, prompt: Column, model: PromptModel, kind: str) -> DataFrame:
+def ask(
+    rows: DataFrame, prompt: Column, model: PromptModel, kind: str, spread_by: str | None = None
+) -> DataFrame:
     """Add each row's ``prompt``, its reply as the column ``KIND``, and the cost as ``KIND_usage``.
 
-    Equal prompts are asked once, and null ones not at all. Without a reply, the row gets nulls.
+    Equal prompts are asked once, and null ones not at all. Without a reply, the row gets nulls. If
+    many rows may share a prompt, name a column that varies among them as ``spread_by``.
     """
-    prompted = rows.withColumn("prompt", prompt).withColumn(PROMPT_KEY, prompt_hash("prompt"))
     distinct = rows.select(prompt.alias("prompt")).dropna().distinct()
     replies = model.replies(distinct.withColumn(PROMPT_KEY, prompt_hash("prompt")), kind)
     named = replies.withColumnsRenamed({"reply": kind, "usage": f"{kind}_usage"})
-    return lookup(prompted, named, [PROMPT_KEY]).drop(PROMPT_KEY)
+    # Rows without a prompt get scattered keys that match nothing, rather than all one null key.
+    key = F.coalesce(prompt_hash("prompt"), F.hash(*rows.columns).cast("string"))
+    prompted = rows.withColumn("prompt", prompt).withColumn(PROMPT_KEY, key)
+    if spread_by:
+        return salted_lookup(prompted, named, [PROMPT_KEY], spread_by).drop(PROMPT_KEY)
+    return prompted.join(named, PROMPT_KEY, "left").drop(PROMPT_KEY)
 
 
 def first_replies(calls: DataFrame) -> DataFrame:

@@ -2,17 +2,75 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import task_count
+
+SALT = "_salt"
+
+# A key gets a salt for every ROWS_PER_SALT of its rows, up to SALTS_PER_TASK for each task.
+ROWS_PER_SALT = 5000
+SALTS_PER_TASK = 4
+
+# Bounds the broadcast list of salted keys, at two numbers each. Any other key then has less than
+# one part in this many of all rows, and is joined unsalted.
+MAX_HOT_KEYS = 10_000
+
+
+class HotKeys:
+    """The most frequent keys of ``rows``, and the means to spread them over tasks in a join."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        # Equal numbers of different widths hash differently, so both sides use the types of rows.
+        typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+        self._hash = F.xxhash64(*typed).alias("_hot_key")
+        most = SALTS_PER_TASK * task_count(rows.sparkSession)
+        salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most))
+        self._salts = (
+            rows.groupBy(self._hash)
+            .count()
+            .where(F.col("count") > ROWS_PER_SALT)
+            .orderBy(F.desc("count"), "_hot_key")
+            .limit(MAX_HOT_KEYS)
+            .select("_hot_key", salts.alias("_salts"))
+        )
+
+    def salt(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Give each row one of its key's salts, chosen by a column that varies within the key."""
+        salt = F.pmod(F.xxhash64(spread_by), "_salts")
+        return self._with_salts(rows).select(*rows.columns, F.zeroifnull(salt).alias(SALT))
+
+    def replicate(self, table: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_salts") - 1))
+        return self._with_salts(table).select(*table.columns, F.explode(salts).alias(SALT))
+
+    def _with_salts(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", self._hash).join(F.broadcast(self._salts), "_hot_key", "left")
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to ``table``, dealing the rows of each hot key to many tasks by ``spread_by``.
+
+    Adaptive execution alone can miss a hot key, because it goes by compressed size and the rows of
+    one key compress well. Finding the hot keys takes an extra pass over the keys of ``rows``, which
+    is skipped if Spark finds ``table`` small enough to broadcast.
+    """
+    if _will_be_broadcast(table):
+        return lookup(rows, table, keys, how)
+    hot = HotKeys(rows, keys)
+    return lookup(hot.salt(rows, spread_by), hot.replicate(table), [*keys, SALT], how).drop(SALT)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``keys``, where one key may hold a large share of ``rows``.
+    """Join ``rows`` to ``table`` so that adaptive execution is free to split oversized partitions.
 
-    Adaptive execution broadcasts ``table`` if it proves small, and otherwise splits hot keys over
-    many tasks. It declines to split, though, if an aggregation on the same key shares the join's
-    shuffle, before or after it, and that is the usual case here. Null-safe equality gives the join
-    a shuffle of its own, so it can always be split. Null keys still match nothing.
+    It declines to if an aggregation on the same key shares the join's shuffle, before or after it,
+    and that is the usual case here. Null-safe equality gives the join a shuffle of its own. Null
+    keys still match nothing.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     table = table.dropna(subset=list(keys)).withColumnsRenamed(aliases)
@@ -23,3 +81,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have a join with ``rows`` shuffle, because Spark underrates exploded rows and long lists."""
     return rows.hint("merge")
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()

@@ -1,6 +1,7 @@
 """Research a table of questions: plan sub-topics, look into each, and write a recommendation.
 
-A run that fails at one step keeps its row, with the reason, and asks the model nothing further.
+Runs with the same question and number of topics share one *study*, so a popular question is worked
+on once. A study that fails at one step keeps its row, with the reason, and asks nothing further.
 """
 
 from collections.abc import Callable
@@ -20,8 +21,11 @@ from tallyloom.functions.prompts import (
 from tallyloom.functions.strict_json import parse_strings
 from tallyloom.functions.text import fill
 from tallyloom.operators.completion import PromptModel, ask
+from tallyloom.operators.durable import DurableSteps
+from tallyloom.operators.joins import salted_lookup
 
 DEFAULT_TOPICS = 3
+STUDY_KEY = ["question", "n"]
 
 # Runs the named step, given the function that builds it; it may store or restore the result.
 StepRunner = Callable[[str, Callable[[], DataFrame]], DataFrame]
@@ -29,7 +33,8 @@ StepRunner = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 def brief(requests: DataFrame, model: PromptModel) -> DataFrame:
     """Answer the requests for a brief, which takes one call, as (run_id, topic, status, answer)."""
-    replied = ask(requests.where(F.col("entry") == "brief"), fill(BRIEF_PROMPT), model, "brief")
+    briefs = requests.where(F.col("entry") == "brief").select("run_id", "topic")
+    replied = ask(briefs, fill(BRIEF_PROMPT), model, "brief", spread_by="run_id")
     status = (
         F.when(F.col("topic").isNull(), "bad_input")
         .when(F.col("brief").isNull(), "no_reply")
@@ -41,16 +46,36 @@ def brief(requests: DataFrame, model: PromptModel) -> DataFrame:
 def research_runs(requests: DataFrame) -> DataFrame:
     """Pick the research requests, as (run_id, question, n, submitted_at)."""
     runs = requests.where(F.col("entry") == "research")
-    return runs.select("run_id", "question", "n", "submitted_at").fillna({"n": DEFAULT_TOPICS})
+    return runs.select("run_id", *STUDY_KEY, "submitted_at").fillna({"n": DEFAULT_TOPICS})
 
 
-def plan(runs: DataFrame, model: PromptModel) -> DataFrame:
-    """Add each run's first ``n`` planned ``topics``, or else a ``plan_error``.
+def studies_of(runs: DataFrame) -> DataFrame:
+    """List the studies that the runs with a question call for, each with its number of ``runs``."""
+    asked = runs.where(F.col("question").isNotNull())
+    return asked.groupBy(*STUDY_KEY).agg(F.count("*").alias("runs"))
+
+
+def for_each_run(runs: DataFrame, studies: DataFrame, *columns: Column | str) -> DataFrame:
+    """Hand ``columns`` of each row of a study to all its runs, as (run_id, columns)."""
+    shared = studies.select(*STUDY_KEY, *columns)
+    own = runs.select("run_id", *STUDY_KEY)
+    return salted_lookup(own, shared, STUDY_KEY, "run_id", "inner").drop(*STUDY_KEY)
+
+
+def run_results(runs: DataFrame, synthesized: DataFrame) -> DataFrame:
+    """Add to every run its ``status``, its ``findings`` as (topic, finding), and its ``answer``."""
+    findings = F.transform("findings", lambda pair: pair.dropFields("finding_usage"))
+    outcomes = synthesized.select(*STUDY_KEY, "status", findings.alias("findings"), "answer")
+    return salted_lookup(runs, outcomes, STUDY_KEY, "run_id").fillna({"status": "bad_input"})
+
+
+def plan(studies: DataFrame, model: PromptModel) -> DataFrame:
+    """Add each study's first ``n`` planned ``topics``, or else a ``plan_error``.
 
     Models like to wrap a plan in prose, so it is read from the reply's first ``[`` to its last
     ``]``. ``listed`` is the length of the whole array.
     """
-    replied = ask(runs, fill(PLAN_PROMPT), model, "plan")
+    replied = ask(studies, fill(PLAN_PROMPT), model, "plan")
     parsed = replied.withColumn("_elements", parse_strings(bracketed("plan")))
     kept = head(F.col("_elements"), F.col("n").cast("long"))
     error = (
@@ -69,36 +94,42 @@ def plan(runs: DataFrame, model: PromptModel) -> DataFrame:
 def investigate(plans: DataFrame, model: PromptModel) -> DataFrame:
     """Fan out into a row per topic, with its ``pos``, ``prompt`` and ``finding``.
 
-    A run without topics keeps one row, in which ``pos`` is null.
+    A study without topics keeps one row, in which ``pos`` is null.
     """
-    run = ["run_id", "question", "n", "submitted_at", "plan_error", "plan_usage"]
-    topics = plans.select(*run, F.posexplode_outer("topics").alias("pos", "topic"))
-    return ask(topics, fill(FINDING_PROMPT), model, "finding")
+    study = [*STUDY_KEY, "runs", "plan_error", "plan_usage"]
+    topics = plans.select(*study, F.posexplode_outer("topics").alias("pos", "topic"))
+    return ask(topics, fill(FINDING_PROMPT), model, "finding", spread_by="question")
 
 
 def gather_findings(topics: DataFrame) -> DataFrame:
-    """Fan back in to a row per run, with its ``findings`` in topic order; null without a plan.
+    """Fan back in to a row per study, with its ``findings`` in topic order; null without a plan.
 
-    A run's topics all came from one reply, which bounds their number.
+    A study's topics all came from one reply, which bounds their number.
     """
     pair = ["topic", "finding", "finding_usage"]
-    run = topics.drop("pos", "prompt", *pair).columns
-    gathered = topics.groupBy(*run).agg(ordered_list("pos", F.struct(*pair)).alias("findings"))
+    study = topics.drop("pos", "prompt", *pair).columns
+    gathered = topics.groupBy(*study).agg(ordered_list("pos", F.struct(*pair)).alias("findings"))
     return gathered.withColumn("findings", F.when(F.col("plan_error").isNull(), F.col("findings")))
 
 
+def find_facts(studies: DataFrame, model: PromptModel, step: StepRunner | None = None) -> DataFrame:
+    """Take studies through the steps 'plan' and 'findings'; without ``step``, lazily."""
+    step = step or (lambda name, build: build())
+    plans = step("plan", lambda: plan(studies, model))
+    return step("findings", lambda: gather_findings(investigate(plans, model)))
+
+
 def synthesis_prompt(findings: Column | str) -> Column:
-    """Build the prompt that asks for a recommendation on the run's question."""
+    """Build the prompt that asks for a recommendation on the study's question."""
     return fill(SYNTHESIS_PROMPT, notes=findings_notes(findings))
 
 
 def synthesize(gathered: DataFrame, model: PromptModel) -> DataFrame:
-    """Add the ``answer`` of each run that has all its findings, and every run's ``status``."""
+    """Add the ``answer`` of each study that has all its findings, and every study's ``status``."""
     complete = F.forall(F.col("findings.finding"), F.isnotnull)
     answered = ask(gathered, F.when(complete, synthesis_prompt("findings")), model, "answer")
     status = (
-        F.when(F.col("question").isNull(), "bad_input")
-        .when(F.col("plan_error") == "no_reply", "no_plan")
+        F.when(F.col("plan_error") == "no_reply", "no_plan")
         .when(F.col("plan_error").isNotNull(), "bad_plan")
         .when(~complete, "no_finding")
         .when(F.col("answer").isNull(), "no_answer")
@@ -107,17 +138,21 @@ def synthesize(gathered: DataFrame, model: PromptModel) -> DataFrame:
     return answered.withColumn("status", status)
 
 
-def _unstored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    return build()
+def research(runs: DataFrame, model: PromptModel, step: StepRunner | None = None) -> DataFrame:
+    """Take the studies of these runs from the plan to the recommendation."""
+    return synthesize(find_facts(studies_of(runs), model, step), model)
 
 
-def find_facts(runs: DataFrame, model: PromptModel, step: StepRunner = _unstored) -> DataFrame:
-    """Take runs through the steps 'plan' and 'findings'."""
-    plans = step("plan", lambda: plan(runs, model))
-    return step("findings", lambda: gather_findings(investigate(plans, model)))
-
+def research_durably(
+    runs: DataFrame, model: PromptModel, steps: DurableSteps, stop_after_findings: bool = False
+) -> DataFrame:
+    """Research in the stored steps 'runs', 'plan', 'findings' and 'synthesis'; return the last.
 
-def research(runs: DataFrame, model: PromptModel, step: StepRunner = _unstored) -> DataFrame:
-    """Take runs through the steps 'plan', 'findings' and 'synthesis'."""
-    gathered = find_facts(runs, model, step)
-    return step("synthesis", lambda: synthesize(gathered, model))
+    The first step fixes which runs an execution covers, so a resumed one needs no input. The last
+    holds the ``run_results``.
+    """
+    fixed = steps.run("runs", lambda: runs)
+    gathered = find_facts(studies_of(fixed), model, steps.run)
+    if stop_after_findings:
+        return gathered
+    return steps.run("synthesis", lambda: run_results(fixed, synthesize(gathered, model)))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import head_size, or_empty
-from tallyloom.operators.joins import lookup, never_broadcast
+from tallyloom.operators.joins import SALT, HotKeys, lookup, never_broadcast, salted_lookup
 from tallyloom.operators.ordering import BLOCK, gather, number_rows, range_blocks
 from tallyloom.operators.pages import page_numbers, page_of
 from tallyloom.operators.substrings import ALL_MATCHES, MAX_BROADCAST_BYTES, find_matches
@@ -52,20 +52,25 @@ class Corpus:
         """
         return self._answer(searches, [])[1].drop("page_no")
 
-    def with_hit_rows(self, searches: DataFrame, fields: Sequence[str]) -> DataFrame:
+    def with_hit_rows(self, searches: DataFrame, asker: str, fields: Sequence[str]) -> DataFrame:
         """Repeat each search for every hit, adding ``hit_no``, ``doc_id`` and these fields.
 
-        Searches meet their hits page by page, so a popular ask with many hits is no single task's.
+        An ask with many hits is spread over tasks by page, and one with many searches by ``asker``,
+        the column that tells those apart.
         """
         pages, hits = self._answer(searches, fields)
-        paged = lookup(searches, pages.select(*ASK_PAGE), ASK, "inner")
-        return lookup(paged, hits.drop("searches"), ASK_PAGE, "inner").drop("page_no")
-
-    def with_hit_lists(self, searches: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+        hot = HotKeys(searches, ASK)
+        pages, hits = hot.replicate(pages.select(*ASK_PAGE)), hot.replicate(hits.drop("searches"))
+        paged = lookup(hot.salt(searches, asker), pages, [*ASK, SALT], "inner")
+        return lookup(paged, hits, [*ASK_PAGE, SALT], "inner").drop("page_no", SALT)
+
+    def with_hit_lists(
+        self, searches: DataFrame, asker: str, fields: Sequence[str], name: str = "hits"
+    ) -> DataFrame:
         """Add to each search the column ``name``: its hits in order, as (doc_id, fields)."""
         _, hits = self._answer(searches, fields)
         lists = gather(hits, ASK, "hit_no", F.struct("doc_id", *fields), name)
-        return lookup(searches, lists, ASK).withColumn(name, or_empty(name))
+        return salted_lookup(searches, lists, ASK, asker).withColumn(name, or_empty(name))
 
     def _answer(self, searches: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Return a row for each ask and page of hits that it returns, and one for each hit."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import word_count
 from tallyloom.operators.chunks import LINE_KEY, present_lines
-from tallyloom.operators.joins import lookup, never_broadcast
+from tallyloom.operators.joins import SALT, HotKeys, lookup, never_broadcast, salted_lookup
 from tallyloom.operators.ordering import position_blocks, range_blocks
 from tallyloom.operators.reuse import fingerprint, list_fingerprints, reuse
 from tallyloom.operators.summaries import summarize
@@ -71,10 +71,15 @@ class TextStore:
         return reuse(wanted, self.pages, process)
 
     def stored_pages(self, chunks: DataFrame) -> DataFrame:
-        """Serve processed chunks from the store; a ``PageSource``, joined as in ``chunk_pages``."""
-        pages, page_key = self.pages.read(), ["fingerprint", "page_no"]
-        numbers = lookup(chunks, pages.select(*page_key), ["fingerprint"], "inner")
-        return never_broadcast(pages).join(numbers, page_key)
+        """Serve processed chunks from the store; a ``PageSource``.
+
+        A heavy chunk is spread over tasks by page, as in ``chunk_pages``; a popular one by salt.
+        """
+        hot = HotKeys(chunks, ["fingerprint"])
+        pages, page_key = hot.replicate(self.pages.read()), ["fingerprint", SALT, "page_no"]
+        salted = hot.salt(chunks, F.struct("batch_id", "chunk_id"))
+        numbers = lookup(salted, pages.select(*page_key), ["fingerprint", SALT], "inner")
+        return never_broadcast(pages).join(numbers, page_key).drop(SALT)
 
     def summarize_batches(
         self, batches: DataFrame, chunks: DataFrame, pages_of: PageSource
@@ -87,7 +92,7 @@ class TextStore:
         """
 
         def merge(missing: DataFrame) -> DataFrame:
-            members = lookup(chunks, missing, ["batch_id"], "inner")
+            members = materialize(salted_lookup(chunks, missing, ["batch_id"], "chunk_id", "inner"))
             # Named after the summaries to come, so a retry replaces an archive left without them.
             table = self.store.table(f"archives/{len(self.summaries.commits)}")
             archive = table.replace(archive_pages(pages_of(members)))
@@ -101,4 +106,5 @@ class TextStore:
         wanted = batches.groupBy("archive_id").agg(F.min("batch_id").alias("batch_id"))
         summaries = reuse(wanted, self.summaries, merge, "archive_id")
         computed_now = F.col("fresh") & (F.col("computed_by") == F.col("batch_id"))
-        return lookup(batches, summaries, ["archive_id"]).withColumn("reused", ~computed_now)
+        served = salted_lookup(batches, summaries, ["archive_id"], "batch_id")
+        return served.withColumn("reused", ~computed_now)

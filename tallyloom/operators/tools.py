@@ -72,7 +72,7 @@ def search_tool(corpus: Corpus, fields: Sequence[str] = ()) -> Tool:
 
     def run(calls: DataFrame, arguments: Column, output: str) -> DataFrame:
         searches = materialize(with_ask(calls, arguments["query"], arguments["max_results"]))
-        return corpus.with_hit_lists(searches, fields, output).drop(*ASK)
+        return corpus.with_hit_lists(searches, "run_id", fields, output).drop(*ASK)
 
     return Tool(SEARCH_DOCS, "Find the documents that contain a phrase.", SEARCH_SIGNATURE, run)
 
@@ -95,7 +95,7 @@ def check_calls(calls: DataFrame, signatures: Mapping[str, Signature]) -> DataFr
 
 
 def run_tools(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
-    """Check and run calls (name, input), adding each one's ``result`` or else its ``error``.
+    """Check and run calls (run_id, name, input), adding each one's ``result`` or ``error``.
 
     The tools must have the same result type.
     """

@@ -24,7 +24,7 @@ from tallyloom.operators.generated import (
     generate_pages,
     plan_chunks,
 )
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.reuse import fingerprint
 from tallyloom.operators.summaries import summarize
 from tallyloom.operators.text_store import (
@@ -207,7 +207,7 @@ def _process_once(
         "words",
         F.when(F.coalesce("fresh", F.lit(True)), F.col(precedence)).alias("computed_by"),
     )
-    counts = lookup(chunks, results, ["fingerprint"]).select(
+    counts = salted_lookup(chunks, results, ["fingerprint"], precedence).select(
         *CHUNK_KEY, "words", (~F.equal_null(precedence, "computed_by")).alias("reused")
     )
     return output.publish("chunk_words", fail_empty_chunks(counts))

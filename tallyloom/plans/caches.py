@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import word_count
 from tallyloom.operators.chunks import chunk_pages, uppercased_pages
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.reuse import reuse
 from tallyloom.operators.text_store import TextStore, fingerprint_batches, fingerprint_chunks
 from tallyloom.session import materialize
@@ -46,7 +46,7 @@ def chunk_result_cache(
         .when(F.col("fresh") & (F.col("computed_by") == F.col("chunk_id")), "computed")
         .otherwise("reused")
     )
-    return lookup(chunks, stored, ["fingerprint"]).select(
+    return salted_lookup(chunks, stored, ["fingerprint"], "chunk_id").select(
         "chunk_id", outcome.alias("outcome"), "computed_by", "words", "fingerprint"
     )
 
@@ -90,7 +90,7 @@ def daily_cache_refresh(
     lines = read_table(spark, data_dir, "chunk_lines")
     listed = submitted_between(read_table(spark, data_dir, "chunks"), first_day, last_day)
     if first_day or last_day:
-        lines = materialize(lookup(lines, listed, ["chunk_id"], "left_semi"))
+        lines = materialize(salted_lookup(lines, listed, ["chunk_id"], "line_no", "left_semi"))
     chunks = fingerprint_chunks(listed, lines)
 
     arrival = F.struct("submitted_at", "chunk_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.completion import CALL_TIMEOUT_MS, PROMPT_KEY, replay_attempts, timed_out
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.percentiles import estimate_percentiles
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
@@ -49,7 +49,7 @@ def model_call_health(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = log.where(~failed).groupBy(PROMPT_KEY).agg(F.min("call_id").alias("answered_by"))
     avoidable = F.col("answered_by") < F.col("call_id")
     return (
-        lookup(calls, firsts, [PROMPT_KEY])
+        salted_lookup(calls, firsts, [PROMPT_KEY], "call_id")
         .groupBy("call_date", "model_name")
         .agg(
             F.count("*").alias("calls"),
@@ -106,7 +106,7 @@ def call_latency_model(
         + F.col("ms_per_input_token") * F.col("input_tokens")
         + F.col("ms_per_output_token") * F.col("output_tokens")
     )
-    return lookup(calls, coefficients, ["model_name"]).select(
+    return salted_lookup(calls, coefficients, ["model_name"], "call_id").select(
         "call_id", "model_name", F.col("latency_ms").cast("long"), expected.alias("expected_ms")
     )
 

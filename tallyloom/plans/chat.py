@@ -129,7 +129,7 @@ def chat_citation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     cited = (F.col("title") != "") & F.contains("answer", F.lower("title"))
     retrieved = (
         Corpus(read_table(spark, data_dir, "help_docs"))
-        .with_hit_rows(searches, ["title"])
+        .with_hit_rows(searches, "run_id", ["title"])
         .select("run_id", "doc_id", F.when(cited, F.col("doc_id")).alias("cited"))
         .distinct()
         .groupBy("run_id")

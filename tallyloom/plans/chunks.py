@@ -13,7 +13,7 @@ from tallyloom.operators.chunks import (
     merge_segments,
     tally_batches,
 )
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.percentiles import estimate_percentiles
 from tallyloom.operators.row_step import NULL_INPUT, RowStep, apply_step
 from tallyloom.session import materialize
@@ -62,7 +62,7 @@ def strict_word_tally(
         F.when(ok, F.sum("words")).alias("words"),
     )
     failed = batches.where(F.col("status") == "failed").select("batch_id")
-    publishable = lookup(counts, failed, ["batch_id"], "left_anti").drop("error")
+    publishable = salted_lookup(counts, failed, ["batch_id"], "chunk_id", "left_anti").drop("error")
     Workspace(spark, output_dir).publish("word_counts", publishable)
     return batches
 

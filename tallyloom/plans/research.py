@@ -26,10 +26,14 @@ from tallyloom.operators.durable import DurableSteps
 from tallyloom.operators.research import (
     brief,
     find_facts,
+    for_each_run,
     investigate,
     plan,
     research,
+    research_durably,
     research_runs,
+    run_results,
+    studies_of,
     synthesis_prompt,
 )
 from tallyloom.session import materialize
@@ -46,14 +50,13 @@ def recorded_model(spark: SparkSession, data_dir: str) -> RecordedModel:
     return RecordedModel(read_table(spark, data_dir, "model_calls"))
 
 
-def asked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the research runs that have a question."""
-    runs = research_runs(read_table(spark, data_dir, "agent_requests"))
-    return runs.where(F.col("question").isNotNull())
+def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the research runs."""
+    return research_runs(read_table(spark, data_dir, "agent_requests"))
 
 
 def answered(results: DataFrame) -> DataFrame:
-    """Keep the research runs that reached a recommendation."""
+    """Keep the studies or runs that reached a recommendation."""
     return results.where(F.col("status") == "ok")
 
 
@@ -102,15 +105,14 @@ def research_job(
 ) -> DataFrame:
     """Research every question: plan sub-topics, look into each, recommend, and publish a report.
 
-    Writes the inputs and outputs of the steps 'plan', 'findings' and 'synthesis' under ``steps``,
-    the last holding each run's question, topics and answer, and writes ``reports``. With
-    ``resume``, steps that the latest execution finished are read back instead.
+    Writes ``reports``, and the ``steps`` of ``research_durably``, the last of which holds each
+    run's question, topics and answer. With ``resume``, the steps that the latest execution
+    finished are read back instead.
     """
     output = Workspace(spark, output_dir)
     stored = StoredModel(model or recorded_model(spark, data_dir), output.store(store_dir))
-    runs = research_runs(read_table(spark, data_dir, "agent_requests"))
-    results = research(runs, stored, DurableSteps(output, resume).run)
-    _publish_research_reports(results, output, escape_html)
+    results = research_durably(read_runs(spark, data_dir), stored, DurableSteps(output, resume))
+    publish_reports(answered(results).select("run_id", *_report(escape_html)), "run_id", output)
     return results.select(
         "run_id", "question", "status", F.col("findings.topic").alias("topics"), "answer"
     )
@@ -129,18 +131,19 @@ def research_resume(
     """
     output = Workspace(spark, output_dir)
     model = model or recorded_model(spark, data_dir)
-    runs = asked_runs(spark, data_dir)
-    find_facts(runs, model, DurableSteps(output).run)
+    runs = read_runs(spark, data_dir)
+    research_durably(runs, model, DurableSteps(output), stop_after_findings=True)
 
     restart = DurableSteps(output, resume=True)
-    research(no_rows(spark, runs.schema), model, restart.run)
+    research_durably(no_rows(spark, runs.schema), model, restart)
     return output.publish("step_log", _step_log(restart))
 
 
 def plan_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each run's topics from the model's free-form plan, or say why that fails."""
-    plans = plan(asked_runs(spark, data_dir), recorded_model(spark, data_dir))
-    return plans.select("run_id", "topics", "listed", F.col("plan_error").alias("error"))
+    runs = read_runs(spark, data_dir)
+    plans = plan(studies_of(runs), recorded_model(spark, data_dir))
+    return for_each_run(runs, plans, "topics", "listed", F.col("plan_error").alias("error"))
 
 
 def topic_findings(
@@ -151,28 +154,26 @@ def topic_findings(
 ) -> DataFrame:
     """Fan every run out into one model call per topic; a missing finding becomes an error value."""
     stored = StoredModel(model or recorded_model(spark, data_dir), Workspace(spark, store_dir))
-    topics = investigate(materialize(plan(asked_runs(spark, data_dir), stored)), stored)
+    runs = read_runs(spark, data_dir)
+    topics = investigate(materialize(plan(studies_of(runs), stored)), stored).dropna(subset="pos")
     error = F.when(F.col("finding").isNull(), "no reply").alias("error")
-    return topics.where(F.col("pos").isNotNull()).select(
-        "run_id", F.col("pos").cast("long"), "topic", "prompt", "finding", error
-    )
+    pos = F.col("pos").cast("long").alias("pos")
+    return for_each_run(runs, topics, pos, "topic", "prompt", "finding", error)
 
 
 def synthesis_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each run's notes and synthesis prompt from its findings up to the first missing one."""
-    gathered = find_facts(asked_runs(spark, data_dir), recorded_model(spark, data_dir))
+    runs = read_runs(spark, data_dir)
+    gathered = find_facts(studies_of(runs), recorded_model(spark, data_dir))
     gaps = F.array_append(F.transform("findings.finding", F.isnull), True)
     pairs = F.slice("findings", 1, F.array_position(gaps, True).cast("int") - 1)
-    return (
-        gathered.where(F.col("plan_error").isNull())
-        .withColumn("paired", pairs)
-        .select(
-            "run_id",
-            length("paired").alias("pairs"),
-            (length("paired") == length("findings")).alias("complete"),
-            findings_notes("paired").alias("notes"),
-            synthesis_prompt("paired").alias("prompt"),
-        )
+    return for_each_run(
+        runs,
+        gathered.where(F.col("plan_error").isNull()).withColumn("paired", pairs),
+        length("paired").alias("pairs"),
+        (length("paired") == length("findings")).alias("complete"),
+        findings_notes("paired").alias("notes"),
+        synthesis_prompt("paired").alias("prompt"),
     )
 
 
@@ -180,15 +181,17 @@ def research_html_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, escape_html: bool = False
 ) -> DataFrame:
     """Render the report of every answered run into ``reports``, replacing the run's last one."""
-    results = research(asked_runs(spark, data_dir), recorded_model(spark, data_dir))
-    return _publish_research_reports(results, Workspace(spark, output_dir), escape_html)
+    runs = read_runs(spark, data_dir)
+    studies = answered(research(runs, recorded_model(spark, data_dir)))
+    reports = for_each_run(runs, studies, *_report(escape_html))
+    return publish_reports(reports, "run_id", Workspace(spark, output_dir))
 
 
 def research_pending_prompts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """List the prompts that unfinished runs wait for; they become the next ``prompt_batch``."""
-    results = research(asked_runs(spark, data_dir), recorded_model(spark, data_dir))
+    results = research(read_runs(spark, data_dir), recorded_model(spark, data_dir))
     open_topics = F.filter("findings", lambda pair: pair["finding"].isNull())["topic"]
     open_prompts = F.transform(open_topics, lambda topic: fill(FINDING_PROMPT, topic=topic))
 
@@ -202,10 +205,10 @@ def research_pending_prompts(
         waiting("no_answer", "synthesis", F.array("prompt")),
     )
     pending = (
-        results.select(need.alias("need"))
-        .select("need.stage", F.explode("need.prompts").alias("prompt"))
+        results.select("runs", need.alias("need"))
+        .select("runs", "need.stage", F.explode("need.prompts").alias("prompt"))
         .groupBy("stage", "prompt")
-        .agg(F.count("*").alias("waiting_runs"))
+        .agg(F.sum("runs").alias("waiting_runs"))
         .withColumn(PROMPT_KEY, prompt_hash("prompt"))
     )
     failures = (
@@ -230,8 +233,8 @@ def research_answer_upsert(
     Days may be merged in any order or grouping, or twice. Stores ``current_answers``, which is
     returned, and ``merged_runs``, which keeps a run from being counted again.
     """
-    runs = submitted_between(asked_runs(spark, data_dir), first_day, last_day)
-    results = answered(research(runs, recorded_model(spark, data_dir)))
+    runs = submitted_between(read_runs(spark, data_dir), first_day, last_day)
+    results = answered(run_results(runs, research(runs, recorded_model(spark, data_dir))))
     results = results.withColumn("topics", F.col("findings.topic"))
     return merge_answers(results, Workspace(spark, store_dir)).drop("submitted_at")
 
@@ -255,12 +258,9 @@ def merge_answers(runs: DataFrame, store: Workspace) -> DataFrame:
     return current.read()
 
 
-def _publish_research_reports(results: DataFrame, output: Workspace, escape: bool) -> DataFrame:
+def _report(escape: bool) -> list[Column]:
     html = research_report(F.col("question"), F.col("findings"), F.col("answer"), escape)
-    sections = length("findings").alias("sections")
-    return publish_reports(
-        answered(results).select("run_id", sections, html.alias("html")), "run_id", output
-    )
+    return [length("findings").alias("sections"), html.alias("html")]
 
 
 def _export_prompts(prompts: DataFrame, output: Workspace) -> DataFrame:
@@ -271,20 +271,23 @@ def _export_prompts(prompts: DataFrame, output: Workspace) -> DataFrame:
 
 
 def _step_log(steps: DurableSteps) -> DataFrame:
-    status = F.col("status")
-    # What one run adds to each step's items and failures.
-    shares = {
-        "plan": (F.lit(1), F.col("plan_error").isNotNull()),
-        "findings": (length("findings"), length(F.filter("findings.finding", F.isnull))),
-        "synthesis": (status.isin("ok", "no_answer"), status == "no_answer"),
+    runs, status = F.col("runs"), F.col("status")
+    missing = length(F.filter("findings.finding", F.isnull))
+    counts = {
+        "plan": (F.sum(runs), F.sum(F.when(F.col("plan_error").isNotNull(), runs))),
+        "findings": (F.sum(runs * length("findings")), F.sum(runs * missing)),
+        "synthesis": (
+            F.count_if(status.isin("ok", "no_answer")),
+            F.count_if(status == "no_answer"),
+        ),
     }
     entries = (
         steps.results[name].agg(
             F.lit(name).alias("step_name"),
-            F.zeroifnull(F.sum(items.cast("long"))).alias("items"),
-            F.zeroifnull(F.sum(failures.cast("long"))).alias("failures"),
+            F.zeroifnull(items).alias("items"),
+            F.zeroifnull(failures).alias("failures"),
             F.lit(name in steps.restored).alias("restored"),
         )
-        for name, (items, failures) in shares.items()
+        for name, (items, failures) in counts.items()
     )
     return reduce(DataFrame.unionByName, entries)

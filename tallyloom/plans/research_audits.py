@@ -8,9 +8,9 @@ from tallyloom.functions.prompts import FINDING_PROMPT, PLAN_PROMPT, bracketed,
 from tallyloom.functions.strict_json import parse_strings
 from tallyloom.functions.text import fill
 from tallyloom.operators.completion import PROMPT_KEY, ask
-from tallyloom.operators.joins import lookup
-from tallyloom.operators.research import plan, research
-from tallyloom.plans.research import answered, asked_runs, recorded_model
+from tallyloom.operators.joins import salted_lookup
+from tallyloom.operators.research import for_each_run, plan, research, studies_of
+from tallyloom.plans.research import answered, read_runs, recorded_model
 from tallyloom.sources.tables import read_table
 
 JSON_WHITE_SPACE = " \t\n\r"
@@ -22,7 +22,7 @@ def research_run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     ``serial_ms`` is the wait if the calls are made one by one, and ``parallel_ms`` the wait if the
     findings are fetched at once.
     """
-    results = answered(research(asked_runs(spark, data_dir), recorded_model(spark, data_dir)))
+    runs = read_runs(spark, data_dir)
     fanned_out = F.col("findings.finding_usage")
     in_turn = F.array("plan_usage", "answer_usage")
 
@@ -30,8 +30,9 @@ def research_run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
         return total(F.concat(in_turn, fanned_out)[measure])
 
     slowest_finding = F.zeroifnull(F.array_max(F.transform(fanned_out["latency_ms"], F.zeroifnull)))
-    return results.select(
-        "run_id",
+    return for_each_run(
+        runs,
+        answered(research(runs, recorded_model(spark, data_dir))),
         (length(in_turn) + length(fanned_out)).alias("calls"),
         spent("input_tokens").alias("input_tokens"),
         spent("output_tokens").alias("output_tokens"),
@@ -45,11 +46,11 @@ def plan_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every logged reply to a plan prompt counts, not only the one that a run used.
     """
-    runs = asked_runs(spark, data_dir)
-    prompts = runs.select(prompt_hash(fill(PLAN_PROMPT)).alias(PROMPT_KEY), "n")
+    studies = studies_of(read_runs(spark, data_dir))
+    prompts = studies.select(prompt_hash(fill(PLAN_PROMPT)).alias(PROMPT_KEY), "n")
     replied = read_table(spark, data_dir, "model_calls").where(F.col("reply").isNotNull())
     plans = (
-        lookup(replied, prompts.distinct(), [PROMPT_KEY], "inner")
+        salted_lookup(replied, prompts, [PROMPT_KEY], "call_id", "inner")
         .select("call_id", "model_name", "n", "reply")
         .distinct()
         .withColumn("elements", parse_strings(bracketed("reply")))
@@ -68,17 +69,16 @@ def plan_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_research_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the topics that several runs planned, and what researching each only once saves."""
     model = recorded_model(spark, data_dir)
-    planned = plan(asked_runs(spark, data_dir), model).select(
-        "run_id", "question", F.explode("topics").alias("topic")
-    )
     shared = (
-        planned.groupBy("topic", "question")
-        .agg(F.count_distinct("run_id").alias("runs"), F.count("*").alias("uses"))
+        plan(studies_of(read_runs(spark, data_dir)), model)
+        .select("question", "n", "runs", F.explode("topics").alias("topic"))
+        .groupBy("topic", "question", "n", "runs")
+        .count()
         .groupBy("topic")
         .agg(
             F.sum("runs").alias("runs"),
-            F.count("*").alias("questions"),
-            (F.sum("uses") - 1).alias("saved_calls"),
+            F.count_distinct("question").alias("questions"),
+            (F.sum(F.col("runs") * F.col("count")) - 1).alias("saved_calls"),
         )
         .where(F.col("runs") > 1)
     )

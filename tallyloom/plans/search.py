@@ -19,7 +19,8 @@ MOST_FREQUENT = 250
 
 def doc_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all searches at once, with the first documents whose title or body has the query."""
-    hits = _corpus(spark, data_dir).with_hit_rows(_searches(spark, data_dir), DOCUMENT_FIELDS)
+    searches = materialize(_searches(spark, data_dir))
+    hits = _corpus(spark, data_dir).with_hit_rows(searches, "search_id", DOCUMENT_FIELDS)
     return hits.select("search_id", "hit_no", "doc_id", *DOCUMENT_FIELDS)
 
 

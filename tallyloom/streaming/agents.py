@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import length
 from tallyloom.functions.replies import is_final, reply_calls, reply_text
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import salted_lookup
+from tallyloom.session import materialize
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, append_new, process_available
@@ -39,12 +40,12 @@ def stream_agent_progress(
         touched = arrived.select("run_id").distinct()
         known = progress.read(before=number).join(touched, "run_id", "left_semi")
         waiting = held.read(before=number)
-        retried = lookup(waiting, touched, ["run_id"], "left_semi")
+        retried = salted_lookup(waiting, touched, ["run_id"], "step", "left_semi")
         updated = progress.upsert(advance_progress(known, retried, arrived), number)
 
         reached = updated.select("run_id", "status", "turns")
         too_early = (F.col("status") == "waiting") & (F.col("step") > F.col("turns"))
-        pool = lookup(waiting.unionByName(arrived), reached, ["run_id"])
+        pool = salted_lookup(waiting.unionByName(arrived), reached, ["run_id"], "step")
         untouched = F.col("status").isNull()
         held.replace(pool.where(untouched | too_early).drop("status", "turns"), number)
 
@@ -77,7 +78,7 @@ def advance_progress(known: DataFrame, held: DataFrame, arrived: DataFrame) -> D
     )
     offered = held.withColumn("replies", F.lit(0)).union(arrived.withColumn("replies", F.lit(1)))
     # A reply numbered below 1 counts as received, but has no place in the sequence.
-    turns = so_far.unionByName(offered.withColumn("step", F.when(step >= 1, step)))
+    turns = materialize(so_far.unionByName(offered.withColumn("step", F.when(step >= 1, step))))
 
     sequence = turns.where(step.isNotNull())
     successors = sequence.select("run_id", (step - 1).alias("step"), F.lit(True).alias("followed"))
@@ -90,7 +91,7 @@ def advance_progress(known: DataFrame, held: DataFrame, arrived: DataFrame) -> D
     taken = step <= F.col("turns")
     answer = F.max(F.when(taken, F.col("answer")))
     return (
-        lookup(turns, stops, ["run_id"])
+        salted_lookup(turns, stops, ["run_id"], "step")
         .groupBy("run_id")
         .agg(
             F.when(answer.isNull(), "waiting").otherwise("answered").alias("status"),

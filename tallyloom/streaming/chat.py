@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.agent import AgentLoop, RecordedTurns, TurnModel
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.memory import count_earlier_messages
 from tallyloom.plans.chat import chat_memory, chat_outcomes, chat_runs, docs_assistant
 from tallyloom.sources.store import Workspace
@@ -39,7 +39,8 @@ def stream_chat_answers(
     model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
 
     def memory_for(messages: DataFrame) -> DataFrame:
-        history = lookup(seen.read(), messages.select("conv_id").distinct(), ["conv_id"], "inner")
+        touched = messages.select("conv_id").distinct()
+        history = salted_lookup(seen.read(), touched, ["conv_id"], "run_id", "inner")
         return chat_memory(count_earlier_messages(history), answers.read())
 
     def handle(batch: DataFrame, number: int) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.completion import PROMPT_KEY, PromptModel, StoredModel, first_replies
-from tallyloom.operators.research import find_facts, research_runs, synthesize
+from tallyloom.operators.research import research, research_runs, run_results
 from tallyloom.plans.research import recorded_model
 from tallyloom.session import materialize
 from tallyloom.sources.store import Workspace
@@ -57,9 +57,8 @@ def stream_research_answers(
     stored = StoredModel(model or recorded_model(spark, data_dir), output.store(store_dir))
 
     def handle(runs: DataFrame, number: int) -> None:
-        gathered = find_facts(runs, stored, lambda name, build: materialize(build()))
-        findings = F.transform("findings", lambda pair: pair.dropFields("finding_usage"))
-        answers = synthesize(gathered, stored).withColumn("findings", findings)
+        studies = research(runs, stored, lambda name, build: materialize(build()))
+        answers = run_results(runs, studies)
         results.append(answers.select("run_id", "status", "findings", "answer"), number)
 
     requests = stream_table(spark, data_dir, "agent_requests", batch_bytes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import line_count, word_count
 from tallyloom.operators.chunks import LINE_KEY
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import salted_lookup
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, append_new, merge_into, process_available
@@ -37,8 +37,9 @@ def stream_text_archive(
         return rows.groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in measures))
 
     def handle(lines: DataFrame, number: int) -> None:
-        listed = lookup(lines, chunks, ["chunk_id"], "inner").withColumn("line", F.upper("line"))
-        archived = append_new(archive, listed, number, LINE_KEY, "written_at")
+        listed = salted_lookup(lines, chunks, ["chunk_id"], "line_no", "inner")
+        uppercased = listed.withColumn("line", F.upper("line"))
+        archived = append_new(archive, uppercased, number, LINE_KEY, "written_at")
         seen = gains.read(before=number).where(F.col("chunks_seen") == 1)
         gained = (
             archived.groupBy("batch_id", "chunk_id")

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators import joins
 from tallyloom.operators.chunks import chunk_pages, merge_segments
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, salted_lookup
 from tallyloom.operators.ordering import (
     BLOCK,
     BLOCK_BITS,
@@ -100,6 +101,17 @@ def test_lookup_splits_a_hot_key_even_between_aggregations(spark, skewed):
         assert "skew=true" in planned(totals)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salted_lookup_equals_a_plain_join(skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 100)
+    table = skewed.groupBy("key").count().where(F.col("key") % 2 == 0)
+    table = table.withColumn("key", F.col("key").cast("int"))
+    found = salted_lookup(skewed, table, ["key"], "position", how)
+    assert rows_of(found) == rows_of(skewed.join(table, "key", how))
+    assert largest_share(found) < 0.25
+
+
 def test_lookup_matches_no_null_keys(spark):
     rows = spark.createDataFrame([(None, "a"), (0, "b")], "key int, value string")
     found = lookup(rows, rows.withColumnRenamed("value", "other"), ["key"])

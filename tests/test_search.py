@@ -93,7 +93,7 @@ def test_searches_with_too_many_needles_to_broadcast(spark, request, tables):
     corpus = Corpus(read_table(spark, data_dir, "help_docs"), max_broadcast_bytes=0)
     requests = read_table(spark, data_dir, "search_requests").distinct()
     searches = with_ask(requests, F.col("query_text"), F.col("max_results"))
-    answers = corpus.with_hit_lists(searches, ["title"], "hits")
+    answers = corpus.with_hit_lists(searches, "search_id", ["title"])
     assert_same_rows(
         answers.select("search_id", "hits.doc_id", "hits.title"),
         EXPECTED["stream_doc_search"](Tables(data_dir)),
@@ -107,6 +107,6 @@ def test_deep_and_shallow_searches_for_a_needle_that_is_everywhere(spark, limit)
     searches = spark.createDataFrame(
         [("task", n) for n in limits], "needle string, max_results long"
     )
-    answers = Corpus(documents, limit).with_hit_lists(searches, [], "hits")
+    answers = Corpus(documents, limit).with_hit_lists(searches, "max_results", [])
     expected = [(n, list(range(1500))[:n]) for n in limits]
     assert_same_rows(answers.select("max_results", "hits.doc_id"), expected)
