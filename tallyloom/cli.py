@@ -32,6 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, write what it returns to the table ``result``, and print where that is."""
     options = vars(_parser().parse_args(arguments))
     name = options.pop("job")
+    options.setdefault("store_dir", f"{options['output_dir']}/store")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
 

@@ -131,7 +131,7 @@ def research_resume(
     """
     output = Workspace(spark, output_dir)
     model = model or recorded_model(spark, data_dir)
-    runs = read_runs(spark, data_dir)
+    runs = read_runs(spark, data_dir).dropna(subset="question")
     research_durably(runs, model, DurableSteps(output), stop_after_findings=True)
 
     restart = DurableSteps(output, resume=True)
