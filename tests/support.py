@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections import namedtuple
+from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -47,17 +48,18 @@ class Tables:
         return self.__dict__[name]
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame | Iterable) -> list[tuple]:
     """Collect a result as sorted tuples, with lists and structs as tuples too."""
-    return sorted(map(_plain, result.collect()), key=_sort_key)
+    rows = result.collect() if isinstance(result, DataFrame) else result
+    return sorted(map(_plain, rows), key=_sort_key)
 
 
-def assert_same_rows(result: DataFrame, expected) -> None:
+def assert_same_rows(result: DataFrame | Iterable, expected: Iterable) -> None:
     """Compare in any order; floats may differ in their last digits."""
-    found, wanted = rows_of(result), sorted(map(_plain, expected), key=_sort_key)
+    found, wanted = rows_of(result), rows_of(expected)
     for found_row, wanted_row in zip(found, wanted):
-        assert _same(found_row, wanted_row), f"{result.columns}: {found_row} != {wanted_row}"
-    assert len(found) == len(wanted)
+        assert _same(found_row, wanted_row), f"found {found_row}, expected {wanted_row}"
+    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
 def planned(result: DataFrame) -> str:
