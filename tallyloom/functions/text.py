@@ -12,6 +12,7 @@ WORD = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
 # The text before the first of the line breaks that Python's str.splitlines knows.
 FIRST_LINE = r"^[^\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]*"
 
+# The wording of a summary in one line.
 SUMMARY_NOTE = "{chunks} chunks, {lines} lines, {words} words"
 
 

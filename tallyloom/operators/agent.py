@@ -5,7 +5,8 @@ turn is missing, or its ``max_turns`` are used up. The loop works in *passes*, e
 over all open runs. A live model must see the tool results before its next turn, so a pass is one
 step. A log already holds the later turns, so one pass can cover many steps.
 
-A run's state is one row: the columns it started with, and
+A model needs a run's whole history at once, so a run's state is one row, bounded by its turn limit.
+It has the columns that the run started with, and
 
 - ``status``: 'open', 'answered', 'no_reply', 'exhausted' or 'tool_error';
 - ``turns``: the turns taken, as (step, final, text, calls);

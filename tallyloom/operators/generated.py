@@ -46,4 +46,5 @@ def generate_pages(chunks: DataFrame) -> DataFrame:
 
 
 def _line(line_no: Column) -> Column:
-    return F.upper(fill(LINE_TEMPLATE, line_no=line_no))
+    # Numbers have no case, so uppercasing the template once does for every line.
+    return fill(LINE_TEMPLATE.upper(), CHUNK_ID=F.col("chunk_id"), LINE_NO=line_no)

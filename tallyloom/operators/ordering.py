@@ -26,7 +26,10 @@ def block_of(position: Column | str) -> Column:
 
 
 def position_blocks(rows: DataFrame, position: str) -> DataFrame:
-    """Cut groups into blocks by a position that counts up, gaps allowed. This costs no pass."""
+    """Cut groups into blocks by a position that counts up. This costs no pass over the rows.
+
+    Gaps never change a result, but positions that are mostly far apart call for ``range_blocks``.
+    """
     return rows.withColumn(BLOCK, block_of(position))
 
 

@@ -29,7 +29,8 @@ def list_fingerprints(
     """Give each group the ``size`` and a ``fingerprint`` of its list of digests.
 
     Only the order of the positions matters, not their values. Each element is hashed with its rank
-    and the hashes are folded by XOR, which aggregates in any order; no list is ever assembled.
+    and the hashes are folded by XOR, which aggregates in any order; no list is ever assembled. This
+    rules out accidental collisions, not ones that an attacker constructs.
     """
     ranked = number_rows(blocks, group, [position], "_rank")
     lanes = [F.bit_xor(F.xxhash64(F.lit(lane), "_rank", digest)) for lane in range(HASH_LANES)]

@@ -55,6 +55,7 @@ def column_tool(**kinds: Kind) -> Callable[[Callable[..., Column]], Tool]:
     return as_tool
 
 
+# The calculator's tools. Their docstrings are the descriptions that the model is given.
 @column_tool(a=NUMBER, b=NUMBER)
 def add(a: Column, b: Column) -> Column:
     """Add two numbers."""

@@ -7,6 +7,7 @@ from tallyloom.functions.text import fill
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
 
+# The wording of a full name and of the message about it.
 FULL_NAME = "{first_name} {last_name}"
 NAME_MESSAGE = "'{full_name}' has {name_length} characters"
 
