@@ -16,7 +16,7 @@ from tallyloom.sources.tables import read_table, submitted_between
 
 WORD_COUNTS = "fingerprint string, computed_by bigint, words bigint"
 ORIGINS = """fingerprint string, input_fingerprint string, submitted_at timestamp_ntz,
-    chunk_id bigint"""
+    chunk_id bigint, new_input boolean"""
 
 
 def chunk_result_cache(
@@ -103,21 +103,28 @@ def daily_cache_refresh(
     TextStore(store).process_chunks(
         firsts.select("fingerprint", "chunk_id"), lambda missing: uppercased_pages(missing, lines)
     )
-    origins = reuse(firsts, store.table("chunk_origins", ORIGINS), lambda missing: missing)
+    table = store.table("chunk_origins", ORIGINS)
+    origins = reuse(firsts, table, lambda missing: _mark_new_inputs(missing, table.read()))
     return _count_by_day(chunks, origins)
 
 
+def _mark_new_inputs(misses: DataFrame, origins: DataFrame) -> DataFrame:
+    """Set ``new_input`` on the first miss of each input that no stored result has."""
+    known = origins.select("input_fingerprint", F.lit(True).alias("known")).distinct()
+    # An input has at most one miss per code version.
+    arrival = Window.partitionBy("input_fingerprint").orderBy("submitted_at", "chunk_id")
+    new_input = F.col("known").isNull() & (F.row_number().over(arrival) == 1)
+    marked = misses.join(known, "input_fingerprint", "left").withColumn("new_input", new_input)
+    return marked.drop("known")
+
+
 def _count_by_day(chunks: DataFrame, origins: DataFrame) -> DataFrame:
     run_date = F.to_date("submitted_at").alias("run_date")
-    first_chunk = F.min_by("chunk_id", F.struct("submitted_at", "chunk_id")).alias("chunk_id")
-    new_inputs = origins.groupBy("input_fingerprint").agg(first_chunk)
-    marked = chunks
-    for name, rows in {"is_miss": origins, "is_new_input": new_inputs}.items():
-        marked = marked.join(rows.select("chunk_id", F.lit(True).alias(name)), "chunk_id", "left")
+    marked = chunks.join(origins, ["fingerprint", "submitted_at", "chunk_id"], "left")
     days = marked.groupBy(run_date).agg(
-        (F.count_if(F.col("size") > 0) - F.count("is_miss")).alias("hits"),
-        (F.count("is_miss") - F.count("is_new_input")).alias("code_misses"),
-        F.count("is_new_input").alias("input_misses"),
+        (F.count_if(F.col("size") > 0) - F.count("new_input")).alias("hits"),
+        F.count_if(~F.col("new_input")).alias("code_misses"),
+        F.count_if("new_input").alias("input_misses"),
         F.count_if(F.col("size") == 0).alias("failed"),
     )
     # One row per day, so the running total needs no partitioning.

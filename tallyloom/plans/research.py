@@ -1,7 +1,8 @@
 """Jobs that put briefs and research questions to a model.
 
 The model is replaceable, and defaults to the log in ``model_calls``. Jobs with a ``store_dir`` keep
-every prompt with its reply under ``replies`` there, and never ask for a stored reply again.
+every prompt with its reply under ``replies`` there, and never ask for a stored reply again. Replies
+are found by the prompt alone, so give each model its own store.
 """
 
 from datetime import date

@@ -46,10 +46,10 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int
 ) -> DataFrame:
     """Read an input table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default, a stream skips a new file whose timestamp is a week behind the newest it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
     # A file stream refuses a path that is a single file, but takes a pattern that matches one.
-    pattern = f"{data_dir}/{name}.{{parquet}}"
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.{{parquet}}")
 
 
 def submitted_between(rows: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams that are fed in pieces, stopped between pieces, and crashed within a micro-batch."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from tallyloom.sources.tables import stream_table
 from tallyloom.streaming.batches import process_available
 from tests.brute_force import EXPECTED
 from tests.brute_force.text import lines_by_chunk
-from tests.odd_tables import odd_tables
+from tests.odd_tables import START, odd_tables
 from tests.support import (
     Tables,
     assert_same_rows,
@@ -91,6 +92,17 @@ def test_each_answer_is_one_json_line(spark, eventful_run):
     assert sorted(run_ids) == sorted({message.run_id for message in Tables(data_dir).chat_messages})
 
 
+def test_a_file_is_read_however_old_it_is_when_it_arrives(spark, tmp_path):
+    data_dir, output = tmp_path / "data", tmp_path / "output"
+    write_tables(data_dir, value_items=[(1, 0, 1.0, START)])
+    known = set(data_dir.glob("*/*"))
+    JOBS["stream_enrich_scores"](spark, data_dir, output)
+
+    write_tables(data_dir, value_items=[(1, 1, 2.0, START)])
+    os.utime(*set(data_dir.glob("*/*")) - known, (1e9, 1e9))
+    assert JOBS["stream_enrich_scores"](spark, data_dir, output).first().enriched == 2
+
+
 def test_micro_batches_run_with_adaptive_execution(spark, odd_dir, tmp_path):
     """Joins on hot keys depend on it, and Spark turns it off for streams that keep state."""
     seen = []

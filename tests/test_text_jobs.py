@@ -140,6 +140,15 @@ def test_refreshing_in_instalments_equals_refreshing_at_once(spark, odd_dir, tmp
     )
 
 
+def test_chunks_sent_again_under_new_code_are_code_misses(spark, tmp_path):
+    def refresh(code_version):
+        data_dir = one_batch(tmp_path / code_version, [["a"], ["b"], ["b"]], code_version)
+        return caches.daily_cache_refresh(spark, data_dir, tmp_path / "store").first()[1:]
+
+    assert refresh("old") == (1, 0, 2, 0, 2)
+    assert refresh("new") == (1, 2, 0, 0, 4)
+
+
 def test_failed_batches_publish_no_counts(spark, odd_dir, tmp_path):
     batches = chunks.strict_word_tally(spark, odd_dir, tmp_path).where("status = 'ok'")
     published = stored(spark, tmp_path, "word_counts").groupBy("batch_id").sum("words")
