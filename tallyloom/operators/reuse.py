@@ -15,6 +15,10 @@ from tallyloom.sources.store import StoredTable
 RETRIES = 2
 HASH_LANES = 4
 
+# Keys are broadcast up to this size, counting each as its text plus the overhead of an entry.
+MAX_BROADCAST_KEY_BYTES = 64 * 2**20
+ENTRY_BYTES = 48
+
 log = logging.getLogger(__name__)
 
 
@@ -40,6 +44,22 @@ def list_fingerprints(
     )
 
 
+def stored_rows(
+    table: StoredTable, wanted: DataFrame, keys: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """Read the rows of a stored table whose ``keys`` occur in ``wanted``.
+
+    A run usually touches a sliver of a table that has grown over many runs. If the keys are
+    measured to be few, they are broadcast and the table is not shuffled.
+    """
+    if not table.commits:
+        return table.read()
+    distinct = materialize(wanted.select(*keys).distinct())
+    size = distinct.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + ENTRY_BYTES)).first()[0]
+    few = (size or 0) <= MAX_BROADCAST_KEY_BYTES
+    return table.read(before, only=F.broadcast(distinct) if few else distinct)
+
+
 def reuse(
     wanted: DataFrame,
     table: StoredTable,
@@ -53,9 +73,9 @@ def reuse(
     fail, so that they are tried again next time. If the step as a whole fails, it is repeated up to
     ``retries`` times; a failed attempt stores nothing.
 
-    Returns the whole table, with ``fresh`` marking the rows that this call added.
+    Returns the results for ``wanted``, with ``fresh`` marking those that this call added.
     """
-    known = table.read().withColumn("fresh", F.lit(False))
+    known = stored_rows(table, wanted, [key]).withColumn("fresh", F.lit(False))
     if table.commits:
         wanted = materialize(wanted.join(known.select(key).distinct(), key, "left_anti"))
         if wanted.isEmpty():

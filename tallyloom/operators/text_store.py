@@ -9,7 +9,7 @@ from tallyloom.functions.text import word_count
 from tallyloom.operators.chunks import LINE_KEY, present_lines
 from tallyloom.operators.joins import SALT, HotKeys, lookup, never_broadcast, salted_lookup
 from tallyloom.operators.ordering import position_blocks, range_blocks
-from tallyloom.operators.reuse import fingerprint, list_fingerprints, reuse
+from tallyloom.operators.reuse import fingerprint, list_fingerprints, reuse, stored_rows
 from tallyloom.operators.summaries import summarize
 from tallyloom.session import materialize
 from tallyloom.sources.archive import archive_pages, describe_chunks
@@ -61,7 +61,7 @@ class TextStore:
     def process_chunks(self, wanted: DataFrame, pages_of: PageSource) -> DataFrame:
         """Store the pages of those ``wanted`` chunks, one per fingerprint, that are new.
 
-        Returns all stored pages; see ``reuse``.
+        Returns the pages of all that are wanted; see ``reuse``.
         """
 
         def process(missing: DataFrame) -> DataFrame:
@@ -76,7 +76,10 @@ class TextStore:
         A heavy chunk is spread over tasks by page, as in ``chunk_pages``; a popular one by salt.
         """
         hot = HotKeys(chunks, ["fingerprint"])
-        pages, page_key = hot.replicate(self.pages.read()), ["fingerprint", SALT, "page_no"]
+        # The pages of a single run are nearly all needed, so picking among them would not pay.
+        grown = len(self.pages.commits) > 1
+        needed = stored_rows(self.pages, chunks, ["fingerprint"]) if grown else self.pages.read()
+        pages, page_key = hot.replicate(needed), ["fingerprint", SALT, "page_no"]
         salted = hot.salt(chunks, F.struct("batch_id", "chunk_id"))
         numbers = lookup(salted, pages.select(*page_key), ["fingerprint", SALT], "inner")
         return never_broadcast(pages).join(numbers, page_key).drop(SALT)

@@ -103,9 +103,9 @@ def daily_cache_refresh(
     TextStore(store).process_chunks(
         firsts.select("fingerprint", "chunk_id"), lambda missing: uppercased_pages(missing, lines)
     )
-    table = store.table("chunk_origins", ORIGINS)
-    origins = reuse(firsts, table, lambda missing: _mark_new_inputs(missing, table.read()))
-    return _count_by_day(chunks, origins)
+    origins = store.table("chunk_origins", ORIGINS)
+    reuse(firsts, origins, lambda missing: _mark_new_inputs(missing, origins.read()))
+    return _count_by_day(chunks, origins.read())
 
 
 def _mark_new_inputs(misses: DataFrame, origins: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ from tallyloom.operators.research import (
     studies_of,
     synthesis_prompt,
 )
+from tallyloom.operators.reuse import stored_rows
 from tallyloom.session import materialize
 from tallyloom.sources.reports import publish_reports
 from tallyloom.sources.store import Workspace, no_rows
@@ -247,9 +248,10 @@ def merge_answers(runs: DataFrame, store: Workspace) -> DataFrame:
     answer = ["submitted_at", "run_id", "topics", "answer"]
 
     runs = materialize(runs.select("question", *answer))
-    ledger.append(runs.select("run_id", "question").join(ledger.read(), "run_id", "left_anti"))
-    counts = ledger.read().groupBy("question").agg(F.count("*").alias("answered_runs"))
-    known = current.read().join(runs.select("question").distinct(), "question", "left_semi")
+    merged = stored_rows(ledger, runs, ["question"])
+    added = ledger.append(runs.select("run_id", "question").join(merged, "run_id", "left_anti"))
+    counts = merged.unionByName(added).groupBy("question").agg(F.count("*").alias("answered_runs"))
+    known = stored_rows(current, runs, ["question"])
     latest = (
         runs.unionByName(known.drop("answered_runs"))
         .groupBy("question")

@@ -88,21 +88,28 @@ class StoredTable:
             self._commit(self.read(), Commit(self.commits[-1].number, "rollup", _token()))
         return written
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read the table, or what it held before write number ``before``."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Read the table, or what it held before write number ``before``.
+
+        ``only`` is a table of keys; other rows are dropped before versions are compared.
+        """
         commits = self._current(before)
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing is stored in {self.path}")
             return no_rows(self.spark, self.schema)
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
         if not self.keys or len(commits) == 1:
-            return self._load(commits)
+            return picked(self._load(commits))
         versions = (
             self._load([commit]).withColumn("_version", F.lit(commit.number)) for commit in commits
         )
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         return (
-            reduce(DataFrame.unionByName, versions)
+            picked(reduce(DataFrame.unionByName, versions))
             .withColumn("_version", F.row_number().over(newest_first))
             .where(F.col("_version") == 1)
             .drop("_version")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.arrays import length
 from tallyloom.functions.replies import is_final, reply_calls, reply_text
 from tallyloom.operators.joins import salted_lookup
+from tallyloom.operators.reuse import stored_rows
 from tallyloom.session import materialize
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import stream_table
@@ -38,7 +39,7 @@ def stream_agent_progress(
         new = append_new(seen, batch, number, ["run_id", "step"], "replied_at")
         arrived = new.drop("replied_at")
         touched = arrived.select("run_id").distinct()
-        known = progress.read(before=number).join(touched, "run_id", "left_semi")
+        known = stored_rows(progress, touched, ["run_id"], before=number)
         waiting = held.read(before=number)
         retried = salted_lookup(waiting, touched, ["run_id"], "step", "left_semi")
         updated = progress.upsert(advance_progress(known, retried, arrived), number)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.reuse import stored_rows
 from tallyloom.sources.store import StoredTable, Workspace
 
 # A backlog is worked off in micro-batches of about this much input.
@@ -48,6 +49,5 @@ def merge_into(
 
     ``combine`` reduces rows of the table's schema to one per key.
     """
-    touched = changes.select(*table.keys).distinct()
-    stored = table.read(before=number).join(touched, table.keys, "left_semi")
+    stored = stored_rows(table, changes, table.keys, before=number)
     table.upsert(combine(changes.unionByName(stored)), number)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import line_count, word_count
 from tallyloom.operators.chunks import LINE_KEY
 from tallyloom.operators.joins import salted_lookup
+from tallyloom.operators.reuse import stored_rows
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, append_new, merge_into, process_available
@@ -40,7 +41,8 @@ def stream_text_archive(
         listed = salted_lookup(lines, chunks, ["chunk_id"], "line_no", "inner")
         uppercased = listed.withColumn("line", F.upper("line"))
         archived = append_new(archive, uppercased, number, LINE_KEY, "written_at")
-        seen = gains.read(before=number).where(F.col("chunks_seen") == 1)
+        earlier = stored_rows(gains, archived, ["chunk_id"], before=number)
+        seen = earlier.where(F.col("chunks_seen") == 1)
         gained = (
             archived.groupBy("batch_id", "chunk_id")
             .agg(F.sum(line_count("line")).alias("lines"), F.sum(word_count("line")).alias("words"))
