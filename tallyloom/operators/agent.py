@@ -117,9 +117,9 @@ def logged_turns(runs: DataFrame, log: DataFrame, max_turns: int) -> DataFrame:
 
 def logged_calls(runs: DataFrame, log: DataFrame) -> DataFrame:
     """List every tool call that a log holds for the runs, whether or not a run would reach it."""
-    requests = log.where(~is_final("stop_reason"))
+    requests = log.where(~is_final("stop_reason")).select("run_id", "step", "blocks").distinct()
     own = salted_lookup(requests, runs.select("run_id"), ["run_id"], "step", "left_semi")
-    return own.select("run_id", "step", F.inline(reply_calls("blocks"))).distinct()
+    return own.select("run_id", "step", F.inline(reply_calls("blocks")))
 
 
 def start(agent: Agent, runs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ PAGE_KEY = ["chunk_id", "page_no"]
 
 def present_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that are not null."""
-    return lines.where(F.col("line").isNotNull()).select(*LINE_KEY, "line")
+    return lines.where(F.col("line").isNotNull())
 
 
 def line_sizes(lines: DataFrame) -> DataFrame:

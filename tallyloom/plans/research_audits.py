@@ -49,12 +49,9 @@ def plan_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     studies = studies_of(read_runs(spark, data_dir))
     prompts = studies.select(prompt_hash(fill(PLAN_PROMPT)).alias(PROMPT_KEY), "n")
     replied = read_table(spark, data_dir, "model_calls").where(F.col("reply").isNotNull())
-    plans = (
-        salted_lookup(replied, prompts, [PROMPT_KEY], "call_id", "inner")
-        .select("call_id", "model_name", "n", "reply")
-        .distinct()
-        .withColumn("elements", parse_strings(bracketed("reply")))
-    )
+    calls = replied.select("call_id", PROMPT_KEY, "model_name", "reply").distinct()
+    plans = salted_lookup(calls, prompts, [PROMPT_KEY], "call_id", "inner")
+    plans = plans.withColumn("elements", parse_strings(bracketed("reply")))
     verdict = (
         F.when(F.col("elements").isNull() | F.exists("elements", F.isnull), "unreadable")
         .when(length("elements") != F.col("n"), "wrong_count")

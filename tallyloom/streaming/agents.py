@@ -36,7 +36,7 @@ def stream_agent_progress(
     held = output.table("held_turns", TURNS)
 
     def handle(batch: DataFrame, number: int) -> None:
-        new = append_new(seen, batch, number, ["run_id", "step"], "replied_at")
+        new = append_new(seen, batch.distinct(), number, ["run_id", "step"], "replied_at")
         arrived = new.drop("replied_at")
         touched = arrived.select("run_id").distinct()
         known = stored_rows(progress, touched, ["run_id"], before=number)

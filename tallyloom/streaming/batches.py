@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.reuse import stored_rows
+from tallyloom.session import materialize
 from tallyloom.sources.store import StoredTable, Workspace
 
 # A backlog is worked off in micro-batches of about this much input.
@@ -28,18 +29,18 @@ def process_available(stream: DataFrame, output: Workspace, handle: Handler) ->
 def append_new(
     table: StoredTable, rows: DataFrame, number: int, keys: Sequence[str], time: str
 ) -> DataFrame:
-    """Append, once each, those of a micro-batch's ``rows`` that no earlier one stored; return them.
+    """Append and return those of a micro-batch's distinct ``rows`` that no earlier one stored.
 
     The table is its own record of what has been seen, so there is no state that grows for ever. A
     copy has the same event ``time`` as its original, however late it comes, so only the stored rows
     within the micro-batch's span of times are read.
     """
-    new = rows.distinct()
     if number > 0:
+        rows = materialize(rows)
         span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
         in_span = F.col(time).between(*(F.lit(bound).cast("timestamp_ntz") for bound in span))
-        new = new.join(table.read(before=number).where(in_span), list(keys), "left_anti")
-    return table.append(new.sortWithinPartitions(*keys), number)
+        rows = rows.join(table.read(before=number).where(in_span), list(keys), "left_anti")
+    return table.append(rows.sortWithinPartitions(*keys), number)
 
 
 def merge_into(

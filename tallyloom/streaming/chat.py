@@ -44,7 +44,7 @@ def stream_chat_answers(
         return chat_memory(count_earlier_messages(history), answers.read())
 
     def handle(batch: DataFrame, number: int) -> None:
-        messages = append_new(seen, batch, number, ["run_id"], "sent_at")
+        messages = append_new(seen, batch.distinct(), number, ["run_id"], "sent_at")
         memory = memory_for(messages) if model.reads_memory else None
         loop = AgentLoop(agent, model, output.table(f"passes/{number}"), memory)
         columns = ["run_id", "conv_id", "summary", "error", "attempts", "doc_ids"]
@@ -83,7 +83,8 @@ def stream_chat_memory(
         return counts.join(recent, "conv_id")
 
     def handle(batch: DataFrame, number: int) -> None:
-        messages = append_new(seen, batch.dropna(subset="message"), number, ["run_id"], "sent_at")
+        present = batch.dropna(subset="message").distinct()
+        messages = append_new(seen, present, number, ["run_id"], "sent_at")
         said = F.array(F.struct("sent_at", "run_id", "message")).alias("memory")
         gains = messages.select("conv_id", F.lit(1).alias("messages"), said)
         merge_into(memories, gains, number, combine)

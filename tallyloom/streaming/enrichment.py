@@ -37,7 +37,7 @@ def stream_enrich_scores(
 
     def handle(scored: DataFrame, number: int) -> None:
         finite = F.col("domain") == "finite"
-        gains = append_new(scores, scored, number, VALUE_KEY, "submitted_at").select(
+        gains = append_new(scores, scored.distinct(), number, VALUE_KEY, "submitted_at").select(
             "run_id",
             F.lit(1).alias("enriched"),
             finite.cast("long").alias("finite_scores"),

@@ -27,7 +27,7 @@ def stream_doc_search(
     corpus = Corpus(read_table(spark, data_dir, "help_docs"))
 
     def handle(requests: DataFrame, number: int) -> None:
-        new = append_new(seen, requests, number, ["search_id"], "asked_at")
+        new = append_new(seen, requests.distinct(), number, ["search_id"], "asked_at")
         searches = with_ask(new, F.col("query_text"), F.col("max_results"))
         answers = corpus.with_hit_lists(searches, "search_id", ["title"]).select(
             "search_id", F.col("hits.doc_id").alias("doc_ids"), F.col("hits.title").alias("titles")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import line_count, word_count
-from tallyloom.operators.chunks import LINE_KEY
-from tallyloom.operators.joins import salted_lookup
+from tallyloom.operators.chunks import LINE_KEY, chunk_pages
 from tallyloom.operators.reuse import stored_rows
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
@@ -38,8 +37,9 @@ def stream_text_archive(
         return rows.groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in measures))
 
     def handle(lines: DataFrame, number: int) -> None:
-        listed = salted_lookup(lines, chunks, ["chunk_id"], "line_no", "inner")
-        uppercased = listed.withColumn("line", F.upper("line"))
+        line = F.struct("line_no", F.upper("line").alias("line"), "written_at")
+        pages = chunk_pages(chunks, lines, line)
+        uppercased = pages.select("batch_id", "chunk_id", F.inline("lines"))
         archived = append_new(archive, uppercased, number, LINE_KEY, "written_at")
         earlier = stored_rows(gains, archived, ["chunk_id"], before=number)
         seen = earlier.where(F.col("chunks_seen") == 1)
@@ -52,6 +52,5 @@ def stream_text_archive(
         )
         merge_into(summaries, gains.append(gained, number).drop("chunk_id"), number, add_up)
 
-    lines = stream_table(spark, data_dir, "chunk_lines", batch_bytes)
-    process_available(lines.where(F.col("line").isNotNull()), output, handle)
+    process_available(stream_table(spark, data_dir, "chunk_lines", batch_bytes), output, handle)
     return summaries.read()
