@@ -6,6 +6,7 @@ goes through Python's parser, an Arrow batch at a time.
 """
 
 import json
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -18,6 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 LONG_MAX = 2**63 - 1
 
+# No signature looks deeper than this into a value, so what lies below need only be valid.
+READ_DEPTH = 64
+STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[\[\]{}])', re.DOTALL)
+
 
 class _Digits(str):
     """A JSON integer, kept as written until its use is known: it may be of any size."""
@@ -58,11 +63,18 @@ def _read_string(value: Any) -> str:
     return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+def _read_any_integer(value: Any) -> int | None:
+    fits = len(_expect(value, _Digits)) <= 20 and -LONG_MAX - 1 <= int(value) <= LONG_MAX
+    return int(value) if fits else None
+
+
 def _read_integer(value: Any) -> int:
-    """Integers here are counts, so one beyond 64 bits means the same as the largest that fits."""
-    size = float(_expect(value, _Digits))
-    exact = int(value) if abs(size) <= 2 * LONG_MAX else size
-    return max(-LONG_MAX, min(exact, LONG_MAX))
+    return _expect(_read_any_integer(value), int)
+
+
+def _read_limit(value: Any) -> int:
+    exact = _read_any_integer(value)
+    return max(-LONG_MAX, min(float(value) if exact is None else exact, LONG_MAX))
 
 
 def _read_number(value: Any) -> float:
@@ -79,6 +91,7 @@ def _string_or_null(value: Any) -> str | None:
 
 STRING = Kind(T.StringType(), {"type": "string"}, _read_string)
 INTEGER = Kind(T.LongType(), {"type": "integer"}, _read_integer)
+BOOLEAN = Kind(T.BooleanType(), {"type": "boolean"}, lambda value: _expect(value, bool))
 NUMBER = Kind(T.DoubleType(), {"type": "number"}, _read_number)
 MESSAGE = Kind(
     T.StructType().add("role", T.StringType()).add("content", T.StringType()),
@@ -86,6 +99,11 @@ MESSAGE = Kind(
     _read_message,
 )
 
+# An ``INTEGER`` beyond 64 bits has the wrong type. These two accept it: the first as null, and the
+# second, a number of items to keep or drop, as the largest that fits, which does the same.
+ANY_INTEGER = Kind(T.LongType(), {"type": "integer"}, _read_any_integer)
+LIMIT = Kind(T.LongType(), {"type": "integer"}, _read_limit)
+
 
 def list_of(kind: Kind) -> Kind:
     """Return the kind of an array whose elements are all of ``kind``."""
@@ -157,8 +175,8 @@ def _map_json(text: Column, convert: Callable[[Any], Any], result: T.DataType) -
 
         def parse(document: str | None) -> Any:
             try:
-                return None if document is None else decode(document)
-            except (ValueError, RecursionError):
+                return None if document is None else _decode_at_any_depth(document, decode)
+            except ValueError:
                 return None
 
         documents = texts.to_numpy(zero_copy_only=False)
@@ -166,3 +184,24 @@ def _map_json(text: Column, convert: Callable[[Any], Any], result: T.DataType) -
 
     # Without the flag, the optimizer copies the call into every filter on its result.
     return F.arrow_udf(parse_batch, result).asNondeterministic()(text)
+
+
+def _decode_at_any_depth(document: str, decode: Callable[[str], Any]) -> Any:
+    """Decode a text. If it nests too deep for the parser, check and empty its inner containers."""
+    try:
+        return decode(document)
+    except RecursionError:
+        unclosed = [[]]
+    for piece in STRING_OR_BRACKET.split(document):
+        if piece in ("[", "{"):
+            unclosed.append([])
+        unclosed[-1].append(piece)
+        if piece in ("]", "}") and len(unclosed) > 1:
+            container = "".join(unclosed.pop())
+            if len(unclosed) > READ_DEPTH:
+                decode(container)
+                container = container[0] + container[-1]
+            unclosed[-1].append(container)
+    if len(unclosed) > 1:
+        raise ValueError("a bracket is never closed")
+    return decode("".join(unclosed[0]))

@@ -2,8 +2,11 @@
 
 import asyncio
 import inspect
-from collections.abc import Callable, Iterable, Sequence
+import signal
+import time
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from numbers import Integral
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -34,9 +37,9 @@ class RowStep:
     A failed row is tried ``retries`` more times. If it still fails, its error is returned as a
     value, or, with ``strict``, fails the job.
 
-    Only a coroutine function can be waited for and cancelled, so only it may have ``concurrency``
-    calls under way in a task, a ``timeout`` in seconds per attempt, and a ``backoff`` in seconds
-    before the first retry, doubled before each further one.
+    An attempt of more than ``timeout`` seconds is interrupted and counts as failed. Only a
+    coroutine function may have ``concurrency`` calls under way in a task, and a ``backoff`` in
+    seconds before the first retry, doubled before each further one.
     """
 
     function: Callable[..., Any]
@@ -50,9 +53,9 @@ class RowStep:
     def __post_init__(self) -> None:
         if self.retries < 0 or self.concurrency < 1:
             raise ValueError("retries must be at least 0 and concurrency at least 1")
-        waits = self.concurrency > 1 or self.timeout is not None or self.backoff > 0
+        waits = self.concurrency > 1 or self.backoff > 0
         if waits and not inspect.iscoroutinefunction(self.function):
-            raise ValueError("concurrency, timeout and backoff need a coroutine function")
+            raise ValueError("concurrency and backoff need a coroutine function")
 
 
 def apply_step(
@@ -67,7 +70,7 @@ def apply_step(
     arrow_type = to_arrow_type(value_type)
 
     def run_batch(*columns: pa.Array) -> pa.Array:
-        arguments = zip(*(column.to_pylist() for column in columns))
+        arguments = zip(*(column.to_pylist(maps_as_pydicts="lossy") for column in columns))
         if inspect.iscoroutinefunction(step.function):
             outcomes = asyncio.run(_attempt_concurrently(step, arguments))
         else:
@@ -93,12 +96,32 @@ def _attempt(step: RowStep, values: tuple) -> Outcome:
         return Outcome(None, NULL_INPUT, 0)
     for attempt in range(1, step.retries + 2):
         try:
-            return Outcome(step.function(*values), None, attempt)
+            return Outcome(_call_in_time(step, values), None, attempt)
         except Exception as error:
             failure = _describe(error)
     return Outcome(None, failure, attempt)
 
 
+def _call_in_time(step: RowStep, values: tuple) -> Any:
+    if step.timeout is None:
+        return step.function(*values)
+
+    def interrupt(*_) -> None:
+        raise TimeoutError
+
+    started, previous = time.monotonic(), signal.signal(signal.SIGALRM, interrupt)
+    try:
+        signal.setitimer(signal.ITIMER_REAL, step.timeout)
+        value = step.function(*values)
+    finally:
+        signal.setitimer(signal.ITIMER_REAL, 0)
+        signal.signal(signal.SIGALRM, previous)
+    # The function may have swallowed the interruption.
+    if time.monotonic() - started > step.timeout:
+        raise TimeoutError
+    return value
+
+
 async def _attempt_concurrently(step: RowStep, arguments: Iterable[tuple]) -> list[Outcome]:
     slots = asyncio.Semaphore(step.concurrency)
 
@@ -128,14 +151,34 @@ def _to_arrow(outcomes: list[Outcome], value_type: pa.DataType) -> pa.StructArra
     outcome_type = pa.struct({"value": value_type, "error": pa.string(), "attempts": pa.int64()})
     misfit = (ValueError, TypeError, OverflowError)
 
+    def rejected(outcome: Outcome) -> Outcome:
+        return Outcome(None, WRONG_RESULT_TYPE, outcome.attempts)
+
     def checked(outcome: Outcome) -> Outcome:
         try:
             pa.array([outcome.value], value_type)
         except misfit:
-            return Outcome(None, WRONG_RESULT_TYPE, outcome.attempts)
+            return rejected(outcome)
         return outcome
 
+    outcomes = [rejected(own) if _is_bent(own.value, value_type) else own for own in outcomes]
     try:
         return pa.array(outcomes, outcome_type)
     except misfit:
         return pa.array([checked(outcome) for outcome in outcomes], outcome_type)
+
+
+def _is_bent(value: Any, kind: pa.DataType) -> bool:
+    """Tell whether Arrow would force a value to fit, cutting a fraction or splitting a text."""
+    if value is None:
+        return False
+    if pa.types.is_integer(kind):
+        return not isinstance(value, Integral)
+    if pa.types.is_list(kind) and isinstance(value, Iterable):
+        return isinstance(value, (str, bytes)) or any(_is_bent(x, kind.value_type) for x in value)
+    if pa.types.is_map(kind) and isinstance(value, Mapping):
+        return any(_is_bent(item, kind.item_type) for item in value.values())
+    if pa.types.is_struct(kind) and isinstance(value, (Mapping, tuple)):
+        members = map(value.get, kind.names) if isinstance(value, Mapping) else value
+        return any(_is_bent(member, field.type) for member, field in zip(members, kind))
+    return False

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.strict_json import (
-    INTEGER,
+    ANY_INTEGER,
     MESSAGE,
     NUMBER,
     STRING,
@@ -20,7 +20,7 @@ from tallyloom.operators.research import DEFAULT_TOPICS
 SIGNATURES = {
     "research": {
         "question": Argument(STRING, False, default="Should we expand into the EU market?"),
-        "n": Argument(INTEGER, False, default=DEFAULT_TOPICS),
+        "n": Argument(ANY_INTEGER, False, default=DEFAULT_TOPICS),
     },
     "enrich": {"values": Argument(list_of(NUMBER), False, default=[1.0, 2.0, 3.0, 10.0])},
     "tally": {"chunks": Argument(list_of(list_of(STRING)))},
@@ -31,8 +31,7 @@ SIGNATURES = {
 def check_submissions(submissions: DataFrame, entries: Iterable[str] = SIGNATURES) -> DataFrame:
     """Give each submission, once, its ``verdict`` and a column of typed arguments per entry.
 
-    The verdict is 'unknown_entry' outside ``entries``, and else as for ``parse_arguments``. Only a
-    rejected submission keeps its raw ``inputs``.
+    The verdict is 'unknown_entry' outside ``entries``, and else as for ``parse_arguments``.
     """
     checks = {
         entry: parse_arguments(F.when(F.col("entry") == entry, F.col("inputs")), SIGNATURES[entry])
@@ -44,14 +43,16 @@ def check_submissions(submissions: DataFrame, entries: Iterable[str] = SIGNATURE
         .distinct()
         .withColumns(checks)
         .withColumn("verdict", F.coalesce(*verdicts, F.lit("unknown_entry")))
-        .withColumn("inputs", F.when(F.col("verdict") != "ok", F.col("inputs")))
         .withColumns({entry: F.col(entry)["arguments"] for entry in checks})
     )
 
 
 def accepted(checked: DataFrame, entry: str) -> DataFrame:
-    """Return an entry's good submissions, with a typed column per argument."""
-    return checked.where(F.col(entry).isNotNull()).select("submission_id", f"{entry}.*")
+    """Return an entry's good submissions, with a typed column per argument and the raw ``inputs``.
+
+    An integer too large for its column is null there, and stands as written in ``inputs``.
+    """
+    return checked.where(F.col(entry).isNotNull()).select("submission_id", f"{entry}.*", "inputs")
 
 
 def rejected(checked: DataFrame) -> DataFrame:

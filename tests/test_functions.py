@@ -12,7 +12,9 @@ from tallyloom.functions.arrays import head
 from tallyloom.functions.checksum import crc32_share
 from tallyloom.functions.html import escape_html
 from tallyloom.functions.strict_json import (
+    ANY_INTEGER,
     INTEGER,
+    LIMIT,
     LONG_MAX,
     NUMBER,
     Argument,
@@ -86,8 +88,17 @@ def test_hostile_json_fails_no_task(spark):
     assert found == [["\N{REPLACEMENT CHARACTER}"], None, [None]]
 
 
-def test_numbers_beyond_their_column_saturate(spark):
-    signature = {"n": Argument(INTEGER), "x": Argument(NUMBER, required=False, default=0.5)}
-    texts = [f'{{"n": -{"9" * 9000}, "x": {"9" * 9000}}}', f'{{"n": {LONG_MAX - 1}}}']
-    found = evaluate(spark, texts, parse_arguments(F.col("text"), signature)["arguments"])
-    assert list(map(tuple, found)) == [(-LONG_MAX, float("inf")), (LONG_MAX - 1, 0.5)]
+def test_json_of_any_depth_is_judged_by_its_syntax(spark):
+    def nested(core):
+        return '["[a", ' + '[{"k": ' * 20_000 + core + "}]" * 20_000 + "]"
+
+    texts = [nested('"]\\""'), nested("1,"), nested("[1}"), nested("1") + "]"]
+    assert evaluate(spark, texts, parse_strings(F.col("text"))) == [["[a", None], None, None, None]
+
+
+def test_integers_beyond_64_bits(spark):
+    kinds = {"exact": INTEGER, "any": ANY_INTEGER, "limit": LIMIT, "x": NUMBER}
+    for name, beyond in zip(kinds, [None, (None,), (-LONG_MAX,), (-float("inf"),)]):
+        texts = [f'{{"{name}": {number}}}' for number in ("-" + "9" * 9000, LONG_MAX - 1023)]
+        parsed = parse_arguments(F.col("text"), {name: Argument(kinds[name])})["arguments"]
+        assert evaluate(spark, texts, parsed) == [beyond, (LONG_MAX - 1023,)]

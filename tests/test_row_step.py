@@ -1,4 +1,5 @@
 import asyncio
+import time
 from collections import Counter
 
 import pytest
@@ -50,6 +51,20 @@ def test_a_result_of_the_wrong_type_fails_only_its_row(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "value, result_type",
+    [(2.7, "long"), ({"n": [1, 2.7]}, "struct<n:array<int>>"), ("text", "array<string>")],
+)
+def test_a_result_is_never_forced_into_its_type(spark, value, result_type):
+    step = RowStep(lambda _: value, result_type)
+    assert run(spark, step, [0]) == [(0, None, "wrong result type", 1)]
+
+
+def test_a_plain_function_times_out_too(spark):
+    step = RowStep(lambda seconds: time.sleep(seconds) or seconds, "long", retries=1, timeout=0.5)
+    assert run(spark, step, [0, 60]) == [(0, 0, None, 1), (60, None, "timeout", 2)]
+
+
 def test_a_strict_step_fails_the_job(spark):
     step = RowStep(lambda x: 1 // x, "long", strict=True)
     assert run(spark, step, [1]) == [(1, 1, None, 1)]
@@ -80,7 +95,7 @@ def test_concurrency_is_used_and_bounded(spark):
     assert max(row[1] for row in outcomes) == 4
 
 
-@pytest.mark.parametrize("option", [{"timeout": 1}, {"concurrency": 2}, {"retries": -1}])
+@pytest.mark.parametrize("option", [{"backoff": 1}, {"concurrency": 2}, {"retries": -1}])
 def test_options_that_cannot_be_honoured_are_refused(option):
     with pytest.raises(ValueError):
         RowStep(abs, "long", **option)

@@ -41,7 +41,7 @@ def test_accepted_submissions_are_typed_and_have_their_defaults(spark, odd_dir,
     submissions.run_input_validation(spark, odd_dir, tmp_path)
     for entry, checks in CHECKS.items():
         accepted = stored(spark, tmp_path, f"accepted_{entry}")
-        assert accepted.columns == ["submission_id", *checks]
+        assert accepted.columns == ["submission_id", *checks, "inputs"]
         assert {row[0] for row in accepted.collect()} == valid(Tables(odd_dir), entry).keys()
     research = rows_of(stored(spark, tmp_path, "accepted_research").select("question", "n"))
     assert {("why?", 2), ("Should we expand into the EU market?", 3)} < set(research)
