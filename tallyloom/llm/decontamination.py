@@ -33,7 +33,7 @@ from tallyloom.llm.staging import measured_join, settle
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# Sketches have so many values beyond the fewest that miss nothing; each asks for one more collision.
+# Sketches have so many values beyond the fewest that miss nothing; each asks one more collision.
 SPARE_VALUES = 2
 
 
@@ -43,7 +43,7 @@ def find_benchmark_items(
     width: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Give each row of ``documents`` (doc_id, text) its ``matches`` among ``items`` (item_id, text).
+    """Give each row of ``documents`` (doc_id, text) its matches among ``items`` (item_id, text).
 
     A document holds an item if it has at least ``threshold`` of the item's distinct shingles of
     ``width`` words, whatever their case, spacing and punctuation. An item of fewer words must stand

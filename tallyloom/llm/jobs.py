@@ -1,5 +1,7 @@
 """Each operator applied to its whole table, as a function of a session and the folder of tables."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +111,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, having learnt from the labels of all but a held-out fifth."""
     documents = _documents(spark, data_dir)
-    scored = score_quality(documents, fit_quality_model(documents, training_labels(spark, data_dir)))
+    model = fit_quality_model(documents, training_labels(spark, data_dir))
+    scored = score_quality(documents, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
@@ -129,3 +132,26 @@ def _held_out() -> Column:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        benchmark_contamination,
+        nearest_vectors,
+        token_counts,
+        personal_data_report,
+        license_report,
+        packing_plan,
+        repeated_passages,
+        quality_scores,
+        near_duplicate_groups,
+    )
+}
+
+
+def equivalent_sql() -> dict[str, str]:
+    """Return DuckDB SQL over the input tables for the jobs whose result it can state exactly."""
+    files = (resources.files("tallyloom.llm") / "sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}

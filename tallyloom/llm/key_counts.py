@@ -68,10 +68,10 @@ def map_with_counts(
         return finish(block, count_of)
 
     block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int")
-    dealt = rows.withColumn("block", block)
-    tallies = dealt.groupBy("block").applyInArrow(count_block, TALLIES)
+    dealt = rows.withColumn("block", block).groupBy("block")
+    tallies = dealt.applyInArrow(count_block, TALLIES)
     totals = tallies.groupBy("bucket").applyInArrow(count_bucket, TALLIES)
-    return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(finish_block, schema)
+    return dealt.cogroup(totals.groupBy("block")).applyInArrow(finish_block, schema)
 
 
 def _pack(block: np.ndarray, slot: np.ndarray, counts: np.ndarray) -> pa.Table:

@@ -56,7 +56,7 @@ class Banding:
         return ceil(log(self.miss_probability) / log(1 - collision))
 
     def keys(self, sets: DataFrame, members: list[Column], bands: int) -> DataFrame:
-        """Repeat each row for every band, adding the ``key`` of the MinHash of its members there."""
+        """Repeat each row for every band, adding its members' MinHash there as ``key``."""
         names = [f"member_{number}" for number in range(len(members))]
         band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
 
@@ -75,7 +75,7 @@ def scan_licenses(
     threshold: float = THRESHOLD,
     banding: Banding = Banding(),
 ) -> DataFrame:
-    """Give each row of ``documents`` (doc_id, text) its matches among ``templates`` (license, text).
+    """Give each row of ``documents`` (doc_id, text) its matches in ``templates`` (license, text).
 
     A document matches if it has at least ``threshold`` of a template's distinct shingles of
     ``width`` words, whatever their case, spacing and punctuation. ``matches`` lists (license,
@@ -93,7 +93,8 @@ def scan_licenses(
     bands = banding.bands(fragments.agg(F.min(F.size("fragment"))).first()[0] or banding.fragment)
 
     # A short fragment repeats its first member, which changes no minimum.
-    members = [F.coalesce(F.get("fragment", n), F.get("fragment", 0)) for n in range(banding.fragment)]
+    first = F.get("fragment", 0)
+    members = [F.coalesce(F.get("fragment", n), first) for n in range(banding.fragment)]
     index = settle(banding.keys(fragments, members, bands).select("key", "target").distinct())
     probes = (_window_keys(rows, own_width, banding, bands) for own_width in widths_of(targets))
     collisions = measured_join(reduce(DataFrame.union, probes), index, ["key"], ROW[0])

@@ -43,16 +43,17 @@ def cut_pieces(
     """
     ids = F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little")))
     encoded = encode_texts(documents.select("doc_id", "text"), tokenizer_path)
-    tokens = (F.length("ids") / ID_BYTES).cast("long")
+    tokens = (F.length("whole") / ID_BYTES).cast("long")
     first_end = (tokens - 1) % capacity + 1
     ends = F.posexplode(F.sequence(first_end, tokens, F.lit(capacity))).alias("piece", "end")
-    start = F.greatest(F.col("end") - capacity, F.lit(0))
-    length = F.col("end") - start
-    own_ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+    skipped, size = ((F.col(name) * ID_BYTES).cast("int") for name in ("start", "length"))
     return (
-        encoded.select("doc_id", ids.alias("ids"))
-        .select("doc_id", "ids", ends)
-        .select("doc_id", "piece", start.alias("start"), length.alias("length"), own_ids.alias("ids"))
+        encoded.select("doc_id", ids.alias("whole"))
+        .select("doc_id", "whole", ends)
+        .withColumn("start", F.greatest(F.col("end") - capacity, F.lit(0)))
+        .withColumn("length", F.col("end") - F.col("start"))
+        .withColumn("ids", F.substring("whole", skipped + 1, size))
+        .drop("whole", "end")
     )
 
 

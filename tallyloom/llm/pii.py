@@ -96,7 +96,8 @@ def _parts(text: str) -> Iterator[tuple[int, str]]:
 
 def _combine(text: str, tagged: list[Span]) -> tuple[list[tuple], str | None]:
     """Return a text's spans from both sources, and its masked form if it has any."""
-    spans = [(*span, PATTERN) for span in pattern_spans(text)] + [(*span, TAGGER) for span in tagged]
+    spans = [(*span, PATTERN) for span in pattern_spans(text)]
+    spans += [(*span, TAGGER) for span in tagged]
     kept, pieces, covered = [], [], 0
     for kind, start, end, source in sorted(spans, key=lambda span: span[1]):
         if source == PATTERN or end > covered:

@@ -64,6 +64,9 @@ HARMLESS = """{d1-4} | {d5-9} | {d1}.{d1-2} | version {d1}.{d1} | version {d1} |
     | www.{a4-9}.com | https://{a3-8}.org/{a3-8} | {A3-26} | {a12-34} | {A1}{a12-34}
     | {A2-24}!! | {a2-9}.### | {a2-9},*** | {a2-9}%%% | {a2-9}&&& | {a2-9}..."""
 
+# What stands between two words, and how often.
+GAPS = {" ": 40, ", ": 4, ". ": 4, ".\n": 2, "\n": 1, "! ": 1, " | ": 1}
+
 
 def example_rows(count: int, seed: int) -> list[tuple[str, list[Span]]]:
     """Make up sentences of random words, with values of every kind and harmless look-alikes."""
@@ -79,11 +82,12 @@ def example_rows(count: int, seed: int) -> list[tuple[str, list[Span]]]:
         return re.sub(r"\{(\w)(\d+)(?:-(\d+))?\}", draw, form)
 
     def word() -> str:
-        forms = ["{a1-4}", "{a3-11}", "{A1}{a1-9}", "a", "de", *map(random.choice, (CUES, harmless))]
+        forms = ["{a1-4}", "{a3-11}", "{A1}{a1-9}", "a", "de"]
+        forms += [random.choice(CUES), random.choice(harmless)]
         return fill(random.choices(forms, [10, 10, 4, 1, 1, 1, 6])[0])
 
     def gap() -> str:
-        return random.choices([" ", ", ", ". ", ".\n", "\n", "! ", " | "], [40, 4, 4, 2, 1, 1, 1])[0]
+        return random.choices(list(GAPS), GAPS.values())[0]
 
     def words(most: int) -> str:
         return "".join(word() + gap() for _ in range(random.randint(0, most)))

@@ -8,7 +8,6 @@ with one label. After Lafferty, McCallum and Pereira, 2001.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import numpy as np
@@ -64,8 +63,8 @@ def _character_classes() -> np.ndarray:
     classes[np.strings.isalnum(characters)] = LOWER | NOT_HEX
     classes[np.strings.isupper(characters)] = UPPER | NOT_HEX
     classes[np.strings.isspace(characters)] = SPACE
-    for members, own in ((ascii_lowercase[:6], LOWER), (ascii_uppercase[:6], UPPER), (digits, DIGIT)):
-        classes[list(members.encode())] = own
+    for members, own in ((b"abcdef", LOWER), (b"ABCDEF", UPPER), (b"0123456789", DIGIT)):
+        classes[list(members)] = own
     return classes
 
 
@@ -230,7 +229,8 @@ def _tokenize(texts: Sequence[str]) -> _Tokens:
     cue = np.minimum(np.searchsorted(CUE_KEYS, opening), len(CUES) - 1)
     form = np.where(CUE_KEYS[cue] == opening, FIRST_CUE + cue, form)
     length = np.searchsorted(LENGTH_EDGES, np.arange(64), "right").take(end - start, mode="clip")
-    gap = np.where(narrow[start - 1] == ord("\n"), NEW_LINE, np.where(solid[start - 1], GLUED, SPACED))
+    gap = np.where(solid[start - 1], GLUED, SPACED)
+    gap[narrow[start - 1] == ord("\n")] = NEW_LINE
 
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, text_starts)))
     place = np.arange(len(start)) + REACH * (row + 1)

@@ -124,7 +124,7 @@ def score_quality(
 
 
 def pool_adjacent_violators(bins: list[tuple[float, float, float]]) -> tuple[np.ndarray, ...]:
-    """Fit a rising curve to ordered bins of (rows, sum of scores, sum of labels); give its points."""
+    """Return the points of a rising fit to ordered bins (rows, sum of scores, sum of labels)."""
     pools = []
     for pool in map(np.array, bins):
         while pools and pools[-1][2] * pool[0] >= pool[2] * pools[-1][0]:

@@ -21,7 +21,7 @@ from tallyloom.llm.buffers import (
 )
 from tallyloom.llm.key_counts import CountOf, block_count, map_with_counts
 
-# Fixed pivots cut the hashes into 256 ranges. A signature says which hold an odd number of shingles.
+# Fixed pivots cut the hashes into 256 ranges. A signature marks those with an odd count.
 SIGNATURE = [f"parity_{number}" for number in range(4)]
 POSTING = ["shingle", *SIGNATURE]
 SETS = f"""doc_id bigint, n_shingles bigint, digest binary, shared array<bigint>,

@@ -56,8 +56,8 @@ def remove_repeats(
 
     Earlier means in a document of smaller id, or further left in the same. Matches never cross
     documents, may overlap, and are judged on the input. Each row gets ``n_bytes``, the maximal
-    removed ``spans`` as byte offsets (start, end), the ``kept`` bytes, and ``kept_text``, in which a
-    character cut in two is U+FFFD. ``max_bucket`` changes how the work is dealt, never the result.
+    removed ``spans`` as byte offsets (start, end), the ``kept`` bytes, and ``kept_text``, in which
+    a character cut in two is U+FFFD. ``max_bucket`` changes how the work is dealt, never the result.
 
     A null text is empty. Repeated rows count once and each get the result. A null id comes after
     all others, and different texts under one id are ordered by their hash.
@@ -115,8 +115,8 @@ def _find_repeats(pieces: DataFrame, window: int, gram: int, max_bucket: float)
         rows = group.drop_columns("group").sort_by([(name, "ascending") for name in PLACE])
         distinct, copies = _split_copies(rows.filter(rows["text"].is_valid()))
         repeats = _repeated_windows(distinct.filter(distinct["anchor"].is_valid()), window, gram)
-        passed_on = rows.filter(rows["text"].is_null()), distinct.filter(distinct["anchor"].is_null())
-        return pa.concat_tables([*passed_on, copies, *repeats])
+        crowded = distinct.filter(distinct["anchor"].is_null())
+        return pa.concat_tables([rows.filter(rows["text"].is_null()), copies, *repeats, crowded])
 
     blocks = block_count(pieces)
     destination = F.coalesce(
@@ -138,8 +138,8 @@ def _segments(
 ) -> tuple[np.ndarray, ...]:
     """Cut texts of at least a window each into segments.
 
-    Returns their starts, ends and anchors, and whether the anchor recurs within the segment, without
-    which no two of its windows can be equal.
+    Returns their starts, ends and anchors, and whether the anchor recurs within the segment,
+    without which no two of its windows can be equal.
     """
     found = []
     for rows in balanced_slices(np.diff(offsets), SCAN_BYTES):

@@ -94,7 +94,7 @@ def _measure(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _repeats(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count each text's word n-grams that are not the first of their kind, and its most frequent."""
+    """Count each text's word n-grams that repeat an earlier one, and its most frequent."""
     texts = np.arange(len(offsets) - 1)
     row, grams = np.repeat(texts, np.diff(offsets)), words
     for shift in range(1, n):
@@ -105,7 +105,8 @@ def _repeats(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray
     bits = len(offsets).bit_length()
     keys = np.sort((row.view(np.uint64) << (64 - bits) | grams >> bits)[whole])
     starts = np.flatnonzero(run_starts(keys))
-    occurrences, row = np.diff(starts, append=len(keys)), (keys[starts] >> (64 - bits)).view(np.int64)
+    occurrences = np.diff(starts, append=len(keys))
+    row = (keys[starts] >> (64 - bits)).view(np.int64)
     most = np.zeros(len(texts), np.int64)
     np.maximum.at(most, row, occurrences)
     return sums_between(occurrences - 1, np.searchsorted(row, np.arange(len(offsets)))), most

@@ -27,9 +27,9 @@ TEXT_BATCH_BYTES = 1 << 21
 ENCODE_BATCH_BYTES = 1 << 15
 MAX_REMEMBERED_BYTES = 6 * 2**20
 
-# The last UTF-8 byte of every whitespace character; U+180E was one in older versions of Unicode.
-MAY_END_SPACE = np.zeros(256, bool)
-MAY_END_SPACE[[chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace() or c == 0x180E]] = True
+# Whitespace, to which older versions of Unicode add U+180E, and the UTF-8 bytes that it can end in.
+SPACES = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e"]
+MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in SPACES])
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -40,8 +40,8 @@ def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the length of each row's ``text`` in UTF-8 and in tokens.
 
-    The tokenizer is a ``.json`` file of tokenizers or a ``.model`` file of sentencepiece. Nothing is
-    added, truncated or padded, and special strings in a text are treated as its library does by
+    The tokenizer is a ``.json`` file of tokenizers or a ``.model`` file of sentencepiece. Nothing
+    is added, truncated or padded, and special strings in a text are treated as its library does by
     default. Only lengths leave Python. A null text is empty, and every row is kept.
     """
 

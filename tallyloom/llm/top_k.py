@@ -43,7 +43,8 @@ def top_k(
     queries, candidates = _usable(queries, number), _usable(candidates, number)
 
     at_least = isqrt(task_count(queries.sparkSession)) + 1
-    blocks, shards = (max(-(-side.count() // tile_rows), at_least) for side in (queries, candidates))
+    sizes = queries.count(), candidates.count()
+    blocks, shards = (max(-(-size // tile_rows), at_least) for size in sizes)
     tiles = _dealt(queries, "block", blocks, "part", shards).cogroup(
         _dealt(candidates, "part", shards, "block", blocks)
     )

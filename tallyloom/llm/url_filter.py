@@ -43,9 +43,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         "row.*", F.posexplode_outer("stack").alias("level", "host_key")
     )
     # A page's first probe stands for its row. Under no ruled host, it has a key that fits no rule.
+    first = (F.zeroifnull("level") == 0).alias("first")
     probes = under_hosts.select(
         _path_key(F.coalesce("host_key", F.lit("")), F.col("path")).alias("key"),
-        F.struct("page_id", "host", "path", (F.zeroifnull("level") == 0).alias("first")).alias("row"),
+        F.struct("page_id", "host", "path", first).alias("row"),
     )
     paths = rules.select(_path_key(F.col("host_key"), F.col("path")).alias("key"), "rule")
     return (

@@ -41,7 +41,8 @@ def table(spark, rows, schema=DOCUMENTS):
 
 
 def read_rows(folder, name, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values()))
+    chosen = pq.read_table(f"{folder}/{name}.parquet").select(columns)
+    return list(zip(*chosen.to_pydict().values()))
 
 
 def plain(value):

@@ -23,8 +23,8 @@ def whole_encoder(name):
 
 def awkward_texts(count):
     random = Random(0)
-    atoms = [*"    \n\n\t\r\x00\x1c\x85\xa0\u2003\u3000'.,", "'s", "the", "É", "à", "\u0301", "語", "😀"]
-    atoms += ["12", "ΟΣ", "<|endoftext|>", "<s>"]
+    atoms = [*"    \n\n\t\r\x00\x1c\x85\xa0\u2003\u3000'.,", "'s", "the", "É", "à", "\u0301"]
+    atoms += ["語", "😀", "12", "ΟΣ", "<|endoftext|>", "<s>"]
     return ["".join(random.choices(atoms, k=random.randint(0, 12))) for _ in range(count)]
 
 

@@ -69,7 +69,8 @@ def test_many_nested_rules_across_blocks(spark):
 
 
 def test_odd_rules(spark):
-    rules = [("A.com", None, "block"), ("a.com", "", "allow"), (None, "/", "block"), ("b", "", None)]
+    rules = [("A.com", None, "block"), ("a.com", "", "allow")]
+    rules += [(None, "/", "block"), ("b", "", None)]
     expected = [(1, "a.com", "/", "a.com", "block"), (2, "b", "/", None, "allow")]
     assert_rows(judged(spark, [(1, "x://a.com/"), (2, "x://b/")], rules), expected)
 
