@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.decontamination import drop_contaminated
 from tallyloom.llm.jaccard_join import drop_near_duplicates
 from tallyloom.llm.jobs import training_labels
-from tallyloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from tallyloom.llm.packing import cut_pieces, pack_pieces
 from tallyloom.llm.pii import fit_tagger, personal_data
 from tallyloom.llm.pii_examples import starter_examples
 from tallyloom.llm.quality import THRESHOLD, fit_quality_model
@@ -64,7 +64,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the documents' token ids as pieces, each with its place in a training sequence.
 
-    Every row is packed, and a null or empty text is its end token alone.
+    Every row is packed, and a null or empty text is its end token alone. For one row per sequence,
+    pass the result to ``assemble_sequences``.
     """
     pieces = cut_pieces(docs, tokenizer_file())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
