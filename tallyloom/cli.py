@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ from tallyloom.plans.archiving import generate_text, generate_text_hardened
 from tallyloom.session import build_session
 from tallyloom.sources.store import Workspace
 
+Job = Callable[..., DataFrame]
+
 COMMANDS = JOBS | {job.__name__: job for job in (generate_text, generate_text_hardened)}
 
 # How a job's parameters are given, by their types. Others, such as models, need Python.
@@ -28,26 +30,26 @@ OPTION_STYLES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Job] = COMMANDS) -> None:
     """Run one job, write what it returns to the table ``result``, and print where that is."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(commands).parse_args(arguments))
     name = options.pop("job")
     options.setdefault("store_dir", f"{options['output_dir']}/store")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
 
     spark = build_session(f"tallyloom {name}")
-    parameters = inspect.signature(COMMANDS[name]).parameters
-    rows = COMMANDS[name](spark, **{key: options[key] for key in options if key in parameters})
+    parameters = inspect.signature(commands[name]).parameters
+    rows = commands[name](spark, **{key: options[key] for key in options if key in parameters})
     result = Workspace(spark, options["output_dir"]).table("result")
     result.replace(rows)
     print(*result.folders())
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyloom")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.split("\n")[0], description=description
@@ -56,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--output-dir", required=True, help="the folder for what the job writes")
     for name, parameter in inspect.signature(job).parameters.items():
         if name == "data_dir":

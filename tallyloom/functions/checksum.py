@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 POLYNOMIAL = np.uint32(0xEDB88320)
 ONE_BYTE = np.uint32(1 << 23)
 
+# The polynomial is primitive, so moving a piece by this many bytes changes nothing.
+PERIOD = 2**32 - 1
+
 
 def crc32_share(crc: Column | str, bytes_after: Column | str) -> Column:
     """Return what a piece with this CRC adds, by XOR, to the CRC of the whole text."""

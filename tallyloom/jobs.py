@@ -10,6 +10,7 @@ from tallyloom.plans import (
     call_log,
     chat,
     chunks,
+    completions,
     documents,
     enrichment,
     live,
@@ -18,6 +19,7 @@ from tallyloom.plans import (
     research_audits,
     search,
     submissions,
+    tool_agents,
 )
 from tallyloom.streaming import agents as agent_streams
 from tallyloom.streaming import chat as chat_streams
@@ -51,6 +53,7 @@ JOBS = {
         caches.chunk_result_cache,
         caches.batch_summary_cache,
         caches.daily_cache_refresh,
+        caches.cached_function_job,
         enrichment.enrich_values_job,
         enrichment.enrich_ordered_gather,
         submissions.run_input_validation,
@@ -70,6 +73,7 @@ JOBS = {
         research_audits.research_run_costs,
         research_audits.plan_reply_audit,
         research_audits.shared_research_topics,
+        completions.durable_completion_job,
         call_log.completion_retries,
         call_log.model_call_health,
         call_log.approx_distinct_prompts,
@@ -79,9 +83,12 @@ JOBS = {
         calculator.agent_transcripts,
         calculator.calculator_packaged_agent_job,
         calculator.agent_loop_resume,
+        calculator.agent_pending_turns,
         calculator.tool_call_results,
         calculator.calculator_grounding_audit,
+        tool_agents.function_tool_agent_job,
         chat.docs_chat_job,
+        chat.chat_dialogue_job,
         chat.chat_citation_audit,
         chat.chat_event_export,
         chat.chat_recent_memory,

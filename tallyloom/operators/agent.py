@@ -9,22 +9,25 @@ A model needs a run's whole history at once, so a run's state is one row, bounde
 It has the columns that the run started with, and
 
 - ``status``: 'open', 'answered', 'no_reply', 'exhausted' or 'tool_error';
-- ``turns``: the turns taken, as (step, final, text, calls);
+- ``turns``: the turns taken, as (step, final, text, calls, blocks);
 - ``results``: the calls run, as (step, block_no, id, name, input, result, error).
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import last, or_empty, ordered_list
-from tallyloom.functions.replies import is_final, reply_calls, reply_text
+from tallyloom.functions.replies import is_final, message, reply_calls, reply_text
 from tallyloom.operators.joins import never_broadcast, salted_lookup
-from tallyloom.operators.tools import Tool, run_tools
+from tallyloom.operators.reuse import stored_rows
+from tallyloom.operators.tools import Tool, run_tools, value_of
+from tallyloom.session import materialize
 from tallyloom.sources.store import StoredTable
 
 OPEN = "open"
@@ -37,6 +40,9 @@ TOOL_ERROR = "tool_error"
 MAX_STEPS_REACHED = "max steps reached"
 REPLY_MISSING = "no reply"
 
+# The longest turn that a model is asked for.
+MAX_REPLY_TOKENS = 1024
+
 
 @dataclass(frozen=True)
 class Agent:
@@ -76,14 +82,18 @@ class RecordedTurns:
         return self.log
 
 
-def take_turns(runs: DataFrame, replies: DataFrame, steps: range) -> DataFrame:
-    """Set the ``turns`` that runs (run_id, max_turns) take at ``steps``, and their ``status``."""
+def take_turns(runs: DataFrame, replies: DataFrame, steps: range, first: Column) -> DataFrame:
+    """Set the ``turns`` that runs (run_id, max_turns) take at ``steps``, and their ``status``.
+
+    Each run goes on at its own ``first`` step, and stays open if that lies beyond ``steps``.
+    """
     final = is_final("stop_reason")
     turn = F.struct(
         "step",
         final.alias("final"),
         reply_text("blocks").alias("text"),
         reply_calls(F.when(~final, F.col("blocks"))).alias("calls"),
+        "blocks",
     )
     offered = (
         replies.where(F.col("step").between(steps[0], steps[-1]))
@@ -92,14 +102,14 @@ def take_turns(runs: DataFrame, replies: DataFrame, steps: range) -> DataFrame:
     )
 
     def in_reach(offer: Column, index: Column) -> Column:
-        return (offer["step"] == steps[0] + index) & (offer["step"] <= F.col("max_turns"))
+        return (offer["step"] == first + index) & (offer["step"] <= F.col("max_turns"))
 
     taken = F.array_size("turns")
     final_at = F.array_position(F.col("turns.final"), True).cast("int")
     status = (
         F.when(final_at > 0, ANSWERED)
-        .when(steps[0] + taken > F.col("max_turns"), EXHAUSTED)
-        .when(taken < len(steps), NO_REPLY)
+        .when(first + taken > F.col("max_turns"), EXHAUSTED)
+        .when(first + taken <= steps[-1], NO_REPLY)
         .otherwise(OPEN)
     )
     until_final = F.slice("turns", 1, F.when(final_at > 0, final_at).otherwise(taken))
@@ -112,7 +122,8 @@ def take_turns(runs: DataFrame, replies: DataFrame, steps: range) -> DataFrame:
 
 def logged_turns(runs: DataFrame, log: DataFrame, max_turns: int) -> DataFrame:
     """Add the ``turns`` that each run takes from a log, and its ``status``, running no tools."""
-    return take_turns(runs.withColumn("max_turns", F.lit(max_turns)), log, range(1, max_turns + 1))
+    limited = runs.withColumn("max_turns", F.lit(max_turns))
+    return take_turns(limited, log, range(1, max_turns + 1), F.lit(1))
 
 
 def logged_calls(runs: DataFrame, log: DataFrame) -> DataFrame:
@@ -133,7 +144,9 @@ def start(agent: Agent, runs: DataFrame) -> DataFrame:
 def advance(agent: Agent, runs: DataFrame, replies: DataFrame, steps: range) -> DataFrame:
     """Make one pass: return the state of open runs after ``steps``."""
     history = {"turns": "_earlier_turns", "results": "_earlier_results"}
-    state = _run_calls(take_turns(runs.withColumnsRenamed(history), replies, steps), agent.tools)
+    first = F.array_size("_earlier_turns") + 1
+    state = take_turns(runs.withColumnsRenamed(history), replies, steps, first)
+    state = _run_calls(state, agent.tools)
     if agent.stop_on_error:
         state = _cut_at_first_error(state)
     extended = {name: F.concat(earlier, name) for name, earlier in history.items()}
@@ -186,51 +199,74 @@ class AgentLoop:
     """Runs an agent, appending the state of the open runs to ``passes`` after every pass.
 
     Each pass starts from the stored result of the one before. That keeps plans short, and lets a
-    new loop on the same table carry on without repeating a turn or a tool call. ``memory``, with
-    rows (run_id, memory), is shown to the model along with the runs.
+    new loop on the same table carry on without repeating a turn or a tool call.
     """
 
     agent: Agent
     model: TurnModel
     passes: StoredTable
-    memory: DataFrame | None = None
 
     def run(self, runs: DataFrame, max_passes: int | None = None) -> DataFrame:
-        """Run those of ``runs`` that are not stored yet; return the state of all that have ended.
+        """Take ``runs`` on from wherever they are stored, and return their state.
 
-        ``max_passes`` interrupts the loop early, leaving runs open for ``resume``.
+        ``max_passes`` interrupts the loop early, leaving runs open for a later call.
         """
         if not self.passes.commits:
-            return self._loop(start(self.agent, runs), 1, max_passes)
-        unseen = runs.join(self.resume(), "run_id", "left_anti")
-        ended = self._loop(start(self.agent, unseen), 1, max_passes)
-        return ended.join(runs, "run_id", "left_semi")
+            return self._loop(start(self.agent, runs), 1, None, max_passes)
+        unfinished = self.restore(runs).where(F.col("status") == OPEN)
+        if step := _next_step(unfinished):
+            self._loop(unfinished, step, None, max_passes)
+        return self.stored(runs)
 
     def resume(self) -> DataFrame:
-        """Finish the stored open runs; return the state of every stored run."""
-        runs, step = self._open_runs()
-        return self._loop(runs, step, None) if step else self._ended_runs()
-
-    def _loop(self, runs: DataFrame, step: int | None, max_passes: int | None) -> DataFrame:
+        """Finish the runs that are stored as open; return the state of every stored run."""
+        unfinished = materialize(self.stored().where(F.col("status") == OPEN))
+        if step := _next_step(unfinished):
+            self._loop(unfinished, step, None, None)
+        return self.stored()
+
+    def restore(self, runs: DataFrame) -> DataFrame:
+        """Return the state that ``runs`` go on from. One that missed a reply is open again."""
+        fresh = start(self.agent, runs)
+        if not self.passes.commits:
+            return fresh
+        known = self.stored(runs).replace(NO_REPLY, OPEN, ["status"])
+        return materialize(known.unionByName(fresh.join(known, "run_id", "left_anti")))
+
+    def finish(self, unfinished: DataFrame, memory: DataFrame) -> DataFrame:
+        """Take open runs to their end, showing the model their ``memory`` (run_id, memory)."""
+        return self._loop(unfinished, _next_step(unfinished) or 1, memory, None)
+
+    def stored(self, runs: DataFrame | None = None) -> DataFrame:
+        """Return the latest stored state of these runs, or of all."""
+        rows = self.passes.read() if runs is None else stored_rows(self.passes, runs, ["run_id"])
+        # At a given number of turns, a run is first open, may then miss a reply, and last ends.
+        progress = F.array_size("turns"), F.col("status") != OPEN, F.col("status") != NO_REPLY
+        latest_first = Window.partitionBy("run_id").orderBy(*map(F.desc, progress))
+        ranked = rows.withColumn("_age", F.row_number().over(latest_first))
+        return ranked.where(F.col("_age") == 1).drop("_age")
+
+    def _loop(
+        self, runs: DataFrame, step: int, memory: DataFrame | None, max_passes: int | None
+    ) -> DataFrame:
+        ended = []
         for _ in count() if max_passes is None else range(max_passes):
             steps = range(step, step + self.model.steps_per_pass)
-            asking = runs.where(F.col("max_turns") >= step)
-            if self.memory is not None:
-                asking = asking.join(self.memory, "run_id", "left")
+            asking = runs.where(F.array_size("turns") < F.least("max_turns", F.lit(steps[-1])))
+            if memory is not None:
+                asking = asking.join(memory, "run_id", "left")
             replies = self.model.replies(self.agent, asking, steps)
-            self.passes.append(advance(self.agent, runs, replies, steps))
-            runs, step = self._open_runs()
-            if not step:
-                break
-        return self._ended_runs()
+            state = self.passes.append(advance(self.agent, runs, replies, steps))
+            ended.append(state.where(F.col("status") != OPEN))
+            runs = state.where(F.col("status") == OPEN)
+            if not (step := _next_step(runs)):
+                return reduce(DataFrame.unionByName, ended)
+        return reduce(DataFrame.unionByName, ended, runs)
 
-    def _open_runs(self) -> tuple[DataFrame, int | None]:
-        """Return the runs that the last pass left open, and their next step if there are any."""
-        runs = self.passes.written(self.passes.commits[-1].number).where(F.col("status") == OPEN)
-        return runs, runs.agg(F.max(F.array_max("turns.step")) + 1).first()[0]
 
-    def _ended_runs(self) -> DataFrame:
-        return self.passes.read().where(F.col("status") != OPEN)
+def _next_step(unfinished: DataFrame) -> int | None:
+    """Return the earliest step that any of these open runs is to take next."""
+    return unfinished.agg(F.min(F.array_size("turns")) + 1).first()[0]
 
 
 def final_text() -> Column:
@@ -249,19 +285,20 @@ def failure() -> Column:
     return F.when(status == NO_REPLY, REPLY_MISSING).when(status == EXHAUSTED, MAX_STEPS_REACHED)
 
 
-def tool_values() -> Column:
-    """List the results of a run's successful tool calls, in order."""
-    return F.filter("results", lambda call: call["error"].isNull())["result"]
+def tool_values(*tools: str) -> Column:
+    """List the results of a run's successful calls of these tools, in order."""
+    succeeded = F.filter("results", lambda call: call["error"].isNull() & call["name"].isin(*tools))
+    return F.transform(succeeded, lambda call: value_of(call["result"], tools))
 
 
-def transcripts(state: DataFrame) -> DataFrame:
+def transcripts(state: DataFrame, tools: Sequence[str]) -> DataFrame:
     """Lay out each run's messages: the prompt, then each turn that calls for tools and its results.
 
     A final turn is the run's answer and adds no message, nor do the results of a turn in which a
     call failed.
     """
 
-    def message(number: Column, role: str, content: Column, ids: Column, values: Column) -> Column:
+    def entry(number: Column, role: str, content: Column, ids: Column, values: Column) -> Column:
         return F.struct(
             number.cast("long").alias("message_no"),
             F.lit(role).alias("role"),
@@ -273,11 +310,35 @@ def transcripts(state: DataFrame) -> DataFrame:
     def exchange(turn: Column) -> Column:
         ids = turn["calls"]["id"]
         calls = F.filter("results", lambda call: call["step"] == turn["step"])
-        request = message(2 * turn["step"] - 1, "assistant", turn["text"], ids, F.array())
-        observation = message(2 * turn["step"], "user", F.lit(None), ids, calls["result"])
+        request = entry(2 * turn["step"] - 1, "assistant", turn["text"], ids, F.array())
+        values = F.transform(calls, lambda call: value_of(call["result"], tools))
+        observation = entry(2 * turn["step"], "user", F.lit(None), ids, values)
         return F.array(request, F.when(F.forall(calls["error"], F.isnull), observation))
 
-    opening = message(F.lit(0), "user", F.col("prompt"), F.array(), F.array())
+    opening = entry(F.lit(0), "user", F.col("prompt"), F.array(), F.array())
     exchanges = F.transform(F.filter("turns", lambda turn: ~turn["final"]), exchange)
     messages = F.concat(F.array(opening), F.array_compact(F.flatten(exchanges)))
     return state.select("run_id", F.inline(messages))
+
+
+def request_messages(tools: Sequence[str]) -> Column:
+    """List the messages (role, content) that ask for the next turn of a run without a final one.
+
+    They are the prompt, then each turn with all its blocks as they came, and its tool results.
+    """
+
+    def block(**fields: Column) -> Column:
+        names = ("type", "text", "id", "name", "input", "result")
+        return F.struct(*(fields.get(name, F.lit(None)).alias(name) for name in names))
+
+    def exchange(turn: Column) -> Column:
+        def observed(call: Column) -> Column:
+            result = value_of(call["result"], tools)
+            return block(type=F.lit("tool_result"), id=call["id"], result=result)
+
+        said = F.transform(or_empty(turn["blocks"]), lambda b: b.withField("result", F.lit(None)))
+        calls = F.filter("results", lambda call: call["step"] == turn["step"])
+        return F.array(message("assistant", said), message("user", F.transform(calls, observed)))
+
+    opening = message("user", F.array(block(type=F.lit("text"), text=F.col("prompt"))))
+    return F.concat(F.array(opening), F.flatten(F.transform("turns", exchange)))

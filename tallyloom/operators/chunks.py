@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import length, ordered_list
 from tallyloom.functions.text import byte_count, line_count, word_count
-from tallyloom.operators.joins import lookup, never_broadcast, salted_lookup
-from tallyloom.operators.ordering import (
-    gather,
-    number_rows,
-    position_blocks,
-    range_blocks,
-    sums_before,
-)
+from tallyloom.operators.joins import few_keys, never_broadcast, salted_lookup
+from tallyloom.operators.ordering import gather, number_rows, range_blocks, sums_before
 from tallyloom.operators.pages import page_of
 from tallyloom.session import materialize
 
@@ -31,6 +25,16 @@ def present_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line").isNotNull())
 
 
+def listed_lines(chunks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Drop the lines of unlisted chunks. Those chunks are usually few, and no text is shuffled."""
+    delivered = lines.select("chunk_id").distinct()
+    unlisted = materialize(delivered.join(chunks, "chunk_id", "left_anti"))
+    few = few_keys(unlisted, ["chunk_id"])
+    if few is None:
+        return salted_lookup(lines, unlisted, ["chunk_id"], "line_no", "left_anti")
+    return lines.join(few, "chunk_id", "left_anti")
+
+
 def line_sizes(lines: DataFrame) -> DataFrame:
     """Measure each line once. Measuring comes first so that numbers are shuffled, not text."""
     return lines.select(
@@ -80,7 +84,7 @@ def chunk_pages(chunks: DataFrame, lines: DataFrame, value: Column | str = "line
     shuffle that also orders the lines and drops their copies.
     """
     numbers = lines.select("chunk_id", page_of("line_no").alias("page_no")).distinct()
-    listed = lookup(numbers, chunks, ["chunk_id"], "inner")
+    listed = salted_lookup(numbers, chunks, ["chunk_id"], "page_no", "inner")
     return never_broadcast(_pages(lines, value)).join(listed, PAGE_KEY)
 
 
@@ -94,18 +98,18 @@ def merge_segments(chunks: DataFrame, lines: DataFrame, segment_lines: int) -> D
 
     Each page learns how many lines precede it, and is cut at the segment borders within it.
     """
-    # The join below implies this filter. Stating it for every use lets them all share one shuffle.
-    pages = _pages(lines, "line").where("chunk_id is not null and page_no is not null")
-    sizes = position_blocks(pages.select(*PAGE_KEY, length("lines").alias("size")), "page_no")
-    listed = lookup(sizes, chunks.select("chunk_id"), ["chunk_id"], "inner")
-    offsets = sums_before(listed, ["chunk_id"], ["page_no"], {"offset": F.col("size")})
+    numbers = present_lines(lines).groupBy("chunk_id", page_of("line_no").alias("page_no"))
+    sizes = numbers.agg(length(F.collect_set("line_no")).alias("size"))
+    listed = salted_lookup(sizes, chunks.select("chunk_id"), ["chunk_id"], "page_no", "inner")
+    blocks = range_blocks(listed, ["chunk_id"], ["page_no"])
+    offsets = sums_before(blocks, ["chunk_id"], ["page_no"], {"offset": F.col("size")})
 
     first, last = F.col("offset"), F.col("offset") + F.col("size") - 1
     touched = F.sequence(F.floor(first / segment_lines), F.floor(last / segment_lines))
     end = ((F.col("segment_no") + 1) * segment_lines - first).cast("int")
     start = F.greatest(end - segment_lines, F.lit(0))
     return (
-        never_broadcast(pages)
+        never_broadcast(_pages(lines, "line"))
         .join(offsets, PAGE_KEY)
         .withColumn("segment_no", F.explode(touched))
         .withColumn("piece", F.slice("lines", start + 1, end - start))

@@ -4,14 +4,15 @@ The model is replaceable: ``RecordedModel`` answers from a log of calls, ``live.
 service, and ``StoredModel`` wraps either so that no prompt is ever answered twice.
 """
 
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.prompts import prompt_hash
-from tallyloom.operators.joins import salted_lookup
-from tallyloom.operators.reuse import reuse
+from tallyloom.operators.joins import narrowed, salted_lookup
+from tallyloom.operators.reuse import Parts, fingerprint, in_parts, reuse
 from tallyloom.operators.row_step import TIMEOUT
 from tallyloom.sources.store import Workspace
 
@@ -22,11 +23,19 @@ CALL_TIMEOUT_MS = 300_000
 PROMPT_KEY = "prompt_sha256"
 USAGE_FIELDS = ["input_tokens", "output_tokens", "latency_ms"]
 USAGE = "struct<input_tokens:int, output_tokens:int, latency_ms:int>"
-STORED_REPLIES = f"prompt_sha256 string, prompt string, reply string, usage {USAGE}"
+STORED_REPLIES = f"""call_key string, model_name string, prompt_sha256 string, prompt string,
+    reply string, usage {USAGE}"""
+
+# Calls are committed this many at a time, or in that many larger parts.
+CALLS_PER_COMMIT = 10_000
+MAX_CALL_COMMITS = 200
+CALL_PARTS = in_parts(PROMPT_KEY, CALLS_PER_COMMIT, MAX_CALL_COMMITS)
 
 
 class PromptModel(Protocol):
-    """A source of replies to single prompts."""
+    """A source of replies to single prompts. Its replies are stored under its ``name``."""
+
+    name: str
 
     def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
         """Answer distinct prompts (prompt_sha256, prompt) with rows (prompt_sha256, reply, usage).
@@ -36,31 +45,49 @@ class PromptModel(Protocol):
         """
 
 
+@dataclass(frozen=True)
 class RecordedModel:
-    """Answers each prompt with the first reply that a log of model calls holds for it."""
+    """Answers each prompt with the first reply that a log of model calls holds for it.
 
-    def __init__(self, calls: DataFrame):
-        usage = F.struct(*USAGE_FIELDS).alias("usage")
-        logged = calls.select(PROMPT_KEY, "call_id", "reply", usage)
-        self._replies = first_replies(logged).drop("call_id")
+    With ``narrow``, the calls for other prompts are dropped before the shuffle. That reads the
+    prompts again, so it suits prompts that are stored, as those from a ``StoredModel`` are.
+    """
+
+    calls: DataFrame
+    name: str = "recorded"
+    narrow: bool = False
 
     def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
-        return self._replies
+        calls = narrowed(self.calls, prompts, [PROMPT_KEY]) if self.narrow else self.calls
+        usage = F.struct(*USAGE_FIELDS).alias("usage")
+        return first_replies(calls.select(PROMPT_KEY, "call_id", "reply", usage)).drop("call_id")
 
 
+@dataclass(frozen=True)
 class StoredModel:
-    """Keeps each prompt with its reply in ``replies/KIND``; asks ``model`` only for new ones."""
+    """Keeps each reply with its prompt and model in ``replies/KIND``; asks only for new ones."""
+
+    model: PromptModel
+    store: Workspace
 
-    def __init__(self, model: PromptModel, store: Workspace):
-        self.model = model
-        self.store = store
+    @property
+    def name(self) -> str:
+        return self.model.name
 
     def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
-        def complete(missing: DataFrame) -> DataFrame:
+        return self.complete(prompts, kind).drop("fresh")
+
+    def complete(self, prompts: DataFrame, kind: str, parts: Parts = CALL_PARTS) -> DataFrame:
+        """Return the ``replies``, with ``fresh`` marking those that were not stored before."""
+
+        def call(missing: DataFrame) -> DataFrame:
             return missing.join(self.model.replies(missing, kind), PROMPT_KEY)
 
+        named = prompts.select(PROMPT_KEY, "prompt", F.lit(self.name).alias("model_name"))
+        wanted = named.withColumn("call_key", fingerprint("model_name", PROMPT_KEY))
         table = self.store.table(f"replies/{kind}", STORED_REPLIES)
-        return reuse(prompts, table, complete, PROMPT_KEY).select(PROMPT_KEY, "reply", "usage")
+        stored = reuse(wanted, table, call, "call_key", parts=parts)
+        return stored.select(PROMPT_KEY, "reply", "usage", "fresh")
 
 
 def ask(

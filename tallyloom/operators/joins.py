@@ -1,7 +1,8 @@
-"""Joins on keys that may be hot."""
+"""Joins on keys that may be hot, and on keys that may be few."""
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,10 @@ SALTS_PER_TASK = 4
 # one part in this many of all rows, and is joined unsalted.
 MAX_HOT_KEYS = 10_000
 
+# Keys are broadcast up to this size, counting each as its text plus the overhead of an entry.
+MAX_BROADCAST_KEY_BYTES = 64 * 2**20
+ENTRY_BYTES = 48
+
 
 class HotKeys:
     """The most frequent keys of ``rows``, and the means to spread them over tasks in a join."""
@@ -78,11 +83,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table, equal_keys, how).drop(*aliases.values())
 
 
+def few_keys(wanted: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Measure the ``keys`` of stored rows; return them for broadcast, or ``None`` if too many."""
+    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + ENTRY_BYTES)).first()[0]
+    return F.broadcast(wanted.select(*keys)) if (size or 0) <= MAX_BROADCAST_KEY_BYTES else None
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later shuffle the rows of ``table`` whose keys the stored rows ``wanted`` lack.
+
+    This pays only if those keys are few, so other rows may remain.
+    """
+    few = None if _will_be_broadcast(table) else few_keys(wanted, keys)
+    return table if few is None else table.join(few, list(keys), "left_semi")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have a join with ``rows`` shuffle, because Spark underrates exploded rows and long lists."""
     return rows.hint("merge")
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    """Ask for Spark's own estimate. No public call gives it, so a table is large if this fails."""
+    try:
+        plan = table._jdf.queryExecution().optimizedPlan()
+        return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    except (AttributeError, Py4JError):
+        return False

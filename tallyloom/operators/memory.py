@@ -1,6 +1,6 @@
 """Conversation memory: what was said before a message, oldest first, as (role, content)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.replies import message
@@ -17,16 +17,20 @@ def count_earlier_messages(messages: DataFrame) -> DataFrame:
     return sums_before(blocks, ["conv_id"], CHAT_ORDER, counted)
 
 
+def exchange_entries() -> Column:
+    """List what a row adds to memory: its ``message`` unless null, its ``answer`` unless empty."""
+    asked = F.when(F.col("message").isNotNull(), message("user", F.col("message")))
+    answered = F.when(F.col("answer") != "", message("assistant", F.col("answer")))
+    return F.array_compact(F.array(asked, answered))
+
+
 def recent_memory(counted: DataFrame, exchanges: int) -> DataFrame:
     """Give each non-null message the ``memory`` of the last ``exchanges`` before it.
 
-    ``counted`` comes from ``count_earlier_messages`` and has each message's ``answer`` added. An
-    exchange is the message and, unless that is null or empty, the answer.
+    ``counted`` comes from ``count_earlier_messages`` and has each message's ``answer`` added.
     """
-    answered = F.when(F.col("answer") != "", message("assistant", F.col("answer")))
-    exchange = F.array_compact(F.array(message("user", F.col("message")), answered))
     rows = counted.where(F.col("message").isNotNull()).select(
-        "run_id", "conv_id", "memory_messages", exchange.alias("exchange")
+        "run_id", "conv_id", "memory_messages", exchange_entries().alias("exchange")
     )
     recent = preceding_values(
         rows, ["conv_id"], "memory_messages", F.col("exchange"), exchanges, "memory"

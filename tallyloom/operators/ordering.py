@@ -43,12 +43,22 @@ def range_blocks(rows: DataFrame, group: Sequence[str], order: Order) -> DataFra
 
 
 def sums_before(
-    blocks: DataFrame, group: Sequence[str], order: Order, amounts: Mapping[str, Column]
+    blocks: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, Column],
+    xor: bool = False,
 ) -> DataFrame:
     """Add, under each name in ``amounts``, the sum of that amount over the group's earlier rows.
 
-    ``order`` must have no ties within a group, and no amount may be null.
+    ``order`` must have no ties within a group, and no amount may be null. With ``xor``, amounts
+    are added bit by bit, without carry.
     """
+
+    def combine(a: Column, b: Column, sign: int) -> Column:
+        return a.bitwiseXOR(b) if xor else a + sign * b
+
+    fold = F.bit_xor if xor else F.sum
     within = Window.partitionBy(*group, BLOCK).orderBy(*order)
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     across = Window.partitionBy(*group).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
@@ -56,15 +66,15 @@ def sums_before(
     # Only blocks after a group's first carry anything over, so ordinary groups drop out here.
     carried = (
         blocks.groupBy(*group, BLOCK)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*group, BLOCK, *(F.sum(name).over(across).alias(carry[name]) for name in amounts))
+        .agg(*(fold(amount).alias(name) for name, amount in amounts.items()))
+        .select(*group, BLOCK, *(fold(name).over(across).alias(carry[name]) for name in amounts))
         .dropna(subset=list(carry.values()))
     )
-    local = {name: F.sum(amount).over(within) - amount for name, amount in amounts.items()}
+    local = {name: combine(fold(own).over(within), own, -1) for name, own in amounts.items()}
     return (
         blocks.withColumns(local)
         .join(carried, [*group, BLOCK], "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(carry[name]) for name in amounts})
+        .withColumns({name: combine(F.col(name), F.zeroifnull(carry[name]), 1) for name in carry})
         .drop(BLOCK, *carry.values())
     )
 

@@ -1,13 +1,15 @@
 """Compute each distinct input once, and serve it from a stored table ever after."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import few_keys
 from tallyloom.operators.ordering import number_rows
 from tallyloom.session import materialize
 from tallyloom.sources.store import StoredTable
@@ -15,9 +17,8 @@ from tallyloom.sources.store import StoredTable
 RETRIES = 2
 HASH_LANES = 4
 
-# Keys are broadcast up to this size, counting each as its text plus the overhead of an entry.
-MAX_BROADCAST_KEY_BYTES = 64 * 2**20
-ENTRY_BYTES = 48
+# Cuts the missing rows into parts that are committed one by one, each given by a condition.
+Parts = Callable[[DataFrame], Iterable[Column]]
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +56,19 @@ def stored_rows(
     if not table.commits:
         return table.read()
     distinct = materialize(wanted.select(*keys).distinct())
-    size = distinct.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + ENTRY_BYTES)).first()[0]
-    few = (size or 0) <= MAX_BROADCAST_KEY_BYTES
-    return table.read(before, only=F.broadcast(distinct) if few else distinct)
+    few = few_keys(distinct, keys)
+    return table.read(before, only=distinct if few is None else few)
+
+
+def in_parts(by: str, rows: int, most: int) -> Parts:
+    """Deal by the column ``by`` to parts of about ``rows`` rows, or to ``most`` larger ones."""
+
+    def conditions(missing: DataFrame) -> list[Column]:
+        count = min(-(-missing.count() // rows), most)
+        part = F.pmod(F.xxhash64(by), F.lit(count)) if count > 1 else F.lit(0)
+        return [part == number for number in range(count)]
+
+    return conditions
 
 
 def reuse(
@@ -66,22 +77,38 @@ def reuse(
     compute: Callable[[DataFrame], DataFrame],
     key: str = "fingerprint",
     retries: int = RETRIES,
+    parts: Parts | None = None,
+    usable: Column | None = None,
 ) -> DataFrame:
     """Add to ``table`` the results that it lacks for ``wanted``, which has one row per ``key``.
 
     ``compute`` turns the missing rows of ``wanted`` into result rows. It leaves out inputs that
-    fail, so that they are tried again next time. If the step as a whole fails, it is repeated up to
-    ``retries`` times; a failed attempt stores nothing.
+    fail, or gives them rows that are not ``usable``, so that they are tried again next time.
+
+    With ``parts``, each is committed before the next begins, so a crash loses only the one under
+    way; results must keep the column that parts go by. A part that fails as a whole is repeated up
+    to ``retries`` times, and a failed attempt stores nothing.
 
     Returns the results for ``wanted``, with ``fresh`` marking those that this call added.
     """
     known = stored_rows(table, wanted, [key]).withColumn("fresh", F.lit(False))
+    if usable is not None:
+        known = known.where(usable)
     if table.commits:
-        wanted = materialize(wanted.join(known.select(key).distinct(), key, "left_anti"))
-        if wanted.isEmpty():
-            return known
-    added = _with_retries(lambda: table.append(compute(wanted)), retries)
-    return known.unionByName(added.withColumn("fresh", F.lit(True)))
+        wanted = wanted.join(known.select(key).distinct(), key, "left_anti")
+        parts = parts or in_parts(key, rows=1, most=1)
+    if parts:
+        wanted = materialize(wanted)
+
+    def commit(part: Column) -> DataFrame:
+        # Stated again on the result, the condition reaches the other tables that ``compute`` joins.
+        return table.append(compute(wanted.where(part)).where(part))
+
+    results = [known]
+    for part in parts(wanted) if parts else [F.lit(True)]:
+        added = _with_retries(partial(commit, part), retries)
+        results.append(added.withColumn("fresh", F.lit(True)))
+    return reduce(DataFrame.unionByName, results)
 
 
 def _with_retries(step: Callable[[], DataFrame], retries: int) -> DataFrame:

@@ -10,10 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import head_size, or_empty
-from tallyloom.operators.joins import SALT, HotKeys, lookup, never_broadcast, salted_lookup
-from tallyloom.operators.ordering import BLOCK, gather, number_rows, range_blocks
+from tallyloom.operators.joins import (
+    SALT,
+    HotKeys,
+    lookup,
+    narrowed,
+    never_broadcast,
+    salted_lookup,
+)
+from tallyloom.operators.ordering import gather, number_rows, range_blocks
 from tallyloom.operators.pages import page_numbers, page_of
-from tallyloom.operators.substrings import ALL_MATCHES, MAX_BROADCAST_BYTES, find_matches
+from tallyloom.operators.substrings import ALL_MATCHES, count_matches, find_matches
 from tallyloom.session import materialize
 
 DEFAULT_MAX_RESULTS = 3
@@ -29,20 +36,22 @@ def with_ask(rows: DataFrame, query: Column, max_results: Column) -> DataFrame:
 
 
 class Corpus:
-    """Documents (doc_id, title, body), lowercased and ordered once for any number of searches."""
+    """Documents (doc_id, title, body) to search. They are scanned where they lie."""
 
-    def __init__(self, documents: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, documents: DataFrame):
         self.documents = documents
-        self.max_broadcast_bytes = max_broadcast_bytes
         lowered = (F.lower(name).alias(name) for name in DOCUMENT_FIELDS)
-        self._blocks = range_blocks(documents.select("doc_id", *lowered), [], ["doc_id"])
-
-    def matches(self, needles: DataFrame) -> DataFrame:
-        """Return the documents that hold each of ``needles``; see ``find_matches``."""
-        found = find_matches(
-            needles, self._blocks, [BLOCK, "doc_id"], DOCUMENT_FIELDS, self.max_broadcast_bytes
+        self._lowered = documents.select("doc_id", *lowered)
+
+    def coverage(self, needles: DataFrame) -> DataFrame:
+        """Give each ``needle`` that occurs its matching_docs, title_docs and first_doc_id."""
+        counts = count_matches(needles, self._lowered, ["doc_id"], DOCUMENT_FIELDS)
+        return counts.select(
+            "needle",
+            F.col("matches").alias("matching_docs"),
+            F.col("first_field_matches").alias("title_docs"),
+            F.col("first.doc_id").alias("first_doc_id"),
         )
-        return found.withColumn("in_title", F.col("field_no") == DOCUMENT_FIELDS.index("title"))
 
     def hits(self, searches: DataFrame) -> DataFrame:
         """Answer the asks among ``searches``: (needle, max_results, searches, hit_no, doc_id).
@@ -50,37 +59,41 @@ class Corpus:
         An ask gets its first ``max_results`` matches; a negative number drops that many from the
         end. ``searches`` counts the rows that share the ask.
         """
-        return self._answer(searches, [])[1].drop("page_no")
+        return self._answer(searches)[1].drop("page_no")
 
     def with_hit_rows(self, searches: DataFrame, asker: str, fields: Sequence[str]) -> DataFrame:
         """Repeat each search for every hit, adding ``hit_no``, ``doc_id`` and these fields.
 
         An ask with many hits is spread over tasks by page, and one with many searches by ``asker``,
-        the column that tells those apart.
+        the column that tells those apart. The fields are attached last.
         """
-        pages, hits = self._answer(searches, fields)
+        pages, hits, found = self._answer(searches)
         hot = HotKeys(searches, ASK)
         pages, hits = hot.replicate(pages.select(*ASK_PAGE)), hot.replicate(hits.drop("searches"))
         paged = lookup(hot.salt(searches, asker), pages, [*ASK, SALT], "inner")
-        return lookup(paged, hits, [*ASK_PAGE, SALT], "inner").drop("page_no", SALT)
+        rows = lookup(paged, hits, [*ASK_PAGE, SALT], "inner").drop("page_no", SALT)
+        return self._with_fields(rows, found, fields, asker)
 
     def with_hit_lists(
         self, searches: DataFrame, asker: str, fields: Sequence[str], name: str = "hits"
     ) -> DataFrame:
         """Add to each search the column ``name``: its hits in order, as (doc_id, fields)."""
-        _, hits = self._answer(searches, fields)
+        _, hits, found = self._answer(searches)
+        hits = self._with_fields(hits, found, fields, "needle")
         lists = gather(hits, ASK, "hit_no", F.struct("doc_id", *fields), name)
         return salted_lookup(searches, lists, ASK, asker).withColumn(name, or_empty(name))
 
-    def _answer(self, searches: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Return a row for each ask and page of hits that it returns, and one for each hit."""
+    def _answer(self, searches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Return a row for each ask and page of its hits, for each hit, and for each match."""
         limit = F.col("max_results")
         answerable = searches.where(F.col("needle").isNotNull() & (limit != 0))
         asks = materialize(answerable.groupBy(*ASK).agg(F.count("*").alias("searches")))
         needles = asks.withColumn("depth", F.when(limit < 0, ALL_MATCHES).otherwise(limit))
-        found = materialize(self.matches(needles).select("needle", BLOCK, "doc_id"))
+        found = find_matches(needles, self._lowered, ["doc_id"], DOCUMENT_FIELDS)
+        found = materialize(found.select("needle", "doc_id"))
 
-        ranked = number_rows(found, ["needle"], ["doc_id"], "hit_no", 1)
+        blocks = range_blocks(found, ["needle"], ["doc_id"])
+        ranked = number_rows(blocks, ["needle"], ["doc_id"], "hit_no", 1)
         ranked = ranked.withColumn("page_no", page_of(F.col("hit_no") - 1))
         pages = (
             asks.join(found.groupBy("needle").count(), "needle")
@@ -92,27 +105,27 @@ class Corpus:
             .where(F.col("hit_no") <= F.col("returned"))
             .select(*ASK_PAGE, "searches", "hit_no", "doc_id")
         )
-        if fields:
-            hits = lookup(hits, self.documents.select("doc_id", *fields), ["doc_id"])
-        return pages, hits
+        return pages, hits, found
+
+    def _with_fields(
+        self, hits: DataFrame, found: DataFrame, fields: Sequence[str], spread_by: str
+    ) -> DataFrame:
+        if not fields:
+            return hits
+        documents = narrowed(self.documents.select("doc_id", *fields), found, ["doc_id"])
+        return salted_lookup(hits, documents, ["doc_id"], spread_by)
 
 
 def first_places(
-    needles: DataFrame,
-    texts: DataFrame,
-    key: Sequence[str],
-    field: str,
-    count: int,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    needles: DataFrame, texts: DataFrame, key: Sequence[str], field: str, count: int
 ) -> DataFrame:
     """Return the first ``count`` rows by key that hold each needle, with ``needle`` and ``hit_no``.
 
-    Spark applies a fixed limit on a rank in every task before the shuffle, so this needs neither
+    Copies of a row count once. Every task reports only its own first few, so this needs neither
     blocks nor ordered texts.
     """
     wanted = materialize(needles.withColumn("depth", F.lit(count)))
-    lowered = texts.withColumn("_lowered", F.lower(field))
-    found = find_matches(wanted, lowered, key, ["_lowered"], max_broadcast_bytes)
-    hit_no = F.row_number().over(Window.partitionBy("needle").orderBy(*key))
+    found = find_matches(wanted, texts.withColumn("_lowered", F.lower(field)), key, ["_lowered"])
+    hit_no = F.dense_rank().over(Window.partitionBy("needle").orderBy(*key))
     first = found.withColumn("hit_no", hit_no).where(F.col("hit_no") <= count)
-    return first.select("needle", F.col("hit_no").cast("long"), *texts.columns)
+    return first.select("needle", F.col("hit_no").cast("long"), *texts.columns).distinct()

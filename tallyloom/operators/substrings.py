@@ -1,53 +1,186 @@
 """Find which of many needles occur in which of many texts, without trying every pair.
 
-As many needles as may be broadcast, the shortest first, are matched in one scan that shuffles no
-text. Short needles have by far the most matches, and the scan can leave out those not needed. Any
-others meet the texts in an equi-join. Both ways are exact.
+Texts are scanned where they lie, and offer those of their substrings that pass a ``NeedleFilter``.
+An equi-join of the substrings themselves with the needles then drops the few that are none. So the
+rows shuffled are close to the matches wanted, however many needles there are and however alike.
 """
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyloom.operators.substring_join import anchor_length, join_with_needles
-from tallyloom.operators.substring_scan import scan_for_needles
-
-# An automaton takes about 50 bytes for each byte of its needles, in every Python worker.
-MAX_BROADCAST_BYTES = 4_000_000
+from tallyloom.operators.joins import lookup
+from tallyloom.operators.needle_filter import LONG, STEP, NeedleFilter, lay_out
+from tallyloom.session import materialize
 
 ALL_MATCHES = 2**62
+SCAN_ROWS = 2000
+
+# A filter has 32 words for each entry, up to 2**24 words or 128 MiB. Needles that would crowd it
+# beyond four entries to a word, from about ten million needles on, are dealt to several scans.
+WORDS_PER_ENTRY = 32
+MAX_FILTER_BITS = 24
+MAX_FILTER_ENTRIES = 4 << MAX_FILTER_BITS
+
+# Greater depths are rounded up to powers of two, which leaves few different ones.
+EXACT_DEPTH = 8
+MAX_COUNTED_NEEDLES = 1_000_000
+
+
+class _Offers(NamedTuple):
+    """What some ``rows`` offer: for each substring, a run of its matches from ``first`` on."""
+
+    rows: pa.RecordBatch
+    needles: list[str]
+    depth: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    row: np.ndarray
+    field_no: np.ndarray
 
 
 def find_matches(
-    needles: DataFrame,
-    texts: DataFrame,
-    key: Sequence[str],
-    fields: Sequence[str],
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    needles: DataFrame, texts: DataFrame, key: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
     """Return each row of ``texts`` once for every ``needle`` that one of its ``fields`` holds.
 
     The fields give way to ``field_no``, the position of the first that holds the needle. Matching
-    is literal, and a null field holds nothing. ``key`` must identify a row of ``texts``.
+    is literal, and a null field holds nothing. ``key`` must identify a row of ``texts`` and hold no
+    nulls; copies of a row count once within a task.
 
     ``needles`` has rows (needle, depth) without nulls, and is read more than once. A needle's
-    greatest depth says how many of its matches, the first by ``key``, the caller needs; later ones
-    may or may not be returned.
+    greatest depth says how many of its matches, the first by ``key``, the caller needs. Every task
+    stops reporting it at about that many.
     """
-    needles = needles.groupBy("needle").agg(F.max("depth").alias("depth"))
-    length = anchor_length("needle")
-    sizes = dict(sorted(needles.groupBy(length).agg(F.sum(F.octet_length("needle") + 1)).collect()))
-    beyond = {
-        needle_length: size
-        for (needle_length, size), so_far in zip(sizes.items(), accumulate(sizes.values()))
-        if so_far > max_broadcast_bytes
-    }
-    scanned_bytes = sum(sizes.values()) - sum(beyond.values())
-    if not beyond:
-        return scan_for_needles(needles, scanned_bytes, texts, key, fields)
-
-    short = length < min(beyond)
-    scanned = scan_for_needles(needles.where(short), scanned_bytes, texts, key, fields)
-    return scanned.unionByName(join_with_needles(needles.where(~short), beyond, texts, key, fields))
+
+    def first_matches(batches: Iterator[_Offers]) -> Iterator[pa.RecordBatch]:
+        reported = {}
+        for offers in batches:
+            if len(reported) > MAX_COUNTED_NEEDLES:
+                reported.clear()
+            before = np.array([reported.get(needle, 0) for needle in offers.needles], np.int64)
+            taken = np.minimum(offers.count, offers.depth - before)
+            reported.update(zip(offers.needles, (before + taken).tolist()))
+            needle = np.repeat(np.arange(len(taken)), taken)
+            at = np.arange(len(needle)) + (offers.first + taken - taken.cumsum())[needle]
+            yield (
+                offers.rows.take(offers.row[at])
+                .append_column("needle", pa.array(offers.needles, pa.string()).take(needle))
+                .append_column("field_no", pa.array(offers.field_no[at], pa.int32()))
+            )
+
+    return _search(needles, texts, key, fields, first_matches, "field_no int")
+
+
+def count_matches(
+    needles: DataFrame, texts: DataFrame, key: Sequence[str], fields: Sequence[str]
+) -> DataFrame:
+    """Count the rows that hold each ``needle``: (needle, matches, first_field_matches, first).
+
+    ``first`` is the least ``key`` among them. Matches are counted as they are found, never listed.
+    """
+
+    def tally(batches: Iterator[_Offers]) -> Iterator[pa.RecordBatch]:
+        for offers in batches:
+            so_far = np.append(0, np.cumsum(offers.field_no == 0))
+            in_first_field = so_far[offers.first + offers.count] - so_far[offers.first]
+            yield (
+                offers.rows.take(offers.row[offers.first])
+                .append_column("needle", pa.array(offers.needles, pa.string()))
+                .append_column("matches", pa.array(offers.count))
+                .append_column("first_field_matches", pa.array(in_first_field))
+            )
+
+    counts = ["matches", "first_field_matches"]
+    every = needles.withColumn("depth", F.lit(ALL_MATCHES))
+    return (
+        _search(every, texts, key, fields, tally, ", ".join(f"{name} long" for name in counts))
+        .groupBy("needle")
+        .agg(*(F.sum(name).alias(name) for name in counts), F.min(F.struct(*key)).alias("first"))
+    )
+
+
+def _search(
+    needles: DataFrame,
+    texts: DataFrame,
+    key: Sequence[str],
+    fields: Sequence[str],
+    report: Callable[[Iterator[_Offers]], Iterator[pa.RecordBatch]],
+    added: str,
+) -> DataFrame:
+    """Have each task ``report`` on its offers, and keep the rows whose ``needle`` is one."""
+    depth = F.least(F.max("depth"), F.lit(ALL_MATCHES))
+    rounded = F.when(depth <= EXACT_DEPTH, depth).otherwise(F.pow(2, F.ceil(F.log2(depth))))
+    needles = needles.groupBy("needle").agg(rounded.cast("long").alias("depth"))
+    size = F.octet_length("needle")
+    entries, lengths, depths = needles.agg(
+        F.coalesce(F.sum(F.floor(size / STEP) + 2), F.lit(1)),
+        F.collect_set(F.least(size, F.lit(LONG))),
+        F.collect_set("depth"),
+    ).first()
+    scans = -(-entries // MAX_FILTER_ENTRIES)
+    bits = min((WORDS_PER_ENTRY * entries // scans).bit_length(), MAX_FILTER_BITS)
+    others = texts.drop(*fields).schema
+    schema = StructType([*others, *StructType.fromDDL(f"needle string, {added}")])
+
+    def scan(number: int) -> DataFrame:
+        own = needles.where(F.pmod(F.xxhash64("needle"), F.lit(scans)) == number)
+        bloom = NeedleFilter.build(own, bits, lengths, depths)
+        found = texts.sortWithinPartitions(*key).mapInArrow(
+            lambda batches: report(_offers(rows, fields, bloom) for rows in _slices(batches, key)),
+            schema,
+        )
+        if number < scans - 1:
+            found = materialize(found)
+            bloom.words.destroy()
+        return found
+
+    reported = reduce(DataFrame.union, map(scan, range(scans)))
+    return lookup(reported, needles, ["needle"], "left_semi")
+
+
+def _slices(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches into short ones, leaving out the rows that repeat the key before."""
+    last = None
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in key])
+        fresh = np.append(keys[0].tolist() != last, (keys[1:] != keys[:-1]).any(axis=1))
+        last, batch = keys[-1].tolist(), batch.filter(fresh)
+        yield from (batch.slice(first, SCAN_ROWS) for first in range(0, len(batch), SCAN_ROWS))
+
+
+def _offers(rows: pa.RecordBatch, fields: Sequence[str], bloom: NeedleFilter) -> _Offers:
+    cells = pa.concat_arrays([rows[field] for field in fields])
+    data, ends = lay_out(cells)
+    cell, hashes, start, size = bloom.offers(data, ends)
+    field_no, row = np.divmod(cell, len(rows))
+
+    # By substring, then by row, with only the first field of each row.
+    pair = np.unique(hashes, return_inverse=True)[1] * len(rows) + row
+    order = np.argsort(pair * len(fields) + field_no)
+    order = order[cells.is_valid().to_numpy(zero_copy_only=False)[cell[order]]]
+    order = order[np.diff(pair[order], prepend=-1) != 0]
+    first = np.flatnonzero(np.diff(pair[order] // len(rows), prepend=-1))
+    count, depth = np.diff(first, append=len(order)), bloom.depth_of(hashes[order[first]])
+    first, count, depth = first[depth > 0], count[depth > 0], depth[depth > 0]
+
+    spans = zip(start[order[first]].tolist(), size[order[first]].tolist())
+    needles = [_decoded(data[at : at + length]) for at, length in spans]
+    whole = np.array([needle is not None for needle in needles], bool)
+    needles = [needle for needle in needles if needle is not None]
+    runs = depth[whole], first[whole], count[whole]
+    return _Offers(rows.drop_columns(fields), needles, *runs, row[order], field_no[order])
+
+
+def _decoded(data: bytes) -> str | None:
+    """Return the text of some bytes, or ``None`` if they begin or end amid a character."""
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return None

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import word_count
 from tallyloom.operators.chunks import LINE_KEY, present_lines
 from tallyloom.operators.joins import SALT, HotKeys, lookup, never_broadcast, salted_lookup
-from tallyloom.operators.ordering import position_blocks, range_blocks
-from tallyloom.operators.reuse import fingerprint, list_fingerprints, reuse, stored_rows
+from tallyloom.operators.ordering import range_blocks
+from tallyloom.operators.reuse import fingerprint, in_parts, list_fingerprints, reuse, stored_rows
 from tallyloom.operators.summaries import summarize
 from tallyloom.session import materialize
 from tallyloom.sources.archive import archive_pages, describe_chunks
@@ -17,6 +17,11 @@ from tallyloom.sources.store import Workspace
 
 DIGEST_BYTES = 16
 
+# New chunks and batches are committed this many at a time. Every part scans the lines, so there are
+# only few.
+ROWS_PER_COMMIT = 5_000_000
+MAX_COMMITS = 8
+
 CHUNK_PAGES = "fingerprint string, page_no bigint, lines array<string>, words bigint"
 SUMMARIES = """archive_id string, computed_by bigint, chunks bigint, lines bigint, words bigint,
     first_line string, archive string"""
@@ -32,7 +37,8 @@ def fingerprint_chunks(chunks: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are reduced to digests before any shuffle. The result is checkpointed.
     """
     digest = F.substring(F.unhex(F.sha2("line", 256)), 1, DIGEST_BYTES).alias("digest")
-    blocks = position_blocks(present_lines(lines).select(*LINE_KEY, digest).distinct(), "line_no")
+    digests = present_lines(lines).select(*LINE_KEY, digest).distinct()
+    blocks = range_blocks(digests, ["chunk_id"], ["line_no"])
     inputs = list_fingerprints(blocks, ["chunk_id"], "line_no", "digest")
     return materialize(
         chunks.join(inputs, "chunk_id", "left")
@@ -66,9 +72,10 @@ class TextStore:
 
         def process(missing: DataFrame) -> DataFrame:
             words = word_count(F.array_join("lines", "\n")).alias("words")
-            return pages_of(missing).select("fingerprint", "page_no", "lines", words)
+            return pages_of(missing).select("fingerprint", "chunk_id", "page_no", "lines", words)
 
-        return reuse(wanted, self.pages, process)
+        parts = in_parts("chunk_id", ROWS_PER_COMMIT, MAX_COMMITS)
+        return reuse(wanted, self.pages, process, parts=parts)
 
     def stored_pages(self, chunks: DataFrame) -> DataFrame:
         """Serve processed chunks from the store; a ``PageSource``.
@@ -101,13 +108,14 @@ class TextStore:
             archive = table.replace(archive_pages(pages_of(members)))
             return (
                 summarize(describe_chunks(members, archive), ["archive_id", "batch_id"])
-                .withColumnRenamed("batch_id", "computed_by")
+                .withColumn("computed_by", F.col("batch_id"))
                 .withColumn("archive", F.lit(table.path))
                 .drop("failed_chunks")
             )
 
         wanted = batches.groupBy("archive_id").agg(F.min("batch_id").alias("batch_id"))
-        summaries = reuse(wanted, self.summaries, merge, "archive_id")
+        parts = in_parts("batch_id", ROWS_PER_COMMIT, MAX_COMMITS)
+        summaries = reuse(wanted, self.summaries, merge, "archive_id", parts=parts)
         computed_now = F.col("fresh") & (F.col("computed_by") == F.col("batch_id"))
         served = salted_lookup(batches, summaries, ["archive_id"], "batch_id")
         return served.withColumn("reused", ~computed_now)

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.strict_json import (
-    INTEGER,
+    LIMIT,
     NUMBER,
     STRING,
     Argument,
     Kind,
     Signature,
+    json_schema,
     parse_arguments,
 )
 from tallyloom.operators.search import ASK, Corpus, with_ask
@@ -24,7 +25,7 @@ BAD_ARGUMENTS = "bad arguments"
 SEARCH_DOCS = "search_docs"
 SEARCH_SIGNATURE = {
     "query": Argument(STRING),
-    "max_results": Argument(INTEGER, required=False, nullable=True),
+    "max_results": Argument(LIMIT, required=False, nullable=True),
 }
 
 
@@ -33,7 +34,8 @@ class Tool:
     """A tool's description for the model, and its work.
 
     ``run(calls, arguments, output)`` adds the column ``output`` to ``calls``. ``arguments`` is a
-    struct as per the signature, and null in rows that are not well-formed calls of this tool.
+    struct as per the signature, and null in rows that are not well-formed calls of this tool. It
+    may set ``error`` for those of its calls that fail.
     """
 
     name: str
@@ -41,6 +43,12 @@ class Tool:
     signature: Signature
     run: Callable[[DataFrame, Column, str], DataFrame]
 
+    @property
+    def schema(self) -> dict:
+        """What a model is told about the tool."""
+        arguments = json_schema(self.signature)
+        return {"name": self.name, "description": self.description, "input_schema": arguments}
+
 
 def column_tool(**kinds: Kind) -> Callable[[Callable[..., Column]], Tool]:
     """Make a tool of a function on columns, taking its name and docstring as the tool's."""
@@ -98,11 +106,16 @@ def check_calls(calls: DataFrame, signatures: Mapping[str, Signature]) -> DataFr
 def run_tools(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     """Check and run calls (run_id, name, input), adding each one's ``result`` or ``error``.
 
-    The tools must have the same result type.
+    ``result`` has a field for each tool, of that tool's own type, and null for calls of others.
     """
     rows, results = check_calls(calls, {tool.name: tool.signature for tool in tools}), []
     for number, tool in enumerate(tools):
         arguments, output = F.col("arguments")[tool.name], f"_result_{number}"
         rows = tool.run(rows, arguments, output)
-        results.append(F.when(arguments.isNotNull(), F.col(output)))
-    return rows.select(*calls.columns, F.coalesce(*results).alias("result"), "error")
+        results.append(F.when(arguments.isNotNull(), F.col(output)).alias(tool.name))
+    return rows.select(*calls.columns, F.struct(*results).alias("result"), "error")
+
+
+def value_of(result: Column, names: Sequence[str]) -> Column:
+    """Return the value in the ``result`` of a call of any of these tools, which agree in type."""
+    return F.coalesce(*(result[name] for name in names))

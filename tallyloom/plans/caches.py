@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import word_count
-from tallyloom.operators.chunks import chunk_pages, uppercased_pages
+from tallyloom.operators.cached_step import apply_cached
+from tallyloom.operators.chunks import LINE_KEY, chunk_pages, uppercased_pages
 from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.reuse import reuse
+from tallyloom.operators.row_step import RowStep
 from tallyloom.operators.text_store import TextStore, fingerprint_batches, fingerprint_chunks
 from tallyloom.session import materialize
 from tallyloom.sources.store import Workspace
@@ -108,6 +110,39 @@ def daily_cache_refresh(
     return _count_by_day(chunks, origins.read())
 
 
+def uppercase_line(line: str) -> str:
+    """Uppercase a line, which must not be empty."""
+    if not line:
+        raise ValueError("empty line")
+    return line.upper()
+
+
+UPPERCASE = RowStep(uppercase_line, "string", timeout=300)
+
+
+def cached_function_job(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    step: RowStep = UPPERCASE,
+    early_until: date | None = date(2025, 3, 16),
+) -> DataFrame:
+    """Run a function on the lines of the early chunks and then on all, reusing its results.
+
+    Returns the second execution, in which a line is a 'hit' if the first stored a result for the
+    same text and code version. The early chunks are those submitted up to the day ``early_until``.
+    """
+    store, chunks = Workspace(spark, store_dir), read_table(spark, data_dir, "chunks")
+    delivered = read_table(spark, data_dir, "chunk_lines").select(*LINE_KEY, "line").distinct()
+    lines = materialize(salted_lookup(delivered, chunks, ["chunk_id"], "line_no", "inner"))
+
+    def execute(rows: DataFrame) -> DataFrame:
+        return apply_cached(rows, step, ["line"], F.col("code_version"), store, F.hash(*LINE_KEY))
+
+    execute(submitted_between(lines, None, early_until))
+    return execute(lines).select(*LINE_KEY, "outcome", "result", "error", "attempts")
+
+
 def _mark_new_inputs(misses: DataFrame, origins: DataFrame) -> DataFrame:
     """Set ``new_input`` on the first miss of each input that no stored result has."""
     known = origins.select("input_fingerprint", F.lit(True).alias("known")).distinct()

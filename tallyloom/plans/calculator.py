@@ -1,11 +1,12 @@
 """The calculator agent, which must do all arithmetic through its tools.
 
 The model is replaceable, and defaults to the log in ``agent_replies``. Jobs write the state of
-every run, with its turns and tool results, to ``passes``; a run that is stored there is not run
-again.
+every run, with its turns and tool results, to ``passes``. A rerun repeats nothing that is stored
+there, and takes up the runs that missed a reply.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from tallyloom.functions.arrays import last, length
 from tallyloom.functions.scores import is_finite
 from tallyloom.operators.agent import (
     ANSWERED,
+    MAX_REPLY_TOKENS,
+    NO_REPLY,
+    OPEN,
     Agent,
     AgentLoop,
     RecordedTurns,
@@ -24,10 +28,12 @@ from tallyloom.operators.agent import (
     final_text,
     logged_calls,
     replay,
+    request_messages,
     tool_values,
     transcripts,
 )
-from tallyloom.operators.tools import Tool, add, multiply, run_tools
+from tallyloom.operators.function_tools import as_tool
+from tallyloom.operators.tools import Tool, add, multiply, run_tools, value_of
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
 
@@ -35,6 +41,7 @@ from tallyloom.sources.tables import read_table
 INSTRUCTIONS = "You are a calculator. Use the tools; never do mental math."
 
 TOOLS = (add, multiply)
+ARITHMETIC = [tool.name for tool in TOOLS]
 STRICT_CALCULATOR = Agent(INSTRUCTIONS, TOOLS, max_turns=5, stop_on_error=True)
 PACKAGED_CALCULATOR = Agent(INSTRUCTIONS, TOOLS, max_turns=6)
 
@@ -65,8 +72,8 @@ def calculator_agent_job(
         "status",
         answer().alias("answer"),
         length("turns").alias("turns"),
-        length(tool_values()).alias("tool_calls"),
-        last(tool_values()).alias("last_result"),
+        length(tool_values(*ARITHMETIC)).alias("tool_calls"),
+        last(tool_values(*ARITHMETIC)).alias("last_result"),
     )
 
 
@@ -77,7 +84,34 @@ def agent_transcripts(
     model: TurnModel | None = None,
 ) -> DataFrame:
     """List the messages of every run of the strict loop: question, turns and tool results."""
-    return transcripts(_run_strictly(spark, data_dir, output_dir, model))
+    return transcripts(_run_strictly(spark, data_dir, output_dir, model), ARITHMETIC)
+
+
+def agent_pending_turns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the next request of every run that waits for a turn, and list its blocks.
+
+    ``request_batch`` gets one JSON line per run, with the instructions, the tools and all messages
+    so far. The model's earlier turns are sent back whole.
+    """
+    waiting = _run_strictly(spark, data_dir, None, None).where(F.col("status") == NO_REPLY)
+    requests = waiting.select(
+        "run_id",
+        (length("turns") + 1).alias("next_step"),
+        F.lit(INSTRUCTIONS).alias("system"),
+        F.parse_json(F.lit(json.dumps([tool.schema for tool in TOOLS]))).alias("tools"),
+        F.lit(MAX_REPLY_TOKENS).alias("max_tokens"),
+        request_messages(ARITHMETIC).alias("messages"),
+    )
+    numbers = (F.col(name).cast("long") for name in ("message_no", "block_no"))
+    return (
+        Workspace(spark, output_dir)
+        .publish("request_batch", requests, "json")
+        .select("run_id", "next_step", F.posexplode("messages").alias("message_no", "message"))
+        .select("*", F.posexplode("message.content").alias("block_no", "block"))
+        .select("run_id", *numbers, "next_step", "message.role", "block.*")
+    )
 
 
 def calculator_packaged_agent_job(
@@ -85,13 +119,14 @@ def calculator_packaged_agent_job(
     data_dir: str,
     output_dir: str | None = None,
     model: TurnModel | None = None,
-    tools: Sequence[Tool] = TOOLS,
+    tools: Sequence[Tool | Callable] = TOOLS,
 ) -> DataFrame:
     """Run the packaged agent on every question: six turns, with failed tool calls fed back.
 
-    ``answer`` is the model's summary, or the error if the summary is empty.
+    ``answer`` is the model's summary, or the error if the summary is empty. ``tools`` may be plain
+    functions, and may differ in their result types.
     """
-    agent = replace(PACKAGED_CALCULATOR, tools=tools)
+    agent = replace(PACKAGED_CALCULATOR, tools=[as_tool(tool) for tool in tools])
     model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
     loop = AgentLoop(agent, model, Workspace(spark, output_dir).table("passes"))
     summary, error = F.coalesce(final_text(), F.lit("")), F.coalesce(failure(), F.lit(""))
@@ -117,19 +152,22 @@ def agent_loop_resume(
     output = Workspace(spark, output_dir)
     model = RecordedTurns(read_table(spark, data_dir, "agent_replies"), steps_per_pass=1)
     runs = calculator_runs(spark, data_dir).drop("max_turns")
-    AgentLoop(PACKAGED_CALCULATOR, model, output.table("passes")).run(runs, max_passes=stop_after)
+    loop = AgentLoop(PACKAGED_CALCULATOR, model, output.table("passes"))
+    at_stop = loop.run(runs, max_passes=stop_after).select(
+        "run_id",
+        (F.col("status") == OPEN).alias("open_at_stop"),
+        length("turns").alias("turns_before"),
+    )
 
     state = AgentLoop(PACKAGED_CALCULATOR, model, output.table("passes")).resume()
-    turns_before = F.least(length("turns"), F.lit(stop_after))
-    went_on = ~F.get("turns", stop_after - 1)["final"] & (F.col("max_turns") > stop_after)
-    return state.select(
+    return state.join(at_stop, "run_id").select(
         "run_id",
-        F.coalesce(went_on, F.lit(False)).alias("open_at_stop"),
-        turns_before.alias("turns_before"),
-        (length("turns") - turns_before).alias("turns_after"),
+        "open_at_stop",
+        "turns_before",
+        (length("turns") - F.col("turns_before")).alias("turns_after"),
         "status",
         answer().alias("answer"),
-        tool_values().alias("results"),
+        tool_values(*ARITHMETIC).alias("results"),
     )
 
 
@@ -138,6 +176,7 @@ def tool_call_results(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "agent_replies")
     calls = logged_calls(calculator_runs(spark, data_dir), log)
     results = run_tools(calls, TOOLS).drop("input")
+    results = results.withColumn("result", value_of(F.col("result"), ARITHMETIC))
     return results.withColumnsRenamed({"id": "tool_use_id", "name": "tool"})
 
 
@@ -160,7 +199,7 @@ def calculator_grounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         state.where(F.col("status") == ANSWERED)
         .select(
             "run_id",
-            last(tool_values()).alias("last_result"),
+            last(tool_values(*ARITHMETIC)).alias("last_result"),
             last(numbers).cast("double").alias("stated"),
         )
         .withColumn("verdict", verdict)

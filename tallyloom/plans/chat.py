@@ -20,6 +20,7 @@ from tallyloom.operators.agent import (
     logged_turns,
     tool_values,
 )
+from tallyloom.operators.dialogue import EXCHANGES, converse, describe_memory, exchanges_of
 from tallyloom.operators.memory import (
     count_earlier_messages,
     full_memory,
@@ -56,13 +57,6 @@ def chat_runs(messages: DataFrame) -> DataFrame:
     return messages.withColumn("max_turns", no_turns).withColumnRenamed("message", "prompt")
 
 
-def chat_memory(counted: DataFrame, results: DataFrame) -> DataFrame:
-    """Build what the model is to remember from counted messages and the results known so far."""
-    answers = results.select("run_id", F.col("summary").alias("answer"))
-    memory = recent_memory(counted.join(answers, "run_id", "left"), REMEMBERED_EXCHANGES)
-    return materialize(memory.select("run_id", "memory"))
-
-
 def chat_outcomes(state: DataFrame) -> DataFrame:
     """Add each ended run's ``summary``, ``error``, ``attempts`` and ``doc_ids``; none is null."""
     error = F.when(F.col("prompt").isNull(), NULL_INPUT).otherwise(failure())
@@ -71,7 +65,7 @@ def chat_outcomes(state: DataFrame) -> DataFrame:
             "summary": F.coalesce(final_text(), F.lit("")),
             "error": F.coalesce(error, F.lit("")),
             "attempts": length("turns"),
-            "doc_ids": F.flatten(tool_values())["doc_id"],
+            "doc_ids": F.flatten(tool_values(SEARCH_DOCS))["doc_id"],
         }
     )
 
@@ -85,9 +79,9 @@ def docs_chat_job(
 ) -> DataFrame:
     """Answer every chat message in a tool loop of up to eight turns that searches the corpus.
 
-    Messages are answered side by side. So the memory that the model is shown has the conversation's
-    last ten messages, but only the answers that earlier executions stored. A model that reads its
-    search results needs ``hit_fields``, such as title and body.
+    A model that reads memory answers each conversation in order, and is shown all earlier messages
+    and its own answers. One that reads its search results needs ``hit_fields``, such as title and
+    body. A rerun keeps the answers given, and takes up the runs that missed a reply.
 
     Writes ``passes``, with every turn and search result, and ``chat_results``.
     """
@@ -96,10 +90,10 @@ def docs_chat_job(
     model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
     agent = docs_assistant(read_table(spark, data_dir, "help_docs"), hit_fields)
 
-    messages = count_earlier_messages(_messages(spark, data_dir))
-    memory = chat_memory(messages, results.read()) if model.reads_memory else None
-    loop = AgentLoop(agent, model, output.table("passes"), memory)
-    outcomes = chat_outcomes(loop.run(chat_runs(messages))).select(
+    messages = _messages(spark, data_dir)
+    state = converse(AgentLoop(agent, model, output.table("passes")), chat_runs(messages))
+    counts = count_earlier_messages(messages).select("run_id", "memory_messages")
+    outcomes = chat_outcomes(state.join(counts, "run_id")).select(
         "run_id",
         "conv_id",
         "summary",
@@ -113,6 +107,40 @@ def docs_chat_job(
     return results.upsert(outcomes)
 
 
+def continue_dialogues(
+    messages: DataFrame, agent: Agent, model: TurnModel, output: Workspace
+) -> DataFrame:
+    """Answer distinct messages (run_id, conv_id, sent_at, message) within the stored conversations.
+
+    Adds them to ``exchanges``, whose order is (sent_at, run_id), and returns that whole table.
+    """
+    stored = output.table("exchanges", EXCHANGES, keys=["run_id"])
+    touched = stored.read(only=messages.select("conv_id").distinct())
+    loop = AgentLoop(agent, model, output.table("passes"))
+    state = converse(loop, chat_runs(messages), touched.join(messages, "run_id", "left_anti"))
+    stored.upsert(exchanges_of(state))
+    return stored.read()
+
+
+def chat_dialogue_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: TurnModel | None = None,
+    hit_fields: Sequence[str] = (),
+) -> DataFrame:
+    """Answer every conversation in order, and give each message's memory by size and checksum.
+
+    A later execution on the same ``output_dir`` continues the conversations stored there.
+    """
+    model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
+    agent = docs_assistant(read_table(spark, data_dir, "help_docs"), hit_fields)
+    output = Workspace(spark, output_dir)
+    exchanges = continue_dialogues(said_messages(spark, data_dir), agent, model, output)
+    memory = ["memory_entries", "memory_answers", "memory_bytes", "memory_checksum"]
+    return describe_memory(exchanges).select("run_id", "conv_id", "answer", *memory)
+
+
 def chat_citation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each answer names the title of a document that the run's searches returned."""
     calls = (

@@ -1,6 +1,7 @@
 """The model jobs against a live service; see ``operators.live`` for the client that one needs.
 
-Each also writes ``calls``: the outcome and number of attempts of every call it made.
+Each also writes ``calls``: the outcome and number of attempts of every call it made. A call that
+is logged there as a success is never made again.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,7 +2,7 @@
 
 The model is replaceable, and defaults to the log in ``model_calls``. Jobs with a ``store_dir`` keep
 every prompt with its reply under ``replies`` there, and never ask for a stored reply again. Replies
-are found by the prompt alone, so give each model its own store.
+are kept by model, so a model with another name is asked afresh.
 """
 
 from datetime import date
@@ -52,6 +52,12 @@ def recorded_model(spark: SparkSession, data_dir: str) -> RecordedModel:
     return RecordedModel(read_table(spark, data_dir, "model_calls"))
 
 
+def stored_model(data_dir: str, model: PromptModel | None, store: Workspace) -> StoredModel:
+    """Return ``model``, or else the one that answers from the call log, with stored replies."""
+    model = model or RecordedModel(read_table(store.spark, data_dir, "model_calls"), narrow=True)
+    return StoredModel(model, store)
+
+
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the research runs."""
     return research_runs(read_table(spark, data_dir, "agent_requests"))
@@ -92,7 +98,7 @@ def topic_brief_job(
     model: PromptModel | None = None,
 ) -> DataFrame:
     """Answer every brief's topic with one model call; equal topics share the call."""
-    stored = StoredModel(model or recorded_model(spark, data_dir), Workspace(spark, store_dir))
+    stored = stored_model(data_dir, model, Workspace(spark, store_dir))
     return brief(read_table(spark, data_dir, "agent_requests"), stored)
 
 
@@ -112,7 +118,7 @@ def research_job(
     finished are read back instead.
     """
     output = Workspace(spark, output_dir)
-    stored = StoredModel(model or recorded_model(spark, data_dir), output.store(store_dir))
+    stored = stored_model(data_dir, model, output.store(store_dir))
     results = research_durably(read_runs(spark, data_dir), stored, DurableSteps(output, resume))
     publish_reports(answered(results).select("run_id", *_report(escape_html)), "run_id", output)
     return results.select(
@@ -155,7 +161,7 @@ def topic_findings(
     model: PromptModel | None = None,
 ) -> DataFrame:
     """Fan every run out into one model call per topic; a missing finding becomes an error value."""
-    stored = StoredModel(model or recorded_model(spark, data_dir), Workspace(spark, store_dir))
+    stored = stored_model(data_dir, model, Workspace(spark, store_dir))
     runs = read_runs(spark, data_dir)
     topics = investigate(materialize(plan(studies_of(runs), stored)), stored).dropna(subset="pos")
     error = F.when(F.col("finding").isNull(), "no reply").alias("error")

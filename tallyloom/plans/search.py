@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.chunks import LINE_KEY, chunk_pages
+from tallyloom.operators.chunks import LINE_KEY, listed_lines
 from tallyloom.operators.search import ASK, DOCUMENT_FIELDS, Corpus, first_places, with_ask
-from tallyloom.operators.substrings import ALL_MATCHES
 from tallyloom.session import materialize
 from tallyloom.sources.tables import read_table
 
@@ -43,16 +42,7 @@ def search_query_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each needle's demand against its matches, to expose gaps and overly broad queries."""
     needles = _needles(spark, data_dir)
     demand = materialize(needles.groupBy("needle").agg(F.count("*").alias("searches")))
-    supply = (
-        _corpus(spark, data_dir)
-        .matches(demand.withColumn("depth", F.lit(ALL_MATCHES)))
-        .groupBy("needle")
-        .agg(
-            F.count("*").alias("matching_docs"),
-            F.count_if("in_title").alias("title_docs"),
-            F.min("doc_id").alias("first_doc_id"),
-        )
-    )
+    supply = _corpus(spark, data_dir).coverage(demand)
     return demand.join(supply, "needle", "left").fillna(0, ["matching_docs", "title_docs"])
 
 
@@ -61,10 +51,8 @@ def stored_line_search(spark: SparkSession, data_dir: str, places: int = 3) -> D
     queries = read_table(spark, data_dir, "search_requests")
     needles = queries.select(F.lower("query_text").alias("needle")).dropna().distinct()
     chunks = read_table(spark, data_dir, "chunks")
-    delivered = read_table(spark, data_dir, "chunk_lines")
-    pages = chunk_pages(chunks, delivered, F.struct("line_no", "line"))
-    lines = pages.select("chunk_id", F.inline("lines"))
-    return first_places(needles, lines, LINE_KEY, "line", places)
+    lines = read_table(spark, data_dir, "chunk_lines").select(*LINE_KEY, "line")
+    return first_places(needles, listed_lines(chunks, lines), LINE_KEY, "line", places)
 
 
 def approx_frequent_searches(spark: SparkSession, data_dir: str) -> DataFrame:

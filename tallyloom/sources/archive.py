@@ -1,7 +1,7 @@
 """The archive: each batch's merged text, stored so that no task ever holds a whole one.
 
-An archive is a Parquet table of pages (batch_id, chunk_id, page_no, text). Joining a batch's pages
-by line feeds, in that order, gives its text; a batch without pages has the empty text.
+An archive is a Parquet table of pages (batch_id, chunk_id, page_no, text, words). Joining a batch's
+pages by line feeds, in that order, gives its text; a batch without pages has the empty text.
 """
 
 from pyspark.sql import DataFrame
@@ -18,9 +18,12 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     """Merge pages of ``lines`` into archive rows, in order within each file.
 
     The pages stay in the tasks that hold them. Partitioning them by range would cost a shuffle and
-    give one task all of a heavy chunk, whose pages are few but full.
+    give one task all of a heavy chunk, whose pages are few but full. Pages that come with their
+    ``words`` are not counted again.
     """
-    merged = pages.select("batch_id", *PAGE_ORDER, F.array_join("lines", "\n").alias("text"))
+    text = F.array_join("lines", "\n")
+    words = F.col("words") if "words" in pages.columns else word_count(text)
+    merged = pages.select("batch_id", *PAGE_ORDER, text.alias("text"), words.alias("words"))
     return merged.sortWithinPartitions("batch_id", *PAGE_ORDER)
 
 
@@ -33,7 +36,7 @@ def describe_chunks(chunks: DataFrame, archive: DataFrame) -> DataFrame:
     """Read back each chunk's ``text_lines``, ``words``, ``byte_count`` and ``first_line``."""
     texts = archive.groupBy("batch_id", "chunk_id").agg(
         F.sum(line_count("text")).alias("text_lines"),
-        F.sum(word_count("text")).alias("words"),
+        F.sum("words").alias("words"),
         (F.sum(byte_count("text") + 1) - 1).alias("byte_count"),
         F.min_by(first_line("text"), "page_no").alias("first_line"),
     )

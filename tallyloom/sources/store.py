@@ -6,7 +6,8 @@ is ever deleted: superseded folders are left to the retention rules of the file
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -16,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from tallyloom.session import shared_folder
 
+# The setting that names the folder for jobs that are given none, if their output is to last.
+OUTPUT_ROOT = "spark.tallyloom.output.dir"
+
 # A keyed table is rewritten whole after this many writes, which bounds the versions of a key.
 MAX_PENDING_UPSERTS = 16
 
@@ -49,6 +53,8 @@ class StoredTable:
     A handle sees the writes finished before its first use, and its own. All write methods return
     the rows just written, read back from storage. Given a ``number`` that is already taken, they
     write nothing and return what that write stored, which makes a repeated step harmless.
+
+    With ``by_day_of``, the name of a time column, each write has a subfolder for every day.
     """
 
     def __init__(
@@ -58,12 +64,14 @@ class StoredTable:
         schema: StructType | str | None = None,
         keys: Sequence[str] = (),
         file_format: str = "parquet",
+        by_day_of: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.file_format = file_format
+        self.by_day_of = by_day_of
 
     @cached_property
     def commits(self) -> list[Commit]:
@@ -115,6 +123,12 @@ class StoredTable:
             .drop("_version")
         )
 
+    def read_days(self, days: Collection[date], before: int | None = None) -> DataFrame:
+        """Read only these days of a table that is kept by day; no other file is opened."""
+        names = (f"{commit.name}/day={day}" for commit in self._current(before) for day in days)
+        folders = [day.toString() for files, day in map(self._locate, names) if files.exists(day)]
+        return self._load_folders(folders) if folders else no_rows(self.spark, self.schema)
+
     def written(self, number: int | None) -> DataFrame | None:
         """Return the rows of write ``number``, or ``None`` if it has not finished."""
         commit = next((commit for commit in self.commits if commit.number == number), None)
@@ -141,7 +155,10 @@ class StoredTable:
         return self._load([commit])
 
     def _commit(self, rows: DataFrame, commit: Commit) -> None:
-        writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        writer = rows.write
+        if self.by_day_of:
+            writer = rows.withColumn("day", F.to_date(self.by_day_of)).write.partitionBy("day")
+        writer = writer.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         writer.save(self._folder(commit))
         files, marker = self._locate(f"_commits/{commit.name}")
         commits = sorted([*self.commits, commit])
@@ -149,10 +166,14 @@ class StoredTable:
         self.commits = commits
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._load_folders([self._folder(commit) for commit in commits])
+
+    def _load_folders(self, folders: list[str]) -> DataFrame:
         return self.spark.read.load(
-            [self._folder(commit) for commit in commits],
+            folders,
             format=self.file_format,
             schema=self.schema,
+            recursiveFileLookup=bool(self.by_day_of),
             **FORMAT_OPTIONS[self.file_format],
         )
 
@@ -165,11 +186,18 @@ class StoredTable:
 
 
 class Workspace:
-    """A folder of stored tables; without a ``path``, a new one under the shared folder."""
+    """A folder of stored tables.
+
+    Without a ``path`` it is a new one under ``OUTPUT_ROOT``, or else a scratch folder among the
+    checkpoints.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path or f"{shared_folder(spark).rstrip('/')}/job-{_token()}").rstrip("/")
+        if not path:
+            root = spark.conf.get(OUTPUT_ROOT, None) or shared_folder(spark)
+            path = f"{root.rstrip('/')}/job-{_token()}"
+        self.path = str(path).rstrip("/")
 
     def table(
         self,
@@ -177,9 +205,10 @@ class Workspace:
         schema: StructType | str | None = None,
         keys: Sequence[str] = (),
         file_format: str = "parquet",
+        by_day_of: str | None = None,
     ) -> StoredTable:
         """Open the table ``name``, whether or not it exists yet."""
-        return StoredTable(self.spark, f"{self.path}/{name}", schema, keys, file_format)
+        return StoredTable(self.spark, f"{self.path}/{name}", schema, keys, file_format, by_day_of)
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace the table ``name`` by ``rows`` and return them as stored."""

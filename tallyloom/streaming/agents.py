@@ -27,28 +27,21 @@ def stream_agent_progress(
 ) -> DataFrame:
     """Keep every run's ``progress`` current, taking a turn only once all before it are in.
 
-    ``turns`` records all turns seen, and those that came too early wait in ``held_turns``. There
-    is no limit on a run's length.
+    ``turns`` records all turns seen, and those that came too early are added to ``held_turns``.
+    There is no limit on a run's length.
     """
     output = Workspace(spark, output_dir)
     progress = output.table("progress", PROGRESS, keys=["run_id"])
-    seen = output.table("turns", f"{TURNS}, replied_at timestamp_ntz")
+    seen = output.table("turns", f"{TURNS}, replied_at timestamp_ntz", by_day_of="replied_at")
     held = output.table("held_turns", TURNS)
 
     def handle(batch: DataFrame, number: int) -> None:
-        new = append_new(seen, batch.distinct(), number, ["run_id", "step"], "replied_at")
+        new = append_new(seen, batch.distinct(), number, ["run_id", "step"])
         arrived = new.drop("replied_at")
-        touched = arrived.select("run_id").distinct()
-        known = stored_rows(progress, touched, ["run_id"], before=number)
-        waiting = held.read(before=number)
-        retried = salted_lookup(waiting, touched, ["run_id"], "step", "left_semi")
+        known = materialize(stored_rows(progress, arrived, ["run_id"], before=number))
+        retried = _still_ahead(stored_rows(held, known, ["run_id"], before=number), known)
         updated = progress.upsert(advance_progress(known, retried, arrived), number)
-
-        reached = updated.select("run_id", "status", "turns")
-        too_early = (F.col("status") == "waiting") & (F.col("step") > F.col("turns"))
-        pool = salted_lookup(waiting.unionByName(arrived), reached, ["run_id"], "step")
-        untouched = F.col("status").isNull()
-        held.replace(pool.where(untouched | too_early).drop("status", "turns"), number)
+        held.append(_still_ahead(arrived, updated), number)
 
     final = is_final("stop_reason")
     turns = stream_table(spark, data_dir, "agent_replies", batch_bytes).select(
@@ -62,6 +55,13 @@ def stream_agent_progress(
     return progress.read()
 
 
+def _still_ahead(turns: DataFrame, progress: DataFrame) -> DataFrame:
+    """Keep the turns that a waiting run has yet to reach."""
+    waiting = progress.where(F.col("status") == "waiting").select("run_id", "turns")
+    own = salted_lookup(turns, waiting, ["run_id"], "step", "inner")
+    return own.where(F.col("step") > F.col("turns")).select(*turns.columns)
+
+
 def advance_progress(known: DataFrame, held: DataFrame, arrived: DataFrame) -> DataFrame:
     """Move runs from their ``known`` progress over as many ``held`` and ``arrived`` turns as fit.
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import narrowed
 from tallyloom.operators.reuse import stored_rows
 from tallyloom.session import materialize
 from tallyloom.sources.store import StoredTable, Workspace
@@ -26,21 +27,19 @@ def process_available(stream: DataFrame, output: Workspace, handle: Handler) ->
     writer.option("checkpointLocation", f"{output.path}/checkpoint").start().awaitTermination()
 
 
-def append_new(
-    table: StoredTable, rows: DataFrame, number: int, keys: Sequence[str], time: str
-) -> DataFrame:
+def append_new(table: StoredTable, rows: DataFrame, number: int, keys: Sequence[str]) -> DataFrame:
     """Append and return those of a micro-batch's distinct ``rows`` that no earlier one stored.
 
-    The table is its own record of what has been seen, so there is no state that grows for ever. A
-    copy has the same event ``time`` as its original, however late it comes, so only the stored rows
-    within the micro-batch's span of times are read.
+    The table is its own record of what has been seen, so there is no state that grows for ever. It
+    must be kept by day. A copy has the same event time as its original, however late it comes, so
+    only the micro-batch's own days are read, and of those only its own keys are shuffled.
     """
     if number > 0:
         rows = materialize(rows)
-        span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-        in_span = F.col(time).between(*(F.lit(bound).cast("timestamp_ntz") for bound in span))
-        rows = rows.join(table.read(before=number).where(in_span), list(keys), "left_anti")
-    return table.append(rows.sortWithinPartitions(*keys), number)
+        days = rows.agg(F.collect_set(F.to_date(table.by_day_of))).first()[0]
+        seen = narrowed(table.read_days(days, before=number).select(*keys), rows, keys)
+        rows = rows.join(seen, list(keys), "left_anti")
+    return table.append(rows, number)
 
 
 def merge_into(

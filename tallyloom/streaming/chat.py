@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.agent import AgentLoop, RecordedTurns, TurnModel
-from tallyloom.operators.joins import salted_lookup
-from tallyloom.operators.memory import count_earlier_messages
-from tallyloom.plans.chat import chat_memory, chat_outcomes, chat_runs, docs_assistant
+from tallyloom.operators.dialogue import converse
+from tallyloom.operators.joins import narrowed
+from tallyloom.operators.reuse import stored_rows
+from tallyloom.plans.chat import chat_outcomes, chat_runs, docs_assistant
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, append_new, merge_into, process_available
@@ -29,26 +30,30 @@ def stream_chat_answers(
 ) -> DataFrame:
     """Answer each chat message once as it arrives, appending a JSON line to ``answers``.
 
-    A model that reads memory is shown the conversation as far as it has arrived. Each micro-batch
-    keeps its turns and search results under ``passes``, so a repeated one asks nothing twice.
+    A model that reads memory is shown the whole conversation as far as it has arrived, answers
+    included. Each micro-batch keeps its turns and search results under ``passes``, so a repeated
+    one asks nothing twice.
     """
     output = Workspace(spark, output_dir)
-    seen = output.table("messages", SCHEMAS["chat_messages"])
+    seen = output.table("messages", SCHEMAS["chat_messages"], by_day_of="sent_at")
     answers = output.table("answers", ANSWERS, file_format="json")
     agent = docs_assistant(read_table(spark, data_dir, "help_docs"), hit_fields)
-    model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
 
-    def memory_for(messages: DataFrame) -> DataFrame:
-        touched = messages.select("conv_id").distinct()
-        history = salted_lookup(seen.read(), touched, ["conv_id"], "run_id", "inner")
-        return chat_memory(count_earlier_messages(history), answers.read())
+    def recorded_for(messages: DataFrame) -> TurnModel:
+        log = read_table(spark, data_dir, "agent_replies")
+        return RecordedTurns(narrowed(log, messages, ["run_id"]))
+
+    def said_before(messages: DataFrame, number: int) -> DataFrame:
+        asked, answered = (stored_rows(t, messages, ["conv_id"], number) for t in (seen, answers))
+        return asked.join(answered.select("run_id", F.col("summary").alias("answer")), "run_id")
 
     def handle(batch: DataFrame, number: int) -> None:
-        messages = append_new(seen, batch.distinct(), number, ["run_id"], "sent_at")
-        memory = memory_for(messages) if model.reads_memory else None
-        loop = AgentLoop(agent, model, output.table(f"passes/{number}"), memory)
+        messages = append_new(seen, batch.distinct(), number, ["run_id"])
+        loop = AgentLoop(agent, model or recorded_for(messages), output.table(f"passes/{number}"))
+        earlier = said_before(messages, number) if loop.model.reads_memory else None
+        outcomes = chat_outcomes(converse(loop, chat_runs(messages), earlier))
         columns = ["run_id", "conv_id", "summary", "error", "attempts", "doc_ids"]
-        answers.append(chat_outcomes(loop.run(chat_runs(messages))).select(*columns), number)
+        answers.append(outcomes.select(*columns), number)
 
     process_available(stream_table(spark, data_dir, "chat_messages", batch_bytes), output, handle)
     return answers.read()
@@ -66,7 +71,7 @@ def stream_chat_memory(
     A late message takes its place by the time it was sent, not by when it came.
     """
     output = Workspace(spark, output_dir)
-    seen = output.table("messages", SCHEMAS["chat_messages"])
+    seen = output.table("messages", SCHEMAS["chat_messages"], by_day_of="sent_at")
     memories = output.table("memories", MEMORIES, keys=["conv_id"])
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def stream_chat_memory(
 
     def handle(batch: DataFrame, number: int) -> None:
         present = batch.dropna(subset="message").distinct()
-        messages = append_new(seen, present, number, ["run_id"], "sent_at")
+        messages = append_new(seen, present, number, ["run_id"])
         said = F.array(F.struct("sent_at", "run_id", "message")).alias("memory")
         gains = messages.select("conv_id", F.lit(1).alias("messages"), said)
         merge_into(memories, gains, number, combine)

@@ -24,7 +24,7 @@ def stream_enrich_scores(
     Writes ``scores`` and ``progress``, whose range covers the finite scores only.
     """
     output = Workspace(spark, output_dir)
-    scores = output.table("scores", SCORES)
+    scores = output.table("scores", SCORES, by_day_of="submitted_at")
     progress = output.table("progress", PROGRESS, keys=["run_id"])
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_enrich_scores(
 
     def handle(scored: DataFrame, number: int) -> None:
         finite = F.col("domain") == "finite"
-        gains = append_new(scores, scored.distinct(), number, VALUE_KEY, "submitted_at").select(
+        gains = append_new(scores, scored.distinct(), number, VALUE_KEY).select(
             "run_id",
             F.lit(1).alias("enriched"),
             finite.cast("long").alias("finite_scores"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.completion import PROMPT_KEY, PromptModel, StoredModel, first_replies
+from tallyloom.operators.completion import PROMPT_KEY, PromptModel, first_replies
 from tallyloom.operators.research import research, research_runs, run_results
-from tallyloom.plans.research import recorded_model
+from tallyloom.plans.research import stored_model
 from tallyloom.session import materialize
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import stream_table
@@ -54,7 +54,7 @@ def stream_research_answers(
     """
     output = Workspace(spark, output_dir)
     results = output.table("research_results", RESEARCH_RESULTS)
-    stored = StoredModel(model or recorded_model(spark, data_dir), output.store(store_dir))
+    stored = stored_model(data_dir, model, output.store(store_dir))
 
     def handle(runs: DataFrame, number: int) -> None:
         studies = research(runs, stored, lambda name, build: materialize(build()))

@@ -22,12 +22,12 @@ def stream_doc_search(
     ``searches`` records the requests seen.
     """
     output = Workspace(spark, output_dir)
-    seen = output.table("searches", SCHEMAS["search_requests"])
+    seen = output.table("searches", SCHEMAS["search_requests"], by_day_of="asked_at")
     results = output.table("search_results", SEARCH_RESULTS)
     corpus = Corpus(read_table(spark, data_dir, "help_docs"))
 
     def handle(requests: DataFrame, number: int) -> None:
-        new = append_new(seen, requests.distinct(), number, ["search_id"], "asked_at")
+        new = append_new(seen, requests.distinct(), number, ["search_id"])
         searches = with_ask(new, F.col("query_text"), F.col("max_results"))
         answers = corpus.with_hit_lists(searches, "search_id", ["title"]).select(
             "search_id", F.col("hits.doc_id").alias("doc_ids"), F.col("hits.title").alias("titles")

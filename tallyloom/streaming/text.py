@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import line_count, word_count
 from tallyloom.operators.chunks import LINE_KEY, chunk_pages
+from tallyloom.operators.joins import narrowed
 from tallyloom.operators.reuse import stored_rows
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
@@ -27,7 +28,7 @@ def stream_text_archive(
     added to a chunk and so which chunks have been seen.
     """
     output = Workspace(spark, output_dir)
-    archive = output.table("archived_lines", ARCHIVED_LINES)
+    archive = output.table("archived_lines", ARCHIVED_LINES, by_day_of="written_at")
     gains = output.table("chunk_gains", CHUNK_GAINS)
     summaries = output.table("summaries", SUMMARIES, keys=["batch_id"])
     chunks = read_table(spark, data_dir, "chunks").select("chunk_id", "batch_id")
@@ -38,9 +39,9 @@ def stream_text_archive(
 
     def handle(lines: DataFrame, number: int) -> None:
         line = F.struct("line_no", F.upper("line").alias("line"), "written_at")
-        pages = chunk_pages(chunks, lines, line)
+        pages = chunk_pages(narrowed(chunks, lines, ["chunk_id"]), lines, line)
         uppercased = pages.select("batch_id", "chunk_id", F.inline("lines"))
-        archived = append_new(archive, uppercased, number, LINE_KEY, "written_at")
+        archived = append_new(archive, uppercased, number, LINE_KEY)
         earlier = stored_rows(gains, archived, ["chunk_id"], before=number)
         seen = earlier.where(F.col("chunks_seen") == 1)
         gained = (

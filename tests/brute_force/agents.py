@@ -1,5 +1,6 @@
 import math
 import re
+import zlib
 from collections import Counter
 
 from tests.brute_force.common import (
@@ -275,3 +276,59 @@ def tool_usage_report(t):
             uses.append((agent, call["name"], error if read(call) is None else "ok", run_id))
     for key, rows in grouped(uses, lambda use: use[:3]).items():
         yield *key, len(rows), len(set(rows))
+
+
+@job
+def chat_dialogue_job(t):
+    for conv_id, runs in grouped(chat_walks(t), lambda run: run[0].conv_id).items():
+        lines, answers = [], 0
+        for m, walk in runs:
+            memory = "".join(lines).encode()
+            sizes = len(lines), answers, len(memory)
+            yield m.run_id, conv_id, walk.summary, *sizes, zlib.crc32(memory)
+            lines.append(f"user: {m.message}\n")
+            if walk.summary:
+                lines.append(f"assistant: {walk.summary}\n")
+                answers += 1
+
+
+@job
+def function_tool_agent_job(t):
+    search = searcher(t)
+
+    def outcome(call):
+        given = strict_json(call["input"])
+        if calculate(call) is not None:
+            return calculate(call), None, None
+        if search_arguments(call):
+            return None, [(d.title, d.body) for d in search(*search_arguments(call))], None
+        if call["name"] not in ("add", "multiply", "search_docs", "open_page"):
+            return None, None, "unknown tool"
+        is_query = type(given) is dict and set(given) == {"query"} and is_string(given["query"])
+        opens = call["name"] == "open_page" and is_query
+        return None, None, "offline" if opens else "bad arguments"
+
+    for agent, walks in (("calculator", calculator_walks(t, 6)), ("chat", chat_walks(t))):
+        for reply in (reply for _, walk in walks for reply in walk.asking):
+            for block_no, block in enumerate(reply.blocks or []):
+                if block and block["type"] == "tool_use":
+                    yield agent, reply.run_id, reply.step, block_no, block["name"], *outcome(block)
+
+
+@job
+def agent_pending_turns(t):
+    fields = ["type", "text", "id", "name", "input", "result"]
+    for r, walk in calculator_walks(t):
+        if walk.status != "no_reply" or None in map(calculate, walk.calls):
+            continue
+        messages = [("user", [{"type": "text", "text": r.question}])]
+        for reply in walk.asking:
+            results = [
+                {"type": "tool_result", "id": call["id"], "result": calculate(call)}
+                for call in calls(reply)
+            ]
+            messages += [("assistant", reply.blocks or []), ("user", results)]
+        for message_no, (role, content) in enumerate(messages):
+            for block_no, block in enumerate(content):
+                place = r.run_id, message_no, block_no, walk.turns + 1
+                yield *place, role, *map((block or {}).get, fields)

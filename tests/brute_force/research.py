@@ -219,3 +219,18 @@ def shared_research_topics(t):
         call, saved = firsts.get(sha256(finding_prompt(topic))), len(rows) - 1
         if len(runs) > 1:
             yield topic, len(runs), len(questions), saved, saved * tokens(call) if call else None
+
+
+@job
+def durable_completion_job(t):
+    keys = [row[0] for row in prompt_batch_export(t)]
+    for model in ("lm-small", "lm-medium"):
+        own = (c for c in reversed(once(t.model_calls)) if c.model_name == model)
+        replies = {c.prompt_sha256: c.reply for c in own if c.reply is not None}
+        answered = [int(key, 16) for key in keys if key in replies] or [0]
+        halfway = (min(answered) + max(answered)) // 2 if model == "lm-small" else -1
+        for key in keys:
+            if key in replies:
+                yield key, model, replies[key], None, int(key, 16) <= halfway
+            else:
+                yield key, model, None, "no reply", False

@@ -277,3 +277,18 @@ def corpus_summary(t):
 def corpus_text_export(t):
     data = "".join(text.upper() + "\n" for text in document_texts(t)).encode()
     yield data.count(b"\n"), len(data), zlib.crc32(data)
+
+
+@job
+def cached_function_job(t):
+    listed = {c.chunk_id: c for c in t.chunks}
+    rows = [(r, listed[r.chunk_id]) for r in once(t.chunk_lines, 2) if r.chunk_id in listed]
+    early = {(r.line, c.code_version) for r, c in rows if str(c.submitted_at) < "2025-03-17"}
+    for r, c in rows:
+        if r.line is None:
+            yield r.chunk_id, r.line_no, "skipped", None, "null input", 0
+        elif not r.line:
+            yield r.chunk_id, r.line_no, "failed", None, "empty line", 3
+        else:
+            outcome, attempts = ("hit", 0) if (r.line, c.code_version) in early else ("miss", 1)
+            yield r.chunk_id, r.line_no, outcome, r.line.upper(), None, attempts

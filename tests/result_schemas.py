@@ -201,6 +201,25 @@ RESULT_SCHEMAS = {
         "run_id bigint, status string, turns bigint, unused_replies bigint, tool_calls bigint, "
         "answer string"
     ),
+    "chat_dialogue_job": (
+        "run_id bigint, conv_id bigint, answer string, memory_entries bigint, "
+        "memory_answers bigint, memory_bytes bigint, memory_checksum bigint"
+    ),
+    "function_tool_agent_job": (
+        "agent string, run_id bigint, step bigint, block_no bigint, tool string, "
+        "result_number double, result_docs array<struct<title:string,body:string>>, error string"
+    ),
+    "durable_completion_job": (
+        "prompt_sha256 string, model_name string, reply string, error string, restored boolean"
+    ),
+    "cached_function_job": (
+        "chunk_id bigint, line_no bigint, outcome string, result string, error string, "
+        "attempts bigint"
+    ),
+    "agent_pending_turns": (
+        "run_id bigint, message_no bigint, block_no bigint, next_step bigint, role string, "
+        "type string, text string, id string, name string, input string, result double"
+    ),
 }
 
 

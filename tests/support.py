@@ -96,17 +96,31 @@ def settings(spark, values: dict):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffle_reads(spark):
+    """Give a list that gets, for each stage run in the block, the rows that its tasks fetched."""
+    context = spark.sparkContext._jsc.sc()
+    first, stages = context.dagScheduler().nextStageId(), []
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        tasks = context.statusStore().taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        reads = (own.get().shuffleReadMetrics() for own in metrics if own.isDefined())
+        stages.append([read.recordsRead() for read in reads])
+
+
 class Crash(Exception):
     """Stands for the loss of the whole application."""
 
 
 @contextmanager
-def crash_before(table_name: str):
-    """Crash any job in the block just before it writes the table with this name."""
+def crash_before(table_name: str, after: int = 0):
+    """Crash any job in the block just before it writes this table, once that has so many writes."""
     commit = StoredTable._commit
 
     def commit_or_crash(table, *arguments):
-        if table.path.endswith(f"/{table_name}"):
+        if table.path.endswith(f"/{table_name}") and len(table.commits) >= after:
             raise Crash("the application was lost")
         commit(table, *arguments)
 

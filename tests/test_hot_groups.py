@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -20,7 +21,8 @@ from tallyloom.operators.ordering import (
     sums_before,
 )
 from tallyloom.operators.pages import PAGE_SIZE, fan_out
-from tests.support import AS_IF_LARGE, planned, rows_of, settings
+from tallyloom.operators.text_store import fingerprint_chunks
+from tests.support import AS_IF_LARGE, planned, rows_of, settings, shuffle_reads
 
 ROWS = 9 << BLOCK_BITS
 
@@ -128,9 +130,21 @@ def test_the_text_of_a_heavy_chunk_is_spread_over_tasks(heavy_chunk):
     assert largest_share(chunk_pages(*heavy_chunk).select(F.explode("lines"))) < 0.25
 
 
-def test_merging_segments_reads_the_lines_once(spark, heavy_chunk, tmp_path):
+def test_merging_segments_shuffles_the_lines_once(spark, heavy_chunk, tmp_path):
     chunks, lines = heavy_chunk
     lines.write.parquet(str(tmp_path / "lines"))
     segments = merge_segments(chunks, spark.read.parquet(str(tmp_path / "lines")), 50)
     assert sum(row.lines for row in segments.collect()) == lines.count()
     assert planned(segments).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    "operator", [chunk_pages, fingerprint_chunks, partial(merge_segments, segment_lines=50)]
+)
+def test_a_heavy_chunk_with_far_apart_line_numbers_is_spread(spark, heavy_chunk, operator):
+    chunks, lines = heavy_chunk
+    sparse = lines.withColumn("line_no", F.col("line_no") * 10_000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}), shuffle_reads(spark) as stages:
+        operator(chunks.withColumn("code_version", F.lit("a")), sparse).toArrow()
+    large = [tasks for tasks in stages if sum(tasks) > ROWS / 4]
+    assert large and all(max(tasks) < 0.25 * sum(tasks) for tasks in large)

@@ -16,6 +16,8 @@ from tests.support import Crash, Tables, assert_same_rows, crash_before, current
 class WatchedModel:
     """The recorded model, noting each prompt that it is asked."""
 
+    name = "watched"
+
     def __init__(self, spark, data_dir):
         self.model = research.recorded_model(spark, data_dir)
         self.asked = []

@@ -1,4 +1,4 @@
-"""Both ways of matching, the broadcast scan and the join, against trying every pair."""
+"""Matching in one scan, in several, and through a full filter, against trying every pair."""
 
 import random
 from itertools import islice
@@ -6,16 +6,28 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators import substring_join
-from tallyloom.operators.search import Corpus, first_places, with_ask
-from tallyloom.operators.substring_scan import SCAN_ROWS
-from tallyloom.operators.substrings import ALL_MATCHES, MAX_BROADCAST_BYTES, find_matches
-from tallyloom.sources.tables import read_table
+from tallyloom.jobs import JOBS
+from tallyloom.operators import substrings
+from tallyloom.operators.search import Corpus, first_places
+from tallyloom.operators.substrings import ALL_MATCHES, SCAN_ROWS, find_matches
 from tests.brute_force import EXPECTED
-from tests.support import Tables, assert_same_rows, planned
+from tests.odd_tables import START, odd_tables
+from tests.support import Tables, assert_same_rows, planned, write_tables
 
-LIMITS = {"scan": MAX_BROADCAST_BYTES, "both": 300, "join": 0}
-either_way = pytest.mark.parametrize("limit", LIMITS.values(), ids=LIMITS)
+FILTERS = {"one": {}, "several": {"MAX_FILTER_ENTRIES": 1500}, "full": {"MAX_FILTER_BITS": 1}}
+
+
+@pytest.fixture
+def offered(monkeypatch):
+    """The tables that scans hand to the join with the needles."""
+    tables, lookup = [], substrings.lookup
+
+    def noting_lookup(rows, *arguments):
+        tables.append(rows)
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(substrings, "lookup", noting_lookup)
+    return tables
 
 
 def random_texts(rng, count, alphabet):
@@ -32,9 +44,11 @@ def pieces_of(rng, texts, count):
     return sorted(needles)
 
 
-@either_way
+@pytest.mark.parametrize("filters", FILTERS)
 @pytest.mark.parametrize("alphabet", ["ab", "ab \n.\\%é🙂\0"])
-def test_find_matches(spark, limit, alphabet):
+def test_find_matches(spark, monkeypatch, filters, alphabet):
+    for name, value in FILTERS[filters].items():
+        monkeypatch.setattr(substrings, name, value)
     rng = random.Random(1)
     texts = random_texts(rng, 120, alphabet)
     rows = [
@@ -47,7 +61,6 @@ def test_find_matches(spark, limit, alphabet):
         spark.createDataFrame(rows, "id long, title string, body string"),
         ["id"],
         ["title", "body"],
-        limit,
     ).select("needle", "id", "field_no")
 
     expected = []
@@ -56,57 +69,54 @@ def test_find_matches(spark, limit, alphabet):
             holding = [i for i, text in enumerate(fields) if text is not None and needle in text]
             expected += [(needle, row_id, field_no) for field_no in holding[:1]]
     assert_same_rows(found, expected)
-    assert ("Join" in planned(found)) == (limit < MAX_BROADCAST_BYTES)
-    assert "Broadcast" not in planned(found) and "Cartesian" not in planned(found)
-
+    assert "NestedLoop" not in planned(found) and "Cartesian" not in planned(found)
 
-def test_a_full_filter_loses_no_match(spark, monkeypatch):
-    monkeypatch.setattr(substring_join, "MAX_FILTER_BITS", 1)
-    test_find_matches(spark, LIMITS["join"], "ab")
 
-
-@either_way
-def test_first_places_in_a_long_scan(spark, limit):
-    """Enough rows in one task for the scan to drop the needles that have their fill."""
+def test_first_places_in_a_long_scan(spark, offered):
+    """One task, with copies of rows and several batches, reports no needle beyond its depth."""
     rng = random.Random(2)
     texts = random_texts(rng, 4 * SCAN_ROWS, "abAB")
     needles = sorted({needle.lower() for needle in pieces_of(rng, texts, 40)} | set("ab"))
-    rows = rng.sample(list(enumerate(texts)), len(texts))
+    rows = rng.sample(list(enumerate(texts)) * 3, 3 * len(texts))
     found = first_places(
         spark.createDataFrame([(needle,) for needle in needles], "needle string"),
         spark.createDataFrame(rows, "id long, text string").coalesce(1),
         ["id"],
         "text",
         3,
-        limit,
     )
     expected = []
     for needle in needles:
         holding = (row for row in enumerate(texts) if needle in row[1].lower())
         expected += [(needle, n, *row) for n, row in enumerate(islice(holding, 3), 1)]
     assert_same_rows(found, expected)
+    assert offered[0].count() <= len(expected) + 3
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_searches_with_too_many_needles_to_broadcast(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    corpus = Corpus(read_table(spark, data_dir, "help_docs"), max_broadcast_bytes=0)
-    requests = read_table(spark, data_dir, "search_requests").distinct()
-    searches = with_ask(requests, F.col("query_text"), F.col("max_results"))
-    answers = corpus.with_hit_lists(searches, "search_id", ["title"])
-    assert_same_rows(
-        answers.select("search_id", "hits.doc_id", "hits.title"),
-        EXPECTED["stream_doc_search"](Tables(data_dir)),
-    )
+def test_a_shared_opening_does_not_multiply_rows(spark, offered):
+    rows = spark.range(1000).withColumn("text", F.format_string("o" * 64 + " %d.", "id"))
+    needles = rows.select(F.col("text").alias("needle"), F.lit(ALL_MATCHES).alias("depth"))
+    assert find_matches(needles, rows, ["id"], ["text"]).count() == 1000
+    assert offered[0].count() < 1010
+
+
+@pytest.mark.parametrize("name", ["doc_search", "search_query_coverage", "stored_line_search"])
+def test_searches_with_megabytes_of_needles(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(substrings, "MAX_FILTER_ENTRIES", 400_000)
+    monkeypatch.setattr(substrings, "MAX_FILTER_BITS", 17)
+    rng, tables = random.Random(3), odd_tables()
+    pasted = [(10**9 + i, rng.randbytes(2500).hex(), None, START) for i in range(1000)]
+    tables["search_requests"] = [*tables["search_requests"], *pasted]
+    data_dir = write_tables(tmp_path, **tables)
+    assert_same_rows(JOBS[name](spark, data_dir), EXPECTED[name](Tables(data_dir)))
 
 
-@either_way
-def test_deep_and_shallow_searches_for_a_needle_that_is_everywhere(spark, limit):
+def test_deep_and_shallow_searches_for_a_needle_that_is_everywhere(spark):
     documents = spark.range(1500).selectExpr("id as doc_id", "'Tasks' as title", "'' as body")
     limits = [1, 512, 513, 1499, 2000, -1, -988, -1500]
     searches = spark.createDataFrame(
         [("task", n) for n in limits], "needle string, max_results long"
     )
-    answers = Corpus(documents, limit).with_hit_lists(searches, "max_results", [])
+    answers = Corpus(documents).with_hit_lists(searches, "max_results", [])
     expected = [(n, list(range(1500))[:n]) for n in limits]
     assert_same_rows(answers.select("max_results", "hits.doc_id"), expected)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,11 +15,14 @@ from tests.brute_force import EXPECTED
 from tests.brute_force.text import lines_by_chunk
 from tests.odd_tables import START, odd_tables
 from tests.support import (
+    AS_IF_LARGE,
     Tables,
     assert_same_rows,
     crash_before,
     current_files,
     data_files,
+    settings,
+    shuffle_reads,
     stored,
     write_tables,
 )
@@ -92,6 +96,20 @@ def test_each_answer_is_one_json_line(spark, eventful_run):
     assert sorted(run_ids) == sorted({message.run_id for message in Tables(data_dir).chat_messages})
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_small_micro_batch_shuffles_little(spark, sample_dir, tmp_path, name):
+    source, streamed = Path(sample_dir).with_name("sf0.01"), STREAMS[name][0]
+    for table in odd_tables().keys() - {streamed}:
+        (tmp_path / f"{table}.parquet").symlink_to(source / f"{table}.parquet")
+    rows, shuffled = getattr(Tables(source), streamed), []
+    for part in (rows[: -len(rows) // 100], rows[-len(rows) // 100 :]):
+        write_tables(tmp_path, **{streamed: part})
+        with settings(spark, AS_IF_LARGE), shuffle_reads(spark) as stages:
+            JOBS[name](spark, tmp_path, tmp_path / "output")
+        shuffled.append(sum(map(sum, stages)))
+    assert shuffled[1] < 0.05 * shuffled[0]
+
+
 def test_a_file_is_read_however_old_it_is_when_it_arrives(spark, tmp_path):
     data_dir, output = tmp_path / "data", tmp_path / "output"
     write_tables(data_dir, value_items=[(1, 0, 1.0, START)])
