@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import narrowed
+from tallyloom.operators.joins import few_keys
 from tallyloom.operators.reuse import stored_rows
 from tallyloom.session import materialize
 from tallyloom.sources.store import StoredTable, Workspace
@@ -32,22 +32,30 @@ def append_new(table: StoredTable, rows: DataFrame, number: int, keys: Sequence[
 
     The table is its own record of what has been seen, so there is no state that grows for ever. It
     must be kept by day. A copy has the same event time as its original, however late it comes, so
-    only the micro-batch's own days are read, and of those only its own keys are shuffled.
+    only the micro-batch's own days are read, and if its keys are few, nothing is shuffled.
     """
     if number > 0:
         rows = materialize(rows)
         days = rows.agg(F.collect_set(F.to_date(table.by_day_of))).first()[0]
-        seen = narrowed(table.read_days(days, before=number).select(*keys), rows, keys)
+        seen, few = table.read_days(days, before=number).select(*keys), few_keys(rows, keys)
+        if few is not None:
+            # The table has each key once, so no more of its rows remain than there are keys.
+            seen = F.broadcast(seen.join(few, list(keys), "left_semi"))
         rows = rows.join(seen, list(keys), "left_anti")
     return table.append(rows, number)
 
 
 def merge_into(
-    table: StoredTable, changes: DataFrame, number: int, combine: Callable[[DataFrame], DataFrame]
+    table: StoredTable,
+    changes: DataFrame,
+    number: int,
+    combine: Callable[[DataFrame], DataFrame],
+    touched: DataFrame | None = None,
 ) -> None:
     """Fold a micro-batch's ``changes`` into a keyed table, writing only the keys that they touch.
 
-    ``combine`` reduces rows of the table's schema to one per key.
+    ``combine`` reduces rows of the table's schema to one per key. If ``changes`` take work to
+    compute, ``touched`` may name stored rows with the same keys.
     """
-    stored = stored_rows(table, changes, table.keys, before=number)
+    stored = stored_rows(table, changes if touched is None else touched, table.keys, before=number)
     table.upsert(combine(changes.unionByName(stored)), number)

@@ -74,25 +74,28 @@ def stream_chat_memory(
     seen = output.table("messages", SCHEMAS["chat_messages"], by_day_of="sent_at")
     memories = output.table("memories", MEMORIES, keys=["conv_id"])
 
-    def combine(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy("conv_id").agg(F.sum("messages").alias("messages"))
+    def gains_of(messages: DataFrame) -> DataFrame:
+        counts = messages.groupBy("conv_id").agg(F.count("*").alias("messages"))
         # Spark applies the limit in every task before the shuffle, so a busy conversation is cheap.
         age = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("said")))
         recent = (
-            rows.select("conv_id", F.explode("memory").alias("said"))
+            messages.select("conv_id", F.struct("sent_at", "run_id", "message").alias("said"))
             .withColumn("age", age)
             .where(F.col("age") <= remembered)
             .groupBy("conv_id")
-            .agg(F.sort_array(F.collect_list("said")).alias("memory"))
+            .agg(F.collect_list("said").alias("memory"))
         )
         return counts.join(recent, "conv_id")
 
+    def combine(rows: DataFrame) -> DataFrame:
+        latest_first = F.sort_array(F.flatten(F.collect_list("memory")), asc=False)
+        memory = F.reverse(F.slice(latest_first, 1, remembered)).alias("memory")
+        return rows.groupBy("conv_id").agg(F.sum("messages").alias("messages"), memory)
+
     def handle(batch: DataFrame, number: int) -> None:
         present = batch.dropna(subset="message").distinct()
         messages = append_new(seen, present, number, ["run_id"])
-        said = F.array(F.struct("sent_at", "run_id", "message")).alias("memory")
-        gains = messages.select("conv_id", F.lit(1).alias("messages"), said)
-        merge_into(memories, gains, number, combine)
+        merge_into(memories, gains_of(messages), number, combine, touched=messages)
 
     process_available(stream_table(spark, data_dir, "chat_messages", batch_bytes), output, handle)
     without_times = F.transform("memory", lambda said: said.dropFields("sent_at"))

@@ -98,7 +98,7 @@ def test_each_answer_is_one_json_line(spark, eventful_run):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_small_micro_batch_shuffles_little(spark, sample_dir, tmp_path, name):
-    source, streamed = Path(sample_dir).with_name("sf0.01"), STREAMS[name][0]
+    source, streamed = Path(sample_dir).with_name("sf0.1"), STREAMS[name][0]
     for table in odd_tables().keys() - {streamed}:
         (tmp_path / f"{table}.parquet").symlink_to(source / f"{table}.parquet")
     rows, shuffled = getattr(Tables(source), streamed), []
