@@ -84,7 +84,8 @@ def example_rows(count: int, seed: int) -> list[tuple[str, list[Span]]]:
     def word() -> str:
         forms = ["{a1-4}", "{a3-11}", "{A1}{a1-9}", "a", "de"]
         forms += [random.choice(CUES), random.choice(harmless)]
-        return fill(random.choices(forms, [10, 10, 4, 1, 1, 1, 6])[0])
+        made = fill(random.choices(forms, [10, 10, 4, 1, 1, 2, 6])[0])
+        return gap().join([made] * 9) if random.random() < 0.01 else made
 
     def gap() -> str:
         return random.choices(list(GAPS), GAPS.values())[0]
@@ -104,6 +105,6 @@ def example_rows(count: int, seed: int) -> list[tuple[str, list[Span]]]:
     return rows
 
 
-def starter_examples(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """Return made-up labelled sentences as a table (text, spans)."""
     return spark.createDataFrame(example_rows(count, seed), EXAMPLES)

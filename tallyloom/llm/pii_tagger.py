@@ -31,11 +31,15 @@ FIRST_MARK, FIRST_CUE = SHAPES, SHAPES + 129
 NO_TOKEN = FIRST_CUE + len(CUES)
 LENGTH_EDGES = [2, 3, 4, 5, 8, 12, 15, 17, 20, 24, 32]
 GLUED, SPACED, NEW_LINE = range(3)
+WORD, FIGURE, PUNCTUATION, NOTHING = range(4)
 SYMBOLS = (NO_TOKEN + 1, len(LENGTH_EDGES) + 1, 3)
 
-STEPS = 60
+STEPS = 40
 LEARNING_RATE = 0.25
-PENALTY = 0.02
+PENALTY = 0.1
+
+# A feature counts for less the further off its token is, so that context cannot outvote a token.
+NEARNESS = np.array([2 / (1 + abs(shift)) for shift in SHIFTS])[:, None, None]
 
 
 class Span(NamedTuple):
@@ -132,11 +136,13 @@ def train(texts: Sequence[str], spans: Sequence[Iterable[Span]]) -> Tagger:
     weights, moves = np.zeros((len(SHIFTS), len(known), count)), np.zeros((count, count))
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, moves)]
     for step in range(1, STEPS + 1 if kinds else 0):
-        excess, expected_moves = _marginals(_scores(holds @ weights, tokens), opens, moves)
+        scores = _scores(holds @ (NEARNESS * weights), tokens)
+        excess, expected_moves = _marginals(scores, opens, moves)
         excess[np.arange(len(labels)), labels] -= 1
         by_label = excess.T.copy()
         by_symbol = [[np.bincount(near, own, len(used)) for own in by_label] for near in neighbours]
-        gradients = (np.array(by_symbol) @ holds).transpose(0, 2, 1), expected_moves - seen_moves
+        by_feature = (np.array(by_symbol) @ holds).transpose(0, 2, 1)
+        gradients = NEARNESS * by_feature, expected_moves - seen_moves
         for values, gradient, (mean, square) in zip((weights, moves), gradients, moments):
             gradient = gradient + PENALTY * values
             mean += 0.2 * (gradient - mean)
@@ -144,7 +150,7 @@ def train(texts: Sequence[str], spans: Sequence[Iterable[Span]]) -> Tagger:
             values -= LEARNING_RATE * (1 - step / (STEPS + 1)) * mean / (np.sqrt(square) + 0.01)
 
     all_weights = np.zeros((len(SHIFTS), all_features.max() + 1, count), np.float32)
-    all_weights[:, known] = weights
+    all_weights[:, known] = NEARNESS * weights
     return Tagger(kinds, all_weights[:, all_features].sum(axis=2), moves.astype(np.float32))
 
 
@@ -207,10 +213,12 @@ def _scores(emissions: np.ndarray, tokens: _Tokens) -> np.ndarray:
 
 
 def _features() -> np.ndarray:
-    """Number each symbol's features: its form alone, with its length and with its gap; its gap."""
+    """Number each symbol's features: its form alone, with its length and with its gap; its sort."""
     forms, lengths, gaps = SYMBOLS
     form, length, gap = np.unravel_index(np.arange(np.prod(SYMBOLS)), SYMBOLS)
-    values = np.column_stack([form, form * lengths + length, form * gaps + gap, gap])
+    sorts = [form == NO_TOKEN, form >= FIRST_CUE, form >= FIRST_MARK, (form & DIGIT) > 0]
+    sort = np.select(sorts, [NOTHING, WORD, PUNCTUATION, FIGURE], WORD)
+    values = np.column_stack([form, form * lengths + length, form * gaps + gap, sort * gaps + gap])
     return values + offsets_of(np.array([forms, forms * lengths, forms * gaps]))
 
 

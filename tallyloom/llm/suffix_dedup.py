@@ -57,7 +57,7 @@ def remove_repeats(
     Earlier means in a document of smaller id, or further left in the same. Matches never cross
     documents, may overlap, and are judged on the input. Each row gets ``n_bytes``, the maximal
     removed ``spans`` as byte offsets (start, end), the ``kept`` bytes, and ``kept_text``, in which
-    a character cut in two is U+FFFD. ``max_bucket`` changes how the work is dealt, never the result.
+    a character cut in two is U+FFFD. ``max_bucket`` changes how work is dealt, never the result.
 
     A null text is empty. Repeated rows count once and each get the result. A null id comes after
     all others, and different texts under one id are ordered by their hash.
