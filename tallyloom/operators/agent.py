@@ -104,6 +104,7 @@ def take_turns(runs: DataFrame, replies: DataFrame, steps: range, first: Column)
     def in_reach(offer: Column, index: Column) -> Column:
         return (offer["step"] == first + index) & (offer["step"] <= F.col("max_turns"))
 
+    ahead = F.filter(or_empty("turns"), lambda offer: offer["step"] >= first)
     taken = F.array_size("turns")
     final_at = F.array_position(F.col("turns.final"), True).cast("int")
     status = (
@@ -115,7 +116,7 @@ def take_turns(runs: DataFrame, replies: DataFrame, steps: range, first: Column)
     until_final = F.slice("turns", 1, F.when(final_at > 0, final_at).otherwise(taken))
     return (
         runs.join(never_broadcast(offered), "run_id", "left")
-        .withColumn("turns", F.filter(or_empty("turns"), in_reach))
+        .withColumn("turns", F.filter(ahead, in_reach))
         .withColumns({"turns": until_final, "status": status})
     )
 
