@@ -1,14 +1,15 @@
 """Token counts and token ids of whole texts, by batch encoding in Arrow functions.
 
-Texts are cut at *safe boundaries*, where whitespace follows a word: no token spans such a place,
-so the parts encode to the same ids as the whole. That lets batches be balanced by bytes however
-long a text is, and lets a task encode a part that it has seen before just once.
+Texts are cut at *safe boundaries*, where whitespace, a comma or a stop follows a word: no token
+spans such a place, so the parts encode to the same ids as the whole. That lets batches be balanced
+by bytes however long a text is, and lets a task encode a part that it has seen before just once.
 """
 
 import os
 from collections.abc import Callable, Iterator
 from itertools import chain, product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,22 @@ from tallyloom.llm.buffers import balanced_slices, flat_bytes, offsets_of, range
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
-TEXT_BATCH_BYTES = 1 << 21
-ENCODE_BATCH_BYTES = 1 << 15
+TEXT_BATCH_BYTES = 1 << 22
+ENCODE_BATCH_BYTES = 1 << 13
+WORDS_PER_TEXT = 64
 MAX_REMEMBERED_BYTES = 6 * 2**20
 
 # Whitespace, to which older versions of Unicode add U+180E, and the UTF-8 bytes that it can end in.
 SPACES = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e"]
 MAY_END_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in SPACES])
+IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+
+# What to cut before, from the finest to none, and whether that character is then left out.
+WAYS_TO_CUT = [(b" \n,.", False), (b" \n", False), (b" ", False), (b" ", True), (b"", False)]
+
+# A word with the one space before it, and how byte-level vocabularies write that space.
+SPACED_WORD = r"^ [^\p{Z}\p{C}]+$"
+SPACE_MARK = "Ġ"
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -106,13 +116,14 @@ class _Encoder:
                 encoding.ids
                 for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ]
+            vocabulary = tokenizer.get_vocab().items()
+            self._spaced_ids = np.array([n for token, n in vocabulary if token[:1] == SPACE_MARK])
             specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         else:
             processor = SentencePieceProcessor(model_proto=model)
-            self._encode, specials = lambda texts: processor.encode(texts, num_threads=1), []
+            self._encode = lambda texts: processor.encode(texts, num_threads=1)
+            self._spaced_ids, specials = np.empty(0), []
 
-        self._parts = pa.array([], pa.large_string())
-        self.ids, self.lengths = np.empty(0, "<u4"), np.empty(0, np.int64)
         self._choose_boundaries(specials)
 
     def batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -125,8 +136,7 @@ class _Encoder:
             if len(edges) > 1:
                 per_row = np.diff(np.searchsorted(edges[:-1], offsets))
                 rows = np.repeat(np.arange(len(texts)), per_row)
-                buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-                parts = pa.Array.from_buffers(pa.large_string(), len(rows), buffers)
+                parts = _texts_between(data, edges)
                 if self._drops_space:
                     opens_text = edges[:-1] == offsets[rows]
                     parts = pc.if_else(opens_text, parts, pc.utf8_slice_codeunits(parts, 1))
@@ -141,7 +151,8 @@ class _Encoder:
         for separator in self._separators:
             cut[: len(around[1:-1])] |= around[1:-1] == separator
         at = np.flatnonzero(cut)
-        cut[at[MAY_END_SPACE[around[at]]]] = False
+        before, is_mark = around[at], around[at + 1] > ord(" ")
+        cut[at] = np.where(is_mark, IS_LETTER[before], ~MAY_END_SPACE[before])
         # A text's last byte stays with the part before it, so that no part is a space alone.
         ends = offsets - first - 1
         cut[ends[(ends > 0) & (ends <= len(cut))] - 1] = False
@@ -160,14 +171,31 @@ class _Encoder:
         known = len(self._parts)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._parts, parts]))
         self._parts, new = numbered.dictionary, numbered.dictionary[known:]
-        ids, lengths = [self.ids], [self.lengths]
-        for batch in balanced_slices(pc.binary_length(new).to_numpy(), ENCODE_BATCH_BYTES):
-            encoded = self._encode(new[batch].to_numpy(zero_copy_only=False).tolist())
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+        joined = pc.match_substring_regex(new, SPACED_WORD).to_numpy(False) & self._joins_words
+        lengths = np.zeros(len(new), np.int64)
+        joined_ids, lengths[joined] = self._encode_joined(new.filter(joined))
+        single_ids, lengths[~joined] = self._encode_each(new.filter(~joined))
+        ids, of_joined = np.zeros(lengths.sum(), "<u4"), np.repeat(joined, lengths)
+        ids[of_joined], ids[~of_joined] = joined_ids, single_ids
+        self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
         return numbered.indices.to_numpy()[known:]
 
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of all the texts, and how many each has."""
+        ids, lengths = [np.empty(0, "<u4")], []
+        for batch in balanced_slices(pc.binary_length(texts).to_numpy(), ENCODE_BATCH_BYTES):
+            encoded = self._encode(texts[batch].to_numpy(zero_copy_only=False).tolist())
+            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
+            lengths += map(len, encoded)
+        return np.concatenate(ids), np.array(lengths, np.int64)
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Do the same for spaced words at half the cost, as few texts that are split afterwards."""
+        data, offsets = flat_bytes(words)
+        edges = np.append(offsets[:-1:WORDS_PER_TEXT], len(data))
+        ids, _ = self._encode_each(_texts_between(data, edges))
+        return ids, np.diff(np.flatnonzero(np.isin(ids, self._spaced_ids)), append=len(ids))
+
     def _choose_boundaries(self, specials: list[str]) -> None:
         """Take the first way of cutting under which a set of awkward texts keeps its ids.
 
@@ -175,14 +203,23 @@ class _Encoder:
         last resort is not to cut at all.
         """
         words = ["of", "The", "é", "12", "'s", ".", "語", *specials[:8]]
-        gaps = [" ", "  ", "\n", " \n", "\n\n "]
+        gaps = [" ", "  ", "\n", " \n", "\n\n ", ".", ", "]
         probes = ["".join(probe) for probe in product(words, gaps, [*words, ""])]
         whole = list(chain.from_iterable(self._encode(probes)))
-        for separators, drops_space in ((b" \n", False), (b" ", False), (b" ", True), (b"", False)):
+        marks_spaces = np.isin(self._encode([" of"])[0][:1], self._spaced_ids).any()
+        for separators, drops_space in WAYS_TO_CUT:
             self._separators, self._drops_space = separators, drops_space
+            self._joins_words = bool(marks_spaces and separators)
+            self._parts = pa.array([], pa.large_string())
+            self.ids, self.lengths = np.empty(0, "<u4"), np.empty(0, np.int64)
             cut = [
                 self.ids[ranges(offsets_of(self.lengths)[parts], self.lengths[parts])]
                 for _, parts in self.batches(pa.array(probes))
             ]
             if np.concatenate(cut).tolist() == whole:
                 return
+
+
+def _texts_between(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers)
