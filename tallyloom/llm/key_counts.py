@@ -3,9 +3,14 @@
 A row per key would shuffle several times the corpus. Here each block counts its own keys first,
 and sends them to their counting buckets as arrays of four-byte tags. Only the totals of keys that
 occur more than once are sent back.
+
+No task hears from more than ``FAN_IN`` senders. If there are more blocks, their counts are summed
+in a tree of *relays*, each level for a narrower range of buckets. That keeps the arrays long, and
+bounds what even a key that is in every block brings to one task.
 """
 
 from collections.abc import Callable
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +22,19 @@ from tallyloom.llm.buffers import mix, run_starts
 from tallyloom.session import task_count
 
 BLOCK_BYTES = 4 * 2**20
-TALLIES = "block int, bucket int, tags array<int>, counts array<int>"
+FAN_IN = 1024
 MAX_COUNT = 2**31 - 1
 
+# A row has a sender's keys for a range of buckets. A key's own bucket is its shift past the first.
+TALLIES = "sender int, bucket int, shifts array<int>, tags array<int>, counts array<int>"
+
 CountOf = Callable[[np.ndarray], np.ndarray]
 
 
-def block_count(documents: DataFrame) -> int:
-    """Return the number of blocks that holds the documents' ``text`` at ``BLOCK_BYTES`` each."""
+def block_count(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
+    """Return the number of blocks that holds the documents' ``text`` at ``block_bytes`` each."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(task_count(documents.sparkSession), -(-size // BLOCK_BYTES))
+    return max(task_count(documents.sparkSession), -(-size // block_bytes))
 
 
 def map_with_counts(
@@ -42,56 +50,87 @@ def map_with_counts(
     a function from its keys to their counts over all blocks. A key has the same count in every
     block. The rare keys that share a tag are counted together, so a count is never too low.
     """
+    levels = max(ceil(log(blocks, FAN_IN)), 1)
+    fan_in = ceil(blocks ** (1 / levels))
+    span = fan_in ** (levels - 1)
 
     def slots(keys: np.ndarray) -> np.ndarray:
         mixed = mix(keys)
-        return (((mixed >> 32) % blocks) << 32 | (mixed & 0xFFFFFFFF)).view(np.int64)
+        return (((mixed >> 32) % (fan_in * span)) << 32 | (mixed & 0xFFFFFFFF)).view(np.int64)
 
     def count_block(block: pa.Table) -> pa.Table:
         own, counts = np.unique(slots(keys_of(block)), return_counts=True)
-        return _pack(np.full(len(own), block["block"][0].as_py()), own, counts)
+        return _pack(np.full(len(own), block["block"][0].as_py()), own, counts, span)
+
+    def finish_block(block: pa.Table, totals: pa.Table) -> pa.Table:
+        return finish(block, lambda keys: _look_up(slots(keys), totals))
+
+    block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int")
+    dealt = rows.withColumn("block", block).groupBy("block")
+    totals = _totals(dealt.applyInArrow(count_block, TALLIES), fan_in, span)
+    return dealt.cogroup(totals.groupBy("sender")).applyInArrow(finish_block, schema)
+
 
-    def count_bucket(tallies: pa.Table) -> pa.Table:
-        block, slot, counts = _unpack(tallies)
+def _totals(tallies: DataFrame, fan_in: int, span: int) -> DataFrame:
+    """Answer tallies for ranges of ``span`` buckets with the totals of their repeated keys."""
+
+    def reply(sender: np.ndarray, slot: np.ndarray, totals: np.ndarray) -> pa.Table:
+        return _pack(sender[totals > 1], slot[totals > 1], totals[totals > 1], span)
+
+    def count(group: pa.Table) -> pa.Table:
+        sender, slot, counts = _unpack(group)
         which = np.unique(slot, return_inverse=True)[1]
-        totals = np.bincount(which, counts)[which]
-        repeated = totals > 1
-        return _pack(block[repeated], slot[repeated], totals[repeated])
+        return reply(sender, slot, np.bincount(which, counts)[which])
 
-    def finish_block(block: pa.Table, tallies: pa.Table) -> pa.Table:
-        _, repeated, totals = _unpack(tallies)
+    def pass_on(group: pa.Table) -> pa.Table:
+        _, slot, counts = _unpack(group)
+        own, which = np.unique(slot, return_inverse=True)
+        relay = np.full(len(own), group["relay"][0].as_py())
+        return _pack(relay, own, np.bincount(which, counts), span // fan_in)
 
-        def count_of(keys: np.ndarray) -> np.ndarray:
-            found = pc.index_in(pa.array(slots(keys)), pa.array(repeated))
-            return np.append(totals, 1)[found.fill_null(-1).to_numpy()]
+    def pass_back(group: pa.Table, totals: pa.Table) -> pa.Table:
+        sender, slot, _ = _unpack(group)
+        return reply(sender, slot, _look_up(slot, totals))
 
-        return finish(block, count_of)
+    if span == 1:
+        return tallies.groupBy("bucket").applyInArrow(count, TALLIES)
+    relays = tallies.withColumn("relay", F.floor(F.col("sender") / fan_in).cast("int"))
+    relays = relays.groupBy("relay", "bucket")
+    totals = _totals(relays.applyInArrow(pass_on, TALLIES), fan_in, span // fan_in)
+    totals = totals.withColumn("first", F.col("bucket") - F.col("bucket") % span)
+    return relays.cogroup(totals.groupBy("sender", "first")).applyInArrow(pass_back, TALLIES)
 
-    block = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)).cast("int")
-    dealt = rows.withColumn("block", block).groupBy("block")
-    tallies = dealt.applyInArrow(count_block, TALLIES)
-    totals = tallies.groupBy("bucket").applyInArrow(count_bucket, TALLIES)
-    return dealt.cogroup(totals.groupBy("block")).applyInArrow(finish_block, schema)
 
+def _look_up(slots: np.ndarray, totals: pa.Table) -> np.ndarray:
+    _, repeated, counts = _unpack(totals)
+    found = pc.index_in(pa.array(slots), pa.array(repeated))
+    return np.append(counts, 1)[found.fill_null(-1).to_numpy()]
 
-def _pack(block: np.ndarray, slot: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Make one row of each run of entries that agree in block and bucket."""
-    bucket = slot >> 32
-    first = np.flatnonzero(run_starts(block) | run_starts(bucket))
+
+def _pack(sender: np.ndarray, slot: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Make one row of each run of entries that agree in sender and range of buckets."""
+    bucket = (slot >> 32) // span * span
+    first = np.flatnonzero(run_starts(sender) | run_starts(bucket))
     offsets = pa.array(np.append(first, len(slot)), pa.int32())
-    counts = np.minimum(counts, MAX_COUNT)
+
+    def lists(values: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(offsets, values.astype(np.int32))
+
     return pa.table(
         {
-            "block": block[first].astype(np.int32),
+            "sender": sender[first].astype(np.int32),
             "bucket": bucket[first].astype(np.int32),
-            "tags": pa.ListArray.from_arrays(offsets, slot.astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+            "shifts": lists((slot >> 32) - bucket),
+            "tags": lists(slot),
+            "counts": lists(np.minimum(counts, MAX_COUNT)),
         }
     )
 
 
 def _unpack(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return each entry's sender, count and, between them, its *slot*: bucket and tag in one."""
     sizes = pc.list_value_length(tallies["tags"]).to_numpy()
-    block, bucket = (np.repeat(tallies[name].to_numpy(), sizes) for name in ("block", "bucket"))
-    tags, counts = (pc.list_flatten(tallies[name]).to_numpy() for name in ("tags", "counts"))
-    return block, bucket.astype(np.int64) << 32 | tags.view(np.uint32), counts
+    sender, bucket = (np.repeat(tallies[name].to_numpy(), sizes) for name in ("sender", "bucket"))
+    lists = ("shifts", "tags", "counts")
+    shifts, tags, counts = (pc.list_flatten(tallies[name]).to_numpy() for name in lists)
+    return sender, (bucket + shifts).astype(np.int64) << 32 | tags.view(np.uint32), counts

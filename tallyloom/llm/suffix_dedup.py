@@ -9,7 +9,8 @@ can be sorted apart. Consecutive windows with one anchor travel together as a *s
    All windows of a final bucket but the earliest are repeats.
 3. A bucket too large for one task goes through the same steps again with whole windows as anchors.
 
-Equal segments are merged in every task before they are shuffled, which bounds groups of copies.
+Equal segments are merged in every block before they are shuffled, and those of a large bucket again
+in salted groups, so that few of any number of copies reach the next step.
 """
 
 import numpy as np
@@ -30,7 +31,7 @@ from tallyloom.llm.buffers import (
     ranges,
     run_starts,
 )
-from tallyloom.llm.key_counts import CountOf, block_count, map_with_counts
+from tallyloom.llm.key_counts import BLOCK_BYTES, CountOf, block_count, map_with_counts
 from tallyloom.llm.staging import settle, shuffle_width
 from tallyloom.llm.suffix_buckets import bucket_pointers
 from tallyloom.operators.joins import never_broadcast
@@ -72,10 +73,14 @@ def remove_repeats(
         text.alias("text"),
     )
     found = _find_repeats(_pieces(texts, min_bytes), min_bytes, max(min_bytes // 3, 1), max_bucket)
-    crowded = found.where(F.col("text").isNotNull()).select(*PLACE, "text")
-    if not crowded.isEmpty():
-        found = found.union(_find_repeats(crowded, min_bytes, min_bytes, np.inf))
-    return _cut_out(texts, found.where(F.col("text").isNull()))
+    spans = found.where(F.col("text").isNull())
+    for limit in (max_bucket, np.inf):
+        crowded = found.where(F.col("text").isNotNull()).select(*PLACE, "text")
+        if crowded.isEmpty():
+            break
+        found = _find_repeats(crowded, min_bytes, min_bytes, limit)
+        spans = spans.union(found.where(F.col("text").isNull()))
+    return _cut_out(texts, spans)
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
@@ -118,10 +123,12 @@ def _find_repeats(pieces: DataFrame, window: int, gram: int, max_bucket: float)
         crowded = distinct.filter(distinct["anchor"].is_null())
         return pa.concat_tables([rows.filter(rows["text"].is_null()), copies, *repeats, crowded])
 
-    blocks = block_count(pieces)
+    # Where every window is a segment, a block grows far more when it is cut.
+    blocks = block_count(pieces, BLOCK_BYTES if gram < window else BLOCK_BYTES // 8)
+    salt = F.pmod(F.xxhash64(*PLACE), F.lit(-(-blocks // min(max_bucket, blocks))))
     destination = F.coalesce(
         "anchor",
-        F.when(F.col("text").isNotNull(), F.xxhash64("text")),
+        F.when(F.col("text").isNotNull(), F.xxhash64("text", salt)),
         F.xxhash64(*PLACE),
     )
     groups = max(2 * blocks, shuffle_width(pieces))
