@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import or_empty
-from tallyloom.llm.staging import measured, settle
+from tallyloom.llm.staging import measured, settle, sieved
 from tallyloom.operators.joins import never_broadcast, salted_lookup
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -68,7 +68,7 @@ def verified_matches(
 
     Containment is the share of a target's distinct shingles that the whole document holds.
     ``matches`` lists (name, containment) for those at ``threshold`` or above, best first and then
-    by name; a name counts once. Only documents with a candidate are shingled and shuffled.
+    by name; a name counts once. Documents without a candidate are sieved out before the shuffle.
     """
     candidates = settle(candidates)
     wanted = targets.withColumn("shingles", F.array_distinct("shingles"))
@@ -77,7 +77,7 @@ def verified_matches(
         .groupBy(*ROW, "width")
         .agg(F.collect_list(F.struct("name", "shingles")).alias("targets"))
     )
-    suspects = rows.drop("doc_id").join(measured(candidates.select(ROW)), ROW, "left_semi")
+    suspects = sieved(rows.drop("doc_id"), candidates, "text_hash")
 
     # A document is shingled once, however many targets it may hold.
     held = F.array_intersect(F.flatten("targets.shingles"), shingles("words", F.col("width")))

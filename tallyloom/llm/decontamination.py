@@ -28,7 +28,7 @@ from tallyloom.llm.containment import (
     without_matches,
     words,
 )
-from tallyloom.llm.staging import measured_join, settle
+from tallyloom.llm.staging import probe, settle
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -78,7 +78,7 @@ def _search(documents: DataFrame, items: DataFrame, width: int, threshold: float
     sketches = (_document_sketches(rows, *setting) for setting in ceilings.items())
     probes, index = reduce(DataFrame.union, sketches), index.drop("width")
     candidates = (
-        measured_join(probes, index, ["value"], ROW[0])
+        probe(probes, index, "value", ROW[0])
         .groupBy(*ROW, "target", "collisions_needed")
         .count()
         .where(F.col("count") >= F.col("collisions_needed"))

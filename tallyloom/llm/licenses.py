@@ -23,7 +23,7 @@ from tallyloom.llm.containment import (
     with_matches,
     words,
 )
-from tallyloom.llm.staging import measured_join, settle
+from tallyloom.llm.staging import probe, settle
 
 SHINGLE_WORDS = 3
 THRESHOLD = 0.8
@@ -97,7 +97,7 @@ def scan_licenses(
     members = [F.coalesce(F.get("fragment", n), first) for n in range(banding.fragment)]
     index = settle(banding.keys(fragments, members, bands).select("key", "target").distinct())
     probes = (_window_keys(rows, own_width, banding, bands) for own_width in widths_of(targets))
-    collisions = measured_join(reduce(DataFrame.union, probes), index, ["key"], ROW[0])
+    collisions = probe(reduce(DataFrame.union, probes), index, "key", ROW[0])
     candidates = collisions.select(*ROW, "target").distinct()
     found = verified_matches(rows, candidates, targets, "license", threshold)
     matched = with_matches(documents, found)

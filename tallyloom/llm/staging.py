@@ -1,6 +1,7 @@
 """What the operators do between their steps: store, narrow and merge intermediate tables."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,14 @@ from tallyloom.operators.joins import never_broadcast, salted_lookup
 from tallyloom.session import SHUFFLE_PARTITIONS, materialize
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = Lock()
 
-# Rows of a few numbers each: some tens of megabytes as a hash table.
-MAX_BROADCAST_ROWS = 1_000_000
+# Rows of a few numbers each: up to about 40 MB as a hash table.
+MAX_BROADCAST_ROWS = 250_000
+
+# A sieve has up to 2**20 words of 64 bits, and sets three bits of one word for each hash.
+SIEVE_WORDS = 1 << 20
+SIEVE_FIELDS = (24, 30, 36)
 
 FAN_IN = 64
 
@@ -22,13 +28,15 @@ def settle(rows: DataFrame) -> DataFrame:
     Otherwise the shuffle files of every step stay on disk until garbage happens to be collected.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(RELEASE_SHUFFLES)
-    settings.set(RELEASE_SHUFFLES, "true")
-    try:
-        # A DataFrame reads the setting when it is made.
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(RELEASE_SHUFFLES, before)
+    with _CHANGING_SETTINGS:
+        before = settings.get(RELEASE_SHUFFLES)
+        settings.set(RELEASE_SHUFFLES, "true")
+        try:
+            # A DataFrame reads the setting when it is made.
+            rows = rows.select("*")
+        finally:
+            settings.set(RELEASE_SHUFFLES, before)
+    return materialize(rows)
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -50,6 +58,25 @@ def measured_join(
     return salted_lookup(rows, never_broadcast(table), keys, spread_by, how)
 
 
+def sieved(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Drop most ``rows`` whose ``key``, a 64-bit hash, is not in ``table``, without a shuffle.
+
+    The table is condensed into a Bloom filter of bounded size, and that is broadcast.
+    """
+    word_no = F.pmod(key, F.lit(SIEVE_WORDS)).alias("_word_no")
+    bits = F.expr(" | ".join(f"(1L << int(({key} >> {at}) & 63))" for at in SIEVE_FIELDS))
+    sieve = F.broadcast(table.groupBy(word_no).agg(F.bit_or(bits).alias("_word")))
+    joined = rows.select("*", word_no).join(sieve, "_word_no")
+    return joined.where(bits.bitwiseAND(F.col("_word")) == bits).select(rows.columns)
+
+
+def probe(probes: DataFrame, index: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join very many ``probes``, few of which match, to a stored ``index`` on a 64-bit hash."""
+    if not _is_small(index):
+        probes = settle(sieved(probes, index, key))
+    return measured_join(probes, index, [key], spread_by)
+
+
 def tree_merge(
     partials: DataFrame, key: str, value: str, parts: int, merge: Callable[[Column], Column]
 ) -> DataFrame:
