@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import lookup, spread_if_small
 from tallyloom.operators.needle_filter import LONG, STEP, NeedleFilter, lay_out
 from tallyloom.session import materialize
 
@@ -126,13 +126,14 @@ def _search(
     ).first()
     scans = -(-entries // MAX_FILTER_ENTRIES)
     bits = min((WORDS_PER_ENTRY * entries // scans).bit_length(), MAX_FILTER_BITS)
+    in_order = spread_if_small(texts, key).sortWithinPartitions(*key)
     others = texts.drop(*fields).schema
     schema = StructType([*others, *StructType.fromDDL(f"needle string, {added}")])
 
     def scan(number: int) -> DataFrame:
         own = needles.where(F.pmod(F.xxhash64("needle"), F.lit(scans)) == number)
         bloom = NeedleFilter.build(own, bits, lengths, depths)
-        found = texts.sortWithinPartitions(*key).mapInArrow(
+        found = in_order.mapInArrow(
             lambda batches: report(_offers(rows, fields, bloom) for rows in _slices(batches, key)),
             schema,
         )
