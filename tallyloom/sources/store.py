@@ -173,7 +173,7 @@ class StoredTable:
             folders,
             format=self.file_format,
             schema=self.schema,
-            recursiveFileLookup=bool(self.by_day_of),
+            recursiveFileLookup=True,
             **FORMAT_OPTIONS[self.file_format],
         )
 
