@@ -12,6 +12,7 @@ pivot, which connects such groups, and then all pairs that remain.
 
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,6 @@ from tallyloom.sources.store import no_rows
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# Pivots are tried up to so many times, while the pairs that remain outnumber all postings.
-PIVOT_PASSES = 4
 MEMBERS_PER_SALT = 256
 
 
@@ -123,17 +122,22 @@ class _Join:
         ).select("node", "n_shingles", rest.alias("rest"), "col.*")
 
     def components(self) -> DataFrame:
-        """Return (node, component) for every node."""
+        """Return (node, component) for every node.
+
+        Pivots are tried while the pairs that remain outnumber all postings: twice, and then for as
+        long as each pass halves them.
+        """
         labels = self.sets.select("node", F.col("node").alias("component"))
         postings = self.postings.withColumn("component", F.col("node"))
         affordable = self.sets.agg(F.sum(F.size("prefix"))).first()[0]
         tried = no_rows(labels.sparkSession, "a bigint, b bigint")
-        for attempt in range(PIVOT_PASSES + 1):
+        remaining = None
+        for attempt in count():
             buckets = _mixed_buckets(postings, attempt)
-            remaining = buckets.agg(F.sum("pairs")).first()[0]
+            before, remaining = remaining, buckets.agg(F.sum("pairs")).first()[0]
             if not remaining:
                 break
-            exhaustive = remaining <= affordable or attempt == PIVOT_PASSES
+            exhaustive = remaining <= affordable or (attempt >= 2 and remaining > before / 2)
             pairs = self.candidates(postings, buckets, exhaustive)
             pairs = settle(pairs.join(tried, ["a", "b"], "left_anti"))
             tried = tried.union(pairs.select("a", "b"))
@@ -152,10 +156,12 @@ class _Join:
         """Return distinct pairs of nodes (a, b) that may link two components (one, other).
 
         A bucket is probed by its pivot or, if ``exhaustive``, by all members outside the pivot's
-        component. A large bucket is dealt to many tasks, which each get the probes.
+        component. A large bucket is dealt to many tasks, which each get the probes. A member that
+        fails the positional filter even against the bucket's shortest set takes no part.
         """
         salts = F.ceil(F.col("members") / MEMBERS_PER_SALT)
-        members = measured_join(postings, buckets, ["shingle"], "node")
+        in_reach = self._suffices(1 + F.col("rest"), F.col("n_shingles") + F.col("shortest"))
+        members = measured_join(postings, buckets, ["shingle"], "node").where(in_reach)
         probing = F.col("component") != F.col("major") if exhaustive else F.expr("node = pivot")
         x = members.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
         y = members.where(probing).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -210,7 +216,7 @@ class _Join:
 
 
 def _mixed_buckets(postings: DataFrame, attempt: int) -> DataFrame:
-    """Describe the buckets that hold several components: (shingle, members, major, pivot, pairs).
+    """Describe the buckets that hold several components, by their ``members`` and ``shortest``.
 
     ``major`` is a bucket's largest component and ``pivot`` a member of it; ``pairs`` is what trying
     the others against all would cost. Edits add rare shingles, so the first pivot is the member
@@ -225,12 +231,14 @@ def _mixed_buckets(postings: DataFrame, attempt: int) -> DataFrame:
         postings.groupBy("shingle", "component")
         .agg(
             F.count("*").alias("size"),
+            F.min("n_shingles").alias("shortest"),
             F.max(merit).alias("merit"),
             F.max_by("node", merit).alias("pivot"),
         )
         .groupBy("shingle")
         .agg(
             F.sum("size").alias("members"),
+            F.min("shortest").alias("shortest"),
             F.max_by("component", weight).alias("major"),
             F.max_by("pivot", weight).alias("pivot"),
             (outsiders * (F.sum("size") - 1)).alias("pairs"),
