@@ -41,12 +41,12 @@ def similar_groups(
     the smallest id reachable by links.
 
     A null or blank text has no shingles and no links. A row without an id links with nothing and
-    has a null component. Repeated rows are each returned, and rows that share an id stand for one
-    document, which passes on the links of all its texts.
+    has a null component. Repeated rows are each returned, and different texts under one id each
+    keep their own row, but join the components that they link to.
     """
     join = _Join(documents, width, threshold)
     nodes = join.sets.select("digest", "node")
-    named = nodes.join(join.components(), "node").select("digest", "component")
+    named = nodes.join(join.components(), "node").select("digest", "component").distinct()
     rows = join.rows.select("doc_id", "n_shingles", "digest")
     linkable = F.col("digest").isNotNull()
     return (

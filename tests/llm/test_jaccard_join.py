@@ -59,6 +59,11 @@ def test_null_ids_and_repeated_rows(spark):
     assert_rows(kept.select("doc_id"), [(None,), (2,), (4,), (5,)])
 
 
+def test_different_texts_under_one_id(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (3, "b")]
+    assert_rows(similar_groups(table(spark, rows)), [(doc_id, 1, 1) for doc_id, _ in rows])
+
+
 def test_empty_table(spark):
     assert_rows(similar_groups(table(spark, [])), [])
 
