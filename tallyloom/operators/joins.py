@@ -56,7 +56,11 @@ class HotKeys:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "left",
 ) -> DataFrame:
     """Join ``rows`` to ``table``, dealing the rows of each hot key to many tasks by ``spread_by``.
 

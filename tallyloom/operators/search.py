@@ -90,10 +90,9 @@ class Corpus:
         asks = materialize(answerable.groupBy(*ASK).agg(F.count("*").alias("searches")))
         needles = asks.withColumn("depth", F.when(limit < 0, ALL_MATCHES).otherwise(limit))
         found = find_matches(needles, self._lowered, ["doc_id"], DOCUMENT_FIELDS)
-        found = materialize(found.select("needle", "doc_id"))
+        found = range_blocks(found.select("needle", "doc_id"), ["needle"], ["doc_id"])
 
-        blocks = range_blocks(found, ["needle"], ["doc_id"])
-        ranked = number_rows(blocks, ["needle"], ["doc_id"], "hit_no", 1)
+        ranked = number_rows(found, ["needle"], ["doc_id"], "hit_no", 1)
         ranked = ranked.withColumn("page_no", page_of(F.col("hit_no") - 1))
         pages = (
             asks.join(found.groupBy("needle").count(), "needle")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import lookup, spread_if_small
+from tallyloom.operators.joins import salted_lookup, spread_if_small
 from tallyloom.operators.needle_filter import LONG, STEP, NeedleFilter, lay_out
 from tallyloom.session import materialize
 
@@ -75,7 +75,8 @@ def find_matches(
                 .append_column("field_no", pa.array(offers.field_no[at], pa.int32()))
             )
 
-    return _search(needles, texts, key, fields, first_matches, "field_no int")
+    reported = materialize(_scan(needles, texts, key, fields, first_matches, "field_no int"))
+    return salted_lookup(reported, needles.select("needle"), ["needle"], F.hash(*key), "left_semi")
 
 
 def count_matches(
@@ -100,13 +101,14 @@ def count_matches(
     counts = ["matches", "first_field_matches"]
     every = needles.withColumn("depth", F.lit(ALL_MATCHES))
     return (
-        _search(every, texts, key, fields, tally, ", ".join(f"{name} long" for name in counts))
+        _scan(every, texts, key, fields, tally, ", ".join(f"{name} long" for name in counts))
         .groupBy("needle")
         .agg(*(F.sum(name).alias(name) for name in counts), F.min(F.struct(*key)).alias("first"))
+        .join(needles, "needle", "left_semi")
     )
 
 
-def _search(
+def _scan(
     needles: DataFrame,
     texts: DataFrame,
     key: Sequence[str],
@@ -114,7 +116,7 @@ def _search(
     report: Callable[[Iterator[_Offers]], Iterator[pa.RecordBatch]],
     added: str,
 ) -> DataFrame:
-    """Have each task ``report`` on its offers, and keep the rows whose ``needle`` is one."""
+    """Have each task ``report`` on its offers, adding ``needle`` and the columns ``added``."""
     depth = F.least(F.max("depth"), F.lit(ALL_MATCHES))
     rounded = F.when(depth <= EXACT_DEPTH, depth).otherwise(F.pow(2, F.ceil(F.log2(depth))))
     needles = needles.groupBy("needle").agg(rounded.cast("long").alias("depth"))
@@ -130,7 +132,7 @@ def _search(
     others = texts.drop(*fields).schema
     schema = StructType([*others, *StructType.fromDDL(f"needle string, {added}")])
 
-    def scan(number: int) -> DataFrame:
+    def one_scan(number: int) -> DataFrame:
         own = needles.where(F.pmod(F.xxhash64("needle"), F.lit(scans)) == number)
         bloom = NeedleFilter.build(own, bits, lengths, depths)
         found = in_order.mapInArrow(
@@ -142,8 +144,7 @@ def _search(
             bloom.words.destroy()
         return found
 
-    reported = reduce(DataFrame.union, map(scan, range(scans)))
-    return lookup(reported, needles, ["needle"], "left_semi")
+    return reduce(DataFrame.union, map(one_scan, range(scans)))
 
 
 def _slices(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -20,13 +20,13 @@ FILTERS = {"one": {}, "several": {"MAX_FILTER_ENTRIES": 1500}, "full": {"MAX_FIL
 @pytest.fixture
 def offered(monkeypatch):
     """The tables that scans hand to the join with the needles."""
-    tables, lookup = [], substrings.lookup
+    tables, lookup = [], substrings.salted_lookup
 
     def noting_lookup(rows, *arguments):
         tables.append(rows)
         return lookup(rows, *arguments)
 
-    monkeypatch.setattr(substrings, "lookup", noting_lookup)
+    monkeypatch.setattr(substrings, "salted_lookup", noting_lookup)
     return tables
 
 
