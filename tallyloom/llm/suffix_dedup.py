@@ -251,20 +251,24 @@ def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
         F.filter("starts", lambda _, index: gap_before(index)).alias("start"),
         F.filter("ends", lambda _, index: gap_before(index + 1)).alias("end"),
     )
-    between = F.zip_with(
-        F.array_prepend("end", 0),
-        F.array_append("start", F.length("text")),
-        lambda first, last: F.substring("text", first + 1, last - first).cast("string"),
-    )
-    kept = F.array_join(between, "")
-    return (
-        texts.join(never_broadcast(merged), DOCUMENT, "left")
-        .withColumns({"start": or_empty("start"), "end": or_empty("end")})
-        .select(
-            "doc_id",
-            F.length("text").cast("long").alias("n_bytes"),
-            F.arrays_zip("start", "end").alias("spans"),
-            kept.cast("binary").alias("kept"),
-            F.make_valid_utf8(kept).alias("kept_text"),
-        )
+    # Only the texts that lose something travel to Python.
+    affected = F.when(F.col("start").isNotNull(), F.col("text"))
+    kept = F.coalesce(F.arrow_udf(_between_spans, "binary")(affected, "start", "end"), "text")
+    return texts.join(never_broadcast(merged), DOCUMENT, "left").select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        or_empty(F.arrays_zip("start", "end")).alias("spans"),
+        kept.alias("kept"),
+        F.make_valid_utf8(kept.cast("string")).alias("kept_text"),
     )
+
+
+def _between_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    """Keep what lies between spans. Spark's own functions would copy the text for every span."""
+
+    def keep(text: bytes, own_starts: list[int], own_ends: list[int]) -> bytes:
+        gaps = zip([0, *own_ends], [*own_starts, len(text)])
+        return b"".join(text[first:last] for first, last in gaps)
+
+    rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+    return pa.array([None if row[0] is None else keep(*row) for row in rows], pa.binary())
