@@ -6,13 +6,15 @@ Near Duplicate Detection", 2008), and is then verified once on the whole sets.
 
 Equal sets are joined once, under their smallest id, the *node*. Nodes that share a prefix shingle
 form a *bucket*. A large group of near copies has far more pairs than it takes to connect it, so
-only pairs between different components are ever tried: first each bucket's members against one
-pivot, which connects such groups, and then all pairs that remain.
+only pairs between different components are ever tried: first a large bucket's members against one
+pivot, which connects such groups, and then its *outsiders*, those not in its largest component,
+against all its members.
 """
 
 from fractions import Fraction
 from functools import reduce
 from itertools import count
+from math import inf
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,11 @@ from tallyloom.sources.store import no_rows
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# So many outsiders are tried against their whole bucket. Those that a pivot has left over rarely
+# pass the filters, so more of them are affordable.
+FEW_AT_FIRST = 3
+FEW_AFTER_PIVOTS = 256
+
 MEMBERS_PER_SALT = 256
 
 
@@ -90,7 +97,7 @@ def similar_pairs(
     """
     join = _Join(documents, width, threshold)
     postings = join.postings.withColumn("component", F.col("node"))
-    pairs = join.candidates(postings, _mixed_buckets(postings, 0), exhaustive=True)
+    pairs = join.candidates(join.members(postings, _mixed_buckets(postings, 0)), few=inf)
     copies = measured_join(
         join.rows.select("doc_id", "digest").dropna(),
         join.sets.select("digest", "node"),
@@ -124,22 +131,23 @@ class _Join:
     def components(self) -> DataFrame:
         """Return (node, component) for every node.
 
-        Pivots are tried while the pairs that remain outnumber all postings: twice, and then for as
-        long as each pass halves them.
+        A bucket with few outsiders is finished in one pass, and only the others go on to the next.
+        Those get a pivot twice, and then for as long as each pass halves their pairs.
         """
         labels = self.sets.select("node", F.col("node").alias("component"))
         postings = self.postings.withColumn("component", F.col("node"))
-        affordable = self.sets.agg(F.sum(F.size("prefix"))).first()[0]
         tried = no_rows(labels.sparkSession, "a bigint, b bigint")
         remaining = None
         for attempt in count():
             buckets = _mixed_buckets(postings, attempt)
-            before, remaining = remaining, buckets.agg(F.sum("pairs")).first()[0]
+            totals = buckets.agg(F.sum("pairs"), F.max("outsiders")).first()
+            before, (remaining, most_outsiders) = remaining, totals
             if not remaining:
                 break
-            exhaustive = remaining <= affordable or (attempt >= 2 and remaining > before / 2)
-            pairs = self.candidates(postings, buckets, exhaustive)
-            pairs = settle(pairs.join(tried, ["a", "b"], "left_anti"))
+            stalled = attempt >= 2 and remaining > before / 2
+            few = inf if stalled else FEW_AFTER_PIVOTS if attempt else FEW_AT_FIRST
+            members = self.members(postings, buckets)
+            pairs = settle(self.candidates(members, few).join(tried, ["a", "b"], "left_anti"))
             tried = tried.union(pairs.select("a", "b"))
             if not pairs.isEmpty():
                 links = self.verify(pairs).select("one", "other").toDF("a", "b")
@@ -147,22 +155,29 @@ class _Join:
                 merged = measured_join(labels, roots, ["component"], "node", "left")
                 component = F.coalesce("root", "component").alias("component")
                 labels = settle(merged.select("node", component))
-            if exhaustive:
+            if most_outsiders <= few:
                 break
-            postings = measured_join(self.postings, labels, ["node"], "shingle")
+            unfinished = members.where(F.col("outsiders") > few).select(self.postings.columns)
+            postings = measured_join(unfinished, labels, ["node"], "shingle")
         return labels
 
-    def candidates(self, postings: DataFrame, buckets: DataFrame, exhaustive: bool) -> DataFrame:
+    def members(self, postings: DataFrame, buckets: DataFrame) -> DataFrame:
+        """Store the postings of these buckets, each with its bucket's description.
+
+        One that fails the positional filter even against the bucket's shortest set is left out.
+        """
+        in_reach = self._suffices(1 + F.col("rest"), F.col("n_shingles") + F.col("shortest"))
+        return settle(measured_join(postings, buckets, ["shingle"], "node").where(in_reach))
+
+    def candidates(self, members: DataFrame, few: float) -> DataFrame:
         """Return distinct pairs of nodes (a, b) that may link two components (one, other).
 
-        A bucket is probed by its pivot or, if ``exhaustive``, by all members outside the pivot's
-        component. A large bucket is dealt to many tasks, which each get the probes. A member that
-        fails the positional filter even against the bucket's shortest set takes no part.
+        A bucket is probed by all its outsiders if they are at most ``few``, and else by its pivot.
+        A large bucket is dealt to many tasks, which each get the probes.
         """
         salts = F.ceil(F.col("members") / MEMBERS_PER_SALT)
-        in_reach = self._suffices(1 + F.col("rest"), F.col("n_shingles") + F.col("shortest"))
-        members = measured_join(postings, buckets, ["shingle"], "node").where(in_reach)
-        probing = F.col("component") != F.col("major") if exhaustive else F.expr("node = pivot")
+        is_outsider, is_pivot = F.expr("component != major"), F.expr("node = pivot")
+        probing = F.when(F.col("outsiders") <= few, is_outsider).otherwise(is_pivot)
         x = members.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
         y = members.where(probing).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         fields = F.struct("node", "component", "n_shingles", "rest", *SIGNATURE)
@@ -219,8 +234,8 @@ def _mixed_buckets(postings: DataFrame, attempt: int) -> DataFrame:
     """Describe the buckets that hold several components, by their ``members`` and ``shortest``.
 
     ``major`` is a bucket's largest component and ``pivot`` a member of it; ``pairs`` is what trying
-    the others against all would cost. Edits add rare shingles, so the first pivot is the member
-    with the fewest before this one. Later pivots are drawn by lot.
+    the ``outsiders`` against all would cost. Edits add rare shingles, so the first pivot is the
+    member with the fewest before this one. Later pivots are drawn by lot.
     """
     lot = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(2**20)) / 2**20
     position = F.col("n_shingles") - F.col("rest") if attempt == 0 else F.lit(1)
@@ -241,6 +256,7 @@ def _mixed_buckets(postings: DataFrame, attempt: int) -> DataFrame:
             F.min("shortest").alias("shortest"),
             F.max_by("component", weight).alias("major"),
             F.max_by("pivot", weight).alias("pivot"),
+            outsiders.alias("outsiders"),
             (outsiders * (F.sum("size") - 1)).alias("pairs"),
         )
         .where(F.col("pairs") > 0)
