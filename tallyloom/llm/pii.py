@@ -15,6 +15,7 @@ from tallyloom.functions.arrays import or_empty
 from tallyloom.llm.buffers import balanced_slices
 from tallyloom.llm.pii_patterns import pattern_spans
 from tallyloom.llm.pii_tagger import Span, Tagger, train
+from tallyloom.llm.staging import text_function
 
 PATTERN, TAGGER = "pattern", "tagger"
 SPANS = "array<struct<kind:string, start:int, end:int, source:string>>"
@@ -69,7 +70,7 @@ def personal_data(text: Column | str, tagger: Tagger) -> Column:
             found += map(_combine, batch, _tag_whole(own, batch))
         return pa.array(found, arrow_type)
 
-    return F.arrow_udf(scan, result)(text)
+    return text_function(scan, result)(text)
 
 
 def _tag_whole(tagger: Tagger, texts: list[str]) -> list[list[Span]]:

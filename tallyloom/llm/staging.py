@@ -1,10 +1,11 @@
-"""What the operators do between their steps: store, narrow and merge intermediate tables."""
+"""What the operators do between their steps: store, narrow, batch and merge their tables."""
 
 from collections.abc import Callable, Sequence
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyloom.operators.joins import never_broadcast, salted_lookup
 from tallyloom.session import SHUFFLE_PARTITIONS, materialize
@@ -12,6 +13,9 @@ from tallyloom.session import SHUFFLE_PARTITIONS, materialize
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHANGING_SETTINGS = Lock()
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
 # Rows of a few numbers each: up to about 40 MB as a hash table.
 MAX_BROADCAST_ROWS = 250_000
 
@@ -39,6 +43,18 @@ def settle(rows: DataFrame) -> DataFrame:
     return materialize(rows)
 
 
+def text_function(function: Callable, result_type: DataType | str) -> Callable[..., Column]:
+    """Make an Arrow function for whole texts.
+
+    Unless the session sets a size, this lowers its batches from 64 MB to ``BATCH_BYTES``. Each task
+    holds several copies of a batch outside the heap, and the allocators keep that memory.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(ARROW_BATCH_BYTES, None) is None:
+        settings.set(ARROW_BATCH_BYTES, BATCH_BYTES)
+    return F.arrow_udf(function, result_type)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """Return the number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))

@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tallyloom.llm.buffers import (
     MULTIPLIER,
@@ -13,6 +12,7 @@ from tallyloom.llm.buffers import (
     sums_between,
     word_hashes,
 )
+from tallyloom.llm.staging import text_function
 
 # Classes of bytes. One that continues a character counts as nothing, and all others are symbols.
 BYTE_CLASSES = {
@@ -59,7 +59,7 @@ def text_statistics(text: Column | str) -> Column:
         values = np.concatenate([np.empty(0), *(row.ravel() for row in rows)])
         return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(STATISTICS)), values)
 
-    return F.arrow_udf(measure, "array<double>")(text)
+    return text_function(measure, "array<double>")(text)
 
 
 def _measure(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

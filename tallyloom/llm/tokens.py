@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyloom.llm.buffers import balanced_slices, flat_bytes, offsets_of, ranges
+from tallyloom.llm.staging import text_function
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
@@ -99,7 +100,7 @@ def _encoding_function(rows: DataFrame, path: str, work: Callable, result_type:
             yield work(encoder, texts)
 
     # Without the flag, the optimizer copies the call into every filter on its result.
-    return F.arrow_udf(encode_batches, result_type).asNondeterministic()
+    return text_function(encode_batches, result_type).asNondeterministic()
 
 
 class _Encoder:
