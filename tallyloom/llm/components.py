@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.staging import measured_join, settle
+from tallyloom.llm.staging import measured_join
+from tallyloom.session import materialize
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """
     edges = _pointing_down(edges, F.col("a"), F.col("b"), F.lit(True))
     while not edges.where("moved").isEmpty():
-        smallest = settle(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+        smallest = materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
         onward = smallest.toDF("root", "onward")
         known = measured_join(edges, smallest, ["node"], "root")
         known = measured_join(known, onward, ["root"], "node", "left")
@@ -29,4 +30,4 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 def _pointing_down(edges: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
     ends = F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
     proper = edges.where(a != b).select(*ends, moved.alias("moved"))
-    return settle(proper.groupBy("node", "root").agg(F.bool_or("moved").alias("moved")))
+    return materialize(proper.groupBy("node", "root").agg(F.bool_or("moved").alias("moved")))

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import or_empty
-from tallyloom.llm.staging import measured, settle, sieved
+from tallyloom.llm.staging import measured, sieved
 from tallyloom.operators.joins import never_broadcast, salted_lookup
+from tallyloom.session import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -42,7 +43,7 @@ def numbered_targets(texts: DataFrame, name: str, width: int) -> DataFrame:
     A text with fewer words than ``width`` is one shingle of its own width. Texts without words are
     left out, and repeated rows count once.
     """
-    return settle(
+    return materialize(
         texts.select(F.col(name).alias("name"), words("text").alias("words"))
         .distinct()
         .where(F.size("words") > 0)
@@ -70,7 +71,7 @@ def verified_matches(
     ``matches`` lists (name, containment) for those at ``threshold`` or above, best first and then
     by name; a name counts once. Documents without a candidate are sieved out before the shuffle.
     """
-    candidates = settle(candidates)
+    candidates = materialize(candidates)
     wanted = targets.withColumn("shingles", F.array_distinct("shingles"))
     suspected = (
         salted_lookup(candidates, wanted, ["target"], ROW[0], "inner")
@@ -108,6 +109,6 @@ def with_matches(documents: DataFrame, found: DataFrame) -> DataFrame:
 
 def without_matches(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Keep the documents that have none of the ``verified_matches``, with all their columns."""
-    keys = settle(found.select(ROW))
+    keys = materialize(found.select(ROW))
     same_row = [F.xxhash64(documents[column]) == keys[key] for key, column in zip(ROW, KEYED)]
     return documents.join(measured(keys), same_row, "left_anti")

@@ -28,7 +28,8 @@ from tallyloom.llm.containment import (
     without_matches,
     words,
 )
-from tallyloom.llm.staging import probe, settle
+from tallyloom.llm.staging import probe
+from tallyloom.session import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -71,7 +72,7 @@ def _search(documents: DataFrame, items: DataFrame, width: int, threshold: float
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     rows, targets = keyed_rows(documents), numbered_targets(items, "item_id", width)
-    index = settle(_item_sketches(targets, threshold))
+    index = materialize(_item_sketches(targets, threshold))
 
     # A document's sketches for the partitions are nested, so the deepest serves them all.
     ceilings = dict(index.groupBy("width").agg(F.max("value")).collect()) or {width: -(2**63)}

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.components import smallest_reachable
 from tallyloom.llm.shingle_sets import SIGNATURE, ordered_sets
-from tallyloom.llm.staging import measured, measured_join, settle
+from tallyloom.llm.staging import materialize_and_release, measured, measured_join
 from tallyloom.operators.joins import SALT, HotKeys, lookup, never_broadcast
+from tallyloom.session import materialize
 from tallyloom.sources.store import no_rows
 
 SHINGLE_WORDS = 5
@@ -57,7 +58,7 @@ def similar_groups(
     rows = join.rows.select("doc_id", "n_shingles", "digest")
     linkable = F.col("digest").isNotNull()
     return (
-        measured_join(rows.where(linkable), settle(named), ["digest"], "doc_id")
+        measured_join(rows.where(linkable), materialize(named), ["digest"], "doc_id")
         .unionByName(rows.where(~linkable).withColumn("component", F.col("doc_id")))
         .select("doc_id", "n_shingles", F.col("component").alias("component_id"))
     )
@@ -71,7 +72,7 @@ def drop_near_duplicates(
     Rows without an id stay. Of rows equal in id and text, one stays.
     """
     goes = F.bool_or(F.col("doc_id") != F.col("component_id")).alias("goes")
-    affected = settle(
+    affected = materialize(
         similar_groups(documents, width, threshold)
         .groupBy("doc_id")
         .agg(goes, F.count("doc_id").alias("rows"))
@@ -104,7 +105,7 @@ def similar_pairs(
         ["digest"],
         "doc_id",
     )
-    links = join.verify(settle(pairs)).select("a", "b", "similarity")
+    links = join.verify(materialize(pairs)).select("a", "b", "similarity")
     return links, copies.where(F.col("doc_id") != F.col("node")).select("doc_id", "node")
 
 
@@ -115,9 +116,9 @@ class _Join:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
         self.threshold = Fraction(threshold).limit_denominator(10**6)
-        self.rows = settle(ordered_sets(documents, width, self.threshold))
+        self.rows = materialize_and_release(ordered_sets(documents, width, self.threshold))
         lists = F.when(F.size("shared") > 0, F.struct("n_shingles", "shared", "prefix"))
-        self.sets = settle(
+        self.sets = materialize(
             self.rows.where(F.col("digest").isNotNull())
             .groupBy("digest")
             .agg(F.min("doc_id").alias("node"), F.any_value(lists, True).alias("lists"))
@@ -147,14 +148,14 @@ class _Join:
             stalled = attempt >= 2 and remaining > before / 2
             few = inf if stalled else FEW_AFTER_PIVOTS if attempt else FEW_AT_FIRST
             members = self.members(postings, buckets)
-            pairs = settle(self.candidates(members, few).join(tried, ["a", "b"], "left_anti"))
+            pairs = materialize(self.candidates(members, few).join(tried, ["a", "b"], "left_anti"))
             tried = tried.union(pairs.select("a", "b"))
             if not pairs.isEmpty():
                 links = self.verify(pairs).select("one", "other").toDF("a", "b")
                 roots = smallest_reachable(links).toDF("component", "root")
                 merged = measured_join(labels, roots, ["component"], "node", "left")
                 component = F.coalesce("root", "component").alias("component")
-                labels = settle(merged.select("node", component))
+                labels = materialize(merged.select("node", component))
             if most_outsiders <= few:
                 break
             unfinished = members.where(F.col("outsiders") > few).select(self.postings.columns)
@@ -167,7 +168,7 @@ class _Join:
         One that fails the positional filter even against the bucket's shortest set is left out.
         """
         in_reach = self._suffices(1 + F.col("rest"), F.col("n_shingles") + F.col("shortest"))
-        return settle(measured_join(postings, buckets, ["shingle"], "node").where(in_reach))
+        return materialize(measured_join(postings, buckets, ["shingle"], "node").where(in_reach))
 
     def candidates(self, members: DataFrame, few: float) -> DataFrame:
         """Return distinct pairs of nodes (a, b) that may link two components (one, other).
@@ -242,7 +243,7 @@ def _mixed_buckets(postings: DataFrame, attempt: int) -> DataFrame:
     merit = 1 / (1 + position + lot)
     weight = F.col("size") + F.col("merit")
     outsiders = (F.sum("size") - F.max("size")).cast("double")
-    return settle(
+    return materialize(
         postings.groupBy("shingle", "component")
         .agg(
             F.count("*").alias("size"),

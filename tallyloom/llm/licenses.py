@@ -23,7 +23,8 @@ from tallyloom.llm.containment import (
     with_matches,
     words,
 )
-from tallyloom.llm.staging import probe, settle
+from tallyloom.llm.staging import probe
+from tallyloom.session import materialize
 
 SHINGLE_WORDS = 3
 THRESHOLD = 0.8
@@ -95,7 +96,7 @@ def scan_licenses(
     # A short fragment repeats its first member, which changes no minimum.
     first = F.get("fragment", 0)
     members = [F.coalesce(F.get("fragment", n), first) for n in range(banding.fragment)]
-    index = settle(banding.keys(fragments, members, bands).select("key", "target").distinct())
+    index = materialize(banding.keys(fragments, members, bands).select("key", "target").distinct())
     probes = (_window_keys(rows, own_width, banding, bands) for own_width in widths_of(targets))
     collisions = probe(reduce(DataFrame.union, probes), index, "key", ROW[0])
     candidates = collisions.select(*ROW, "target").distinct()

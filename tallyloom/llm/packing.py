@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import ordered_list
 from tallyloom.llm.buffers import offsets_of, run_starts
-from tallyloom.llm.staging import measured, settle
+from tallyloom.llm.staging import measured
 from tallyloom.llm.tokens import ID_BYTES, encode_texts
+from tallyloom.session import materialize
 
 CAPACITY = 2048
 PARTITION_PIECES = 50_000
@@ -72,14 +73,14 @@ def pack_pieces(
     Every row is packed, repeated ones too, and equal lengths go in the order read. A null length
     counts as 0, and one above ``capacity`` is an error.
     """
-    numbered = settle(
+    numbered = materialize(
         pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("piece"))
     )
 
     def pack(items: DataFrame, partitions: int, seed: int) -> DataFrame:
         partition = F.pmod(F.xxhash64("sequence_id", F.lit(seed)), F.lit(partitions))
         dealt = items.select("item", "length", "sequence_id", partition.alias("partition"))
-        return settle(
+        return materialize(
             dealt.groupBy("partition").applyInArrow(lambda rows: _repack(rows, capacity), PLACED)
         )
 

@@ -15,8 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.staging import settle, tree_merge
+from tallyloom.llm.staging import tree_merge
 from tallyloom.llm.text_statistics import STATISTICS, text_statistics
+from tallyloom.session import materialize
 
 FREQUENCIES = 128
 PENALTY = 0.1
@@ -84,7 +85,7 @@ def fit_quality_model(
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     measured = documents.select("doc_id", text_statistics("text").alias("statistics"))
     examples = measured.join(known.agg(F.avg("quality").alias("label")), "doc_id")
-    examples = settle(examples.select("statistics", "label"))
+    examples = materialize(examples.select("statistics", "label"))
 
     columns = [F.get("statistics", number) for number in range(len(STATISTICS))]
     prior, parts, center, spread = (

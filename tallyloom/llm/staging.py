@@ -26,10 +26,12 @@ SIEVE_FIELDS = (24, 30, 36)
 FAN_IN = 64
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and have Spark release the shuffles behind them.
 
-    Otherwise the shuffle files of every step stay on disk until garbage happens to be collected.
+    Otherwise those files stay on disk until garbage happens to be collected. The plan must have no
+    join: if one side proves empty, Spark leaves the other running, and its tasks would then hang on
+    a released shuffle.
     """
     settings = rows.sparkSession.conf
     with _CHANGING_SETTINGS:
@@ -89,7 +91,7 @@ def sieved(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def probe(probes: DataFrame, index: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Join very many ``probes``, few of which match, to a stored ``index`` on a 64-bit hash."""
     if not _is_small(index):
-        probes = settle(sieved(probes, index, key))
+        probes = materialize(sieved(probes, index, key))
     return measured_join(probes, index, [key], spread_by)
 
 

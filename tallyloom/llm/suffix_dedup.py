@@ -32,7 +32,7 @@ from tallyloom.llm.buffers import (
     run_starts,
 )
 from tallyloom.llm.key_counts import BLOCK_BYTES, CountOf, block_count, map_with_counts
-from tallyloom.llm.staging import settle, shuffle_width, text_function
+from tallyloom.llm.staging import materialize_and_release, shuffle_width, text_function
 from tallyloom.llm.suffix_buckets import bucket_pointers
 from tallyloom.operators.joins import never_broadcast
 
@@ -132,7 +132,7 @@ def _find_repeats(pieces: DataFrame, window: int, gram: int, max_bucket: float)
         F.xxhash64(*PLACE),
     )
     groups = max(2 * blocks, shuffle_width(pieces))
-    return settle(
+    return materialize_and_release(
         map_with_counts(pieces, blocks, keys_of, cut_block, SEGMENTS)
         .withColumn("group", F.pmod(F.hash(destination), F.lit(groups)))
         .groupBy("group")

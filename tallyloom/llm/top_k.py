@@ -16,8 +16,8 @@ from pyspark.sql.types import IntegralType
 
 from tallyloom.functions.scores import is_finite
 from tallyloom.llm.buffers import offsets_of
-from tallyloom.llm.staging import settle, tree_merge
-from tallyloom.session import task_count
+from tallyloom.llm.staging import tree_merge
+from tallyloom.session import materialize, task_count
 
 TILE_ROWS = 8192
 SCORES_AT_ONCE = 1 << 20
@@ -73,7 +73,7 @@ def is_usable(vector: Column | str) -> Column:
 
 
 def _usable(vectors: DataFrame, number: str) -> DataFrame:
-    return settle(
+    return materialize(
         vectors.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(F.col("embedding").cast(f"array<{number}>")).alias("embedding"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import last
 from tallyloom.llm.prefix_sweep import enclosing_rules
-from tallyloom.llm.staging import settle
+from tallyloom.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -36,10 +36,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
     urls = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
     urls = urls.select(_host_key(F.col("host")).alias("key"), F.struct("*").alias("row"))
-    rules = settle(_canonical(rules))
+    rules = materialize(_canonical(rules))
 
     hosts = rules.select(F.col("host_key").alias("key"), F.col("host_key").alias("rule")).distinct()
-    under_hosts = enclosing_rules(settle(urls), hosts).select(
+    under_hosts = enclosing_rules(materialize(urls), hosts).select(
         "row.*", F.posexplode_outer("stack").alias("level", "host_key")
     )
     # A page's first probe stands for its row. Under no ruled host, it has a key that fits no rule.
@@ -50,7 +50,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     )
     paths = rules.select(_path_key(F.col("host_key"), F.col("path")).alias("key"), "rule")
     return (
-        enclosing_rules(settle(probes), paths)
+        enclosing_rules(materialize(probes), paths)
         .select("row.*", last("stack").alias("fitting"))
         .groupBy("page_id", "host", "path")
         .agg(F.max("fitting").alias("best"), F.count_if("first").alias("copies"))

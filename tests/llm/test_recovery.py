@@ -1,6 +1,7 @@
 """What executors hold may vanish between any two steps, and no result may depend on it."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyloom.llm import jobs, staging
 from tests.llm.corpora import assert_rows
@@ -10,13 +11,13 @@ from tests.llm.corpora import assert_rows
 def test_losing_all_shuffles_and_cached_blocks_after_every_step(
     spark, sample_dir, monkeypatch, name
 ):
-    context, materialize = spark.sparkContext._jsc.sc(), staging.materialize
+    context, checkpoint = spark.sparkContext._jsc.sc(), DataFrame.checkpoint
     expected = jobs.JOBS[name](spark, sample_dir).collect()
     lost_up_to = context.newShuffleId()
 
-    def materialize_and_lose(rows):
+    def checkpoint_and_lose(rows):
         nonlocal lost_up_to
-        stored = materialize(rows)
+        stored = checkpoint(rows)
         first, lost_up_to = lost_up_to, context.newShuffleId()
         for shuffle in range(first, lost_up_to):
             context.env().blockManager().master().removeShuffle(shuffle, True)
@@ -24,6 +25,6 @@ def test_losing_all_shuffles_and_cached_blocks_after_every_step(
             cached.unpersist(True)
         return stored
 
-    monkeypatch.setattr(staging, "materialize", materialize_and_lose)
+    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_and_lose)
     assert_rows(jobs.JOBS[name](spark, sample_dir), expected)
     assert spark.conf.get(staging.RELEASE_SHUFFLES) == "false"
