@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.staging import shuffle_width
 
 OPEN, ROW, CLOSE = 1, 0, -1
+FIRST_SALT, LAST_SALT = -(2**31), 2**31 - 1
 
 # No UTF-8 text holds this byte, so a prefix followed by it comes after all keys with that prefix.
 AFTER_ALL = b"\xff"
@@ -36,11 +37,12 @@ def enclosing_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """
     key = F.col("key").cast("binary")
     points = rows.select(key, F.lit(ROW).alias("step"), F.hash("row").alias("salt"), "row")
-    opening = rules.select(key, F.lit(-(2**31)).alias("salt"), "rule")
-    splitters = _splitters(points.select("key", "salt").union(opening.select("key", "salt")))
+    opening = rules.select(key, F.lit(FIRST_SALT).alias("salt"), "rule")
+    place = _place(F.col("key"), F.col("salt"))
+    splitters = _splitters(points.select(place).union(opening.select(place)))
 
     end = F.concat("key", F.lit(AFTER_ALL))
-    touched = F.sequence(*(_block(splitters, bound) for bound in (F.col("key"), end)))
+    touched = F.sequence(_block(splitters, place), _block(splitters, _place(end, F.lit(LAST_SALT))))
     ends = F.array(
         F.struct("key", F.lit(OPEN).alias("step")),
         F.struct(end.alias("key"), F.lit(CLOSE).alias("step")),
@@ -57,7 +59,7 @@ def enclosing_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
         return F.last(pushed, ignorenulls=True).over(so_far)
 
     return (
-        points.select(_block(splitters, F.col("key")).alias("block"), "key", "step", "row")
+        points.select(_block(splitters, place).alias("block"), "key", "step", "row")
         .unionByName(bounds, allowMissingColumns=True)
         .withColumn("depth", depth)
         .withColumn("slots", F.array(*map(slot, range(1, deepest + 1))))
@@ -66,23 +68,26 @@ def enclosing_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _splitters(events: DataFrame) -> list[str]:
-    """Return places that cut rows (key, salt) into blocks of about equal size, in order."""
-    blocks = min(BLOCKS_PER_PARTITION * shuffle_width(events), MAX_BLOCKS)
-    fraction = min(blocks * SAMPLES_PER_BLOCK / max(events.count(), 1), 1.0)
-    sample = events.sample(fraction, seed=0).select(_place(F.col("key")))
+def _splitters(places: DataFrame) -> list[str]:
+    """Return, in order, the places that cut a column of them into blocks of about equal size."""
+    blocks = min(BLOCKS_PER_PARTITION * shuffle_width(places), MAX_BLOCKS)
+    fraction = min(blocks * SAMPLES_PER_BLOCK / max(places.count(), 1), 1.0)
+    sample = places.sample(fraction, seed=0)
     return sorted(place for (place,) in sample.collect())[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
 
 
-def _place(key: Column) -> Column:
-    """Write a key and its row's ``salt`` as text that sorts as they do. Long keys are cut short."""
-    salt = F.lpad(F.hex(F.col("salt").cast("long") + 2**31), 8, "0")
-    tail = F.when(F.length(key) <= SPLITTER_BYTES, F.concat(F.lit("-"), salt)).otherwise("~")
-    return F.concat(F.hex(F.substring(key, 1, SPLITTER_BYTES)), tail)
+def _place(key: Column, salt: Column) -> Column:
+    """Write a key and a salt as text that sorts as they do.
+
+    Long keys that begin alike sort by their salts alone, so a rule among them must span all salts.
+    """
+    border = F.when(F.length(key) <= SPLITTER_BYTES, "-").otherwise("~")
+    tail = F.lpad(F.hex(salt.cast("long") - FIRST_SALT), 8, "0")
+    return F.concat(F.hex(F.substring(key, 1, SPLITTER_BYTES)), border, tail)
 
 
-def _block(splitters: list[str], key: Column) -> Column:
-    """Count the splitters up to a key's place, by binary search."""
+def _block(splitters: list[str], place: Column) -> Column:
+    """Count the splitters up to a place, by binary search."""
     ordered = F.from_json(F.lit(json.dumps(splitters)), "array<string>")
     steps = [F.lit(1 << bit) for bit in reversed(range(len(splitters).bit_length() + 1))]
 
@@ -90,5 +95,5 @@ def _block(splitters: list[str], key: Column) -> Column:
         passed = F.get(ordered, state["block"] + step - 1) <= state["place"]
         return state.withField("block", state["block"] + F.when(passed, step).otherwise(0))
 
-    start = F.struct(_place(key).alias("place"), F.lit(0).alias("block"))
+    start = F.struct(place.alias("place"), F.lit(0).alias("block"))
     return F.aggregate(F.array(*steps), start, advance)["block"]

@@ -34,27 +34,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     host, path = (
         F.coalesce(F.regexp_extract("url", HOST_AND_PATH, group), F.lit("")) for group in (1, 2)
     )
-    urls = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
+    # Numbers, fixed once the rows are stored, let even equal rows go to different tasks.
+    number = F.monotonically_increasing_id().alias("number")
+    urls = pages.select(number, "page_id", _lower(host).alias("host"), path.alias("path"))
     urls = urls.select(_host_key(F.col("host")).alias("key"), F.struct("*").alias("row"))
     rules = materialize(_canonical(rules))
 
     hosts = rules.select(F.col("host_key").alias("key"), F.col("host_key").alias("rule")).distinct()
     under_hosts = enclosing_rules(materialize(urls), hosts).select(
-        "row.*", F.posexplode_outer("stack").alias("level", "host_key")
+        "row", F.explode_outer("stack").alias("host_key")
     )
-    # A page's first probe stands for its row. Under no ruled host, it has a key that fits no rule.
-    first = (F.zeroifnull("level") == 0).alias("first")
+    # A page under no ruled host gets a key that fits no rule.
     probes = under_hosts.select(
-        _path_key(F.coalesce("host_key", F.lit("")), F.col("path")).alias("key"),
-        F.struct("page_id", "host", "path", first).alias("row"),
+        _path_key(F.coalesce("host_key", F.lit("")), F.col("row.path")).alias("key"), "row"
     )
     paths = rules.select(_path_key(F.col("host_key"), F.col("path")).alias("key"), "rule")
     return (
         enclosing_rules(materialize(probes), paths)
         .select("row.*", last("stack").alias("fitting"))
-        .groupBy("page_id", "host", "path")
-        .agg(F.max("fitting").alias("best"), F.count_if("first").alias("copies"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .groupBy("number", "page_id", "host", "path")
+        .agg(F.max("fitting").alias("best"))
         .select(
             "page_id",
             "host",

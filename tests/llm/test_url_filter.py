@@ -1,11 +1,13 @@
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm import prefix_sweep
 from tallyloom.llm.url_filter import judge_urls
 from tests.llm.brute_force import judge_url
 from tests.llm.corpora import assert_rows, runs_python, table
+from tests.support import AS_IF_LARGE, settings
 
 PAGES = "page_id bigint, url string"
 RULES = "host string, path string, verdict string"
@@ -80,7 +82,24 @@ def test_empty_tables(spark):
     assert_rows(judged(spark, [(1, "x://a/b")], []), [(1, "a", "/b", None, "allow")])
 
 
-def test_one_key_is_split_over_blocks(spark):
-    events = spark.range(20_000).select(F.lit(b"net.hot.").alias("key"), F.hash("id").alias("salt"))
-    block = prefix_sweep._block(prefix_sweep._splitters(events), F.col("key"))
-    assert events.groupBy(block.alias("block")).count().agg(F.max("count")).first()[0] < 2000
+@pytest.mark.parametrize("key", [b"net.hot.", b"net.hot.#" + b"/long" * 40], ids=["short", "long"])
+def test_one_key_is_split_over_blocks(spark, key):
+    places = spark.range(20_000).select(prefix_sweep._place(F.lit(key), F.hash("id")).alias("at"))
+    block = prefix_sweep._block(prefix_sweep._splitters(places), F.col("at"))
+    assert places.groupBy(block.alias("block")).count().agg(F.max("count")).first()[0] < 2000
+
+
+def test_long_rules_that_begin_alike_reach_all_their_pages(spark):
+    stems = ["/" + "x" * length for length in (87, 88, 89, 90, 150)]
+    rules = [("a.org", stem + end, "block") for stem in stems for end in ("", "b", "bc")]
+    urls = [f"http://a.org{stem}{end}" for stem in stems for end in ("", "a", "b", "bcd", "z")]
+    pages = list(enumerate(urls * 40))
+    assert_rows(judged(spark, pages, rules), [(i, *judge_url(url, rules)) for i, url in pages])
+
+
+def test_a_much_repeated_row_is_spread_over_tasks(spark):
+    result = judged(spark, [(None, ODD_URLS[8])] * 6000, NESTED_RULES)
+    with settings(spark, AS_IF_LARGE):
+        tasks = result.groupBy(F.spark_partition_id(), "rule").count().collect()
+    assert {task.rule for task in tasks} == {"example.net/en/private"}
+    assert sum(task["count"] for task in tasks) == 6000 > 4 * max(task["count"] for task in tasks)
