@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.components import smallest_reachable
+from tallyloom.llm.repeated_rows import COPIES, restore_repeats
 from tallyloom.llm.shingle_sets import SIGNATURE, ordered_sets
 from tallyloom.llm.staging import materialize_and_release, measured, measured_join
 from tallyloom.operators.joins import SALT, HotKeys, lookup, never_broadcast
@@ -55,10 +56,11 @@ def similar_groups(
     join = _Join(documents, width, threshold)
     nodes = join.sets.select("digest", "node")
     named = nodes.join(join.components(), "node").select("digest", "component").distinct()
-    rows = join.rows.select("doc_id", "n_shingles", "digest")
+    rows = restore_repeats(join.rows.select("doc_id", COPIES, "n_shingles", "digest"))
+    rows = rows.withColumn("row", F.xxhash64("doc_id", "copy"))
     linkable = F.col("digest").isNotNull()
     return (
-        measured_join(rows.where(linkable), materialize(named), ["digest"], "doc_id")
+        measured_join(rows.where(linkable), materialize(named), ["digest"], "row")
         .unionByName(rows.where(~linkable).withColumn("component", F.col("doc_id")))
         .select("doc_id", "n_shingles", F.col("component").alias("component_id"))
     )
@@ -92,7 +94,7 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Return every link between different sets, (a, b, similarity), and the copies (doc_id, node).
 
-    Links join nodes, with ``a < b``; the second table lists the other documents that a node stands
+    Links join nodes, with ``a < b``; the second table lists once each other id that a node stands
     for. Links grow with the square of a group of near copies, so prefer ``similar_groups``, whose
     rules apply here too, unless the links themselves are wanted.
     """
@@ -100,7 +102,7 @@ def similar_pairs(
     postings = join.postings.withColumn("component", F.col("node"))
     pairs = join.candidates(join.members(postings, _mixed_buckets(postings, 0)), few=inf)
     copies = measured_join(
-        join.rows.select("doc_id", "digest").dropna(),
+        join.rows.select("doc_id", "digest").dropna().distinct(),
         join.sets.select("digest", "node"),
         ["digest"],
         "doc_id",

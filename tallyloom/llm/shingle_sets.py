@@ -20,16 +20,17 @@ from tallyloom.llm.buffers import (
     word_hashes,
 )
 from tallyloom.llm.key_counts import CountOf, block_count, map_with_counts
+from tallyloom.llm.repeated_rows import COPIES, merge_repeats
 
 # Fixed pivots cut the hashes into 256 ranges. A signature marks those with an odd count.
 SIGNATURE = [f"parity_{number}" for number in range(4)]
 POSTING = ["shingle", *SIGNATURE]
-SETS = f"""doc_id bigint, n_shingles bigint, digest binary, shared array<bigint>,
+SETS = f"""doc_id bigint, copies bigint, n_shingles bigint, digest binary, shared array<bigint>,
     prefix array<struct<{", ".join(f"{name}:bigint" for name in POSTING)}>>"""
 
 
 def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Return a row for each document: (doc_id, n_shingles, digest, shared, prefix).
+    """Return (doc_id, copies, n_shingles, digest, shared, prefix), as by ``merge_repeats``.
 
     Shingles are ordered by the number of documents that hold them. Those that no other document
     holds come first and can match nothing, so they are only counted. ``shared`` lists the others,
@@ -66,6 +67,7 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
         return pa.table(
             {
                 "doc_id": block["doc_id"],
+                COPIES: block[COPIES],
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
                 "shared": _lists(shared, pa.array(np.concatenate(shared).view(np.int64))),
@@ -73,7 +75,7 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
             }
         )
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = merge_repeats(documents.select(F.col("doc_id").cast("long"), "text"))
     return map_with_counts(texts, block_count(texts), keys_of, order_block, SETS)
 
 

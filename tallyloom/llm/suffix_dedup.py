@@ -32,6 +32,7 @@ from tallyloom.llm.buffers import (
     run_starts,
 )
 from tallyloom.llm.key_counts import BLOCK_BYTES, CountOf, block_count, map_with_counts
+from tallyloom.llm.repeated_rows import merge_repeats
 from tallyloom.llm.staging import materialize_and_release, shuffle_width, text_function
 from tallyloom.llm.suffix_buckets import bucket_pointers
 from tallyloom.operators.joins import never_broadcast
@@ -65,14 +66,8 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    texts = documents.select(
-        "doc_id",
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-        F.xxhash64(text).alias("variant"),
-        text.alias("text"),
-    )
-    found = _find_repeats(_pieces(texts, min_bytes), min_bytes, max(min_bytes // 3, 1), max_bucket)
+    pieces = _pieces(_keyed_bytes(merge_repeats(documents)), min_bytes)
+    found = _find_repeats(pieces, min_bytes, max(min_bytes // 3, 1), max_bucket)
     spans = found.where(F.col("text").isNull())
     for limit in (max_bucket, np.inf):
         crowded = found.where(F.col("text").isNotNull()).select(*PLACE, "text")
@@ -80,7 +75,18 @@ def remove_repeats(
             break
         found = _find_repeats(crowded, min_bytes, min_bytes, limit)
         spans = spans.union(found.where(F.col("text").isNull()))
-    return _cut_out(texts, spans)
+    return _cut_out(_keyed_bytes(documents), spans)
+
+
+def _keyed_bytes(documents: DataFrame) -> DataFrame:
+    """Return each row's id, the columns of ``DOCUMENT``, and its text as bytes."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return documents.select(
+        "doc_id",
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
+        F.xxhash64(text).alias("variant"),
+        text.alias("text"),
+    )
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
