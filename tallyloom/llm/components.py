@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.staging import measured_join
 from tallyloom.session import materialize
+from tallyloom.sources.store import Workspace
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -14,7 +15,9 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     smallest, and hands its other edges to that neighbour. The edges never grow in number, long
     paths are halved, and stars around the roots remain.
     """
-    edges = _pointing_down(edges, F.col("a"), F.col("b"), F.lit(True))
+    # A checkpoint would hand on the optimizer's estimate of its size, whose digits multiply by pass.
+    passes = Workspace(edges.sparkSession).table("edges")
+    edges = passes.replace(_pointing_down(edges, F.col("a"), F.col("b"), F.lit(True)))
     while not edges.where("moved").isEmpty():
         smallest = materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
         onward = smallest.toDF("root", "onward")
@@ -23,11 +26,11 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         kept = F.col("root") == F.col("smallest")
         holder = F.when(kept, F.col("node")).otherwise(F.col("smallest"))
         moved = ~kept | F.col("onward").isNotNull()
-        edges = _pointing_down(known, holder, F.coalesce("onward", "root"), moved)
+        edges = passes.replace(_pointing_down(known, holder, F.coalesce("onward", "root"), moved))
     return edges.select("node", "root")
 
 
 def _pointing_down(edges: DataFrame, a: Column, b: Column, moved: Column) -> DataFrame:
     ends = F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
     proper = edges.where(a != b).select(*ends, moved.alias("moved"))
-    return materialize(proper.groupBy("node", "root").agg(F.bool_or("moved").alias("moved")))
+    return proper.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
