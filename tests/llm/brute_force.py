@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations, groupby
 
 PATTERNS = {
@@ -133,3 +134,60 @@ def fewest_bins(lengths, capacity, loads=()):
         if load + first <= capacity
     }
     return min(fewest_bins(rest, capacity, option) for option in options)
+
+
+def sha(text):
+    return sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(row):
+    return sha("".join("-" if x is None else f"{len(str(x).encode())}:{x}" for x in row))
+
+
+def merkle_tree(digests, arity):
+    """Return the top digest, and for each digest its siblings as (before, after) by level."""
+    paths, places = [[] for _ in digests], list(range(len(digests)))
+    while len(digests) > 1:
+        runs = [digests[first : first + arity] for first in range(0, len(digests), arity)]
+        for path, (run, at) in zip(paths, (divmod(place, arity) for place in places)):
+            path.append(("".join(runs[run][:at]), "".join(runs[run][at + 1 :])))
+        digests, places = [sha("".join(run)) for run in runs], [place // arity for place in places]
+    return digests[0], paths
+
+
+def manifest(rows, arity=8, presented=lambda row: row):
+    """List (doc_id, leaf, subroot, root, siblings, folded root) for (doc_id, source, lang, ...)."""
+    languages = sorted({row[2] for row in rows}, key=lambda x: (x is not None, (x or "").encode()))
+    in_order = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, merkle_leaf(row)))
+    members = [[row for row in in_order if row[2] == language] for language in languages]
+    trees = [merkle_tree(list(map(merkle_leaf, own)), arity) for own in members]
+    root, upper_paths = merkle_tree([subroot for subroot, _ in trees], arity)
+    listed = []
+    for own, (subroot, paths), upper in zip(members, trees, upper_paths):
+        for row, path in zip(own, paths):
+            folded = merkle_leaf(presented(row))
+            for before, after in path + upper:
+                folded = sha(before + folded + after)
+            siblings = "".join(before + after for before, after in path + upper)
+            listed.append((row[0], merkle_leaf(row), subroot, root, siblings, folded))
+    return listed
+
+
+def hard_negatives(rows, is_anchor, positives=5, negatives=10):
+    """List the triplets of rows (vec_id, label, vector of whole numbers)."""
+    labels, vectors = {i: label for i, label, _ in rows}, [(i, vector) for i, _, vector in rows]
+    triplets = []
+    for anchor in (row for row in vectors if is_anchor(row[0])):
+        ranked = [(i, score) for _, _, i, score in nearest([anchor], vectors, len(rows))]
+        same = [(i, score) for i, score in ranked if labels[i] == labels[anchor[0]]]
+        others = [(i, score) for i, score in ranked if labels[i] != labels[anchor[0]]]
+        for positive, high in same[:positives]:
+            hard = [(i, score) for i, score in others if 30 * high <= 100 * score <= 90 * high]
+            for rank, (negative, score) in enumerate(hard[:negatives], 1):
+                triplets.append((anchor[0], positive, rank, negative, high, score))
+    return triplets
+
+
+def within_64_bits(rows):
+    """Turn the numbers that a column cannot hold into nulls."""
+    return [[x if abs(x) < 2**63 - 1 else None for x in row] for row in rows]
