@@ -42,10 +42,10 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     """
 
     def keys_of(block: pa.Table) -> np.ndarray:
-        return np.concatenate(_shingle_sets(block["text"], width))
+        return np.concatenate(shingle_sets(block["text"], width))
 
     def order_block(block: pa.Table, count_of: CountOf) -> pa.Table:
-        sets = _shingle_sets(block["text"], width)
+        sets = shingle_sets(block["text"], width)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
         counts = np.split(count_of(np.concatenate(sets)), sizes.cumsum()[:-1])
         overlaps = -(-sizes * threshold.numerator // threshold.denominator)
@@ -79,7 +79,7 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     return map_with_counts(texts, block_count(texts), keys_of, order_block, SETS)
 
 
-def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """Return each text's distinct shingles as sorted 64-bit hashes."""
     sets = []
     for batch in byte_batches(*flat_bytes(pc.ascii_lower(texts))):
