@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import length, total
 from tallyloom.llm.decontamination import find_benchmark_items
+from tallyloom.llm.hard_negatives import angle_index, mine_hard_negatives
 from tallyloom.llm.jaccard_join import similar_groups
 from tallyloom.llm.license_notices import common_notices
 from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.merkle import merkle_manifest
+from tallyloom.llm.minhash_dedup import minhash_groups
 from tallyloom.llm.packing import cut_pieces, pack_pieces
 from tallyloom.llm.pii import PATTERN, find_personal_data, fit_tagger
 from tallyloom.llm.pii_examples import starter_examples
@@ -18,7 +21,7 @@ from tallyloom.llm.quality import fit_quality_model, score_quality
 from tallyloom.llm.suffix_dedup import remove_repeats
 from tallyloom.llm.tables import read_corpus_table
 from tallyloom.llm.tokens import count_tokens, tokenizer_file
-from tallyloom.llm.top_k import is_usable, top_k
+from tallyloom.llm.top_k import top_k
 from tallyloom.llm.url_filter import judge_urls
 
 URL_RULES = """
@@ -32,6 +35,7 @@ URL_RULES = """
 
 QUANTIZATION_STEPS = 256
 QUERY_EVERY = 50
+ANCHOR_EVERY = 100
 FOLDS = 5
 
 
@@ -48,10 +52,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find, for every fiftieth embedding, the others of highest quantized inner product."""
-    quantized = F.transform("embedding", lambda x: F.floor(QUANTIZATION_STEPS * x))
-    vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_usable("embedding"))
-    vectors = vectors.withColumn("embedding", quantized)
-    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k)
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k, QUANTIZATION_STEPS)
 
 
 def token_counts(
@@ -121,6 +123,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(_documents(spark, data_dir), width=4, threshold=0.85)
 
 
+def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its leaf and its proof in a Merkle tree with a subtree per language."""
+    return merkle_manifest(_documents(spark, data_dir))
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one of the documents linked by a Jaccard similarity of 0.85 on three-word shingles."""
+    return minhash_groups(_documents(spark, data_dir), width=3, threshold=0.85)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every hundredth embedding, its closest positives and their hard negatives."""
+    return training_triplets(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """Mine labelled vectors for hard negatives, with every hundredth as an anchor."""
+    index = angle_index(vectors, QUANTIZATION_STEPS)
+    return mine_hard_negatives(index, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the labels of the documents that are not held out."""
     return read_corpus_table(spark, data_dir, "labels").where(~_held_out())
@@ -147,6 +170,9 @@ JOBS = {
         repeated_passages,
         quality_scores,
         near_duplicate_groups,
+        corpus_manifest,
+        minhash_duplicates,
+        hard_negatives,
     )
 }
 

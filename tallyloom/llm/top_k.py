@@ -1,120 +1,127 @@
 """Exact maximum inner product search, by tiled matrix products.
 
-Queries are dealt to blocks and candidates to shards, both of bounded size, and each pair of a block
-and a shard is one *tile*. A tile keeps only each query's best few, and these lists are merged in a
-tree. Neither side is broadcast, so both may be of any size.
+Each task multiplies a block of queries with one tile of its own candidates after another, and keeps
+only every query's best few. The tasks' lists are merged in a tree. Blocks and tiles are of bounded
+size, so both sides may be of any.
 """
 
-from math import isqrt
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyloom.functions.scores import is_finite
-from tallyloom.llm.buffers import offsets_of
-from tallyloom.llm.staging import tree_merge
-from tallyloom.session import materialize, task_count
+from tallyloom.llm.query_blocks import BLOCK_BYTES, TILE_ROWS, search_in_blocks
+from tallyloom.llm.vectors import (
+    as_integers,
+    hit_lists,
+    hit_type,
+    is_usable,
+    matrix,
+    product_bound,
+    quantized,
+    score_of,
+)
+from tallyloom.session import materialize
 
-TILE_ROWS = 8192
 SCORES_AT_ONCE = 1 << 20
-LONG_MAX = 2**63 - 1
 
 
 def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    steps: int | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Return each query's ``k`` highest inner products as (query_id, rank, vec_id, score).
 
     Both tables have (vec_id, embedding). A query never meets the candidate of its own id, and ties
-    go to the smaller id. Vectors of whole numbers get exact scores, which stop at the ends of 64
-    bits; other vectors are scored in doubles. A shorter vector counts as filled up with zeros.
+    go to the smaller id. With ``steps``, each component x first becomes floor(steps * x). Vectors
+    of whole numbers rank by their exact scores, though one that outgrows 64 bits shows as null;
+    other vectors are scored in doubles. A shorter vector counts as filled up with zeros.
 
-    Rows with a null id or vector, or a null or non-finite component, take no part. Rows that share
-    an id count once, with the greatest of their vectors.
+    Rows with a null id or vector, or a component that is null or not finite once scaled, take no
+    part. Rows that share an id count once, with the greatest of their vectors.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     elements = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
-    number = "bigint" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
-    queries, candidates = _usable(queries, number), _usable(candidates, number)
-
-    at_least = isqrt(task_count(queries.sparkSession)) + 1
-    sizes = queries.count(), candidates.count()
-    blocks, shards = (max(-(-size // tile_rows), at_least) for size in sizes)
-    tiles = _dealt(queries, "block", blocks, "part", shards).cogroup(
-        _dealt(candidates, "part", shards, "block", blocks)
-    )
-    # Scores are negated, so that ascending order puts the best first.
-    lists = f"query_id bigint, part int, best array<struct<loss:{number}, vec_id:bigint>>"
-    partial = tiles.applyInArrow(lambda block, shard: _search_tile(block, shard, k), lists)
-
-    def merge(best: Column) -> Column:
-        return F.slice(F.sort_array(F.flatten(best)), 1, k)
-
+    whole = bool(steps) or all(isinstance(kind, IntegralType) for kind in elements)
+    number = "bigint" if whole else "double"
+    vector = quantized("embedding", steps) if steps else F.col("embedding").cast(f"array<{number}>")
+    sides = _usable(queries, vector), _usable(candidates, vector)
+    lists = f"query bigint, best array<{hit_type(number)}>"
     return (
-        tree_merge(partial, "query_id", "best", shards, merge)
-        .select("query_id", F.posexplode("best"))
+        search_in_blocks(*sides, partial(_search, k, whole), lists, k, block_bytes, tile_rows)
+        .select("query", F.posexplode("best"))
         .select(
-            "query_id",
+            F.col("query").alias("query_id"),
             (F.col("pos") + 1).alias("rank"),
             "col.vec_id",
-            (0 - F.col("col.loss")).alias("score"),
+            score_of(F.col("col")).alias("score"),
         )
     )
 
 
-def is_usable(vector: Column | str) -> Column:
-    """Tell whether all components of a vector are finite; null for a null vector."""
-    return F.forall(vector, lambda x: x.isNotNull() & is_finite(x.cast("double")))
-
-
-def _usable(vectors: DataFrame, number: str) -> DataFrame:
+def _usable(vectors: DataFrame, vector: Column) -> DataFrame:
     return materialize(
-        vectors.where(F.col("vec_id").isNotNull() & is_usable("embedding"))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.max(F.col("embedding").cast(f"array<{number}>")).alias("embedding"))
+        vectors.select(F.col("vec_id").cast("long"), vector.alias("embedding"))
+        .where(F.col("vec_id").isNotNull() & is_usable("embedding"))
+        .groupBy("vec_id")
+        .agg(F.max("embedding").alias("embedding"))
     )
 
 
-def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
-    """Group vectors by tile: one number along their ``own`` side, and all along the ``other``."""
-    return (
-        vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        .groupBy("block", "part")
-    )
-
-
-def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """List, for each query of a block, its best candidates in a shard."""
-    shard = shard.sort_by("vec_id")
-    queries, candidates = _matrix(block["embedding"]), _matrix(shard["embedding"])
-    width, number = min(queries.shape[1], candidates.shape[1]), queries.dtype
-    working = _working_type(queries, candidates)
-    queries, candidates = (side[:, :width].astype(working) for side in (queries, candidates))
-
-    # One more than k, since one of them may be the query itself.
-    depth, step = min(k + 1, len(shard)), max(SCORES_AT_ONCE // max(len(shard), 1), 1)
-    places, scores = np.zeros((len(block), depth), np.int64), np.zeros((len(block), depth), number)
-    for first in range(0, len(block) if depth else 0, step):
+def _search(
+    k: int, whole: bool, block: pa.Table, tiles: Iterator[pa.RecordBatch]
+) -> pa.RecordBatch:
+    """List, for each query of a block, its best candidates in these tiles."""
+    queries, query_ids = matrix(block["embedding"]), block["vec_id"].to_numpy()
+    ids = np.empty((len(block), 0), np.int64)
+    scores = ids if whole else ids.astype(np.float64)
+    for tile in tiles:
+        tile = tile.sort_by("vec_id")
+        # One more than k, since one of them may be the query itself.
+        places, found = _search_tile(queries, matrix(tile["embedding"]), k + 1, whole)
+        ids, scores = np.hstack([ids, tile["vec_id"].to_numpy()[places]]), np.hstack([scores, found])
+        by_id = np.argsort(ids, axis=1)
+        by_score = np.argsort(-np.take_along_axis(scores, by_id, 1), axis=1, kind="stable")
+        best = np.take_along_axis(by_id, by_score[:, : k + 1], 1)
+        ids, scores = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
+
+    others = ids != query_ids[:, None]
+    best = hit_lists(scores[others], ids[others], others.sum(axis=1))
+    return pa.record_batch({"query": query_ids, "best": best})
+
+
+def _search_tile(
+    queries: np.ndarray, candidates: np.ndarray, depth: int, whole: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the places and the scores of each query's best ``depth`` candidates."""
+    width, number = min(queries.shape[1], candidates.shape[1]), np.int64 if whole else np.float64
+    # Doubles multiply fastest, and lose no digit of a whole number below 2**53.
+    if whole and product_bound(queries, candidates) >= 2**53:
+        queries, candidates = as_integers(queries, candidates)
+        number = queries.dtype
+    else:
+        queries, candidates = (side[:, :width].astype(np.float64) for side in (queries, candidates))
+
+    shape = len(queries), min(depth, len(candidates))
+    places, scores = np.zeros(shape, np.int64), np.zeros(shape, number)
+    step = max(SCORES_AT_ONCE // len(candidates), 1)
+    for first in range(0, len(queries), step):
         rows = slice(first, first + step)
         products = queries[rows] @ candidates.T
-        if working is object:
-            products = products.clip(-LONG_MAX, LONG_MAX).astype(np.int64)
-        elif number == np.float64:
+        if not whole:
             products[np.isnan(products)] = -np.inf
-        places[rows] = _highest(products, depth)
+        places[rows] = _highest(products, shape[1])
         scores[rows] = np.take_along_axis(products, places[rows], axis=1)
-
-    ids = shard["vec_id"].to_numpy()[places]
-    others = ids != block["vec_id"].to_numpy()[:, None]
-    hits = pa.StructArray.from_arrays([-scores[others], ids[others]], ["loss", "vec_id"])
-    best = pa.ListArray.from_arrays(pa.array(offsets_of(others.sum(axis=1)), pa.int32()), hits)
-    return pa.table({"query_id": block["vec_id"], "part": block["part"], "best": best})
+    return places, scores
 
 
 def _highest(scores: np.ndarray, count: int) -> np.ndarray:
@@ -123,19 +130,3 @@ def _highest(scores: np.ndarray, count: int) -> np.ndarray:
     row, column = np.nonzero(scores >= least[:, None])
     order = np.argsort(2 * row + (scores[row, column] == least[row]), kind="stable")
     return column[order[np.searchsorted(row, np.arange(len(scores)))[:, None] + np.arange(count)]]
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
-
-
-def _working_type(queries: np.ndarray, candidates: np.ndarray) -> type:
-    """Return the fastest type in which no sum of products of whole numbers can lose a digit."""
-    if queries.dtype == np.float64:
-        return np.float64
-    largest = [np.abs(side, dtype=np.float64).max(initial=0) for side in (queries, candidates)]
-    bound = largest[0] * largest[1] * queries.shape[1]
-    return np.float64 if bound < 2**53 else np.int64 if bound < 2**62 else object

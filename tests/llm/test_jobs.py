@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm import jobs
 from tallyloom.llm.license_notices import NOTICES
+from tallyloom.llm.merkle import FIELDS, siblings
 from tallyloom.llm.tables import COLUMN_TYPES
 from tallyloom.llm.tokens import tokenizer_file
 from tests.llm import brute_force
@@ -43,6 +44,15 @@ SCHEMAS = {
     ),
     "quality_scores": "doc_id bigint, held_out boolean, score double, predicted int",
     "near_duplicate_groups": "doc_id bigint, n_shingles bigint, component_id bigint",
+    "corpus_manifest": (
+        "doc_id bigint, position bigint, leaf string, subroot string, root string, "
+        "proof array<string>, folded_root string, verified boolean"
+    ),
+    "minhash_duplicates": "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
+    "hard_negatives": (
+        "anchor_id bigint, positive_id bigint, rank int, negative_id bigint, "
+        "positive_score bigint, negative_score bigint"
+    ),
 }
 
 
@@ -135,3 +145,9 @@ def test_quality_scores(spark, run, sample_dir):
     assert all(row[1:] == (held_out(row.doc_id), row.score, row.score >= 0.3) for row in rows)
     tested = [row for row in rows if row.held_out and labels.get(row.doc_id) is not None]
     assert sum(row.predicted == labels[row.doc_id] for row in tested) >= 0.9 * len(tested) > 0
+
+
+def test_corpus_manifest(run, sample_dir):
+    expected = brute_force.manifest(read_rows(sample_dir, "documents", *FIELDS))
+    columns = "doc_id", "leaf", "subroot", "root", siblings("proof"), "folded_root"
+    assert_rows(run("corpus_manifest").select(*columns), expected)

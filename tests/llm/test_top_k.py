@@ -1,10 +1,12 @@
-from math import inf, nan
+from math import floor, inf, nan
 from random import Random
 
 from tallyloom.llm import staging
+from tallyloom.llm.query_blocks import QUERY_BYTES
 from tallyloom.llm.top_k import top_k
-from tests.llm.brute_force import nearest
+from tests.llm.brute_force import nearest, within_64_bits
 from tests.llm.corpora import assert_rows, table
+from tests.support import AS_IF_LARGE, settings, shuffle_reads
 
 WHOLE = "vec_id bigint, embedding array<bigint>"
 REAL = "vec_id bigint, embedding array<double>"
@@ -16,7 +18,8 @@ def test_ties_across_tiles_and_levels_of_the_tree(spark, monkeypatch):
     vectors = [(i - 50, [random.randint(-2, 2) for _ in range(3)]) for i in range(200)]
     vectors += [(i, [2, 2, 2]) for i in range(1000, 1100)]
     queries = vectors[::7]
-    result = top_k(table(spark, queries, WHOLE), table(spark, vectors, WHOLE), 5, tile_rows=25)
+    with settings(spark, AS_IF_LARGE):
+        result = top_k(table(spark, queries, WHOLE), table(spark, vectors, WHOLE), 5, tile_rows=25)
     assert_rows(result, nearest(queries, vectors, 5))
 
 
@@ -27,11 +30,29 @@ def test_odd_rows_take_no_part_or_count_once(spark):
     assert_rows(top_k(vectors, vectors, 5), nearest(usable, usable, 5))
 
 
-def test_large_whole_numbers_stay_exact_up_to_64_bits(spark):
+def test_large_whole_numbers_rank_exactly(spark):
     rows = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, [2**30 + 1, 3]), (4, [2**62]), (5, [])]
+    rows += [(6, [2**62, 1]), (7, [-(2**63)])]
     vectors = table(spark, rows, WHOLE)
-    expected = [(*row[:3], min(row[3], 2**63 - 1)) for row in nearest(rows, rows, 3)]
-    assert_rows(top_k(vectors, vectors, 3), expected)
+    assert_rows(top_k(vectors, vectors, 6, tile_rows=2), within_64_bits(nearest(rows, rows, 6)))
+
+
+def test_quantized_components_beyond_64_bits_rank_exactly(spark):
+    rows = list(enumerate([x, 0.3] for x in (1e8, 2e8, 3e8, 1e30, 2e30, -1e30, -2e30, -0.001)))
+    whole = [(i, [floor(256 * x) for x in vector]) for i, vector in rows]
+    vectors = table(spark, rows, REAL)
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(top_k(vectors, vectors, 7, 256), within_64_bits(nearest(whole, whole, 7)))
+
+
+def test_candidates_are_shuffled_once_however_many_blocks_there_are(spark):
+    random = Random(1)
+    rows = [(i, [random.randint(-99, 99) for _ in range(4)]) for i in range(3000)]
+    queries, candidates = table(spark, rows[:40], WHOLE), table(spark, rows, WHOLE)
+    with shuffle_reads(spark) as stages:
+        result = top_k(queries, candidates, 2, block_bytes=2 * (QUERY_BYTES + 32))
+        assert_rows(result, nearest(rows[:40], rows, 2))
+    assert sum(map(sum, stages)) < 1.5 * len(rows)
 
 
 def test_empty_tables_and_a_lone_vector(spark):
