@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyloom.jobs import JOBS
-from tallyloom.operators.live import Service
+from tallyloom.operators.service import Service
 from tallyloom.plans.archiving import generate_text, generate_text_hardened
 from tallyloom.session import build_session
 from tallyloom.sources.store import Workspace

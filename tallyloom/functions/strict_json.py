@@ -7,7 +7,7 @@ goes through Python's parser, an Arrow batch at a time.
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,9 +18,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 LONG_MAX = 2**63 - 1
+POINTERS = T.ArrayType(T.StringType())
 
-# No signature looks deeper than this into a value, so what lies below need only be valid.
+# In a text that nests too deep for Python's parser, what lies below this depth is only checked. It
+# gives way to a string that fits no kind, so that it is never taken for the value.
 READ_DEPTH = 64
+TOO_DEEP = "\udc00 nested too deeply \ud800"
 STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*+"?|[\[\]{}])', re.DOTALL)
 
 
@@ -28,9 +31,16 @@ class _Digits(str):
     """A JSON integer, kept as written until its use is known: it may be of any size."""
 
 
+class Faults(TypeError):
+    """Values are missing, unknown or mistyped at these JSON Pointers; by default, the whole is."""
+
+    def __init__(self, pointers: Iterable[str] = ("",)):
+        self.pointers = sorted(pointers)
+
+
 @dataclass(frozen=True)
 class Kind:
-    """A type of argument. ``read`` converts a parsed value, or raises ``TypeError``."""
+    """A type of argument. ``read`` converts a parsed value, or raises ``Faults``."""
 
     spark_type: T.DataType
     json_schema: Mapping[str, Any]
@@ -51,11 +61,25 @@ Signature = Mapping[str, Argument]
 
 
 def _expect(value: Any, *types: type) -> Any:
-    if type(value) not in types:
-        raise TypeError
+    if type(value) not in types or value == TOO_DEEP:
+        raise Faults
     return value
 
 
+def _read_parts(parts: Iterable[tuple[str | int, Callable[[Any], Any], Any]]) -> list:
+    """Read (name, reader, value) for all members of a container, gathering the faults of all."""
+    values, pointers = [], []
+    for name, read, value in parts:
+        try:
+            values.append(read(value))
+        except Faults as faults:
+            step = _read_string(str(name)).replace("~", "~0").replace("/", "~1")
+            pointers += [f"/{step}{pointer}" for pointer in faults.pointers]
+    if pointers:
+        raise Faults(pointers)
+    return values
+
+
 def _read_string(value: Any) -> str:
     if _expect(value, str).isascii():
         return value
@@ -81,6 +105,24 @@ def _read_number(value: Any) -> float:
     return float(_expect(value, float, _Digits))
 
 
+def _read_free_form(value: Any) -> Any:
+    if type(value) is list:
+        return _read_parts((at, _read_free_form, element) for at, element in enumerate(value))
+    if type(value) is dict:
+        return _read_map(value, _read_free_form)
+    if type(value) is _Digits:
+        try:
+            return int(value)
+        except ValueError:
+            raise Faults from None
+    return _read_string(value) if type(value) is str else value
+
+
+def _read_map(value: Any, read: Callable[[Any], Any]) -> dict:
+    members = _read_parts((name, read, member) for name, member in _expect(value, dict).items())
+    return dict(zip(map(_read_string, value), members))
+
+
 def _read_message(value: Any) -> tuple[str | None, str | None]:
     return _string_or_null(_expect(value, dict).get("role")), _string_or_null(value.get("content"))
 
@@ -93,6 +135,7 @@ STRING = Kind(T.StringType(), {"type": "string"}, _read_string)
 INTEGER = Kind(T.LongType(), {"type": "integer"}, _read_integer)
 BOOLEAN = Kind(T.BooleanType(), {"type": "boolean"}, lambda value: _expect(value, bool))
 NUMBER = Kind(T.DoubleType(), {"type": "number"}, _read_number)
+FREE_FORM = Kind(T.StringType(), {}, _read_free_form)
 MESSAGE = Kind(
     T.StructType().add("role", T.StringType()).add("content", T.StringType()),
     {"type": "object"},
@@ -107,13 +150,48 @@ LIMIT = Kind(T.LongType(), {"type": "integer"}, _read_limit)
 
 def list_of(kind: Kind) -> Kind:
     """Return the kind of an array whose elements are all of ``kind``."""
+
+    def read(value: Any) -> list:
+        return _read_parts((at, kind.read, own) for at, own in enumerate(_expect(value, list)))
+
+    return Kind(T.ArrayType(kind.spark_type), {"type": "array", "items": kind.json_schema}, read)
+
+
+def map_of(kind: Kind) -> Kind:
+    """Return the kind of an object whose members have any names, and are all of ``kind``."""
     return Kind(
-        T.ArrayType(kind.spark_type),
-        {"type": "array", "items": kind.json_schema},
-        lambda value: [kind.read(element) for element in _expect(value, list)],
+        T.MapType(T.StringType(), kind.spark_type),
+        {"type": "object", "additionalProperties": kind.json_schema},
+        lambda value: _read_map(value, kind.read),
     )
 
 
+def object_of(signature: Signature, build: Callable[..., Any] = dict) -> Kind:
+    """Return the kind of an object with just these members. ``build`` gets those given, by name."""
+    required = {name for name, argument in signature.items() if argument.required}
+    nullable = {name for name, argument in signature.items() if argument.nullable}
+    readers = {name: argument.kind.read for name, argument in signature.items()}
+
+    def read(value: Any) -> Any:
+        members = _expect(value, dict).items()
+        given = {name: own for name, own in members if own is not None or name not in nullable}
+        # Expecting no type at all makes a fault of an unknown or a missing member.
+        parts = [(name, readers.get(name, _expect), own) for name, own in given.items()]
+        missing = [(name, _expect, None) for name in required - value.keys()]
+        return build(**dict(zip(given, _read_parts(parts + missing))))
+
+    fields = [T.StructField(name, argument.kind.spark_type) for name, argument in signature.items()]
+    return Kind(T.StructType(fields), json_schema(signature), read)
+
+
+def read_text(text: str, kind: Kind) -> Any:
+    """Within a task, read one text as ``kind``. If it is no strict JSON, the whole is at fault."""
+    try:
+        return kind.read(_parser()(text))
+    except RecursionError:
+        raise Faults from None
+
+
 def json_schema(signature: Signature) -> dict[str, Any]:
     """Describe a signature as a JSON Schema, the form in which models are told about tools."""
     return {
@@ -124,34 +202,32 @@ def json_schema(signature: Signature) -> dict[str, Any]:
 
 
 def parse_arguments(text: Column, signature: Signature) -> Column:
-    """Check a JSON object against a signature, giving ``struct<verdict, arguments>``.
+    """Check a JSON object against a signature, giving ``struct<verdict, arguments, faults>``.
 
     The verdict is the first that applies of 'malformed', 'unknown_argument', 'missing_argument',
     'wrong_type' and 'ok'. ``arguments`` holds the typed values, and is null unless the verdict is
-    'ok'. Nothing is coerced, and of a repeated member the last counts.
+    'ok'; ``faults`` lists the JSON Pointers of all that is wrong. Nothing is coerced, and of a
+    repeated member the last counts.
     """
+    kind = object_of(signature)
     required = {name for name, argument in signature.items() if argument.required}
+    defaults = {name: argument.default for name, argument in signature.items()}
 
-    def read(members: dict, name: str, argument: Argument) -> Any:
-        if name not in members or (argument.nullable and members[name] is None):
-            return argument.default
-        return argument.kind.read(members[name])
+    def verdict(members: dict) -> str:
+        if not members.keys() <= signature.keys():
+            return "unknown_argument"
+        return "wrong_type" if required <= members.keys() else "missing_argument"
 
-    def check(members: Any) -> tuple[str, tuple | None]:
+    def check(members: Any) -> tuple[str, tuple | None, list[str]]:
         if type(members) is not dict:
-            return "malformed", None
-        if not members.keys() <= signature.keys():
-            return "unknown_argument", None
-        if not required <= members.keys():
-            return "missing_argument", None
+            return "malformed", None, [""]
         try:
-            return "ok", tuple(read(members, *member) for member in signature.items())
-        except TypeError:
-            return "wrong_type", None
+            return "ok", tuple((defaults | kind.read(members)).values()), []
+        except Faults as faults:
+            return verdict(members), None, faults.pointers
 
-    fields = [T.StructField(name, argument.kind.spark_type) for name, argument in signature.items()]
-    result = T.StructType().add("verdict", T.StringType()).add("arguments", T.StructType(fields))
-    return _map_json(text, check, result)
+    result = T.StructType().add("verdict", T.StringType()).add("arguments", kind.spark_type)
+    return _map_json(text, check, result.add("faults", POINTERS))
 
 
 def parse_strings(text: Column) -> Column:
@@ -167,27 +243,33 @@ def _map_json(text: Column, convert: Callable[[Any], Any], result: T.DataType) -
     """Apply ``convert`` to each parsed text; it gets ``None`` for one that is not strict JSON."""
     arrow_type = to_arrow_type(result)
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
     def parse_batch(texts: pa.Array) -> pa.Array:
-        decode = json.JSONDecoder(parse_int=_Digits, parse_constant=refuse).decode
-
-        def parse(document: str | None) -> Any:
-            try:
-                return None if document is None else _decode_at_any_depth(document, decode)
-            except ValueError:
-                return None
-
-        documents = texts.to_numpy(zero_copy_only=False)
+        parse, documents = _parser(), texts.to_numpy(zero_copy_only=False)
         return pa.array([convert(parse(document)) for document in documents], arrow_type)
 
     # Without the flag, the optimizer copies the call into every filter on its result.
     return F.arrow_udf(parse_batch, result).asNondeterministic()(text)
 
 
+def _parser() -> Callable[[str | None], Any]:
+    """Return a function that parses a text, and gives ``None`` if it is not strict JSON."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    decode = json.JSONDecoder(parse_int=_Digits, parse_constant=refuse).decode
+
+    def parse(document: str | None) -> Any:
+        try:
+            return None if document is None else _decode_at_any_depth(document, decode)
+        except ValueError:
+            return None
+
+    return parse
+
+
 def _decode_at_any_depth(document: str, decode: Callable[[str], Any]) -> Any:
-    """Decode a text. If it nests too deep for the parser, check and empty its inner containers."""
+    """Decode a text. If it nests too deep for the parser, check and drop its inner containers."""
     try:
         return decode(document)
     except RecursionError:
@@ -200,7 +282,7 @@ def _decode_at_any_depth(document: str, decode: Callable[[str], Any]) -> Any:
             container = "".join(unclosed.pop())
             if len(unclosed) > READ_DEPTH:
                 decode(container)
-                container = container[0] + container[-1]
+                container = json.dumps(TOO_DEEP)
             unclosed[-1].append(container)
     if len(unclosed) > 1:
         raise ValueError("a bracket is never closed")

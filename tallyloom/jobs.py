@@ -54,6 +54,7 @@ JOBS = {
         caches.batch_summary_cache,
         caches.daily_cache_refresh,
         caches.cached_function_job,
+        caches.edited_code_rerun_job,
         enrichment.enrich_values_job,
         enrichment.enrich_ordered_gather,
         submissions.run_input_validation,
@@ -64,6 +65,7 @@ JOBS = {
         research.topic_brief_job,
         research.research_job,
         research.research_resume,
+        research.research_trace_job,
         research.plan_topics,
         research.topic_findings,
         research.synthesis_prompts,
@@ -87,6 +89,8 @@ JOBS = {
         calculator.tool_call_results,
         calculator.calculator_grounding_audit,
         tool_agents.function_tool_agent_job,
+        tool_agents.object_argument_tool_job,
+        tool_agents.agent_crash_replay_job,
         chat.docs_chat_job,
         chat.chat_dialogue_job,
         chat.chat_citation_audit,

@@ -1,23 +1,23 @@
 """The tool loop, for a whole table of runs at once.
 
 A run takes a model turn, runs the tools that the turn calls, and goes on until a turn is final, a
-turn is missing, or its ``max_turns`` are used up. The loop works in *passes*, each one Spark job
-over all open runs. A live model must see the tool results before its next turn, so a pass is one
-step. A log already holds the later turns, so one pass can cover many steps.
+turn is missing, or its ``max_turns`` are used up. With a model that gives turns as a table, the
+loop works in *passes*, each one Spark job over all open runs; a log already holds the later turns,
+so one pass can cover many steps. A live model runs the loop within tasks; see ``live_agent``.
 
 A model needs a run's whole history at once, so a run's state is one row, bounded by its turn limit.
 It has the columns that the run started with, and
 
 - ``status``: 'open', 'answered', 'no_reply', 'exhausted' or 'tool_error';
 - ``turns``: the turns taken, as (step, final, text, calls, blocks);
-- ``results``: the calls run, as (step, block_no, id, name, input, result, error).
+- ``results``: the calls run, as (step, block_no, id, name, input, result, error, faults).
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +43,9 @@ REPLY_MISSING = "no reply"
 # The longest turn that a model is asked for.
 MAX_REPLY_TOKENS = 1024
 
+RESULT_FIELDS = ["step", "block_no", "id", "name", "input", "result", "error", "faults"]
+ALL_STEPS = range(1, 2**31 - 1)
+
 
 @dataclass(frozen=True)
 class Agent:
@@ -58,10 +61,9 @@ class Agent:
 
 
 class TurnModel(Protocol):
-    """A source of turns. It says how many steps it can answer at once, and if it reads memory."""
+    """A source of turns. It says how many steps it can answer at once."""
 
     steps_per_pass: int
-    reads_memory: bool
 
     def replies(self, agent: Agent, runs: DataFrame, steps: range) -> DataFrame:
         """Reply to open runs at these steps, with rows (run_id, step, stop_reason, blocks).
@@ -70,13 +72,20 @@ class TurnModel(Protocol):
         """
 
 
+@runtime_checkable
+class RunModel(Protocol):
+    """A model that takes whole runs to their end, and reads their conversations as memory."""
+
+    def finish(self, agent: Agent, runs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """Return the state in which runs end. ``earlier`` has the exchanges answered before."""
+
+
 @dataclass(frozen=True)
 class RecordedTurns:
     """Replies from a log of turns. ``steps_per_pass`` bounds the turns gathered for one run."""
 
     log: DataFrame
     steps_per_pass: int = 1024
-    reads_memory = False
 
     def replies(self, agent: Agent, runs: DataFrame, steps: range) -> DataFrame:
         return self.log
@@ -159,26 +168,47 @@ def replay(agent: Agent, runs: DataFrame, log: DataFrame) -> DataFrame:
     return advance(agent, start(agent, runs), log, range(1, agent.max_turns + 1))
 
 
+def ended_state(agent: Agent, runs: DataFrame, replies: DataFrame, calls: DataFrame) -> DataFrame:
+    """Return the state of started runs that have taken these turns and run these tool calls."""
+    gathered = calls.groupBy("run_id").agg(_results_in_order())
+    state = take_turns(runs.drop("turns", "results"), replies, ALL_STEPS, F.lit(1))
+    state = state.join(never_broadcast(gathered), "run_id", "left")
+    state = state.withColumn("results", or_empty("results"))
+    return _cut_at_first_error(state) if agent.stop_on_error else state
+
+
 def _run_calls(runs: DataFrame, tools: Sequence[Tool]) -> DataFrame:
     """Add the ``results`` of the calls in each run's ``turns``, running them as one table."""
 
-    def with_step(turn: Column) -> Column:
-        return F.transform(turn["calls"], lambda call: call.withField("step", turn["step"]))
+    def placed(turn: Column) -> Column:
+        def place(call: Column, index: Column) -> Column:
+            return call.withField("step", turn["step"]).withField("call_no", index + 1)
 
-    call = F.posexplode_outer(F.flatten(F.transform("turns", with_step))).alias("call_no", "call")
+        return F.transform(turn["calls"], place)
+
+    call = F.posexplode_outer(F.flatten(F.transform("turns", placed))).alias("position", "call")
     # The rest of a run rides along on its first row, which saves joining it back.
-    run = F.when(F.zeroifnull("call_no") == 0, F.struct(*runs.columns)).alias("run")
-    calls = runs.select("*", call).select("run_id", run, "call_no", "call.*")
-    outcome = F.struct("step", "block_no", "id", "name", "input", "result", "error")
-    results = ordered_list("call_no", outcome).alias("results")
+    run = F.when(F.zeroifnull("position") == 0, F.struct(*runs.columns)).alias("run")
+    calls = runs.select("*", call).select("run_id", run, "call.*")
     return (
         run_tools(calls, tools)
         .groupBy("run_id")
-        .agg(F.any_value("run", ignoreNulls=True).alias("run"), results)
+        .agg(F.any_value("run", ignoreNulls=True).alias("run"), _results_in_order())
         .select("run.*", "results")
     )
 
 
+def _results_in_order() -> Column:
+    """Aggregate a run's calls. They are sorted by place alone, since a result may hold a map."""
+
+    def compare(a: Column, b: Column) -> Column:
+        steps, blocks = (F.signum(a[name] - b[name]) for name in ("step", "block_no"))
+        return (2 * steps + blocks).cast("int")
+
+    calls = F.collect_list(F.when(F.col("step").isNotNull(), F.struct(*RESULT_FIELDS)))
+    return F.array_sort(calls, compare).alias("results")
+
+
 def _cut_at_first_error(state: DataFrame) -> DataFrame:
     failed_at = F.array_position(F.transform(F.col("results.error"), F.isnotnull), True).cast("int")
     failed_step = F.element_at("results", F.col("_failed_at"))["step"]
@@ -204,26 +234,36 @@ class AgentLoop:
     """
 
     agent: Agent
-    model: TurnModel
+    model: TurnModel | RunModel
     passes: StoredTable
 
-    def run(self, runs: DataFrame, max_passes: int | None = None) -> DataFrame:
+    @property
+    def reads_memory(self) -> bool:
+        """Whether the model is shown what was said before a run in its conversation."""
+        return isinstance(self.model, RunModel)
+
+    def run(
+        self, runs: DataFrame, max_passes: int | None = None, earlier: DataFrame | None = None
+    ) -> DataFrame:
         """Take ``runs`` on from wherever they are stored, and return their state.
 
-        ``max_passes`` interrupts the loop early, leaving runs open for a later call.
+        ``max_passes`` interrupts the loop of a ``TurnModel`` early, leaving runs open for a later
+        call. A ``RunModel`` also remembers the ``earlier`` exchanges.
         """
+        if self.reads_memory:
+            return self.passes.append(self.model.finish(self.agent, runs, earlier))
         if not self.passes.commits:
-            return self._loop(start(self.agent, runs), 1, None, max_passes)
+            return self._loop(start(self.agent, runs), 1, max_passes)
         unfinished = self.restore(runs).where(F.col("status") == OPEN)
         if step := _next_step(unfinished):
-            self._loop(unfinished, step, None, max_passes)
+            self._loop(unfinished, step, max_passes)
         return self.stored(runs)
 
     def resume(self) -> DataFrame:
         """Finish the runs that are stored as open; return the state of every stored run."""
         unfinished = materialize(self.stored().where(F.col("status") == OPEN))
         if step := _next_step(unfinished):
-            self._loop(unfinished, step, None, None)
+            self._loop(unfinished, step, None)
         return self.stored()
 
     def restore(self, runs: DataFrame) -> DataFrame:
@@ -234,10 +274,6 @@ class AgentLoop:
         known = self.stored(runs).replace(NO_REPLY, OPEN, ["status"])
         return materialize(known.unionByName(fresh.join(known, "run_id", "left_anti")))
 
-    def finish(self, unfinished: DataFrame, memory: DataFrame) -> DataFrame:
-        """Take open runs to their end, showing the model their ``memory`` (run_id, memory)."""
-        return self._loop(unfinished, _next_step(unfinished) or 1, memory, None)
-
     def stored(self, runs: DataFrame | None = None) -> DataFrame:
         """Return the latest stored state of these runs, or of all."""
         rows = self.passes.read() if runs is None else stored_rows(self.passes, runs, ["run_id"])
@@ -247,15 +283,11 @@ class AgentLoop:
         ranked = rows.withColumn("_age", F.row_number().over(latest_first))
         return ranked.where(F.col("_age") == 1).drop("_age")
 
-    def _loop(
-        self, runs: DataFrame, step: int, memory: DataFrame | None, max_passes: int | None
-    ) -> DataFrame:
+    def _loop(self, runs: DataFrame, step: int, max_passes: int | None) -> DataFrame:
         ended = []
         for _ in count() if max_passes is None else range(max_passes):
             steps = range(step, step + self.model.steps_per_pass)
             asking = runs.where(F.array_size("turns") < F.least("max_turns", F.lit(steps[-1])))
-            if memory is not None:
-                asking = asking.join(memory, "run_id", "left")
             replies = self.model.replies(self.agent, asking, steps)
             state = self.passes.append(advance(self.agent, runs, replies, steps))
             ended.append(state.where(F.col("status") != OPEN))

@@ -1,12 +1,15 @@
-"""A caller's function with reuse, retries and a timeout together."""
+"""A caller's functions with reuse, retries and a timeout together."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyloom.operators.code_fingerprint import code_fingerprint
+from tallyloom.operators.durable import DurableSteps
 from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.reuse import fingerprint, in_parts, reuse
 from tallyloom.operators.row_step import NULL_INPUT, RowStep, apply_step
@@ -20,27 +23,72 @@ def apply_cached(
     rows: DataFrame,
     step: RowStep,
     inputs: Sequence[str],
-    version: Column,
     store: Workspace,
     spread_by: Column | str,
+    version: Column | None = None,
 ) -> DataFrame:
     """Add the step's ``result`` or ``error`` for ``inputs``, with ``outcome`` and ``attempts``.
 
-    Equal inputs are computed once per ``version``, and results are kept in ``results/FUNCTION``, by
-    the function's full name. Failures are never stored. The outcome is 'skipped' for a null input,
-    'failed', 'hit' if the result was stored before, or 'miss'. ``attempts`` counts this call's
-    tries. ``spread_by`` must vary among the rows that share an input.
+    Equal inputs are computed once. Results are kept in ``results/HASH``, by the function's
+    ``code_fingerprint`` and result type: an edit starts afresh, and undoing it finds the old
+    results again. A ``version`` tells apart what the code does not show, such as a file it reads.
+
+    Failures are never stored. The outcome is 'skipped' for a null input, 'failed', 'hit' if the
+    result was stored before, or 'miss'. ``attempts`` counts this call's tries. ``spread_by`` must
+    vary among the rows that share an input.
+    """
+    keyed = _keyed(rows, inputs, version)
+    return _served(keyed, _outcomes(keyed, step, inputs, store), spread_by)
+
+
+def run_chain(
+    rows: DataFrame,
+    key: Sequence[str],
+    source: str,
+    chain: Mapping[str, RowStep],
+    store: Workspace,
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Pass the column ``source`` through named functions in turn, each cached by its own code.
+
+    An edit recomputes its step, and of later steps only the inputs that it has changed. A row that
+    fails goes no further. Each call is a new execution, and writes (key, result, error, outcome,
+    attempts) to ``steps/NAME`` for every step.
+
+    Returns the execution's step log. Its ``counts`` tell how many distinct inputs were ``reused``
+    and ``computed``, and the ``total`` of what ``totals`` makes of that step's ``result``.
     """
-    name = f"{step.function.__module__}.{getattr(step.function, '__qualname__', '<lambda>')}"
-    if name.endswith("<lambda>"):
-        raise ValueError("results are stored by the function's name, so it needs one")
-    schema = f"_input string, result {step.result_type}, attempts bigint"
-    table = store.table(f"results/{name}", schema)
-    keyed = rows.withColumn("_input", fingerprint(version.alias("version"), *inputs))
-    failures = []
+    steps, rows = DurableSteps(store), rows.select(*key, F.col(source).alias("result"))
+    for name, step in chain.items():
+        keyed = _keyed(rows.select(*key, F.col("result").alias("_value")), ["_value"], None)
+        outcomes = _outcomes(keyed, step, ["_value"], store)
+        tally = dict(outcomes.groupBy("outcome").count().collect())
+        counts = {"reused": F.lit(tally.get("hit", 0)), "computed": F.lit(tally.get("miss", 0))}
+        if name in (totals or {}):
+            counts["total"] = F.sum(totals[name])
+        build = partial(_served, keyed.drop("_value"), outcomes, F.hash(*key))
+        rows = steps.run(name, build, failures=F.count("error"), **counts).where("error IS NULL")
+    return steps.log()
+
+
+def _keyed(rows: DataFrame, inputs: Sequence[str], version: Column | None) -> DataFrame:
+    """Add ``_input``. Inputs count by position, value and type, and not by their columns' names."""
+    types = F.lit([rows.schema[name].dataType.simpleString() for name in inputs])
+    parts = [F.lit(version).cast("string"), types, *map(F.col, inputs)]
+    return rows.withColumn("_input", fingerprint(*(x.alias(str(at)) for at, x in enumerate(parts))))
+
+
+def _outcomes(
+    keyed: DataFrame, step: RowStep, inputs: Sequence[str], store: Workspace
+) -> DataFrame:
+    """Look up or compute each distinct input."""
+    code = code_fingerprint(step.function, step.value_type.json())
+    schema = StructType().add("_input", "string").add("result", step.value_type)
+    table, failures = store.table(f"results/{code}", schema.add("attempts", "long")), []
 
     def compute(missing: DataFrame) -> DataFrame:
-        tried = materialize(apply_step(missing, step, inputs, "result").drop(*inputs))
+        tried = apply_step(missing, step, inputs, "result")
+        tried = materialize(tried.select("_input", "result", "error", "attempts"))
         failures.append(tried.where(F.col("error").isNotNull()))
         return tried.where(F.col("error").isNull()).drop("error")
 
@@ -55,10 +103,15 @@ def apply_cached(
     ).drop("fresh")
     for failed in failures:
         outcomes = outcomes.unionByName(failed.withColumn("outcome", F.lit("failed")))
+    return outcomes
+
+
+def _served(keyed: DataFrame, outcomes: DataFrame, spread_by: Column | str) -> DataFrame:
+    rows = keyed.withColumn("_spread", F.hash(spread_by)).drop(*outcomes.drop("_input").columns)
     error = F.when(F.col("outcome").isNull(), NULL_INPUT).otherwise(F.col("error"))
     return (
-        salted_lookup(keyed, outcomes, ["_input"], spread_by)
+        salted_lookup(rows, outcomes, ["_input"], "_spread")
         .withColumn("error", error)
         .fillna({"outcome": "skipped", "attempts": 0})
-        .drop("_input")
+        .drop("_input", "_spread")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.prompts import prompt_hash
 from tallyloom.operators.joins import narrowed, salted_lookup
-from tallyloom.operators.reuse import Parts, fingerprint, in_parts, reuse
+from tallyloom.operators.reuse import fingerprint, reuse
 from tallyloom.operators.row_step import TIMEOUT
 from tallyloom.sources.store import Workspace
 
@@ -26,11 +26,6 @@ USAGE = "struct<input_tokens:int, output_tokens:int, latency_ms:int>"
 STORED_REPLIES = f"""call_key string, model_name string, prompt_sha256 string, prompt string,
     reply string, usage {USAGE}"""
 
-# Calls are committed this many at a time, or in that many larger parts.
-CALLS_PER_COMMIT = 10_000
-MAX_CALL_COMMITS = 200
-CALL_PARTS = in_parts(PROMPT_KEY, CALLS_PER_COMMIT, MAX_CALL_COMMITS)
-
 
 class PromptModel(Protocol):
     """A source of replies to single prompts. Its replies are stored under its ``name``."""
@@ -75,19 +70,13 @@ class StoredModel:
         return self.model.name
 
     def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
-        return self.complete(prompts, kind).drop("fresh")
-
-    def complete(self, prompts: DataFrame, kind: str, parts: Parts = CALL_PARTS) -> DataFrame:
-        """Return the ``replies``, with ``fresh`` marking those that were not stored before."""
-
         def call(missing: DataFrame) -> DataFrame:
             return missing.join(self.model.replies(missing, kind), PROMPT_KEY)
 
         named = prompts.select(PROMPT_KEY, "prompt", F.lit(self.name).alias("model_name"))
         wanted = named.withColumn("call_key", fingerprint("model_name", PROMPT_KEY))
         table = self.store.table(f"replies/{kind}", STORED_REPLIES)
-        stored = reuse(wanted, table, call, "call_key", parts=parts)
-        return stored.select(PROMPT_KEY, "reply", "usage", "fresh")
+        return reuse(wanted, table, call, "call_key").select(PROMPT_KEY, "reply", "usage")
 
 
 def ask(

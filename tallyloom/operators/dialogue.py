@@ -1,64 +1,21 @@
-"""Answer conversations in order, with all that was said before as memory.
+"""Stored conversations, and the memory that stands before each of their messages.
 
 An *exchange* is a message with its answer: (run_id, conv_id, sent_at, message, answer).
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import length, or_empty
+from tallyloom.functions.arrays import length
 from tallyloom.functions.checksum import PERIOD, crc32_share
-from tallyloom.operators.agent import OPEN, AgentLoop, final_text
+from tallyloom.operators.agent import final_text
 from tallyloom.operators.memory import CHAT_ORDER, exchange_entries
-from tallyloom.operators.ordering import BLOCK, gather, range_blocks, sums_before
+from tallyloom.operators.ordering import BLOCK, range_blocks, sums_before
 from tallyloom.session import materialize
 
 EXCHANGES = "run_id bigint, conv_id bigint, sent_at timestamp_ntz, message string, answer string"
 
 
-def converse(loop: AgentLoop, runs: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Take runs (run_id, conv_id, sent_at, prompt) to their end, and return their state.
-
-    A model that reads memory must give one answer before it is asked the next, so the runs go in
-    *waves*: the first unanswered message of every conversation, then the second, and so on. Each
-    is shown every entry before it, those of the ``earlier`` exchanges included. For any other
-    model, order makes no difference, and all runs go at once.
-    """
-    if not loop.model.reads_memory:
-        return loop.run(runs)
-
-    state = loop.restore(runs)
-    said = state.withColumns({"message": F.col("prompt"), "open": F.col("status") == OPEN})
-    answer = final_text() if loop.passes.commits else F.lit("")
-    said = said.select(*CHAT_ORDER, "conv_id", "message", "open", answer.alias("answer"))
-    if earlier is not None:
-        said = said.unionByName(earlier.withColumn("open", F.lit(False)))
-    counts = {"wave": F.col("open").cast("long"), "position": F.lit(1)}
-    said = sums_before(range_blocks(said, ["conv_id"], CHAT_ORDER), ["conv_id"], CHAT_ORDER, counts)
-
-    # Exchanges that are already answered join the memory just before the next open message.
-    wave_key, answered = ["conv_id", "wave"], said.where(~F.col("open"))
-    between = gather(answered, wave_key, "position", exchange_entries(), "between")
-    waiting = said.where("open").select("run_id", *wave_key).join(between, wave_key, "left")
-    waiting = waiting.join(state.select("run_id", F.struct("*").alias("run")), "run_id")
-    remembered = said.select("conv_id", exchange_entries().alias("memory")).limit(0)
-
-    for wave in count():
-        # Dropping what is done at every power of two keeps the late waves of a long talk cheap.
-        if wave & (wave - 1) == 0:
-            waiting = materialize(waiting.where(F.col("wave") >= wave))
-        memory = F.concat(or_empty("memory"), or_empty(F.flatten("between"))).alias("memory")
-        due = waiting.where(F.col("wave") == wave).join(remembered, "conv_id", "left")
-        due = materialize(due.select("run_id", "run", memory))
-        if wave and due.isEmpty():
-            return loop.stored(runs)
-        memories = due.select("run_id", "memory")
-        ended = exchanges_of(loop.finish(due.select("run.*"), memories)).join(memories, "run_id")
-        remembered = ended.select("conv_id", F.concat("memory", exchange_entries()).alias("memory"))
-
-
 def exchanges_of(state: DataFrame) -> DataFrame:
     """Return the exchange of each chat run; without a final turn, its answer is empty."""
     answer = F.coalesce(final_text(), F.lit("")).alias("answer")

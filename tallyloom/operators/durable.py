@@ -1,10 +1,17 @@
-"""Named steps whose results are stored, so that a restart skips those that finished."""
+"""Named steps whose results are stored and logged, so that a restart skips those that finished."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from tallyloom.sources.store import Workspace
+from tallyloom.sources.files import Folder
+from tallyloom.sources.store import Workspace, no_rows
+
+LOG_FOLDER = "execution_log"
+LOG = """execution bigint, step_no bigint, step_name string, items bigint, failures bigint,
+    counts map<string,bigint>, path string"""
 
 
 class DurableSteps:
@@ -17,21 +24,44 @@ class DurableSteps:
 
     def __init__(self, output: Workspace, resume: bool = False):
         self.output = output
-        self.resume = resume
-        self.execution: int | None = None
         self.results: dict[str, DataFrame] = {}
         self.restored: set[str] = set()
+        begun = output.next_number("steps")
+        self.execution = max(begun - 1, 0) if resume else begun
+
+    def run(self, name: str, build: Callable[[], DataFrame], **counts: Column) -> DataFrame:
+        """Return the stored result of a step. ``build`` is called only if there is none yet.
 
-    def run(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Return the stored result of a step. ``build`` is called only if there is none yet."""
+        The step's row in the ``step_log`` has its ``items``, which are its rows, its ``failures``,
+        and further ``counts``. All may be given as aggregates, and are taken while it is written.
+        """
         table = self.output.table(f"steps/{name}")
-        if self.execution is None:
-            latest = table.commits[-1].number if table.commits else -1
-            self.execution = max(latest, 0) if self.resume else latest + 1
-        rows = table.written(self.execution)
+        counts = {"items": F.count("*"), "failures": F.lit(0), **counts}
+        measures = [F.coalesce(own, F.lit(0)).cast("long").alias(x) for x, own in counts.items()]
+        rows, observed = table.written(self.execution), Observation()
         if rows is None:
-            rows = table.replace(build(), self.execution)
+            rows = table.replace(build().observe(observed, *measures), self.execution)
         else:
             self.restored.add(name)
+
+        log = Folder(self.output.spark, f"{self.output.path}/{LOG_FOLDER}")
+        file = f"{self.execution:06d}-{name}.json"
+        if not log.has(file):
+            found = rows.agg(*measures).first().asDict() if name in self.restored else observed.get
+            place = {"execution": self.execution, "step_no": len(self.results), "step_name": name}
+            usual = {key: found.pop(key) for key in ("items", "failures")}
+            entry = {**place, **usual, "counts": found, "path": table.folders()[-1]}
+            log.write(file, json.dumps(entry) + "\n")
         self.results[name] = rows
         return rows
+
+    def log(self) -> DataFrame:
+        """Read this execution's rows of the ``step_log``."""
+        return step_log(self.output).where(F.col("execution") == self.execution)
+
+
+def step_log(output: Workspace) -> DataFrame:
+    """Read what every finished step of every execution counted, and the ``path`` of its result."""
+    if not Folder(output.spark, output.path).has(LOG_FOLDER):
+        return no_rows(output.spark, LOG)
+    return output.spark.read.json(f"{output.path}/{LOG_FOLDER}", LOG)

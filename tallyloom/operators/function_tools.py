@@ -1,99 +1,58 @@
 """Plain Python functions as tools, described by their own signatures and docstrings."""
 
 import inspect
-import json
 from collections.abc import Callable
-from dataclasses import asdict, is_dataclass
-from types import NoneType, UnionType
-from typing import Any, Union, get_args, get_origin, get_type_hints, is_typeddict
+from typing import Any, get_type_hints
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyloom.functions.strict_json import (
-    BOOLEAN,
-    INTEGER,
-    NUMBER,
-    STRING,
-    Argument,
-    Kind,
-    list_of,
-)
-from tallyloom.operators.row_step import RowStep, apply_step
-from tallyloom.operators.tools import Tool
-
-KINDS = {str: STRING, int: INTEGER, float: NUMBER, bool: BOOLEAN}
+from tallyloom.functions.json_types import arguments_of, shape_of
+from tallyloom.functions.strict_json import POINTERS, Faults, read_text
+from tallyloom.operators.row_step import WRONG_RESULT_TYPE, RowStep
+from tallyloom.operators.tools import CallPlace, FunctionTool, Tool
 
 
 def function_tool(function: Callable, retries: int = 0, timeout: float | None = None) -> Tool:
     """Make a tool of a function or coroutine function. What it raises becomes that call's error.
 
-    Parameters must be annotated as ``str``, ``int``, ``float``, ``bool`` or lists of these; one
-    with a default may be left out, and one that allows ``None`` may be null. Results of such types,
-    of ``dict[str, ...]`` or of a ``TypedDict`` stay typed, and any other is kept as JSON text.
-    """
-    hints, signature = get_type_hints(function), {}
-    for name, parameter in inspect.signature(function).parameters.items():
-        hint, nullable = _without_none(hints.get(name))
-        required = parameter.default is parameter.empty
-        default = None if required else parameter.default
-        signature[name] = Argument(_kind(hint, name), required, nullable, default)
-    result_type = _column_type(hints.get("return"))
-
-    def finish(result: Any) -> Any:
-        return result if result_type else json.dumps(result, ensure_ascii=False, default=_plain)
-
-    def call(given: dict) -> Any:
-        return finish(function(**{name: given[name] for name in signature}))
+    Every parameter needs a hint that ``functions.json_types`` understands, and gets its argument as
+    that type; one with a default may be left out. The function never runs on faulty arguments. Its
+    result stays typed as far as its hint has a fixed shape, and is JSON text beyond that.
 
-    async def call_and_wait(given: dict) -> Any:
-        return finish(await function(**{name: given[name] for name in signature}))
+    A parameter of the type ``CallPlace`` is hidden from the model, and tells where the call stands.
+    """
+    hints = get_type_hints(function)
+    shape = shape_of(hints.pop("return", Any))
+    places = [name for name, hint in hints.items() if hint is CallPlace]
+    arguments = arguments_of(function, places)
+
+    def prepare(text: str, place: dict) -> tuple[dict, list[str]]:
+        try:
+            return read_text(text, arguments) | dict.fromkeys(places, CallPlace(**place)), []
+        except Faults as faults:
+            return {}, faults.pointers
+
+    def finish(result: Any, faults: list[str]) -> dict:
+        try:
+            return {"result": shape.write(result), "faults": faults}
+        except TypeError:
+            raise TypeError(WRONG_RESULT_TYPE) from None
+
+    def call(text: str, place: dict) -> dict:
+        given, faults = prepare(text, place)
+        return finish(None if faults else function(**given), faults)
+
+    async def call_and_wait(text: str, place: dict) -> dict:
+        given, faults = prepare(text, place)
+        return finish(None if faults else await function(**given), faults)
 
     caller = call_and_wait if inspect.iscoroutinefunction(function) else call
-    step = RowStep(caller, result_type or "string", retries, timeout=timeout)
-
-    def run(calls: DataFrame, arguments: Column, output: str) -> DataFrame:
-        called = apply_step(calls.withColumnRenamed("error", "_error"), step, [arguments], output)
-        error = F.when(arguments.isNull(), F.col("_error")).otherwise(F.col("error"))
-        return called.withColumn("error", error).drop("_error", "attempts")
-
-    return Tool(function.__name__, inspect.getdoc(function) or "", signature, run)
+    outcome = T.StructType().add("result", shape.spark_type).add("faults", POINTERS)
+    step = RowStep(caller, outcome, retries, timeout=timeout)
+    description = inspect.getdoc(function) or ""
+    return FunctionTool(function.__name__, description, arguments.json_schema, step)
 
 
 def as_tool(tool: Tool | Callable) -> Tool:
     """Return a tool as it is, or make one of a function."""
     return tool if isinstance(tool, Tool) else function_tool(tool)
-
-
-def _without_none(hint: Any) -> tuple[Any, bool]:
-    options = set(get_args(hint)) - {NoneType}
-    if get_origin(hint) in (Union, UnionType) and len(options) == 1:
-        return options.pop(), True
-    return hint, False
-
-
-def _kind(hint: Any, name: str) -> Kind:
-    if get_origin(hint) is list:
-        return list_of(_kind(*get_args(hint), name))
-    if hint not in KINDS:
-        raise TypeError(f"annotate {name} as str, int, float, bool or a list of these")
-    return KINDS[hint]
-
-
-def _column_type(hint: Any) -> str | None:
-    """Return the DDL of the column that holds values of this type, if there is one."""
-    hint = _without_none(hint)[0]
-    origin, parts = get_origin(hint), [_column_type(part) for part in get_args(hint)]
-    if origin is list and all(parts):
-        return f"array<{parts[0]}>"
-    if origin is dict and all(parts) and parts[0] == "string":
-        return f"map<string,{parts[1]}>"
-    if is_typeddict(hint):
-        fields = {name: _column_type(part) for name, part in get_type_hints(hint).items()}
-        if fields and all(fields.values()):
-            return "struct<" + ",".join(f"`{name}`:{kind}" for name, kind in fields.items()) + ">"
-    return KINDS[hint].spark_type.simpleString() if hint in KINDS else None
-
-
-def _plain(value: Any) -> Any:
-    return asdict(value) if is_dataclass(value) else str(value)

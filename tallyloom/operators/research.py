@@ -143,6 +143,17 @@ def research(runs: DataFrame, model: PromptModel, step: StepRunner | None = None
     return synthesize(find_facts(studies_of(runs), model, step), model)
 
 
+def logged_by(steps: DurableSteps) -> StepRunner:
+    """Return a runner that stores the steps of research, and logs how many rows fail in each."""
+    failing = {
+        "runs": F.col("question").isNull(),
+        "plan": F.col("plan_error").isNotNull(),
+        "findings": F.exists(F.col("findings.finding"), F.isnull),
+        "synthesis": F.col("status") == "no_answer",
+    }
+    return lambda name, build: steps.run(name, build, failures=F.count_if(failing[name]))
+
+
 def research_durably(
     runs: DataFrame, model: PromptModel, steps: DurableSteps, stop_after_findings: bool = False
 ) -> DataFrame:
@@ -151,8 +162,9 @@ def research_durably(
     The first step fixes which runs an execution covers, so a resumed one needs no input. The last
     holds the ``run_results``.
     """
-    fixed = steps.run("runs", lambda: runs)
-    gathered = find_facts(studies_of(fixed), model, steps.run)
+    step = logged_by(steps)
+    fixed = step("runs", lambda: runs)
+    gathered = find_facts(studies_of(fixed), model, step)
     if stop_after_findings:
         return gathered
-    return steps.run("synthesis", lambda: run_results(fixed, synthesize(gathered, model)))
+    return step("synthesis", lambda: run_results(fixed, synthesize(gathered, model)))

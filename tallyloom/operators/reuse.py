@@ -1,7 +1,7 @@
 """Compute each distinct input once, and serve it from a stored table ever after."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
@@ -12,20 +12,28 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import few_keys
 from tallyloom.operators.ordering import number_rows
 from tallyloom.session import materialize
-from tallyloom.sources.store import StoredTable
+from tallyloom.sources.store import Buckets, StoredTable
 
 RETRIES = 2
 HASH_LANES = 4
 
-# Cuts the missing rows into parts that are committed one by one, each given by a condition.
-Parts = Callable[[DataFrame], Iterable[Column]]
+# Times are hashed to the microsecond, where JSON would stop at the millisecond.
+EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+# Cuts so many missing rows into parts that are committed one by one, each given by a condition.
+Parts = Callable[[int], Sequence[Column]]
 
 log = logging.getLogger(__name__)
 
 
 def fingerprint(*parts: Column | str) -> Column:
     """Hash a row's inputs. Nulls, empty texts and the borders between parts all tell apart."""
-    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*parts), EXACT_JSON), 256)
 
 
 def list_fingerprints(
@@ -51,7 +59,7 @@ def stored_rows(
     """Read the rows of a stored table whose ``keys`` occur in ``wanted``.
 
     A run usually touches a sliver of a table that has grown over many runs. If the keys are
-    measured to be few, they are broadcast and the table is not shuffled.
+    measured to be few, the table is not shuffled, and only their own buckets are read.
     """
     if not table.commits:
         return table.read()
@@ -63,8 +71,8 @@ def stored_rows(
 def in_parts(by: str, rows: int, most: int) -> Parts:
     """Deal by the column ``by`` to parts of about ``rows`` rows, or to ``most`` larger ones."""
 
-    def conditions(missing: DataFrame) -> list[Column]:
-        count = min(-(-missing.count() // rows), most)
+    def conditions(missing: int) -> list[Column]:
+        count = min(-(-missing // rows), most)
         part = F.pmod(F.xxhash64(by), F.lit(count)) if count > 1 else F.lit(0)
         return [part == number for number in range(count)]
 
@@ -78,12 +86,11 @@ def reuse(
     key: str = "fingerprint",
     retries: int = RETRIES,
     parts: Parts | None = None,
-    usable: Column | None = None,
 ) -> DataFrame:
     """Add to ``table`` the results that it lacks for ``wanted``, which has one row per ``key``.
 
     ``compute`` turns the missing rows of ``wanted`` into result rows. It leaves out inputs that
-    fail, or gives them rows that are not ``usable``, so that they are tried again next time.
+    fail, so that they are tried again next time. Results are stored in buckets by ``key``.
 
     With ``parts``, each is committed before the next begins, so a crash loses only the one under
     way; results must keep the column that parts go by. A part that fails as a whole is repeated up
@@ -92,20 +99,19 @@ def reuse(
     Returns the results for ``wanted``, with ``fresh`` marking those that this call added.
     """
     known = stored_rows(table, wanted, [key]).withColumn("fresh", F.lit(False))
-    if usable is not None:
-        known = known.where(usable)
     if table.commits:
         wanted = wanted.join(known.select(key).distinct(), key, "left_anti")
-        parts = parts or in_parts(key, rows=1, most=1)
-    if parts:
-        wanted = materialize(wanted)
+    wanted = materialize(wanted)
+    missing = wanted.count()
+    conditions = (parts or in_parts(key, rows=1, most=1))(missing)
 
     def commit(part: Column) -> DataFrame:
+        buckets = Buckets.for_keys(key, missing // len(conditions))
         # Stated again on the result, the condition reaches the other tables that ``compute`` joins.
-        return table.append(compute(wanted.where(part)).where(part))
+        return table.append(compute(wanted.where(part)).where(part), buckets=buckets)
 
     results = [known]
-    for part in parts(wanted) if parts else [F.lit(True)]:
+    for part in conditions:
         added = _with_retries(partial(commit, part), retries)
         results.append(added.withColumn("fresh", F.lit(True)))
     return reduce(DataFrame.unionByName, results)

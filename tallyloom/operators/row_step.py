@@ -4,8 +4,10 @@ import asyncio
 import inspect
 import signal
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractAsyncContextManager, AbstractContextManager, contextmanager
+from dataclasses import dataclass, replace
+from itertools import chain, islice
 from numbers import Integral
 from typing import Any, NamedTuple
 
@@ -24,6 +26,21 @@ class StepFailed(RuntimeError):
     """A row failed for good under a strict step."""
 
 
+class _TimedOut(Exception):
+    """The step's own time limit has passed, as opposed to one within the function."""
+
+
+@dataclass(frozen=True)
+class PerTask:
+    """A function that each task opens for itself, such as a client that cannot be pickled.
+
+    ``open`` returns a plain or asynchronous context manager that gives the function. A task with
+    rows enters it once, and leaves it when it has done them all or fails.
+    """
+
+    open: Callable[[], AbstractContextManager | AbstractAsyncContextManager]
+
+
 class Outcome(NamedTuple):
     value: Any
     error: str | None
@@ -32,7 +49,7 @@ class Outcome(NamedTuple):
 
 @dataclass(frozen=True)
 class RowStep:
-    """A function of a row's values, its result type in DDL, and what to do when it raises.
+    """A function of a row's values, its result type, and what to do when it raises.
 
     A failed row is tried ``retries`` more times. If it still fails, its error is returned as a
     value, or, with ``strict``, fails the job.
@@ -42,8 +59,8 @@ class RowStep:
     seconds before the first retry, doubled before each further one.
     """
 
-    function: Callable[..., Any]
-    result_type: str
+    function: Callable[..., Any] | PerTask
+    result_type: T.DataType | str
     retries: int = 2
     strict: bool = False
     concurrency: int = 1
@@ -54,9 +71,15 @@ class RowStep:
         if self.retries < 0 or self.concurrency < 1:
             raise ValueError("retries must be at least 0 and concurrency at least 1")
         waits = self.concurrency > 1 or self.backoff > 0
-        if waits and not inspect.iscoroutinefunction(self.function):
+        if waits and not isinstance(self.function, PerTask) and not _is_awaited(self.function):
             raise ValueError("concurrency and backoff need a coroutine function")
 
+    @property
+    def value_type(self) -> T.DataType:
+        """The result type, parsed if it is given in DDL."""
+        given = self.result_type
+        return T.DataType.fromDDL(given) if isinstance(given, str) else given
+
 
 def apply_step(
     rows: DataFrame, step: RowStep, inputs: Sequence[Column | str], output: str
@@ -66,40 +89,88 @@ def apply_step(
     A row with a null input never reaches the function. Only the inputs travel to Python. The
     result is lazy: store it before using it twice, or the function runs twice.
     """
-    value_type = T.DataType.fromDDL(step.result_type)
-    arrow_type = to_arrow_type(value_type)
+    arrow_type = to_arrow_type(step.value_type)
 
-    def run_batch(*columns: pa.Array) -> pa.Array:
-        arguments = zip(*(column.to_pylist(maps_as_pydicts="lossy") for column in columns))
-        if inspect.iscoroutinefunction(step.function):
-            outcomes = asyncio.run(_attempt_concurrently(step, arguments))
-        else:
-            outcomes = [_attempt(step, values) for values in arguments]
-        results = _to_arrow(outcomes, arrow_type)
-        errors = results.field("error").drop_null()
-        if step.strict and len(errors):
-            raise StepFailed(errors[0].as_py())
-        return results
-
-    outcome_type = T.StructType().add("value", value_type).add("error", "string")
-    run = F.arrow_udf(run_batch, outcome_type.add("attempts", "long")).asNondeterministic()
+    def run_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if first := list(islice(batches, 1)):
+            with task_session(step.function) as (loop, function):
+                opened = replace(step, function=function)
+                yield from (_run_batch(opened, loop, x, arrow_type) for x in chain(first, batches))
+
+    outcome_type = T.StructType().add("value", step.value_type).add("error", "string")
+    run = F.arrow_udf(run_task, outcome_type.add("attempts", "long")).asNondeterministic()
+    arguments = F.named_struct(*chain(*((F.lit(str(at)), own) for at, own in enumerate(inputs))))
     fields = {output: "value", "error": "error", "attempts": "attempts"}
     return (
-        rows.withColumn("_outcome", run(*inputs))
+        rows.withColumn("_outcome", run(arguments))
         .withColumns({name: F.col("_outcome")[field] for name, field in fields.items()})
         .drop("_outcome")
     )
 
 
+@contextmanager
+def task_session(
+    function: Callable | PerTask,
+) -> Iterator[tuple[asyncio.AbstractEventLoop, Callable]]:
+    """Give a task its one event loop, and the function opened on it if it is ``PerTask``."""
+    with asyncio.Runner() as runner:
+        loop = runner.get_loop()
+        if not isinstance(function, PerTask):
+            yield loop, function
+        elif isinstance(resource := function.open(), AbstractAsyncContextManager):
+            opened = loop.run_until_complete(resource.__aenter__())
+            try:
+                yield loop, opened
+            finally:
+                loop.run_until_complete(resource.__aexit__(None, None, None))
+        else:
+            with resource as opened:
+                yield loop, opened
+
+
+async def attempt(step: RowStep, values: tuple) -> Outcome:
+    """Within a task, call a step's function on one row's values, by the step's rules."""
+    if None in values or not _is_awaited(step.function):
+        return _attempt(step, values)
+    for number in range(1, step.retries + 2):
+        try:
+            async with asyncio.timeout(step.timeout) as limit:
+                return Outcome(await step.function(*values), None, number)
+        except Exception as error:
+            failure = TIMEOUT if limit.expired() else _describe(error)
+        if number <= step.retries:
+            await asyncio.sleep(step.backoff * 2 ** (number - 1))
+    return Outcome(None, failure, number)
+
+
+def _run_batch(
+    step: RowStep, loop: asyncio.AbstractEventLoop, batch: pa.StructArray, value_type: pa.DataType
+) -> pa.Array:
+    arguments = zip(*(column.to_pylist(maps_as_pydicts="lossy") for column in batch.flatten()))
+    if _is_awaited(step.function):
+        outcomes = loop.run_until_complete(_attempt_concurrently(step, arguments))
+    else:
+        outcomes = [_attempt(step, values) for values in arguments]
+    results = _to_arrow(outcomes, value_type)
+    errors = results.field("error").drop_null()
+    if step.strict and len(errors):
+        raise StepFailed(errors[0].as_py())
+    return results
+
+
+def _is_awaited(function: Callable) -> bool:
+    return inspect.iscoroutinefunction(function) or inspect.iscoroutinefunction(function.__call__)
+
+
 def _attempt(step: RowStep, values: tuple) -> Outcome:
     if None in values:
         return Outcome(None, NULL_INPUT, 0)
-    for attempt in range(1, step.retries + 2):
+    for number in range(1, step.retries + 2):
         try:
-            return Outcome(_call_in_time(step, values), None, attempt)
+            return Outcome(_call_in_time(step, values), None, number)
         except Exception as error:
             failure = _describe(error)
-    return Outcome(None, failure, attempt)
+    return Outcome(None, failure, number)
 
 
 def _call_in_time(step: RowStep, values: tuple) -> Any:
@@ -107,7 +178,7 @@ def _call_in_time(step: RowStep, values: tuple) -> Any:
         return step.function(*values)
 
     def interrupt(*_) -> None:
-        raise TimeoutError
+        raise _TimedOut
 
     started, previous = time.monotonic(), signal.signal(signal.SIGALRM, interrupt)
     try:
@@ -118,7 +189,7 @@ def _call_in_time(step: RowStep, values: tuple) -> Any:
         signal.signal(signal.SIGALRM, previous)
     # The function may have swallowed the interruption.
     if time.monotonic() - started > step.timeout:
-        raise TimeoutError
+        raise _TimedOut
     return value
 
 
@@ -126,24 +197,14 @@ async def _attempt_concurrently(step: RowStep, arguments: Iterable[tuple]) -> li
     slots = asyncio.Semaphore(step.concurrency)
 
     async def attempt_row(values: tuple) -> Outcome:
-        if None in values:
-            return Outcome(None, NULL_INPUT, 0)
         async with slots:
-            for attempt in range(1, step.retries + 2):
-                try:
-                    value = await asyncio.wait_for(step.function(*values), step.timeout)
-                    return Outcome(value, None, attempt)
-                except Exception as error:
-                    failure = _describe(error)
-                if attempt <= step.retries:
-                    await asyncio.sleep(step.backoff * 2 ** (attempt - 1))
-        return Outcome(None, failure, attempt)
+            return await attempt(step, values)
 
     return await asyncio.gather(*map(attempt_row, arguments))
 
 
 def _describe(error: Exception) -> str:
-    return TIMEOUT if isinstance(error, TimeoutError) else str(error) or type(error).__name__
+    return TIMEOUT if isinstance(error, _TimedOut) else str(error) or type(error).__name__
 
 
 def _to_arrow(outcomes: list[Outcome], value_type: pa.DataType) -> pa.StructArray:

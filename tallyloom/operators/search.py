@@ -89,8 +89,7 @@ class Corpus:
         answerable = searches.where(F.col("needle").isNotNull() & (limit != 0))
         asks = materialize(answerable.groupBy(*ASK).agg(F.count("*").alias("searches")))
         needles = asks.withColumn("depth", F.when(limit < 0, ALL_MATCHES).otherwise(limit))
-        found = find_matches(needles, self._lowered, ["doc_id"], DOCUMENT_FIELDS)
-        found = range_blocks(found.select("needle", "doc_id"), ["needle"], ["doc_id"])
+        found = range_blocks(self._matches(needles), ["needle"], ["doc_id"])
 
         ranked = number_rows(found, ["needle"], ["doc_id"], "hit_no", 1)
         ranked = ranked.withColumn("page_no", page_of(F.col("hit_no") - 1))
@@ -106,12 +105,21 @@ class Corpus:
         )
         return pages, hits, found
 
+    def _matches(self, needles: DataFrame) -> DataFrame:
+        """Return (needle, doc_id) for at least the first ``depth`` matches of each needle."""
+        found = find_matches(needles, self._lowered, ["doc_id"], DOCUMENT_FIELDS)
+        return found.select("needle", "doc_id")
+
+    def _fetch(self, wanted: DataFrame) -> DataFrame:
+        """Return at least the documents whose ``doc_id`` is in the stored rows ``wanted``."""
+        return self.documents
+
     def _with_fields(
         self, hits: DataFrame, found: DataFrame, fields: Sequence[str], spread_by: str
     ) -> DataFrame:
         if not fields:
             return hits
-        documents = narrowed(self.documents.select("doc_id", *fields), found, ["doc_id"])
+        documents = narrowed(self._fetch(found).select("doc_id", *fields), found, ["doc_id"])
         return salted_lookup(hits, documents, ["doc_id"], spread_by)
 
 

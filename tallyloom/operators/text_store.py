@@ -12,7 +12,7 @@ from tallyloom.operators.ordering import range_blocks
 from tallyloom.operators.reuse import fingerprint, in_parts, list_fingerprints, reuse, stored_rows
 from tallyloom.operators.summaries import summarize
 from tallyloom.session import materialize
-from tallyloom.sources.archive import archive_pages, describe_chunks
+from tallyloom.sources.archive import describe_chunks, write_archive
 from tallyloom.sources.store import Workspace
 
 DIGEST_BYTES = 16
@@ -105,7 +105,7 @@ class TextStore:
             members = materialize(salted_lookup(chunks, missing, ["batch_id"], "chunk_id", "inner"))
             # Named after the summaries to come, so a retry replaces an archive left without them.
             table = self.store.table(f"archives/{len(self.summaries.commits)}")
-            archive = table.replace(archive_pages(pages_of(members)))
+            archive = write_archive(table, pages_of(members))
             return (
                 summarize(describe_chunks(members, archive), ["archive_id", "batch_id"])
                 .withColumn("computed_by", F.col("batch_id"))

@@ -1,23 +1,29 @@
-"""Tools that a model may call. A tool runs on all its calls at once, as a table."""
+"""Tools that a model may call: work on all calls at once as a table, or a function for each."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.functions.strict_json import (
     LIMIT,
     NUMBER,
+    POINTERS,
     STRING,
     Argument,
     Kind,
     Signature,
     json_schema,
+    object_of,
     parse_arguments,
 )
+from tallyloom.operators.row_step import RowStep, apply_step, attempt
 from tallyloom.operators.search import ASK, Corpus, with_ask
 from tallyloom.session import materialize
+from tallyloom.sources.store import no_rows
 
 UNKNOWN_TOOL = "unknown tool"
 BAD_ARGUMENTS = "bad arguments"
@@ -29,36 +35,71 @@ SEARCH_SIGNATURE = {
 }
 
 
+class CallPlace(NamedTuple):
+    """Where a call stands, as far as is known; a key for making a tool's effect happen once."""
+
+    run_id: int | None = None
+    step: int | None = None
+    call_no: int | None = None
+
+
 @dataclass(frozen=True)
 class Tool:
-    """A tool's description for the model, and its work.
+    """A tool. ``input_schema`` is the JSON Schema of its arguments."""
+
+    name: str
+    description: str
+    input_schema: Mapping[str, Any]
+
+    @property
+    def schema(self) -> dict:
+        """What a model is told about the tool."""
+        return {name: getattr(self, name) for name in ("name", "description", "input_schema")}
+
+
+@dataclass(frozen=True)
+class TableTool(Tool):
+    """A tool that runs on all its calls at once.
 
     ``run(calls, arguments, output)`` adds the column ``output`` to ``calls``. ``arguments`` is a
     struct as per the signature, and null in rows that are not well-formed calls of this tool. It
-    may set ``error`` for those of its calls that fail.
+    may set ``error`` for those of its calls that fail. Unless it is lazy, give its ``result_type``.
     """
 
-    name: str
-    description: str
     signature: Signature
     run: Callable[[DataFrame, Column, str], DataFrame]
+    result_type: T.DataType | None = None
+
+
+@dataclass(frozen=True)
+class FunctionTool(Tool):
+    """A tool that runs call by call. Its ``step`` makes (result, faults) of input and place."""
+
+    step: RowStep
 
     @property
-    def schema(self) -> dict:
-        """What a model is told about the tool."""
-        arguments = json_schema(self.signature)
-        return {"name": self.name, "description": self.description, "input_schema": arguments}
+    def result_type(self) -> T.DataType:
+        """The type of the column that holds its results."""
+        return self.step.value_type["result"].dataType
+
+    async def call(self, text: str | None, place: CallPlace) -> tuple[Any, list[str], str | None]:
+        """Within a task, return the result, the faults and the error of one call."""
+        outcome, error, _ = await attempt(self.step, (text or "", place._asdict()))
+        if error is not None:
+            return None, [], error
+        return outcome["result"], outcome["faults"], BAD_ARGUMENTS if outcome["faults"] else None
 
 
-def column_tool(**kinds: Kind) -> Callable[[Callable[..., Column]], Tool]:
+def column_tool(**kinds: Kind) -> Callable[[Callable[..., Column]], TableTool]:
     """Make a tool of a function on columns, taking its name and docstring as the tool's."""
 
-    def as_tool(function: Callable[..., Column]) -> Tool:
+    def as_tool(function: Callable[..., Column]) -> TableTool:
         def run(calls: DataFrame, arguments: Column, output: str) -> DataFrame:
             return calls.withColumn(output, function(**{name: arguments[name] for name in kinds}))
 
         signature = {name: Argument(kind) for name, kind in kinds.items()}
-        return Tool(function.__name__, function.__doc__ or "", signature, run)
+        description = function.__doc__ or ""
+        return TableTool(function.__name__, description, json_schema(signature), signature, run)
 
     return as_tool
 
@@ -76,46 +117,82 @@ def multiply(a: Column, b: Column) -> Column:
     return a * b
 
 
-def search_tool(corpus: Corpus, fields: Sequence[str] = ()) -> Tool:
+def search_tool(corpus: Corpus, fields: Sequence[str] = ()) -> TableTool:
     """Make the tool that searches ``corpus``. Its result lists hits as (doc_id, fields)."""
 
     def run(calls: DataFrame, arguments: Column, output: str) -> DataFrame:
         searches = materialize(with_ask(calls, arguments["query"], arguments["max_results"]))
         return corpus.with_hit_lists(searches, "run_id", fields, output).drop(*ASK)
 
-    return Tool(SEARCH_DOCS, "Find the documents that contain a phrase.", SEARCH_SIGNATURE, run)
+    description, schema = "Find the documents that contain a phrase.", json_schema(SEARCH_SIGNATURE)
+    hits = T.ArrayType(corpus.documents.select("doc_id", *fields).schema)
+    return TableTool(SEARCH_DOCS, description, schema, SEARCH_SIGNATURE, run, hits)
 
 
 def check_calls(calls: DataFrame, signatures: Mapping[str, Signature]) -> DataFrame:
-    """Check calls (name, input) against the tools' signatures, adding ``arguments`` and ``error``.
+    """Check calls (name, input) against signatures, adding ``arguments``, ``error`` and ``faults``.
 
     ``arguments`` has a field per tool, which is null unless the row is a well-formed call of it.
     """
-    name, text = F.col("name"), F.col("input")
+    name, text, checked = F.col("name"), F.col("input"), F.col("_checked")
     parsed = (
-        parse_arguments(F.when(name == tool, text), signature)["arguments"].alias(tool)
+        parse_arguments(F.when(name == tool, text), signature).alias(tool)
         for tool, signature in signatures.items()
     )
-    error = F.lit(UNKNOWN_TOOL)
+    error, faults = F.lit(UNKNOWN_TOOL), F.array().cast(POINTERS)
     for tool in signatures:
-        rejected = F.col("arguments")[tool].isNull()
+        rejected = checked[tool]["verdict"] != "ok"
         error = F.when(name == tool, F.when(rejected, BAD_ARGUMENTS)).otherwise(error)
-    return calls.withColumn("arguments", F.struct(*parsed)).withColumn("error", error)
+        faults = F.when(name == tool, checked[tool]["faults"]).otherwise(faults)
+    arguments = F.struct(*(checked[tool]["arguments"].alias(tool) for tool in signatures))
+    return (
+        calls.withColumn("_checked", F.struct(*parsed))
+        .withColumns({"arguments": arguments, "error": error, "faults": faults})
+        .drop("_checked")
+    )
 
 
 def run_tools(calls: DataFrame, tools: Sequence[Tool]) -> DataFrame:
-    """Check and run calls (run_id, name, input), adding each one's ``result`` or ``error``.
+    """Check and run calls (run_id, name, input), adding ``result``, ``error`` and ``faults``.
 
     ``result`` has a field for each tool, of that tool's own type, and null for calls of others.
+    ``faults`` lists the JSON Pointers of the arguments that are missing, unknown or mistyped.
     """
-    rows, results = check_calls(calls, {tool.name: tool.signature for tool in tools}), []
+    signatures = {tool.name: tool.signature for tool in tools if isinstance(tool, TableTool)}
+    rows, results = check_calls(calls, signatures), []
     for number, tool in enumerate(tools):
-        arguments, output = F.col("arguments")[tool.name], f"_result_{number}"
-        rows = tool.run(rows, arguments, output)
-        results.append(F.when(arguments.isNotNull(), F.col(output)).alias(tool.name))
-    return rows.select(*calls.columns, F.struct(*results).alias("result"), "error")
+        output = f"_result_{number}"
+        if isinstance(tool, TableTool):
+            arguments = F.col("arguments")[tool.name]
+            rows = tool.run(rows, arguments, output)
+            results.append(F.when(arguments.isNotNull(), F.col(output)).alias(tool.name))
+        else:
+            rows = _run_function(rows, tool, output)
+            results.append(F.col(output)["result"].alias(tool.name))
+    return rows.select(*calls.columns, F.struct(*results).alias("result"), "error", "faults")
+
+
+def result_schema(spark: SparkSession, tools: Sequence[Tool]) -> T.StructType:
+    """Return the type of the ``result`` that ``run_tools`` adds."""
+
+    def type_of(tool: TableTool) -> T.DataType:
+        calls = no_rows(spark, T.StructType().add("given", object_of(tool.signature).spark_type))
+        return tool.run(calls, F.col("given"), "result").schema["result"].dataType
+
+    return T.StructType([T.StructField(own.name, own.result_type or type_of(own)) for own in tools])
 
 
 def value_of(result: Column, names: Sequence[str]) -> Column:
     """Return the value in the ``result`` of a call of any of these tools, which agree in type."""
     return F.coalesce(*(result[name] for name in names))
+
+
+def _run_function(calls: DataFrame, tool: FunctionTool, output: str) -> DataFrame:
+    own, faults = F.col("name") == tool.name, F.col(output)["faults"]
+    known = (F.col(name) if name in calls.columns else F.lit(None) for name in CallPlace._fields)
+    place = F.struct(*(x.cast("long").alias(name) for x, name in zip(known, CallPlace._fields)))
+    inputs = [F.when(own, F.coalesce("input", F.lit(""))), place]
+    called = apply_step(calls.withColumnRenamed("error", "_error"), tool.step, inputs, output)
+    error = F.when(F.array_size(faults) > 0, BAD_ARGUMENTS).otherwise(F.col("error"))
+    error, faults = F.when(own, error).otherwise(F.col("_error")), F.coalesce(faults, "faults")
+    return called.withColumns({"error": error, "faults": faults}).drop("_error", "attempts")

@@ -34,7 +34,7 @@ from tallyloom.operators.text_store import (
     fingerprint_chunks,
 )
 from tallyloom.session import materialize
-from tallyloom.sources.archive import archive_pages, checksum_texts, describe_chunks
+from tallyloom.sources.archive import checksum_texts, describe_chunks, write_archive
 from tallyloom.sources.reports import publish_reports
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
@@ -74,7 +74,7 @@ def archive_roundtrip(
     """Write ``archive``, then give the size and CRC-32 of each batch's text as read back."""
     chunks = read_table(spark, data_dir, "chunks").select(*CHUNK_KEY)
     pages = uppercased_pages(chunks, read_table(spark, data_dir, "chunk_lines"))
-    archive = Workspace(spark, output_dir).publish("archive", archive_pages(pages))
+    archive = write_archive(Workspace(spark, output_dir).table("archive"), pages)
     batches = chunks.select("batch_id").distinct()
     return batches.join(checksum_texts(archive), "batch_id", "left").fillna(0)
 
@@ -180,7 +180,7 @@ def _generate_hardened(runs: DataFrame, output: Workspace, store_dir: str | None
 
 def _archive_and_count(chunks: DataFrame, pages: DataFrame, output: Workspace) -> DataFrame:
     """Write the archive, then describe every chunk by what the archive holds of it."""
-    archive = output.publish("archive", archive_pages(pages))
+    archive = write_archive(output.table("archive"), pages)
     return output.publish("chunk_words", fail_empty_chunks(describe_chunks(chunks, archive)))
 
 

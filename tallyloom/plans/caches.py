@@ -1,12 +1,14 @@
 """Jobs that fill a result store, and tell what they computed from what they reused."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import word_count
-from tallyloom.operators.cached_step import apply_cached
+from tallyloom.operators.cached_step import apply_cached, run_chain
 from tallyloom.operators.chunks import LINE_KEY, chunk_pages, uppercased_pages
 from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.reuse import reuse
@@ -137,12 +139,60 @@ def cached_function_job(
     lines = materialize(salted_lookup(delivered, chunks, ["chunk_id"], "line_no", "inner"))
 
     def execute(rows: DataFrame) -> DataFrame:
-        return apply_cached(rows, step, ["line"], F.col("code_version"), store, F.hash(*LINE_KEY))
+        return apply_cached(rows, step, ["line"], store, F.hash(*LINE_KEY), F.col("code_version"))
 
     execute(submitted_between(lines, None, early_until))
     return execute(lines).select(*LINE_KEY, "outcome", "result", "error", "attempts")
 
 
+def edited_code_rerun_job(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Run a chain of two functions on all lines four times, with edits between, and log each step.
+
+    The second execution edits the code of 'prepare', the third also the character that 'measure'
+    has captured, and the fourth undoes both. No version is given: what is recomputed follows from
+    the functions themselves. Null lines fail in 'prepare'. Writes what ``run_chain`` does.
+    """
+    store = Workspace(spark, store_dir)
+    delivered = read_table(spark, data_dir, "chunk_lines").select(*LINE_KEY, "line")
+    lines = materialize(delivered.distinct())
+    totals = {"prepare": F.length("result"), "measure": F.col("result")}
+
+    def execute(trimmed: bool, separator: str) -> DataFrame:
+        chain = {
+            "prepare": RowStep(_preparing(trimmed), "string"),
+            "measure": RowStep(_measuring(separator), "bigint"),
+        }
+        return run_chain(lines, LINE_KEY, "line", chain, store, totals)
+
+    logs = execute(False, " "), execute(True, " "), execute(True, "\t"), execute(False, " ")
+    counts = (F.col("counts")[name].alias(name) for name in ("reused", "computed", "total"))
+    number = (F.col("execution") + 1).alias("execution")
+    return reduce(DataFrame.union, logs).select(number, "step_name", "items", "failures", *counts)
+
+
+def _preparing(trimmed: bool) -> Callable[[str], str]:
+    """Return one of two editions of a function, which share their name."""
+    if trimmed:
+
+        def prepare(line: str) -> str:
+            return line.upper().strip(" ")
+    else:
+
+        def prepare(line: str) -> str:
+            return line.upper()
+
+    return prepare
+
+
+def _measuring(separator: str) -> Callable[[str], int]:
+    def measure(line: str) -> int:
+        return 1 + line.count(separator)
+
+    return measure
+
+
 def _mark_new_inputs(misses: DataFrame, origins: DataFrame) -> DataFrame:
     """Set ``new_input`` on the first miss of each input that no stored result has."""
     known = origins.select("input_fingerprint", F.lit(True).alias("known")).distinct()

@@ -22,6 +22,7 @@ from tallyloom.operators.agent import (
     Agent,
     AgentLoop,
     RecordedTurns,
+    RunModel,
     TurnModel,
     answer,
     failure,
@@ -61,7 +62,7 @@ def calculator_agent_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: TurnModel | None = None,
+    model: TurnModel | RunModel | None = None,
 ) -> DataFrame:
     """Run the strict tool loop on every question, within the request's own step limit.
 
@@ -81,7 +82,7 @@ def agent_transcripts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: TurnModel | None = None,
+    model: TurnModel | RunModel | None = None,
 ) -> DataFrame:
     """List the messages of every run of the strict loop: question, turns and tool results."""
     return transcripts(_run_strictly(spark, data_dir, output_dir, model), ARITHMETIC)
@@ -118,7 +119,7 @@ def calculator_packaged_agent_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: TurnModel | None = None,
+    model: TurnModel | RunModel | None = None,
     tools: Sequence[Tool | Callable] = TOOLS,
 ) -> DataFrame:
     """Run the packaged agent on every question: six turns, with failed tool calls fed back.
@@ -175,7 +176,7 @@ def tool_call_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and run every tool call in the log of the calculator runs, with failures as values."""
     log = read_table(spark, data_dir, "agent_replies")
     calls = logged_calls(calculator_runs(spark, data_dir), log)
-    results = run_tools(calls, TOOLS).drop("input")
+    results = run_tools(calls, TOOLS).drop("input", "faults")
     results = results.withColumn("result", value_of(F.col("result"), ARITHMETIC))
     return results.withColumnsRenamed({"id": "tool_use_id", "name": "tool"})
 
@@ -207,7 +208,7 @@ def calculator_grounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_strictly(
-    spark: SparkSession, data_dir: str, output_dir: str | None, model: TurnModel | None
+    spark: SparkSession, data_dir: str, output_dir: str | None, model: TurnModel | RunModel | None
 ) -> DataFrame:
     model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
     loop = AgentLoop(STRICT_CALCULATOR, model, Workspace(spark, output_dir).table("passes"))

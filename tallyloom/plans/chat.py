@@ -3,7 +3,7 @@
 The model is replaceable, and defaults to the log in ``agent_replies``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from tallyloom.operators.agent import (
     Agent,
     AgentLoop,
     RecordedTurns,
+    RunModel,
     TurnModel,
     failure,
     final_text,
     logged_turns,
     tool_values,
 )
-from tallyloom.operators.dialogue import EXCHANGES, converse, describe_memory, exchanges_of
+from tallyloom.operators.dialogue import EXCHANGES, describe_memory, exchanges_of
 from tallyloom.operators.memory import (
     count_earlier_messages,
     full_memory,
@@ -45,10 +46,13 @@ REMEMBERED_EXCHANGES = 10
 RESULTS = """run_id bigint, conv_id bigint, summary string, error string, attempts bigint,
     charts array<string>, code string, doc_ids array<bigint>, memory_messages bigint"""
 
+# Given chat runs and the earlier exchanges of their conversations, returns the runs' ended state.
+Assistant = Callable[[DataFrame, DataFrame], DataFrame]
 
-def docs_assistant(documents: DataFrame, hit_fields: Sequence[str] = ()) -> Agent:
+
+def docs_assistant(corpus: Corpus, hit_fields: Sequence[str] = ()) -> Agent:
     """Return the assistant for a corpus. Its searches return these fields besides ``doc_id``."""
-    return Agent(INSTRUCTIONS, [search_tool(Corpus(documents), hit_fields)], MAX_TURNS)
+    return Agent(INSTRUCTIONS, [search_tool(corpus, hit_fields)], MAX_TURNS)
 
 
 def chat_runs(messages: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def docs_chat_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: TurnModel | None = None,
+    model: TurnModel | RunModel | None = None,
     hit_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Answer every chat message in a tool loop of up to eight turns that searches the corpus.
@@ -88,10 +92,10 @@ def docs_chat_job(
     output = Workspace(spark, output_dir)
     results = output.table("chat_results", RESULTS, keys=["run_id"])
     model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
-    agent = docs_assistant(read_table(spark, data_dir, "help_docs"), hit_fields)
+    agent = docs_assistant(Corpus(read_table(spark, data_dir, "help_docs")), hit_fields)
 
     messages = _messages(spark, data_dir)
-    state = converse(AgentLoop(agent, model, output.table("passes")), chat_runs(messages))
+    state = AgentLoop(agent, model, output.table("passes")).run(chat_runs(messages))
     counts = count_earlier_messages(messages).select("run_id", "memory_messages")
     outcomes = chat_outcomes(state.join(counts, "run_id")).select(
         "run_id",
@@ -107,17 +111,14 @@ def docs_chat_job(
     return results.upsert(outcomes)
 
 
-def continue_dialogues(
-    messages: DataFrame, agent: Agent, model: TurnModel, output: Workspace
-) -> DataFrame:
+def continue_dialogues(messages: DataFrame, assistant: Assistant, output: Workspace) -> DataFrame:
     """Answer distinct messages (run_id, conv_id, sent_at, message) within the stored conversations.
 
     Adds them to ``exchanges``, whose order is (sent_at, run_id), and returns that whole table.
     """
     stored = output.table("exchanges", EXCHANGES, keys=["run_id"])
     touched = stored.read(only=messages.select("conv_id").distinct())
-    loop = AgentLoop(agent, model, output.table("passes"))
-    state = converse(loop, chat_runs(messages), touched.join(messages, "run_id", "left_anti"))
+    state = assistant(chat_runs(messages), touched.join(messages, "run_id", "left_anti"))
     stored.upsert(exchanges_of(state))
     return stored.read()
 
@@ -126,17 +127,23 @@ def chat_dialogue_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: TurnModel | None = None,
+    model: TurnModel | RunModel | None = None,
     hit_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Answer every conversation in order, and give each message's memory by size and checksum.
 
-    A later execution on the same ``output_dir`` continues the conversations stored there.
+    A later execution on the same ``output_dir`` continues the conversations stored there. Logged
+    answers depend on no search, so only a ``model`` of your own needs ``help_docs``.
     """
-    model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
-    agent = docs_assistant(read_table(spark, data_dir, "help_docs"), hit_fields)
     output = Workspace(spark, output_dir)
-    exchanges = continue_dialogues(said_messages(spark, data_dir), agent, model, output)
+
+    def assistant(runs: DataFrame, earlier: DataFrame) -> DataFrame:
+        if model is None:
+            return _logged_runs(spark, data_dir, runs)
+        agent = docs_assistant(Corpus(read_table(spark, data_dir, "help_docs")), hit_fields)
+        return AgentLoop(agent, model, output.table("passes")).run(runs, earlier=earlier)
+
+    exchanges = continue_dialogues(said_messages(spark, data_dir), assistant, output)
     memory = ["memory_entries", "memory_answers", "memory_bytes", "memory_checksum"]
     return describe_memory(exchanges).select("run_id", "conv_id", "answer", *memory)
 

@@ -1,43 +1,39 @@
-"""Batch completion in which finished calls outlast a crash."""
+"""Batch completion in which every finished call outlasts a crash."""
 
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.completion import (
-    CALL_PARTS,
-    PROMPT_KEY,
-    PromptModel,
-    RecordedModel,
-    StoredModel,
-)
-from tallyloom.operators.reuse import Parts
+from tallyloom.operators.agent import REPLY_MISSING
+from tallyloom.operators.completion import PROMPT_KEY
+from tallyloom.operators.live import LiveModel
+from tallyloom.operators.rehearsal import RehearsedCrash, crashes, logged_reply, replaying_calls
+from tallyloom.operators.row_step import PerTask
+from tallyloom.operators.service import Client, Service
 from tallyloom.plans.research import opening_prompts
 from tallyloom.session import materialize
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
 
 
-class _RehearsedCrash(Exception):
-    """Ends an execution between two parts of its calls."""
+def complete_prompts(prompts: DataFrame, service: Service, store_dir: str) -> DataFrame:
+    """Complete distinct prompts (prompt_sha256, prompt), storing each call as it finishes.
 
-
-def complete_prompts(
-    prompts: DataFrame, model: PromptModel, store_dir: str, parts: Parts = CALL_PARTS
-) -> DataFrame:
-    """Complete distinct prompts (prompt_sha256, prompt), storing the replies part by part.
-
-    The model is asked only for what ``replies/completion`` lacks under its name. Every prompt gets
+    The model is asked only for the replies that ``calls`` lacks under its name. Every prompt gets
     its stored ``reply`` or an ``error``, and ``restored`` says if the reply was there before.
     """
-    stored = StoredModel(model, Workspace(prompts.sparkSession, store_dir))
-    return prompts.join(stored.complete(prompts, "completion", parts), PROMPT_KEY, "left").select(
+    model = LiveModel(service, Workspace(prompts.sparkSession, store_dir).table("calls"))
+    return prompts.join(model.complete(prompts), PROMPT_KEY, "left").select(
         PROMPT_KEY,
         F.lit(model.name).alias("model_name"),
         "reply",
-        F.when(F.col("reply").isNull(), "no reply").alias("error"),
+        F.when(F.col("reply").isNull(), REPLY_MISSING).alias("error"),
         F.coalesce(~F.col("fresh"), F.lit(False)).alias("restored"),
     )
 
@@ -51,27 +47,37 @@ def durable_completion_job(
 ) -> DataFrame:
     """Rehearse a crash amid the calls for all opening prompts, a restart, and a change of model.
 
-    Each model answers from its own calls in the log. The restart knows nothing but the store.
+    Each model answers from its own calls in the log. The first crashes its tasks about half-way
+    through their replies. The restart knows nothing but the store.
     """
     store_dir = Workspace(spark, store_dir).path
     requests = read_table(spark, data_dir, "agent_requests")
     prompts = materialize(opening_prompts(requests).select(PROMPT_KEY, "prompt"))
     calls = read_table(spark, data_dir, "model_calls")
     first, second = (
-        RecordedModel(calls.where(F.col("model_name") == name), name)
+        replaying_calls(calls.where(F.col("model_name") == name), name)
         for name in (first_model, second_model)
     )
 
-    # The crash is to fall between the first and the last prompt that gets a reply.
-    answered = first.replies(prompts, "completion").join(prompts, PROMPT_KEY, "left_semi")
-    ends = answered.agg(F.min(PROMPT_KEY), F.max(PROMPT_KEY)).first()
-    halfway = f"{sum(int(end or '0', 16) for end in ends) // 2:064x}"
-
-    def crash_halfway(missing: DataFrame) -> Iterator[Column]:
-        yield F.col(PROMPT_KEY) <= halfway
-        raise _RehearsedCrash
+    # With no more workers than pairs of replies, some task has replies on both sides of its crash.
+    pairs = first.metadata.join(prompts, PROMPT_KEY, "left_semi").count() // 2
+    workers = max(min(spark.sparkContext.defaultParallelism, pairs), 1)
+    doomed = replace(first, client=PerTask(partial(_crashing_after, pairs // workers)))
+    crashes(partial(complete_prompts, prompts, replace(doomed, workers=workers), store_dir))
 
-    with suppress(_RehearsedCrash):
-        complete_prompts(prompts, first, store_dir, crash_halfway)
     restarted = complete_prompts(prompts, first, store_dir)
     return restarted.union(complete_prompts(prompts, second, store_dir))
+
+
+@contextmanager
+def _crashing_after(replies: int) -> Iterator[Client]:
+    # A repeated task crashes at once, or it would finish the job and leave nothing to restart.
+    given = count(replies if TaskContext.get().attemptNumber() else 0)
+
+    async def client(request: dict) -> dict:
+        response = await logged_reply(request)
+        if next(given) >= replies:
+            raise RehearsedCrash
+        return response
+
+    yield client

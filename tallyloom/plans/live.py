@@ -1,15 +1,17 @@
-"""The model jobs against a live service; see ``operators.live`` for the client that one needs.
+"""The model jobs against a live service; see ``operators.service`` for the client that one needs.
 
-Each also writes ``calls``: the outcome and number of attempts of every call it made. A call that
-is logged there as a success is never made again.
+Each also writes ``calls``: the outcome and number of attempts of every call it made, stored as the
+call finishes. One that is logged there as a success is never made again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.completion import StoredModel, ask
-from tallyloom.operators.live import LiveModel, LiveTurns, Service
+from tallyloom.operators.live import LiveModel
+from tallyloom.operators.live_agent import LiveTurns
 from tallyloom.operators.search import DOCUMENT_FIELDS
+from tallyloom.operators.service import Service
 from tallyloom.plans.calculator import calculator_agent_job
 from tallyloom.plans.chat import docs_chat_job
 from tallyloom.plans.research import opening_prompts, research_job

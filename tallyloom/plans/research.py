@@ -24,6 +24,8 @@ from tallyloom.functions.replies import message
 from tallyloom.functions.text import fill
 from tallyloom.operators.completion import PROMPT_KEY, PromptModel, RecordedModel, StoredModel
 from tallyloom.operators.durable import DurableSteps
+from tallyloom.operators.live import LiveModel
+from tallyloom.operators.rehearsal import replaying_calls
 from tallyloom.operators.research import (
     brief,
     find_facts,
@@ -37,7 +39,9 @@ from tallyloom.operators.research import (
     studies_of,
     synthesis_prompt,
 )
+from tallyloom.operators.research_trace import trace_research
 from tallyloom.operators.reuse import stored_rows
+from tallyloom.operators.service import Service
 from tallyloom.session import materialize
 from tallyloom.sources.reports import publish_reports
 from tallyloom.sources.store import Workspace, no_rows
@@ -147,6 +151,23 @@ def research_resume(
     return output.publish("step_log", _step_log(restart))
 
 
+def research_trace_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    service: Service | None = None,
+) -> DataFrame:
+    """Research every question through warm model clients, and keep the tree of each run's steps.
+
+    By default, the clients answer from the call log. Writes ``calls``, and what ``trace_research``
+    does; ``fetch_trace`` returns the spans of one run, and ``step_log`` the counts of every step.
+    """
+    output = Workspace(spark, output_dir)
+    service = service or replaying_calls(read_table(spark, data_dir, "model_calls"))
+    model = LiveModel(service, output.table("calls"))
+    return trace_research(read_runs(spark, data_dir), model, output).drop("arguments", "result")
+
+
 def plan_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each run's topics from the model's free-form plan, or say why that fails."""
     runs = read_runs(spark, data_dir)

@@ -1,29 +1,48 @@
 """Agents whose tools are plain Python functions."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.replies import reply_text
 from tallyloom.operators.agent import (
     Agent,
     AgentLoop,
     RecordedTurns,
+    RunModel,
     TurnModel,
     failure,
     final_text,
 )
 from tallyloom.operators.function_tools import as_tool
-from tallyloom.operators.search import DOCUMENT_FIELDS
-from tallyloom.operators.tools import Tool
-from tallyloom.plans.calculator import PACKAGED_CALCULATOR, calculator_runs
+from tallyloom.operators.live_agent import PLACE, LiveTurns
+from tallyloom.operators.rehearsal import RehearsedCrash, crashes, replaying_turns
+from tallyloom.operators.search import DOCUMENT_FIELDS, Corpus
+from tallyloom.operators.service import Service
+from tallyloom.operators.tools import CallPlace, Tool, result_schema, run_tools, value_of
+from tallyloom.plans.calculator import ARITHMETIC, PACKAGED_CALCULATOR, calculator_runs
 from tallyloom.plans.chat import docs_assistant, said_messages
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import read_table
 
 
-# The job's tools. Their docstrings are the descriptions that the model is given.
+class Message(TypedDict):
+    role: str
+    content: str
+
+
+@dataclass(frozen=True)
+class Summary:
+    chunks: int
+    lines: int
+    words: int
+
+
+# The jobs' tools. Their docstrings are the descriptions that the model is given.
 def add(a: float, b: float) -> float:
     """Add two numbers."""
     return a + b
@@ -39,11 +58,22 @@ def open_page(query: str) -> str:
     raise ConnectionError("offline")
 
 
+def chat(message: str, memory: list[Message]) -> list[Message]:
+    """Add a user's message to the history of a conversation."""
+    return [*memory, Message(role="user", content=message)]
+
+
+def tally(chunks: list[list[str]]) -> Summary:
+    """Count the chunks, lines and words of a text that is given as chunks of lines."""
+    text = "\n".join(line for lines in chunks for line in lines)
+    return Summary(len(chunks), 1 + text.count("\n"), len(text.split()))
+
+
 def run_with_tools(
     agent: Agent,
     runs: DataFrame,
     tools: Sequence[Tool | Callable],
-    model: TurnModel,
+    model: TurnModel | RunModel,
     output: Workspace,
 ) -> DataFrame:
     """Run an agent on runs (run_id, prompt) with these tools or functions; return their state.
@@ -61,7 +91,7 @@ def function_tool_agent_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: TurnModel | None = None,
+    model: TurnModel | RunModel | None = None,
 ) -> DataFrame:
     """Run the calculator and the chat assistant with one set of tools, and list all their calls.
 
@@ -71,7 +101,7 @@ def function_tool_agent_job(
     """
     output = Workspace(spark, output_dir)
     model = model or RecordedTurns(read_table(spark, data_dir, "agent_replies"))
-    assistant = docs_assistant(read_table(spark, data_dir, "help_docs"), DOCUMENT_FIELDS)
+    assistant = docs_assistant(Corpus(read_table(spark, data_dir, "help_docs")), DOCUMENT_FIELDS)
     tools = [add, multiply, *assistant.tools, open_page]
 
     def calls(name: str, agent: Agent, runs: DataFrame) -> DataFrame:
@@ -94,3 +124,95 @@ def function_tool_agent_job(
         documents.alias("result_docs"),
         "error",
     )
+
+
+def call_tools(
+    calls: DataFrame, key: str, tools: Sequence[Tool | Callable], output: Workspace
+) -> DataFrame:
+    """Check and run calls (key, name, input), and store each outcome in ``tool_calls``."""
+    outcomes = run_tools(calls, [as_tool(tool) for tool in tools])
+    return output.table("tool_calls", keys=[key]).upsert(outcomes)
+
+
+def object_argument_tool_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the submissions to 'chat' and 'tally' as calls of tools that take and return objects.
+
+    A call with bad arguments is not run, and ``faults`` gives the JSON Pointer of each. Writes
+    ``tool_calls``.
+    """
+    tools = [chat, tally]
+    calls = (
+        read_table(spark, data_dir, "run_inputs")
+        .select("submission_id", F.col("entry").alias("name"), F.col("inputs").alias("input"))
+        .where(F.col("name").isin([tool.__name__ for tool in tools]))
+        .distinct()
+    )
+    return call_tools(calls, "submission_id", tools, Workspace(spark, output_dir)).select(
+        "submission_id",
+        F.col("name").alias("entry"),
+        "faults",
+        "error",
+        F.col("result.chat").alias("history"),
+        F.col("result.tally").alias("summary"),
+    )
+
+
+def run_call_by_call(
+    agent: Agent,
+    runs: DataFrame,
+    tools: Sequence[Tool | Callable],
+    service: Service,
+    store_dir: str,
+) -> DataFrame:
+    """Run an agent on runs (run_id, prompt), storing each turn and tool call before the next.
+
+    Writes ``calls``, and the tables of ``run_with_tools``. Returns the runs' stored calls, where a
+    model turn is call 0 of its step; ``restored`` marks those that an earlier execution had made.
+    """
+    output, tools = Workspace(runs.sparkSession, store_dir), [as_tool(tool) for tool in tools]
+    model = LiveTurns(service, output.table("calls"))
+    model.recover()
+    restored = model.calls(runs).select(*PLACE, F.lit(True).alias("restored"))
+    run_with_tools(agent, runs, tools, model, output)
+    result = F.from_json("result", result_schema(runs.sparkSession, tools))
+    calls = model.calls(runs).join(restored, PLACE, "left").fillna({"restored": False})
+    return calls.withColumn("result", result)
+
+
+def agent_crash_replay_job(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Rehearse a crash of the calculator agent amid a turn's tool calls, and a restart.
+
+    The model answers from the log. At first, the tools crash their task in any call but a turn's
+    first. The restart knows nothing but the store; ``restored`` marks what it found there.
+    """
+    store_dir, agent = Workspace(spark, store_dir).path, PACKAGED_CALCULATOR
+    runs = calculator_runs(spark, data_dir).drop("max_turns").fillna({"prompt": ""})
+    service = replaying_turns(read_table(spark, data_dir, "agent_replies"), agent.max_turns)
+    execute = partial(run_call_by_call, agent, runs, service=service, store_dir=store_dir)
+
+    crashed = crashes(partial(execute, [_crashing(add), _crashing(multiply)]))
+    is_turn = F.col("call_no") == 0
+    return execute([add, multiply]).select(
+        "run_id",
+        "step",
+        "call_no",
+        F.when(is_turn, reply_text("blocks")).alias("reply_text"),
+        F.when(~is_turn, F.col("name")).alias("tool"),
+        value_of(F.col("result"), ARITHMETIC).alias("result"),
+        "error",
+        (F.col("restored") & crashed).alias("restored"),
+    )
+
+
+def _crashing(arithmetic: Callable[[float, float], float]) -> Tool:
+    def crash_or_compute(a: float, b: float, place: CallPlace) -> float:
+        if place.call_no > 1:
+            raise RehearsedCrash
+        return arithmetic(a, b)
+
+    sound = as_tool(arithmetic)
+    return replace(as_tool(crash_or_compute), name=sound.name, description=sound.description)

@@ -2,20 +2,28 @@
 
 An archive is a Parquet table of pages (batch_id, chunk_id, page_no, text, words). Joining a batch's
 pages by line feeds, in that order, gives its text; a batch without pages has the empty text.
+
+Beside it, the table ``files`` lists for each batch the files that hold its pages, and the first page
+in each. So reading one batch opens only those, and reading its first line only one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.checksum import crc32_share
 from tallyloom.functions.text import byte_count, first_line, line_count, word_count
 from tallyloom.operators.ordering import range_blocks, sums_before
+from tallyloom.sources.store import Buckets, StoredTable, listed_keys, no_rows
 
 PAGE_ORDER = ["chunk_id", "page_no"]
+FILES = "batch_id bigint, file string, first_page struct<chunk_id:bigint, page_no:bigint>"
+
+# About so many rows of the list are expected for each file of the archive.
+BATCHES_PER_FILE = 256
 
 
-def archive_pages(pages: DataFrame) -> DataFrame:
-    """Merge pages of ``lines`` into archive rows, in order within each file.
+def write_archive(table: StoredTable, pages: DataFrame) -> DataFrame:
+    """Make pages of ``lines`` the archive in ``table``, and return it as stored.
 
     The pages stay in the tasks that hold them. Partitioning them by range would cost a shuffle and
     give one task all of a heavy chunk, whose pages are few but full. Pages that come with their
@@ -24,12 +32,28 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     text = F.array_join("lines", "\n")
     words = F.col("words") if "words" in pages.columns else word_count(text)
     merged = pages.select("batch_id", *PAGE_ORDER, text.alias("text"), words.alias("words"))
-    return merged.sortWithinPartitions("batch_id", *PAGE_ORDER)
+    archive = table.replace(merged.sortWithinPartitions("batch_id", *PAGE_ORDER))
+
+    file = F.concat(F.lit(f"{table.commits[-1].name}/"), "_metadata.file_name").alias("file")
+    page = F.struct(*(F.col(name).cast("long").alias(name) for name in PAGE_ORDER)).alias("page")
+    placed = archive.select(F.col("batch_id").cast("long"), file, page)
+    listed = placed.groupBy("batch_id", "file").agg(F.min("page").alias("first_page"))
+    buckets = Buckets.for_keys("batch_id", BATCHES_PER_FILE * len(archive.inputFiles()))
+    _file_list(table.spark, table.path).replace(listed, buckets=buckets)
+    return archive
 
 
-def pages_in_order(archive: DataFrame, batch_id: int) -> DataFrame:
+def pages_in_order(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """Return the pages of one batch's text in order, for streaming with ``toLocalIterator``."""
-    return archive.where(F.col("batch_id") == batch_id).orderBy(*PAGE_ORDER).select("text")
+    files = listed_keys(_file_list(spark, path).lookup("batch_id", [batch_id]), "file")
+    return _pages(spark, path, batch_id, files)
+
+
+def read_first_line(spark: SparkSession, path: str, batch_id: int) -> str | None:
+    """Return the first line of one batch's text, or ``None`` if it has no pages."""
+    files = _file_list(spark, path).lookup("batch_id", [batch_id]).orderBy("first_page").take(1)
+    pages = _pages(spark, path, batch_id, [row.file for row in files])
+    return next((row[0] for row in pages.limit(1).select(first_line("text")).collect()), None)
 
 
 def describe_chunks(chunks: DataFrame, archive: DataFrame) -> DataFrame:
@@ -68,3 +92,18 @@ def checksum_texts(archive: DataFrame) -> DataFrame:
             F.bit_xor("share").alias("checksum"),
         )
     )
+
+
+def _file_list(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, f"{path}/files", FILES)
+
+
+def _pages(spark: SparkSession, path: str, batch_id: int, files: list[str] | None) -> DataFrame:
+    """Read a batch's pages from these files, or from all if they were too many to list."""
+    if files is None:
+        pages = StoredTable(spark, path).read()
+    elif files:
+        pages = spark.read.parquet(*(f"{path}/{file}" for file in files))
+    else:
+        return no_rows(spark, "text string")
+    return pages.where(F.col("batch_id") == batch_id).orderBy(*PAGE_ORDER).select("text")

@@ -3,12 +3,18 @@
 Every write is an ordinary Spark write to a new numbered subfolder, and counts only once a marker
 names it. So a half-written folder is never read, replacing a table never leaves a gap, and nothing
 is ever deleted: superseded folders are left to the retention rules of the file system.
+
+A write may be partitioned by day, or into buckets by a hash of a key. Readers that want a few days
+or keys then open no other files.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+import zlib
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import cached_property, reduce
+from itertools import takewhile
+from math import log
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,12 +22,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.session import shared_folder
+from tallyloom.sources.files import Folder
 
 # The setting that names the folder for jobs that are given none, if their output is to last.
 OUTPUT_ROOT = "spark.tallyloom.output.dir"
 
-# A keyed table is rewritten whole after this many writes, which bounds the versions of a key.
-MAX_PENDING_UPSERTS = 16
+# In a table that is looked up, more than so many writes are rolled up into one, and more than so
+# many of those in turn. Both a table's folders and a row's rewrites grow with the logarithm.
+MAX_PENDING_WRITES = 16
+
+KEYS_PER_BUCKET = 4096
+MAX_BUCKETS = 4096
+
+# Up to so many keys are brought to the driver to choose files by. More would hit many buckets.
+MAX_LISTED_KEYS = 1024
+
+# Buckets are sorted by key and have small pages, so that a filter on it skips most of a file.
+BUCKET_OPTIONS = {"parquet.page.size": "16384", "parquet.page.size.row.check.min": "8"}
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -30,21 +47,44 @@ FORMAT_OPTIONS = {
 }
 
 
+class Buckets(NamedTuple):
+    """How a write is dealt: by the column ``key``, a text or a whole number, to so many folders."""
+
+    key: str = ""
+    folders: int = 1
+
+    @classmethod
+    def for_keys(cls, key: str, keys: int) -> "Buckets":
+        """Choose the buckets for about so many distinct keys."""
+        return cls(key, min(keys // KEYS_PER_BUCKET + 1, MAX_BUCKETS))
+
+
 class Commit(NamedTuple):
-    """One finished write. A ``full`` one supersedes all before it; a ``part`` adds to them."""
+    """A finished write. A ``part`` adds to those before; others supersede all from ``first`` on."""
 
     number: int
     kind: str
     token: str
+    first: int = 0
+    buckets: Buckets = Buckets()
 
     @classmethod
-    def parse(cls, name: str) -> "Commit":
-        number, kind, token = name.split("-")
-        return cls(int(number), kind, token)
+    def parse(cls, marker: str) -> "Commit":
+        number, kind, token, *layout = marker.rpartition("/")[2].split("-", 5)
+        first, folders, key = layout or (0, 1, "")
+        return cls(int(number), kind, token, int(first), Buckets(key, int(folders)))
 
     @property
     def name(self) -> str:
-        return f"{self.number:06d}-{self.kind}-{self.token}"
+        key, folders = self.buckets
+        layout = f"-{self.first}-{folders}-{key}" if self.first or key else ""
+        return f"{self.number:06d}-{self.kind}-{self.token}{layout}"
+
+    @property
+    def tier(self) -> int:
+        """How many times its rows have been rolled up."""
+        writes = self.number - self.first + 1 if self.kind == "rollup" else 1
+        return round(log(writes, MAX_PENDING_WRITES + 1))
 
 
 class StoredTable:
@@ -73,61 +113,71 @@ class StoredTable:
         self.file_format = file_format
         self.by_day_of = by_day_of
 
+    @cached_property
+    def folder(self) -> Folder:
+        """The folder that holds all writes."""
+        return Folder(self.spark, self.path)
+
     @cached_property
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        files, markers = self._locate("_commits")
-        if not files.exists(markers):
-            return []
-        return sorted(Commit.parse(item.getPath().getName()) for item in files.listStatus(markers))
+        return sorted(map(Commit.parse, self.folder.find(["_commits"], ["*"])))
+
+    @property
+    def next_number(self) -> int:
+        """The number that a write gets if it is given none."""
+        return self.commits[-1].number + 1 if self.commits else 0
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, number: int | None = None, buckets: Buckets = Buckets()
+    ) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(rows, "full", number)
+        return self._write(rows, "full", number, buckets)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, number: int | None = None, buckets: Buckets = Buckets()
+    ) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(rows, "part", number)
+        written = self._write(rows, "part", number, buckets)
+        if self.keys or self.by_day_of or buckets.key:
+            self._roll_up(buckets.key)
+        return written
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def upsert(
+        self, rows: DataFrame, number: int | None = None, buckets: Buckets = Buckets()
+    ) -> DataFrame:
         """Insert ``rows``, one per key, replacing the stored rows that have the same keys."""
-        written = self.append(rows, number)
-        if len(self._current()) > MAX_PENDING_UPSERTS:
-            self._commit(self.read(), Commit(self.commits[-1].number, "rollup", _token()))
-        return written
+        return self.append(rows, number, buckets)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """Read the table, or what it held before write number ``before``.
 
-        ``only`` is a table of keys; other rows are dropped before versions are compared.
+        ``only`` is a table of keys. If they are few, other buckets are not opened; in any case,
+        other rows are dropped before versions are compared.
         """
         commits = self._current(before)
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"nothing is stored in {self.path}")
-            return no_rows(self.spark, self.schema)
-
-        def picked(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
-
-        if not self.keys or len(commits) == 1:
-            return picked(self._load(commits))
-        versions = (
-            self._load([commit]).withColumn("_version", F.lit(commit.number)) for commit in commits
+        if only is None:
+            return self._latest(commits, self._load)
+        bucketed = {commit.buckets.key for commit in commits if commit.buckets.folders > 1}
+        listed = {key: listed_keys(only, key) for key in bucketed.intersection(only.columns)}
+        return self._latest(
+            commits,
+            lambda some: self._load(some, listed),
+            lambda rows: rows.join(only, only.columns, "left_semi"),
         )
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        return (
-            picked(reduce(DataFrame.unionByName, versions))
-            .withColumn("_version", F.row_number().over(newest_first))
-            .where(F.col("_version") == 1)
-            .drop("_version")
+
+    def lookup(self, key: str, values: Collection) -> DataFrame:
+        """Read the rows with these few values of ``key``, from their buckets and pages alone."""
+        return self._latest(
+            self._current(),
+            lambda some: self._load(some, {key: values}),
+            lambda rows: rows.where(F.col(key).isin(*values)),
         )
 
     def read_days(self, days: Collection[date], before: int | None = None) -> DataFrame:
         """Read only these days of a table that is kept by day; no other file is opened."""
-        names = (f"{commit.name}/day={day}" for commit in self._current(before) for day in days)
-        folders = [day.toString() for files, day in map(self._locate, names) if files.exists(day)]
-        return self._load_folders(folders) if folders else no_rows(self.spark, self.schema)
+        names = [commit.name for commit in self._current(before)]
+        return self._load_folders(self.folder.find(names, [f"day={day}" for day in days]))
 
     def written(self, number: int | None) -> DataFrame | None:
         """Return the rows of write ``number``, or ``None`` if it has not finished."""
@@ -136,39 +186,92 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """Return the folders whose files make up the table, for readers outside this library."""
-        return [self._folder(commit) for commit in self._current()]
+        return [f"{self.path}/{commit.name}" for commit in self._current()]
 
     def _current(self, before: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self.commits if before is None or commit.number < before]
-        base = max((i for i, commit in enumerate(commits) if commit.kind != "part"), default=0)
-        return commits[base:]
+        current = []
+        for commit in takewhile(lambda own: before is None or own.number < before, self.commits):
+            if commit.kind != "part":
+                current = [earlier for earlier in current if earlier.number < commit.first]
+            current.append(commit)
+        return current
+
+    def _latest(
+        self,
+        commits: Sequence[Commit],
+        load: Callable[[Sequence[Commit]], DataFrame],
+        pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Load writes and pick among their rows; in a keyed table, keep each key's last version."""
+        if not self.keys or len(commits) <= 1:
+            return pick(load(commits))
+        versions = (load([own]).withColumn("_version", F.lit(own.number)) for own in commits)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        return (
+            pick(reduce(DataFrame.unionByName, versions))
+            .withColumn("_version", F.row_number().over(newest_first))
+            .where(F.col("_version") == 1)
+            .drop("_version")
+        )
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, number: int | None, buckets: Buckets) -> DataFrame:
         self.schema = self.schema or rows.schema
         stored = self.written(number)
         if stored is not None:
             return stored
-        if number is None:
-            number = self.commits[-1].number + 1 if self.commits else 0
-        commit = Commit(number, kind, _token())
+        commit = Commit(self.next_number if number is None else number, kind, _token(), 0, buckets)
         self._commit(rows, commit)
         return self._load([commit])
 
+    def _roll_up(self, key: str) -> None:
+        while True:
+            current = self._current()
+            peers = list(takewhile(lambda own: own.tier <= current[-1].tier, current[::-1]))[::-1]
+            if len(peers) <= MAX_PENDING_WRITES:
+                return
+            first = current[-len(peers) - 1].number + 1 if len(current) > len(peers) else 0
+            buckets = Buckets.for_keys(key, self._load(peers).count()) if key else Buckets()
+            # Of the roll-ups after one write, the wider must sort last.
+            token = f"{peers[-1].tier}{_token()}"
+            rolled = Commit(peers[-1].number, "rollup", token, first, buckets)
+            self._commit(self._latest(peers, self._load), rolled)
+
     def _commit(self, rows: DataFrame, commit: Commit) -> None:
-        writer = rows.write
+        writer, (key, folders) = rows.write, commit.buckets
         if self.by_day_of:
             writer = rows.withColumn("day", F.to_date(self.by_day_of)).write.partitionBy("day")
+        elif folders > 1:
+            dealt = rows.withColumn("key_bucket", F.crc32(F.col(key).cast("string")) % folders)
+            dealt = dealt.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket", key)
+            writer = dealt.write.partitionBy("key_bucket").options(**BUCKET_OPTIONS)
+        elif key:
+            writer = rows.sortWithinPartitions(key).write.options(**BUCKET_OPTIONS)
         writer = writer.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer.save(self._folder(commit))
-        files, marker = self._locate(f"_commits/{commit.name}")
+        writer.save(f"{self.path}/{commit.name}")
         commits = sorted([*self.commits, commit])
-        files.create(marker, False).close()
+        self.folder.mark(f"_commits/{commit.name}")
         self.commits = commits
 
-    def _load(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._load_folders([self._folder(commit) for commit in commits])
+    def _load(
+        self, commits: Sequence[Commit], wanted: dict[str, Collection | None] | None = None
+    ) -> DataFrame:
+        """Load writes, or the buckets of them that can hold the ``wanted`` values of their key."""
+        folders = []
+        for commit in commits:
+            key, count = commit.buckets
+            values = (wanted or {}).get(key)
+            if values is None or count == 1 or self.schema is None:
+                folders.append(f"{self.path}/{commit.name}")
+            else:
+                own = {zlib.crc32(str(value).encode()) % count for value in values}
+                folders += self.folder.find([commit.name], [f"key_bucket={at}" for at in own])
+        return self._load_folders(folders)
 
     def _load_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            if self.schema is None:
+                raise FileNotFoundError(f"nothing is stored in {self.path}")
+            return no_rows(self.spark, self.schema)
         return self.spark.read.load(
             folders,
             format=self.file_format,
@@ -177,13 +280,6 @@ class StoredTable:
             **FORMAT_OPTIONS[self.file_format],
         )
 
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.name}"
-
-    def _locate(self, name: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
-
 
 class Workspace:
     """A folder of stored tables.
@@ -214,6 +310,11 @@ class Workspace:
         """Replace the table ``name`` by ``rows`` and return them as stored."""
         return self.table(name, file_format=file_format).replace(rows)
 
+    def next_number(self, folder: str) -> int:
+        """Return the first write number that none of the tables in a subfolder has used."""
+        markers = Folder(self.spark, self.path).find([folder], ["*"], ["_commits"], ["*"])
+        return max((Commit.parse(marker).number + 1 for marker in markers), default=0)
+
     def store(self, store_dir: str | None) -> "Workspace":
         """Open the place for reusable results: ``store_dir``, or else a folder in this one."""
         return Workspace(self.spark, store_dir or f"{self.path}/store")
@@ -224,5 +325,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def listed_keys(rows: DataFrame, key: str) -> list | None:
+    """Return the distinct values of a column, or ``None`` if they are too many to list."""
+    found = rows.select(key).distinct().orderBy(key).take(MAX_LISTED_KEYS + 1)
+    return [row[0] for row in found] if len(found) <= MAX_LISTED_KEYS else None
+
+
 def _token() -> str:
     return uuid.uuid4().hex[:12]

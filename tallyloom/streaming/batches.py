@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import few_keys
 from tallyloom.operators.reuse import stored_rows
 from tallyloom.session import materialize
-from tallyloom.sources.store import StoredTable, Workspace
+from tallyloom.sources.store import Buckets, StoredTable, Workspace
 
 # A backlog is worked off in micro-batches of about this much input.
 BATCH_BYTES = 256 * 2**30
@@ -21,9 +21,11 @@ BATCH_BYTES = 256 * 2**30
 Handler = Callable[[DataFrame, int], None]
 
 
-def process_available(stream: DataFrame, output: Workspace, handle: Handler) -> None:
+def process_available(
+    stream: DataFrame, output: Workspace, handle: Handler, mode: str = "append"
+) -> None:
     """Hand all that has arrived in ``stream`` to ``handle``, recording progress in ``output``."""
-    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
     writer.option("checkpointLocation", f"{output.path}/checkpoint").start().awaitTermination()
 
 
@@ -57,5 +59,7 @@ def merge_into(
     ``combine`` reduces rows of the table's schema to one per key. If ``changes`` take work to
     compute, ``touched`` may name stored rows with the same keys.
     """
-    stored = stored_rows(table, changes if touched is None else touched, table.keys, before=number)
-    table.upsert(combine(changes.unionByName(stored)), number)
+    touched, key = changes if touched is None else touched, table.keys[0]
+    buckets = Buckets.for_keys(key, touched.agg(F.approx_count_distinct(key)).first()[0])
+    stored = stored_rows(table, touched, table.keys, before=number)
+    table.upsert(combine(changes.unionByName(stored)), number, buckets)

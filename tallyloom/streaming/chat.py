@@ -1,43 +1,51 @@
-"""Answer and remember chat messages as they arrive. Both jobs record those seen in ``messages``."""
+"""Answer and remember chat messages as they arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyloom.operators.agent import AgentLoop, RecordedTurns, TurnModel
-from tallyloom.operators.dialogue import converse
+from tallyloom.operators.agent import AgentLoop, RecordedTurns, RunModel, TurnModel
 from tallyloom.operators.joins import narrowed
 from tallyloom.operators.reuse import stored_rows
+from tallyloom.operators.search_index import IndexedCorpus
 from tallyloom.plans.chat import chat_outcomes, chat_runs, docs_assistant
-from tallyloom.sources.store import Workspace
+from tallyloom.session import materialize
+from tallyloom.sources.store import Buckets, Workspace
 from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
-from tallyloom.streaming.batches import BATCH_BYTES, append_new, merge_into, process_available
+from tallyloom.streaming.batches import BATCH_BYTES, append_new, process_available
 
 ANSWERS = """run_id bigint, conv_id bigint, summary string, error string, attempts bigint,
     doc_ids array<bigint>"""
-MEMORIES = """conv_id bigint, messages bigint,
-    memory array<struct<sent_at:timestamp_ntz, run_id:bigint, message:string>>"""
+
+# Times are in microseconds, which pass through pandas and the state store unchanged.
+MEMORY = "messages bigint, memory array<struct<sent_at:bigint, run_id:bigint, message:string>>"
+MEMORIES = f"conv_id bigint, shard int, {MEMORY}"
 
 
 def stream_chat_answers(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: TurnModel | None = None,
+    model: TurnModel | RunModel | None = None,
     hit_fields: Sequence[str] = (),
+    store_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Answer each chat message once as it arrives, appending a JSON line to ``answers``.
 
     A model that reads memory is shown the whole conversation as far as it has arrived, answers
     included. Each micro-batch keeps its turns and search results under ``passes``, so a repeated
-    one asks nothing twice.
+    one asks nothing twice. ``messages`` records those seen, and the corpus is searched through
+    ``search_index`` in the store.
     """
     output = Workspace(spark, output_dir)
     seen = output.table("messages", SCHEMAS["chat_messages"], by_day_of="sent_at")
     answers = output.table("answers", ANSWERS, file_format="json")
-    agent = docs_assistant(read_table(spark, data_dir, "help_docs"), hit_fields)
+    corpus = IndexedCorpus(read_table(spark, data_dir, "help_docs"), output.store(store_dir))
+    agent = docs_assistant(corpus, hit_fields)
 
     def recorded_for(messages: DataFrame) -> TurnModel:
         log = read_table(spark, data_dir, "agent_replies")
@@ -50,8 +58,8 @@ def stream_chat_answers(
     def handle(batch: DataFrame, number: int) -> None:
         messages = append_new(seen, batch.distinct(), number, ["run_id"])
         loop = AgentLoop(agent, model or recorded_for(messages), output.table(f"passes/{number}"))
-        earlier = said_before(messages, number) if loop.model.reads_memory else None
-        outcomes = chat_outcomes(converse(loop, chat_runs(messages), earlier))
+        earlier = said_before(messages, number) if loop.reads_memory else None
+        outcomes = chat_outcomes(loop.run(chat_runs(messages), earlier=earlier))
         columns = ["run_id", "conv_id", "summary", "error", "attempts", "doc_ids"]
         answers.append(outcomes.select(*columns), number)
 
@@ -64,39 +72,46 @@ def stream_chat_memory(
     data_dir: str,
     output_dir: str | None = None,
     remembered: int = 20,
+    shards: int = 8,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each conversation's message count and last ``remembered`` messages in ``memories``.
 
-    A late message takes its place by the time it was sent, not by when it came.
+    A late message takes its place by the time it was sent, not by when it came. Memories live in
+    Spark's state store, and a micro-batch writes those that it changes without reading the table.
+    Each is kept in up to ``shards`` parts, so that a busy conversation spreads over tasks. No
+    message is too late, so the id of every one stays in the state too.
     """
     output = Workspace(spark, output_dir)
-    seen = output.table("messages", SCHEMAS["chat_messages"], by_day_of="sent_at")
-    memories = output.table("memories", MEMORIES, keys=["conv_id"])
-
-    def gains_of(messages: DataFrame) -> DataFrame:
-        counts = messages.groupBy("conv_id").agg(F.count("*").alias("messages"))
-        # Spark applies the limit in every task before the shuffle, so a busy conversation is cheap.
-        age = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("said")))
-        recent = (
-            messages.select("conv_id", F.struct("sent_at", "run_id", "message").alias("said"))
-            .withColumn("age", age)
-            .where(F.col("age") <= remembered)
-            .groupBy("conv_id")
-            .agg(F.collect_list("said").alias("memory"))
-        )
-        return counts.join(recent, "conv_id")
-
-    def combine(rows: DataFrame) -> DataFrame:
-        latest_first = F.sort_array(F.flatten(F.collect_list("memory")), asc=False)
-        memory = F.reverse(F.slice(latest_first, 1, remembered)).alias("memory")
-        return rows.groupBy("conv_id").agg(F.sum("messages").alias("messages"), memory)
-
-    def handle(batch: DataFrame, number: int) -> None:
-        present = batch.dropna(subset="message").distinct()
-        messages = append_new(seen, present, number, ["run_id"])
-        merge_into(memories, gains_of(messages), number, combine, touched=messages)
-
-    process_available(stream_table(spark, data_dir, "chat_messages", batch_bytes), output, handle)
-    without_times = F.transform("memory", lambda said: said.dropFields("sent_at"))
-    return memories.read().withColumn("memory", without_times)
+    memories = output.table("memories", MEMORIES, keys=["conv_id", "shard"])
+
+    def remember(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        messages, memory = state.get if state.exists else (0, [])
+        for rows in arrivals:
+            said = zip(*(rows[name].tolist() for name in ("sent_at", "run_id", "message")))
+            memory = sorted([*map(tuple, memory), *said], reverse=True)[:remembered]
+            messages += len(rows)
+        state.update((messages, memory))
+        columns = ["conv_id", "shard", "messages", "memory"]
+        yield pd.DataFrame([(*key, messages, memory)], columns=columns)
+
+    def handle(changes: DataFrame, number: int) -> None:
+        # The state advances only if the micro-batch is computed, even when its write is skipped.
+        changes = materialize(changes)
+        memories.upsert(changes, number, Buckets.for_keys("conv_id", changes.count()))
+
+    sent_at = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)")
+    changes = (
+        stream_table(spark, data_dir, "chat_messages", batch_bytes)
+        .dropna(subset="message")
+        .dropDuplicates(["run_id"])
+        .withColumns({"sent_at": sent_at, "shard": F.pmod(F.hash("run_id"), F.lit(shards))})
+        .groupBy("conv_id", "shard")
+        .applyInPandasWithState(remember, MEMORIES, MEMORY, "update", GroupStateTimeout.NoTimeout)
+    )
+    process_available(changes, output, handle, "update")
+
+    latest_first = F.sort_array(F.flatten(F.collect_list("memory")), asc=False)
+    recent = F.reverse(F.slice(latest_first, 1, remembered))
+    memory = F.transform(recent, lambda said: said.dropFields("sent_at")).alias("memory")
+    return memories.read().groupBy("conv_id").agg(F.sum("messages").alias("messages"), memory)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.search import Corpus, with_ask
+from tallyloom.operators.search import with_ask
+from tallyloom.operators.search_index import IndexedCorpus
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, append_new, process_available
@@ -15,16 +16,18 @@ def stream_doc_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    store_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Answer each search once as it arrives, appending its hits to ``search_results``.
 
-    ``searches`` records the requests seen.
+    ``searches`` records the requests seen. The corpus is indexed once, under ``search_index`` in
+    the store, so that a micro-batch reads only the documents that may match.
     """
     output = Workspace(spark, output_dir)
     seen = output.table("searches", SCHEMAS["search_requests"], by_day_of="asked_at")
     results = output.table("search_results", SEARCH_RESULTS)
-    corpus = Corpus(read_table(spark, data_dir, "help_docs"))
+    corpus = IndexedCorpus(read_table(spark, data_dir, "help_docs"), output.store(store_dir))
 
     def handle(requests: DataFrame, number: int) -> None:
         new = append_new(seen, requests.distinct(), number, ["search_id"])

@@ -332,3 +332,15 @@ def agent_pending_turns(t):
             for block_no, block in enumerate(content):
                 place = r.run_id, message_no, block_no, walk.turns + 1
                 yield *place, role, *map((block or {}).get, fields)
+
+
+@job
+def agent_crash_replay_job(t):
+    for r, walk in calculator_walks(t, 6):
+        for reply in filter(None, [*walk.asking, walk.final]):
+            yield r.run_id, reply.step, 0, text(reply), None, None, None
+        for reply in walk.asking:
+            for call_no, call in enumerate(calls(reply), 1):
+                error = "bad arguments" if call["name"] in ("add", "multiply") else "unknown tool"
+                outcome = calculate(call), error if calculate(call) is None else None
+                yield r.run_id, reply.step, call_no, None, call["name"], *outcome

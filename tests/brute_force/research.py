@@ -227,10 +227,25 @@ def durable_completion_job(t):
     for model in ("lm-small", "lm-medium"):
         own = (c for c in reversed(once(t.model_calls)) if c.model_name == model)
         replies = {c.prompt_sha256: c.reply for c in own if c.reply is not None}
-        answered = [int(key, 16) for key in keys if key in replies] or [0]
-        halfway = (min(answered) + max(answered)) // 2 if model == "lm-small" else -1
         for key in keys:
-            if key in replies:
-                yield key, model, replies[key], None, int(key, 16) <= halfway
-            else:
-                yield key, model, None, "no reply", False
+            yield key, model, replies.get(key), None if key in replies else "no reply"
+
+
+@job
+def research_trace_job(t):
+    for run in asked(t):
+        steps = [("plan", run.question, plan_prompt(run.question, run.request.n))]
+        steps += [(f"topic-{i}", x, finding_prompt(x)) for i, x in enumerate(run.topics or [])]
+        if run.status in ("ok", "no_answer"):
+            steps.append(("synthesize", run.question, synthesis_prompt(run.question, run.pairs)))
+        errors = []
+        for name, given, prompt in steps:
+            call = run.firsts.get(sha256(prompt))
+            reply, error = (call.reply, None) if call else (None, "no reply")
+            yield run.run_id, f"{name}/llm", name, prompt, reply, error
+            if name == "plan":
+                reply, error = None, "bad plan" if run.status == "bad_plan" else error
+            yield run.run_id, name, "research", given, reply, error
+            errors.append(error)
+        error = next(filter(None, errors), None)
+        yield run.run_id, "research", None, run.question, run.answer, error

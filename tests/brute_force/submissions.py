@@ -72,3 +72,42 @@ def chat_request_ingest(t):
             texts = {name: value for name, value in said.items() if is_string(value)}
             yield submission_id, number, texts.get("role"), texts.get("content"), False
         yield submission_id, len(given["memory"]), "user", given["message"], True
+
+
+TOOL_SHAPES = {
+    "chat": {"message": "", "memory": [{"role": "", "content": ""}]},
+    "tally": {"chunks": [[""]]},
+}
+
+
+def faults_in(value, shape, pointer=""):
+    if type(value) is not type(shape):
+        yield pointer
+    elif type(shape) is list:
+        for at, element in enumerate(value):
+            yield from faults_in(element, shape[0], f"{pointer}/{at}")
+    elif type(shape) is dict:
+        for name in value.keys() | shape.keys():
+            inner = f"{pointer}/" + name.replace("~", "~0").replace("/", "~1")
+            known = name in value and name in shape
+            yield from faults_in(value[name], shape[name], inner) if known else [inner]
+
+
+def storable(text):
+    return "".join("\ufffd" if "\ud800" <= x <= "\udfff" else x for x in text)
+
+
+@job
+def object_argument_tool_job(t):
+    for s in (s for s in once(t.run_inputs) if s.entry in TOOL_SHAPES):
+        given = strict_json(s.inputs)
+        if faults := sorted(faults_in(given, TOOL_SHAPES[s.entry])):
+            yield s.submission_id, s.entry, faults, "bad arguments", None, None
+        elif s.entry == "chat":
+            said = [(m["role"], m["content"]) for m in given["memory"]]
+            history = [list(map(storable, x)) for x in [*said, ("user", given["message"])]]
+            yield s.submission_id, s.entry, [], None, history, None
+        else:
+            text = "\n".join(sum(given["chunks"], []))
+            summary = len(given["chunks"]), len(text.split("\n")), len(text.split())
+            yield s.submission_id, s.entry, [], None, None, summary

@@ -292,3 +292,19 @@ def cached_function_job(t):
         else:
             outcome, attempts = ("hit", 0) if (r.line, c.code_version) in early else ("miss", 1)
             yield r.chunk_id, r.line_no, outcome, r.line.upper(), None, attempts
+
+
+@job
+def edited_code_rerun_job(t):
+    lines, seen = [r.line for r in once(t.chunk_lines, 2)], set()
+    editions = [("", " "), (" ", " "), (" ", "\t"), ("", " ")]
+    for execution, (stripped, separator) in enumerate(editions, 1):
+        prepared = [line.upper().strip(stripped) for line in lines if line is not None]
+        for name, code, given, sizes in (
+            ("prepare", stripped, lines, map(len, prepared)),
+            ("measure", separator, prepared, (len(x.split(separator)) for x in prepared)),
+        ):
+            keys = {(name, code, value) for value in given if value is not None}
+            counts = len(given), given.count(None), len(keys & seen), len(keys - seen), sum(sizes)
+            yield execution, name, *counts
+            seen |= keys

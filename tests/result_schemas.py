@@ -220,8 +220,32 @@ RESULT_SCHEMAS = {
         "run_id bigint, message_no bigint, block_no bigint, next_step bigint, role string, "
         "type string, text string, id string, name string, input string, result double"
     ),
+    "edited_code_rerun_job": (
+        "execution bigint, step_name string, items bigint, failures bigint, reused bigint, "
+        "computed bigint, total bigint"
+    ),
+    "agent_crash_replay_job": (
+        "run_id bigint, step bigint, call_no bigint, reply_text string, tool string, "
+        "result double, error string, restored boolean"
+    ),
+    "research_trace_job": (
+        "run_id bigint, span string, parent string, input string, output string, error string"
+    ),
+    "object_argument_tool_job": (
+        "submission_id bigint, entry string, faults array<string>, error string, "
+        "history array<struct<role:string,content:string>>, "
+        "summary struct<chunks:bigint,lines:bigint,words:bigint>"
+    ),
 }
 
+# Where a crash falls is open, so ``test_durable_calls`` checks what must hold of it.
+CRASHING_JOBS = ("durable_completion_job", "agent_crash_replay_job")
+
+
+def fixed_columns(name: str, result):
+    """Leave out the columns whose values a job may choose."""
+    return result.drop("fingerprint", *["restored"] * (name in CRASHING_JOBS))
+
 
 def schema_of(result) -> str:
     return ", ".join(map(" ".join, result.dtypes))

@@ -99,6 +99,28 @@ def settings(spark, values: dict):
 @contextmanager
 def shuffle_reads(spark):
     """Give a list that gets, for each stage run in the block, the rows that its tasks fetched."""
+    stages = []
+    with _task_metrics(spark) as metrics:
+        yield stages
+    stages += [[task.shuffleReadMetrics().recordsRead() for task in stage] for stage in metrics]
+
+
+@contextmanager
+def bytes_read(spark):
+    """Give a list that gets the bytes that each task run in the block has read from files."""
+    sizes = []
+    with _task_metrics(spark) as metrics:
+        yield sizes
+    sizes += [task.inputMetrics().bytesRead() for stage in metrics for task in stage]
+
+
+def jobs_run(spark) -> int:
+    """Count the Spark jobs that the session has begun."""
+    return spark.sparkContext._jsc.sc().dagScheduler().nextJobId()
+
+
+@contextmanager
+def _task_metrics(spark):
     context = spark.sparkContext._jsc.sc()
     first, stages = context.dagScheduler().nextStageId(), []
     yield stages
@@ -106,8 +128,7 @@ def shuffle_reads(spark):
     for stage in range(first, context.dagScheduler().nextStageId()):
         tasks = context.statusStore().taskList(stage, 0, 10_000)
         metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
-        reads = (own.get().shuffleReadMetrics() for own in metrics if own.isDefined())
-        stages.append([read.recordsRead() for read in reads])
+        stages.append([own.get() for own in metrics if own.isDefined()])
 
 
 class Crash(Exception):

@@ -1,7 +1,11 @@
-import pytest
+from datetime import datetime
+from functools import partial
+from operator import add
+
 from pyspark.sql import functions as F
 
-from tallyloom.operators.cached_step import apply_cached
+from tallyloom.operators.cached_step import apply_cached, run_chain
+from tallyloom.operators.durable import step_log
 from tallyloom.operators.row_step import RowStep
 from tallyloom.sources.store import Workspace
 from tests.support import rows_of
@@ -21,7 +25,7 @@ def test_only_new_inputs_versions_and_failures_are_computed(spark, tmp_path):
         journal.write_text("")
         rows = spark.createDataFrame([(n,) for n in numbers], "n long")
         store = Workspace(spark, tmp_path / "store")
-        result = apply_cached(rows, RowStep(halve, "long"), ["n"], F.lit(version), store, "n")
+        result = apply_cached(rows, RowStep(halve, "long"), ["n"], store, "n", F.lit(version))
         found = rows_of(result.select("n", "outcome", "result", "error", "attempts"))
         return found, sorted(map(int, journal.read_text().split()))
 
@@ -32,7 +36,39 @@ def test_only_new_inputs_versions_and_failures_are_computed(spark, tmp_path):
     assert run([2], "b") == ([miss], [2])
 
 
-def test_a_function_without_a_name_is_refused(spark):
-    step = RowStep(lambda n: n, "long")
-    with pytest.raises(ValueError, match="needs one"):
-        apply_cached(spark.range(1), step, ["id"], F.lit("a"), Workspace(spark), "id")
+def test_any_callable_gets_its_own_results_and_no_others(spark, tmp_path):
+    def ending(mark):
+        return lambda text: text + mark
+
+    def run(function, column="text"):
+        rows, store = spark.range(1).select(F.lit("ab").alias(column)), Workspace(spark, tmp_path)
+        row = apply_cached(rows, RowStep(function, "string"), [column], store, column).first()
+        return row.result, row.outcome
+
+    functions = ending("!"), ending("?"), str.upper, partial(add, ">")
+    assert list(map(run, functions)) == [(text, "miss") for text in ("ab!", "ab?", "AB", ">ab")]
+    assert run(ending("!"), column="result") == ("ab!", "hit")
+
+
+def test_times_a_microsecond_apart_are_different_inputs(spark, tmp_path):
+    times = [(datetime(2030, 1, 1, microsecond=n),) for n in (1, 2)]
+    rows = spark.createDataFrame(times, "at timestamp_ntz")
+    step = RowStep(lambda at: at.microsecond, "long")
+    result = apply_cached(rows, step, ["at"], Workspace(spark, tmp_path), "at")
+    assert rows_of(result.select("result")) == [(1,), (2,)]
+
+
+def test_an_edit_recomputes_only_the_inputs_that_it_changes(spark, tmp_path):
+    rows = spark.createDataFrame(enumerate(["1", "1", "2", "-3", "x"]), "id long, text string")
+    store = Workspace(spark, tmp_path)
+
+    def run(parse):
+        chain = {"parse": RowStep(parse, "long"), "square": RowStep(lambda n: n * n, "long")}
+        log = run_chain(rows, ["id"], "text", chain, store).orderBy("step_no").collect()
+        counts = [(x.items, x.failures, x.counts["reused"], x.counts["computed"]) for x in log]
+        return counts, rows_of(spark.read.parquet(log[-1].path).select("id", "result"))
+
+    squares = [(0, 1), (1, 1), (2, 4), (3, 9)]
+    assert run(int) == ([(5, 1, 0, 3), (4, 0, 0, 3)], squares)
+    assert run(lambda text: abs(int(text))) == ([(5, 1, 0, 3), (4, 0, 2, 1)], squares)
+    assert step_log(store).count() == 4

@@ -1,12 +1,13 @@
 import asyncio
 import time
 from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import PythonException
 
-from tallyloom.operators.row_step import RowStep, apply_step
-from tests.support import rows_of
+from tallyloom.operators.row_step import PerTask, RowStep, apply_step
+from tests.support import rows_of, settings
 
 
 def run(spark, step, values):
@@ -95,6 +96,31 @@ def test_concurrency_is_used_and_bounded(spark):
     assert max(row[1] for row in outcomes) == 4
 
 
+@pytest.mark.parametrize("awaited", [False, True])
+def test_a_timeout_that_the_function_raises_keeps_its_message(spark, awaited):
+    def give_up(x):
+        raise TimeoutError("upstream gave up")
+
+    async def give_up_later(x):
+        give_up(x)
+
+    step = RowStep(give_up_later if awaited else give_up, "long", retries=0, timeout=60)
+    assert run(spark, step, [0]) == [(0, None, "upstream gave up", 1)]
+
+
+def test_a_task_opens_its_function_once_for_all_batches(spark, tmp_path):
+    @contextmanager
+    def open_writer():
+        with (tmp_path / "calls").open("a") as file:
+            file.write("<")
+            yield lambda x: file.write(str(x))
+            file.write(">")
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert len(run(spark, RowStep(PerTask(open_writer), "long"), range(7))) == 7
+    assert (tmp_path / "calls").read_text() == "<0123456>"
+
+
 @pytest.mark.parametrize("option", [{"backoff": 1}, {"concurrency": 2}, {"retries": -1}])
 def test_options_that_cannot_be_honoured_are_refused(option):
     with pytest.raises(ValueError):

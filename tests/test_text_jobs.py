@@ -88,7 +88,7 @@ def test_the_hardened_job_follows_changes_of_input_and_code(spark, tmp_path):
     heading, location = report.removesuffix("</p>").split("<p>Archive: ")
     assert heading == "<h2>Production Pipeline Report</h2><p>4 chunks, 3 lines, 4 words</p>"
     path, batch_id = location.split("#")
-    pages = pages_in_order(StoredTable(spark, path).read(), int(batch_id))
+    pages = pages_in_order(spark, path, int(batch_id))
     assert "\n".join(page.text for page in pages.toLocalIterator()) == "A\nSS\nB C"
 
 
