@@ -1,9 +1,5 @@
 """Find and mask personal data, by checked patterns and a trained sequence tagger."""
 
-import re
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +19,6 @@ SPANS = "array<struct<kind:string, start:int, end:int, source:string>>"
 MAX_EXAMPLES = 5000
 BATCH_CHARACTERS = 1 << 17
 
-# Where to cut a text that is longer than a batch, best first: a line break, amid prose, a space.
-BREAKS = [re.compile(pattern) for pattern in (r"\n", r"(?: [^\W\d]+){2} (?=[^\W\d]+ )", r"\s")]
-
 
 def fit_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
     """Train a tagger on labelled sentences: ``text``, and its ``spans`` as (kind, start, end).
@@ -49,7 +42,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     'pattern' are all that ``pii_patterns`` finds; the 'tagger' adds those not already within one.
     In ``masked``, each run of overlapping spans gives way to its first kind, such as ``[EMAIL]``.
 
-    A null text has no spans and stays null. Every row is kept, and judged on its text alone.
+    A null text has no spans and stays null. Every row is kept, and judged on its text alone. No
+    text is cut, so a value gets the same span wherever it stands in however long a text.
     """
     found = personal_data("text", tagger)
     masked = F.coalesce(found["masked"], "text")
@@ -60,41 +54,19 @@ def personal_data(text: Column | str, tagger: Tagger) -> Column:
     """Return a text's (spans, masked), where ``masked`` is null if there is nothing to mask."""
     result = T.DataType.fromDDL(f"struct<spans:{SPANS}, masked:string>")
     arrow_type = to_arrow_type(result)
-    # A tagger's size depends only on its number of kinds: about 0.2 MB for each.
+    # A tagger's size depends only on its number of kinds: about 1 MB for each.
     shared = SparkSession.active().sparkContext.broadcast(vars(tagger))
 
     def scan(texts: pa.Array) -> pa.Array:
         own, found, texts = Tagger(**shared.value), [], texts.fill_null("")
         for rows in balanced_slices(pc.binary_length(texts).to_numpy(), BATCH_CHARACTERS):
             batch = texts[rows].to_pylist()
-            found += map(_combine, batch, _tag_whole(own, batch))
+            found += map(_combine, batch, own.tag(batch))
         return pa.array(found, arrow_type)
 
     return text_function(scan, result)(text)
 
 
-def _tag_whole(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
-    """Tag texts of any length in batches of bounded size."""
-    parts = [(row, *part) for row, text in enumerate(texts) for part in _parts(text)]
-    found = [[] for _ in texts]
-    for batch in balanced_slices(np.array([len(part[2]) for part in parts]), BATCH_CHARACTERS):
-        rows, shifts, pieces = zip(*parts[batch])
-        for row, shift, spans in zip(rows, shifts, tagger.tag(pieces)):
-            found[row] += [Span(kind, start + shift, end + shift) for kind, start, end in spans]
-    return found
-
-
-def _parts(text: str) -> Iterator[tuple[int, str]]:
-    start = 0
-    while len(text) - start > BATCH_CHARACTERS:
-        limit = start + BATCH_CHARACTERS
-        breaks = (pattern.search(text, limit - BATCH_CHARACTERS // 2, limit) for pattern in BREAKS)
-        end = next((found.end() for found in breaks if found), limit)
-        yield start, text[start:end]
-        start = end
-    yield start, text[start:]
-
-
 def _combine(text: str, tagged: list[Span]) -> tuple[list[tuple], str | None]:
     """Return a text's spans from both sources, and its masked form if it has any."""
     spans = [(*span, PATTERN) for span in pattern_spans(text)]

@@ -5,11 +5,12 @@ Add labelled rows of your own corpus to it to teach the tagger further formats a
 
 import re
 from random import Random
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.llm.pii_tagger import CUES, Span
+from tallyloom.llm.pii_tagger import Span
+from tallyloom.llm.word_shapes import CUES
 
 EXAMPLES = "text string, spans array<struct<kind:string, start:int, end:int>>"
 
@@ -21,6 +22,8 @@ ALPHABETS = {
     "h": digits + "abcdef",
     "K": ascii_uppercase + digits,
     "m": ascii_letters + digits,
+    "r": "-",
+    "p": punctuation,
 }
 
 # Formats by kind. The labelled value stands between < and >, with its usual context around it.
@@ -31,6 +34,7 @@ FORMATS = {
         "<{a2-12}.{d1-3}@{a3-6}{d1}.{a4-8}.com>",
         "<{a2-7}_{a2-6}{d2}@{a2-6}-{a3-7}.{a2}>",
         "<{a3-9} [at] {a3-9} [dot] com>",
+        "<{a3-9}.{a3-9} [at] {a3-9} [dot] org>",
         "<{a3-9}(at){a3-9}.net>",
     ],
     "ip": ["<{d1-3}.{d1-3}.{d1-3}.{d1-3}>", "ip <{d2-3}.{d1-3}.{d1-3}.{d1-3}>"],
@@ -46,60 +50,91 @@ FORMATS = {
     ],
     "ssn": ["<{d3}-{d2}-{d4}>", "SSN: <{d3}-{d2}-{d4}>"],
     "secret": [
-        "password=<{h12-20}>",
+        "password=<{h8-15}{d1}{h3-4}>",
         "password: <{m6-14}{d1}>",
+        "password: <{a2-7}{d1}{a1-6}{d1-3}>",
+        "pwd=<{a4-12}{d1-4}>",
         "secret=<{m16-32}{d1}>",
-        'token = "<{h32-40}>"',
-        'api_key = "<{m24-40}>"',
+        'token = "<{d1}{h31-39}>"',
+        '"token": "<{m24-40}{d1}>"',
+        'api_key = "<{m24-40}{d1}>"',
         "Bearer <{m24-40}{d1}>",
         "<{A4}{K7}{d1}{K8}>",
     ],
 }
 
-# Numbers and marks that are no personal data.
-HARMLESS = """{d1-4} | {d5-9} | {d1}.{d1-2} | version {d1}.{d1} | version {d1} | v{d1}.{d1-2}.{d1}
-    | {d4}-{d2}-{d2} | {d1-2}/{d1-2}/{d4} | {d2}.{d2}.{d4} | {d2}:{d2} | ${d1-3}.{d2} | {d1-2}%
-    | {d1-3},{d3},{d3} | ({d4}) | {d4}-{d4} | {d1-3}-{d2-3} | +{d1-2} | {A2}-{A2} {d1}.{d1}
-    | {a2-4}{d1-2} | {a1} = {d1-2} | "{a3-14}" | ({a3-9}) | {a3-8}-{a3-8} | {a3-7}'{a1} | @{a4-9}
-    | www.{a4-9}.com | https://{a3-8}.org/{a3-8} | {A3-26} | {a12-34} | {A1}{a12-34}
-    | {A2-24}!! | {a2-9}.### | {a2-9},*** | {a2-9}%%% | {a2-9}&&& | {a2-9}..."""
+# What is no personal data, two spaces apart. Here {w} stands for a word, which may be a cue.
+HARMLESS = {
+    "numbers": r"""{d1-4}  {d5-14}  {d17-24}  {d1-3}.{d1-4}  {d1-2}.{d14-17}  -{d1}.{d15-16}e-{d2}
+        version {d1}.{d1}  version {d1}  v{d1}.{d1-2}.{d1}  {d1}.{d1-2}.{d1-2}  {d4}-{d2}-{d2}
+        {d1-2}/{d1-2}/{d4}  {d2}.{d2}.{d4}  {d2}-{d2}-{d4}  {d2}:{d2}  {d2}:{d2}:{d2} +{d4}
+        ${d1-3}.{d2}  {d1-2}%  {d1-3},{d3},{d3}  {d1-3} {d3} {d3}  {d1-3}.{d3}.{d3}  ({d3-4})
+        {d4}-{d4}  {d1-3}-{d2-4}  +{d1-4}  {d1-4}+{d1-4}  ({d3}) {d1-4}  {d3}-{d1}-{d2}-{d6}-{d1}
+        {d1-4} {d1-4}  {d1-4} {d1-4} {d1-4}  {d3-4} {d5-8}  {d1}.{d1}.{d3}.{d6}.{d1}.{d1-2}
+        {d15}  "{d15}"  {w} = {d15}  {d13-20}, {d15}  {d1}.{d16}  -{d1}.{d16}  |{d1}.{d16}|
+        [{d1}.{d16}, {d1-2}.{d16}]""",
+    "prose": r"""{A2}-{A2} {d1}.{d1}  {a2-4}{d1-2}  "{a3-14}"  ({w})  {w}-{w}  {w}-{w}-{w}
+        {a3-7}'{a1}  @{a4-9}  www.{a4-9}.com  {a3-9}.org  {a3-9}.{a3-9}.net  {a1}.{a1}.
+        https://{a3-8}.org/{a3-8}  {A3-26}  {a12-34}  {A1}{a12-34}  {A2-24}!!  {a2-9}.###
+        {a2-9},***  {a2-9}%%%  {a2-9}&&&  {a2-9}...  {w} [{w}] {w}  {w} [{d1-2}]  {w}({a1-2})""",
+    "code": r"""{w}_{w}  {w}_{w}_{w}  __{w}__  _{w}  {w}.{w}  {w}.{w}.{w}  {w}.{w}_{w}({w})
+        {w}.__{w}__({w}, {w})  {w}({w}).{w}  {w}[{w}]  {w}[{d1}:{d1-2}]  {w} = {d1-4}  {w}={w}
+        {w} = "{w}"  {w} = {a3-9}{d1-3}.{w}({w})  {w}: {w}  {w}({a3-12}{d1-2})  {a2-9}{d1}{a3-12}
+        {A2-9}_{A2-9}{d1-3}  {A1}{a3-9}{d1-3}{A1}{a3-12}  {A4-12}{d1-4}  @{w}.{w}  @{w}_{w}({w})
+        {w} @ {w}  0x{h2-16}  {h8}-{h4}-{h4}-{h4}-{h12}  {a3-8} {h32-64}  {a3-8} = "{h16-64}"
+        "{a3-8}": "{m8-40}"  {a2-8}={m6-32}  {a3-8}: {m6-16}  {m21-76}  /{w}/{w}-{d1}.{d1}/{w}.{a2-3}
+        --{w}-{w}  {w}->{w}  {w}::{w}  \x{h2}\x{h2}  key={a3-9}{d1-2}  {p1-6}  {w}{p1-3}{w}
+        {w}.{w}.{w}({w}.{w}({w}))  {w}({w}.{w}.{w})  {w}_{a3-6}{d1-4}.{w}  {w} == {A3-8}{d1-3}
+        {w} = "{d1}.{d1-2}.{d1-2}"  "{m6-24}"  {w}_{m6-24}  {m8-30}+{m8-30}/{m8-30}
+        "{h6-20}"  "{h21-64}"  {w}(), "{h24-40}"  {w}("{h6-40}")  0x{K6-16}  {d2}:{h6-12}  {h6-20}
+        \x{h2}{m8-24}\x{h2}  \x{h2}\x{h2}{m20-40}  {w}.{m16-40}  {w}/{m16-40}  {m16-40}{d1}""",
+    "tables and markup": r"""+{r3-12}+{r3-12}+  |{r3-6}|{r3-6}|  {r2-20}  | {d1-4} | {d1-4} |
+        | {w} | {d1-3}.{d2} |  <{w}>{w}</{w}>  <{w} {w}="{w}-{d1-2}">  [{w}]({w}.{a2-4})  **{w}**
+        `{w}_{w}`  ## {w}  &{w};  #{h6}  \{w}[{w}]  {d1-4},{d1-4},{d1-4}  {d1}.{d1}. {w}""",
+}
 
 # What stands between two words, and how often.
-GAPS = {" ": 40, ", ": 4, ". ": 4, ".\n": 2, "\n": 1, "! ": 1, " | ": 1}
+GAPS = {" ": 40, ", ": 4, ". ": 4, ".\n": 2, "\n": 1, "\n    ": 1, "! ": 1, " | ": 1, ": ": 1}
+
+# What stands around a labelled value, and how often.
+FRAMES = {"%s": 24, **dict.fromkeys('(%s) "%s" <td>%s</td> **%s** |%s| ,%s, %s!! %s###'.split(), 1)}
 
 
 def example_rows(count: int, seed: int) -> list[tuple[str, list[Span]]]:
-    """Make up sentences of random words, with values of every kind and harmless look-alikes."""
+    """Make up lines of words, code and markup, with values of every kind among look-alikes."""
     random = Random(seed)
     labelled = [(kind, form) for kind, forms in FORMATS.items() for form in forms]
-    harmless = [form.strip() for form in HARMLESS.split("|")]
+    harmless = [form for forms in HARMLESS.values() for form in re.split(r"\s{2,}", forms)]
 
     def draw(match: re.Match) -> str:
         length = random.randint(int(match[2]), int(match[3] or match[2]))
         return "".join(random.choices(ALPHABETS[match[1]], k=length))
 
+    def any_word(_: re.Match) -> str:
+        return pick({"{a1-4}": 10, "{a3-11}": 10, "{A1}{a1-9}": 4, random.choice(CUES): 3})
+
     def fill(form: str) -> str:
-        return re.sub(r"\{(\w)(\d+)(?:-(\d+))?\}", draw, form)
+        return re.sub(r"\{(\w)(\d+)(?:-(\d+))?\}", draw, re.sub(r"\{w\}", any_word, form))
 
-    def word() -> str:
-        forms = ["{a1-4}", "{a3-11}", "{A1}{a1-9}", "a", "de"]
-        forms += [random.choice(CUES), random.choice(harmless)]
-        made = fill(random.choices(forms, [10, 10, 4, 1, 1, 2, 6])[0])
-        return gap().join([made] * 9) if random.random() < 0.01 else made
+    def pick(weights: dict[str, int]) -> str:
+        return random.choices(list(weights), weights.values())[0]
 
-    def gap() -> str:
-        return random.choices(list(GAPS), GAPS.values())[0]
+    def word() -> str:
+        made = fill(random.choice(["{w}", random.choice(harmless)]))
+        return pick(GAPS).join([made] * 9) if random.random() < 0.01 else made
 
     def words(most: int) -> str:
-        return "".join(word() + gap() for _ in range(random.randint(0, most)))
+        return "".join(word() + pick(GAPS) for _ in range(random.randint(0, most)))
 
     rows = []
     for _ in range(count):
         text, spans = words(6), []
         for kind, form in random.choices(labelled, k=random.choice([0, 1, 1, 2])):
             before, value, after = map(fill, re.split("[<>]", form))
-            spans.append(Span(kind, len(text + before), len(text + before + value)))
-            text += before + value + after + gap() + words(5)
+            opening, closing = pick(FRAMES).split("%s")
+            text += opening + before
+            spans.append(Span(kind, len(text), len(text + value)))
+            text += value + after + closing + pick(GAPS) + words(5)
         text = text.rstrip()
         rows.append((text.upper() if random.random() < 0.08 else text, spans))
     return rows

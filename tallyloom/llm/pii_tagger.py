@@ -1,46 +1,46 @@
 """A linear-chain conditional random field that tags personal data by the shapes of tokens.
 
-A token is a run of letters and digits, or any other single character but whitespace. Its features
-are its *form* (which punctuation mark or cue word it is, or else which classes of characters it
-has), its length and the gap before it, and the same of its neighbours. A span is a run of tokens
-with one label. After Lafferty, McCallum and Pereira, 2001.
+A token is scored by its own and its neighbours' features from ``word_shapes``. Its label is
+'outside', or a kind together with its *role* in a span: begin, inside, end, or single. After
+Lafferty, McCallum and Pereira, 2001.
+
+A span must be built like those that were labelled. A token takes only labels that its outline was
+seen with, and two tokens lie in one span only if their outlines were seen so, across the same gap.
+Between any other two, the field passes through 'outside'. A text of any length thus falls into
+independent *chains*, mostly of a few tokens, and many chains are decoded together. As a chain cannot
+count, a decoded span is kept only if a labelled one of its kind had the same punctuation.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from tallyloom.llm.buffers import eight_bytes, offsets_of, run_starts
+from tallyloom.llm.buffers import balanced_slices
+from tallyloom.llm.word_shapes import FEATURES, GAPS, OUTLINES, REACH, Tokens, tokenize
 
-OUTSIDE = 0
-REACH = 4
 SHIFTS = range(-REACH, REACH + 1)
 
-# Classes of characters, as bits. A token's shape is the union of those of its characters.
-LOWER, UPPER, DIGIT, NOT_HEX, MARK, SPACE = 1, 2, 4, 8, 16, 32
-SHAPES = 16
-
-# Words that stand in or near personal data, compared by their first eight letters in any case.
-CUES = """at dot com org net tel phone call fax card ssn ip password passwd pwd secret token key
-    bearer version""".split()
-
-# Forms: the shapes, then the ASCII marks and one for all others, the cue words, and no token.
-FIRST_MARK, FIRST_CUE = SHAPES, SHAPES + 129
-NO_TOKEN = FIRST_CUE + len(CUES)
-LENGTH_EDGES = [2, 3, 4, 5, 8, 12, 15, 17, 20, 24, 32]
-GLUED, SPACED, NEW_LINE = range(3)
-WORD, FIGURE, PUNCTUATION, NOTHING = range(4)
-SYMBOLS = (NO_TOKEN + 1, len(LENGTH_EDGES) + 1, 3)
+# Labels: 'outside', and then the roles of each kind.
+OUTSIDE, ROLES = 0, 4
+BEGIN, INSIDE, END, SINGLE = range(ROLES)
+FORBIDDEN = -1e9
 
 STEPS = 40
 LEARNING_RATE = 0.25
 PENALTY = 0.1
 
+# In training, false labels on harmless tokens get this head start, so that doubt leaves text alone.
+CAUTION = 2.0
+
 # A feature counts for less the further off its token is, so that context cannot outvote a token.
 NEARNESS = np.array([2 / (1 + abs(shift)) for shift in SHIFTS])[:, None, None]
 
+TOKENS_AT_ONCE = 1 << 13
+MARKS = re.compile(r"[^\w\s]|_")
+
 
 class Span(NamedTuple):
     """A stretch of a text in code points, end exclusive."""
@@ -49,99 +49,171 @@ class Span(NamedTuple):
     start: int
     end: int
 
-
-class _Tokens(NamedTuple):
-    """The tokens of some texts, and each one's ``place`` among symbols padded between texts."""
-
-    row: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-    place: np.ndarray
-    symbols: np.ndarray
-
-
-def _character_classes() -> np.ndarray:
-    """Classify the basic plane of Unicode. Its last entry, a mark, also serves all beyond."""
-    characters = np.arange(0x10000, dtype="<u4").view("<U1")
-    classes = np.full(len(characters), MARK, np.uint8)
-    classes[np.strings.isalnum(characters)] = LOWER | NOT_HEX
-    classes[np.strings.isupper(characters)] = UPPER | NOT_HEX
-    classes[np.strings.isspace(characters)] = SPACE
-    for members, own in ((b"abcdef", LOWER), (b"ABCDEF", UPPER), (b"0123456789", DIGIT)):
-        classes[list(members)] = own
-    return classes
-
-
-CLASSES = _character_classes()
-CUE_KEYS = np.sort([np.uint64(int.from_bytes(cue.encode()[:8], "little")) for cue in CUES])
+    def skeleton(self, text: str) -> tuple[str, str]:
+        """Return the kind, and the punctuation marks that the span has in ``text``."""
+        return self.kind, "".join(MARKS.findall(text, self.start, self.end))
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained field. ``emissions[shift, symbol]`` scores the labels of a token by a neighbour."""
+    """A trained field. ``emissions[shift, symbol]`` scores the labels of a token by a neighbour.
+
+    ``takes[outline, label]``, ``joins[outline, gap, next outline]`` and ``skeletons`` tell how the
+    labelled spans were built.
+    """
 
     kinds: Sequence[str]
     emissions: np.ndarray
     transitions: np.ndarray
+    takes: np.ndarray
+    joins: np.ndarray
+    skeletons: frozenset[tuple[str, str]]
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """Return the spans of the most probable labelling of each text.
-
-        Where a token's own score for 'outside' leads by more than any transitions could make up,
-        every best path is outside there. Such tokens cut the texts into short chains, and all
-        chains are decoded together.
-        """
-        tokens, found = _tokenize(texts), [[] for _ in texts]
-        scores, moves = _scores(self.emissions, tokens), self.transitions
-        gain_in = (moves - moves[:, [OUTSIDE]]).max(axis=0)
-        gain_out = (moves - moves[OUTSIDE]).max(axis=1)
-        may_win = scores + (gain_in + gain_out) > scores[:, [OUTSIDE]]
-        undecided = np.unique(np.flatnonzero(may_win) // len(moves))
-
-        opens = run_starts(tokens.place[undecided] - np.arange(len(undecided)))
-        labels = viterbi(scores[undecided], np.flatnonzero(opens), moves)
-        opens |= run_starts(labels)
-        first, last, labels = undecided[opens], undecided[np.roll(opens, -1)], labels[opens]
-        columns = tokens.row[first], labels, tokens.start[first], tokens.end[last]
-        for row, label, start, end in zip(*(x[labels != OUTSIDE].tolist() for x in columns)):
-            found[row].append(Span(self.kinds[label - 1], start, end))
+        """Return the spans of the most probable labelling of each whole text."""
+        tokens = tokenize(texts)
+        places, opens = _chains(tokens.symbols, self.takes, self.joins)
+        edges, labels = np.append(np.flatnonzero(opens), len(places)), np.zeros(len(places), int)
+        for chains in balanced_slices(np.diff(edges), TOKENS_AT_ONCE):
+            own = slice(edges[chains.start], edges[chains.stop])
+            scores = _scores(self.emissions, tokens.symbols, places[own])
+            labels[own] = viterbi(scores, edges[chains] - own.start, self.transitions)
+
+        places, (kind, role) = places[labels > 0], np.divmod(labels[labels > 0] - 1, ROLES)
+        first, last = np.isin(role, [BEGIN, SINGLE]), np.isin(role, [END, SINGLE])
+        starts, ends = tokens.start[places[first]], tokens.end[places[last]]
+        rows = np.searchsorted(tokens.text_starts, starts, "right") - 1
+        shift, found = tokens.text_starts[rows], [[] for _ in texts]
+        listed = np.column_stack([rows, kind[first], starts - shift, ends - shift])
+        for row, number, start, end in listed.tolist():
+            span = Span(self.kinds[number], start, end)
+            if span.skeleton(texts[row]) in self.skeletons:
+                found[row].append(span)
         return found
 
 
 def train(texts: Sequence[str], spans: Sequence[Iterable[Span]]) -> Tagger:
-    """Fit a field to labelled texts, by Adam on the penalized conditional likelihood."""
+    """Fit a field to labelled texts. Of spans that share a token, the first counts."""
     kinds = sorted({span.kind for own in spans for span in own})
-    tokens, count = _tokenize(texts), len(kinds) + 1
-    labels = np.zeros(len(tokens.row), np.int64)
+    tokens, count = tokenize(texts), 1 + ROLES * len(kinds)
+    labels, outlines = _labels(tokens, spans, kinds), OUTLINES[tokens.symbols]
+
+    takes = np.zeros((OUTLINES.max() + 1, count), bool)
+    takes[outlines, labels] = takes[:, OUTSIDE] = True
+    joins = np.zeros((len(takes), GAPS, len(takes)), bool)
+    later = np.flatnonzero(_has_role(labels, INSIDE, END))
+    joins[outlines[later - 1], tokens.symbols[later] % GAPS, outlines[later]] = True
+
+    barred, barred_moves = FORBIDDEN * ~takes[OUTLINES], FORBIDDEN * ~_legal_moves(count)
+    chains = _chains(tokens.symbols, takes, joins)
+    weights, moves = _fit(tokens.symbols, labels, *chains, barred, barred_moves)
+    emissions = sum(weights[:, feature] for feature in FEATURES.T)
+    emissions[REACH] += barred
+    skeletons = frozenset(span.skeleton(text) for text, own in zip(texts, spans) for span in own)
+    return Tagger(kinds, emissions, moves + barred_moves, takes, joins, skeletons)
+
+
+def viterbi(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Return the best labels of the chains that begin at ``starts`` and have 'outside' around."""
+    firsts, lasts, alive = _longest_first(starts, len(scores))
+    best = scores[firsts] + moves[OUTSIDE]
+    came_from = np.zeros(scores.shape, np.min_scalar_type(len(moves)))
+    for step, chains in enumerate(alive, 1):
+        at, paths = firsts[:chains] + step, best[:chains, None] + moves.T
+        came_from[at], best[:chains] = paths.argmax(axis=2), paths.max(axis=2) + scores[at]
+    labels = np.zeros(len(scores), np.int64)
+    labels[lasts] = (best + moves[:, OUTSIDE]).argmax(axis=1)
+    for step in range(len(alive), 0, -1):
+        at = firsts[: alive[step - 1]] + step
+        labels[at - 1] = came_from[at, labels[at]]
+    return labels
+
+
+def _labels(tokens: Tokens, spans: Sequence[Iterable[Span]], kinds: list[str]) -> np.ndarray:
+    labels = np.zeros(len(tokens.symbols), np.int64)
+    limits = np.searchsorted(tokens.start, tokens.text_starts)
     for row, own in enumerate(spans):
-        rows = slice(*np.searchsorted(tokens.row, [row, row + 1]))
+        real = slice(limits[row], limits[row + 1] - REACH)
+        starts, ends = (edge[real] - tokens.text_starts[row] for edge in (tokens.start, tokens.end))
         for kind, start, end in own:
-            covered = (tokens.end[rows] > start) & (tokens.start[rows] < end)
-            labels[rows][covered] = kinds.index(kind) + 1
+            covered = real.start + np.flatnonzero((ends > start) & (starts < end))
+            if len(covered) and not labels[covered].any():
+                roles = [BEGIN, *[INSIDE] * (len(covered) - 2), END] if len(covered) > 1 else SINGLE
+                labels[covered] = 1 + ROLES * kinds.index(kind) + np.array(roles)
+    return labels
+
+
+def _has_role(labels: np.ndarray, *roles: int) -> np.ndarray:
+    return (labels != OUTSIDE) & np.isin((labels - 1) % ROLES, roles)
+
 
-    opens = run_starts(tokens.row)
+def _legal_moves(count: int) -> np.ndarray:
+    """A span goes on with its own kind until it has ended."""
+    labels = np.arange(count)
+    goes_on, continues = _has_role(labels, BEGIN, INSIDE), _has_role(labels, INSIDE, END)
+    kind = (labels - 1) // ROLES
+    return np.where(goes_on[:, None], continues & (kind[:, None] == kind), ~continues)
+
+
+def _joined(symbols: np.ndarray, joins: np.ndarray) -> np.ndarray:
+    """Mark the tokens that may lie in one span with the token before."""
+    outlines = OUTLINES.astype(np.uint8)[symbols]
+    return np.append(False, joins[outlines[:-1], symbols[1:] % GAPS, outlines[1:]])
+
+
+def _chains(
+    symbols: np.ndarray, takes: np.ndarray, joins: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the places of the tokens in chains where a span can end, and which open a chain."""
+    labels, joined = np.arange(takes.shape[1]), _joined(symbols, joins)
+    single, last = (takes[:, _has_role(labels, x)].any(axis=1)[OUTLINES] for x in (SINGLE, END))
+    chain = np.cumsum(~joined, dtype=np.int32)
+    useful = np.zeros(len(symbols) + 1, bool)
+    useful[chain[single[symbols] | joined & last[symbols]]] = True
+    places = np.flatnonzero(useful[chain])
+    return places, ~joined[places]
+
+
+def _scores(emissions: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+    scores = np.zeros((len(places), emissions.shape[-1]), emissions.dtype)
+    for shift, table in zip(SHIFTS, emissions):
+        scores += table.take(symbols[places + shift], axis=0)
+    return scores
+
+
+def _fit(
+    symbols: np.ndarray,
+    labels: np.ndarray,
+    places: np.ndarray,
+    opens: np.ndarray,
+    barred: np.ndarray,
+    barred_moves: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the weights of features and of moves, by Adam on the penalized likelihood."""
+    labels, count = labels[places], len(barred_moves)
     seen_moves = np.zeros((count, count))
     np.add.at(seen_moves, (np.where(opens, OUTSIDE, np.roll(labels, 1)), labels), 1)
     np.add.at(seen_moves, (labels[np.roll(opens, -1)], OUTSIDE), 1)
+    fixed = barred[symbols[places]]
+    fixed[labels == OUTSIDE, OUTSIDE] -= CAUTION
 
     # Training looks only at the symbols that occur, and shares weights among them by feature.
-    all_features = _features()
-    used, symbols = np.unique(tokens.symbols, return_inverse=True)
-    tokens, features = tokens._replace(symbols=symbols), all_features[used]
-    known, local = np.unique(features, return_inverse=True)
+    used, symbols = np.unique(symbols, return_inverse=True)
+    known, local = np.unique(FEATURES[used], return_inverse=True)
     holds = np.zeros((len(used), len(known)))
     np.put_along_axis(holds, local, 1, axis=1)
-    neighbours = [symbols[tokens.place + shift] for shift in SHIFTS]
+    neighbours = [symbols[places + shift] for shift in SHIFTS]
 
     weights, moves = np.zeros((len(SHIFTS), len(known), count)), np.zeros((count, count))
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, moves)]
-    for step in range(1, STEPS + 1 if kinds else 0):
-        scores = _scores(holds @ (NEARNESS * weights), tokens)
-        excess, expected_moves = _marginals(scores, opens, moves)
+    for step in range(1, STEPS + 1 if len(places) else 0):
+        scores = _scores(holds @ (NEARNESS * weights), symbols, places) + fixed
+        excess, expected_moves = _marginals(scores, opens, moves + barred_moves)
         excess[np.arange(len(labels)), labels] -= 1
-        by_label = excess.T.copy()
-        by_symbol = [[np.bincount(near, own, len(used)) for own in by_label] for near in neighbours]
-        by_feature = (np.array(by_symbol) @ holds).transpose(0, 2, 1)
+        token, label = np.nonzero(excess)
+        cells, own = (near[token] * count + label for near in neighbours), excess[token, label]
+        by_symbol = np.array([np.bincount(cell, own, len(used) * count) for cell in cells])
+        by_feature = holds.T @ by_symbol.reshape(len(SHIFTS), len(used), count)
         gradients = NEARNESS * by_feature, expected_moves - seen_moves
         for values, gradient, (mean, square) in zip((weights, moves), gradients, moments):
             gradient = gradient + PENALTY * values
@@ -149,25 +221,9 @@ def train(texts: Sequence[str], spans: Sequence[Iterable[Span]]) -> Tagger:
             square += 0.2 * (gradient**2 - square)
             values -= LEARNING_RATE * (1 - step / (STEPS + 1)) * mean / (np.sqrt(square) + 0.01)
 
-    all_weights = np.zeros((len(SHIFTS), all_features.max() + 1, count), np.float32)
+    all_weights = np.zeros((len(SHIFTS), FEATURES.max() + 1, count), np.float32)
     all_weights[:, known] = NEARNESS * weights
-    return Tagger(kinds, all_weights[:, all_features].sum(axis=2), moves.astype(np.float32))
-
-
-def viterbi(scores: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Return the best labels of the chains that begin at ``starts`` and have 'outside' around."""
-    steps, ends = _time_steps(starts, len(scores))
-    best, came_from = scores.astype(np.float64), np.zeros(scores.shape, np.int16)
-    best[starts] += moves[OUTSIDE]
-    for at in steps:
-        paths = best[at - 1, :, None] + moves
-        came_from[at] = paths.argmax(axis=1)
-        best[at] += paths.max(axis=1)
-    labels = np.zeros(len(scores), np.int64)
-    labels[ends] = (best[ends] + moves[:, OUTSIDE]).argmax(axis=1)
-    for at in reversed(steps):
-        labels[at - 1] = came_from[at, labels[at]]
-    return labels
+    return all_weights, moves
 
 
 def _marginals(
@@ -178,8 +234,8 @@ def _marginals(
     def normalized(rows: np.ndarray) -> np.ndarray:
         return rows / rows.sum(axis=1, keepdims=True)
 
-    starts = np.flatnonzero(opens)
-    steps, ends = _time_steps(starts, len(scores))
+    firsts, lasts, alive = _longest_first(np.flatnonzero(opens), len(scores))
+    steps = [firsts[:chains] + step for step, chains in enumerate(alive, 1)]
     own, factors = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(moves)
     forward, backward = own * factors[OUTSIDE], np.tile(factors[:, OUTSIDE], (len(own), 1))
     for at in steps:
@@ -189,60 +245,16 @@ def _marginals(
 
     probabilities, inner = normalized(forward * backward), np.flatnonzero(~opens)
     before = forward[inner - 1]
-    expected = factors * (before.T @ (probabilities[inner] / (before @ factors)))
-    expected[OUTSIDE] += probabilities[starts].sum(axis=0)
-    expected[:, OUTSIDE] += probabilities[ends].sum(axis=0)
+    reached = np.maximum(before @ factors, np.finfo(float).tiny)
+    expected = factors * (before.T @ (probabilities[inner] / reached))
+    expected[OUTSIDE] += probabilities[firsts].sum(axis=0)
+    expected[:, OUTSIDE] += probabilities[lasts].sum(axis=0)
     return probabilities, expected
 
 
-def _time_steps(starts: np.ndarray, total: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Return the second tokens of all chains, then the third and so on; and their last tokens."""
+def _longest_first(starts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the chains' first and last tokens, and how many have a second, a third and so on."""
     lengths = np.diff(starts, append=total)
     order = np.argsort(-lengths)
     alive = np.searchsorted(-lengths[order], -np.arange(1, lengths.max(initial=0)))
-    longest_first = starts[order]
-    return [longest_first[:n] + step for step, n in enumerate(alive, 1)], starts + lengths - 1
-
-
-def _scores(emissions: np.ndarray, tokens: _Tokens) -> np.ndarray:
-    inner = len(tokens.symbols) - 2 * REACH
-    scores = np.zeros((inner, emissions.shape[-1]), emissions.dtype)
-    for first, table in enumerate(emissions):
-        scores += table.take(tokens.symbols[first : first + inner], axis=0)
-    return scores.take(tokens.place - REACH, axis=0)
-
-
-def _features() -> np.ndarray:
-    """Number each symbol's features: its form alone, with its length and with its gap; its sort."""
-    forms, lengths, gaps = SYMBOLS
-    form, length, gap = np.unravel_index(np.arange(np.prod(SYMBOLS)), SYMBOLS)
-    sorts = [form == NO_TOKEN, form >= FIRST_CUE, form >= FIRST_MARK, (form & DIGIT) > 0]
-    sort = np.select(sorts, [NOTHING, WORD, PUNCTUATION, FIGURE], WORD)
-    values = np.column_stack([form, form * lengths + length, form * gaps + gap, sort * gaps + gap])
-    return values + offsets_of(np.array([forms, forms * lengths, forms * gaps]))
-
-
-def _tokenize(texts: Sequence[str]) -> _Tokens:
-    codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
-    text_starts = 1 + offsets_of(np.array([len(text) + 1 for text in texts], np.int64))
-    classes, narrow = CLASSES.take(codes, mode="clip"), np.minimum(codes, 128).astype(np.uint8)
-    solid, wordy = classes != SPACE, classes < MARK
-    apart = ~(wordy[1:] & wordy[:-1])
-    start, end = 1 + np.flatnonzero(solid[1:] & apart), 1 + np.flatnonzero(solid[:-1] & apart)
-
-    shape = np.bitwise_or.reduceat(classes, start) % SHAPES
-    form = np.where(wordy[start], shape, FIRST_MARK + narrow[start]).astype(np.int64)
-    spare = (64 - 8 * np.minimum(end - start, 8)).view(np.uint64)
-    opening = eight_bytes(narrow | 0x20)[start] << spare >> spare
-    cue = np.minimum(np.searchsorted(CUE_KEYS, opening), len(CUES) - 1)
-    form = np.where(CUE_KEYS[cue] == opening, FIRST_CUE + cue, form)
-    length = np.searchsorted(LENGTH_EDGES, np.arange(64), "right").take(end - start, mode="clip")
-    gap = np.where(solid[start - 1], GLUED, SPACED)
-    gap[narrow[start - 1] == ord("\n")] = NEW_LINE
-
-    row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, text_starts)))
-    place = np.arange(len(start)) + REACH * (row + 1)
-    blank = np.ravel_multi_index((NO_TOKEN, 0, NEW_LINE), SYMBOLS)
-    symbols = np.full(len(start) + REACH * (len(texts) + 2), blank)
-    symbols[place] = (form * SYMBOLS[1] + length) * SYMBOLS[2] + gap
-    return _Tokens(row, start - text_starts[row], end - text_starts[row], place, symbols)
+    return starts[order], (starts + lengths - 1)[order], alive
