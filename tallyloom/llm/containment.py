@@ -62,14 +62,11 @@ def widths_of(targets: DataFrame) -> list[int]:
     return sorted(targets.agg(F.collect_set("width")).first()[0]) or [1]
 
 
-def verified_matches(
-    rows: DataFrame, candidates: DataFrame, targets: DataFrame, name: str, threshold: float
-) -> DataFrame:
-    """Check distinct candidates (ROW, target) exactly; return (ROW, matches) for those that hold.
+def held_shingles(rows: DataFrame, candidates: DataFrame, targets: DataFrame) -> DataFrame:
+    """Give distinct candidates (ROW, target) as (ROW, name, shingles, held).
 
-    Containment is the share of a target's distinct shingles that the whole document holds.
-    ``matches`` lists (name, containment) for those at ``threshold`` or above, best first and then
-    by name; a name counts once. Documents without a candidate are sieved out before the shuffle.
+    ``held`` lists those of the target's distinct ``shingles`` that the whole document has.
+    Documents without a candidate are sieved out before the shuffle.
     """
     candidates = materialize(candidates)
     wanted = targets.withColumn("shingles", F.array_distinct("shingles"))
@@ -82,19 +79,33 @@ def verified_matches(
 
     # A document is shingled once, however many targets it may hold.
     held = F.array_intersect(F.flatten("targets.shingles"), shingles("words", F.col("width")))
-    share = F.size(F.array_intersect("held", "shingles")) / F.size("shingles")
+    return (
+        suspects.join(never_broadcast(suspected), ROW)
+        .withColumn("words", words("text"))
+        .select(*ROW, "targets", held.alias("held"))
+        .select(*ROW, "held", F.inline_outer("targets"))
+        .withColumn("held", F.array_intersect("held", "shingles"))
+    )
+
+
+def verified_matches(
+    rows: DataFrame, candidates: DataFrame, targets: DataFrame, name: str, threshold: float
+) -> DataFrame:
+    """Check distinct candidates (ROW, target) exactly; return (ROW, matches) for those that hold.
+
+    Containment is the share of a target's distinct shingles that the whole document holds.
+    ``matches`` lists (name, containment) for those at ``threshold`` or above, best first and then
+    by name; a name counts once.
+    """
     best_first = F.sort_array(F.collect_list(F.struct((-F.col("share")).alias("loss"), "name")))
 
     def match(entry: Column) -> Column:
         return F.struct(entry["name"].alias(name), (-entry["loss"]).alias("containment"))
 
     return (
-        suspects.join(never_broadcast(suspected), ROW)
-        .withColumn("words", words("text"))
-        .select(*ROW, "targets", held.alias("held"))
-        .select(*ROW, "held", F.inline_outer("targets"))
+        held_shingles(rows, candidates, targets)
         .groupBy(*ROW, "name")
-        .agg(F.max(share).alias("share"))
+        .agg(F.max(F.size("held") / F.size("shingles")).alias("share"))
         .where(F.col("share") >= threshold)
         .groupBy(*ROW)
         .agg(F.transform(best_first, match).alias("matches"))

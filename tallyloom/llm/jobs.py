@@ -9,7 +9,7 @@ from tallyloom.functions.arrays import length, total
 from tallyloom.llm.decontamination import find_benchmark_items
 from tallyloom.llm.hard_negatives import angle_index, mine_hard_negatives
 from tallyloom.llm.jaccard_join import similar_groups
-from tallyloom.llm.license_notices import common_notices
+from tallyloom.llm.license_notices import common_templates
 from tallyloom.llm.licenses import scan_licenses
 from tallyloom.llm.merkle import merkle_manifest
 from tallyloom.llm.minhash_dedup import minhash_groups
@@ -86,8 +86,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document which common license notices it holds."""
-    return scan_licenses(_documents(spark, data_dir), common_notices(spark))
+    """Tell for every document which common license texts, headers or notices it holds."""
+    return scan_licenses(_documents(spark, data_dir), common_templates(spark))
 
 
 def packing_plan(

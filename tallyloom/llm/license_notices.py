@@ -1,54 +1,87 @@
-"""A starter set of templates for ``scan_licenses``."""
+"""Templates of common licenses for ``scan_licenses``: whole texts, file headers and short notices.
+
+Licenses go by their SPDX identifiers, without 'only' or 'or-later'. The files in ``license_texts``
+are there to be searched for; none of them is the license of this library.
+"""
+
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Common one-line notices, and telling sentences of the license texts, by SPDX identifier.
+# Copies often leave out the advice that follows this line, so a text is also listed without it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# The GNU licenses, with the title and version that their notices give, and their standard header.
+GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-1.0": ("General", "1"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+GNU_NOTICES = [
+    "GNU {} Public License, version {}",
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+    "License as published by the Free Software Foundation, either version {} of the License",
+]
+
+# The Creative Commons licenses, their versions, and the elements that their titles are made of.
+COMMONS_LICENSES = ["BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA"]
+COMMONS_VERSIONS = ["3.0", "4.0"]
+COMMONS_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
+
+# The standard headers and one-line notices of the other licenses.
 NOTICES = {
-    "AGPL-3.0": ["GNU Affero General Public License"],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
+        "under the Apache License, Version 2.0",
+        'under the Apache License, Version 2.0 (the "License"); you may not use this file except '
+        "in compliance with the License. You may obtain a copy of the License at",
     ],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met"
-    ],
-    "BSD-3-Clause": [
-        "nor the names of its contributors may be used to endorse or promote products derived "
-        "from this software without specific prior written permission"
-    ],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-clause BSD license"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-clause BSD license"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": [
-        "GNU General Public License, version 2",
-        "SPDX-License-Identifier: GPL-2.0",
-    ],
-    "GPL-3.0": [
-        "GNU General Public License, version 3",
-        "SPDX-License-Identifier: GPL-3.0",
-    ],
-    "LGPL-3.0": ["Lesser General Public License, version 3"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0", "Eclipse Public License 2.0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
-    "MIT": [
-        "under the MIT License",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files",
+    "MIT": ["under the MIT License"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
+    "MPL-2.0": [
+        "subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at",
     ],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
-    "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
 
-def common_notices(spark: SparkSession) -> DataFrame:
-    """Return the starter templates as rows (license, text)."""
-    rows = (
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
-        for name, texts in NOTICES.items()
-        for text in texts
-    )
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+def template_rows() -> list[tuple[str, str]]:
+    """List the templates as (license, text)."""
+    files = (resources.files("tallyloom.llm") / "license_texts").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+    terms = {(name, text.partition(END_OF_TERMS)[0]) for name, text in texts.items()}
+    rows = list(terms.union(texts.items()))
+    rows += [(name, notice) for name, notices in NOTICES.items() for notice in notices]
+    for name, title in GNU_LICENSES.items():
+        rows += [(name, notice.format(*title)) for notice in GNU_NOTICES]
+    for code in COMMONS_LICENSES:
+        title = "-".join(COMMONS_ELEMENTS[element] for element in code.split("-"))
+        for version in COMMONS_VERSIONS:
+            notices = f"CC {code} {version}", f"Creative Commons {title} {version}"
+            rows += [(f"CC-{code}-{version}", notice) for notice in notices]
+    return sorted(rows + [(name, f"SPDX-License-Identifier: {name}") for name in dict(rows)])
+
+
+def common_templates(spark: SparkSession) -> DataFrame:
+    """Return the templates as a table (license, text), to which further rows may be added."""
+    rows = (F.struct(*map(F.lit, row)) for row in template_rows())
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))).toDF("license", "text")

@@ -1,9 +1,13 @@
-"""Find license notices in documents, by MinHash bands over overlapping windows.
+"""Find license texts and notices in documents, by MinHash bands over overlapping windows.
 
 Documents are cut into windows of shingles that overlap, and templates into *fragments* short
-enough that each, wherever it stands in a document, lies wholly in one window. That gives a least
-Jaccard similarity between the two, and the number of bands follows from the chance of a miss that
-the caller accepts. A collision in any band retrieves the template, and exact containment decides.
+enough that each, wherever it stands in a document, lies wholly in one window. In a document that
+holds the template, a fragment therefore collides with a window in any one band with a known least
+chance. Such a fragment and band is a *trial*.
+
+A template's length sets its bands. A notice of a few words needs many, so that at least one trial
+collides. A whole text needs one band of some of its fragments, and a *quorum* of those must collide,
+so the common phrases that it shares with any prose do not retrieve it. Exact containment decides.
 """
 
 from dataclasses import dataclass
@@ -15,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.containment import (
     ROW,
+    held_shingles,
     keyed_rows,
     numbered_targets,
     shingle_at,
-    verified_matches,
     widths_of,
     with_matches,
     words,
@@ -34,8 +38,8 @@ THRESHOLD = 0.8
 class Banding:
     """Windows and fragments in shingles, hash values per band, and the accepted chance of a miss.
 
-    The defaults suit notices of a few words. If all templates are long, such as whole license
-    texts, larger windows and fragments make a scan several times cheaper.
+    The defaults suit a mix with notices of a few words. If all templates are long, larger windows
+    and fragments make a scan cheaper.
     """
 
     window: int = 4
@@ -51,22 +55,21 @@ class Banding:
     def stride(self) -> int:
         return self.window - self.fragment + 1
 
-    def bands(self, fragment_size: int) -> int:
-        """Return the bands at which a fragment of so many distinct shingles is rarely missed."""
-        collision = (fragment_size / self.window) ** self.rows
-        return ceil(log(self.miss_probability) / log(1 - collision))
+    def bands(self, band_miss: float) -> int:
+        """Return the bands that a template needs if it fails to collide in one with this chance."""
+        return ceil(log(self.miss_probability, max(band_miss, self.miss_probability)))
 
-    def keys(self, sets: DataFrame, members: list[Column], bands: int) -> DataFrame:
-        """Repeat each row for every band, adding its members' MinHash there as ``key``."""
+    def keys(self, sets: DataFrame, members: list[Column], band: Column) -> DataFrame:
+        """Add as ``key`` the members' MinHash in ``band``, which may generate several rows."""
         names = [f"member_{number}" for number in range(len(members))]
-        band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
 
         def smallest(row: int) -> Column:
-            seed = F.xxhash64(F.col("band") * self.rows + row)
+            seed = F.xxhash64(F.col("band").cast("int") * self.rows + row)
             return F.least(*(F.xxhash64(F.col(name).bitwiseXOR(seed)) for name in names))
 
         key = reduce(lambda a, b: a.bitwiseXOR(b), map(smallest, range(self.rows)))
-        return sets.withColumns(dict(zip(names, members))).select("*", band).withColumn("key", key)
+        named = sets.withColumns(dict(zip(names, members)))
+        return named.select("*", band.alias("band")).withColumn("key", key)
 
 
 def scan_licenses(
@@ -78,40 +81,74 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each row of ``documents`` (doc_id, text) its matches in ``templates`` (license, text).
 
-    A document matches if it has at least ``threshold`` of a template's distinct shingles of
-    ``width`` words, whatever their case, spacing and punctuation. ``matches`` lists (license,
-    containment), best first and ties by name, and ``license`` is the first of them or null. A match
-    in which even one fragment is unedited is missed with at most the banding's probability.
+    A document holds a template if it has at least ``threshold`` of its distinct shingles of
+    ``width`` words, whatever their case, spacing and punctuation. That is missed with at most about
+    the banding's probability. The *evidence* for a template is its shingles that are there, less
+    those that are not, so a whole text outweighs both a mention and a related license.
+
+    ``matches`` lists (license, containment) by evidence, with ties by name, and ``license`` is the
+    first of them or null. A template is left out if stronger ones have all that was found of it, as
+    when one license text names another. Of a license's templates, the strongest counts.
 
-    Null or wordless texts match nothing, on either side. A license may have several templates, and
-    its best counts. Every document row is judged on its own text and returned, even if its id is
-    null or repeated.
+    Null or wordless texts match nothing, on either side. Every document row is judged on its own
+    whole text and returned, even if its id is null or repeated.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     rows, targets = keyed_rows(documents), numbered_targets(templates, "license", width)
-    fragments = _fragments(targets, banding.fragment)
-    bands = banding.bands(fragments.agg(F.min(F.size("fragment"))).first()[0] or banding.fragment)
+    fragmented = _fragmented(targets, threshold, banding)
+    band_miss = F.pow(1 - F.col("chance"), F.size("fragments"))
+    bands = banding.bands(fragmented.agg(F.max(band_miss)).first()[0] or 0)
+    index = materialize(_trials(fragmented, banding, bands))
 
-    # A short fragment repeats its first member, which changes no minimum.
-    first = F.get("fragment", 0)
-    members = [F.coalesce(F.get("fragment", n), first) for n in range(banding.fragment)]
-    index = materialize(banding.keys(fragments, members, bands).select("key", "target").distinct())
     probes = (_window_keys(rows, own_width, banding, bands) for own_width in widths_of(targets))
-    collisions = probe(reduce(DataFrame.union, probes), index, "key", ROW[0])
-    candidates = collisions.select(*ROW, "target").distinct()
-    found = verified_matches(rows, candidates, targets, "license", threshold)
-    matched = with_matches(documents, found)
+    candidates = (
+        probe(reduce(DataFrame.union, probes), index, "key", ROW[0])
+        .groupBy(*ROW, "target", "quorum")
+        .count()
+        .where(F.col("count") >= F.col("quorum"))
+        .select(*ROW, "target")
+    )
+    matched = with_matches(documents, _ranked(held_shingles(rows, candidates, targets), threshold))
     return matched.select("doc_id", F.get("matches", 0)["license"].alias("license"), "matches")
 
 
-def _fragments(targets: DataFrame, size: int) -> DataFrame:
-    """Cut templates into fragments; the last reaches back so as to be whole."""
-    last_start = F.greatest(F.size("shingles") - size + 1, F.lit(1))
-    starts = F.sequence(F.lit(1), F.size("shingles"), F.lit(size))
-    cut = F.transform(starts, lambda start: F.slice("shingles", F.least(start, last_start), size))
-    fragments = targets.select("target", F.explode(cut).alias("fragment"))
-    return fragments.withColumn("fragment", F.array_distinct("fragment"))
+def _fragmented(targets: DataFrame, threshold: float, banding: Banding) -> DataFrame:
+    """Give templates their ``fragments``, in the order of hashes, and a trial's least ``chance``.
+
+    Any shingle that a document has may be the smallest of its fragment and its window together.
+    """
+    size = F.size("shingles")
+    starts = F.sequence(F.lit(1), size, F.lit(banding.fragment))
+    fragments = F.transform(starts, lambda start: F.slice("shingles", start, banding.fragment))
+    # The margin only guards against rounding; erring downwards loses nothing.
+    held = F.greatest(F.ceil(size * threshold - 1e-6), F.lit(1))
+    together = banding.window + F.least(size, F.lit(banding.fragment)) - 1
+    return (
+        targets.withColumn("shingles", F.array_distinct("shingles"))
+        .withColumn("fragments", F.sort_array(fragments))
+        .withColumn("chance", F.pow(held / F.size("fragments") / together, banding.rows))
+        .select("target", "fragments", "chance")
+    )
+
+
+def _trials(fragmented: DataFrame, banding: Banding, bands: int) -> DataFrame:
+    """Return (key, target, quorum) for the trials of each template, within so many ``bands``.
+
+    By Chernoff's bound, collisions fall short of an expected m by sqrt(2 * m * surprise) with the
+    chance of a miss. Trials are added until the quorum that this leaves is half of m.
+    """
+    fragments, surprise = F.size("fragments"), -log(banding.miss_probability)
+    trials = F.least(fragments.cast("long") * bands, F.ceil(8 * surprise / F.col("chance")))
+    expected = trials * F.col("chance")
+    quorum = (expected - F.sqrt(2 * surprise * expected)).alias("quorum")
+    tried = fragmented.select("*", quorum, F.explode(F.sequence(F.lit(0), trials - 1)).alias("trial"))
+
+    # A short fragment repeats its first member, which changes no minimum.
+    fragment = F.get("fragments", (F.col("trial") % fragments).cast("int"))
+    members = [F.coalesce(F.get(fragment, n), F.get(fragment, 0)) for n in range(banding.fragment)]
+    keyed = banding.keys(tried, members, F.floor(F.col("trial") / fragments))
+    return keyed.select("key", "target", "quorum")
 
 
 def _window_keys(rows: DataFrame, width: int, banding: Banding, bands: int) -> DataFrame:
@@ -119,4 +156,27 @@ def _window_keys(rows: DataFrame, width: int, banding: Banding, bands: int) -> D
     starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(banding.stride))).alias("start")
     windows = rows.select(*ROW, words("text").alias("words")).select("*", starts)
     members = [shingle_at("words", F.col("start") + n, width) for n in range(banding.window)]
-    return banding.keys(windows, members, bands).select(*ROW, "key")
+    every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    return banding.keys(windows, members, every_band).select(*ROW, "key")
+
+
+def _ranked(candidates: DataFrame, threshold: float) -> DataFrame:
+    """Turn ``held_shingles`` into (ROW, matches). A list is no longer than that of the templates."""
+    found, size = F.size("held"), F.size("shingles")
+    match = F.struct(F.col("name").alias("license"), (found / size).alias("containment"))
+    entry = F.struct((size - 2 * found).alias("doubt"), match.alias("match"), "held")
+
+    def adds_something(own: Column) -> Column:
+        stronger = F.filter("entries", lambda other: other["doubt"] < own["doubt"])
+        return F.size(F.array_except(own["held"], F.flatten(stronger["held"]))) > 0
+
+    def is_first_of_license(own: Column, place: Column) -> Column:
+        earlier = F.slice("matches", 1, place)
+        return ~F.exists(earlier, lambda other: other["license"].eqNullSafe(own["license"]))
+
+    return (
+        candidates.groupBy(*ROW)
+        .agg(F.sort_array(F.collect_list(F.when(found / size >= threshold, entry))).alias("entries"))
+        .select(*ROW, F.filter("entries", adds_something)["match"].alias("matches"))
+        .withColumn("matches", F.filter("matches", is_first_of_license))
+    )

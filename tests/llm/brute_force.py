@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from fractions import Fraction
+from functools import lru_cache
 from hashlib import sha256
 from itertools import combinations, groupby
 
@@ -31,20 +32,40 @@ def judge_url(url, rules):
     return host, path, rule, verdict
 
 
+@lru_cache(1024)
+def grams(text, width):
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return set(zip(*(words[shift:] for shift in range(width))))
+
+
+def held_targets(text, targets, width, threshold):
+    """List (name, its grams, those that the text has) for the targets (name, text) that it holds."""
+    held = []
+    for name, target in targets:
+        if size := next((size for size in range(width, 0, -1) if grams(target, size)), 0):
+            held.append((name, grams(target, size), grams(target, size) & grams(text, size)))
+    return [own for own in held if len(own[2]) / len(own[1]) >= threshold]
+
+
 def contained(text, targets, width, threshold):
     """List (name, containment) of the targets (name, text) that a text holds, best first."""
+    best = defaultdict(float)
+    for name, wanted, found in held_targets(text, targets, width, threshold):
+        best[name] = max(best[name], len(found) / len(wanted))
+    return sorted(best.items(), key=lambda match: (-match[1], match[0]))
 
-    def grams(text, width):
-        words = re.findall(r"[^\W_]+", (text or "").lower())
-        return set(zip(*(words[shift:] for shift in range(width))))
 
-    held, best = {size: grams(text, size) for size in range(1, width + 1)}, defaultdict(float)
-    for name, target in targets:
-        if size := min(width, len(re.findall(r"[^\W_]+", target or ""))):
-            wanted = grams(target, size)
-            best[name] = max(best[name], len(wanted & held[size]) / len(wanted))
-    matches = [(name, share) for name, share in best.items() if share >= threshold]
-    return sorted(matches, key=lambda match: (-match[1], match[0]))
+def licenses(text, templates):
+    """List (license, containment) by evidence, without what stronger templates account for."""
+    held = [
+        (len(wanted - found) - len(found), name, len(found) / len(wanted), found)
+        for name, wanted, found in held_targets(text, templates, 3, 0.8)
+    ]
+    matches = {}
+    for doubt, name, share, found in sorted(held):
+        if found.difference(*(other[3] for other in held if other[0] < doubt)):
+            matches.setdefault(name, share)
+    return list(matches.items())
 
 
 def nearest(queries, candidates, k):

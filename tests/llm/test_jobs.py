@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyloom.llm import jobs
-from tallyloom.llm.license_notices import NOTICES
+from tallyloom.llm.license_notices import template_rows
 from tallyloom.llm.merkle import FIELDS, siblings
 from tallyloom.llm.tables import COLUMN_TYPES
 from tallyloom.llm.tokens import tokenizer_file
@@ -93,8 +93,8 @@ def test_benchmark_contamination(run, sample_dir, documents):
 
 
 def test_license_report(run, documents):
-    templates = [(name, text) for name, texts in NOTICES.items() for text in texts]
-    expected = [(i, brute_force.contained(text, templates, 3, 0.8)) for i, text in documents]
+    templates = template_rows()
+    expected = [(i, brute_force.licenses(text, templates)) for i, text in documents]
     assert any(matches for _, matches in expected)
     assert_rows(run("license_report").drop("license"), expected)
 

@@ -1,26 +1,84 @@
+import textwrap
+from importlib import resources
+from pydoc_data.topics import topics
+
 import pytest
 
-from tallyloom.llm.license_notices import NOTICES, common_notices
+from tallyloom.llm import licenses
+from tallyloom.llm.license_notices import common_templates, template_rows
 from tallyloom.llm.licenses import Banding, scan_licenses
-from tests.llm.brute_force import contained
+from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, edited, prose, runs_python, table
 
 TEMPLATE_SCHEMA = "license string, text string"
+RESERVED = "LicenseRef-All-Rights-Reserved"
+WHOLE = {
+    file.name.removesuffix(".txt"): file.read_text()
+    for file in (resources.files("tallyloom.llm") / "license_texts").iterdir()
+}
+
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
+    terms of the GNU {}General Public License as published by the Free Software Foundation, either
+    version {} of the License, or (at your option) any later version."""
+
+# Texts with the licenses that they hold, written by hand. The company is made up for the test.
+NAMED = [
+    *((text, [name]) for name, text in WHOLE.items()),
+    (GNU_HEADER.format("", 3), ["GPL-3.0"]),
+    (GNU_HEADER.format("", 2), ["GPL-2.0"]),
+    (GNU_HEADER.format("Affero ", 3), ["AGPL-3.0"]),
+    (GNU_HEADER.format("Lesser ", 2.1), ["LGPL-2.1"]),
+    ("SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+    ("All rights reserved. Licensed under the MIT License.", ["MIT", RESERVED]),
+    ("Photo: Acme, CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]),
+    (WHOLE["MIT"] + WHOLE["Apache-2.0"], ["Apache-2.0", "MIT"]),
+    (WHOLE["BSD-3-Clause"].replace("the copyright holder", "Acme Inc."), ["BSD-3-Clause"]),
+    (WHOLE["BSD-2-Clause"].replace("1. ", "* ").replace("2. ", "* "), ["BSD-2-Clause"]),
+    (WHOLE["GPL-2.0"].partition("END OF TERMS")[0], ["GPL-2.0"]),
+    (WHOLE["MIT"][:300], []),
+]
 
 
 def expected_rows(documents, templates):
-    found = [(doc_id, contained(text, templates, 3, 0.8)) for doc_id, text in documents]
+    found = [(doc_id, brute_force.licenses(text, templates)) for doc_id, text in documents]
     return [(doc_id, matches[0][0] if matches else None, matches) for doc_id, matches in found]
 
 
+def test_each_text_gets_its_own_license_also_as_a_comment_in_a_long_document(spark):
+    def buried(text):
+        comment = textwrap.indent(textwrap.fill(text, 50, break_long_words=False), " * ")
+        return f"{prose(2000, 1)}\n/*\n{comment}\n */\n{prose(500, 2)}"
+
+    cases = [*NAMED, *((buried(text), names) for text, names in NAMED)]
+    documents = table(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
+    result = scan_licenses(documents, common_templates(spark))
+    expected = [(i, names[0] if names else None, names) for i, (_, names) in enumerate(cases)]
+    assert_rows(result.select("doc_id", "license", "matches.license"), expected)
+
+
+def test_ordinary_english_rarely_retrieves_a_whole_text(spark, monkeypatch):
+    retrieved, verify = [], licenses.held_shingles
+
+    def record(rows, candidates, targets):
+        retrieved.append(candidates.count())
+        return verify(rows, candidates, targets)
+
+    monkeypatch.setattr(licenses, "held_shingles", record)
+    documents = table(spark, [*enumerate(topics.values()), (-1, WHOLE["Zlib"])])
+    result = scan_licenses(documents, table(spark, WHOLE.items(), TEMPLATE_SCHEMA))
+    assert_rows(result.dropna().select("doc_id", "license"), [(-1, "Zlib")])
+    assert retrieved[0] < 0.01 * len(topics) * len(WHOLE)
+
+
 def test_every_notice_is_found_at_every_offset(spark):
-    templates = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    templates = template_rows()
     texts = [None, "", "rights reserved", prose(30_000, 0) + "\nALL RIGHTS, reserved."]
-    for _, notice in templates:
+    for notice in (text for _, text in templates if len(text) < 2000):
         texts += [f"{prose(shift, shift)} {notice} {prose(shift % 3, 9)}" for shift in range(5)]
         texts += [notice[: len(notice) // 2], edited(notice, 1, 0)]
     documents = [*enumerate(texts), (4, texts[4]), (4, "clean"), (None, texts[4])]
-    result = scan_licenses(table(spark, documents), common_notices(spark))
+    result = scan_licenses(table(spark, documents), common_templates(spark))
     assert_rows(result, expected_rows(documents, templates))
     assert not runs_python(result)
 
@@ -46,7 +104,7 @@ def test_odd_templates(spark):
 
 
 def test_empty_tables(spark):
-    assert_rows(scan_licenses(table(spark, []), common_notices(spark)), [])
+    assert_rows(scan_licenses(table(spark, []), common_templates(spark)), [])
     no_templates = table(spark, [], TEMPLATE_SCHEMA)
     assert_rows(scan_licenses(table(spark, [(1, "a")]), no_templates), [(1, None, [])])
 
@@ -54,5 +112,6 @@ def test_empty_tables(spark):
 @pytest.mark.parametrize("banding", [Banding(), Banding(32, 12, 3, 1e-6)])
 def test_bands_are_the_fewest_that_keep_the_promise(banding):
     for size in range(1, banding.fragment + 1):
-        miss, bands = 1 - (size / banding.window) ** banding.rows, banding.bands(size)
+        miss = 1 - (size / banding.window) ** banding.rows
+        bands = banding.bands(miss)
         assert miss**bands <= banding.miss_probability < miss ** (bands - 1)
