@@ -7,6 +7,7 @@ others exchange their sequences that have room left, and pack those pieces again
 """
 
 import logging
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from tallyloom.session import materialize
 
 CAPACITY = 2048
 PARTITION_PIECES = 50_000
-EXCHANGES = 3
 
 # The orders of the rounding functions, and the number of thresholds, that the bound tries.
 ROUNDING_ORDERS = range(1, 11)
@@ -59,16 +59,13 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = CAPACITY,
-    partition_pieces: int = PARTITION_PIECES,
-    exchanges: int = EXCHANGES,
+    pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PARTITION_PIECES
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0, by its ``length``.
 
     Also adds the certificate of the partition that packed it last: ``partition_sequences``, and the
-    ``lower_bound`` for its pieces. Exchanges end when no partition has a gap, when one saves
-    nothing, or after ``exchanges`` of them; none ever adds a sequence.
+    ``lower_bound`` for its pieces. Exchanges go on until no partition has a gap, only one is left,
+    or an exchange saves nothing; none ever adds a sequence.
 
     Every row is packed, repeated ones too, and equal lengths go in the order read. A null length
     counts as 0, and one above ``capacity`` is an error.
@@ -90,14 +87,14 @@ def pack_pieces(
     items = sequences = numbered.count()
     improvable = (F.col("partition_sequences") > F.col("lower_bound")) & (F.col("room") > 0)
     names_sequence, finished = F.col("item") == F.col("sequence_id"), []
-    for exchange in range(exchanges + 1):
+    for exchange in count():
         partitions = max(-(-items // partition_pieces), 1)
         packed, offered = pack(loose, partitions, exchange), sequences
         used, items, sequences = packed.agg(
             *map(F.count_if, (names_sequence, improvable, improvable & names_sequence))
         ).first()
         log.info("packed %d sequences into %d, of which %d may improve", offered, used, sequences)
-        if not items or partitions == 1 or exchange == exchanges or (exchange and used == offered):
+        if not items or partitions == 1 or (exchange and used == offered):
             break
         finished.append(packed.where(~improvable))
         loose = packed.where(improvable)
@@ -110,7 +107,11 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Turn packed pieces into training rows: (sequence_id, doc_ids, offsets, ids)."""
+    """Turn packed pieces into training rows: (sequence_id, doc_ids, offsets, ids).
+
+    A row holds one sequence, so its size is bounded by the capacity. Null and repeated ids are
+    listed as they are, and no pieces give no rows.
+    """
 
     def in_order(name: str) -> Column:
         return ordered_list("offset", name)

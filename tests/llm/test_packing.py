@@ -66,16 +66,19 @@ def test_documents_come_back_from_their_sequences(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-def test_exchanges_save_sequences(spark):
+def test_exchanges_go_on_while_they_save_sequences(spark, caplog):
     random = Random(0)
     pieces = table(spark, [(random.randint(20, 60),) for _ in range(3000)], "length int")
-    counts = []
-    for exchanges in (0, 3):
-        packed = pack_pieces(pieces, 100, partition_pieces=30, exchanges=exchanges).collect()
-        assert len(packed) == 3000
-        assert all(piece.lower_bound <= piece.partition_sequences for piece in packed)
-        counts.append(len(sequences_of(packed, 100)))
-    assert counts[1] < counts[0]
+    with caplog.at_level("INFO", "tallyloom.llm.packing"):
+        packed = pack_pieces(pieces, 100, partition_pieces=30).collect()
+    assert len(packed) == 3000
+    assert all(piece.lower_bound <= piece.partition_sequences for piece in packed)
+
+    first, *exchanges = (own.args for own in caplog.records if own.name.endswith("packing"))
+    savings = [offered - used for offered, used, _ in exchanges]
+    assert len(sequences_of(packed, 100)) == first[1] - sum(savings) < first[1]
+    offered, used, improvable = exchanges[-1]
+    assert all(savings[:-1]) and (used == offered or not improvable or offered <= 30)
 
 
 def test_odd_lengths_and_clashing_columns(spark):
@@ -86,4 +89,6 @@ def test_odd_lengths_and_clashing_columns(spark):
 
 
 def test_empty_table(spark):
-    assert_rows(pack_pieces(cut_pieces(table(spark, []), tokenizer_file())), [])
+    packed = pack_pieces(cut_pieces(table(spark, []), tokenizer_file()))
+    assert_rows(packed, [])
+    assert_rows(assemble_sequences(packed), [])
