@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.components import smallest_reachable
 from tallyloom.llm.repeated_rows import COPIES, restore_repeats
-from tallyloom.llm.shingle_sets import SIGNATURE, ordered_sets
+from tallyloom.llm.shingle_sets import SIGNATURE, ordered_sets, set_digest
 from tallyloom.llm.staging import materialize_and_release, measured, measured_join
 from tallyloom.operators.joins import SALT, HotKeys, lookup, never_broadcast
 from tallyloom.session import materialize
@@ -53,17 +53,7 @@ def similar_groups(
     has a null component. Repeated rows are each returned, and different texts under one id each
     keep their own row, but join the components that they link to.
     """
-    join = _Join(documents, width, threshold)
-    nodes = join.sets.select("digest", "node")
-    named = nodes.join(join.components(), "node").select("digest", "component").distinct()
-    rows = restore_repeats(join.rows.select("doc_id", COPIES, "n_shingles", "digest"))
-    rows = rows.withColumn("row", F.xxhash64("doc_id", "copy"))
-    linkable = F.col("digest").isNotNull()
-    return (
-        measured_join(rows.where(linkable), materialize(named), ["digest"], "row")
-        .unionByName(rows.where(~linkable).withColumn("component", F.col("doc_id")))
-        .select("doc_id", "n_shingles", F.col("component").alias("component_id"))
-    )
+    return _Join(documents, width, threshold).grouped_rows().drop("digest")
 
 
 def drop_near_duplicates(
@@ -71,13 +61,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document of smallest id of each of the ``similar_groups``, with all its columns.
 
-    Rows without an id stay. Of rows equal in id and text, one stays.
+    Rows without an id stay. Of rows equal in id and text, one stays. A text that links with nothing
+    stays even if another under its id goes.
     """
-    goes = F.bool_or(F.col("doc_id") != F.col("component_id")).alias("goes")
+    grouped = _Join(documents, width, threshold).grouped_rows()
+    is_copy = F.col("doc_id") != F.col("component_id")
     affected = materialize(
-        similar_groups(documents, width, threshold)
-        .groupBy("doc_id")
-        .agg(goes, F.count("doc_id").alias("rows"))
+        grouped.groupBy("doc_id")
+        .agg(F.bool_and(is_copy).alias("goes"), F.count("doc_id").alias("rows"))
         .where(F.col("goes") | (F.col("rows") > 1))
     )
     same_id = documents["doc_id"] == affected["doc_id"]
@@ -85,8 +76,15 @@ def drop_near_duplicates(
     repeated = affected.where(~F.col("goes"))
     if repeated.isEmpty():
         return kept
-    copies = documents.join(measured(repeated), same_id, "left_semi")
-    return kept.union(copies.dropDuplicates(["doc_id", "text"]))
+    # These ids do not tell which of their texts go, so those are known by their sets.
+    copies = never_broadcast(grouped.where(is_copy).select("doc_id", "digest").distinct())
+    return kept.union(
+        documents.join(measured(repeated), same_id, "left_semi")
+        .dropDuplicates(["doc_id", "text"])
+        .select("doc_id", set_digest("text", width).alias("digest"), F.struct("*").alias("row"))
+        .join(copies, ["doc_id", "digest"], "left_anti")
+        .select("row.*")
+    )
 
 
 def similar_pairs(
@@ -131,6 +129,19 @@ class _Join:
             "node", "n_shingles", F.size("shared").alias("shared_size"), F.posexplode("prefix")
         ).select("node", "n_shingles", rest.alias("rest"), "col.*")
 
+    def grouped_rows(self) -> DataFrame:
+        """Return (doc_id, n_shingles, digest, component_id) for every row of the corpus."""
+        nodes = self.sets.select("digest", "node")
+        named = nodes.join(self.components(), "node").select("digest", "component").distinct()
+        rows = restore_repeats(self.rows.select("doc_id", COPIES, "n_shingles", "digest"))
+        rows = rows.withColumn("row", F.xxhash64("doc_id", "copy"))
+        linkable = F.col("digest").isNotNull()
+        return (
+            measured_join(rows.where(linkable), materialize(named), ["digest"], "row")
+            .unionByName(rows.where(~linkable).withColumn("component", F.col("doc_id")))
+            .select("doc_id", "n_shingles", "digest", F.col("component").alias("component_id"))
+        )
+
     def components(self) -> DataFrame:
         """Return (node, component) for every node.
 

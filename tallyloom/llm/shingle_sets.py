@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.buffers import (
@@ -57,7 +57,7 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
         for row, (shingles, count) in enumerate(zip(sets, counts)):
             common = count > 1
             if named[row] and np.count_nonzero(common) >= overlaps[row] > 0:
-                digests[row] = blake2b(shingles, digest_size=16).digest()
+                digests[row] = _digest(shingles)
                 if digests[row] not in seen:
                     seen.add(digests[row])
                     shared[row] = shingles[common][np.argsort(count[common], kind="stable")]
@@ -79,6 +79,15 @@ def ordered_sets(documents: DataFrame, width: int, threshold: Fraction) -> DataF
     return map_with_counts(texts, block_count(texts), keys_of, order_block, SETS)
 
 
+def set_digest(text: Column | str, width: int) -> Column:
+    """Return the ``digest`` by which ``ordered_sets`` would know a text's set."""
+
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_digest, shingle_sets(texts, width)), pa.binary())
+
+    return F.arrow_udf(digests, "binary")(text)
+
+
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
     """Return each text's distinct shingles as sorted 64-bit hashes."""
     sets = []
@@ -97,6 +106,10 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarr
     return sets
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    return blake2b(shingles, digest_size=16).digest()
+
+
 def _prefix(shingles: np.ndarray, length: int) -> np.ndarray:
     """Return the first shingles, each followed by the signature of all that come after it."""
     bits = np.zeros((len(shingles), len(SIGNATURE)), np.uint64)

@@ -64,6 +64,12 @@ def test_different_texts_under_one_id(spark):
     assert_rows(similar_groups(table(spark, rows)), [(doc_id, 1, 1) for doc_id, _ in rows])
 
 
+def test_a_unique_text_stays_when_another_under_its_id_is_a_copy(spark):
+    rows = [(1, "a b"), (2, "A  b"), (2, "unique"), (2, None), (3, "a b"), (3, "a b")]
+    kept = drop_near_duplicates(table(spark, rows))
+    assert_rows(kept.select("doc_id", "text"), [(1, "a b"), (2, "unique"), (2, None)])
+
+
 def test_empty_table(spark):
     assert_rows(similar_groups(table(spark, [])), [])
 
