@@ -2,7 +2,8 @@
 
 Texts are cut at *safe boundaries*, where whitespace, a comma or a stop follows a word: no token
 spans such a place, so the parts encode to the same ids as the whole. That lets batches be balanced
-by bytes however long a text is, and lets a task encode a part that it has seen before just once.
+by bytes, and lets a task encode a part that it has seen before just once. A stretch without any such
+boundary cannot be cut safely, and is encoded in one call however long it is.
 """
 
 import os
@@ -16,7 +17,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyloom.llm.buffers import balanced_slices, flat_bytes, offsets_of, ranges
@@ -121,6 +121,9 @@ class _Encoder:
             self._spaced_ids = np.array([n for token, n in vocabulary if token[:1] == SPACE_MARK])
             specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         else:
+            # Imported here, so that only those who use such a tokenizer need the package.
+            from sentencepiece import SentencePieceProcessor
+
             processor = SentencePieceProcessor(model_proto=model)
             self._encode = lambda texts: processor.encode(texts, num_threads=1)
             self._spaced_ids, specials = np.empty(0), []
