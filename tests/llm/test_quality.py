@@ -54,6 +54,41 @@ def test_summed_equations_give_the_ridge_fit_and_features_the_kernel(spark, mode
     assert np.abs(z @ z.T - kernel).mean() < 0.05
 
 
+def test_scores_equal_an_independent_fit_that_leaves_out_one_row_at_a_time(spark):
+    rows, labels = labelled(range(70))
+    labels = [(i, label ^ (i % 7 == 0)) for i, label in labels]
+    documents = table(spark, rows + labelled(range(500, 560))[0])
+    model = fit_quality_model(documents, table(spark, labels, LABELS))
+    scored = score_quality(documents, model).select("doc_id", text_statistics("text"), "score")
+    _, x, scores = map(np.array, zip(*sorted(scored.collect())))
+    y, known = np.array(labels)[:, 1], np.arange(len(labels))
+
+    # Ridge regression in its dual form, on the kernel that the same random draws give.
+    x = x / np.maximum(x[known].std(axis=0), 0.05) / np.sqrt(x.shape[1])
+    draws = np.random.default_rng(0).standard_normal((x.shape[1], 128))
+    kernel = np.cos((x[:, None] - x) @ draws).mean(axis=2)
+
+    def fitted_on(chosen):
+        system = kernel[np.ix_(chosen, chosen)] + PENALTY * np.eye(len(chosen))
+        return y.mean() + kernel[:, chosen] @ np.linalg.lstsq(system, y[chosen] - y.mean())[0]
+
+    left_out = np.array([fitted_on(np.delete(known, row))[row] for row in known])
+    step = np.floor(left_out * 1000)
+
+    # Isotonic regression by its max-min formula.
+    def level(at):
+        def share(low, high):
+            return y[(step >= low) & (step <= high)].mean()
+
+        highs = np.unique(step[step >= at])
+        return max(min(share(low, high) for high in highs) for low in np.unique(step[step <= at]))
+
+    levels = np.array([level(at) for at in step])
+    curve = [(left_out[levels == own].mean(), own) for own in np.unique(levels)]
+    assert len(curve) > 2
+    assert scores == pytest.approx(np.interp(fitted_on(known), *zip(*curve)), abs=1e-6)
+
+
 def test_odd_texts_get_a_score_that_depends_on_nothing_else(spark, model):
     rows = [(1, None), (2, ""), (3, " \n"), (4, prose(200_000, 0)), (5, "a b"), (None, "a b")]
     scored = score_quality(table(spark, rows * 2), model).collect()
