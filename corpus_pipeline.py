@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate, mask, pack.
 
 Each stage works on all that the one before it kept, and is written as Parquet before the next
-begins. All but the last return the columns that they were given, and keep an empty table empty.
+begins. All but the last return the columns that they were given, and keep an empty table empty. The
+rows that each stage kept are in the output's ``step_log``.
 
     spark-submit corpus_pipeline.py TABLES_DIR OUTPUT_DIR [--resume]
 """
@@ -19,6 +20,7 @@ from tallyloom.llm.packing import cut_pieces, pack_pieces
 from tallyloom.llm.pii import fit_tagger, personal_data
 from tallyloom.llm.pii_examples import starter_examples
 from tallyloom.llm.quality import THRESHOLD, fit_quality_model
+from tallyloom.llm.staging import limit_text_batches
 from tallyloom.llm.tables import read_corpus_table
 from tallyloom.llm.text_statistics import text_statistics
 from tallyloom.llm.tokens import tokenizer_file
@@ -30,8 +32,10 @@ from tallyloom.sources.store import Workspace
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on their labels, rejects.
 
-    A null text is scored as an empty one. Without any label, all documents stay.
+    A null text is scored as an empty one, and a long one whole. Repeated rows all stay or all go.
+    Without any label, all documents stay. Further columns pass through, whatever their names.
     """
+    limit_text_batches(spark)
     model = fit_quality_model(docs, training_labels(spark, sf_dir))
     return docs.where(model.probability(text_statistics("text")) >= THRESHOLD)
 
@@ -39,21 +43,29 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles.
 
-    Null and blank texts link with nothing and stay. Of repeated rows, one stays.
+    Null and blank texts link with nothing and stay, and long ones are compared whole. Of repeated
+    rows, one stays. Further columns pass through, whatever their names.
     """
+    limit_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item, anywhere in however long a text.
+
+    Null and empty texts hold none. Repeated rows all stay or all go. Further columns pass through,
+    whatever their names.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers such as ``[EMAIL]``, and bring ``n_chars`` up to date.
 
-    Every row stays, and one without personal data, or with a null text, stays as it is.
+    Every row stays, and one without personal data, or with a null text, stays as it is. Long texts
+    are searched whole. Further columns pass through, whatever their names.
     """
+    limit_text_batches(spark)
     masked = personal_data("text", fit_tagger(starter_examples(spark)))["masked"]
     changes = {"text": masked, "n_chars": F.length(masked)}
     return docs.withColumns(
@@ -64,9 +76,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return the documents' token ids as pieces, each with its place in a training sequence.
 
-    Every row is packed, and a null or empty text is its end token alone. For one row per sequence,
-    pass the result to ``assemble_sequences``.
+    Every row is packed, and a null or empty text is its end token alone. Only a text longer than a
+    sequence is cut, and further columns are ignored. For one row per sequence, pass the result to
+    ``assemble_sequences``.
     """
+    limit_text_batches(spark)
     pieces = cut_pieces(docs, tokenizer_file())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

@@ -18,6 +18,7 @@ from tallyloom.llm.pii import PATTERN, find_personal_data, fit_tagger
 from tallyloom.llm.pii_examples import starter_examples
 from tallyloom.llm.pii_patterns import PATTERN_KINDS
 from tallyloom.llm.quality import fit_quality_model, score_quality
+from tallyloom.llm.staging import limit_text_batches
 from tallyloom.llm.suffix_dedup import remove_repeats
 from tallyloom.llm.tables import read_corpus_table
 from tallyloom.llm.tokens import count_tokens, tokenizer_file
@@ -60,7 +61,7 @@ def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, limit: int = 512
 ) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those of more than ``limit``."""
-    counted = count_tokens(_documents(spark, data_dir), tokenizer_path or tokenizer_file())
+    counted = count_tokens(_batched(spark, data_dir), tokenizer_path or tokenizer_file())
     over_limit = (F.col("n_tokens") > limit).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
@@ -76,7 +77,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return length(F.filter(matched, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
 
     matched = F.filter("spans", lambda span: span["source"] == PATTERN)
-    found = find_personal_data(_documents(spark, data_dir), fit_tagger(starter_examples(spark)))
+    found = find_personal_data(_batched(spark, data_dir), fit_tagger(starter_examples(spark)))
     return found.select(
         "doc_id",
         *map(count, PATTERN_KINDS),
@@ -94,14 +95,14 @@ def packing_plan(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Place every document's pieces in sequences of 2048 tokens, with a checksum of their ids."""
-    pieces = cut_pieces(_documents(spark, data_dir), tokenizer_path or tokenizer_file())
+    pieces = cut_pieces(_batched(spark, data_dir), tokenizer_path or tokenizer_file())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what every document loses to passages of 100 bytes that also stand earlier."""
     removed = F.transform("spans", lambda span: span["end"] - span["start"])
-    return remove_repeats(_documents(spark, data_dir)).select(
+    return remove_repeats(_batched(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         total(removed).alias("n_removed"),
@@ -112,7 +113,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, having learnt from the labels of all but a held-out fifth."""
-    documents = _documents(spark, data_dir)
+    documents = _batched(spark, data_dir)
     model = fit_quality_model(documents, training_labels(spark, data_dir))
     scored = score_quality(documents, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
@@ -130,7 +131,7 @@ def corpus_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one of the documents linked by a Jaccard similarity of 0.85 on three-word shingles."""
-    return minhash_groups(_documents(spark, data_dir), width=3, threshold=0.85)
+    return minhash_groups(_batched(spark, data_dir), width=3, threshold=0.85)
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +158,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the documents for a job that sends their texts to Python."""
+    limit_text_batches(spark)
+    return _documents(spark, data_dir)
+
+
 JOBS = {
     job.__name__: job
     for job in (

@@ -27,7 +27,7 @@ from tallyloom.llm.buffers import balanced_slices, flat_bytes, offsets_of, range
 from tallyloom.llm.components import smallest_reachable
 from tallyloom.llm.hyperminhash import Sketcher
 from tallyloom.llm.shingle_sets import shingle_sets
-from tallyloom.llm.staging import measured_join, probe, sieved, text_function
+from tallyloom.llm.staging import measured_join, probe, sieved
 from tallyloom.operators.joins import never_broadcast
 from tallyloom.session import materialize
 
@@ -62,7 +62,7 @@ def sketch(text: Column | str, width: int, sketcher: Sketcher) -> Column:
         fields = {"n_shingles": pa.int64(), "digest": pa.binary(), "registers": pa.binary()}
         return pa.array(list(sketches(texts)), pa.struct(fields))
 
-    return text_function(sketch_batch, SKETCH)(text)
+    return F.arrow_udf(sketch_batch, SKETCH)(text)
 
 
 def minhash_groups(

@@ -5,7 +5,6 @@ from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tallyloom.operators.joins import never_broadcast, salted_lookup
 from tallyloom.session import SHUFFLE_PARTITIONS, materialize
@@ -45,16 +44,14 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
     return materialize(rows)
 
 
-def text_function(function: Callable, result_type: DataType | str) -> Callable[..., Column]:
-    """Make an Arrow function for whole texts.
+def limit_text_batches(spark: SparkSession) -> None:
+    """Lower a session's Arrow batches from 64 MB to ``BATCH_BYTES``, unless it sets a size.
 
-    Unless the session sets a size, this lowers its batches from 64 MB to ``BATCH_BYTES``. Each task
-    holds several copies of a batch outside the heap, and the allocators keep that memory.
+    Each task holds several copies of a batch outside the heap, and the allocators keep that memory.
+    Jobs that send whole texts to Python call this; the operators leave the setting to their caller.
     """
-    settings = SparkSession.active().conf
-    if settings.get(ARROW_BATCH_BYTES, None) is None:
-        settings.set(ARROW_BATCH_BYTES, BATCH_BYTES)
-    return F.arrow_udf(function, result_type)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES)
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -33,7 +33,7 @@ from tallyloom.llm.buffers import (
 )
 from tallyloom.llm.key_counts import BLOCK_BYTES, CountOf, block_count, map_with_counts
 from tallyloom.llm.repeated_rows import merge_repeats
-from tallyloom.llm.staging import materialize_and_release, shuffle_width, text_function
+from tallyloom.llm.staging import materialize_and_release, shuffle_width
 from tallyloom.llm.suffix_buckets import bucket_pointers
 from tallyloom.operators.joins import never_broadcast
 
@@ -259,7 +259,7 @@ def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
     )
     # Only the texts that lose something travel to Python.
     affected = F.when(F.col("start").isNotNull(), F.col("text"))
-    kept = F.coalesce(text_function(_between_spans, "binary")(affected, "start", "end"), "text")
+    kept = F.coalesce(F.arrow_udf(_between_spans, "binary")(affected, "start", "end"), "text")
     return texts.join(never_broadcast(merged), DOCUMENT, "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),

@@ -1,9 +1,13 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyloom.llm.tokens import tokenizer_file
+from tallyloom.operators.durable import step_log
+from tallyloom.sources.store import Workspace
 from tests.llm.corpora import assert_rows, edited, prose, table
 from tests.support import Crash, crash_before, data_files, stored
 
@@ -50,10 +54,24 @@ def test_every_stage_takes_effect_and_a_crash_repeats_none(spark, data_dir, tmp_
         assert written.dtypes == columns
         assert_rows(written.select(written.columns[:5]), rows_of(texts.items()))
 
+    logged = step_log(Workspace(spark, tmp_path)).select("step_name", "items")
+    assert_rows(logged, list(zip(dict(corpus_pipeline.STAGES), map(len, [*kept, pieces]))))
+
     decode = Tokenizer.from_file(tokenizer_file()).decode
     assert {p.doc_id: decode(np.frombuffer(p.ids, "<u4")[:-1].tolist()) for p in pieces} == masked
 
 
+def test_a_trained_quality_stage_judges_odd_rows_by_their_text_alone(spark, data_dir):
+    good = [(None, CLEAN[1]), (902, CLEAN[2]), (902, CLEAN[2])]
+    bad = [(None, JUNK[100]), (903, JUNK[101]), (903, JUNK[101])]
+    unusual = [(900, None), (901, ""), (904, prose(50_000, 0)), (905, prose(50_000, 0))]
+    docs = table(spark, rows_of([*(CLEAN | JUNK).items(), *good, *bad, *unusual]), DOCUMENTS)
+    kept = [row[:2] for row in corpus_pipeline.keep_good_quality(spark, docs, data_dir).collect()]
+    assert Counter(row for row in kept if row not in unusual) == Counter([*CLEAN.items(), *good])
+    null, empty, long, its_copy = (row in kept for row in unusual)
+    assert null == empty and long == its_copy
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_odd_rows_and_empty_tables(spark, data_dir, name, stage):
     texts = [(900, None), (901, ""), (902, "twice"), (902, "twice"), (None, "no id")]

@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 from tallyloom.llm import jobs
 from tallyloom.llm.license_notices import template_rows
 from tallyloom.llm.merkle import FIELDS, siblings
+from tallyloom.llm.staging import ARROW_BATCH_BYTES, BATCH_BYTES
 from tallyloom.llm.tables import COLUMN_TYPES
-from tallyloom.llm.tokens import tokenizer_file
+from tallyloom.llm.tokens import count_tokens, tokenizer_file
 from tests.llm import brute_force
 from tests.llm.corpora import assert_rows, read_rows
 from tests.result_schemas import schema_of
@@ -104,6 +105,14 @@ def test_token_counts(run, documents, token_ids):
     assert_rows(run("token_counts"), [(*row, row[2] > 512) for row in counts])
 
 
+def test_only_jobs_change_the_batch_size_of_the_session(spark, run):
+    spark.conf.unset(ARROW_BATCH_BYTES)
+    count_tokens(spark.sql("SELECT 'a' AS text"), tokenizer_file())
+    assert spark.conf.get(ARROW_BATCH_BYTES, None) is None
+    run("token_counts")
+    assert spark.conf.get(ARROW_BATCH_BYTES) == str(BATCH_BYTES)
+
+
 def test_personal_data_report(run, documents):
     found = {row.doc_id: row for row in run("personal_data_report").collect()}
     assert len(found) == len(documents)
