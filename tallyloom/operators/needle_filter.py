@@ -3,10 +3,15 @@
 A string's hash grows eight bytes at a time. The filter holds each needle's hash, and also its
 *stems*, the hashes on the way there, so nearly every position in a text is given up after one step.
 A further entry records the needle's depth. The filter can offer too much, but never too little.
+
+Beyond its first ``LONG`` bytes, a needle grows in *leaps* of eight bytes times a power of two, the
+longest first, and each stem announces the leap that follows it. Overlapping leaps share the hashes
+of their halves. So a long run of one character costs a few steps per position, whatever the needle.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +33,32 @@ FIELD_OFFSETS = (0, 6, 12)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class _Stems(NamedTuple):
+    """Substrings from ``start`` to ``end`` that may grow into needles before their ``limit``."""
+
+    row: np.ndarray
+    hashes: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    limit: np.ndarray
+
+    def grown(self, content: np.ndarray, size: int) -> "_Stems":
+        hashes = _extend(self.hashes, content, np.uint64(STEP))
+        return self._replace(hashes=hashes, end=self.end + size)
+
+
 @dataclass(frozen=True)
 class NeedleFilter:
-    """The filter's words, and the ``lengths`` and ascending ``depths`` that its needles have."""
+    """The filter's words, and its needles' ``lengths``, ascending ``depths`` and longest size."""
 
     words: Broadcast
     lengths: frozenset[int]
     depths: Sequence[int]
+    longest: int
 
     @classmethod
     def build(
-        cls, needles: DataFrame, bits: int, lengths: Sequence[int], depths: Sequence[int]
+        cls, needles: DataFrame, bits: int, lengths: list[int], depths: list[int], longest: int
     ) -> "NeedleFilter":
         """Enter rows (needle, depth) into a filter of ``2 ** bits`` words, and broadcast it."""
 
@@ -55,7 +75,7 @@ class NeedleFilter:
         words = np.zeros(1 << bits, np.int64)
         words[used["word_no"].to_numpy()] = used["word"].to_numpy()
         shared = needles.sparkSession.sparkContext.broadcast(words.view(np.uint64))
-        return cls(shared, frozenset(lengths), sorted(depths))
+        return cls(shared, frozenset(lengths), sorted(depths), longest)
 
     def offers(self, data: bytes, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """Find each text's distinct substrings that may be needles, given ``lay_out``'s result.
@@ -64,8 +84,10 @@ class NeedleFilter:
         """
         rows = np.arange(len(ends) * (0 in self.lengths))
         found = [(rows, np.zeros(len(rows), np.uint64), 0 * rows, 0 * rows)]
-        for first in range(0, ends[-1], POSITIONS_AT_ONCE):
-            at = np.arange(first, min(first + POSITIONS_AT_ONCE, ends[-1]))
+        # Leaps share their halves only among the positions that are taken together.
+        at_once = max(POSITIONS_AT_ONCE, self.longest)
+        for first in range(0, ends[-1], at_once):
+            at = np.arange(first, min(first + at_once, ends[-1]))
             found.append(_once_per_row(list(self._grow(data, ends, at))))
         return _once_per_row(found)
 
@@ -77,18 +99,34 @@ class NeedleFilter:
         return found
 
     def _grow(self, data: bytes, ends: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
-        row, hashes = np.searchsorted(ends, at, "right"), np.zeros(len(at), np.uint64)
-        words, done = _words(data), 0
-        while len(at):
-            word, room = words[at + done], ends[row] - at - done
-            for size in (n for n in range(1, STEP + 1) if min(done + n, LONG) in self.lengths):
-                whole = _extend(hashes, word, np.uint64(size))
-                offered = np.flatnonzero(self._may_hold(~whole) & (room >= size))
-                yield row[offered], whole[offered], at[offered], np.full(len(offered), done + size)
-            hashes = _extend(hashes, word, np.uint64(STEP))
-            goes_on = np.flatnonzero(self._may_hold(hashes) & (room > STEP))
-            at, row, hashes, done = at[goes_on], row[goes_on], hashes[goes_on], done + STEP
-        yield row, hashes, at, at
+        row, words = np.searchsorted(ends, at, "right"), _words(data)
+        stems = _Stems(row, np.zeros(len(at), np.uint64), at, at, ends[row])
+        for done in range(0, LONG, STEP):
+            yield from self._finish(words, stems, done)
+            stems = self._keep(stems.grown(words[stems.end], STEP))
+        for level in _levels(self.longest):
+            announced = stems._replace(hashes=_with_leap(stems.hashes, level))
+            leaping = self._keep(announced, STEP << level)
+            if len(leaping.row):
+                longer = leaping.grown(_leap_hashes(words, leaping.end, level), STEP << level)
+                stems = _Stems(*map(np.append, stems, self._keep(longer)))
+        yield from self._finish(words, stems, LONG)
+        yield tuple(column[:0] for column in stems[:4])
+
+    def _keep(self, stems: _Stems, room: int = 0) -> _Stems:
+        """Keep the stems that the filter may hold, and whose texts go on for more than ``room``."""
+        kept = np.flatnonzero(self._may_hold(stems.hashes) & (stems.limit - stems.end > room))
+        return _Stems(*(column[kept] for column in stems))
+
+    def _finish(self, words: np.ndarray, stems: _Stems, done: int) -> Iterator[tuple]:
+        """Offer the needles that end within the next word after stems of at least ``done`` bytes."""
+        word, room = words[stems.end], stems.limit - stems.end
+        for size in range(1, STEP + 1 if len(room) else 0):
+            if min(done + size, LONG) in self.lengths:
+                whole = _extend(stems.hashes, word, np.uint64(size))
+                own = np.flatnonzero(self._may_hold(~whole) & (room >= size))
+                start = stems.start[own]
+                yield stems.row[own], whole[own], start, stems.end[own] + size - start
 
     def _may_hold(self, entries: np.ndarray) -> np.ndarray:
         words = self.words.value
@@ -114,20 +152,43 @@ def _once_per_row(offers: list[tuple]) -> tuple[np.ndarray, ...]:
 
 
 def _hash_whole(needles: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Return the needles' hashes, and all their stems."""
+    """Return the needles' hashes, and all their stems and announcements of leaps."""
     data, ends = lay_out(needles)
-    left, hashes, stems = np.diff(ends, prepend=0), np.zeros(len(ends), np.uint64), []
-    growing = np.flatnonzero(left)
-    while len(growing):
-        size = np.minimum(left[growing], STEP)
-        word = _words(data)[ends[growing] - left[growing]]
-        hashes[growing] = _extend(hashes[growing], word, size.view(np.uint64))
-        left[growing] -= size
-        growing = growing[left[growing] > 0]
-        stems.append(hashes[growing])
+    words, left, hashes = _words(data), np.diff(ends, prepend=0), np.zeros(len(ends), np.uint64)
+    stems = []
+
+    def grow(own: np.ndarray, content: np.ndarray, size: int) -> None:
+        hashes[own] = _extend(hashes[own], content, np.uint64(STEP))
+        left[own] -= size
+        stems.append(hashes[own])
+
+    for _ in range(0, LONG, STEP):
+        own = np.flatnonzero(left > STEP)
+        grow(own, words[ends[own] - left[own]], STEP)
+    for level in _levels(LONG + left.max(initial=0)):
+        own = np.flatnonzero(left > STEP << level)
+        hashes[own] = _with_leap(hashes[own], level)
+        stems.append(hashes[own])
+        grow(own, _leap_hashes(words, ends[own] - left[own], level), STEP << level)
+    own = np.flatnonzero(left)
+    hashes[own] = _extend(hashes[own], words[ends[own] - left[own]], left[own].view(np.uint64))
     return hashes, stems
 
 
+def _levels(longest: int) -> range:
+    """List, from the top, the levels of the leaps that needles of up to so many bytes make."""
+    return range((max(int(longest) - LONG - 1, 0) // STEP).bit_length())[::-1]
+
+
+def _leap_hashes(words: np.ndarray, starts: np.ndarray, level: int) -> np.ndarray:
+    """Hash the ``2 ** level`` words from each start, working out a shared half only once."""
+    if level == 0:
+        return words[starts]
+    halves, which = np.unique([starts, starts + (STEP << level - 1)], return_inverse=True)
+    first, second = _leap_hashes(words, halves, level - 1)[which.reshape(2, len(starts))]
+    return _extend(_with_leap(first, level), second, np.uint64(STEP))
+
+
 def _words(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) - STEP + 1, "<u8", data, strides=(1,))
 
@@ -144,5 +205,9 @@ def _with_depth(hashes: np.ndarray, depth: np.ndarray) -> np.ndarray:
     return _extend(~hashes, depth, np.uint64(STEP))
 
 
+def _with_leap(hashes: np.ndarray, level: int) -> np.ndarray:
+    return _extend(~hashes, np.uint64(level), np.uint64(1))
+
+
 def _mask(entries: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce([1 << (entries >> offset & 63) for offset in FIELD_OFFSETS])

@@ -121,10 +121,13 @@ def _scan(
     rounded = F.when(depth <= EXACT_DEPTH, depth).otherwise(F.pow(2, F.ceil(F.log2(depth))))
     needles = needles.groupBy("needle").agg(rounded.cast("long").alias("depth"))
     size = F.octet_length("needle")
-    entries, lengths, depths = needles.agg(
-        F.coalesce(F.sum(F.floor(size / STEP) + 2), F.lit(1)),
-        F.collect_set(F.least(size, F.lit(LONG))),
+    head = F.least(size, F.lit(LONG))
+    leaps = F.bit_count(F.floor(F.greatest(size - LONG - 1, F.lit(0)) / STEP))
+    entries, *shapes = needles.agg(
+        F.coalesce(F.sum(F.floor(head / STEP) + 2 * leaps + 2), F.lit(1)),
+        F.collect_set(head),
         F.collect_set("depth"),
+        F.zeroifnull(F.max(size)),
     ).first()
     scans = -(-entries // MAX_FILTER_ENTRIES)
     bits = min((WORDS_PER_ENTRY * entries // scans).bit_length(), MAX_FILTER_BITS)
@@ -134,7 +137,7 @@ def _scan(
 
     def one_scan(number: int) -> DataFrame:
         own = needles.where(F.pmod(F.xxhash64("needle"), F.lit(scans)) == number)
-        bloom = NeedleFilter.build(own, bits, lengths, depths)
+        bloom = NeedleFilter.build(own, bits, *shapes)
         found = in_order.mapInArrow(
             lambda batches: report(_offers(rows, fields, bloom) for rows in _slices(batches, key)),
             schema,

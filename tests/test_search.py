@@ -1,6 +1,7 @@
 """Matching in one scan, in several, and through a full filter, against trying every pair."""
 
 import random
+import time
 from itertools import islice
 
 import pytest
@@ -93,6 +94,31 @@ def test_first_places_in_a_long_scan(spark, offered):
     assert offered[0].count() <= len(expected) + 3
 
 
+def matches_of(spark, needles, texts):
+    wanted = spark.createDataFrame([(n, ALL_MATCHES) for n in needles], "needle string, depth long")
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    return find_matches(wanted, rows, ["id"], ["text"]).select("needle", "id").collect()
+
+
+def test_long_needles_of_every_length_in_periodic_and_random_texts(spark):
+    rng = random.Random(4)
+    texts = ["-" * 700, "-" * 300 + "+" + "-" * 500, "abé" * 400, "".join(rng.choices("ab", k=3000))]
+    needles = {"-" * size for size in range(60, 720, 3)}
+    for text in rng.choices(texts, k=400):
+        piece = text[rng.randrange(300) :][: rng.randrange(60, 1200)]
+        changed = rng.randrange(len(piece))
+        needles |= {piece, text[-len(piece) :], f"{piece[:changed]}a{piece[changed + 1 :]}"}
+    expected = [(needle, i) for needle in needles for i, text in enumerate(texts) if needle in text]
+    assert_same_rows(matches_of(spark, needles, texts), expected)
+
+
+def test_a_run_of_one_character_is_scanned_in_nearly_linear_time(spark):
+    """Word by word, these needles would take ten billion steps."""
+    needles, started = ["-" * 100_000, "-" * 100_000 + "+"], time.monotonic()
+    assert_same_rows(matches_of(spark, needles, ["-" * 1_000_000]), [(needles[0], 0)])
+    assert time.monotonic() - started < 60
+
+
 def test_a_shared_opening_does_not_multiply_rows(spark, offered):
     rows = spark.range(1000).withColumn("text", F.format_string("o" * 64 + " %d.", "id"))
     needles = rows.select(F.col("text").alias("needle"), F.lit(ALL_MATCHES).alias("depth"))
@@ -102,7 +128,7 @@ def test_a_shared_opening_does_not_multiply_rows(spark, offered):
 
 @pytest.mark.parametrize("name", ["doc_search", "search_query_coverage", "stored_line_search"])
 def test_searches_with_megabytes_of_needles(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(substrings, "MAX_FILTER_ENTRIES", 400_000)
+    monkeypatch.setattr(substrings, "MAX_FILTER_ENTRIES", 12_000)
     monkeypatch.setattr(substrings, "MAX_FILTER_BITS", 17)
     rng, tables = random.Random(3), odd_tables()
     pasted = [(10**9 + i, rng.randbytes(2500).hex(), None, START) for i in range(1000)]
