@@ -59,6 +59,7 @@ class LiveTurns:
 
     Runs that have a ``conv_id`` are answered in the order of (sent_at, run_id), and each is shown
     all earlier messages and answers. A conversation must fit in a task, as it must in a request.
+    A run with a null prompt is not sent, and so gets no reply.
     """
 
     service: Service
