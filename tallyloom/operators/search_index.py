@@ -6,6 +6,12 @@ ones, the lists of the rarest grams are intersected, and the documents that rema
 and verified: first a few times as many as are needed, and all others only if those fall short.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +24,11 @@ GRAM = 3
 BLOCK_BITS = 12
 PROBED_GRAMS = 3
 
+# A gram's code points fit in one number. Texts end in a lone surrogate, which no valid one holds.
+CODE_POINT_BITS = 21
+TEXT_END = "\ud800"
+TEXTS_AT_ONCE = 1024
+
 # At first, so many candidates are verified for each match that is wanted.
 FIRST_CANDIDATES = 4
 
@@ -52,14 +63,14 @@ class IndexedCorpus(Corpus):
         documents = sizes.first()[0]
         self.texts.replace(self.documents, 0, Buckets.for_keys("doc_id", documents))
 
-        grams = F.concat(F.array(F.lit("")), *map(_grams, range(1, GRAM + 1)))
+        doc_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("doc_ids"))))
+        field = F.explode(F.array_compact(F.array(*DOCUMENT_FIELDS))).alias("text")
         postings = (
             spread_if_small(self._lowered, ["doc_id"])
-            .select("doc_id", F.explode(F.array_compact(F.array(*DOCUMENT_FIELDS))).alias("text"))
-            .select(F.col("doc_id").cast("long"), F.split("text", "").alias("characters"))
-            .select("doc_id", F.explode(grams).alias("gram"))
-            .groupBy("gram", F.shiftright("doc_id", BLOCK_BITS).alias("block"))
-            .agg(F.sort_array(F.collect_set("doc_id")).alias("doc_ids"))
+            .select(F.col("doc_id").cast("long"), field)
+            .mapInArrow(partial(_partial_postings, BLOCK_BITS), POSTINGS)
+            .groupBy("gram", "block")
+            .agg(doc_ids.alias("doc_ids"))
         )
         by_gram = Buckets.for_keys("gram", documents)
         held = self.postings.replace(postings, 0, by_gram).groupBy("gram")
@@ -75,12 +86,11 @@ class IndexedCorpus(Corpus):
         if postings > POSTINGS_PER_CHARACTER * self.characters:
             return super()._matches(needles)
 
-        place = F.posexplode("doc_ids").alias("place", "doc_id")
-        listed = self._candidates(probes).select("search", "before", place)
+        lists, place = self._candidates(probes), F.posexplode("doc_ids").alias("place", "doc_id")
         early = (F.col("before") + F.col("place")) / FIRST_CANDIDATES < F.col("depth")
 
         def candidates(searches: DataFrame, due: Column) -> DataFrame:
-            own = salted_lookup(listed, searches, ["search"], "doc_id", "inner")
+            own = salted_lookup(lists, searches, ["search"], "before", "inner").select("*", place)
             return materialize(own.where(due).select("needle", "doc_id"))
 
         found = self._verified(candidates(wanted, early))
@@ -93,8 +103,10 @@ class IndexedCorpus(Corpus):
 
     def _rarest_grams(self, needles: DataFrame) -> DataFrame:
         """Return (search, gram, documents, probes), leaving out needles with an unknown gram."""
-        spelt = needles.select("search", F.split("needle", "").alias("characters"))
-        grams = spelt.select("search", F.explode(_grams(GRAM)).alias("gram"))
+        starts = F.sequence(F.lit(1), F.greatest(F.size("letters") - GRAM + 1, F.lit(1)))
+        own = F.transform(starts, lambda start: F.array_join(F.slice("letters", start, GRAM), ""))
+        spelt = needles.select("search", F.split("needle", "").alias("letters"))
+        grams = spelt.select("search", F.explode(F.array_distinct(own)).alias("gram"))
         counts = _rows_for(self.gram_counts, grams, "gram")
         gram = F.struct(F.zeroifnull("documents").alias("documents"), "gram")
         return materialize(
@@ -130,11 +142,37 @@ class IndexedCorpus(Corpus):
         return materialize(held.select(candidates.columns).union(candidates.where(certain)))
 
 
-def _grams(size: int) -> Column:
-    """List the distinct grams of ``size`` in the column ``characters``; fewer are one gram."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("characters") - size + 1, F.lit(1)))
-    grams = F.transform(starts, lambda start: F.array_join(F.slice("characters", start, size), ""))
-    return F.array_distinct(grams)
+def _partial_postings(block_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """List the holders of each gram among a few texts at a time, so that only lists are shuffled."""
+    for batch in batches:
+        for first in range(0, len(batch), TEXTS_AT_ONCE):
+            rows = batch.slice(first, TEXTS_AT_ONCE).sort_by("doc_id")
+            for grams, gram, row in _held_grams(rows["text"].to_pylist()):
+                doc_ids = rows["doc_id"].to_numpy()[row]
+                block = doc_ids >> block_bits
+                starts = np.flatnonzero(np.diff(gram, prepend=-1) | np.diff(block, prepend=0))
+                lists = pa.ListArray.from_arrays(np.append(starts, len(row)), doc_ids)
+                columns = {"gram": grams.take(gram[starts]), "block": block[starts]}
+                yield pa.record_batch({**columns, "doc_ids": lists})
+
+
+def _held_grams(texts: list[str]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For each size from 0 up, give the distinct grams and the sorted pairs of gram and holder."""
+    joined = "".join(text + TEXT_END for text in texts)
+    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
+    row = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
+    starts, keys = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+    for size in range(GRAM + 1):
+        numbered = pc.dictionary_encode(keys)
+        numbers, example = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), int)
+        example[numbers] = starts
+        grams = pa.array([joined[at : at + size] for at in example.tolist()], pa.string())
+        pairs = np.sort(numbers.astype(np.int64) * len(texts) + row[starts])
+        yield grams, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
+
+        following = codes[starts + size]
+        goes_on = following != ord(TEXT_END)
+        starts, keys = starts[goes_on], (keys << CODE_POINT_BITS | following)[goes_on]
 
 
 def _rows_for(table: StoredTable, wanted: DataFrame, key: str) -> DataFrame:
