@@ -68,7 +68,7 @@ def salted_lookup(
     one key compress well. Finding the hot keys takes an extra pass over the keys of ``rows``, which
     is skipped if Spark finds ``table`` small enough to broadcast.
     """
-    if _is_small(table):
+    if is_small(table):
         return lookup(rows, table, keys, how)
     hot = HotKeys(rows, keys)
     return lookup(hot.salt(rows, spread_by), hot.replicate(table), [*keys, SALT], how).drop(SALT)
@@ -98,13 +98,13 @@ def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     This pays only if those keys are few, so other rows may remain.
     """
-    few = None if _is_small(table) else few_keys(wanted, keys)
+    few = None if is_small(table) else few_keys(wanted, keys)
     return table if few is None else table.join(few, list(keys), "left_semi")
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal a small table, which would be read by one task, to all cores ahead of costly work."""
-    return rows.repartition(task_count(rows.sparkSession), *keys) if _is_small(rows) else rows
+    return rows.repartition(task_count(rows.sparkSession), *keys) if is_small(rows) else rows
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def _is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Tell whether Spark would broadcast a table. No public call says, so failing means no."""
     try:
         plan = table._jdf.queryExecution().optimizedPlan()

@@ -15,9 +15,10 @@ from datetime import date
 from functools import cached_property, reduce
 from itertools import takewhile
 from math import log
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +39,16 @@ MAX_BUCKETS = 4096
 MAX_LISTED_KEYS = 1024
 
 # Buckets are sorted by key and have small pages, so that a filter on it skips most of a file.
-BUCKET_OPTIONS = {"parquet.page.size": "16384", "parquet.page.size.row.check.min": "8"}
+BUCKET_OPTIONS = {
+    "parquet.page.row.count.limit": "64",
+    "parquet.dictionary.page.size": "4096",
+    "parquet.page.size.row.check.min": "8",
+}
+
+# Parquet skips pages by each of up to ten listed values, but only by the range of more. So values
+# are listed in tens, unless they are too many for that to skip much.
+VALUES_PER_FILTER = 10
+MAX_PAGE_FILTERS = 8
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -58,6 +68,11 @@ class Buckets(NamedTuple):
         """Choose the buckets for about so many distinct keys."""
         return cls(key, min(keys // KEYS_PER_BUCKET + 1, MAX_BUCKETS))
 
+    @classmethod
+    def for_rows(cls, rows: DataFrame, key: str) -> "Buckets":
+        """Choose the buckets for the keys of stored rows."""
+        return cls.for_keys(key, rows.agg(F.approx_count_distinct(key)).first()[0])
+
 
 class Commit(NamedTuple):
     """A finished write. A ``part`` adds to those before; others supersede all from ``first`` on."""
@@ -171,7 +186,7 @@ class StoredTable:
         return self._latest(
             self._current(),
             lambda some: self._load(some, {key: values}),
-            lambda rows: rows.where(F.col(key).isin(*values)),
+            lambda rows: rows.where(_among(key, list(values))),
         )
 
     def read_days(self, days: Collection[date], before: int | None = None) -> DataFrame:
@@ -331,5 +346,12 @@ def listed_keys(rows: DataFrame, key: str) -> list | None:
     return [row[0] for row in found] if len(found) <= MAX_LISTED_KEYS else None
 
 
+def _among(key: str, values: list) -> Column:
+    starts = range(0, len(values), VALUES_PER_FILTER)
+    if not 0 < len(starts) <= MAX_PAGE_FILTERS:
+        return F.col(key).isin(values)
+    return reduce(or_, (F.col(key).isin(values[at : at + VALUES_PER_FILTER]) for at in starts))
+
+
 def _token() -> str:
     return uuid.uuid4().hex[:12]

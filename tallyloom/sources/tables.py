@@ -37,9 +37,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Return the file or folder of an input table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(

@@ -8,7 +8,7 @@ from tallyloom.functions.replies import is_final, reply_calls, reply_text
 from tallyloom.operators.joins import salted_lookup
 from tallyloom.operators.reuse import stored_rows
 from tallyloom.session import materialize
-from tallyloom.sources.store import Workspace
+from tallyloom.sources.store import Buckets, Workspace
 from tallyloom.sources.tables import stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, append_new, process_available
 
@@ -40,8 +40,9 @@ def stream_agent_progress(
         arrived = new.drop("replied_at")
         known = materialize(stored_rows(progress, arrived, ["run_id"], before=number))
         retried = _still_ahead(stored_rows(held, known, ["run_id"], before=number), known)
-        updated = progress.upsert(advance_progress(known, retried, arrived), number)
-        held.append(_still_ahead(arrived, updated), number)
+        by_run = Buckets.for_rows(arrived, "run_id")
+        updated = progress.upsert(advance_progress(known, retried, arrived), number, by_run)
+        held.append(_still_ahead(arrived, updated), number, by_run)
 
     final = is_final("stop_reason")
     turns = stream_table(spark, data_dir, "agent_replies", batch_bytes).select(

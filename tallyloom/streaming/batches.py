@@ -59,7 +59,7 @@ def merge_into(
     ``combine`` reduces rows of the table's schema to one per key. If ``changes`` take work to
     compute, ``touched`` may name stored rows with the same keys.
     """
-    touched, key = changes if touched is None else touched, table.keys[0]
-    buckets = Buckets.for_keys(key, touched.agg(F.approx_count_distinct(key)).first()[0])
+    touched = changes if touched is None else touched
+    buckets = Buckets.for_rows(touched, table.keys[0])
     stored = stored_rows(table, touched, table.keys, before=number)
     table.upsert(combine(changes.unionByName(stored)), number, buckets)

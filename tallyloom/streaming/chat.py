@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.operators.agent import AgentLoop, RecordedTurns, RunModel, TurnModel
-from tallyloom.operators.joins import narrowed
+from tallyloom.operators.dialogue import EXCHANGES, exchanges_of
 from tallyloom.operators.reuse import stored_rows
 from tallyloom.operators.search_index import IndexedCorpus
 from tallyloom.plans.chat import chat_outcomes, chat_runs, docs_assistant
@@ -16,6 +16,7 @@ from tallyloom.session import materialize
 from tallyloom.sources.store import Buckets, Workspace
 from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, append_new, process_available
+from tallyloom.streaming.keyed_input import KeyedInput
 
 ANSWERS = """run_id bigint, conv_id bigint, summary string, error string, attempts bigint,
     doc_ids array<bigint>"""
@@ -38,28 +39,25 @@ def stream_chat_answers(
 
     A model that reads memory is shown the whole conversation as far as it has arrived, answers
     included. Each micro-batch keeps its turns and search results under ``passes``, so a repeated
-    one asks nothing twice. ``messages`` records those seen, and the corpus is searched through
-    ``search_index`` in the store.
+    one asks nothing twice. ``messages`` records those seen, and ``exchanges`` has them with their
+    answers by conversation. The corpus is searched through ``search_index`` in the store.
     """
     output = Workspace(spark, output_dir)
     seen = output.table("messages", SCHEMAS["chat_messages"], by_day_of="sent_at")
+    said = output.table("exchanges", EXCHANGES)
     answers = output.table("answers", ANSWERS, file_format="json")
     corpus = IndexedCorpus(read_table(spark, data_dir, "help_docs"), output.store(store_dir))
     agent = docs_assistant(corpus, hit_fields)
-
-    def recorded_for(messages: DataFrame) -> TurnModel:
-        log = read_table(spark, data_dir, "agent_replies")
-        return RecordedTurns(narrowed(log, messages, ["run_id"]))
-
-    def said_before(messages: DataFrame, number: int) -> DataFrame:
-        asked, answered = (stored_rows(t, messages, ["conv_id"], number) for t in (seen, answers))
-        return asked.join(answered.select("run_id", F.col("summary").alias("answer")), "run_id")
+    log = None if model else KeyedInput(data_dir, "agent_replies", "run_id", output)
 
     def handle(batch: DataFrame, number: int) -> None:
         messages = append_new(seen, batch.distinct(), number, ["run_id"])
-        loop = AgentLoop(agent, model or recorded_for(messages), output.table(f"passes/{number}"))
-        earlier = said_before(messages, number) if loop.reads_memory else None
-        outcomes = chat_outcomes(loop.run(chat_runs(messages), earlier=earlier))
+        turns = model or RecordedTurns(log.rows_for(messages))
+        loop = AgentLoop(agent, turns, output.table(f"passes/{number}"))
+        earlier = stored_rows(said, messages, ["conv_id"], number) if loop.reads_memory else None
+        state = loop.run(chat_runs(messages), earlier=earlier)
+        said.append(exchanges_of(state), number, Buckets.for_rows(messages, "conv_id"))
+        outcomes = chat_outcomes(state)
         columns = ["run_id", "conv_id", "summary", "error", "attempts", "doc_ids"]
         answers.append(outcomes.select(*columns), number)
 

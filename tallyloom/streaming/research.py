@@ -1,21 +1,35 @@
 """Store model replies, and research questions, as they arrive."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.completion import PROMPT_KEY, PromptModel, first_replies
+from tallyloom.operators.completion import PROMPT_KEY, PromptModel, RecordedModel, first_replies
 from tallyloom.operators.research import research, research_runs, run_results
 from tallyloom.plans.research import stored_model
 from tallyloom.session import materialize
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, merge_into, process_available
+from tallyloom.streaming.keyed_input import KeyedInput
 
 FIRST_REPLIES = "prompt_sha256 string, call_id bigint, model_name string, reply string"
 RESEARCH_RESULTS = """run_id bigint, status string,
     findings array<struct<topic:string, finding:string>>, answer string"""
 
 
+@dataclass(frozen=True)
+class _LookedUpModel:
+    """A ``RecordedModel`` that reads of its log only the calls for the prompts at hand."""
+
+    calls: KeyedInput
+    name: str = RecordedModel.name
+
+    def replies(self, prompts: DataFrame, kind: str) -> DataFrame:
+        return RecordedModel(self.calls.rows_for(prompts)).replies(prompts, kind)
+
+
 def stream_reply_store(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +68,7 @@ def stream_research_answers(
     """
     output = Workspace(spark, output_dir)
     results = output.table("research_results", RESEARCH_RESULTS)
+    model = model or _LookedUpModel(KeyedInput(data_dir, "model_calls", PROMPT_KEY, output))
     stored = stored_model(data_dir, model, output.store(store_dir))
 
     def handle(runs: DataFrame, number: int) -> None:

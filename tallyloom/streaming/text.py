@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import line_count, word_count
 from tallyloom.operators.chunks import LINE_KEY, chunk_pages
-from tallyloom.operators.joins import narrowed
 from tallyloom.operators.reuse import stored_rows
-from tallyloom.sources.store import Workspace
-from tallyloom.sources.tables import SCHEMAS, read_table, stream_table
+from tallyloom.sources.store import Buckets, Workspace
+from tallyloom.sources.tables import SCHEMAS, stream_table
 from tallyloom.streaming.batches import BATCH_BYTES, append_new, merge_into, process_available
+from tallyloom.streaming.keyed_input import KeyedInput
 
 ARCHIVED_LINES = f"batch_id bigint, {SCHEMAS['chunk_lines']}"
 CHUNK_GAINS = "batch_id bigint, chunk_id bigint, chunks_seen bigint, lines bigint, words bigint"
@@ -31,7 +31,7 @@ def stream_text_archive(
     archive = output.table("archived_lines", ARCHIVED_LINES, by_day_of="written_at")
     gains = output.table("chunk_gains", CHUNK_GAINS)
     summaries = output.table("summaries", SUMMARIES, keys=["batch_id"])
-    chunks = read_table(spark, data_dir, "chunks").select("chunk_id", "batch_id")
+    chunks = KeyedInput(data_dir, "chunks", "chunk_id", output)
     measures = ["chunks_seen", "lines", "words"]
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_text_archive(
 
     def handle(lines: DataFrame, number: int) -> None:
         line = F.struct("line_no", F.upper("line").alias("line"), "written_at")
-        pages = chunk_pages(narrowed(chunks, lines, ["chunk_id"]), lines, line)
+        pages = chunk_pages(chunks.rows_for(lines).select("chunk_id", "batch_id"), lines, line)
         uppercased = pages.select("batch_id", "chunk_id", F.inline("lines"))
         archived = append_new(archive, uppercased, number, LINE_KEY)
         earlier = stored_rows(gains, archived, ["chunk_id"], before=number)
@@ -51,7 +51,8 @@ def stream_text_archive(
             .withColumn("chunks_seen", F.col("seen").isNull().cast("long"))
             .select("batch_id", "chunk_id", *measures)
         )
-        merge_into(summaries, gains.append(gained, number).drop("chunk_id"), number, add_up)
+        gained = gains.append(gained, number, Buckets.for_rows(archived, "chunk_id"))
+        merge_into(summaries, gained.drop("chunk_id"), number, add_up)
 
     process_available(stream_table(spark, data_dir, "chunk_lines", batch_bytes), output, handle)
     return summaries.read()

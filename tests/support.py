@@ -86,14 +86,17 @@ def current_files(spark, folder, name: str) -> list[Path]:
 @contextmanager
 def settings(spark, values: dict):
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager
@@ -109,11 +112,22 @@ def shuffle_reads(spark):
 def bytes_read(spark):
     """Give a list that gets the bytes that each task run in the block has read from files."""
     sizes = []
-    with _task_metrics(spark) as metrics:
-        yield sizes
+    # Vectored reads happen in other threads, where a task's metrics do not see them.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        with _task_metrics(spark) as metrics:
+            yield sizes
     sizes += [task.inputMetrics().bytesRead() for stage in metrics for task in stage]
 
 
+@contextmanager
+def rows_read(spark):
+    """Give a list that gets the rows that each task run in the block has read from files."""
+    counts = []
+    with _task_metrics(spark) as metrics:
+        yield counts
+    counts += [task.inputMetrics().recordsRead() for stage in metrics for task in stage]
+
+
 def jobs_run(spark) -> int:
     """Count the Spark jobs that the session has begun."""
     return spark.sparkContext._jsc.sc().dagScheduler().nextJobId()

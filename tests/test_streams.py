@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyloom.jobs import JOBS
+from tallyloom.sources import store
 from tallyloom.sources.store import Workspace
 from tallyloom.sources.tables import stream_table
 from tallyloom.streaming.batches import process_available
@@ -21,6 +22,7 @@ from tests.support import (
     crash_before,
     current_files,
     data_files,
+    rows_read,
     settings,
     shuffle_reads,
     stored,
@@ -39,6 +41,9 @@ STREAMS = {
     "stream_agent_progress": ("agent_replies", "held_turns"),
 }
 
+# A search opens a dozen buckets of the index, which is much of one as small as the sample's.
+SHARE_READ = dict.fromkeys(STREAMS, 0.03) | {"stream_doc_search": 0.2, "stream_chat_answers": 0.1}
+
 
 @pytest.fixture(scope="module")
 def eventful_run(spark, tmp_path_factory):
@@ -97,17 +102,26 @@ def test_each_answer_is_one_json_line(spark, eventful_run):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_small_micro_batch_shuffles_little(spark, sample_dir, tmp_path, name):
+def test_a_small_micro_batch_shuffles_and_reads_little(
+    spark, sample_dir, tmp_path, monkeypatch, name
+):
+    """After a backlog come a hundredth as many rows, and then a single one."""
+    monkeypatch.setattr(store, "KEYS_PER_BUCKET", 256)
     source, streamed = Path(sample_dir).with_name("sf0.1"), STREAMS[name][0]
     for table in odd_tables().keys() - {streamed}:
         (tmp_path / f"{table}.parquet").symlink_to(source / f"{table}.parquet")
-    rows, shuffled = getattr(Tables(source), streamed), []
-    for part in (rows[: -len(rows) // 100], rows[-len(rows) // 100 :]):
+    rows, shuffled, read = getattr(Tables(source), streamed), [], []
+    usable = (row for row in rows[100:] if getattr(row, "entry", "research") == "research")
+    single = next(row for row in usable if getattr(row, "reply", "") is not None)
+    rows = [row for row in rows if row != single]
+    for part in (rows[: -len(rows) // 100], rows[-len(rows) // 100 :], [single]):
         write_tables(tmp_path, **{streamed: part})
-        with settings(spark, AS_IF_LARGE), shuffle_reads(spark) as stages:
+        with settings(spark, AS_IF_LARGE), shuffle_reads(spark) as stages, rows_read(spark) as own:
             JOBS[name](spark, tmp_path, tmp_path / "output")
         shuffled.append(sum(map(sum, stages)))
+        read.append(sum(own))
     assert shuffled[1] < 0.05 * shuffled[0]
+    assert 0 < read[2] < SHARE_READ[name] * read[0]
 
 
 def test_a_file_is_read_however_old_it_is_when_it_arrives(spark, tmp_path):
