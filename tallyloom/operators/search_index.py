@@ -2,8 +2,9 @@
 
 A *gram* is a text of up to three characters. For each gram and block of ids, a *posting list* names
 the documents that hold it. A needle that is a gram itself is answered by its own lists. For longer
-ones, the lists of the rarest grams are intersected, and the documents that remain are fetched by id
-and verified: first a few times as many as are needed, and all others only if those fall short.
+ones, the rarest gram is taken from each third, as neighbouring grams mostly occur together. Their
+lists are intersected, and the documents that remain are fetched by id and verified: first a few
+times as many as are needed, and all others only if those fall short.
 """
 
 from collections.abc import Iterator
@@ -38,6 +39,9 @@ POSTINGS_PER_CHARACTER = 8
 GRAM_COUNTS = "gram string, documents bigint"
 POSTINGS = "gram string, block bigint, doc_ids array<bigint>"
 
+# Parquet's second version stores ascending ids as their differences, in a byte or two each.
+COMPACT = {"parquet.writer.version": "v2", "parquet.page.row.count.limit": "128"}
+
 
 class IndexedCorpus(Corpus):
     """Documents as read from files, with an index that ``store`` keeps until those files change.
@@ -49,7 +53,9 @@ class IndexedCorpus(Corpus):
         super().__init__(documents)
         index = Workspace(store.spark, f"{store.path}/search_index/{_files_version(documents)}")
         self.texts = index.table("documents", documents.schema)
-        self.postings = index.table("postings", POSTINGS)
+        self.postings = StoredTable(
+            store.spark, f"{index.path}/postings", POSTINGS, write_options=COMPACT
+        )
         self.gram_counts = index.table("grams", GRAM_COUNTS)
         sizes = index.table("sizes", "documents bigint, characters bigint")
         if not sizes.commits:
@@ -106,14 +112,20 @@ class IndexedCorpus(Corpus):
         starts = F.sequence(F.lit(1), F.greatest(F.size("letters") - GRAM + 1, F.lit(1)))
         own = F.transform(starts, lambda start: F.array_join(F.slice("letters", start, GRAM), ""))
         spelt = needles.select("search", F.split("needle", "").alias("letters"))
-        grams = spelt.select("search", F.explode(F.array_distinct(own)).alias("gram"))
+        section = F.floor(F.col("pos") / F.size("grams") * PROBED_GRAMS).alias("section")
+        grams = (
+            spelt.select("search", F.array_distinct(own).alias("grams"))
+            .select("*", F.posexplode("grams").alias("pos", "gram"))
+            .select("search", "gram", section)
+        )
         counts = _rows_for(self.gram_counts, grams, "gram")
         gram = F.struct(F.zeroifnull("documents").alias("documents"), "gram")
+        rarest = (F.min(F.when(F.col("section") == own, gram)) for own in range(PROBED_GRAMS))
         return materialize(
             salted_lookup(grams, counts, ["gram"], "search")
             .groupBy("search")
-            .agg(F.slice(F.sort_array(F.collect_list(gram)), 1, PROBED_GRAMS).alias("rarest"))
-            .where(F.col("rarest")[0]["documents"] > 0)
+            .agg(F.array_compact(F.array(*rarest)).alias("rarest"))
+            .where(F.array_min("rarest.documents") > 0)
             .select("search", F.inline("rarest"), F.size("rarest").alias("probes"))
         )
 

@@ -10,7 +10,7 @@ or keys then open no other files.
 
 import uuid
 import zlib
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import cached_property, reduce
 from itertools import takewhile
@@ -40,15 +40,15 @@ MAX_LISTED_KEYS = 1024
 
 # Buckets are sorted by key and have small pages, so that a filter on it skips most of a file.
 BUCKET_OPTIONS = {
-    "parquet.page.row.count.limit": "64",
+    "parquet.page.row.count.limit": "32",
     "parquet.dictionary.page.size": "4096",
     "parquet.page.size.row.check.min": "8",
 }
 
-# Parquet skips pages by each of up to ten listed values, but only by the range of more. So values
-# are listed in tens, unless they are too many for that to skip much.
+# Up to so many keys are looked up page by page, with a scan for each of their buckets. Parquet skips
+# pages by each of ten listed values, but only by the range of more.
+MAX_PAGED_KEYS = 40
 VALUES_PER_FILTER = 10
-MAX_PAGE_FILTERS = 8
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -110,6 +110,7 @@ class StoredTable:
     write nothing and return what that write stored, which makes a repeated step harmless.
 
     With ``by_day_of``, the name of a time column, each write has a subfolder for every day.
+    ``write_options`` go to Spark's writer.
     """
 
     def __init__(
@@ -120,6 +121,7 @@ class StoredTable:
         keys: Sequence[str] = (),
         file_format: str = "parquet",
         by_day_of: str | None = None,
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -127,6 +129,7 @@ class StoredTable:
         self.keys = list(keys)
         self.file_format = file_format
         self.by_day_of = by_day_of
+        self.write_options = {**FORMAT_OPTIONS[file_format], **(write_options or {})}
 
     @cached_property
     def folder(self) -> Folder:
@@ -183,11 +186,18 @@ class StoredTable:
 
     def lookup(self, key: str, values: Collection) -> DataFrame:
         """Read the rows with these few values of ``key``, from their buckets and pages alone."""
-        return self._latest(
-            self._current(),
-            lambda some: self._load(some, {key: values}),
-            lambda rows: rows.where(_among(key, list(values))),
-        )
+
+        def load(commits: Sequence[Commit]) -> DataFrame:
+            if not 0 < len(values) <= MAX_PAGED_KEYS:
+                return self._load(commits, {key: values}).where(F.col(key).isin(*values))
+            # Some page of every bucket spans any value, so each is asked only for its own.
+            folders, groups = max((own.buckets.folders for own in commits), default=1), {}
+            for value in values:
+                groups.setdefault(_bucket_of(value, folders), []).append(value)
+            scans = (self._load(commits, {key: x}).where(_among(key, x)) for x in groups.values())
+            return reduce(DataFrame.union, scans)
+
+        return self._latest(self._current(), load)
 
     def read_days(self, days: Collection[date], before: int | None = None) -> DataFrame:
         """Read only these days of a table that is kept by day; no other file is opened."""
@@ -261,7 +271,7 @@ class StoredTable:
             writer = dealt.write.partitionBy("key_bucket").options(**BUCKET_OPTIONS)
         elif key:
             writer = rows.sortWithinPartitions(key).write.options(**BUCKET_OPTIONS)
-        writer = writer.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        writer = writer.format(self.file_format).options(**self.write_options)
         writer.save(f"{self.path}/{commit.name}")
         commits = sorted([*self.commits, commit])
         self.folder.mark(f"_commits/{commit.name}")
@@ -278,7 +288,7 @@ class StoredTable:
             if values is None or count == 1 or self.schema is None:
                 folders.append(f"{self.path}/{commit.name}")
             else:
-                own = {zlib.crc32(str(value).encode()) % count for value in values}
+                own = {_bucket_of(value, count) for value in values}
                 folders += self.folder.find([commit.name], [f"key_bucket={at}" for at in own])
         return self._load_folders(folders)
 
@@ -346,10 +356,12 @@ def listed_keys(rows: DataFrame, key: str) -> list | None:
     return [row[0] for row in found] if len(found) <= MAX_LISTED_KEYS else None
 
 
+def _bucket_of(value: str | int, folders: int) -> int:
+    return zlib.crc32(str(value).encode()) % folders
+
+
 def _among(key: str, values: list) -> Column:
     starts = range(0, len(values), VALUES_PER_FILTER)
-    if not 0 < len(starts) <= MAX_PAGE_FILTERS:
-        return F.col(key).isin(values)
     return reduce(or_, (F.col(key).isin(values[at : at + VALUES_PER_FILTER]) for at in starts))
 
 

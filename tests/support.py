@@ -23,6 +23,14 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Makes a task's metrics count the bytes that it asks for. They miss vectored reads, which happen in
+# other threads, and would add 64 KB of read-ahead for every seek.
+EXACT_READS = {
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "io.file.buffer.size": "512",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def write_tables(folder, **tables) -> str:
     """Add one file of rows, given as tuples, to each named input table in ``folder``."""
@@ -112,10 +120,8 @@ def shuffle_reads(spark):
 def bytes_read(spark):
     """Give a list that gets the bytes that each task run in the block has read from files."""
     sizes = []
-    # Vectored reads happen in other threads, where a task's metrics do not see them.
-    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
-        with _task_metrics(spark) as metrics:
-            yield sizes
+    with settings(spark, EXACT_READS), _task_metrics(spark) as metrics:
+        yield sizes
     sizes += [task.inputMetrics().bytesRead() for stage in metrics for task in stage]
 
 

@@ -61,7 +61,7 @@ def test_a_changed_corpus_is_indexed_anew_and_a_costly_batch_scanned(spark, tmp_
 def test_a_micro_batch_of_selective_searches_reads_a_sliver_of_the_corpus(spark, tmp_path):
     rng = random.Random(2)
     words = ["".join(rng.choices(ascii_lowercase, k=rng.randint(3, 9))) for _ in range(200_000)]
-    bodies = [" ".join(rng.choices(words, k=45)) for _ in range(24_000)]
+    bodies = [" ".join(rng.choices(words, k=45)) for _ in range(60_000)]
     data_dir = write_tables(
         tmp_path / "data",
         help_docs=[(i, f"Page {i}", body) for i, body in enumerate(bodies)],
