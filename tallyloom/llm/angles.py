@@ -22,7 +22,7 @@ COSINE_SLACK = 1e-6
 
 
 def reference_directions(vectors: DataFrame, count: int, sample_rows: int) -> np.ndarray:
-    """Return ``count`` unit vectors amid the clusters of up to ``sample_rows`` rows, chosen by hash.
+    """Return ``count`` unit vectors amid clusters of up to ``sample_rows`` rows, chosen by hash.
 
     Any directions give true bounds; those close to many vectors give tight ones.
     """

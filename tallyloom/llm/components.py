@@ -15,7 +15,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     smallest, and hands its other edges to that neighbour. The edges never grow in number, long
     paths are halved, and stars around the roots remain.
     """
-    # A checkpoint would hand on the optimizer's estimate of its size, whose digits multiply by pass.
+    # A checkpoint would hand on the optimizer's size estimate, whose digits multiply by pass.
     passes = Workspace(edges.sparkSession).table("edges")
     edges = passes.replace(_pointing_down(edges, F.col("a"), F.col("b"), F.lit(True)))
     while not edges.where("moved").isEmpty():

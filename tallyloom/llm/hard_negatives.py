@@ -102,7 +102,7 @@ def mine_hard_negatives(
     labels that score as the ``rule`` asks.
 
     An anchor without positives has no rows, nor has a positive without negatives, such as any with
-    a score below zero. Scores of any size rank exactly, but one that outgrows 64 bits shows as null.
+    a score below zero. Scores of any size rank exactly, but one beyond 64 bits shows as null.
     """
     key_type = to_arrow_type(DataType.fromDDL(WINDOW_KEY))
 

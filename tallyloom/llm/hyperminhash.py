@@ -49,7 +49,7 @@ class Sketcher:
         return self.bands * self.band_registers
 
     def registers(self, sets: list[np.ndarray]) -> np.ndarray:
-        """Return a row of registers for each set of 64-bit hashes. A greater one is a lesser hash."""
+        """Return a row of registers per set of 64-bit hashes. A greater one is a lesser hash."""
         hashes = np.concatenate(sets)
         bucket = ((hashes >> 32) * np.uint64(self.buckets) >> 32).view(np.int64)
         fraction, bit_length = np.frexp((mix(hashes) >> 64 - HASH_BITS | 1).astype(np.float64))

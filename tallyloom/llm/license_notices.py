@@ -24,8 +24,8 @@ GNU_LICENSES = {
 }
 GNU_NOTICES = [
     "GNU {} Public License, version {}",
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
-    "License as published by the Free Software Foundation, either version {} of the License",
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "Public License as published by the Free Software Foundation, either version {} of the License",
 ]
 
 # The Creative Commons licenses, their versions, and the elements that their titles are made of.

@@ -6,7 +6,7 @@ holds the template, a fragment therefore collides with a window in any one band
 chance. Such a fragment and band is a *trial*.
 
 A template's length sets its bands. A notice of a few words needs many, so that at least one trial
-collides. A whole text needs one band of some of its fragments, and a *quorum* of those must collide,
+collides. A whole text needs one band of some of its fragments, and a *quorum* must collide,
 so the common phrases that it shares with any prose do not retrieve it. Exact containment decides.
 """
 
@@ -142,7 +142,8 @@ def _trials(fragmented: DataFrame, banding: Banding, bands: int) -> DataFrame:
     trials = F.least(fragments.cast("long") * bands, F.ceil(8 * surprise / F.col("chance")))
     expected = trials * F.col("chance")
     quorum = (expected - F.sqrt(2 * surprise * expected)).alias("quorum")
-    tried = fragmented.select("*", quorum, F.explode(F.sequence(F.lit(0), trials - 1)).alias("trial"))
+    trial = F.explode(F.sequence(F.lit(0), trials - 1)).alias("trial")
+    tried = fragmented.select("*", quorum, trial)
 
     # A short fragment repeats its first member, which changes no minimum.
     fragment = F.get("fragments", (F.col("trial") % fragments).cast("int"))
@@ -161,10 +162,11 @@ def _window_keys(rows: DataFrame, width: int, banding: Banding, bands: int) -> D
 
 
 def _ranked(candidates: DataFrame, threshold: float) -> DataFrame:
-    """Turn ``held_shingles`` into (ROW, matches). A list is no longer than that of the templates."""
+    """Turn ``held_shingles`` into (ROW, matches). No list is longer than that of templates."""
     found, size = F.size("held"), F.size("shingles")
     match = F.struct(F.col("name").alias("license"), (found / size).alias("containment"))
     entry = F.struct((size - 2 * found).alias("doubt"), match.alias("match"), "held")
+    if_held = F.when(found / size >= threshold, entry)
 
     def adds_something(own: Column) -> Column:
         stronger = F.filter("entries", lambda other: other["doubt"] < own["doubt"])
@@ -176,7 +178,7 @@ def _ranked(candidates: DataFrame, threshold: float) -> DataFrame:
 
     return (
         candidates.groupBy(*ROW)
-        .agg(F.sort_array(F.collect_list(F.when(found / size >= threshold, entry))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(if_held)).alias("entries"))
         .select(*ROW, F.filter("entries", adds_something)["match"].alias("matches"))
         .withColumn("matches", F.filter("matches", is_first_of_license))
     )

@@ -231,7 +231,7 @@ def _link_tile(tile: pa.Table, width: int, sketcher: Sketcher) -> pa.Table:
 
 
 class _Differences:
-    """Whole sets, each held as its difference to what most of them share: little, for near copies."""
+    """Whole sets, each held as its difference to what most share: little, for near copies."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(own) for own in sets])

@@ -7,7 +7,7 @@ Lafferty, McCallum and Pereira, 2001.
 A span must be built like those that were labelled. A token takes only labels that its outline was
 seen with, and two tokens lie in one span only if their outlines were seen so, across the same gap.
 Between any other two, the field passes through 'outside'. A text of any length thus falls into
-independent *chains*, mostly of a few tokens, and many chains are decoded together. As a chain cannot
+independent *chains*, mostly of a few tokens, and many are decoded together. As a chain cannot
 count, a decoded span is kept only if a labelled one of its kind had the same punctuation.
 """
 

@@ -21,7 +21,7 @@ QUERY_BYTES = 512
 
 TILE_ROWS = 4096
 
-# Given a block and the tiles of one task, returns rows (query, best): the hits that it has for each.
+# Given a block and the tiles of one task, returns rows (query, best): its hits for each.
 Search = Callable[[pa.Table, Iterator[pa.RecordBatch]], pa.RecordBatch]
 
 
@@ -51,7 +51,8 @@ def search_in_blocks(
             starts = ((batch, at) for batch in batches for at in range(0, len(batch), tile_rows))
             yield search(shared.value, (batch.slice(at, tile_rows) for batch, at in starts))
 
-        lists = candidates.mapInArrow(search_task, schema).withColumn("part", F.spark_partition_id())
+        lists = candidates.mapInArrow(search_task, schema)
+        lists = lists.withColumn("part", F.spark_partition_id())
         merged = materialize(tree_merge(lists, "query", "best", tasks, merge))
         shared.destroy()
         return merged

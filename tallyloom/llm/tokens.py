@@ -2,7 +2,7 @@
 
 Texts are cut at *safe boundaries*, where whitespace, a comma or a stop follows a word: no token
 spans such a place, so the parts encode to the same ids as the whole. That lets batches be balanced
-by bytes, and lets a task encode a part that it has seen before just once. A stretch without any such
+by bytes, and lets a task encode a part that it has seen before just once. A stretch without such a
 boundary cannot be cut safely, and is encoded in one call however long it is.
 """
 

@@ -88,7 +88,8 @@ def _search(
         tile = tile.sort_by("vec_id")
         # One more than k, since one of them may be the query itself.
         places, found = _search_tile(queries, matrix(tile["embedding"]), k + 1, whole)
-        ids, scores = np.hstack([ids, tile["vec_id"].to_numpy()[places]]), np.hstack([scores, found])
+        ids = np.hstack([ids, tile["vec_id"].to_numpy()[places]])
+        scores = np.hstack([scores, found])
         by_id = np.argsort(ids, axis=1)
         by_score = np.argsort(-np.take_along_axis(scores, by_id, 1), axis=1, kind="stable")
         best = np.take_along_axis(by_id, by_score[:, : k + 1], 1)

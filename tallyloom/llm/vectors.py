@@ -1,7 +1,7 @@
 """Vectors in columns and in tasks, and lists of hits whose scores are exact at any size.
 
 A *hit* is (loss, excess, vec_id), so that ascending order puts the best first. ``loss`` is the
-negated score. One that reaches the ends of 64 bits stops there, and ``excess`` then holds all of it,
+negated score. One that reaches the ends of 64 bits stops there, and ``excess`` holds all of it,
 in bytes that sort as the numbers do.
 """
 
