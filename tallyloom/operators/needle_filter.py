@@ -119,7 +119,7 @@ class NeedleFilter:
         return _Stems(*(column[kept] for column in stems))
 
     def _finish(self, words: np.ndarray, stems: _Stems, done: int) -> Iterator[tuple]:
-        """Offer the needles that end within the next word after stems of at least ``done`` bytes."""
+        """Offer the needles that end within a word after stems of at least ``done`` bytes."""
         word, room = words[stems.end], stems.limit - stems.end
         for size in range(1, STEP + 1 if len(room) else 0):
             if min(done + size, LONG) in self.lengths:

@@ -130,7 +130,7 @@ class IndexedCorpus(Corpus):
         )
 
     def _candidates(self, probes: DataFrame) -> DataFrame:
-        """List by block the ``doc_ids`` that hold all probes of a search, and count earlier ones."""
+        """List by block the ``doc_ids`` that hold all probes of a search; count earlier ones."""
         postings = never_broadcast(_rows_for(self.postings, probes, "gram"))
         common = F.aggregate("lists", F.col("lists")[0], lambda a, b: F.array_intersect(a, b))
         earlier = Window.partitionBy("search").orderBy("block")
@@ -155,7 +155,7 @@ class IndexedCorpus(Corpus):
 
 
 def _partial_postings(block_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """List the holders of each gram among a few texts at a time, so that only lists are shuffled."""
+    """List the holders of each gram among a few texts at a time, so only lists are shuffled."""
     for batch in batches:
         for first in range(0, len(batch), TEXTS_AT_ONCE):
             rows = batch.slice(first, TEXTS_AT_ONCE).sort_by("doc_id")

@@ -3,7 +3,7 @@
 An archive is a Parquet table of pages (batch_id, chunk_id, page_no, text, words). Joining a batch's
 pages by line feeds, in that order, gives its text; a batch without pages has the empty text.
 
-Beside it, the table ``files`` lists for each batch the files that hold its pages, and the first page
+Beside it, the table ``files`` lists for each batch the files with its pages, and the first page
 in each. So reading one batch opens only those, and reading its first line only one.
 """
 

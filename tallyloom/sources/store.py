@@ -45,7 +45,7 @@ BUCKET_OPTIONS = {
     "parquet.page.size.row.check.min": "8",
 }
 
-# Up to so many keys are looked up page by page, with a scan for each of their buckets. Parquet skips
+# Up to so many keys are looked up page by page, with a scan for each bucket. Parquet skips
 # pages by each of ten listed values, but only by the range of more.
 MAX_PAGED_KEYS = 40
 VALUES_PER_FILTER = 10

@@ -27,7 +27,7 @@ class KeyedInput:
             self._catch_up(table_path(data_dir, name))
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """Return at least the rows with a ``wanted`` key: from their buckets, if the keys are few."""
+        """Return at least the rows with a ``wanted`` key: from their buckets, if those are few."""
         keys = None if self.copy is None else listed_keys(wanted, self.key)
         if keys is None:
             return narrowed(self.rows, wanted, [self.key])
@@ -48,5 +48,6 @@ class KeyedInput:
             self.copy.replace(self.rows, number, Buckets.for_rows(self.rows, self.key))
         elif new := sorted(present - known):
             listed.append(spark.createDataFrame(new, FILES), number)
-            rows = spark.read.schema(self.rows.schema).parquet(*(x.path for x in new), basePath=path)
+            paths = (file.path for file in new)
+            rows = spark.read.schema(self.rows.schema).parquet(*paths, basePath=path)
             self.copy.append(rows, number, Buckets.for_rows(rows, self.key))
