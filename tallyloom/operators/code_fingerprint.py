@@ -4,18 +4,23 @@ It covers the function's instructions and all that they can reach: defaults, cap
 bound arguments, and the globals, helpers and classes that they name. The function's own name,
 comments, docstrings and places in a file do not count. Installed libraries count by name and
 version, and what a function reads from files or services not at all.
+
+One of the caller's own modules, however it is reached, counts by the members that any of the code
+names, and by all of them if the code can look members up by a computed name. Only a module that is
+itself imported by a computed name goes unseen.
 """
 
+import ast
 import copyreg
 import dis
 import inspect
 import sys
 import sysconfig
 from collections.abc import Callable, Iterator
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from hashlib import sha256
-from importlib import import_module
-from importlib.util import find_spec
+from importlib import metadata
+from importlib.util import find_spec, resolve_name
 from types import CellType, CodeType, FunctionType, MappingProxyType, MethodType, ModuleType
 from typing import Any
 
@@ -29,13 +34,30 @@ CLASS_NOTES = frozenset(
     __module__ __orig_bases__ __parameters__ __slotnames__ __weakref__ _abc_impl""".split()
 )
 
+# Likewise on a module.
+MODULE_NOTES = frozenset(
+    """__annotations__ __builtins__ __cached__ __doc__ __file__ __loader__ __path__ __spec__
+    __warningregistry__""".split()
+)
+
+# The means to reach a function's globals, or any module's members, without naming them.
+SCOPE_LOOKUPS = frozenset({"eval", "exec", "globals"})
+MEMBER_LOOKUPS = SCOPE_LOOKUPS | frozenset(
+    {"__dict__", "attrgetter", "getattr", "getmembers", "methodcaller", "vars"}
+)
+
+# Instructions that may stand between an import or a call and its arguments.
+FILLERS = frozenset({"EXTENDED_ARG", "PRECALL", "PUSH_NULL"})
+
 
 def code_fingerprint(function: Callable, *settings: Any) -> str:
     """Hash any callable, along with further ``settings`` that bear on its results.
 
-    Raises ``TypeError`` if it holds a value that cannot be pickled, and so not sent to a task.
+    Raises ``TypeError`` if it holds a value that cannot be pickled, and so not sent to a task. A
+    global of an importable module, such as a lock or a client, is built anew on every worker: for
+    one of those, the whole of that module counts instead.
     """
-    return _Walk().digest((sys.implementation.cache_tag, function, settings)).hex()
+    return _Walk().with_members((sys.implementation.cache_tag, function, settings)).hex()
 
 
 class _Walk:
@@ -45,22 +67,55 @@ class _Walk:
         # Each value is kept with its digest, so that its id is not given to another meanwhile.
         self._seen: dict[int, tuple[Any, bytes]] = {}
         self._depth = 0
+        self._own_modules: dict[str, ModuleType] = {}
+        self._names = {"__getattr__"}
+        self._all_members = False
+
+    def with_members(self, value: Any) -> bytes:
+        """Digest a value, and the members of own modules that it or other such members may take."""
+        own, members = self.digest(value), {}
+        while due := sorted(self._members() - members.keys()):
+            for home, name in due:
+                members[home, name] = self._global(vars(self._own_modules[home]), name)
+        return self.digest((own, members))
 
     def digest(self, value: Any) -> bytes:
         kind = type(value)
-        if value is None or kind in (bool, float, complex, str, bytes):
+        if value is None or kind in (bool, float, complex, str):
             return sha256(ascii(value).encode()).digest()
+        if kind is bytes:
+            return sha256(b"bytes " + value).digest()
         if kind is int:
             return sha256(hex(value).encode()).digest()
         if id(value) not in self._seen:
             # A value that leads back to itself finds how deep it was first met.
             self._depth += 1
             self._seen[id(value)] = value, sha256(b"cycle %d" % self._depth).digest()
-            digest = sha256(b"".join(map(self.digest, self._parts(value)))).digest()
+            try:
+                digest = sha256(b"".join(map(self.digest, self._parts(value)))).digest()
+            finally:
+                self._depth -= 1
+                del self._seen[id(value)]
             self._seen[id(value)] = value, digest
-            self._depth -= 1
         return self._seen[id(value)][1]
 
+    def _members(self) -> set[tuple[str, str]]:
+        return {
+            (home, name)
+            for home, module in self._own_modules.items()
+            for name in vars(module).keys() - MODULE_NOTES
+            if self._all_members or name in self._names
+        }
+
+    def _global(self, scope: dict, name: str) -> bytes:
+        try:
+            return self.digest(scope[name])
+        except TypeError:
+            if (home := _importable_module(scope)) is None:
+                raise
+            self._all_members = True
+            return self.digest((home, ast.dump(ast.parse(inspect.getsource(home)))))
+
     def _parts(self, value: Any) -> tuple:
         """Return what kind of thing a value is, followed by all that tells it from others."""
         kind = type(value)
@@ -71,10 +126,15 @@ class _Walk:
         if kind in (dict, MappingProxyType):
             return "dict", *value.items()
         match value:
+            case FunctionType(__code__=code) if code.co_qualname.startswith("singledispatch."):
+                captured = inspect.getclosurevars(value).nonlocals
+                return "single dispatch", code, captured.get("dispatch"), captured.get("registry")
             case FunctionType():
-                return "function", *_function_parts(value)
+                return "function", *self._function_parts(value)
             case CodeType():
                 return "code", *_code_parts(value)
+            case MethodType() if _is_library_function(value):
+                return "method", value.__func__
             case MethodType():
                 return "method", value.__func__, value.__self__
             case partial():
@@ -89,38 +149,35 @@ class _Walk:
                 return "class", _release(value.__module__), value.__qualname__
             case type():
                 own = sorted(item for item in vars(value).items() if item[0] not in CLASS_NOTES)
-                return "class", value.__name__, value.__bases__, own
-            case ModuleType():
+                return "class", value.__name__, kind, value.__bases__, own
+            case ModuleType() if _is_installed(value.__name__):
                 return "module", _release(value.__name__)
+            case ModuleType():
+                self._own_modules[value.__name__] = value
+                return "module", value.__name__
             case Broadcast():
                 return "broadcast", value.value
             case Accumulator():
                 return ("accumulator",)
         return "object", *_pickled_parts(value)
 
-
-def _function_parts(function: FunctionType) -> tuple:
-    steps, scope = list(_instructions(function.__code__)), function.__globals__
-    attributes = {step.argval for step in steps if step.opcode in dis.hasname}
-
-    def used(value: Any, within: tuple = ()) -> Any:
-        """Stand for one of the caller's own modules by the members that the code may take."""
-        if not isinstance(value, ModuleType) or value in within or _is_installed(value.__name__):
-            return value
-        names = sorted(attributes & vars(value).keys())
-        return value, {name: used(vars(value)[name], (*within, value)) for name in names}
-
-    def named_by(*operations: str) -> list[str]:
-        return sorted({step.argval for step in steps if step.opname in operations})
-
-    captured = [list(map(used, _contents(cell))) for cell in function.__closure__ or ()]
-    defaults = function.__defaults__, function.__kwdefaults__
-    own = function.__code__, defaults, captured, vars(function)
-    if _is_installed(module := scope.get("__name__", "")):
-        return *own, _release(module)
-    named = {x: used(scope[x]) for x in named_by("LOAD_GLOBAL", "LOAD_NAME") if x in scope}
-    imported = [used(_imported(x, scope.get("__package__"))) for x in named_by("IMPORT_NAME")]
-    return *own, named, imported
+    def _function_parts(self, function: FunctionType) -> tuple:
+        captured = [_contents(cell) for cell in function.__closure__ or ()]
+        defaults, scope = (function.__defaults__, function.__kwdefaults__), function.__globals__
+        # A dispatching function, and whatever wraps it, carries a cache of the types met so far.
+        attributes = {name: own for name, own in vars(function).items() if name != "_clear_cache"}
+        own = function.__code__, defaults, captured, attributes
+        if _is_installed(module := scope.get("__name__", "")):
+            return *own, _release(module)
+
+        steps = [step for step in _instructions(function.__code__) if step.opname not in FILLERS]
+        names = {step.argval for step in steps if step.opcode in dis.hasname}
+        self._names |= names
+        self._all_members |= bool(names & MEMBER_LOOKUPS)
+        loaded = {step.argval for step in steps if step.opname in ("LOAD_GLOBAL", "LOAD_NAME")}
+        named = {name: self._global(scope, name) for name in sorted(loaded & scope.keys())}
+        imported = [_imported(*wanted, scope.get("__package__")) for wanted in _imports(steps)]
+        return *own, named, imported, _importable_module(scope) if loaded & SCOPE_LOOKUPS else None
 
 
 def _code_parts(code: CodeType) -> tuple:
@@ -137,7 +194,10 @@ def _detail(step: dis.Instruction) -> int | None:
 
 def _pickled_parts(value: Any) -> tuple:
     reducer = copyreg.dispatch_table.get(type(value))
-    recipe = reducer(value) if reducer else value.__reduce_ex__(4)
+    try:
+        recipe = reducer(value) if reducer else value.__reduce_ex__(4)
+    except Exception as error:
+        raise TypeError(f"cannot describe a value of type {type(value).__name__}") from error
     if isinstance(recipe, str):
         module = getattr(value, "__module__", None) or type(value).__module__
         return _release(module), recipe, getattr(value, "__wrapped__", None)
@@ -156,15 +216,38 @@ def _contents(cell: CellType) -> list:
         return []
 
 
-def _imported(name: str, package: str | None) -> Any:
-    """Return the caller's own module that an import within a function names, or else the name."""
-    for full_name in (f"{package}.{name}".rstrip("."), name) if package else (name,):
-        if not _is_installed(full_name):
-            try:
-                return import_module(full_name)
-            except ImportError:
-                continue
-    return name
+def _imports(steps: list[dis.Instruction]) -> Iterator[tuple[str, tuple[str, ...]]]:
+    """Give the modules that code imports, relative ones with their dots, and what it takes."""
+    for first, second, step in zip(steps, steps[1:], steps[2:]):
+        if step.opname == "IMPORT_NAME":
+            yield "." * first.argval + step.argval, second.argval or ()
+        elif first.argval in ("__import__", "import_module") and second.opname == "LOAD_CONST":
+            yield str(second.argval), ()
+
+
+def _imported(name: str, members: tuple[str, ...], package: str | None) -> Any:
+    """Load an own module as an import within a function would. A library is left unloaded."""
+    try:
+        name = resolve_name(name, package)
+        if _is_installed(name):
+            return _release(name)
+        return __import__(name, fromlist=members), sys.modules[name]
+    except ImportError:
+        return name
+
+
+def _importable_module(scope: dict) -> ModuleType | None:
+    """Return the module that has these globals, if a worker gets them by importing it."""
+    home = sys.modules.get(scope.get("__name__"))
+    from_file = getattr(home, "__dict__", None) is scope and "__file__" in scope
+    return home if from_file and home.__name__ != "__main__" else None
+
+
+def _is_library_function(method: MethodType) -> bool:
+    """Tell a method that a library offers as a function, like ``random.choice``, from others."""
+    home = type(method.__self__).__module__
+    offered = getattr(sys.modules.get(home), getattr(method, "__name__", ""), None)
+    return offered is method and _is_installed(home)
 
 
 def _is_public(kind: type) -> bool:
@@ -183,6 +266,17 @@ def _is_installed(module: str) -> bool:
     return package != "__main__" and any(place.startswith(LIBRARY_FOLDERS) for place in places)
 
 
-def _release(module: str) -> tuple[str, str]:
-    package = sys.modules.get(module.partition(".")[0])
-    return module, str(getattr(package, "__version__", ""))
+def _release(module: str) -> tuple[str, ...]:
+    """Name a module with the versions of what installed it, whether or not it is loaded."""
+    package = module.partition(".")[0]
+    if package in sys.stdlib_module_names or not _is_installed(package):
+        return (module,)
+    return module, *_versions(package)
+
+
+@cache
+def _versions(package: str) -> list[str]:
+    try:
+        return [metadata.version(package)]
+    except metadata.PackageNotFoundError:
+        return sorted(map(metadata.version, metadata.packages_distributions().get(package, ())))

@@ -7,6 +7,7 @@ from textwrap import dedent
 
 import pytest
 
+from tallyloom.operators import code_fingerprint as fingerprints
 from tallyloom.operators.code_fingerprint import code_fingerprint
 
 PRELUDE = "import dataclasses, enum, functools, operator, re, numpy\n"
@@ -35,6 +36,22 @@ EDITS = {
     "decorated": ("@functools.cache\ndef f(x): return x + {}", "1", "2"),
     "class": ("class C:\n  def __call__(self, x): return x + {}\nf = C()", "1", "2"),
     "enumeration": ("E = enum.Enum('E', dict(A={}))\nf = lambda x: E.A.value", "1", "2"),
+    "metaclass": ("class M(type):\n  def __call__(c, x): return {}\nf = M('C', (), {{}})", "1", "2"),
+    "library's generator": (
+        "from random import choice\nchoice('ab')\nf = lambda x: choice({})",
+        "'a'",
+        "'b'",
+    ),
+    "dispatch by type": (
+        "f = functools.singledispatch(repr)\nf.register(int, lambda x: {})\nf(True)",
+        "1",
+        "2",
+    ),
+    "wrapped dispatch": (
+        "g = functools.singledispatch(repr)\ng(1)\nf = functools.wraps(g)(lambda x: g(x) * {})",
+        "1",
+        "2",
+    ),
     "instance": (
         "@dataclasses.dataclass\nclass C:\n  n: int\n  def m(self, x): return self.n\nf = C({}).m",
         "1",
@@ -42,6 +59,46 @@ EDITS = {
     ),
 }
 
+# Ways in which ``f``, in the module own.jobs.job, can come to call ``used`` of own.helpers.
+HELPERS = "from own import helpers\n"
+BY_NAME = {
+    "parent package": "def f(x):\n  from ..helpers import used\n  return used(x)",
+    "unloaded submodule": "def f(x):\n  from own import helpers\n  return helpers.used(x)",
+    "dotted import": "def f(x):\n  import own.helpers\n  return own.helpers.used(x)",
+    "import call": "import importlib as i\nf = lambda x: i.import_module('own.helpers').used(x)",
+    "default": HELPERS + "f = lambda x, m=helpers: m.used(x)",
+    "bound": HELPERS + "from functools import partial\nf = partial(lambda m, x: m.used(x), helpers)",
+    "passed on": HELPERS + "g = lambda m, x: m.used(x)\nf = lambda x: g(helpers, x)",
+    "in a list": HELPERS + "ALL = [helpers]\nf = lambda x: ALL[0].used(x)",
+    "attribute": HELPERS + "class C:\n  m = helpers\n  def f(c, x): return c.m.used(x)\nf = C().f",
+}
+BY_COMPUTED_NAME = {
+    "getattr": HELPERS + "f = lambda x: getattr(helpers, x)(x)",
+    "vars": HELPERS + "f = lambda x: vars(helpers)[x](x)",
+    "globals": "from own.helpers import used\nf = lambda x: globals()[x](x)",
+}
+
+
+@pytest.fixture
+def in_package(tmp_path_factory, monkeypatch):
+    """A function that writes the package ``own`` afresh, and fingerprints its job."""
+
+    def fingerprint(source, used=1, unused=1):
+        folder = tmp_path_factory.mktemp("package")
+        (folder / "own/jobs").mkdir(parents=True)
+        helpers = f"used = lambda x: {used}\nunused = {unused}"
+        modules = {"__init__": "", "helpers": helpers, "jobs/__init__": "", "jobs/job": source}
+        for name, text in modules.items():
+            (folder / f"own/{name}.py").write_text(text)
+        monkeypatch.syspath_prepend(folder)
+        try:
+            return code_fingerprint(importlib.import_module("own.jobs.job").f)
+        finally:
+            for name in [name for name in sys.modules if name.partition(".")[0] == "own"]:
+                del sys.modules[name]
+
+    return fingerprint
+
 
 def fingerprint_of(source):
     scope = {"__name__": "__main__"}
@@ -103,6 +160,37 @@ def test_of_an_own_module_only_what_is_used_counts(tmp_path, monkeypatch, source
     assert with_helpers(1, 1) == with_helpers(1, 2) != with_helpers(2, 1)
 
 
+@pytest.mark.parametrize("way", BY_NAME)
+def test_a_named_member_counts_however_its_module_is_reached(in_package, way):
+    source = BY_NAME[way]
+    assert in_package(source) == in_package(source, unused=2) != in_package(source, used=2)
+
+
+@pytest.mark.parametrize("way", BY_COMPUTED_NAME)
+def test_every_member_counts_if_names_are_computed(in_package, way):
+    source = BY_COMPUTED_NAME[way]
+    assert in_package(source) == in_package(source) != in_package(source, used=2)
+
+
+def test_an_unpicklable_global_counts_by_the_module_that_builds_it(in_package):
+    source = dedent("""
+        import threading, types
+        from own import helpers
+        CLIENT = types.SimpleNamespace(lock=threading.Lock(), limit=helpers.used(0) + {})
+        f = lambda x: CLIENT.limit
+    """)
+    first = in_package(source.format(1))
+    assert first == in_package(source.format(1) + "# A comment.")
+    assert first not in (in_package(source.format(2)), in_package(source.format(1), used=2))
+
+
+@pytest.mark.parametrize("source", ["f = lambda x: numpy.sqrt(x)", "def f(x):\n  import pandas"])
+def test_a_new_release_of_a_library_shows(monkeypatch, source):
+    before = fingerprint_of(source)
+    monkeypatch.setattr(fingerprints, "_versions", lambda package: ["0.0"])
+    assert fingerprint_of(source) != before
+
+
 def test_a_value_that_cannot_be_described_is_refused():
     lock = threading.Lock()
     with pytest.raises(TypeError):
