@@ -4,6 +4,9 @@ A string's hash grows eight bytes at a time. The filter holds each needle's hash
 *stems*, the hashes on the way there, so nearly every position in a text is given up after one step.
 A further entry records the needle's depth. The filter can offer too much, but never too little.
 
+Most positions are not even hashed. A needle's *head*, its first four bytes or fewer, picks one byte
+of the filter, and sets the bit there that tells how many bytes the needle's first step takes.
+
 Beyond its first ``LONG`` bytes, a needle grows in *leaps* of eight bytes times a power of two, the
 longest first, and each stem announces the leap that follows it. Overlapping leaps share the hashes
 of their halves. So a long run of one character costs a few steps per position, whatever the needle.
@@ -11,6 +14,7 @@ of their halves. So a long run of one character costs a few steps per position,
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STEP = 8
-POSITIONS_AT_ONCE = 1 << 14
+HEAD = 4
+POSITIONS_AT_ONCE = 1 << 16
 
 # Needles of at least so many bytes are not told apart by length.
 LONG = 64
@@ -64,10 +69,7 @@ class NeedleFilter:
 
         def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hashes, stems = _hash_whole(batch["needle"])
-                tagged = _with_depth(hashes, batch["depth"].to_numpy().view(np.uint64))
-                entries = np.concatenate([~hashes, tagged, *stems])
-                columns = entries >> (64 - bits), _mask(entries)
+                columns = filter_words(batch["needle"], batch["depth"].to_numpy(), bits)
                 yield pa.record_batch([x.view(np.int64) for x in columns], ["word_no", "word"])
 
         entered = needles.mapInArrow(enter, "word_no long, word long")
@@ -99,10 +101,14 @@ class NeedleFilter:
         return found
 
     def _grow(self, data: bytes, ends: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
-        row, words = np.searchsorted(ends, at, "right"), _words(data)
-        stems = _Stems(row, np.zeros(len(at), np.uint64), at, at, ends[row])
-        for done in range(0, LONG, STEP):
-            yield from self._finish(words, stems, done)
+        words = _words(data)
+        for size, stems in enumerate(self._openings(words, ends, at), 1):
+            yield self._finish(words, stems, 0, [size])
+        stems = self._keep(stems.grown(words[stems.end], STEP))
+        for done in range(STEP, LONG, STEP):
+            if not len(stems.row):
+                return
+            yield self._finish(words, stems, done)
             stems = self._keep(stems.grown(words[stems.end], STEP))
         for level in _levels(self.longest):
             announced = stems._replace(hashes=_with_leap(stems.hashes, level))
@@ -110,32 +116,60 @@ class NeedleFilter:
             if len(leaping.row):
                 longer = leaping.grown(_leap_hashes(words, leaping.end, level), STEP << level)
                 stems = _Stems(*map(np.append, stems, self._keep(longer)))
-        yield from self._finish(words, stems, LONG)
-        yield tuple(column[:0] for column in stems[:4])
+        yield self._finish(words, stems, LONG)
+
+    def _openings(self, words: np.ndarray, ends: np.ndarray, at: np.ndarray) -> Iterator[_Stems]:
+        """For each size of a first step, give the positions whose head announces such a step."""
+        table, first = self.words.value.view(np.uint8), words[at[0] : at[-1] + 1].copy()
+        for size in range(1, STEP + 1):
+            if size <= HEAD:
+                announced = table.take(_head_byte(first, np.uint64(size), self._bits))
+            start = at[np.flatnonzero((announced & 1 << size - 1) != 0)]
+            row = np.searchsorted(ends, start, "right")
+            yield _Stems(row, np.zeros(len(row), np.uint64), start, start, ends[row])
 
     def _keep(self, stems: _Stems, room: int = 0) -> _Stems:
         """Keep the stems that the filter may hold, and whose texts go on for more than ``room``."""
         kept = np.flatnonzero(self._may_hold(stems.hashes) & (stems.limit - stems.end > room))
         return _Stems(*(column[kept] for column in stems))
 
-    def _finish(self, words: np.ndarray, stems: _Stems, done: int) -> Iterator[tuple]:
-        """Offer the needles that end within a word after stems of at least ``done`` bytes."""
-        word, room = words[stems.end], stems.limit - stems.end
-        for size in range(1, STEP + 1 if len(room) else 0):
-            if min(done + size, LONG) in self.lengths:
-                whole = _extend(stems.hashes, word, np.uint64(size))
-                own = np.flatnonzero(self._may_hold(~whole) & (room >= size))
-                start = stems.start[own]
-                yield stems.row[own], whole[own], start, stems.end[own] + size - start
+    def _finish(
+        self, words: np.ndarray, stems: _Stems, done: int, sizes: Sequence[int] = range(1, STEP + 1)
+    ) -> tuple[np.ndarray, ...]:
+        """Offer the needles that end ``sizes`` bytes after stems of at least ``done`` bytes."""
+        sizes = np.array([x for x in sizes if min(done + x, LONG) in self.lengths], np.int64)
+        whole = _extend(stems.hashes, words[stems.end], sizes.view(np.uint64)[:, None])
+        fits = sizes[:, None] <= stems.limit - stems.end
+        held = np.flatnonzero(self._may_hold(~whole.ravel()) & fits.ravel())
+        size, own = np.divmod(held, len(stems.row))
+        start = stems.start[own]
+        return stems.row[own], whole.take(held), start, stems.end[own] + sizes[size] - start
 
     def _may_hold(self, entries: np.ndarray) -> np.ndarray:
-        words = self.words.value
-        word = words.take((entries >> (65 - len(words).bit_length())).view(np.int64))
+        word = self.words.value.take((entries >> (64 - self._bits)).view(np.int64))
         held = word != 0
-        mask = _mask(entries[held])
-        held[held] = (word[held] & mask) == mask
+        own = np.flatnonzero(held)
+        mask = _mask(entries[own])
+        held[own] = (word[own] & mask) == mask
         return held
 
+    @property
+    def _bits(self) -> int:
+        return len(self.words.value).bit_length() - 1
+
+
+def filter_words(needles: pa.Array, depths: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the numbers of the words that needles set in a filter of ``2 ** bits``, and how."""
+    hashes, stems = _hash_whole(needles)
+    entries = np.concatenate([~hashes, _with_depth(hashes, depths.view(np.uint64)), *stems])
+
+    data, ends = lay_out(needles)
+    sizes = np.diff(ends, prepend=0)
+    first, step = _words(data)[(ends - sizes)[sizes > 0]], sizes[sizes > 0].clip(max=STEP)
+    head_bit = 8 * _head_byte(first, step.clip(max=HEAD).view(np.uint64), bits) + step - 1
+    word_no, bit = np.divmod(head_bit.view(np.uint64), 64)
+    return np.append(entries >> (64 - bits), word_no), np.append(_mask(entries), 1 << bit)
+
 
 def lay_out(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """String texts together, with padding; return the bytes and where each text ends."""
@@ -193,6 +227,11 @@ def _words(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) - STEP + 1, "<u8", data, strides=(1,))
 
 
+def _head_byte(words: np.ndarray, size: np.ndarray, bits: int) -> np.ndarray:
+    """Pick a byte of a filter of ``2 ** bits`` words by the first ``size`` bytes of each word."""
+    return ((words & (1 << 8 * size) - 1) * MULTIPLIER >> (61 - bits)).view(np.int64)
+
+
 def _extend(hashes: np.ndarray, words: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Hash the first ``size`` bytes of each word into the hash so far."""
     mixed = hashes ^ (words << (64 - 8 * size))
@@ -210,4 +249,4 @@ def _with_leap(hashes: np.ndarray, level: int) -> np.ndarray:
 
 
 def _mask(entries: np.ndarray) -> np.ndarray:
-    return np.bitwise_or.reduce([1 << (entries >> offset & 63) for offset in FIELD_OFFSETS])
+    return reduce(np.bitwise_or, (1 << (entries >> offset & 63) for offset in FIELD_OFFSETS))

@@ -4,11 +4,13 @@ import random
 import time
 from itertools import islice
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import JOBS
-from tallyloom.operators import substrings
+from tallyloom.operators import needle_filter, substrings
+from tallyloom.operators.needle_filter import NeedleFilter, lay_out
 from tallyloom.operators.search import Corpus, first_places
 from tallyloom.operators.substrings import ALL_MATCHES, SCAN_ROWS, find_matches
 from tests.brute_force import EXPECTED
@@ -119,6 +121,24 @@ def test_a_run_of_one_character_is_scanned_in_nearly_linear_time(spark):
     assert time.monotonic() - started < 60
 
 
+def test_only_positions_that_begin_like_a_needle_are_hashed(spark, monkeypatch):
+    needles = ["#", "zq", "jxz", "quartz", "a needle of several steps"]
+    wanted = spark.createDataFrame([(n, 1) for n in needles], "needle string, depth long")
+    bloom = NeedleFilter.build(wanted, 12, list(map(len, needles)), [1], len(needles[-1]))
+    data, ends = lay_out(pa.array(["other words, " * 5000 + needle for needle in needles]))
+    hashed, extend = [], needle_filter._extend
+
+    def counting_extend(hashes, *arguments):
+        hashed.append(len(hashes))
+        return extend(hashes, *arguments)
+
+    monkeypatch.setattr(needle_filter, "_extend", counting_extend)
+    rows, _, starts, sizes = bloom.offers(data, ends)
+    found = [(row, data[at : at + size].decode()) for row, at, size in zip(rows, starts, sizes)]
+    assert sorted(found) == list(enumerate(needles))
+    assert sum(hashed) < len(data) / 1000
+
+
 def test_a_shared_opening_does_not_multiply_rows(spark, offered):
     rows = spark.range(1000).withColumn("text", F.format_string("o" * 64 + " %d.", "id"))
     needles = rows.select(F.col("text").alias("needle"), F.lit(ALL_MATCHES).alias("depth"))
