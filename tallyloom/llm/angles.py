@@ -16,8 +16,12 @@ REFERENCES = 16
 SAMPLE_ROWS = 2048
 CLUSTERING_STEPS = 5
 
-# Far more than rounding costs an angle, in single precision, and a cosine times two norms.
-ANGLE_SLACK = 1e-4
+# Angles are stored in 16 bits, as whole parts of a half turn.
+HALF_TURN = 2**15 - 1
+RADIANS = np.float32(np.pi / HALF_TURN)
+
+# Twice what rounding costs two stored angles, and far more than it costs a cosine times two norms.
+ANGLE_SLACK = 2 * RADIANS
 COSINE_SLACK = 1e-6
 
 
@@ -51,10 +55,11 @@ def with_angles(vectors: DataFrame, directions: np.ndarray) -> DataFrame:
         width = min(units.shape[1], directions.shape[1])
         angles = np.arccos((units[:, :width] @ directions[:, :width].T).clip(-1, 1))
         offsets = np.arange(len(angles) + 1, dtype=np.int32) * len(directions)
-        lists = pa.ListArray.from_arrays(offsets, angles.astype(np.float32).ravel())
+        parts = np.rint(angles / np.pi * HALF_TURN).astype(np.int16)
+        lists = pa.ListArray.from_arrays(offsets, parts.ravel())
         return pa.StructArray.from_arrays([norms, lists], ["norm", "angles"])
 
-    polar = F.arrow_udf(measure, "struct<norm:double, angles:array<float>>")("embedding")
+    polar = F.arrow_udf(measure, "struct<norm:double, angles:array<smallint>>")("embedding")
     return vectors.withColumn("polar", polar).select(*vectors.columns, "polar.*")
 
 
@@ -66,13 +71,17 @@ def score_bounds(
     ``other_angles`` has a row for each reference. Beyond the range of doubles, a bound is infinite
     or NaN.
     """
-    own = angles[:, None]
-    least = np.abs(other_angles - own).max(axis=0)
-    most = np.pi - np.abs(other_angles - (np.pi - own)).max(axis=0)
+
+    def widest_gap(own: np.ndarray) -> np.ndarray:
+        gaps = other_angles - own[:, None]
+        return np.abs(gaps, out=gaps).max(axis=0) * RADIANS
+
+    least, most = widest_gap(angles), np.pi - widest_gap(HALF_TURN - angles)
     lowest = np.cos(np.minimum(most + ANGLE_SLACK, np.pi)) - COSINE_SLACK
     highest = np.cos(np.maximum(least - ANGLE_SLACK, 0)) + COSINE_SLACK
     with np.errstate(over="ignore", invalid="ignore"):
-        return np.floor(norm * other_norms * lowest), np.ceil(norm * other_norms * highest)
+        lengths = norm * other_norms
+        return np.floor(lengths * lowest), np.ceil(lengths * highest)
 
 
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,11 +5,13 @@ scores, whose lower end rises once it is full. A row is scored only if the bound
 angles overlap one of the anchor's windows, so the result is exact.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from math import ceil, floor, inf
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from tallyloom.llm.angles import (
 )
 from tallyloom.llm.query_blocks import BLOCK_BYTES, TILE_ROWS, search_in_blocks
 from tallyloom.llm.vectors import (
-    as_integers,
+    exact_factors,
     exact_score,
     hit_lists,
     hit_type,
@@ -166,6 +168,19 @@ class _Window:
                 self.low = int(self.scores[-1])
 
 
+def _offer_all(windows: list[_Window], scores: np.ndarray, ids: np.ndarray) -> None:
+    """Offer scored rows to an anchor's windows, after dropping the many that lie below all."""
+    if scores.dtype != object:
+        scores = scores.astype(np.int64)
+    near = np.flatnonzero(scores >= min(window.low for window in windows))
+    for window in windows if len(near) else ():
+        window.offer(scores[near], ids[near])
+
+
+def _transposed(lists: pa.Array) -> np.ndarray:
+    return np.ascontiguousarray(matrix(lists).T)
+
+
 def _fill_windows(
     windows_of: Callable[[dict], list[_Window]],
     same_label: bool,
@@ -177,22 +192,26 @@ def _fill_windows(
     described = anchors.drop_columns(["embedding", "angles"]).to_pylist()
     windows = [windows_of(anchor) for anchor in described]
     vectors, angles = matrix(anchors["embedding"]), matrix(anchors["angles"])
-    known_labels = anchors["label"].unique()
-    labels = pc.index_in(anchors["label"], known_labels).to_numpy()
+    known_labels, by_label = anchors["label"].unique(), defaultdict(list)
+    for at, label in enumerate(pc.index_in(anchors["label"], known_labels).to_pylist()):
+        if windows[at]:
+            by_label[label].append(at)
 
     for tile in tiles:
-        ids, norms = tile["vec_id"].to_numpy(), tile["norm"].to_numpy()
         tile_labels = pc.index_in(tile["label"], known_labels).fill_null(-1).to_numpy()
-        tile_angles = matrix(tile["angles"]).T.copy()
-        own, others = as_integers(vectors, matrix(tile["embedding"]))
-        for at, anchor in enumerate(described):
-            bounds = score_bounds(anchor["norm"], angles[at], norms, tile_angles)
-            hopeless = np.all([window.rules_out(*bounds) for window in windows[at]], axis=0)
-            eligible = ((tile_labels == labels[at]) == same_label) & (ids != anchor["vec_id"])
-            chosen = np.flatnonzero(eligible & ~hopeless)
-            scores = others[chosen] @ own[at]
-            for window in windows[at]:
-                window.offer(scores, ids[chosen])
+        columns = tile["vec_id"].to_numpy(), tile["norm"].to_numpy(), _transposed(tile["angles"])
+        own, others = exact_factors(vectors, matrix(tile["embedding"]))
+        for label, members in by_label.items():
+            eligible = np.flatnonzero((tile_labels == label) == same_label)
+            if not len(eligible):
+                continue
+            ids, norms, tile_angles = (column.take(eligible, axis=-1) for column in columns)
+            for at in members:
+                bounds = score_bounds(described[at]["norm"], angles[at], norms, tile_angles)
+                hopeless = reduce(and_, (window.rules_out(*bounds) for window in windows[at]))
+                chosen = np.flatnonzero(~hopeless & (ids != described[at]["vec_id"]))
+                scores = others.take(eligible[chosen], axis=0) @ own[at]
+                _offer_all(windows[at], scores, ids[chosen])
 
     filled = [window for own in windows for window in own if len(window.ids)]
     none = np.empty(0, np.int64)

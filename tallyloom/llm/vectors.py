@@ -77,6 +77,18 @@ def product_bound(left: np.ndarray, right: np.ndarray) -> int:
     return next(largest) * next(largest) * min(left.shape[1], right.shape[1])
 
 
+def exact_factors(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+    """Give two matrices of whole numbers one width, and the fastest type that multiplies exactly.
+
+    That is a floating-point one for as long as its mantissa holds every partial sum.
+    """
+    width, bound = min(left.shape[1], right.shape[1]), product_bound(left, right)
+    for number in (np.float32, np.float64):
+        if bound <= 2 << np.finfo(number).nmant:
+            return [side[:, :width].astype(number) for side in (left, right)]
+    return as_integers(left, right)
+
+
 def as_integers(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
     """Give two matrices of whole numbers one width, and a type in which no product overflows."""
     width = min(left.shape[1], right.shape[1])

@@ -1,4 +1,4 @@
-from math import floor, inf, nan
+from math import cos, floor, inf, isqrt, nan, sin
 from random import Random
 
 import numpy as np
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.angles import score_bounds
 from tallyloom.llm.hard_negatives import MiningRule, angle_index, mine_hard_negatives
-from tallyloom.llm.vectors import matrix
+from tallyloom.llm.vectors import exact_factors, matrix
 from tests.llm.brute_force import hard_negatives, within_64_bits
 from tests.llm.corpora import assert_rows, table
 
@@ -70,6 +70,25 @@ def test_scores_beyond_64_bits_rank_exactly(spark):
     assert_rows(result, within_64_bits(hard_negatives(whole(rows), lambda i: True)))
 
 
+@pytest.mark.parametrize("bits", [24, 53, 62, 64])
+def test_no_digit_is_lost_on_either_side_of_what_a_number_type_holds(bits):
+    for largest in range(isqrt(2**bits // 3) - 2, isqrt(2**bits // 3) + 3):
+        left, right = exact_factors(*[np.full((1, 3), float(largest))] * 2)
+        assert int((left @ right[0])[0]) == 3 * largest**2
+
+
+def test_bounds_hold_for_long_vectors_at_tiny_angles(spark):
+    random = np.random.default_rng(1)
+    turns = np.pi * random.integers(0, 4, 300) / 2 + random.normal(size=300) * 1e-4
+    rows = [(i, 0, [1e4 * cos(turn), 1e4 * sin(turn)]) for i, turn in enumerate(turns)]
+    index = angle_index(table(spark, rows, SCHEMA)).toArrow()
+    vectors, angles = matrix(index["embedding"]), matrix(index["angles"])
+    norms = index["norm"].to_numpy()
+    for at, scores in enumerate(vectors @ vectors.T):
+        lower, upper = score_bounds(norms[at], angles[at], norms, angles.T)
+        assert ((lower <= scores) & (scores <= upper)).all()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0, [1.0])], [(0, 0, [1.0]), (1, 0, [1.0])]])
 def test_tables_without_a_triplet(spark, rows):
     index = angle_index(table(spark, rows, SCHEMA))
