@@ -134,6 +134,18 @@ def test_a_retried_task_carries_on_after_its_own_records(tmp_path):
     assert sorted((tmp_path / "made").read_text().splitlines()) == EVERY_CALL
 
 
+def test_a_reply_with_null_usage_is_kept_and_not_asked_for_again(spark, tmp_path):
+    note = noting(tmp_path / "asked")
+
+    async def client(request):
+        note(request["messages"][0]["content"])
+        return {"content": [None, {"type": "text", "text": "yes"}], "usage": None}
+
+    result = complete_prompts(prompts(spark, 1), Service(client, "m", 1), tmp_path / "store")
+    assert rows_of(result.select("reply")) == [("yes",)]
+    assert (tmp_path / "asked").read_text() == "0\n"
+
+
 def test_a_record_counts_only_if_it_is_whole(spark, tmp_path):
     folder = f"{tmp_path}/t/journal/000000"
     own = TaskJournal(folder, 0)
