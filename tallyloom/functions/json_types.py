@@ -1,17 +1,19 @@
 """Python's type hints as the shapes of a function's JSON arguments and of its result.
 
-Understood are ``str``, ``int``, ``float``, ``bool``, ``Literal`` and enumerations; lists and
-``dict[str, ...]``; records, which are dataclasses, ``TypedDict`` and ``NamedTuple``, even ones that
-hold themselves; unions, with ``None`` or without; and ``Any`` or a bare ``dict`` or ``list`` for
-free-form values. ``Annotated[..., "text"]`` describes a value to the model.
+Understood are ``str``, ``int``, ``float``, ``bool``, ``Literal`` and enumerations; lists, sets,
+tuples and ``dict[str, ...]``; records, which are dataclasses, ``TypedDict`` and ``NamedTuple``;
+``NewType`` and aliases; unions, with ``None`` or without; and ``Any`` or a bare container for
+free-form values. Records and aliases may hold themselves. ``Annotated[..., "text"]`` describes a
+value to the model.
 """
 
 import dataclasses
 import inspect
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence, Set
 from contextlib import suppress
 from enum import Enum
+from functools import partial
 from numbers import Integral, Real
 from types import NoneType, UnionType
 from typing import (
@@ -19,6 +21,7 @@ from typing import (
     Any,
     Literal,
     NamedTuple,
+    NewType,
     NotRequired,
     Required,
     Union,
@@ -43,10 +46,11 @@ from tallyloom.functions.strict_json import (
     list_of,
     map_of,
     object_of,
+    tuple_of,
 )
 
 SCALARS = {str: STRING, int: INTEGER, float: NUMBER, bool: BOOLEAN}
-LISTS = (list, Sequence)
+ARRAYS = {list: list, Sequence: list, tuple: tuple, set: set, Set: set, frozenset: frozenset}
 MAPS = (dict, Mapping)
 UNIONS = (Union, UnionType)
 
@@ -67,6 +71,15 @@ def arguments_of(function: Callable, hidden: Collection[str] = ()) -> Kind:
     return dataclasses.replace(kind, json_schema={**kind.json_schema, "$defs": reader.definitions})
 
 
+def declaration_of(function: Callable) -> Callable:
+    """Return the function whose hints stand for those of a partial or of a callable object."""
+    if isinstance(function, partial):
+        return declaration_of(function.func)
+    function = inspect.unwrap(function)
+    declared = inspect.isroutine(function) or isinstance(function, type)
+    return function if declared else function.__call__
+
+
 def shape_of(hint: Any, within: tuple[type, ...] = ()) -> Shape:
     """Return how values of a type are kept. What has no fixed shape is kept as JSON text."""
     spark_type, write = _shape_of_present(hint, within)
@@ -74,20 +87,25 @@ def shape_of(hint: Any, within: tuple[type, ...] = ()) -> Shape:
 
 
 class _Reader:
-    """Turns hints into kinds. A record that holds itself is described once, in ``definitions``."""
+    """Turns hints into kinds. A type that holds itself is described once, in ``definitions``."""
 
     def __init__(self) -> None:
-        self.records: dict[type, Kind | None] = {}
+        self.named: dict[Any, Kind | None] = {}
+        self.references: dict[Any, str] = {}
         self.definitions: dict[str, Any] = {}
 
     def signature(self, owner: Callable, hidden: Collection[str] = ()) -> dict[str, Argument]:
-        """Return the members of a record, or the parameters of a function."""
-        hints = _hints(owner, include_extras=True)
+        """Return the members of a record, or the parameters of a function that are not bound."""
+        hints = _hints(declaration_of(owner), include_extras=True)
         if is_typeddict(owner):
-            required = {name: name in owner.__required_keys__ for name in hints}
+            required = {x: _is_required(hints[x], x in owner.__required_keys__) for x in hints}
         else:
-            parameters = inspect.signature(owner).parameters.values()
-            required = {x.name: x.default is x.empty for x in parameters if x.name not in hidden}
+            hidden = {*hidden, *(owner.keywords if isinstance(owner, partial) else ())}
+            required = {
+                x.name: x.default is x.empty
+                for x in inspect.signature(owner).parameters.values()
+                if x.name not in hidden and x.kind not in (x.VAR_POSITIONAL, x.VAR_KEYWORD)
+            }
         if untyped := [name for name in required if name not in hints]:
             raise TypeError(f"annotate {untyped[0]} with its type")
         return {name: Argument(self.kind(hints[name]), needed) for name, needed in required.items()}
@@ -102,8 +120,13 @@ class _Reader:
             return FREE_FORM
         if origin in SCALARS:
             return SCALARS[origin]
-        if origin in LISTS:
-            return list_of(self.kind(parts[0] if parts else Any))
+        if (meant := _aliased(hint)) is not None:
+            return self._named(hint, lambda: self.kind(meant))
+        if _is_fixed_tuple(hint):
+            return tuple_of(list(map(self.kind, parts)))
+        if origin in ARRAYS:
+            array, build = list_of(self.kind(parts[0] if parts else Any)), ARRAYS[origin]
+            return dataclasses.replace(array, read=lambda value: build(array.read(value)))
         if origin in MAPS and parts[:1] in ((), (str,)):
             return map_of(self.kind(parts[1] if parts else Any))
         if origin in UNIONS:
@@ -113,20 +136,21 @@ class _Reader:
         if isinstance(origin, type) and issubclass(origin, Enum):
             return _one_of([(member.value, member) for member in origin])
         if _is_record(origin):
-            return self._record(origin)
+            return self._named(origin, lambda: object_of(self.signature(origin), origin))
         raise TypeError(f"{hint} has no form in JSON")
 
-    def _record(self, record: type) -> Kind:
-        records, name = self.records, record.__name__
-        if record not in records:
-            records[record] = None
-            records[record] = object_of(self.signature(record), record)
-            if name in self.definitions:
-                self.definitions[name] = records[record].json_schema
-        if records[record]:
-            return records[record]
-        self.definitions[name] = None
-        return Kind(T.StringType(), {"$ref": f"#/$defs/{name}"}, lambda x: records[record].read(x))
+    def _named(self, hint: Any, describe: Callable[[], Kind]) -> Kind:
+        named, name = self.named, hint.__name__
+        if hint not in named:
+            named[hint] = None
+            named[hint] = describe()
+            if hint in self.references:
+                self.definitions[self.references[hint]] = named[hint].json_schema
+        if named[hint]:
+            return named[hint]
+        unique = f"{name}.{len(self.references)}" if name in self.references.values() else name
+        schema = {"$ref": f"#/$defs/{self.references.setdefault(hint, unique)}"}
+        return Kind(T.StringType(), schema, lambda value: named[hint].read(value))
 
 
 def _any_of(kinds: list[Kind], nullable: bool) -> Kind:
@@ -157,15 +181,19 @@ def _one_of(choices: list[tuple[Any, Any]]) -> Kind:
 
 def _shape_of_present(hint: Any, within: tuple[type, ...]) -> Shape:
     origin, parts = get_origin(hint) or hint, get_args(hint)
+    if origin is Annotated:
+        return shape_of(parts[0], within)
     if origin in UNIONS and len(options := set(parts) - {NoneType}) == 1:
         return shape_of(*options, within)
     if origin is Literal and len(options := set(map(type, parts))) == 1:
         return shape_of(*options, within)
     if origin in SCALARS:
         return Shape(SCALARS[origin].spark_type, lambda value: _scalar(value, origin))
-    if origin in LISTS and parts:
+    if (meant := _aliased(hint)) is not None and hint not in within:
+        return shape_of(meant, (*within, hint))
+    if origin in ARRAYS and parts and not _is_fixed_tuple(hint):
         kind, write = shape_of(parts[0], within)
-        return Shape(T.ArrayType(kind), lambda value: list(map(write, _of(value, list, tuple))))
+        return Shape(T.ArrayType(kind), lambda value: list(map(write, _elements(value))))
     if origin in MAPS and parts[:1] == (str,) and parts[1] is not Any:
         kind, write = shape_of(parts[1], within)
         return Shape(
@@ -189,6 +217,29 @@ def _hints(owner: Callable, include_extras: bool = False) -> dict[str, Any]:
     return get_type_hints(owner, localns=itself, include_extras=include_extras)
 
 
+def _is_required(hint: Any, otherwise: bool) -> bool:
+    """Read a ``TypedDict`` member's marker, which its class misses if annotations are postponed."""
+    if get_origin(hint) is Annotated:
+        return _is_required(get_args(hint)[0], otherwise)
+    return {Required: True, NotRequired: False}.get(get_origin(hint), otherwise)
+
+
+def _aliased(hint: Any) -> Any:
+    """Return what a ``NewType`` or a ``type`` statement without parameters stands for, if any."""
+    if isinstance(hint, NewType):
+        return hint.__supertype__
+    return None if get_args(hint) else getattr(hint, "__value__", None)
+
+
+def _is_fixed_tuple(hint: Any) -> bool:
+    return get_origin(hint) is tuple and get_args(hint)[-1:] not in ((), (...,))
+
+
+def _elements(value: Any) -> Sequence:
+    """Return an array's elements, or those of a set in an order that every process agrees on."""
+    return sorted(value, key=repr) if isinstance(value, Set) else _of(value, list, tuple)
+
+
 def _scalar(value: Any, kind: type) -> Any:
     _of(value, {int: Integral, float: Real}.get(kind, kind))
     if kind is int and not -LONG_MAX - 1 <= value <= LONG_MAX:
@@ -215,4 +266,6 @@ def _members(value: Any) -> Any:
 def _plain(value: Any) -> Any:
     if dataclasses.is_dataclass(value):
         return _members(value)
+    if isinstance(value, Set):
+        return _elements(value)
     return value.value if isinstance(value, Enum) else str(value)

@@ -7,7 +7,7 @@ goes through Python's parser, an Arrow batch at a time.
 
 import json
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -157,6 +157,19 @@ def list_of(kind: Kind) -> Kind:
     return Kind(T.ArrayType(kind.spark_type), {"type": "array", "items": kind.json_schema}, read)
 
 
+def tuple_of(kinds: Sequence[Kind]) -> Kind:
+    """Return the kind of an array with just one element for each of ``kinds``, in their order."""
+
+    def read(value: Any) -> tuple:
+        if len(_expect(value, list)) != len(kinds):
+            raise Faults
+        return tuple(_read_parts((at, kinds[at].read, own) for at, own in enumerate(value)))
+
+    fields = [T.StructField(f"_{at}", kind.spark_type) for at, kind in enumerate(kinds, 1)]
+    schema = {"type": "array", "prefixItems": [kind.json_schema for kind in kinds]}
+    return Kind(T.StructType(fields), schema | {"minItems": len(kinds), "items": False}, read)
+
+
 def map_of(kind: Kind) -> Kind:
     """Return the kind of an object whose members have any names, and are all of ``kind``."""
     return Kind(

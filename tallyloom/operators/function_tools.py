@@ -6,9 +6,9 @@ from typing import Any, get_type_hints
 
 from pyspark.sql import types as T
 
-from tallyloom.functions.json_types import arguments_of, shape_of
+from tallyloom.functions.json_types import arguments_of, declaration_of, shape_of
 from tallyloom.functions.strict_json import POINTERS, Faults, read_text
-from tallyloom.operators.row_step import WRONG_RESULT_TYPE, RowStep
+from tallyloom.operators.row_step import WRONG_RESULT_TYPE, RowStep, is_awaited
 from tallyloom.operators.tools import CallPlace, FunctionTool, Tool
 
 
@@ -20,8 +20,10 @@ def function_tool(function: Callable, retries: int = 0, timeout: float | None =
     result stays typed as far as its hint has a fixed shape, and is JSON text beyond that.
 
     A parameter of the type ``CallPlace`` is hidden from the model, and tells where the call stands.
+    What a partial binds is hidden too. A callable object is named after its class.
     """
-    hints = get_type_hints(function)
+    declared = declaration_of(function)
+    hints = get_type_hints(declared)
     shape = shape_of(hints.pop("return", Any))
     places = [name for name, hint in hints.items() if hint is CallPlace]
     arguments = arguments_of(function, places)
@@ -46,11 +48,13 @@ def function_tool(function: Callable, retries: int = 0, timeout: float | None =
         given, faults = prepare(text, place)
         return finish(None if faults else await function(**given), faults)
 
-    caller = call_and_wait if inspect.iscoroutinefunction(function) else call
+    caller = call_and_wait if is_awaited(function) else call
     outcome = T.StructType().add("result", shape.spark_type).add("faults", POINTERS)
     step = RowStep(caller, outcome, retries, timeout=timeout)
-    description = inspect.getdoc(function) or ""
-    return FunctionTool(function.__name__, description, arguments.json_schema, step)
+    titled = function if hasattr(function, "__name__") else declared
+    if titled.__name__ == "__call__":
+        titled = type(titled.__self__)
+    return FunctionTool(titled.__name__, inspect.getdoc(titled) or "", arguments.json_schema, step)
 
 
 def as_tool(tool: Tool | Callable) -> Tool:

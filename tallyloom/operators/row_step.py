@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractAsyncContextManager, AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import chain, islice
 from numbers import Integral
 from typing import Any, NamedTuple
@@ -71,7 +72,7 @@ class RowStep:
         if self.retries < 0 or self.concurrency < 1:
             raise ValueError("retries must be at least 0 and concurrency at least 1")
         waits = self.concurrency > 1 or self.backoff > 0
-        if waits and not isinstance(self.function, PerTask) and not _is_awaited(self.function):
+        if waits and not isinstance(self.function, PerTask) and not is_awaited(self.function):
             raise ValueError("concurrency and backoff need a coroutine function")
 
     @property
@@ -130,7 +131,7 @@ def task_session(
 
 async def attempt(step: RowStep, values: tuple) -> Outcome:
     """Within a task, call a step's function on one row's values, by the step's rules."""
-    if None in values or not _is_awaited(step.function):
+    if None in values or not is_awaited(step.function):
         return _attempt(step, values)
     for number in range(1, step.retries + 2):
         try:
@@ -143,11 +144,18 @@ async def attempt(step: RowStep, values: tuple) -> Outcome:
     return Outcome(None, failure, number)
 
 
+def is_awaited(function: Callable) -> bool:
+    """Tell whether a function, partial or callable object gives a coroutine."""
+    if isinstance(function, partial):
+        return is_awaited(function.func)
+    return inspect.iscoroutinefunction(function) or inspect.iscoroutinefunction(function.__call__)
+
+
 def _run_batch(
     step: RowStep, loop: asyncio.AbstractEventLoop, batch: pa.StructArray, value_type: pa.DataType
 ) -> pa.Array:
     arguments = zip(*(column.to_pylist(maps_as_pydicts="lossy") for column in batch.flatten()))
-    if _is_awaited(step.function):
+    if is_awaited(step.function):
         outcomes = loop.run_until_complete(_attempt_concurrently(step, arguments))
     else:
         outcomes = [_attempt(step, values) for values in arguments]
@@ -158,10 +166,6 @@ def _run_batch(
     return results
 
 
-def _is_awaited(function: Callable) -> bool:
-    return inspect.iscoroutinefunction(function) or inspect.iscoroutinefunction(function.__call__)
-
-
 def _attempt(step: RowStep, values: tuple) -> Outcome:
     if None in values:
         return Outcome(None, NULL_INPUT, 0)
