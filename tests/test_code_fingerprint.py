@@ -36,7 +36,7 @@ EDITS = {
     "decorated": ("@functools.cache\ndef f(x): return x + {}", "1", "2"),
     "class": ("class C:\n  def __call__(self, x): return x + {}\nf = C()", "1", "2"),
     "enumeration": ("E = enum.Enum('E', dict(A={}))\nf = lambda x: E.A.value", "1", "2"),
-    "metaclass": ("class M(type):\n  def __call__(c, x): return {}\nf = M('C', (), {{}})", "1", "2"),
+    "metaclass": ("class M(type):\n  def __call__(c): return {}\nf = M('C', (), {{}})", "1", "2"),
     "library's generator": (
         "from random import choice\nchoice('ab')\nf = lambda x: choice({})",
         "'a'",
@@ -67,7 +67,7 @@ BY_NAME = {
     "dotted import": "def f(x):\n  import own.helpers\n  return own.helpers.used(x)",
     "import call": "import importlib as i\nf = lambda x: i.import_module('own.helpers').used(x)",
     "default": HELPERS + "f = lambda x, m=helpers: m.used(x)",
-    "bound": HELPERS + "from functools import partial\nf = partial(lambda m, x: m.used(x), helpers)",
+    "bound": HELPERS + "import functools as t\nf = t.partial(lambda m, x: m.used(x), helpers)",
     "passed on": HELPERS + "g = lambda m, x: m.used(x)\nf = lambda x: g(helpers, x)",
     "in a list": HELPERS + "ALL = [helpers]\nf = lambda x: ALL[0].used(x)",
     "attribute": HELPERS + "class C:\n  m = helpers\n  def f(c, x): return c.m.used(x)\nf = C().f",
