@@ -1,6 +1,13 @@
-"""A caller's functions with reuse, retries and a timeout together."""
+"""A caller's functions with reuse, retries and a timeout together.
 
-from collections.abc import Mapping, Sequence
+A step shuffles its inputs once, by the buckets of its store. There equal inputs meet each other and
+their stored result, and new results are computed and written without moving again. In a chain, the
+keys of the rows travel with their input, so results need no join to get back to them.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 from operator import and_
 
@@ -10,13 +17,29 @@ from pyspark.sql.types import StructType
 
 from tallyloom.operators.code_fingerprint import code_fingerprint
 from tallyloom.operators.durable import DurableSteps
-from tallyloom.operators.joins import salted_lookup
-from tallyloom.operators.reuse import fingerprint, in_parts, reuse
+from tallyloom.operators.joins import (
+    ENTRY_BYTES,
+    MAX_BROADCAST_KEY_BYTES,
+    ROWS_PER_SALT,
+    salted_lookup,
+)
+from tallyloom.operators.reuse import fingerprint, in_parts, stored_rows
 from tallyloom.operators.row_step import NULL_INPUT, RowStep, apply_step
-from tallyloom.session import materialize
-from tallyloom.sources.store import Workspace
+from tallyloom.session import materialize, task_count
+from tallyloom.sources.store import MAX_PENDING_WRITES, Buckets, StoredTable, Workspace
+
+# More parts would be rolled up, and so written again, by the very step that adds them.
+INPUT_PARTS = in_parts("_bucket", rows=1_000_000, most=MAX_PENDING_WRITES)
+INPUTS_PER_TASK = 250_000
+
+# The fingerprints of up to so many inputs can be broadcast to pick their stored results.
+FEW_INPUTS = MAX_BROADCAST_KEY_BYTES // (64 + ENTRY_BYTES)
+
+# To find the frequent inputs, rows are counted by a hash with so many values.
+SLOTS = 1 << 14
 
-INPUT_PARTS = in_parts("_input", rows=1_000_000, most=64)
+# Results are read file by file, never by page, and large pages compress far better.
+RESULT_OPTIONS = {"compression": "zstd", "parquet.page.row.count.limit": "20000"}
 
 
 def apply_cached(
@@ -38,7 +61,8 @@ def apply_cached(
     vary among the rows that share an input.
     """
     keyed = _keyed(rows, inputs, version)
-    return _served(keyed, _outcomes(keyed, step, inputs, store), spread_by)
+    outcomes = _outcomes(_unlisted(keyed, inputs), step, inputs, store)
+    return _served(keyed, outcomes, spread_by)
 
 
 def run_chain(
@@ -58,56 +82,147 @@ def run_chain(
     Returns the execution's step log. Its ``counts`` tell how many distinct inputs were ``reused``
     and ``computed``, and the ``total`` of what ``totals`` makes of that step's ``result``.
     """
-    steps, rows = DurableSteps(store), rows.select(*key, F.col(source).alias("result"))
+    steps = DurableSteps(store, write_options=RESULT_OPTIONS)
+    rows = rows.select(*key, F.col(source).alias("result"))
     for name, step in chain.items():
         keyed = _keyed(rows.select(*key, F.col("result").alias("_value")), ["_value"], None)
-        outcomes = _outcomes(keyed, step, ["_value"], store)
-        tally = dict(outcomes.groupBy("outcome").count().collect())
-        counts = {"reused": F.lit(tally.get("hit", 0)), "computed": F.lit(tally.get("miss", 0))}
-        if name in (totals or {}):
-            counts["total"] = F.sum(totals[name])
-        build = partial(_served, keyed.drop("_value"), outcomes, F.hash(*key))
-        rows = steps.run(name, build, failures=F.count("error"), **counts).where("error IS NULL")
+        is_rare = _is_rare(keyed, "_value")
+        listed = keyed.where(is_rare).withColumn("_row", F.struct(*key)).drop(*key)
+        others = keyed.where(~is_rare)
+        wanted = listed.unionByName(_unlisted(others, ["_value"]))
+        with ExitStack() as scope:
+            outcomes = _outcomes(wanted, step, ["_value"], store, partial(_cached_within, scope))
+            tally = Counter(dict(outcomes.groupBy("outcome").count().collect()))
+            counts = {"reused": F.lit(tally["hit"]), "computed": F.lit(tally["miss"])}
+            if name in (totals or {}):
+                counts["total"] = F.sum(totals[name])
+            build = partial(_step_rows, others.drop("_value"), outcomes, key)
+            written = steps.run(name, build, failures=F.count("error"), **counts)
+        rows = written.where("error IS NULL")
     return steps.log()
 
 
 def _keyed(rows: DataFrame, inputs: Sequence[str], version: Column | None) -> DataFrame:
-    """Add ``_input``. Inputs count by position, value and type, and not by their columns' names."""
+    """Add the ``_version`` as text, and the fingerprint ``_input``."""
+    versioned = rows.withColumn("_version", F.lit(version).cast("string"))
+    return versioned.withColumn("_input", _fingerprint(rows, inputs))
+
+
+def _fingerprint(rows: DataFrame, inputs: Sequence[str]) -> Column:
+    """Inputs count by position, value and type, and not by their columns' names."""
     types = F.lit([rows.schema[name].dataType.simpleString() for name in inputs])
-    parts = [F.lit(version).cast("string"), types, *map(F.col, inputs)]
-    return rows.withColumn("_input", fingerprint(*(x.alias(str(at)) for at, x in enumerate(parts))))
+    parts = [F.col("_version"), types, *map(F.col, inputs)]
+    return fingerprint(*(x.alias(str(at)) for at, x in enumerate(parts)))
+
+
+def _rough_hash(*names: str) -> Column:
+    """Hash columns of any type cheaply. It only sizes and spreads work, so it may collide."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in names))
+
+
+def _is_rare(rows: DataFrame, name: str) -> Column:
+    """Return the condition that a value is not null, and has few enough rows to list them."""
+    slot = F.pmod(_rough_hash(name), F.lit(SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    most = ROWS_PER_SALT + 2 * sum(sizes.values()) / SLOTS
+    return F.isnotnull(name) & ~slot.isin([own for own, size in sizes.items() if size > most])
+
+
+def _unlisted(keyed: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Return each input without nulls once, on behalf of no ``_row`` in particular."""
+    whole = keyed.where(reduce(and_, map(F.isnotnull, inputs)))
+    distinct = whole.select("_input", "_version", *dict.fromkeys(inputs)).dropDuplicates(["_input"])
+    return distinct.withColumn("_row", F.lit(None))
+
+
+def _cached_within(scope: ExitStack, rows: DataFrame) -> DataFrame:
+    scope.callback(rows.unpersist)
+    return rows.persist()
+
+
+def _compactly(keep: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+    """Keep rows with their fingerprints as bytes, which take half the room."""
+    kept = keep(rows.withColumn("_input", F.unhex("_input")))
+    return kept.withColumn("_input", F.lower(F.hex("_input")))
 
 
 def _outcomes(
-    keyed: DataFrame, step: RowStep, inputs: Sequence[str], store: Workspace
+    wanted: DataFrame,
+    step: RowStep,
+    inputs: Sequence[str],
+    store: Workspace,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """Look up or compute each distinct input."""
+    """Look up or compute each distinct input, and list in ``_rows`` each ``_row`` that has it.
+
+    ``keep`` holds the lookups, which are read several times and may safely be made again.
+    """
     code = code_fingerprint(step.function, step.value_type.json())
     schema = StructType().add("_input", "string").add("result", step.value_type)
-    table, failures = store.table(f"results/{code}", schema.add("attempts", "long")), []
-
-    def compute(missing: DataFrame) -> DataFrame:
-        tried = apply_step(missing, step, inputs, "result")
-        tried = materialize(tried.select("_input", "result", "error", "attempts"))
-        failures.append(tried.where(F.col("error").isNotNull()))
-        return tried.where(F.col("error").isNull()).drop("error")
-
-    wanted = keyed.select("_input", *inputs).where(reduce(and_, map(F.isnotnull, inputs)))
-    known = reuse(wanted.dropDuplicates(["_input"]), table, compute, "_input", 0, INPUT_PARTS)
-    outcomes = known.withColumns(
-        {
-            "outcome": F.when(F.col("fresh"), "miss").otherwise("hit"),
-            "error": F.lit(None).cast("string"),
-            "attempts": F.when(F.col("fresh"), F.col("attempts")),
-        }
-    ).drop("fresh")
-    for failed in failures:
-        outcomes = outcomes.unionByName(failed.withColumn("outcome", F.lit("failed")))
-    return outcomes
+    path, schema = f"{store.path}/results/{code}", schema.add("attempts", "long")
+    table = StoredTable(store.spark, path, schema, write_options=RESULT_OPTIONS)
+
+    names = [f"_{at}" for at in range(len(inputs))]
+    renamed = (F.col(own).alias(name) for own, name in zip(inputs, names))
+    wanted = wanted.select("_input", "_version", "_row", *renamed)
+    distinct = wanted.agg(F.approx_count_distinct(_rough_hash("_version", *names))).first()[0]
+    buckets = Buckets.for_keys("_input", distinct)
+    stored = stored_rows(table, wanted, ["_input"]) if distinct <= FEW_INPUTS else table.read()
+    tasks = min(max(task_count(store.spark), distinct // INPUTS_PER_TASK), buckets.folders)
+    met = _compactly(keep, _meet(wanted, names, stored, buckets, tasks))
+
+    hit = {"error": F.lit(None).cast("string"), "attempts": F.lit(0).cast("long")}
+    outcomes = met.where("_hit").select("_input", "_rows", "result").withColumns(hit)
+    outcomes, missing = outcomes.withColumn("outcome", F.lit("hit")), met.where("NOT _hit")
+    count, succeeded = missing.count(), F.col("error").isNull()
+    # A few new results are moved into buckets of their own, or each would make a file.
+    parts, dealt = INPUT_PARTS(count), 2 * count > distinct
+    for part in parts:
+        tried = apply_step(missing.where(part), step, names, "result")
+        tried = tried.select("_input", "_rows", "result", "error", "attempts")
+        tried = _compactly(materialize, tried)
+        own = buckets if dealt else Buckets.for_keys("_input", count // len(parts))
+        table.append(tried.where(succeeded).select(schema.names), buckets=own, dealt=dealt)
+        outcome = F.when(succeeded, "miss").otherwise("failed")
+        outcomes = outcomes.unionByName(tried.withColumn("outcome", outcome))
+    return outcomes.select("_input", "_rows", "result", "attempts", "outcome", "error")
+
+
+def _meet(
+    wanted: DataFrame, inputs: Sequence[str], stored: DataFrame, buckets: Buckets, tasks: int
+) -> DataFrame:
+    """Give each wanted input one row, in its bucket's task, with its ``result`` if it is a hit."""
+    task, given = (buckets.number % tasks).cast("int").alias("_task"), F.isnotnull(inputs[0])
+    # Fingerprints do not compress, so they move as bytes, or are worked out again from the input.
+    known = stored.select(task, F.unhex("_input").alias("_stored"), "result")
+    again = F.coalesce(F.lower(F.hex("_stored")), _fingerprint(wanted, inputs)).alias("_input")
+    return (
+        wanted.select(task, "_version", "_row", *inputs)
+        .unionByName(known, allowMissingColumns=True)
+        .repartitionById(tasks, "_task")
+        .groupBy(again, "_task")
+        .agg(
+            (F.count("_stored") > 0).alias("_hit"),
+            F.collect_list("_row").alias("_rows"),
+            *(F.any_value(name, True).alias(name) for name in ("result", *inputs)),
+        )
+        .where(given)
+        .withColumns({name: F.when(~F.col("_hit"), F.col(name)) for name in inputs})
+        .withColumn("_bucket", buckets.number)
+        .drop("_task")
+    )
+
+
+def _step_rows(others: DataFrame, outcomes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give their outcomes to the rows that are listed with them, and by a join to the others."""
+    served = _served(others, outcomes.where(F.size("_rows") == 0), F.hash(*key))
+    return served.union(outcomes.select("*", F.inline("_rows")).select(served.columns))
 
 
 def _served(keyed: DataFrame, outcomes: DataFrame, spread_by: Column | str) -> DataFrame:
-    rows = keyed.withColumn("_spread", F.hash(spread_by)).drop(*outcomes.drop("_input").columns)
+    outcomes = outcomes.drop("_rows")
+    rows = keyed.withColumn("_spread", F.hash(spread_by))
+    rows = rows.drop("_version", *outcomes.drop("_input").columns)
     error = F.when(F.col("outcome").isNull(), NULL_INPUT).otherwise(F.col("error"))
     return (
         salted_lookup(rows, outcomes, ["_input"], "_spread")

@@ -4,11 +4,13 @@ from operator import add
 
 from pyspark.sql import functions as F
 
+from tallyloom.operators import cached_step
 from tallyloom.operators.cached_step import apply_cached, run_chain
 from tallyloom.operators.durable import step_log
+from tallyloom.operators.reuse import in_parts
 from tallyloom.operators.row_step import RowStep
 from tallyloom.sources.store import Workspace
-from tests.support import rows_of
+from tests.support import AS_IF_LARGE, rows_of, settings, shuffle_reads
 
 
 def test_only_new_inputs_versions_and_failures_are_computed(spark, tmp_path):
@@ -72,3 +74,39 @@ def test_an_edit_recomputes_only_the_inputs_that_it_changes(spark, tmp_path):
     assert run(int) == ([(5, 1, 0, 3), (4, 0, 0, 3)], squares)
     assert run(lambda text: abs(int(text))) == ([(5, 1, 0, 3), (4, 0, 2, 1)], squares)
     assert step_log(store).count() == 4
+
+
+def test_a_step_shuffles_each_row_and_each_stored_result_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cached_step, "FEW_INPUTS", 0, raising=False)
+    count, store = 100_000, Workspace(spark, tmp_path)
+    rows = spark.range(count, numPartitions=1).withColumn("text", F.hex("id"))
+    for reused in (0, count):
+        with settings(spark, AS_IF_LARGE), shuffle_reads(spark) as stages:
+            log = run_chain(rows, ["id"], "text", {"size": RowStep(len, "long")}, store).first()
+        assert log.items == count and log.counts == {"reused": reused, "computed": count - reused}
+        assert sum(map(sum, stages)) < 1.25 * count + reused
+
+
+def test_frequent_rare_null_and_failing_inputs_in_several_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cached_step, "INPUT_PARTS", in_parts("_bucket", rows=5000, most=2))
+    texts = ["7"] * 6000 + ["x"] * 6000 + [None, "y", "y"] + list(map(str, range(9000)))
+    given = [*enumerate(texts), (len(texts) - 1, texts[-1]), (None, "8")]
+    rows, store = spark.createDataFrame(given, "id long, text string"), Workspace(spark, tmp_path)
+
+    def parse(text):
+        if not text.isdigit():
+            raise ValueError("no number")
+        return int(text) or None
+
+    def expected(text, outcome, attempts):
+        if text is None:
+            return None, "null input", "skipped", 0
+        if not text.isdigit():
+            return None, "no number", "failed", 3
+        return parse(text), None, outcome, attempts
+
+    for outcome, attempts, count in (("miss", 1, "computed"), ("hit", 0, "reused")):
+        log = run_chain(rows, ["id"], "text", {"parse": RowStep(parse, "long")}, store).first()
+        found = spark.read.parquet(log.path).select("id", "result", "error", "outcome", "attempts")
+        assert rows_of(found) == rows_of((i, *expected(x, outcome, attempts)) for i, x in given)
+        assert log.counts == {"reused": 0, "computed": 0, count: 9000}
