@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,11 +21,19 @@ from tallyloom.operators.needle_filter import LONG, STEP, NeedleFilter, lay_out
 from tallyloom.session import materialize
 
 ALL_MATCHES = 2**62
+
+# A task holds all the offers of the texts that it scans at once. With many needles there are
+# several for each byte, so those texts are limited in bytes as well as in number.
 SCAN_ROWS = 2000
+SCAN_BYTES = 1 << 16
 
-# A filter has 32 words for each entry, up to 2**24 words or 128 MiB. Needles that would crowd it
-# beyond four entries to a word, from about ten million needles on, are dealt to several scans.
+# Every Python worker holds a copy of the filter. A sparse one spares hashing, so up to 2**20 words
+# or 8 MiB it has 32 words for each entry. Beyond that it has two, up to 2**24 words or 128 MiB.
+# Needles that would crowd it beyond four entries to a word, from about ten million needles on, are
+# dealt to several scans.
 WORDS_PER_ENTRY = 32
+MAX_SPARSE_BITS = 20
+LEAST_WORDS_PER_ENTRY = 2
 MAX_FILTER_BITS = 24
 MAX_FILTER_ENTRIES = 4 << MAX_FILTER_BITS
 
@@ -108,6 +117,19 @@ def count_matches(
     )
 
 
+def short_batches(
+    batch: pa.RecordBatch, fields: Sequence[str], max_rows: int, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch by rows and by the bytes in ``fields``. A longer row stays whole, on its own."""
+    sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in fields)
+    before, first = np.append(0, np.cumsum(sizes, dtype=np.int64)), 0
+    while first < len(batch):
+        fitting = int(np.searchsorted(before, before[first] + max_bytes, "right")) - 1 - first
+        rows = min(max(fitting, 1), max_rows)
+        yield batch.slice(first, rows)
+        first += rows
+
+
 def _scan(
     needles: DataFrame,
     texts: DataFrame,
@@ -130,7 +152,7 @@ def _scan(
         F.zeroifnull(F.max(size)),
     ).first()
     scans = -(-entries // MAX_FILTER_ENTRIES)
-    bits = min((WORDS_PER_ENTRY * entries // scans).bit_length(), MAX_FILTER_BITS)
+    bits = _filter_bits(-(-entries // scans))
     in_order = spread_if_small(texts, key).sortWithinPartitions(*key)
     others = texts.drop(*fields).schema
     schema = StructType([*others, *StructType.fromDDL(f"needle string, {added}")])
@@ -138,10 +160,11 @@ def _scan(
     def one_scan(number: int) -> DataFrame:
         own = needles.where(F.pmod(F.xxhash64("needle"), F.lit(scans)) == number)
         bloom = NeedleFilter.build(own, bits, *shapes)
-        found = in_order.mapInArrow(
-            lambda batches: report(_offers(rows, fields, bloom) for rows in _slices(batches, key)),
-            schema,
-        )
+
+        def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return report(_offers(rows, fields, bloom) for rows in _slices(batches, key, fields))
+
+        found = in_order.mapInArrow(scan_task, schema)
         if number < scans - 1:
             found = materialize(found)
             bloom.words.destroy()
@@ -150,14 +173,21 @@ def _scan(
     return reduce(DataFrame.union, map(one_scan, range(scans)))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _filter_bits(entries: int) -> int:
+    sparse = min((WORDS_PER_ENTRY * entries).bit_length(), MAX_SPARSE_BITS)
+    return min(max(sparse, (LEAST_WORDS_PER_ENTRY * entries).bit_length()), MAX_FILTER_BITS)
+
+
+def _slices(
+    batches: Iterator[pa.RecordBatch], key: Sequence[str], fields: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches into short ones, leaving out the rows that repeat the key before."""
     last = None
     for batch in filter(len, batches):
         keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in key])
         fresh = np.append(keys[0].tolist() != last, (keys[1:] != keys[:-1]).any(axis=1))
         last, batch = keys[-1].tolist(), batch.filter(fresh)
-        yield from (batch.slice(first, SCAN_ROWS) for first in range(0, len(batch), SCAN_ROWS))
+        yield from short_batches(batch, fields, SCAN_ROWS, SCAN_BYTES)
 
 
 def _offers(rows: pa.RecordBatch, fields: Sequence[str], bloom: NeedleFilter) -> _Offers:

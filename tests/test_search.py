@@ -2,6 +2,7 @@
 
 import random
 import time
+import tracemalloc
 from itertools import islice
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tallyloom.operators.search import Corpus, first_places
 from tallyloom.operators.substrings import ALL_MATCHES, SCAN_ROWS, find_matches
 from tests.brute_force import EXPECTED
 from tests.odd_tables import START, odd_tables
-from tests.support import Tables, assert_same_rows, planned, write_tables
+from tests.support import AS_IF_LARGE, Tables, assert_same_rows, planned, settings, write_tables
 
 FILTERS = {"one": {}, "several": {"MAX_FILTER_ENTRIES": 1500}, "full": {"MAX_FILTER_BITS": 1}}
 
@@ -166,3 +167,23 @@ def test_deep_and_shallow_searches_for_a_needle_that_is_everywhere(spark):
     answers = Corpus(documents).with_hit_lists(searches, "max_results", [])
     expected = [(n, list(range(1500))[:n]) for n in limits]
     assert_same_rows(answers.select("max_results", "hits.doc_id"), expected)
+
+
+def test_a_scan_with_many_matches_for_each_byte_needs_little_memory(spark):
+    text = random.Random(5).randbytes(500).hex()
+    needles = {text[at : at + size] for at in range(len(text)) for size in (5, 6, 7)}
+
+    def peak_bytes(batches):
+        tracemalloc.start()
+        matches = sum(int(offers.count.sum()) for offers in batches)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        yield pa.record_batch({"id": [0], "needle": [""], "matches": [matches], "peak": [peak]})
+
+    wanted = spark.createDataFrame([(n, 1) for n in needles], "needle string, depth long")
+    texts = spark.range(1000, numPartitions=1).withColumn("text", F.lit(text))
+    with settings(spark, AS_IF_LARGE):
+        added = "matches long, peak long"
+        [task] = substrings._scan(wanted, texts, ["id"], ["text"], peak_bytes, added).collect()
+    assert task.matches == 1000 * len(needles)
+    assert task.peak < 64 * 2**20
