@@ -211,16 +211,16 @@ class _Run:
         request = service.request(self.row, **self.setup.request, messages=messages)
         turn, error, attempts = await self.ask(request, _read_turn)
         call = {**self._place(step, 0), "name": service.model, "input": latest}
-        return self._keep({**call, **(turn or {}), "error": error, "attempts": attempts})
+        return await self._keep({**call, **(turn or {}), "error": error, "attempts": attempts})
 
     async def _run_tool(self, call: dict) -> dict:
         tool = self.setup.tools.get(call["name"])
         if tool is None:
-            return self._keep({**call, "result": "{}", "faults": [], "error": UNKNOWN_TOOL})
+            return await self._keep({**call, "result": "{}", "faults": [], "error": UNKNOWN_TOOL})
         place = CallPlace(*(call[name] for name in CallPlace._fields))
         result, faults, error = await tool.call(call["input"], place)
         outcome = {"result": json.dumps({tool.name: result}), "faults": faults, "error": error}
-        return self._keep({**call, **outcome})
+        return await self._keep({**call, **outcome})
 
     def _calls_of(self, turn: dict) -> list[dict]:
         asked = [(at, x) for at, x in enumerate(turn["blocks"]) if x and x["type"] == TOOL_USE]
@@ -234,8 +234,8 @@ class _Run:
         run = {name: self.row[name] for name in ("run_key", "run_id")}
         return {**run, "step": step, "call_no": call_no}
 
-    def _keep(self, record: dict) -> dict:
-        self.journal.add(record)
+    async def _keep(self, record: dict) -> dict:
+        await self.journal.keep(record)
         return record
 
 

@@ -18,7 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import JOBS
+from tallyloom.operators import live_agent
 from tallyloom.operators.agent import Agent
+from tallyloom.operators.function_tools import as_tool
+from tallyloom.operators.rehearsal import replaying_turns
 from tallyloom.operators.row_step import PerTask
 from tallyloom.operators.service import Service
 from tallyloom.operators.tools import CallPlace
@@ -27,7 +30,8 @@ from tallyloom.plans.tool_agents import run_call_by_call
 from tallyloom.session import build_session
 from tallyloom.sources import journal
 from tallyloom.sources.journal import Journal, TaskJournal
-from tallyloom.sources.store import Workspace
+from tallyloom.sources.store import Workspace, no_rows
+from tallyloom.sources.tables import SCHEMAS
 from tests.support import rows_of, settings, stored
 
 
@@ -215,3 +219,27 @@ def test_the_rehearsed_crash_falls_amid_a_turns_calls(spark, sample_dir):
         assert restored == sorted(restored, reverse=True)
     steps = groupby((row for row in rows if row.call_no), lambda row: row[:2])
     assert any(len({row.restored for row in calls}) == 2 for _, calls in steps)
+
+
+def test_runs_share_syncs_and_none_goes_on_before_its_own(spark, tmp_path, monkeypatch):
+    own, synced = TaskJournal(str(tmp_path), 0), [set()]
+
+    def note_sync(file):
+        synced.append({(x["run_id"], x["step"], x["call_no"]) for x in own.earlier()})
+
+    def follows_a_sync(place: CallPlace) -> bool:
+        return (place.run_id, place.step, place.call_no - 1) in synced[-1]
+
+    monkeypatch.setattr(os, "fsync", note_sync)
+    call = {"type": "tool_use", "id": "c", "name": "follows_a_sync", "input": "{}"}
+    turns = [{"step": 1, "stop_reason": "tool_use", "blocks": [call] * 3}]
+    run = {"prompt": "", "answer": None, "known": None, "max_turns": 1, "metadata": turns}
+    runs = ({**run, "conv_id": n, "run_id": n, "run_key": str(n)} for n in range(100))
+    service = replaying_turns(no_rows(spark, SCHEMAS["agent_replies"]), 1)
+    setup = live_agent._Setup.of(Agent("", [as_tool(follows_a_sync)], 1), service)
+
+    assert len(list(live_agent._converse(setup, runs, own))) == 100
+    results = [json.loads(x["result"]) for x in own.earlier() if x["call_no"]]
+    assert results == [{"follows_a_sync": True}] * 300
+    assert len(synced[-1]) == 400 and len(synced) < 20
+    own.close()
