@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import never_broadcast, salted_lookup, spread_if_small
 from tallyloom.operators.search import DOCUMENT_FIELDS, Corpus
+from tallyloom.operators.substrings import short_batches
 from tallyloom.session import materialize
 from tallyloom.sources.store import Buckets, StoredTable, Workspace, listed_keys
 
@@ -28,7 +29,10 @@ PROBED_GRAMS = 3
 # A gram's code points fit in one number. Texts end in a lone surrogate, which no valid one holds.
 CODE_POINT_BITS = 21
 TEXT_END = "\ud800"
+
+# Listing grams takes several numbers for each character of the texts that are taken together.
 TEXTS_AT_ONCE = 1024
+BYTES_AT_ONCE = 1 << 18
 
 # At first, so many candidates are verified for each match that is wanted.
 FIRST_CANDIDATES = 4
@@ -157,8 +161,8 @@ class IndexedCorpus(Corpus):
 def _partial_postings(block_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     """List the holders of each gram among a few texts at a time, so only lists are shuffled."""
     for batch in batches:
-        for first in range(0, len(batch), TEXTS_AT_ONCE):
-            rows = batch.slice(first, TEXTS_AT_ONCE).sort_by("doc_id")
+        for some in short_batches(batch, ["text"], TEXTS_AT_ONCE, BYTES_AT_ONCE):
+            rows = some.sort_by("doc_id")
             for grams, gram, row in _held_grams(rows["text"].to_pylist()):
                 doc_ids = rows["doc_id"].to_numpy()[row]
                 block = doc_ids >> block_bits

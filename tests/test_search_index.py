@@ -1,8 +1,10 @@
 """Searching through the stored index, against trying every pair."""
 
 import random
+import tracemalloc
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 
 from tallyloom.jobs import JOBS
@@ -75,3 +77,15 @@ def test_a_micro_batch_of_selective_searches_reads_a_sliver_of_the_corpus(spark,
         result = JOBS["stream_doc_search"](spark, data_dir, tmp_path / "output")
     assert_same_rows(result, EXPECTED["stream_doc_search"](Tables(data_dir)))
     assert 0 < sum(sizes) < 0.05 * sum(map(len, bodies))
+
+
+def test_long_texts_are_indexed_in_little_memory():
+    batch = pa.record_batch({"doc_id": range(300), "text": ["ab" * 5000] * 300})
+    tracemalloc.start()
+    lists = pa.Table.from_batches(search_index._partial_postings(12, [batch])).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    held = [(own["gram"], doc_id) for own in lists for doc_id in own["doc_ids"]]
+    grams = ["", "a", "b", "ab", "ba", "aba", "bab"]
+    assert_same_rows(held, [(gram, doc_id) for gram in grams for doc_id in range(300)])
+    assert peak < 48 * 2**20
