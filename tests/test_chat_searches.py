@@ -47,3 +47,9 @@ def test_the_assistant_answers_many_searches_with_a_small_filter(spark, busy_dir
     name = "docs_chat_job"
     assert_same_rows(JOBS[name](spark, busy_dir), EXPECTED[name](Tables(busy_dir)))
     assert 0 < sum(filter_bytes) <= 8 * 2**20
+
+
+def test_the_audit_repeats_many_searches_with_a_small_filter(spark, busy_dir, filter_bytes):
+    name = "chat_citation_audit"
+    assert_same_rows(JOBS[name](spark, busy_dir), EXPECTED[name](Tables(busy_dir)))
+    assert 0 < sum(filter_bytes) <= 8 * 2**20
