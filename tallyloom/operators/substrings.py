@@ -5,6 +5,7 @@ An equi-join of the substrings themselves with the needles then drops the few th
 rows shuffled are close to the matches wanted, however many needles there are and however alike.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -39,7 +40,10 @@ MAX_FILTER_ENTRIES = 4 << MAX_FILTER_BITS
 
 # Greater depths are rounded up to powers of two, which leaves few different ones.
 EXACT_DEPTH = 8
+
+# A task counts its reports of so many needles. Those longer than a digest are counted under theirs.
 MAX_COUNTED_NEEDLES = 1_000_000
+DIGEST_SIZE = 32
 
 
 class _Offers(NamedTuple):
@@ -73,9 +77,10 @@ def find_matches(
         for offers in batches:
             if len(reported) > MAX_COUNTED_NEEDLES:
                 reported.clear()
-            before = np.array([reported.get(needle, 0) for needle in offers.needles], np.int64)
+            names = list(map(_short_name, offers.needles))
+            before = np.array([reported.get(name, 0) for name in names], np.int64)
             taken = np.minimum(offers.count, offers.depth - before)
-            reported.update(zip(offers.needles, (before + taken).tolist()))
+            reported.update(zip(names, (before + taken).tolist()))
             needle = np.repeat(np.arange(len(taken)), taken)
             at = np.arange(len(needle)) + (offers.first + taken - taken.cumsum())[needle]
             yield (
@@ -184,10 +189,13 @@ def _slices(
     """Cut sorted batches into short ones, leaving out the rows that repeat the key before."""
     last = None
     for batch in filter(len, batches):
-        keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in key])
-        fresh = np.append(keys[0].tolist() != last, (keys[1:] != keys[:-1]).any(axis=1))
-        last, batch = keys[-1].tolist(), batch.filter(fresh)
-        yield from short_batches(batch, fields, SCAN_ROWS, SCAN_BYTES)
+        # Filtering copies the texts, so it comes after the cut.
+        for rows in short_batches(batch, fields, SCAN_ROWS, SCAN_BYTES):
+            keys = np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in key])
+            fresh = np.append(keys[0].tolist() != last, (keys[1:] != keys[:-1]).any(axis=1))
+            last = keys[-1].tolist()
+            if fresh.any():
+                yield rows.filter(fresh)
 
 
 def _offers(rows: pa.RecordBatch, fields: Sequence[str], bloom: NeedleFilter) -> _Offers:
@@ -213,6 +221,10 @@ def _offers(rows: pa.RecordBatch, fields: Sequence[str], bloom: NeedleFilter) ->
     return _Offers(rows.drop_columns(fields), needles, *runs, row[order], field_no[order])
 
 
+def _short_name(needle: str) -> str | bytes:
+    return needle if len(needle) <= DIGEST_SIZE else hashlib.sha256(needle.encode()).digest()
+
+
 def _decoded(data: bytes) -> str | None:
     """Return the text of some bytes, or ``None`` if they begin or end amid a character."""
     try:

@@ -187,3 +187,49 @@ def test_a_scan_with_many_matches_for_each_byte_needs_little_memory(spark):
         [task] = substrings._scan(wanted, texts, ["id"], ["text"], peak_bytes, added).collect()
     assert task.matches == 1000 * len(needles)
     assert task.peak < 64 * 2**20
+
+
+@pytest.fixture
+def scan_peak(spark, monkeypatch, tmp_path):
+    """A function that gives the most bytes that Python and Arrow held in any task of a scan."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def noting_map(rows, task, schema):
+        def noting_task(batches):
+            tracemalloc.start()
+            before, arrow_peak = pa.total_allocated_bytes(), 0
+            for batch in task(batches):
+                arrow_peak = max(arrow_peak, pa.total_allocated_bytes() - before)
+                yield batch
+            (tmp_path / f"{tracemalloc.get_traced_memory()[1] + arrow_peak}.peak").touch()
+            tracemalloc.stop()
+
+        return map_in_arrow(rows, task if "needle" in rows.columns else noting_task, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", noting_map)
+    with settings(spark, AS_IF_LARGE):
+        yield lambda: max(int(file.stem) for file in tmp_path.glob("*.peak"))
+
+
+def test_a_task_counts_long_needles_without_keeping_them(spark, scan_peak):
+    """Each of 2,000 needles of 8 KB is in two texts, and only the first of those is wanted."""
+    text = F.repeat(F.sha2((F.col("id") % 2000).cast("string"), 256), 128)
+    texts = spark.range(4000, numPartitions=1).withColumn("text", text)
+    needles = spark.range(2000).select(text.alias("needle"), F.lit(1).alias("depth"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = find_matches(needles, texts, ["id"], ["text"])
+    assert_same_rows(found.select("id", F.col("needle") == text), [(i, True) for i in range(2000)])
+    # With its filter of 8 MiB, the task still holds less than the needles alone would take.
+    assert scan_peak() < 2000 * 8192
+
+
+def test_repeated_rows_are_left_out_without_copying_their_batch():
+    ids = sorted([*range(5000), *range(0, 5000, 7), *[2500] * 500])
+    batch = pa.record_batch({"id": ids, "text": ["x" * 1000] * len(ids)})
+    batches = [batch.slice(0, 3000), batch.slice(0, 0), batch.slice(3000)]
+    before, kept = pa.total_allocated_bytes(), []
+    for rows in substrings._slices(iter(batches), ["id"], ["text"]):
+        kept += rows["id"].to_pylist()
+        assert pa.total_allocated_bytes() - before < 2**20
+    assert kept == list(range(5000))
