@@ -110,13 +110,15 @@ class NeedleFilter:
                 return
             yield self._finish(words, stems, done)
             stems = self._keep(stems.grown(words[stems.end], STEP))
+        yield self._finish(words, stems, LONG)
         for level in _levels(self.longest):
             announced = stems._replace(hashes=_with_leap(stems.hashes, level))
             leaping = self._keep(announced, STEP << level)
             if len(leaping.row):
                 longer = leaping.grown(_leap_hashes(words, leaping.end, level), STEP << level)
-                stems = _Stems(*map(np.append, stems, self._keep(longer)))
-        yield self._finish(words, stems, LONG)
+                longer = self._keep(longer)
+                yield self._finish(words, longer, LONG)
+                stems = _Stems(*map(np.append, stems, longer))
 
     def _openings(self, words: np.ndarray, ends: np.ndarray, at: np.ndarray) -> Iterator[_Stems]:
         """For each size of a first step, give the positions whose head announces such a step."""

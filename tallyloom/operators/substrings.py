@@ -28,6 +28,10 @@ ALL_MATCHES = 2**62
 SCAN_ROWS = 2000
 SCAN_BYTES = 1 << 16
 
+# Matches may overlap, so spelt out they can be far longer than their texts. They are reported about
+# so many bytes at a time.
+REPORT_BYTES = 1 << 20
+
 # Every Python worker holds a copy of the filter. A sparse one spares hashing, so up to 2**20 words
 # or 8 MiB it has 32 words for each entry. Beyond that it has two, up to 2**24 words or 128 MiB.
 # Needles that would crowd it beyond four entries to a word, from about ten million needles on, are
@@ -126,13 +130,21 @@ def short_batches(
     batch: pa.RecordBatch, fields: Sequence[str], max_rows: int, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut a batch by rows and by the bytes in ``fields``. A longer row stays whole, on its own."""
-    sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in fields)
+    return (batch[part] for part in _parts(_row_bytes(batch, fields), max_rows, max_bytes))
+
+
+def _row_bytes(batch: pa.RecordBatch, fields: Sequence[str]) -> np.ndarray:
+    sizes = (pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in fields)
+    return sum(sizes, np.zeros(len(batch), np.int64))
+
+
+def _parts(sizes: np.ndarray, max_items: int, max_bytes: int) -> Iterator[slice]:
     before, first = np.append(0, np.cumsum(sizes, dtype=np.int64)), 0
-    while first < len(batch):
+    while first < len(sizes):
         fitting = int(np.searchsorted(before, before[first] + max_bytes, "right")) - 1 - first
-        rows = min(max(fitting, 1), max_rows)
-        yield batch.slice(first, rows)
-        first += rows
+        items = min(max(fitting, 1), max_items)
+        yield slice(first, first + items)
+        first += items
 
 
 def _scan(
@@ -167,7 +179,8 @@ def _scan(
         bloom = NeedleFilter.build(own, bits, *shapes)
 
         def scan_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return report(_offers(rows, fields, bloom) for rows in _slices(batches, key, fields))
+            slices = _slices(batches, key, fields)
+            return report(offers for rows in slices for offers in _offers(rows, fields, bloom))
 
         found = in_order.mapInArrow(scan_task, schema)
         if number < scans - 1:
@@ -198,7 +211,8 @@ def _slices(
                 yield rows.filter(fresh)
 
 
-def _offers(rows: pa.RecordBatch, fields: Sequence[str], bloom: NeedleFilter) -> _Offers:
+def _offers(rows: pa.RecordBatch, fields: Sequence[str], bloom: NeedleFilter) -> Iterator[_Offers]:
+    """Give all that some rows offer, a few substrings at a time."""
     cells = pa.concat_arrays([rows[field] for field in fields])
     data, ends = lay_out(cells)
     cell, hashes, start, size = bloom.offers(data, ends)
@@ -212,13 +226,21 @@ def _offers(rows: pa.RecordBatch, fields: Sequence[str], bloom: NeedleFilter) ->
     first = np.flatnonzero(np.diff(pair[order] // len(rows), prepend=-1))
     count, depth = np.diff(first, append=len(order)), bloom.depth_of(hashes[order[first]])
     first, count, depth = first[depth > 0], count[depth > 0], depth[depth > 0]
-
-    spans = zip(start[order[first]].tolist(), size[order[first]].tolist())
-    needles = [_decoded(data[at : at + length]) for at, length in spans]
-    whole = np.array([needle is not None for needle in needles], bool)
-    needles = [needle for needle in needles if needle is not None]
-    runs = depth[whole], first[whole], count[whole]
-    return _Offers(rows.drop_columns(fields), needles, *runs, row[order], field_no[order])
+    start, size = start[order[first]], size[order[first]]
+    others, row, field_no = rows.drop_columns(fields), row[order], field_no[order]
+
+    # Each match that is reported repeats its substring, and the other texts of its row.
+    carried = [own.name for own in others.schema if own.type in (pa.string(), pa.large_string())]
+    so_far = np.append(0, _row_bytes(others, carried)[row].cumsum())
+    most = np.minimum(count, depth)
+    report_bytes = most * size + so_far[first + most] - so_far[first]
+    for part in _parts(report_bytes, len(first), REPORT_BYTES):
+        spans = zip(start[part].tolist(), size[part].tolist())
+        needles = [_decoded(data[at : at + length]) for at, length in spans]
+        whole = np.array([needle is not None for needle in needles], bool)
+        needles = [needle for needle in needles if needle is not None]
+        runs = (column[part][whole] for column in (depth, first, count))
+        yield _Offers(others, needles, *runs, row, field_no)
 
 
 def _short_name(needle: str) -> str | bytes:

@@ -13,7 +13,7 @@ from tallyloom.jobs import JOBS
 from tallyloom.operators import needle_filter, substrings
 from tallyloom.operators.needle_filter import NeedleFilter, lay_out
 from tallyloom.operators.search import Corpus, first_places
-from tallyloom.operators.substrings import ALL_MATCHES, SCAN_ROWS, find_matches
+from tallyloom.operators.substrings import ALL_MATCHES, SCAN_ROWS, count_matches, find_matches
 from tests.brute_force import EXPECTED
 from tests.odd_tables import START, odd_tables
 from tests.support import AS_IF_LARGE, Tables, assert_same_rows, planned, settings, write_tables
@@ -233,3 +233,29 @@ def test_repeated_rows_are_left_out_without_copying_their_batch():
         kept += rows["id"].to_pylist()
         assert pa.total_allocated_bytes() - before < 2**20
     assert kept == list(range(5000))
+
+
+def test_overlapping_passages_are_reported_a_few_at_a_time(spark, scan_peak):
+    text = random.Random(6).randbytes(4000).hex()
+    texts = spark.range(3, numPartitions=1).withColumn("text", F.lit(text))
+    passage = F.substring(F.lit(text), F.col("id") + 1, 4000).alias("needle")
+    needles = spark.range(4000).select(passage, F.lit(2).alias("depth"))
+    start = F.position("needle", F.lit(text)) - 1
+
+    found = find_matches(needles, texts, ["id"], ["text"]).select(start, "id")
+    assert_same_rows(found, [(at, i) for at in range(4000) for i in range(2)])
+    counts = count_matches(needles, texts, ["id"], ["text"])
+    counts = counts.select(start, "matches", "first_field_matches", "first.id")
+    assert_same_rows(counts, [(at, 3, 3, 0) for at in range(4000)])
+    assert scan_peak() < 32 * 2**20
+
+
+def test_a_long_line_is_returned_for_a_few_needles_at_a_time(spark, scan_peak):
+    words = [f"word{number}." for number in range(3000)]
+    line = " ".join(words)
+    lines = spark.range(1, numPartitions=1).withColumn("line", F.lit(line))
+    needles = spark.createDataFrame([(word,) for word in words], "needle string")
+    found = first_places(needles, lines, ["id"], "line", 3)
+    expected = [(word, 1, True) for word in words]
+    assert_same_rows(found.select("needle", "hit_no", F.col("line") == line), expected)
+    assert scan_peak() < 32 * 2**20
