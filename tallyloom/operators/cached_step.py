@@ -10,8 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,6 +43,19 @@ SLOTS = 1 << 14
 RESULT_OPTIONS = {"compression": "zstd", "parquet.page.row.count.limit": "20000"}
 
 
+class _Census(NamedTuple):
+    """Of the inputs without nulls: the rows in each slot, and about how many are distinct."""
+
+    sizes: dict[int, int]
+    distinct: int
+
+    @property
+    def frequent(self) -> list[int]:
+        """The slots with too many rows to send to one task."""
+        most = ROWS_PER_SALT + 2 * sum(self.sizes.values()) / SLOTS
+        return [slot for slot, size in self.sizes.items() if size > most]
+
+
 def apply_cached(
     rows: DataFrame,
     step: RowStep,
@@ -61,7 +75,8 @@ def apply_cached(
     vary among the rows that share an input.
     """
     keyed = _keyed(rows, inputs, version)
-    outcomes = _outcomes(_unlisted(keyed, inputs), step, inputs, store)
+    distinct = _census(keyed, inputs).distinct
+    outcomes, _ = _outcomes(_unlisted(keyed, inputs), distinct, step, inputs, store)
     return _served(keyed, outcomes, spread_by)
 
 
@@ -86,13 +101,14 @@ def run_chain(
     rows = rows.select(*key, F.col(source).alias("result"))
     for name, step in chain.items():
         keyed = _keyed(rows.select(*key, F.col("result").alias("_value")), ["_value"], None)
-        is_rare = _is_rare(keyed, "_value")
+        census = _census(keyed, ["_value"])
+        is_rare = _is_rare(census, ["_value"])
         listed = keyed.where(is_rare).withColumn("_row", F.struct(*key)).drop(*key)
-        others = keyed.where(~is_rare)
+        others = materialize(keyed.where(~is_rare))
         wanted = listed.unionByName(_unlisted(others, ["_value"]))
         with ExitStack() as scope:
-            outcomes = _outcomes(wanted, step, ["_value"], store, partial(_cached_within, scope))
-            tally = Counter(dict(outcomes.groupBy("outcome").count().collect()))
+            keep = partial(_cached_within, scope)
+            outcomes, tally = _outcomes(wanted, census.distinct, step, ["_value"], store, keep)
             counts = {"reused": F.lit(tally["hit"]), "computed": F.lit(tally["miss"])}
             if name in (totals or {}):
                 counts["total"] = F.sum(totals[name])
@@ -120,17 +136,29 @@ def _rough_hash(*names: str) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in names))
 
 
-def _is_rare(rows: DataFrame, name: str) -> Column:
-    """Return the condition that a value is not null, and has few enough rows to list them."""
-    slot = F.pmod(_rough_hash(name), F.lit(SLOTS))
-    sizes = dict(rows.groupBy(slot).count().collect())
-    most = ROWS_PER_SALT + 2 * sum(sizes.values()) / SLOTS
-    return F.isnotnull(name) & ~slot.isin([own for own, size in sizes.items() if size > most])
+def _is_whole(inputs: Sequence[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, inputs))
+
+
+def _census(keyed: DataFrame, inputs: Sequence[str]) -> _Census:
+    """Count the inputs by slot and estimate the distinct ones, in a single pass."""
+    hashes = keyed.where(_is_whole(inputs)).select(_rough_hash("_version", *inputs).alias("_hash"))
+    seen = Observation()
+    hashes = hashes.observe(seen, F.approx_count_distinct("_hash").alias("distinct"))
+    sizes = dict(hashes.groupBy(F.pmod("_hash", F.lit(SLOTS))).count().collect())
+    # Spark drops an empty stage from the plan, and its observation with it.
+    return _Census(sizes, seen.get["distinct"] if sizes else 0)
+
+
+def _is_rare(census: _Census, inputs: Sequence[str]) -> Column:
+    """Return the condition that an input has no nulls, and few enough rows for one task."""
+    slot = F.pmod(_rough_hash("_version", *inputs), F.lit(SLOTS))
+    return _is_whole(inputs) & ~slot.isin(census.frequent)
 
 
 def _unlisted(keyed: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Return each input without nulls once, on behalf of no ``_row`` in particular."""
-    whole = keyed.where(reduce(and_, map(F.isnotnull, inputs)))
+    whole = keyed.where(_is_whole(inputs))
     distinct = whole.select("_input", "_version", *dict.fromkeys(inputs)).dropDuplicates(["_input"])
     return distinct.withColumn("_row", F.lit(None))
 
@@ -148,14 +176,16 @@ def _compactly(keep: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataF
 
 def _outcomes(
     wanted: DataFrame,
+    distinct: int,
     step: RowStep,
     inputs: Sequence[str],
     store: Workspace,
     keep: Callable[[DataFrame], DataFrame] = materialize,
-) -> DataFrame:
+) -> tuple[DataFrame, Counter]:
     """Look up or compute each distinct input, and list in ``_rows`` each ``_row`` that has it.
 
-    ``keep`` holds the lookups, which are read several times and may safely be made again.
+    Also returns how many inputs were a 'hit' and a 'miss'; the estimate ``distinct`` only sizes the
+    work. ``keep`` holds the lookups, which are read several times and may safely be made again.
     """
     code = code_fingerprint(step.function, step.value_type.json())
     schema = StructType().add("_input", "string").add("result", step.value_type)
@@ -165,27 +195,29 @@ def _outcomes(
     names = [f"_{at}" for at in range(len(inputs))]
     renamed = (F.col(own).alias(name) for own, name in zip(inputs, names))
     wanted = wanted.select("_input", "_version", "_row", *renamed)
-    distinct = wanted.agg(F.approx_count_distinct(_rough_hash("_version", *names))).first()[0]
     buckets = Buckets.for_keys("_input", distinct)
     stored = stored_rows(table, wanted, ["_input"]) if distinct <= FEW_INPUTS else table.read()
     tasks = min(max(task_count(store.spark), distinct // INPUTS_PER_TASK), buckets.folders)
     met = _compactly(keep, _meet(wanted, names, stored, buckets, tasks))
+    hits, count = met.agg(F.count_if("_hit"), F.count_if(~F.col("_hit"))).first()
 
     hit = {"error": F.lit(None).cast("string"), "attempts": F.lit(0).cast("long")}
-    outcomes = met.where("_hit").select("_input", "_rows", "result").withColumns(hit)
+    found = met.where("_hit") if hits else met.limit(0)
+    outcomes = found.select("_input", "_rows", "result").withColumns(hit)
     outcomes, missing = outcomes.withColumn("outcome", F.lit("hit")), met.where("NOT _hit")
-    count, succeeded = missing.count(), F.col("error").isNull()
+    tally, succeeded = Counter(hit=hits), F.col("error").isNull()
     # A few new results are moved into buckets of their own, or each would make a file.
     parts, dealt = INPUT_PARTS(count), 2 * count > distinct
     for part in parts:
-        tried = apply_step(missing.where(part), step, names, "result")
+        tried, seen = apply_step(missing.where(part), step, names, "result"), Observation()
         tried = tried.select("_input", "_rows", "result", "error", "attempts")
-        tried = _compactly(materialize, tried)
+        tried = _compactly(materialize, tried.observe(seen, F.count_if(succeeded).alias("miss")))
+        tally.update(seen.get)
         own = buckets if dealt else Buckets.for_keys("_input", count // len(parts))
         table.append(tried.where(succeeded).select(schema.names), buckets=own, dealt=dealt)
         outcome = F.when(succeeded, "miss").otherwise("failed")
         outcomes = outcomes.unionByName(tried.withColumn("outcome", outcome))
-    return outcomes.select("_input", "_rows", "result", "attempts", "outcome", "error")
+    return outcomes.select("_input", "_rows", "result", "attempts", "outcome", "error"), tally
 
 
 def _meet(

@@ -2,6 +2,7 @@ from datetime import datetime
 from functools import partial
 from operator import add
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import cached_step
@@ -10,7 +11,7 @@ from tallyloom.operators.durable import step_log
 from tallyloom.operators.reuse import in_parts
 from tallyloom.operators.row_step import RowStep
 from tallyloom.sources.store import Workspace
-from tests.support import AS_IF_LARGE, rows_of, settings, shuffle_reads
+from tests.support import AS_IF_LARGE, rows_of, rows_read, settings, shuffle_reads
 
 
 def test_only_new_inputs_versions_and_failures_are_computed(spark, tmp_path):
@@ -110,3 +111,27 @@ def test_frequent_rare_null_and_failing_inputs_in_several_parts(spark, tmp_path,
         found = spark.read.parquet(log.path).select("id", "result", "error", "outcome", "attempts")
         assert rows_of(found) == rows_of((i, *expected(x, outcome, attempts)) for i, x in given)
         assert log.counts == {"reused": 0, "computed": 0, count: 9000}
+
+
+def test_a_step_reads_its_input_three_times_and_its_store_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cached_step, "FEW_INPUTS", 0)
+    count, distinct, store = 30_000, 20_001, Workspace(spark, tmp_path)
+    text = F.when(F.col("id") % 3 > 0, F.hex("id")).when(F.col("id") > 0, "frequent")
+    rows = store.publish("rows", spark.range(count).withColumn("text", text))
+    chain = {"lower": RowStep(str.lower, "string"), "size": RowStep(len, "long")}
+    for reused in (0, distinct):
+        with settings(spark, AS_IF_LARGE), rows_read(spark) as read:
+            log = run_chain(rows, ["id"], "text", chain, store).orderBy("step_no").collect()
+        assert [(x.items, x.failures) for x in log] == [(count, 1), (count - 1, 0)]
+        assert all(x.counts == {"reused": reused, "computed": distinct - reused} for x in log)
+        assert sum(read) < len(chain) * (3.1 * count + reused)
+
+
+@pytest.mark.parametrize("texts", [[], [None, None], ["x", "x", "", None]])
+def test_a_chain_in_which_no_row_succeeds_logs_every_step(spark, tmp_path, texts):
+    rows = spark.createDataFrame([(1, text) for text in texts], "id long, text string")
+    chain = {"parse": RowStep(int, "long"), "size": RowStep(abs, "long")}
+    for _ in range(2):
+        log = run_chain(rows, ["id"], "text", chain, Workspace(spark, tmp_path))
+        found = log.select("step_no", "items", "failures", "counts.reused", "counts.computed")
+        assert rows_of(found) == [(0, len(texts), len(texts), 0, 0), (1, 0, 0, 0, 0)]
