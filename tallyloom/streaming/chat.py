Keep chat memories with a native streaming aggregate

Symptom: stream_chat_memory took 56 CPU seconds for 50,750 short messages.
Evidence: 52 of those seconds were Python, in the one stage that passed each of 33,552 conversation shards and its state through pandas.
Fix: keep the count and the latest messages with Spark's count and bounded top-k aggregates, still in the state store. Spark will not resume a checkpoint of the old operator, so an existing stream needs a new output_dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1798 -> 354 s, shuffle 0.11 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.04 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8291 -> 563 s, shuffle 0.61 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.24 GB, longest task 41 -> 3 s, peak JVM execution memory of a task 36 -> 34 MB; with hot keys, at 1 GB of input CPU 1566 -> 352 s, shuffle 0.10 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.04 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 35 -> 34 MB.

@@ -1,11 +1,10 @@
 """Answer and remember chat messages as they arrive."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.internal import InternalFunction
 
 from tallyloom.operators.agent import AgentLoop, RecordedTurns, RunModel, TurnModel
 from tallyloom.operators.dialogue import EXCHANGES, exchanges_of
@@ -21,7 +20,7 @@ from tallyloom.streaming.keyed_input import KeyedInput
 ANSWERS = """run_id bigint, conv_id bigint, summary string, error string, attempts bigint,
     doc_ids array<bigint>"""
 
-# Times are in microseconds, which pass through pandas and the state store unchanged.
+# A stored memory lists the latest message first, with times in microseconds.
 MEMORY = "messages bigint, memory array<struct<sent_at:bigint, run_id:bigint, message:string>>"
 MEMORIES = f"conv_id bigint, shard int, {MEMORY}"
 
@@ -83,29 +82,23 @@ def stream_chat_memory(
     output = Workspace(spark, output_dir)
     memories = output.table("memories", MEMORIES, keys=["conv_id", "shard"])
 
-    def remember(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        messages, memory = state.get if state.exists else (0, [])
-        for rows in arrivals:
-            said = zip(*(rows[name].tolist() for name in ("sent_at", "run_id", "message")))
-            memory = sorted([*map(tuple, memory), *said], reverse=True)[:remembered]
-            messages += len(rows)
-        state.update((messages, memory))
-        columns = ["conv_id", "shard", "messages", "memory"]
-        yield pd.DataFrame([(*key, messages, memory)], columns=columns)
-
     def handle(changes: DataFrame, number: int) -> None:
         # The state advances only if the micro-batch is computed, even when its write is skipped.
         changes = materialize(changes)
         memories.upsert(changes, number, Buckets.for_keys("conv_id", changes.count()))
 
     sent_at = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)")
+    # Unlike collect_list, this keeps the state bounded. Spark 4.1 has no public name for it.
+    latest = InternalFunction.collect_top_k(
+        F.struct("sent_at", "run_id", "message"), max(remembered, 1), reverse=False
+    )
     changes = (
         stream_table(spark, data_dir, "chat_messages", batch_bytes)
         .dropna(subset="message")
         .dropDuplicates(["run_id"])
         .withColumns({"sent_at": sent_at, "shard": F.pmod(F.hash("run_id"), F.lit(shards))})
         .groupBy("conv_id", "shard")
-        .applyInPandasWithState(remember, MEMORIES, MEMORY, "update", GroupStateTimeout.NoTimeout)
+        .agg(F.count("*").alias("messages"), F.slice(latest, 1, remembered).alias("memory"))
     )
     process_available(changes, output, handle, "update")
 
