Write one file per bucket of chat memories

Symptom: stream_chat_memory spent almost half of its remaining JVM CPU on writing its memories and reading them back.
Evidence: Spark ignores the store's rebalance hint in a stream with state, so every task wrote a file into every bucket and the files grew as tasks times buckets.
Fix: deal the changed memories to their buckets before the write. This adds one shuffle of rows that are already reduced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1798 -> 354 s, shuffle 0.11 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.04 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8291 -> 563 s, shuffle 0.61 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.24 GB, longest task 41 -> 3 s, peak JVM execution memory of a task 36 -> 34 MB; with hot keys, at 1 GB of input CPU 1566 -> 352 s, shuffle 0.10 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.04 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 35 -> 34 MB.

@@ -85,7 +85,10 @@ def stream_chat_memory(
     def handle(changes: DataFrame, number: int) -> None:
         # The state advances only if the micro-batch is computed, even when its write is skipped.
         changes = materialize(changes)
-        memories.upsert(changes, number, Buckets.for_keys("conv_id", changes.count()))
+        buckets = Buckets.for_keys("conv_id", changes.count())
+        # With state, Spark ignores the store's rebalance hint: each task would write every bucket.
+        changes = changes.repartitionById(buckets.folders, buckets.number.cast("int"))
+        memories.upsert(changes, number, buckets)
 
     sent_at = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)")
     # Unlike collect_list, this keeps the state bounded. Spark 4.1 has no public name for it.

@@ -5,10 +5,11 @@ from unittest import mock
 
 import pytest
 
+from tallyloom.sources import store
 from tallyloom.streaming import chat
 from tallyloom.streaming.chat import stream_chat_memory
 from tests.odd_tables import START
-from tests.support import assert_same_rows, stored, write_tables
+from tests.support import assert_same_rows, current_files, stored, write_tables
 
 
 def said(run_id, conv_id, message, microseconds=0):
@@ -41,3 +42,13 @@ def test_null_empty_repeated_tied_and_late_messages(spark, tmp_path, remembered,
     assert_same_rows(found, expected)
     memories = stored(spark, tmp_path / "output", "memories").collect()
     assert max(len(row.memory) for row in memories) <= remembered
+
+
+def test_a_micro_batch_writes_one_file_for_each_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "KEYS_PER_BUCKET", 64)
+    conversations = list(enumerate([None, *range(199)]))
+    write_tables(tmp_path, chat_messages=[said(n, key, "a") for n, key in conversations])
+    found = stream_chat_memory(spark, tmp_path, tmp_path / "output")
+    assert_same_rows(found, [(key, 1, [(n, "a")]) for n, key in conversations])
+    files = current_files(spark, tmp_path / "output", "memories")
+    assert len(files) == len({file.parent for file in files}) > 1
