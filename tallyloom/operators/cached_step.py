@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
+from math import ceil
 from operator import and_
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ from tallyloom.operators.joins import (
 from tallyloom.operators.reuse import fingerprint, in_parts, stored_rows
 from tallyloom.operators.row_step import NULL_INPUT, RowStep, apply_step
 from tallyloom.session import materialize, task_count
-from tallyloom.sources.store import MAX_PENDING_WRITES, Buckets, StoredTable, Workspace
+from tallyloom.sources.store import MAX_BUCKETS, MAX_PENDING_WRITES, Buckets, StoredTable, Workspace
 
 # More parts would be rolled up, and so written again, by the very step that adds them.
 INPUT_PARTS = in_parts("_bucket", rows=1_000_000, most=MAX_PENDING_WRITES)
@@ -39,6 +40,9 @@ FEW_INPUTS = MAX_BROADCAST_KEY_BYTES // (64 + ENTRY_BYTES)
 # To find the frequent inputs, rows are counted by a hash with so many values.
 SLOTS = 1 << 14
 
+# Tasks are sized in rows, which holds only for inputs no longer than about a row's own overhead.
+SHORT_INPUT_BYTES = 256
+
 # Results are read file by file, never by page, and large pages compress far better.
 RESULT_OPTIONS = {"compression": "zstd", "parquet.page.row.count.limit": "20000"}
 
@@ -55,6 +59,11 @@ class _Census(NamedTuple):
         most = ROWS_PER_SALT + 2 * sum(self.sizes.values()) / SLOTS
         return [slot for slot, size in self.sizes.items() if size > most]
 
+    @property
+    def rare_rows(self) -> int:
+        """The rows in all other slots."""
+        return sum(self.sizes.values()) - sum(self.sizes[slot] for slot in self.frequent)
+
 
 def apply_cached(
     rows: DataFrame,
@@ -75,8 +84,9 @@ def apply_cached(
     vary among the rows that share an input.
     """
     keyed = _keyed(rows, inputs, version)
-    distinct = _census(keyed, inputs).distinct
-    outcomes, _ = _outcomes(_unlisted(keyed, inputs), distinct, step, inputs, store)
+    census = _census(keyed, inputs)
+    wanted, copies = _thinned(keyed, inputs, census)
+    outcomes, _ = _outcomes(wanted, census.distinct, step, inputs, store, copies=copies)
     return _served(keyed, outcomes, spread_by)
 
 
@@ -163,6 +173,21 @@ def _unlisted(keyed: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return distinct.withColumn("_row", F.lit(None))
 
 
+def _thinned(keyed: DataFrame, inputs: Sequence[str], census: _Census) -> tuple[DataFrame, float]:
+    """Return the inputs without nulls to look up, and about how many rows each still has.
+
+    The lookup merges equal inputs anyway, so only frequent and long ones get a shuffle to merge
+    them first. All get it if most rows are copies, or if the lookup can have no more tasks.
+    """
+    if census.rare_rows >= min(2 * census.distinct, MAX_BUCKETS * INPUTS_PER_TASK):
+        return _unlisted(keyed, inputs), 1
+    size = sum(F.octet_length(F.col(name).cast("string")) for name in inputs)
+    is_light = _is_rare(census, inputs) & (size <= SHORT_INPUT_BYTES)
+    heavy = _unlisted(keyed.where(~is_light), inputs)
+    light = keyed.where(is_light).withColumn("_row", F.lit(None)).select(heavy.columns)
+    return light.union(heavy), max(census.rare_rows / census.distinct, 1)
+
+
 def _cached_within(scope: ExitStack, rows: DataFrame) -> DataFrame:
     scope.callback(rows.unpersist)
     return rows.persist()
@@ -181,11 +206,13 @@ def _outcomes(
     inputs: Sequence[str],
     store: Workspace,
     keep: Callable[[DataFrame], DataFrame] = materialize,
+    copies: float = 1,
 ) -> tuple[DataFrame, Counter]:
     """Look up or compute each distinct input, and list in ``_rows`` each ``_row`` that has it.
 
-    Also returns how many inputs were a 'hit' and a 'miss'; the estimate ``distinct`` only sizes the
-    work. ``keep`` holds the lookups, which are read several times and may safely be made again.
+    Also returns how many inputs were a 'hit' and a 'miss'. The work is sized for about ``distinct``
+    inputs with ``copies`` rows each in ``wanted``. ``keep`` holds the lookups, which are read
+    several times and may safely be made again.
     """
     code = code_fingerprint(step.function, step.value_type.json())
     schema = StructType().add("_input", "string").add("result", step.value_type)
@@ -197,7 +224,8 @@ def _outcomes(
     wanted = wanted.select("_input", "_version", "_row", *renamed)
     buckets = Buckets.for_keys("_input", distinct)
     stored = stored_rows(table, wanted, ["_input"]) if distinct <= FEW_INPUTS else table.read()
-    tasks = min(max(task_count(store.spark), distinct // INPUTS_PER_TASK), buckets.folders)
+    tasks = ceil(copies * max(task_count(store.spark), distinct // INPUTS_PER_TASK))
+    tasks = min(tasks, buckets.folders)
     met = _compactly(keep, _meet(wanted, names, stored, buckets, tasks))
     hits, count = met.agg(F.count_if("_hit"), F.count_if(~F.col("_hit"))).first()
 

@@ -135,3 +135,45 @@ def test_a_chain_in_which_no_row_succeeds_logs_every_step(spark, tmp_path, texts
         log = run_chain(rows, ["id"], "text", chain, Workspace(spark, tmp_path))
         found = log.select("step_no", "items", "failures", "counts.reused", "counts.computed")
         assert rows_of(found) == [(0, len(texts), len(texts), 0, 0), (1, 0, 0, 0, 0)]
+
+
+def test_filling_the_store_shuffles_rare_inputs_once_and_no_frequent_one_whole(spark, tmp_path):
+    count, store = 90_000, Workspace(spark, tmp_path)
+    text = F.when(F.col("id") % 3 > 0, F.hex("id")).otherwise("frequent")
+    rows = spark.range(count, numPartitions=1).withColumn("text", text)
+    with settings(spark, AS_IF_LARGE), shuffle_reads(spark) as stages:
+        result = apply_cached(rows, RowStep(len, "long"), ["text"], store, "id")
+    assert sum(map(sum, stages)) < count
+    assert max(max(tasks, default=0) for tasks in stages) < 0.2 * count
+    assert result.where("outcome = 'miss' AND result = length(text)").count() == count
+
+
+def test_inputs_that_are_mostly_copies_are_merged_before_they_are_shuffled(spark, tmp_path):
+    count, store = 90_000, Workspace(spark, tmp_path)
+    rows = spark.range(count, numPartitions=1).withColumn("text", F.hex(F.col("id") % 100))
+    with settings(spark, AS_IF_LARGE), shuffle_reads(spark) as stages:
+        apply_cached(rows, RowStep(len, "long"), ["text"], store, "id")
+    assert sum(map(sum, stages)) < 0.01 * count
+
+
+def test_copies_of_a_long_input_are_not_gathered_in_one_task(spark, tmp_path):
+    text = F.when(F.col("id") % 4 > 0, F.hex("id")).otherwise("long " * 1000)
+    rows = spark.range(4000, numPartitions=1).withColumn("text", text)
+    with settings(spark, AS_IF_LARGE), shuffle_reads(spark) as stages:
+        apply_cached(rows, RowStep(len, "long"), ["text"], Workspace(spark, tmp_path), "id")
+    assert max(max(tasks, default=0) for tasks in stages) <= 3001
+
+
+@pytest.mark.parametrize("copies", [0, 1, 5])
+def test_null_empty_and_repeated_rows_all_get_their_outcome(spark, tmp_path, copies):
+    given = [(1, "a", 0.0, "v"), (1, "a", -0.0, "v"), (None, "a", 0.0, "v"), (2, "a", 0.0, None)]
+    given += [(3, "", 1.0, "v"), (4, None, 1.0, "v"), (5, "a", None, "v")]
+    rows = spark.createDataFrame(given * copies, "id long, text string, x double, version string")
+    step, store = RowStep(lambda text, x: f"{text[0]}{x}", "string"), Workspace(spark, tmp_path)
+    results = [(1, "a0.0"), (1, "a-0.0"), (None, "a0.0"), (2, "a0.0")]
+    others = [(3, None, "failed", 3), (4, None, "skipped", 0), (5, None, "skipped", 0)]
+    for outcome in (("miss", 1), ("hit", 0)):
+        with settings(spark, AS_IF_LARGE):
+            result = apply_cached(rows, step, ["text", "x"], store, "id", F.col("version"))
+            found = rows_of(result.select("id", "result", "outcome", "attempts"))
+        assert found == rows_of(([own + outcome for own in results] + others) * copies)
