Lighten the join that returns cached outcomes to their rows

Symptom: cached_function_job wrote 425 MB of shuffle for 28 MB of input.
Evidence: the join back to the rows took 170 MB: 159 MB keyed by 64 hex characters that do not compress, and 11 MB to count every key although the frequent inputs were already located.
Fix: join on the fingerprint's 32 bytes, and count and salt only the frequent and null inputs. This takes one more pass over the checkpointed rows and outcomes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1288 -> 1298 s, shuffle 6.85 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5554 -> 5266 s, shuffle 47.70 -> 22.84 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.59 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 407 MB; with hot keys, at 1 GB of input CPU 1336 -> 1080 s, shuffle 6.85 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -23,6 +23,7 @@ from tallyloom.operators.joins import (
     ENTRY_BYTES,
     MAX_BROADCAST_KEY_BYTES,
     ROWS_PER_SALT,
+    lookup,
     salted_lookup,
 )
 from tallyloom.operators.reuse import fingerprint, in_parts, stored_rows
@@ -86,8 +87,12 @@ def apply_cached(
     keyed = _keyed(rows, inputs, version)
     census = _census(keyed, inputs)
     wanted, copies = _thinned(keyed, inputs, census)
+    is_rare = _is_rare(census, inputs)
+    # Only frequent inputs need a salted join. Each has one row here, which marks its outcome.
+    wanted = wanted.withColumn("_row", F.when(~is_rare, True))
     outcomes, _ = _outcomes(wanted, census.distinct, step, inputs, store, copies=copies)
-    return _served(keyed, outcomes, spread_by)
+    others = _served(keyed.where(~is_rare), outcomes.where(F.size("_rows") > 0), spread_by)
+    return _served(keyed.where(is_rare), outcomes).union(others)
 
 
 def run_chain(
@@ -279,13 +284,21 @@ def _step_rows(others: DataFrame, outcomes: DataFrame, key: Sequence[str]) -> Da
     return served.union(outcomes.select("*", F.inline("_rows")).select(served.columns))
 
 
-def _served(keyed: DataFrame, outcomes: DataFrame, spread_by: Column | str) -> DataFrame:
-    outcomes = outcomes.drop("_rows")
-    rows = keyed.withColumn("_spread", F.hash(spread_by))
+def _served(
+    keyed: DataFrame, outcomes: DataFrame, spread_by: Column | str | None = None
+) -> DataFrame:
+    """Join rows to their outcomes. Rows whose input may be frequent need a ``spread_by``."""
+    # Fingerprints do not compress, and as bytes take half the room.
+    as_bytes = F.unhex("_input")
+    outcomes = outcomes.drop("_rows").withColumn("_input", as_bytes)
+    rows, join = keyed.withColumn("_input", as_bytes), lookup
+    if spread_by is not None:
+        rows = rows.withColumn("_spread", F.hash(spread_by))
+        join = partial(salted_lookup, spread_by="_spread")
     rows = rows.drop("_version", *outcomes.drop("_input").columns)
     error = F.when(F.col("outcome").isNull(), NULL_INPUT).otherwise(F.col("error"))
     return (
-        salted_lookup(rows, outcomes, ["_input"], "_spread")
+        join(rows, outcomes, ["_input"])
         .withColumn("error", error)
         .fillna({"outcome": "skipped", "attempts": 0})
         .drop("_input", "_spread")

@@ -116,6 +116,15 @@ def shuffle_reads(spark):
     stages += [[task.shuffleReadMetrics().recordsRead() for task in stage] for stage in metrics]
 
 
+@contextmanager
+def bytes_shuffled(spark):
+    """Give a list that gets the bytes that each task run in the block has written to a shuffle."""
+    sizes = []
+    with _task_metrics(spark) as metrics:
+        yield sizes
+    sizes += [task.shuffleWriteMetrics().bytesWritten() for stage in metrics for task in stage]
+
+
 @contextmanager
 def bytes_read(spark):
     """Give a list that gets the bytes that each task run in the block has read from files."""

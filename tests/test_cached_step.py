@@ -11,7 +11,7 @@ from tallyloom.operators.durable import step_log
 from tallyloom.operators.reuse import in_parts
 from tallyloom.operators.row_step import RowStep
 from tallyloom.sources.store import Workspace
-from tests.support import AS_IF_LARGE, rows_of, rows_read, settings, shuffle_reads
+from tests.support import AS_IF_LARGE, bytes_shuffled, rows_of, rows_read, settings, shuffle_reads
 
 
 def test_only_new_inputs_versions_and_failures_are_computed(spark, tmp_path):
@@ -177,3 +177,26 @@ def test_null_empty_and_repeated_rows_all_get_their_outcome(spark, tmp_path, cop
             result = apply_cached(rows, step, ["text", "x"], store, "id", F.col("version"))
             found = rows_of(result.select("id", "result", "outcome", "attempts"))
         assert found == rows_of(([own + outcome for own in results] + others) * copies)
+
+
+def test_a_row_and_its_outcome_each_shuffle_less_than_a_fingerprint_in_hex(spark, tmp_path):
+    count, store = 50_000, Workspace(spark, tmp_path)
+    rows = spark.range(count, numPartitions=1).withColumn("text", F.hex("id"))
+    with settings(spark, AS_IF_LARGE):
+        result = apply_cached(rows, RowStep(len, "long"), ["text"], store, "id")
+        with bytes_shuffled(spark) as sizes:
+            assert rows_of(result.groupBy("outcome").count()) == [("miss", count)]
+    assert sum(sizes) < 2 * 64 * count
+
+
+def test_serving_counts_only_frequent_inputs_and_spreads_their_rows(spark, tmp_path):
+    count, distinct, store = 180_000, 60_001, Workspace(spark, tmp_path)
+    text = F.when(F.col("id") % 3 == 0, F.hex("id")).when(F.col("id") % 3 == 1, "frequent")
+    rows = spark.range(count, numPartitions=1).withColumn("text", text)
+    with settings(spark, AS_IF_LARGE):
+        result = apply_cached(rows, RowStep(len, "long"), ["text"], store, "id")
+        with shuffle_reads(spark) as stages:
+            found = rows_of(result.groupBy("outcome", F.col("result") == F.length("text")).count())
+    assert found == [("miss", True, 120_000), ("skipped", None, 60_000)]
+    assert sum(map(sum, stages)) < 1.01 * (count + distinct)
+    assert max(max(tasks, default=0) for tasks in stages) < count / 4
