Write new cached results from the tasks that computed them

Symptom: cached_function_job shuffled its new results once more whenever most inputs were already stored.
Evidence: 354,219 new results took a 40 MB shuffle only because they get fewer buckets than the lookup was dealt by.
Fix: make both bucket counts multiples of the task count, so a key keeps its task. Results too few for one bucket per task are still gathered.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1288 -> 1298 s, shuffle 6.85 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5554 -> 5266 s, shuffle 47.70 -> 22.84 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.59 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 407 MB; with hot keys, at 1 GB of input CPU 1336 -> 1080 s, shuffle 6.85 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -231,6 +231,7 @@ def _outcomes(
     stored = stored_rows(table, wanted, ["_input"]) if distinct <= FEW_INPUTS else table.read()
     tasks = ceil(copies * max(task_count(store.spark), distinct // INPUTS_PER_TASK))
     tasks = min(tasks, buckets.folders)
+    buckets = _aligned(buckets, tasks)
     met = _compactly(keep, _meet(wanted, names, stored, buckets, tasks))
     hits, count = met.agg(F.count_if("_hit"), F.count_if(~F.col("_hit"))).first()
 
@@ -239,20 +240,29 @@ def _outcomes(
     outcomes = found.select("_input", "_rows", "result").withColumns(hit)
     outcomes, missing = outcomes.withColumn("outcome", F.lit("hit")), met.where("NOT _hit")
     tally, succeeded = Counter(hit=hits), F.col("error").isNull()
-    # A few new results are moved into buckets of their own, or each would make a file.
-    parts, dealt = INPUT_PARTS(count), 2 * count > distinct
+    # A few new results get fewer buckets of their own, or each would make a file.
+    parts, mostly_new = INPUT_PARTS(count), 2 * count > distinct
     for part in parts:
         tried, seen = apply_step(missing.where(part), step, names, "result"), Observation()
         tried = tried.select("_input", "_rows", "result", "error", "attempts")
         tried = _compactly(materialize, tried.observe(seen, F.count_if(succeeded).alias("miss")))
         tally.update(seen.get)
-        own = buckets if dealt else Buckets.for_keys("_input", count // len(parts))
+        own = buckets if mostly_new else Buckets.for_keys("_input", count // len(parts))
+        own, dealt = _aligned(own, tasks), own.folders >= tasks
         table.append(tried.where(succeeded).select(schema.names), buckets=own, dealt=dealt)
         outcome = F.when(succeeded, "miss").otherwise("failed")
         outcomes = outcomes.unionByName(tried.withColumn("outcome", outcome))
     return outcomes.select("_input", "_rows", "result", "attempts", "outcome", "error"), tally
 
 
+def _aligned(buckets: Buckets, tasks: int) -> Buckets:
+    """Round buckets down to a multiple of ``tasks``, unless they are fewer than those.
+
+    A key has the same task under every such multiple, so its bucket can change without a shuffle.
+    """
+    return Buckets(buckets.key, buckets.folders // tasks * tasks or buckets.folders)
+
+
 def _meet(
     wanted: DataFrame, inputs: Sequence[str], stored: DataFrame, buckets: Buckets, tasks: int
 ) -> DataFrame:

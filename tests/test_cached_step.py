@@ -11,7 +11,15 @@ from tallyloom.operators.durable import step_log
 from tallyloom.operators.reuse import in_parts
 from tallyloom.operators.row_step import RowStep
 from tallyloom.sources.store import Workspace
-from tests.support import AS_IF_LARGE, bytes_shuffled, rows_of, rows_read, settings, shuffle_reads
+from tests.support import (
+    AS_IF_LARGE,
+    bytes_shuffled,
+    data_files,
+    rows_of,
+    rows_read,
+    settings,
+    shuffle_reads,
+)
 
 
 def test_only_new_inputs_versions_and_failures_are_computed(spark, tmp_path):
@@ -200,3 +208,21 @@ def test_serving_counts_only_frequent_inputs_and_spreads_their_rows(spark, tmp_p
     assert found == [("miss", True, 120_000), ("skipped", None, 60_000)]
     assert sum(map(sum, stages)) < 1.01 * (count + distinct)
     assert max(max(tasks, default=0) for tasks in stages) < count / 4
+
+
+def test_a_minority_of_new_results_reaches_its_buckets_unshuffled(spark, tmp_path, monkeypatch):
+    known, count, store = 65_000, 105_000, Workspace(spark, tmp_path)
+
+    def run(step: int, end: int):
+        rows = spark.range(0, end, step, numPartitions=1).withColumn("text", F.hex("id"))
+        return apply_cached(rows, RowStep(len, "long"), ["text"], store, "id")
+
+    run(1, known)
+    with monkeypatch.context() as patch, shuffle_reads(spark) as stages:
+        patch.setattr(cached_step, "FEW_INPUTS", 0)
+        run(1, count)
+    assert sum(map(sum, stages)) < 1.25 * count + known
+    files = data_files(tmp_path)
+    assert len(files) == len({file.parent for file in files})
+    # So few inputs are looked for only in their own buckets.
+    assert run(15_000, count).where("outcome = 'hit' AND result = length(text)").count() == 7
